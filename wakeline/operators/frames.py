@@ -1,0 +1,51 @@
+"""Small DataFrame idioms shared by the operators."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later filters must not evaluate over again.
+
+    Spark copies a projected expression into every filter that mentions it, but never looks through a generator.
+    """
+    record = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(record)))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that each stand for much work, such as files, to all tasks, however few bytes the rows have."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+def expand_rows(
+    rows: DataFrame, expand: Callable[[dict], Iterable[dict[str, Sequence]]], added: str, dropped: Sequence[str] = ()
+) -> DataFrame:
+    """Run file work in tasks: ``expand(row)`` yields batches of the ``added`` columns, as dicts of lists.
+
+    Each new row also gets the columns of the row that it came from, except the ``dropped`` ones.
+    """
+    kept, added_type = rows.drop(*dropped).schema, DataType.fromDDL(added)
+    kept_names, added_schema = kept.names, to_arrow_schema(added_type)
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                for columns in expand(batch.slice(index, 1).to_pylist()[0]):
+                    new = pa.RecordBatch.from_pydict(columns, added_schema)
+                    copied = batch.select(kept_names).take(pa.repeat(index, new.num_rows))
+                    yield pa.record_batch(copied.columns + new.columns, names=kept_names + added_schema.names)
+
+    return rows.mapInArrow(expand_batches, StructType(kept.fields + added_type.fields))
