@@ -5,19 +5,21 @@ degrees as plain x and y. Their order of operations equals that of :mod:`wakelin
 doubles.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import seconds_between
 
 EARTH_RADIUS_KM = 6371.0
+KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 KM_PER_NAUTICAL_MILE = 1.852
-INFINITY = float("inf")
 
 
 def is_finite(value: Column) -> Column:
     """False for NaN and infinities, null for null. Two comparisons, so that Parquet scans can apply it."""
-    return (value > -INFINITY) & (value < INFINITY)
+    return (value > -math.inf) & (value < math.inf)
 
 
 def is_on_earth(lon: Column, lat: Column) -> Column:
@@ -44,6 +46,24 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
 
 
+def wrap_degrees(angle: Column) -> Column:
+    """The same direction or longitude within -180 to 180."""
+    return F.pmod(angle + 180, 360) - 180
+
+
+def offset_km(start: Column, end: Column) -> tuple[Column, Column]:
+    """How far east and north one fix lies from another nearby, also across the antimeridian."""
+    east = wrap_degrees(end["lon"] - start["lon"]) * F.cos(F.radians(start["lat"]))
+    return east * KM_PER_DEGREE, (end["lat"] - start["lat"]) * KM_PER_DEGREE
+
+
+def moved_by(start: Column, east_km: Column, north_km: Column) -> Column:
+    """The place on the globe at an offset from a fix; the inverse of :func:`offset_km`."""
+    lon = start["lon"] + east_km / KM_PER_DEGREE / F.cos(F.radians(start["lat"]))
+    lat = F.greatest(F.lit(-90.0), F.least(F.lit(90.0), start["lat"] + north_km / KM_PER_DEGREE))
+    return F.struct(wrap_degrees(lon).alias("lon"), lat.alias("lat"))
+
+
 def triangle_area(a: Column, b: Column, c: Column) -> Column:
     return F.abs((b["lon"] - a["lon"]) * (c["lat"] - a["lat"]) - (c["lon"] - a["lon"]) * (b["lat"] - a["lat"])) / 2
 

@@ -1,7 +1,7 @@
 """Simplifying the vessel tracks of CSV files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +78,7 @@ def simplify_files(
     track_order = ["base_date_time", *ORIGIN]
     parsed = materialize(fixes(records.positions(scan.lines, ["dataset", *ORIGIN])))
     flagged = simplifier.flag(tracks_of(parsed, ["dataset", "mmsi"], track_order))
-    flagged = flagged if with_metrics else flagged.where(F.col("keep"))
-    flagged = replace(flagged, rows=materialize(flagged.rows))
+    flagged = (flagged if with_metrics else flagged.where(F.col("keep"))).transform(materialize)
     kept, metrics = kept_fixes(flagged), None
     write(kept, f"{algorithm}_", STANDARD_HEADER, join_fields(texts), ["mmsi", *track_order])
     if with_metrics:

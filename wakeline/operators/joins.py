@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.wakeline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _CELL_BYTES = 16
+_BYTES_PER_JSON_CHARACTER = 4
 _MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.001
 _ROWS_PER_SALT = 500_000
@@ -20,11 +21,13 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of scalar columns is small enough to send to every executor."""
+    """Measure whether a table is small enough to send to every executor. Nested values count as their JSON text."""
     row_bytes = F.lit(_CELL_BYTES * len(rows.columns))
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name))) * _BYTES_PER_JSON_CHARACTER
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= broadcast_limit(rows)
 
 

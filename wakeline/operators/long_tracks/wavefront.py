@@ -44,7 +44,7 @@ def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame, measu
         if extent["row"][0] is None:
             return union_all(results)
         # A wave has at most one tile per block, which bounds the broadcast.
-        tiles = F.broadcast(borders.select(_TILE).distinct())
+        tiles = F.broadcast(borders.select(_TILE).distinct().toDF(*_TILE))
         points = union_all(
             line.where(F.col("point_no").between(extent[axis][0] * block_size, (extent[axis][1] + 1) * block_size - 1))
             .select("track", block_of("point_no", block_size).alias(axis), F.lit(axis).alias("axis"), "point_no", "x", "y")
@@ -77,4 +77,6 @@ def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFram
         outgoing = outgoing or [tile | {"side": "done", "costs": bottom[-1:]}]
         return pa.Table.from_pylist([sent for sent in outgoing if np.isfinite(sent["costs"]).any()], schema)
 
+    # The points derive from the borders, whose columns Spark would find ambiguous unless they are named afresh.
+    borders = borders.toDF(*borders.columns)
     return points.groupBy(_TILE).cogroup(borders.groupBy(_TILE)).applyInArrow(fill, _BORDERS)

@@ -16,6 +16,10 @@ MAX_GAP_SECONDS = 1800
 STILL_KNOTS = 0.5
 MOVING_KNOTS = 2.0
 MAX_KNOTS = 102.2
+SPIKE_KNOTS = 60.0
+
+# Times are whole seconds and places jitter, so a shorter step would show speeds that nobody sailed.
+_SHORTEST_STEP_SECONDS = 10
 
 
 def has_speed() -> Column:
@@ -48,19 +52,26 @@ def first_of_equal(tracks: Sequences, column: str) -> Sequences:
     return tracks.with_neighbours(column).where(_unless(F.col("previous")[column] == F.col(column)))
 
 
-def find_spikes(tracks: Sequences, max_knots: float = 60.0, min_seconds: int = 10) -> DataFrame:
-    """The fixes that are both reached and left faster than ``max_knots``, with ``knots_in`` and ``knots_out``."""
-
+def _judge_spikes(tracks: Sequences, max_knots: float) -> Sequences:
     def knots(neighbour: str, seconds: Column) -> Column:
         miles = great_circle_km(F.col(neighbour), this_fix()) / KM_PER_NAUTICAL_MILE
-        return miles / (F.greatest(seconds, F.lit(min_seconds)) / 3600)
+        return miles / (F.greatest(seconds, F.lit(_SHORTEST_STEP_SECONDS)) / 3600)
 
-    speeds = with_adjacent_fixes(tracks).rows.select(
-        *tracks.to_frame().columns,
-        knots("previous", seconds_since_previous()).alias("knots_in"),
-        knots("following", seconds_until_following()).alias("knots_out"),
+    speeds = with_adjacent_fixes(tracks).with_columns(
+        knots_in=knots("previous", seconds_since_previous()), knots_out=knots("following", seconds_until_following())
     )
-    return speeds.where((F.col("knots_in") > max_knots) & (F.col("knots_out") > max_knots))
+    return speeds.with_columns(is_spike=(F.col("knots_in") > max_knots) & (F.col("knots_out") > max_knots))
+
+
+def find_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> DataFrame:
+    """The fixes that are both reached and left faster than ``max_knots``, with ``knots_in`` and ``knots_out``."""
+    spikes = _judge_spikes(tracks, max_knots).rows.where("is_spike")
+    return spikes.select(*tracks.to_frame().columns, "knots_in", "knots_out")
+
+
+def without_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> Sequences:
+    plausible = _judge_spikes(tracks, max_knots).where(_unless(F.col("is_spike")))
+    return plausible.select(*tracks.to_frame().columns)
 
 
 def resample(tracks: Sequences, tick_seconds: int = 300, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -68,6 +68,14 @@ class Sequences:
     def with_columns(self, **columns: Column) -> Self:
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def select(self, *columns: Column | str) -> Self:
+        """Keep only these columns, which must include the keys and the order."""
+        return replace(self, rows=self.rows.select(*columns, LONG_GROUP, SLICE))
+
+    def transform(self, function: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that may drop rows or add columns, such as a semi join or storing the rows."""
+        return replace(self, rows=function(self.rows))
+
     def to_frame(self) -> DataFrame:
         return self.rows.drop(LONG_GROUP, SLICE)
 

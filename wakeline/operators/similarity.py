@@ -1,7 +1,5 @@
 """Exact nearest-track search by discrete Frechet distance."""
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +43,7 @@ def nearest_tracks(tracks: Sequences, line: np.ndarray, count: int) -> DataFrame
 
 
 def _restrict(tracks: Sequences, chosen: DataFrame) -> Sequences:
-    return replace(tracks, rows=tracks.rows.join(chosen, list(tracks.keys), "left_semi"))
+    return tracks.transform(lambda rows: rows.join(chosen, list(tracks.keys), "left_semi"))
 
 
 def _place(point: np.ndarray) -> Column:

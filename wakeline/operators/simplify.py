@@ -105,7 +105,7 @@ class Simplifier:
             scored, keep = with_sync_distances(tracks), survives_time_check(self.threshold)
         else:
             scored, keep = with_levels(tracks, _level=self._ranking()), F.col("_level") > self.threshold
-        return replace(scored, rows=scored.rows.select(*tracks.rows.columns, keep.alias("keep")))
+        return scored.select(*tracks.to_frame().columns, keep.alias("keep"))
 
     def apply(self, tracks: Sequences) -> DataFrame:
         """The kept fixes, with all their columns."""

@@ -35,15 +35,15 @@ def valid_tracks(spark: SparkSession, data_dir: str, *columns: str, keys: Sequen
 
 REPORTS_SQL = "SELECT * FROM ais_positions WHERE mmsi IS NOT NULL AND base_date_time IS NOT NULL"
 FIXES_SQL = f"{REPORTS_SQL} AND isfinite(lat) AND isfinite(lon)"
-VALID_FIXES_SQL = f"{REPORTS_SQL} AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+VALID_FIXES_SQL = f"{FIXES_SQL} AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 IN_STUDY_BOX_SQL = (
     f"lon BETWEEN {STUDY_BOX.min_lon}e0 AND {STUDY_BOX.max_lon}e0 "
     f"AND lat BETWEEN {STUDY_BOX.min_lat}e0 AND {STUDY_BOX.max_lat}e0"
 )
 FIRST_OF_SECOND_SQL = "QUALIFY row_number() OVER (PARTITION BY mmsi, base_date_time ORDER BY report_id) = 1"
-IS_VALID_BOX_SQL = (
-    "-180 <= min_lon AND min_lon <= max_lon AND max_lon <= 180 AND -90 <= min_lat AND min_lat <= max_lat AND max_lat <= 90"
-)
+# DuckDB settles comparisons from Parquet statistics, which leave NaN out, so it is tested for by name.
+IS_VALID_BOX_SQL = """isfinite(min_lon + min_lat + max_lon + max_lat)
+    AND min_lon BETWEEN -180 AND max_lon AND max_lon <= 180 AND min_lat BETWEEN -90 AND max_lat AND max_lat <= 90"""
 BOX_HOLDS_SQL = f"{IS_VALID_BOX_SQL} AND lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat"
 TRACK_SQL = "(PARTITION BY mmsi ORDER BY base_date_time, report_id)"
 

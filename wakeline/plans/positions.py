@@ -83,7 +83,8 @@ def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPE_REPORTS_SQL = f"""
     SELECT mmsi, base_date_time, min(report_id) AS report_id, first(source_file ORDER BY report_id) AS source_file,
-        first(nullif(lat, 'NaN') ORDER BY report_id) AS lat, first(nullif(lon, 'NaN') ORDER BY report_id) AS lon,
+        first(if(isnan(lat), NULL, lat) ORDER BY report_id) AS lat,
+        first(if(isnan(lon), NULL, lon) ORDER BY report_id) AS lon,
         count(*) AS n_reports, count(DISTINCT source_file) AS n_files,
         count(DISTINCT (lat, lon)) FILTER (isfinite(lat) AND isfinite(lon)) AS n_places
     FROM ({REPORTS_SQL}) GROUP BY mmsi, base_date_time
