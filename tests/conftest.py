@@ -4,9 +4,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from wakeline.operators.joins import BROADCAST_BYTES_SETTING
-from wakeline.operators.sequences import SLICE_ROWS_SETTING
 from wakeline.session import build_session
+from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -46,12 +45,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def tiny_slices(configure) -> None:
     """Treat a few dozen rows as a group that is too long for one task."""
-    configure(SLICE_ROWS_SETTING, 32)
+    configure(SLICE_ROWS.name, 32)
 
 
 @pytest.fixture(params=["small", "as_if_large"])
 def either_scale(request, configure) -> None:
     """Run once as usual, and once with the plans for long tracks and for tables too large to broadcast."""
     if request.param == "as_if_large":
-        configure(SLICE_ROWS_SETTING, 200)
-        configure(BROADCAST_BYTES_SETTING, 0)
+        configure(SLICE_ROWS.name, 100)
+        configure(BROADCAST_BYTES.name, 0)

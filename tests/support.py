@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from wakeline.session import local_table
+from wakeline.frames import local_table
 from wakeline.sources.tables import SCHEMAS
 
 START = datetime(2023, 1, 31, 22, tzinfo=UTC)

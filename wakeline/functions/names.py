@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 CSV_SUFFIX = ".csv"
 ZIP_SUFFIX = ".zip"
 ZSTD_SUFFIX = ".csv.zst"
+GEODATABASE_SUFFIX = ".gdb.zip"
 ARCHIVE_SUFFIXES = (ZIP_SUFFIX, ZSTD_SUFFIX)
 
 # The published naming schemes; the group holds the date. A downloaded file has its index year in front.

@@ -1,18 +1,25 @@
-"""The CSV dialect of position files, as expressions on one line or field."""
+"""The CSV dialect of position files, as expressions on one line or field.
+
+They run for every line read, so none takes a lambda, which would switch off Spark's code generation for the step.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.geometry import is_finite
+
 # Unicode white space and the separators U+001C to U+001F; the last such character is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # A field is quoted (with "" for a quote), or runs to the next comma, or is empty.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
-_PADDING = f"[{WHITE_SPACE}]*+"
-_NUMBER = rf"\A{_PADDING}([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+){_PADDING}\z"
-_WHOLE_NUMBER = rf"\A{_PADDING}([+-]?+[0-9]++){_PADDING}\z"
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
+_NUMBER = rf"\A{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
+_WHOLE_NUMBER = rf"\A{_PADDING}[+-]?+[0-9]++{_PADDING}\z"
+# Nearly all numbers have this form, which needs no stripping and cannot overflow.
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,99}+\.?+[0-9]{0,99}+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
 
 
@@ -24,42 +31,38 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_PADDING}\z")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def split_fields(line: Column) -> Column:
-    """The fields of a line, unquoted but not trimmed; null if a quoted field is badly closed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"), F.transform(quoted, _unquote)
-    )
+    """The fields of a line, still in their quotes; null if a quoted field is badly closed."""
+    is_well_formed = line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields)
 
 
-def quote_field(text: Column) -> Column:
-    """The text as a CSV field, quoted only if it holds a comma, quote or line end; null becomes empty."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+def unquote(field: Column) -> Column:
+    """The text of one of :func:`split_fields`, not trimmed."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def join_fields(fields: Iterable[Column | str]) -> Column:
-    """One CSV line from text fields."""
-    return F.array_join(F.transform(F.array(*fields), quote_field), ",")
+def quote(text: Column) -> Column:
+    """A text without line ends as a field, in quotes only if it holds a comma or a quote."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
 
 
-def _matched(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def join_fields(fields: Iterable[Column]) -> Column:
+    """One line from numbers and :func:`quote` fields; null becomes an empty field."""
+    return F.array_join(F.array(*[field.cast("string") for field in fields]), ",", "")
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal as a double, else null. A plain cast would also take ``NaN``, ``1d`` and ``0x1p3``."""
-    number = _matched(text, _NUMBER).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    plain, unusual = text.try_cast("double"), strip(text).try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_NUMBER) & is_finite(unusual), unusual)
 
 
 def to_whole_number(text: Column) -> Column:
-    return _matched(text, _WHOLE_NUMBER).try_cast("bigint")
+    return F.when(text.rlike(_WHOLE_NUMBER), strip(text).try_cast("bigint"))
 
 
 def to_time(text: Column) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.text import join_fields
+from wakeline.functions.text import join_fields, quote
 from wakeline.operators import records
 from wakeline.operators.dedupe import distinct_lines, line_counts
 from wakeline.operators.joins import broadcast_if_small
@@ -25,12 +25,13 @@ def merge_months(spark: SparkSession, source: Location, destination: Location) -
     lines as ``yyyymm``, ``row_no`` and ``line_text``. The other jobs read such a dataset as one file.
     """
     lines = scan_tree(spark, source).lines.where(F.isnotnull("yyyymm") & (F.col("line_text") != F.col("header")))
-    fields = [records.field(column).alias(name) for column, name in HEADER_NAMES.items()]
-    merged = materialize(records.split_lines(lines).where(records.is_record()).select("yyyymm", *ORIGIN, *fields))
-    ordered = in_order(merged, "yyyymm", *ORIGIN).drop(*ORIGIN)
+    texts = records.with_texts(records.split_lines(lines).where(records.is_record()))
+    merged = materialize(texts.select("yyyymm", *ORIGIN, *POSITION_COLUMNS))
+    ordered = in_order(merged, "yyyymm", *ORIGIN).drop(*ORIGIN).withColumnsRenamed(HEADER_NAMES)
     CsvDatasets(spark, destination, ordered.schema, "yyyymm").replace(ordered)
-    numbered = Sequences.of(merged.withColumn("line_text", join_fields(HEADER_NAMES.values())), ["yyyymm"], ORIGIN)
-    return numbered.numbered("row_no").rows.select("yyyymm", "row_no", "line_text")
+    line = join_fields(quote(F.col(column)) for column in POSITION_COLUMNS)
+    numbered = Sequences.of(merged.withColumn("line_text", line), ["yyyymm"], ORIGIN).numbered("row_no")
+    return numbered.rows.select("yyyymm", "row_no", "line_text")
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline import storage
+from wakeline.frames import expand_rows
 from wakeline.operators import catalog
-from wakeline.operators.frames import expand_rows
-from wakeline.problems import JobFailed, warn_of
+from wakeline.problems import JobFailed, describe, warn_of
 from wakeline.session import Location, checkpoint, qualified
 from wakeline.sinks.tables import write_table
 from wakeline.sources.store import feed_folder, list_store
@@ -54,7 +54,7 @@ def _attempt(transfer: Callable[[], object], result: str, retries: int, wait_sec
         except _TRANSFER_ERRORS as error:
             is_lasting = isinstance(error, HTTPError) and error.code < 500 and error.code not in _PASSING_CLIENT_ERRORS
             if is_lasting or attempt == retries:
-                return {result: [None], "error": [f"{type(error).__name__}: {error}"]}
+                return {result: [None], "error": [describe(error)]}
             time.sleep(wait_seconds * 2**attempt)
     raise ValueError("The number of retries cannot be negative")
 
@@ -62,7 +62,7 @@ def _attempt(transfer: Callable[[], object], result: str, retries: int, wait_sec
 def fetch_index_pages(
     feeds: DataFrame, years: tuple[int, int], connections: int = 8, retries: int = 3, wait_seconds: float = 1.0
 ) -> DataFrame:
-    """Fetch the yearly index pages of feeds (``feed_id``, ``base_url``). A failed page has an ``error``, no ``html``."""
+    """Fetch the yearly index pages of feeds (``feed_id``, ``base_url``). A page has ``html`` or an ``error``."""
 
     def fetch(page: dict) -> Iterator[dict]:
         url = f"{page['base_url']}{page['index_year']}/index.html"

@@ -1,19 +1,18 @@
 """Checking archives and unpacking them into a mirror tree."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline import storage
+from wakeline.frames import for_each_row
 from wakeline.functions.names import has_suffix
-from wakeline.operators.frames import expand_rows, spread
 from wakeline.operators.months import MonthRange, is_month
 from wakeline.operators.reports import archive_report
 from wakeline.problems import JobFailed, log
 from wakeline.session import Location, qualified
 from wakeline.sinks.tables import write_table
-from wakeline.sources.archives import damaged, find_archives, inspect_archives, unpack_member
+from wakeline.sources.archives import damaged, deal_members, find_archives, inspect_archives
+from wakeline.sources.unpacking import MemberReader
 
 
 def check_archives(archives: DataFrame, refetch_list: Location) -> DataFrame:
@@ -38,19 +37,21 @@ def extract_archives(
     """
     months, root = MonthRange(first_month, last_month), qualified(spark, destination)
     contents = inspect_archives(find_archives(spark, source, catalog).where(months.holds("folder")))
+    reader = MemberReader()
 
-    def unpack(member: dict) -> Iterator[dict]:
+    def unpack(member: dict) -> None:
         target = f"{root}/{member['output']}"
         if target.endswith("/"):
             storage.make_folder(target)
         else:
-            yield {"written": [storage.write_file(target, unpack_member(member))]}
+            storage.write_file(target, reader.unpack(member))
 
-    members = spread(_with_output_names(contents.where(F.col("member_no") > 0)), "path", "member_no")
-    log.info("Extracted %d files", expand_rows(members, unpack, "written bigint").count())
+    is_member, has_failed = F.col("member_no") > 0, F.col("error").isNotNull()
+    for_each_row(deal_members(_with_output_names(contents.where(is_member))), unpack)
+    n_members, n_failed = contents.agg(F.count_if(is_member), F.count_if(has_failed)).first()
+    log.info("Extracted %d members", n_members)
 
-    has_failed = F.col("error").isNotNull()
-    report = contents.where(has_failed | (F.col("member_no") > 0)).select(
+    report = contents.where(has_failed | is_member).select(
         "archive",
         "archive_id",
         "member_no",
@@ -61,7 +62,7 @@ def extract_archives(
         "sha256",
         "error",
     )
-    if n_failed := damaged(contents).count():
+    if n_failed:
         raise JobFailed(f"{n_failed} archives are damaged", report)
     return report
 

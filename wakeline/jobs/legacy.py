@@ -2,20 +2,41 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.frames import union_all
+from wakeline.frames import union_all
+from wakeline.functions.names import GEODATABASE_SUFFIX
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.legacy import flatten_points, layers_to_positions
-from wakeline.operators.records import position_texts
-from wakeline.problems import warn_of
+from wakeline.problems import JobFailed, warn_of
+from wakeline.schema import HEADER_NAMES
 from wakeline.session import Location, checkpoint, materialize
 from wakeline.sinks.tables import CsvDatasets, partition_values
+from wakeline.sources.archives import find_archives
+from wakeline.sources.geodatabases import GdalReader, LayerReader, find_layers, read_layers
 
 _GEOMETRY_COLUMNS = {"shape_state": "string", "x": "double", "y": "double"}
 
 
+def export_geodatabases(
+    spark: SparkSession, store: Location, destination: Location, reader: LayerReader = GdalReader()
+) -> DataFrame:
+    """:func:`export_layers` for all ``.gdb.zip`` archives of a store.
+
+    Returns a row per layer found, and one with an ``error`` per archive or geodatabase that gave none. If anything
+    has the ``status`` 'failed', :class:`JobFailed` is raised once the rest is written.
+    """
+    found = find_layers(find_archives(spark, store, suffixes=[GEODATABASE_SUFFIX]), reader)
+    report = found.select("archive", "gdb_name", "layer", "n_rows", "error", F.lit("failed").alias("status"))
+    if layers := {name: materialize(rows) for name, rows in read_layers(found, reader).items()}:
+        statuses = export_layers(layers, destination).select("gdb_name", "layer", "status")
+        report = report.drop("status").join(statuses, ["gdb_name", "layer"], "left").fillna("failed", "status")
+    if not report.where(F.col("status") == "failed").isEmpty():
+        raise JobFailed("Some geodatabases or layers were not exported", report)
+    return report
+
+
 def export_layers(layers: Mapping[str, DataFrame], destination: Location) -> DataFrame:
     """Write a CSV dataset ``dataset=<geodatabase>_<layer>`` for each named layer of each ``gdb_name``.
 
@@ -52,7 +73,8 @@ def _describe(flattened: Mapping[str, DataFrame]) -> DataFrame:
         F.when(is_sound, F.struct(*[figure.alias(name) for name, figure in figures.items()])).alias("written")
     )
 
-    by_layer = found.groupBy("gdb_name").agg(F.map_from_entries(F.collect_list(F.struct("layer", "written"))).alias("found"))
+    outcomes = F.map_from_entries(F.collect_list(F.struct("layer", "written")))
+    by_layer = found.groupBy("gdb_name").agg(outcomes.alias("found"))
     layer = F.col("layer")
     written = F.try_element_at("found", layer)
     status = F.when(written.isNotNull(), "written").when(F.map_contains_key("found", layer), "failed").otherwise("empty")
@@ -69,6 +91,6 @@ def _describe(flattened: Mapping[str, DataFrame]) -> DataFrame:
 def export_positions(broadcasts: DataFrame, vessels: DataFrame, voyages: DataFrame, destination: Location) -> DataFrame:
     """Write each geodatabase as a CSV dataset of positions with the standard header, and return the positions."""
     positions = materialize(layers_to_positions(broadcasts, vessels, voyages))
-    texts = positions.select("gdb_name", *position_texts())
+    texts = positions.drop("broadcast_id").withColumnsRenamed(HEADER_NAMES)
     CsvDatasets(texts.sparkSession, destination, texts.schema, "gdb_name").replace(texts)
     return positions

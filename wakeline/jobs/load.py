@@ -1,29 +1,32 @@
-"""Loading month folders of CSV files into a table or a database, one month at a time."""
+"""Loading month folders of CSV files into a table or a database, each month whole or not at all."""
 
-import json
 import time
-from dataclasses import asdict, astuple, dataclass
-from typing import Protocol
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
+from wakeline.frames import local_table
 from wakeline.operators import records
 from wakeline.operators.months import month_grid
 from wakeline.operators.reports import position_totals
-from wakeline.problems import JobFailed, log
-from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
-from wakeline.session import Location, local_table, qualified
+from wakeline.problems import JobFailed, describe, log
+from wakeline.schema import LOADED_COLUMNS, LOADED_SCHEMA
+from wakeline.session import Location, qualified
 from wakeline.sinks.tables import Table
 from wakeline.sources.csv_files import ORIGIN, find_files, scan_files
 
 DEFAULT_LABEL = "ais_archive"
-LOADED_COLUMNS = (*ORIGIN, "yyyymm", "source_label", *POSITION_COLUMNS)
 
 
 class MonthTarget(Protocol):
-    """Where months are loaded: a :class:`MonthTable` or a :class:`wakeline.sinks.database.Database`."""
+    """Where months are loaded: a :class:`MonthTable`, or a database of ``sinks.sqlite`` or ``sinks.jdbc``."""
+
+    months_at_once: int
 
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         """Store the rows as the month's whole content, or fail and change nothing."""
@@ -35,9 +38,11 @@ class MonthTarget(Protocol):
 class MonthTable:
     """A Parquet table of positions, stored by month."""
 
+    # Overlapping months keep the executors busy while one month finishes its last tasks.
+    months_at_once = 4
+
     def __init__(self, spark: SparkSession, location: Location):
-        schema = f"source_file string, line_no bigint, yyyymm string, source_label string, {POSITION_SCHEMA}"
-        self.table = Table(spark, location, schema, "yyyymm")
+        self.table = Table(spark, location, LOADED_SCHEMA, "yyyymm")
 
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         self.table.replace(rows, [yyyymm])
@@ -46,30 +51,14 @@ class MonthTable:
         return self.table.read(months).select(*LOADED_COLUMNS)
 
 
-@dataclass
-class _Outcome:
+class _Outcome(NamedTuple):
     yyyymm: str
     status: str
     attempts: int = 0
-    n_files: int = 0
+    n_files: int | None = None
     error: str | None = None
 
 
-class _Journal:
-    """The last outcome of each month, as one small file per month. Without a folder, nothing is kept."""
-
-    def __init__(self, spark: SparkSession, folder: Location | None):
-        self.folder = None if folder is None else qualified(spark, folder)
-
-    def is_loaded(self, yyyymm: str) -> bool:
-        path = f"{self.folder}/{yyyymm}.json"
-        return storage.exists(path) and json.loads(b"".join(storage.read_chunks(path)))["status"] == "loaded"
-
-    def record(self, outcome: _Outcome) -> None:
-        if self.folder is not None:
-            storage.write_file(f"{self.folder}/{outcome.yyyymm}.json", [json.dumps(asdict(outcome)).encode()])
-
-
 def load_months(
     spark: SparkSession,
     source: Location,
@@ -84,47 +73,60 @@ def load_months(
 ) -> DataFrame:
     """Replace the chosen months of each year in the target by the positions in their folders, even by none.
 
-    A month that fails is tried up to ``retries`` more times and never stops the others. Outcomes are kept in the
-    ``journal`` folder, and ``resume`` skips the months that it shows as loaded. Returns ``yyyymm``, ``status``
-    ('loaded', 'failed' or 'skipped'), ``attempts``, ``n_files`` and ``error``; :class:`JobFailed` carries the same
-    report if a month remains failed.
+    A month that fails is tried up to ``retries`` more times and never stops the others. Each month's last outcome is
+    kept in the ``journal`` folder, and ``resume`` skips the months that it shows as loaded. Returns ``yyyymm``,
+    ``status`` ('loaded', 'failed' or 'skipped'), ``attempts``, the ``n_files`` loaded and ``error``;
+    :class:`JobFailed` carries the same report if a month remains failed.
     """
     if resume and journal is None:
         raise ValueError("Resuming needs a journal")
+    if retries < 0:
+        raise ValueError("The number of retries cannot be negative")
     storage.require_folder(qualified(spark, source))
-    book = _Journal(spark, journal)
-    outcomes = [
-        _Outcome(month, "skipped" if resume and book.is_loaded(month) else "failed")
-        for month in month_grid(*years, *months)
-    ]
-    for outcome in outcomes:
-        while outcome.status == "failed" and outcome.attempts <= retries:
-            time.sleep(wait_seconds if outcome.attempts else 0)
-            _attempt(spark, source, target, source_label, outcome)
-            book.record(outcome)
-
-    schema = "yyyymm string, status string, attempts int, n_files bigint, error string"
-    report = local_table(spark, map(astuple, outcomes), schema)
+
+    def load(yyyymm: str) -> int:
+        files = find_files(spark, source, [yyyymm])
+        target.replace_month(yyyymm, _labelled_positions(spark, files, source_label))
+        return len(files)
+
+    @inheritable_thread_target(spark)
+    def settle(yyyymm: str) -> _Outcome:
+        entry = journal and f"{qualified(spark, journal)}/{yyyymm}.json"
+        if resume and (storage.read_json(entry) or {}).get("status") == "loaded":
+            return _Outcome(yyyymm, "skipped")
+        outcome = _with_retries(load, yyyymm, retries, wait_seconds)
+        if entry:
+            storage.write_json(entry, outcome._asdict())
+        return outcome
+
+    with ThreadPoolExecutor(target.months_at_once) as pool:
+        outcomes = list(pool.map(settle, month_grid(*years, *months)))
+    report = local_table(spark, outcomes, "yyyymm string, status string, attempts int, n_files bigint, error string")
     if failed := [outcome.yyyymm for outcome in outcomes if outcome.status == "failed"]:
         raise JobFailed(f"Months not loaded: {', '.join(failed)}", report)
     return report
 
 
-def _attempt(spark: SparkSession, source: Location, target: MonthTarget, source_label: str, outcome: _Outcome) -> None:
-    outcome.attempts += 1
-    try:
-        files = find_files(spark, source, [outcome.yyyymm])
-        outcome.n_files = len(files)
-        positions = records.positions(scan_files(spark, files, strict=True).lines, [*ORIGIN, "yyyymm"])
-        labelled = positions.withColumn("source_label", F.lit(source_label))
-        target.replace_month(outcome.yyyymm, labelled.select(*LOADED_COLUMNS))
-    except Exception as error:
-        # Storage, Spark and databases fail with unrelated error types, and each may pass.
-        outcome.error = f"{type(error).__name__}: {error}".splitlines()[0]
-        log.warning("Attempt %d at month %s failed: %s", outcome.attempts, outcome.yyyymm, outcome.error)
-    else:
-        outcome.status, outcome.error = "loaded", None
-        log.info("Loaded month %s from %d files", outcome.yyyymm, outcome.n_files)
+def _labelled_positions(spark: SparkSession, files: dict[str, str], source_label: str) -> DataFrame:
+    if not files:
+        return local_table(spark, [], LOADED_SCHEMA)
+    positions = records.positions(scan_files(spark, files, strict=True).lines, [*ORIGIN, "yyyymm"])
+    return positions.withColumn("source_label", F.lit(source_label)).select(*LOADED_COLUMNS)
+
+
+def _with_retries(load: Callable[[str], int], yyyymm: str, retries: int, wait_seconds: float) -> _Outcome:
+    for attempt in range(1, retries + 2):
+        time.sleep(wait_seconds if attempt > 1 else 0)
+        try:
+            n_files = load(yyyymm)
+        except Exception as failure:
+            # Storage, Spark and databases fail with unrelated error types, and each may pass.
+            error = describe(failure)
+            log.warning("Attempt %d at month %s failed: %s", attempt, yyyymm, error)
+        else:
+            log.info("Loaded month %s from %d files", yyyymm, n_files)
+            return _Outcome(yyyymm, "loaded", attempt, n_files)
+    return _Outcome(yyyymm, "failed", attempt, error=error)
 
 
 def with_month_contents(report: DataFrame, target: MonthTarget) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
+from wakeline.frames import expand_rows, spread
 from wakeline.operators.catalog import route_archives
-from wakeline.operators.frames import expand_rows, spread
 from wakeline.problems import log, warn_of
 from wakeline.session import Location, checkpoint, qualified
 from wakeline.sinks.tables import write_table
@@ -43,7 +43,7 @@ def organize_store(spark: SparkSession, store: Location, listing: DataFrame | No
         if route["destination"]:
             target = f"{root}/{route['tree']}{route['destination']}"
             if not storage.exists(target):
-                storage.move_file(path, target)
+                storage.move(path, target)
             # Asking the store gives the right answer also when an earlier attempt of this task made the move.
             path = path if storage.exists(path) else target
         yield {"path": [path]}

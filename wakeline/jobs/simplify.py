@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import CSV_SUFFIX, prefixed
-from wakeline.functions.text import join_fields
+from wakeline.functions.text import join_fields, quote
 from wakeline.operators import records
 from wakeline.operators.measures import evaluate_tracks
-from wakeline.operators.simplify import Simplifier, kept_fixes
+from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, kept_fixes
 from wakeline.operators.tracks import fixes, tracks_of
 from wakeline.problems import warn_of
 from wakeline.schema import REPORT_KEY, STANDARD_HEADER
@@ -50,7 +50,7 @@ def simplify_files(
     paths: Mapping[str, str],
     destination: Location,
     algorithm: str = "vw",
-    threshold: float = 1e-6,
+    threshold: float = DEFAULT_THRESHOLD,
     with_metrics: bool = False,
     time_format: str = "text",
 ) -> Simplified:
@@ -59,7 +59,7 @@ def simplify_files(
     Outputs have the 17 standard columns, with times as ``text`` or ``epoch`` seconds. ``with_metrics`` also writes
     ``eval_<algorithm>_<name>`` with the quality measures of every track.
     """
-    simplifier, texts = Simplifier(algorithm, threshold), records.position_texts(time_format)
+    simplifier, position_line = Simplifier(algorithm, threshold), records.position_line(time_format)
     scan = scan_files(spark, paths)
     problem = F.coalesce(
         "error", F.when(F.isnull("header") | ~records.has_columns(*REPORT_KEY), "no MMSI or BaseDateTime column")
@@ -80,10 +80,10 @@ def simplify_files(
     flagged = simplifier.flag(tracks_of(parsed, ["dataset", "mmsi"], track_order))
     flagged = (flagged if with_metrics else flagged.where(F.col("keep"))).transform(materialize)
     kept, metrics = kept_fixes(flagged), None
-    write(kept, f"{algorithm}_", STANDARD_HEADER, join_fields(texts), ["mmsi", *track_order])
+    write(kept, f"{algorithm}_", STANDARD_HEADER, position_line, ["mmsi", *track_order])
     if with_metrics:
         metrics = checkpoint(evaluate_tracks(flagged))
-        line = join_fields(F.col(column).cast("string") for column in METRIC_NAMES)
+        line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in METRIC_NAMES)
         write(metrics, f"eval_{algorithm}_", ",".join(METRIC_NAMES.values()), line, ["mmsi"])
         metrics = metrics.withColumnRenamed("dataset", "source_file")
     return Simplified(kept.drop("dataset"), metrics, skipped)

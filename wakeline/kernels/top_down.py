@@ -5,6 +5,7 @@ Points are the columns of a 3 x n array of x, y and time. A *span* is the stretc
 
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -13,6 +14,9 @@ Distance = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 # Relative and absolute room for floating-point error when a bounding box stands in for the points inside it.
 _SLACK = 1e-9
+_CELLS_ACROSS = 16
+# Below this many points, measuring all of a span is quicker than searching it.
+_SEARCHED_SPAN = 8192
 
 
 def _length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
@@ -21,9 +25,9 @@ def _length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
 
 def line_distance(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Distance to the infinite line through a span's ends, or to their place if they coincide."""
-    dx, dy = end[0] - start[0], end[1] - start[1]
-    back_x, back_y, chord = start[0] - points[0], start[1] - points[1], _length(dx, dy)
     with np.errstate(all="ignore"):
+        dx, dy = end[0] - start[0], end[1] - start[1]
+        back_x, back_y, chord = start[0] - points[0], start[1] - points[1], _length(dx, dy)
         distance = np.abs(dx * back_y - dy * back_x) / chord
         if not chord.all():
             distance = np.where(chord == 0, _length(back_x, back_y), distance)
@@ -39,6 +43,74 @@ def time_distance(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
         return np.fmin(_length(off_x, off_y), np.inf)
 
 
+def _joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+class FarthestSearch:
+    """Finds the farthest point of many spans over the same points.
+
+    Stray places are split off one at a time, so a track with many of them is measured over and over. Points are
+    therefore filed by grid cell, and a search opens only the cells whose bounding box reaches far enough.
+    """
+
+    def __init__(self, points: np.ndarray, distance: Distance):
+        self.points, self.distance = points, distance
+
+    @cached_property
+    def _cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted entries ``cell * n + index`` of the n points, each cell's ``cell * n``, and its 8 box corners."""
+        size = self.points.shape[1]
+        column, row = (np.digitize(axis, _even_steps(axis.min(), axis.max())) for axis in self.points[:2])
+        entries = np.sort((column * _CELLS_ACROSS + row) * size + np.arange(size))
+        bases, starts = np.unique(entries - entries % size, return_index=True)
+        filed = self.points.take(entries % size, axis=1)
+        sides = zip(np.minimum.reduceat(filed, starts, axis=1), np.maximum.reduceat(filed, starts, axis=1))
+        return entries, bases, np.stack(list(product(*sides)), axis=1)
+
+    def find(self, inside: range, start: np.ndarray, end: np.ndarray, at_least: float = 0) -> tuple[int, float] | None:
+        """Index and distance of the earliest farthest point ``inside``; None if none is ``at_least`` that far."""
+        (entries, bases, corners), size = self._cells, self.points.shape[1]
+        lows, highs = (np.searchsorted(entries, bases + edge) for edge in (inside.start, inside.stop))
+        cells = np.flatnonzero(highs > lows)
+        if not len(cells):
+            return None
+        one_per_cell = self.points.take(entries[lows[cells]] % size, axis=1)
+        at_least = self.distance(one_per_cell, start, end).max(initial=at_least)
+        corners = corners[:, :, cells]
+        corners[2] = corners[2].clip(self.points[2, inside.start], self.points[2, inside.stop - 1])
+        cells = cells[self.distance(corners, start, end).max(axis=0) + _SLACK >= at_least * (1 - _SLACK)]
+
+        indexes = entries[_joined_ranges(lows[cells], (highs - lows)[cells])] % size
+        distances = self.distance(self.points.take(indexes, axis=1), start, end)
+        greatest = distances.max(initial=-1.0)
+        return (int(indexes[distances == greatest].min()), float(greatest)) if greatest >= at_least else None
+
+    def split(self, first: int, last: int) -> tuple[int, float] | None:
+        """The farthest point of the span between two of these points."""
+        return self.find(range(first + 1, last), self.points[:, first], self.points[:, last])
+
+    def split_all(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The farthest points of many spans that have an interior, and their distances."""
+        is_long = last - first > _SEARCHED_SPAN
+        sizes = np.where(is_long, 1, last - first - 1)
+        starts, inner = np.cumsum(sizes) - sizes, _joined_ranges(first + 1, sizes)
+        ends = (np.repeat(self.points.take(end, axis=1), sizes, axis=1) for end in (first, last))
+        distances = self.distance(self.points.take(inner, axis=1), *ends)
+        greatest = np.maximum.reduceat(distances, starts)
+        ties = np.flatnonzero(distances == np.repeat(greatest, sizes))
+        middle = inner[ties[np.searchsorted(ties, starts)]]
+        for span in np.flatnonzero(is_long):
+            middle[span], greatest[span] = self.split(first[span], last[span])
+        return middle, greatest
+
+
+def _even_steps(low: float, high: float) -> np.ndarray:
+    """The inner borders of the cells, in a form that cannot overflow."""
+    shares = np.arange(1, _CELLS_ACROSS) / _CELLS_ACROSS
+    return np.sort(low * (1 - shares) + high * shares)
+
+
 def split_spans(
     points: np.ndarray, first: np.ndarray, last: np.ndarray, caps: np.ndarray, distance: Distance, floor: float
 ) -> np.ndarray:
@@ -47,24 +119,16 @@ def split_spans(
     Returns each point's level: the least threshold that drops it, which is the smallest split distance on the
     way down to it, at most its span's cap. Points that are never split at have level 0.
     """
-    levels = np.zeros(points.shape[1])
-    while True:
-        has_interior = last - first > 1
+    levels, search = np.zeros(points.shape[1]), FarthestSearch(points, distance)
+    while (has_interior := last - first > 1).any():
         first, last, caps = first[has_interior], last[has_interior], caps[has_interior]
-        if not len(first):
-            return levels
-        sizes = last - first - 1
-        starts = np.cumsum(sizes) - sizes
-        inner = np.arange(sizes.sum()) + np.repeat(first + 1 - starts, sizes)
-        ends = (np.repeat(points.take(end, axis=1), sizes, axis=1) for end in (first, last))
-        distances = distance(points.take(inner, axis=1), *ends)
-        greatest = np.maximum.reduceat(distances, starts)
-        ties = np.flatnonzero(distances == np.repeat(greatest, sizes))
+        middle, greatest = search.split_all(first, last)
         splits = greatest > floor
-        middle = inner[ties[np.searchsorted(ties, starts[splits])]]
+        middle = middle[splits]
         levels[middle] = np.minimum(greatest, caps)[splits]
         first, last = np.concatenate((first[splits], middle)), np.concatenate((middle, last[splits]))
         caps = np.tile(levels[middle], 2)
+    return levels
 
 
 def split_levels(points: np.ndarray, offsets: np.ndarray, distance: Distance, floor: float) -> np.ndarray:
@@ -75,60 +139,30 @@ def split_levels(points: np.ndarray, offsets: np.ndarray, distance: Distance, fl
     return levels
 
 
-def _strays(points: np.ndarray) -> np.ndarray:
-    """Indexes of the few points that lie far from all the rest, such as not-available codes."""
-    remoteness = _length(*(points[:2] - np.median(points[:2], axis=1, keepdims=True)))
-    return np.flatnonzero(remoteness > 2 * np.quantile(remoteness, 0.98, method="lower"))
-
-
 def likely_splits(points: np.ndarray, quota: int) -> np.ndarray:
-    """About ``quota`` indexes at most at which long spans tend to split: strays, their neighbours, and extremes."""
+    """Up to about ``quota`` indexes at which long spans tend to split: remote places, their neighbours, extremes."""
     x, y = points[:2]
-    chosen = [(_strays(points)[: 1 + quota // 6, None] + (-1, 0, 1)).ravel(), (0, len(x) - 1)]
-    for reach in (sign * axis for axis in (x, y, x + y, x - y) for sign in (1, -1)):
-        chosen.append(np.flatnonzero(reach >= np.quantile(reach, 0.9998, method="lower"))[: 1 + quota // 16])
-    return np.unique(np.clip(np.concatenate(chosen), 0, len(x) - 1))
+    if len(x) <= quota:
+        return np.arange(len(x))
+    remoteness = _length(x - np.median(x), y - np.median(y))
+    remote = np.argsort(-remoteness, kind="stable")[: 1 + quota // 6]
+    directions = (sign * axis for axis in (x, y, x + y, x - y) for sign in (1, -1))
+    extremes = [np.argpartition(reach, quota // 16)[: 1 + quota // 16] for reach in directions]
+    return np.unique(np.concatenate([remote - 1, remote, remote + 1, *extremes]).clip(0, len(x) - 1))
 
 
 def guess_spans(
-    points: np.ndarray, numbers: np.ndarray, distance: Distance, floor: float, short_span: int
+    points: np.ndarray, blocks: np.ndarray, distance: Distance, floor: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Split a long span as if the given points, numbered by their place in the track, were all that it held.
+    """Split a long span as if the given points, which come from the given blocks of a track, were all that it held.
 
     Yields the first and last index and the greatest distance of the whole span, then of its parts, breadth first.
-    Parts of up to ``short_span`` places are left out.
+    Parts that lie within two adjacent blocks are left out.
     """
-    waiting = deque([(0, len(numbers) - 1)])
+    search, waiting = FarthestSearch(points, distance), deque([(0, len(blocks) - 1)])
     while waiting:
         first, last = waiting.popleft()
-        distances = distance(points[:, first + 1 : last], points[:, first], points[:, last])
-        greatest = distances.max(initial=0.0)
+        middle, greatest = search.split(first, last) or (None, 0.0)
         yield first, last, greatest
         if greatest > floor:
-            middle = first + 1 + distances.argmax()
-            halves = ((first, middle), (middle, last))
-            waiting.extend(half for half in halves if numbers[half[1]] - numbers[half[0]] > short_span)
-
-
-class FarthestSearch:
-    """Finds the farthest point of one block for many spans.
-
-    A few stray places are what makes spans numerous. They are kept apart from the bounding box of the other
-    points, whose corners bound any distance inside it, so most searches need not look at the whole block.
-    """
-
-    def __init__(self, points: np.ndarray, distance: Distance):
-        self.points, self.distance, self.strays = points, distance, _strays(points)
-        usual = np.delete(points, self.strays, axis=1)
-        self.corners = np.array(list(product(*zip(usual.min(axis=1), usual.max(axis=1))))).T
-
-    def find(self, inside: range, start: np.ndarray, end: np.ndarray, at_least: float) -> tuple[int, float] | None:
-        """Index and distance of the earliest farthest point ``inside``; None if none is ``at_least`` that far."""
-        indexes = self.strays[slice(*np.searchsorted(self.strays, (inside.start, inside.stop)))]
-        distances = self.distance(self.points.take(indexes, axis=1), start, end)
-        usual_reach = self.distance(self.corners, start, end).max() * (1 + _SLACK) + _SLACK
-        if usual_reach >= distances.max(initial=at_least):
-            indexes, distances = inside, self.distance(self.points[:, inside.start : inside.stop], start, end)
-        if not (distances >= at_least).any():
-            return None
-        return int(indexes[distances.argmax()]), float(distances.max())
+            waiting.extend((a, b) for a, b in ((first, middle), (middle, last)) if blocks[b] - blocks[a] > 1)

@@ -5,12 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.frames import local_table
 from wakeline.functions.geometry import EARTH_RADIUS_KM, moved_by, offset_km
 from wakeline.operators import movement
 from wakeline.operators.joins import lookup
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import FIX_COLUMNS, this_fix
-from wakeline.session import checkpoint, local_table, materialize
+from wakeline.session import checkpoint, materialize
 
 _TRIP = ["mmsi", "trip_no"]
 _MILLIMETRES_PER_KM = 1_000_000

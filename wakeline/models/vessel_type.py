@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import union_all
 from wakeline.functions.geometry import KM_PER_DEGREE, wrap_degrees
 from wakeline.operators import movement
-from wakeline.operators.frames import union_all
 from wakeline.operators.sequences import Sequences
 from wakeline.problems import log
 from wakeline.session import checkpoint

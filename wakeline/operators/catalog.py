@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.frames import with_computed
 from wakeline.functions.links import anchor_attributes, decode_entities, raw_href
 from wakeline.functions.names import ARCHIVE_SUFFIXES, archive_day, archive_month, has_suffix
-from wakeline.operators.frames import with_computed
 
 ROUTED_SUFFIXES = (".zip", ".zst")
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import with_computed
 from wakeline.functions.geometry import is_finite
 from wakeline.functions.text import strip
-from wakeline.operators.frames import with_computed
 from wakeline.operators.tracks import reports
 from wakeline.schema import REPORT_KEY
 

@@ -2,22 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-BROADCAST_BYTES_SETTING = "spark.wakeline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+from wakeline.frames import local_table
+from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
 _CELL_BYTES = 16
 _BYTES_PER_JSON_CHARACTER = 4
 _MAX_HOT_KEYS = 10_000
-_HOT_KEY_SAMPLE = 0.001
-_ROWS_PER_SALT = 500_000
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+_SAMPLES_PER_TASK = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name))) * _BYTES_PER_JSON_CHARACTER
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= broadcast_limit(rows)
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -36,20 +31,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def salted_join(spread: DataFrame, repeated: DataFrame, keys: Sequence[str], loads: DataFrame, how: str) -> DataFrame:
+def join_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A :func:`wakeline.frames.local_table` of plain values to join with, marked for broadcast if it is small."""
+    size = sum(_CELL_BYTES + (len(cell.encode()) if isinstance(cell, str) else 0) for row in rows for cell in row)
+    table = local_table(spark, rows, schema)
+    return F.broadcast(table) if size <= BROADCAST_BYTES.of(spark) else table
+
+
+def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], loads: DataFrame, how: str) -> DataFrame:
     """Join with each hot key shared out over several tasks.
 
-    ``loads`` gives keys their number of ``tasks``. Rows of ``spread`` go to one of their key's tasks and rows of
+    ``loads`` gives keys their number of ``tasks``. Rows of ``dealt`` go to one of their key's tasks and rows of
     ``repeated`` to all. Only the heaviest keys are salted, which bounds the broadcast; the rest join as usual.
     """
     keys = list(keys)
     hot = loads.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS).select(*keys, "tasks")
-    hot = F.broadcast(spread.sparkSession.createDataFrame(hot.toArrow(), hot.schema).toDF(*keys, "_tasks"))
-    tasks, row_hash = F.coalesce("_tasks", F.lit(1)), F.xxhash64(*spread.columns)
+    hot = F.broadcast(dealt.sparkSession.createDataFrame(hot.toArrow(), hot.schema).toDF(*keys, "_tasks"))
+    tasks, row_hash = F.coalesce("_tasks", F.lit(1)), F.xxhash64(*dealt.columns)
     # Rows with a null key match nothing, so they may go to any task.
     salt = F.when(_any_null(keys), row_hash).otherwise(F.pmod(row_hash, tasks))
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
-    left = spread.join(hot, keys, "left").select(*spread.columns, salt.alias("_salt"))
+    left = dealt.join(hot, keys, "left").select(*dealt.columns, salt.alias("_salt"))
     right = repeated.join(hot, keys, "left").select(*repeated.columns, every_salt.alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
@@ -66,6 +68,6 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFra
     keys = list(keys)
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), keys, "left")
-    tasks = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
-    loads = facts.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(tasks.alias("tasks"))
+    sample = facts.select(keys).sample(min(1.0, _SAMPLES_PER_TASK / SLICE_ROWS.of(facts.sparkSession)), seed=0)
+    loads = sample.groupBy(keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("tasks"))
     return salted_join(facts, details, keys, loads, "left")

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import with_computed
 from wakeline.functions import wkb
 from wakeline.functions.geometry import is_finite
 from wakeline.operators.dedupe import first_rows
-from wakeline.operators.frames import with_computed
 from wakeline.operators.joins import lookup
-from wakeline.schema import POSITION_COLUMNS
 from wakeline.operators.tracks import reports
+from wakeline.schema import POSITION_COLUMNS
 
 _VESSEL_DETAILS = ("vessel_name", "imo", "call_sign", "vessel_type", "length_m", "width_m")
 

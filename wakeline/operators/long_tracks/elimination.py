@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import arrow_schema, spread, union_all
 from wakeline.kernels.bottom_up import eliminate, removal_stamps, spare_copies
-from wakeline.operators.frames import union_all
-from wakeline.operators.long_tracks.points import arrow_schema, block_of, coordinates
+from wakeline.operators.long_tracks.points import block_of, coordinates
 from wakeline.operators.sequences import Sequences
 from wakeline.session import checkpoint, materialize
 
@@ -65,8 +65,8 @@ def _run_windows(alive: DataFrame, max_area: float, min_points: int, block_size:
         return pa.table([*window.select(schema.names[:-4]).columns, area, leader, step, is_copy], schema=schema)
 
     windows = F.sequence(block_of(f"greatest(place - {overlap}, 0)", block_size), block_of("place", block_size))
-    spread = alive.select("track", F.explode(windows).alias("window"), "place", "point_no", "x", "y", "reached")
-    return spread.groupBy("track", "window").applyInArrow(run, _STAMPED)
+    copies = alive.select("track", F.explode(windows).alias("window"), "place", "point_no", "x", "y", "reached")
+    return spread(copies, "track", "window").groupBy("track", "window").applyInArrow(run, _STAMPED)
 
 
 def _join_seams(stamped: DataFrame, min_points: int, block_size: int, overlap: int) -> DataFrame:
@@ -97,5 +97,6 @@ def _join_seams(stamped: DataFrame, min_points: int, block_size: int, overlap: i
         stamped.join(F.broadcast(seams), ["track", "block"], "left")
         .where(F.col("pivot").isNull() | from_own_side)
         .join(F.broadcast(horizons), "track", "left")
-        .select("track", "point_no", "x", "y", level.alias("level"), F.greatest("reached", "horizon.area").alias("reached"))
+        .withColumns({"level": level, "reached": F.greatest("reached", "horizon.area")})
+        .select("track", "point_no", "x", "y", "level", "reached")
     )

@@ -4,8 +4,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from wakeline.operators.sequences import LONG_GROUP, Sequences
 
@@ -34,7 +32,3 @@ def block_of(number: str, size: int) -> Column:
 def coordinates(points: pa.Table, axes: str) -> np.ndarray:
     """One array row per axis."""
     return np.stack([points[axis].to_numpy() for axis in axes])
-
-
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(DataType.fromDDL(schema))

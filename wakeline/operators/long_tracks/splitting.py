@@ -8,10 +8,12 @@ of depth. Instead, each pass
 3. lets every block find its truly farthest point for each guessed span, and
 4. follows the true splits down for as long as they lead to spans that were guessed.
 
-A poor guess costs another pass, never exactness. Spans that end up no longer than a block are finished in one task.
+A poor guess costs another pass, never exactness. A span's two end blocks nominate all their points, so a guess can
+only miss a split in a block between them, and every miss shortens the span by at least a block. Spans that lie
+within two adjacent blocks are finished in one task.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
@@ -19,17 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import arrow_schema, arrow_table, spread, union_all
 from wakeline.kernels.top_down import Distance, FarthestSearch, guess_spans, likely_splits, split_spans
-from wakeline.operators.frames import union_all
-from wakeline.operators.long_tracks.points import arrow_schema, block_of, coordinates
-from wakeline.session import checkpoint
+from wakeline.operators.long_tracks.points import block_of, coordinates
+from wakeline.session import materialize
 
 _MAX_GUESSES = 4096
-_NOMINEES_PER_END_BLOCK = 20_000
+# A block nominates this many points over its distance in blocks from the span's nearer end. Splits mostly eat into
+# a span from its ends, and the harmonic quota keeps all nominees of a span within reach of one task.
+_NOMINEES = 20_000
 
 # ``level`` belongs to the span's first point; ``cap`` is the highest level that a point inside it can have.
 _SPANS = "track int, first bigint, last bigint, level double, cap double"
-_NOMINEES = "track int, root bigint, point_no bigint, x double, y double, t double"
+_CHOSEN = "track int, root bigint, point_no bigint, x double, y double, t double"
 _GUESSES = "track int, root bigint, first bigint, last bigint, start array<double>, end array<double>, reach double"
 _FINDINGS = "track int, root bigint, first bigint, last bigint, middle bigint, distance double"
 _LEVELS = "track int, point_no bigint, level double"
@@ -37,24 +41,25 @@ _LEVELS = "track int, point_no bigint, level double"
 
 def split_levels(points: DataFrame, distance: Distance, floor: float, block_size: int) -> DataFrame:
     """``track``, ``point_no`` and ``level`` of the points kept at threshold ``floor``."""
-    tracks = checkpoint(points.groupBy("track").agg(F.max("point_no").alias("last")))
-    spans = tracks.withColumns({"first": F.lit(0).cast("bigint"), "level": F.lit(np.inf), "cap": F.lit(np.inf)})
+    whole = {"first": F.lit(0).cast("bigint"), "level": F.lit(np.inf), "cap": F.lit(np.inf)}
+    tracks = spans = materialize(points.groupBy("track").agg(F.max("point_no").alias("last")).withColumns(whole))
     may_split = (F.col("cap") > floor) & (F.col("last") - F.col("first") > 1)
-    is_long = may_split & (F.col("last") - F.col("first") > block_size)
+    is_long = may_split & (block_of("last", block_size) - block_of("first", block_size) > 1)
 
     settled = [spans.where(~is_long)]
     while not (spans := spans.where(is_long)).isEmpty():
+        # Long spans do not overlap, so a block has at most two, which bounds the broadcast.
         overlaps = _per_block(spans, block_size)
         blocks = points.withColumn("block", block_of("point_no", block_size))
         blocks = blocks.join(F.broadcast(overlaps.select("track", "block")), ["track", "block"], "left_semi")
         guesses = _guess(_nominate(blocks, overlaps, block_size), distance, floor, block_size)
-        spans = checkpoint(_follow(spans, _check(blocks, _per_block(guesses, block_size), distance), floor))
+        spans = materialize(_follow(spans, _check(blocks, _per_block(guesses, block_size), distance), floor))
         settled.append(spans.where(~is_long))
 
     spans = union_all(settled)
     return union_all(
         [
-            tracks.select("track", F.col("last").alias("point_no"), F.lit(np.inf).alias("level")),
+            tracks.select("track", F.col("last").alias("point_no"), "level"),
             spans.where(F.col("first") < F.col("last")).select("track", F.col("first").alias("point_no"), "level"),
             _finish(points, spans.where(may_split), distance, floor, block_size),
         ]
@@ -77,27 +82,24 @@ def _map_blocks(
         points = points.sort_by("point_no")
         return function(coordinates(points, "xyt"), points["point_no"][0].as_py(), own_spans)
 
-    return blocks.groupBy("track", "block").cogroup(spans.groupBy("track", "block")).applyInArrow(apply, schema)
-
-
-def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    blocks, spans = (spread(rows, "track", "block").groupBy("track", "block") for rows in (blocks, spans))
+    return blocks.cogroup(spans).applyInArrow(apply, schema)
 
 
 def _nominate(blocks: DataFrame, spans: DataFrame, block_size: int) -> DataFrame:
-    schema = arrow_schema(_NOMINEES)
+    schema = arrow_schema(_CHOSEN)
+
+    def nominate_for(span: dict, points: np.ndarray, offset: int) -> pa.Table:
+        low, high = max(span["first"] - offset, 0), span["last"] - offset + 1
+        depth = min(span["block"] - span["first"] // block_size, span["last"] // block_size - span["block"])
+        chosen = low + likely_splits(points[:, low:high], _NOMINEES // depth if depth else block_size)
+        owner = [np.full(len(chosen), span[name]) for name in ("track", "first")]
+        return pa.table([*owner, offset + chosen, *points[:, chosen]], schema=schema)
 
     def nominate(points: np.ndarray, offset: int, own_spans: pa.Table) -> pa.Table:
-        nominees = []
-        for span in own_spans.to_pylist():
-            low, high = max(span["first"] - offset, 0), span["last"] - offset + 1
-            # Splits mostly eat into a span from its ends. A harmonic quota also bounds the nominees of a span.
-            depth = min(span["block"] - span["first"] // block_size, span["last"] // block_size - span["block"])
-            for index in low + likely_splits(points[:, low:high], _NOMINEES_PER_END_BLOCK // (1 + depth)):
-                nominees.append((span["track"], span["first"], offset + index, *points[:, index]))
-        return _table(nominees, schema)
+        return pa.concat_tables(nominate_for(span, points, offset) for span in own_spans.to_pylist())
 
-    return _map_blocks(blocks, spans, nominate, _NOMINEES)
+    return _map_blocks(blocks, spans, nominate, _CHOSEN)
 
 
 def _guess(nominees: DataFrame, distance: Distance, floor: float, block_size: int) -> DataFrame:
@@ -107,12 +109,12 @@ def _guess(nominees: DataFrame, distance: Distance, floor: float, block_size: in
         chosen = chosen.sort_by("point_no")
         points, numbers = coordinates(chosen, "xyt"), chosen["point_no"].to_numpy()
         track, root = (part.as_py() for part in key)
-        spans = islice(guess_spans(points, numbers, distance, floor, block_size), _MAX_GUESSES)
-        return _table(
-            ((track, root, numbers[a], numbers[b], points[:, a], points[:, b], reach) for a, b, reach in spans), schema
+        spans = islice(guess_spans(points, numbers // block_size, distance, floor), _MAX_GUESSES)
+        return arrow_table(
+            [(track, root, numbers[a], numbers[b], points[:, a], points[:, b], reach) for a, b, reach in spans], schema
         )
 
-    return nominees.groupBy("track", "root").applyInArrow(guess, _GUESSES)
+    return spread(nominees, "track", "root").groupBy("track", "root").applyInArrow(guess, _GUESSES)
 
 
 def _check(blocks: DataFrame, guesses: DataFrame, distance: Distance) -> DataFrame:
@@ -124,7 +126,7 @@ def _check(blocks: DataFrame, guesses: DataFrame, distance: Distance) -> DataFra
             inside = range(max(span["first"] + 1 - offset, 0), min(span["last"] - offset, points.shape[1]))
             if found := search.find(inside, np.array(span["start"]), np.array(span["end"]), span["reach"]):
                 findings.append((span["track"], span["root"], span["first"], span["last"], offset + found[0], found[1]))
-        return _table(findings, schema)
+        return arrow_table(findings, schema)
 
     earliest_farthest = F.min_by(F.struct("middle", "distance"), F.struct(-F.col("distance"), "middle"))
     return (

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import arrow_schema, union_all
 from wakeline.kernels.coupling import border, fill_tile
-from wakeline.operators.frames import union_all
-from wakeline.operators.long_tracks.points import arrow_schema, block_of, coordinates
-from wakeline.session import checkpoint
+from wakeline.operators.long_tracks.points import block_of, coordinates
+from wakeline.session import materialize
 
 # ``side`` says where the costs meet the tile: "corner" (the start), "above", "beside", or "done" for the result.
 _BORDERS = (
@@ -34,7 +34,7 @@ def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame, measu
     for axis, points in lines.items():
         last_block = F.max(block_of("point_no", block_size)).alias(f"last_{axis}")
         borders = borders.join(points.groupBy("track").agg(last_block, F.lit(0).cast("bigint").alias(axis)), "track")
-    borders = checkpoint(borders.withColumns({"side": F.lit("corner"), "costs": F.array(F.lit(0.0))}))
+    borders = materialize(borders.withColumns({"side": F.lit("corner"), "costs": F.array(F.lit(0.0))}))
 
     results = []
     while True:
@@ -46,12 +46,16 @@ def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame, measu
         # A wave has at most one tile per block, which bounds the broadcast.
         tiles = F.broadcast(borders.select(_TILE).distinct().toDF(*_TILE))
         points = union_all(
-            line.where(F.col("point_no").between(extent[axis][0] * block_size, (extent[axis][1] + 1) * block_size - 1))
-            .select("track", block_of("point_no", block_size).alias(axis), F.lit(axis).alias("axis"), "point_no", "x", "y")
-            .join(tiles, ["track", axis])
-            for axis, line in lines.items()
+            _blocks(line, axis, *extent[axis], block_size).join(tiles, ["track", axis]) for axis, line in lines.items()
         )
-        borders = checkpoint(_fill_tiles(points, borders, measure))
+        borders = materialize(_fill_tiles(points, borders, measure))
+
+
+def _blocks(line: DataFrame, axis: str, first: int, last: int, block_size: int) -> DataFrame:
+    """The points of a range of blocks. The range reaches the scan, so a wave reads little of a long line."""
+    points = line.where(F.col("point_no").between(first * block_size, (last + 1) * block_size - 1))
+    block = block_of("point_no", block_size)
+    return points.select("track", block.alias(axis), F.lit(axis).alias("axis"), "point_no", "x", "y")
 
 
 def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFrame:

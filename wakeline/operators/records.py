@@ -8,21 +8,25 @@ closed quote. Any other line is a *record*; a record with a whole-number MMSI an
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import with_computed
 from wakeline.functions import text
 from wakeline.functions.geometry import is_on_earth
 from wakeline.functions.times import time_text
-from wakeline.operators.frames import with_computed
 from wakeline.operators.tracks import reports
 from wakeline.schema import HEADER_NAMES, NUMBER_COLUMNS, POSITION_COLUMNS, TEXT_COLUMNS
 
 TIME_FORMATS = ("text", "epoch")
 
-_PARSERS = {"mmsi": text.to_whole_number, "base_date_time": text.to_time} | dict.fromkeys(NUMBER_COLUMNS, text.to_number)
-_WIDTH = len(POSITION_COLUMNS)
+_PARSERS = {
+    "mmsi": text.to_whole_number,
+    "base_date_time": text.to_time,
+    **dict.fromkeys(NUMBER_COLUMNS, text.to_number),
+}
 
 
 def header_layout(header: Column, renamed: Mapping[str, str] | None = None) -> Column:
@@ -30,13 +34,10 @@ def header_layout(header: Column, renamed: Mapping[str, str] | None = None) -> C
 
     ``renamed`` maps columns to other header names, such as ``{"lon": "X", "lat": "Y"}``.
     """
-    names = F.split(F.lit("\n".join((HEADER_NAMES | dict(renamed or {})).values())), "\n")
-
-    def layout(fields: Column) -> Column:
-        indexes = F.transform(names, lambda name: (F.array_position(fields, name) - 1).cast("int"))
-        return F.array_append(indexes, F.size(fields))
-
-    return F.transform(F.array(F.coalesce(text.split_fields(header), F.split(header, ","))), layout)[0]
+    wanted = F.lit(list((HEADER_NAMES | dict(renamed or {})).values()))
+    names = F.coalesce(F.transform(text.split_fields(header), text.unquote), F.split(header, ","))
+    indexes = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    return F.array_append(indexes, F.size(names))
 
 
 def has_columns(*columns: str) -> Column:
@@ -44,32 +45,45 @@ def has_columns(*columns: str) -> Column:
     return F.least(F.lit(0), *[F.col("layout")[POSITION_COLUMNS.index(column)] for column in columns]) == 0
 
 
-def field(column: str) -> Column:
-    """The untouched text of a position column in a split line; empty if the line or its header lacks it."""
-    return F.expr(f"coalesce(get(fields, layout[{POSITION_COLUMNS.index(column)}]), '')")
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``is_blank`` and ``is_malformed``."""
-    line = F.col("line_text")
+    line, width = F.col("line_text"), F.col("layout")[len(POSITION_COLUMNS)]
     split = with_computed(lines, fields=text.split_fields(line), is_blank=text.is_blank(line))
-    return split.withColumn("is_malformed", F.isnull("fields") | (F.size("fields") > F.col("layout")[_WIDTH]))
+    return split.withColumn("is_malformed", F.isnull("fields") | (F.size("fields") > width))
 
 
 def is_record() -> Column:
     return ~F.col("is_blank") & ~F.col("is_malformed")
 
 
+@cache
+def _unquoted(column: str) -> Column:
+    return text.unquote(F.col(column))
+
+
+@cache
+def _parsed(column: str) -> Column:
+    return _PARSERS[column](F.col(column))
+
+
+def with_texts(split: DataFrame, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
+    """Add position columns to split lines as untouched text; a field that the line or its header lacks is empty."""
+    fields = {
+        column: F.expr(f"coalesce(get(fields, layout[{POSITION_COLUMNS.index(column)}]), '')") for column in columns
+    }
+    return split.withColumns(fields).withColumns({column: _unquoted(column) for column in columns})
+
+
 def with_values(split: DataFrame, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Add typed position columns to split lines; values that do not parse are null."""
-    parsed = {column: _PARSERS[column](field(column)) for column in columns if column in _PARSERS}
-    return with_computed(split, **parsed).withColumns({column: field(column) for column in columns if column not in parsed})
+    parsed = {column: _parsed(column) for column in columns if column in _PARSERS}
+    return with_computed(with_texts(split, columns), **parsed)
 
 
 def text_fields(lines: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Each non-blank line as ``is_malformed`` and the 17 columns in untouched text, which are null if it is."""
-    fields = [F.when(~F.col("is_malformed"), field(column)).alias(column) for column in POSITION_COLUMNS]
-    return split_lines(lines).where(~F.col("is_blank")).select(*origin, "is_malformed", *fields)
+    fields = [F.when(~F.col("is_malformed"), F.col(column)).alias(column) for column in POSITION_COLUMNS]
+    return with_texts(split_lines(lines).where(~F.col("is_blank"))).select(*origin, "is_malformed", *fields)
 
 
 def positions(lines: DataFrame, origin: Sequence[str]) -> DataFrame:
@@ -91,13 +105,11 @@ def validate(lines: DataFrame) -> DataFrame:
     return with_values(split_lines(lines)).withColumn("reason", reason)
 
 
-def position_texts(time_format: str = "text") -> list[Column]:
-    """The 17 typed columns as CSV text under their header names, with times as ``text`` or ``epoch`` seconds."""
+def position_line(time_format: str = "text") -> Column:
+    """The 17 typed columns as a line under the standard header, with the time as ``text`` or ``epoch`` seconds."""
     if time_format not in TIME_FORMATS:
         raise ValueError(f"Unknown time format {time_format!r}; choose one of {', '.join(TIME_FORMATS)}")
-    values = {column: F.col(column) for column in POSITION_COLUMNS}
-    values["base_date_time"] = (time_text if time_format == "text" else F.unix_seconds)("base_date_time")
-    return [
-        (value if column in TEXT_COLUMNS else value.cast("string")).alias(HEADER_NAMES[column])
-        for column, value in values.items()
-    ]
+    fields = {column: F.col(column) for column in POSITION_COLUMNS}
+    fields |= {column: text.quote(F.col(column)) for column in TEXT_COLUMNS}
+    fields["base_date_time"] = (time_text if time_format == "text" else F.unix_seconds)("base_date_time")
+    return text.join_fields(fields.values())

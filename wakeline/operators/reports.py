@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.frames import local_table
 from wakeline.functions.geometry import is_finite, is_on_earth
 from wakeline.operators.boxes import Box, filter_counters
 from wakeline.operators.movement import has_speed
 from wakeline.operators.records import is_record
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import VESSEL_IN_FILE
-from wakeline.session import local_table
 
 TOTAL = "total"
 

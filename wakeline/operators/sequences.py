@@ -16,11 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.frames import spread, with_computed
 from wakeline.kernels.batches import whole_groups
-from wakeline.operators.frames import with_computed
-
-SLICE_ROWS_SETTING = "spark.wakeline.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+from wakeline.settings import SLICE_ROWS
 
 LONG_GROUP = "_long_group"
 SLICE = "_slice"
@@ -28,7 +26,8 @@ SLICE = "_slice"
 # The number of slices of long groups never exceeds twice this, which bounds every table broadcast per slice.
 # Beyond MAX_CUTS slices' worth of rows, the slices grow instead.
 MAX_CUTS = 200_000
-_SAMPLES_PER_SLICE = 16
+_MIN_CUTS_PER_GROUP = 2
+_SAMPLES_PER_SLICE = 32
 
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
@@ -38,7 +37,8 @@ class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, which must tell apart the rows of a group.
 
     ``rows`` has two extra columns. ``_long_group`` numbers the groups that were cut and is null for the others.
-    ``_slice`` numbers a group's slices in order. A slice, and a group left whole, has about ``slice_rows`` rows at most.
+    ``_slice`` numbers a group's slices in order. A slice has about ``slice_rows`` rows, a group left whole at most
+    about twice as many. ``is_arranged`` tells that every slice already lies in one partition, in order.
     """
 
     rows: DataFrame
@@ -46,6 +46,7 @@ class Sequences:
     order: tuple[str, ...]
     slice_rows: int
     has_long_groups: bool
+    is_arranged: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -54,8 +55,7 @@ class Sequences:
         The sample only decides where slices end; any choice gives the same results.
         """
         keys, order = tuple(keys), tuple(order)
-        wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        cuts, slice_rows = _choose_cuts(rows, keys, order, max(wanted, _SAMPLES_PER_SLICE))
+        cuts, slice_rows = _choose_cuts(rows, keys, order, max(SLICE_ROWS.of(rows.sparkSession), _SAMPLES_PER_SLICE))
         if cuts is None:
             sliced = rows.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
         else:
@@ -66,6 +66,7 @@ class Sequences:
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
+        """Add columns that each depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
 
     def select(self, *columns: Column | str) -> Self:
@@ -74,7 +75,7 @@ class Sequences:
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that may drop rows or add columns, such as a semi join or storing the rows."""
-        return replace(self, rows=function(self.rows))
+        return replace(self, rows=function(self.rows), is_arranged=False)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(LONG_GROUP, SLICE)
@@ -138,7 +139,7 @@ class Sequences:
 
     def with_slice_values(self, per_slice: DataFrame) -> Self:
         """Add the columns of a table that has at most one row per slice of the long groups."""
-        return replace(self, rows=self.rows.join(F.broadcast(per_slice), [LONG_GROUP, SLICE], "left"))
+        return self.transform(lambda rows: rows.join(F.broadcast(per_slice), [LONG_GROUP, SLICE], "left"))
 
     def map_slices(self, columns: Sequence[str], function: GroupFunction, schema: StructType) -> DataFrame:
         """Apply ``function(table, offsets)`` to Arrow tables that hold many whole slices, each in order.
@@ -146,8 +147,9 @@ class Sequences:
         Slice ``i`` is rows ``offsets[i]`` to ``offsets[i + 1]``. Unlike one Python call per group, this lets NumPy
         work on thousands of short groups at once.
         """
-        slice_keys = self.slice_keys
-        arranged = self.rows.repartition(*slice_keys).sortWithinPartitions(*slice_keys, *self.order)
+        slice_keys, arranged = self.slice_keys, self.rows
+        if not self.is_arranged:
+            arranged = spread(arranged, *slice_keys).sortWithinPartitions(*slice_keys, *self.order)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table, offsets in whole_groups(batches, slice_keys):
@@ -185,7 +187,7 @@ class Sequences:
 
     def _windowed(self, local: dict[str, Column], carried: dict[str, Column], merge: Callable) -> Self:
         """Add ``merge(local, carried)`` per name: a window within the slice and a window over slice aggregates."""
-        windowed = self.with_columns(**local)
+        windowed = self.transform(lambda rows: rows.withColumns(local))
         if not self.has_long_groups:
             return windowed
         carries = {name: f"_carried_{name}" for name in carried}
@@ -194,7 +196,7 @@ class Sequences:
         merged = windowed.with_slice_values(per_slice).rows.withColumns(
             {name: merge(F.col(name), F.col(carry)) for name, carry in carries.items()}
         )
-        return replace(self, rows=merged.drop(*carries.values()))
+        return replace(windowed, rows=merged.drop(*carries.values()))
 
 
 def _choose_cuts(
@@ -203,7 +205,7 @@ def _choose_cuts(
     """The sorted cut points of each long group (None without one), and the slice size that they give."""
     sample = rows.select(*keys, *order).sample(_SAMPLES_PER_SLICE / slice_rows, seed=0).persist()
     try:
-        sizes = sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
+        sizes = sample.groupBy(*keys).count().where(F.col("count") >= _MIN_CUTS_PER_GROUP * _SAMPLES_PER_SLICE)
         in_long_groups = sizes.agg(F.sum("count")).first()[0]
         if not in_long_groups:
             return None, slice_rows
@@ -215,6 +217,7 @@ def _choose_cuts(
             .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .where(F.size("_cuts") >= _MIN_CUTS_PER_GROUP)
             .toArrow()
         )
         return (cuts if cuts.num_rows else None), int(slice_rows * thinning)

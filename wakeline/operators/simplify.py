@@ -69,7 +69,7 @@ def with_levels(tracks: Sequences, **rankings: Ranking) -> Sequences:
     ranked = ranked.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
     if tracks.has_long_groups:
         ranked = ranked.unionByName(_rank_long_tracks(tracks, rankings))
-    return replace(tracks, rows=ranked)
+    return replace(tracks, rows=ranked, is_arranged=not tracks.has_long_groups)
 
 
 def _rank_long_tracks(tracks: Sequences, rankings: dict[str, Ranking]) -> DataFrame:
@@ -114,7 +114,8 @@ class Simplifier:
     def _ranking(self) -> Ranking:
         if self.algorithm == "vw":
             return by_area(self.threshold)
-        return by_distance(self.threshold, top_down.line_distance if self.algorithm == "rdp" else top_down.time_distance)
+        distance = top_down.line_distance if self.algorithm == "rdp" else top_down.time_distance
+        return by_distance(self.threshold, distance)
 
 
 def kept_fixes(flagged: Sequences) -> DataFrame:

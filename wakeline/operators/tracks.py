@@ -7,11 +7,13 @@ in time order; an input order column breaks ties.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import geometry
-from wakeline.operators.sequences import SLICE, Sequences
+from wakeline.operators.joins import lookup
+from wakeline.operators.sequences import Sequences
+from wakeline.session import checkpoint
 
 VESSEL = ("mmsi",)
 VESSEL_IN_FILE = ("source_file", "mmsi")
@@ -78,24 +80,16 @@ def with_sync_distances(tracks: Sequences) -> Sequences:
 def number_reports(rows: DataFrame, keys: Sequence[str] = VESSEL, order: Sequence[str] = TRACK_ORDER) -> DataFrame:
     """Add ``row_no``, the place in key and track order over the whole table, and ``point_no``, that in the track.
 
-    The whole table is one sliced sequence, so both numbers come from a single shuffle.
+    Only the sizes of the tracks are put in overall order, so the reports need no global sort.
     """
-    table = Sequences.of(rows, [], [*keys, *order])
-    local_start = F.rank().over(Window.partitionBy(*table.slice_keys).orderBy(*keys))
-    local_place = F.row_number().over(Window.partitionBy(*table.slice_keys).orderBy(*table.order))
-    numbered = table.numbered("row_no").rows.withColumn("point_no", (local_place - local_start + 1).cast("bigint"))
-    if table.has_long_groups:
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        # Only the first track of a slice can have begun earlier, so this has at most one row per slice.
-        begun = table.rows.groupBy(*keys, SLICE).agg(F.sum(F.count("*")).over(earlier).alias("_earlier"))
-        numbered = numbered.join(F.broadcast(begun.dropna(subset="_earlier")), [*keys, SLICE], "left")
-        numbered = numbered.withColumn("point_no", F.col("point_no") + F.zeroifnull("_earlier"))
-    return numbered.select(*rows.columns, "point_no", "row_no")
-
-
-def assemble(
-    rows: DataFrame, keys: Sequence[str] = VESSEL_IN_FILE, max_points: int | None = None
-) -> DataFrame:
+    keys = list(keys)
+    sizes = Sequences.of(checkpoint(rows.groupBy(keys).count()), [], keys).with_running_sums(_through=F.col("count"))
+    starts = sizes.rows.select(*keys, (F.col("_through") - F.col("count")).alias("_before"))
+    numbered = lookup(tracks_of(rows, keys, order).numbered("point_no").rows, starts, keys)
+    return numbered.select(*rows.columns, "point_no", (F.col("_before") + F.col("point_no")).alias("row_no"))
+
+
+def assemble(rows: DataFrame, keys: Sequence[str] = VESSEL_IN_FILE, max_points: int | None = None) -> DataFrame:
     """One row per track, with its reports as parallel lists in track order and the first report's ``ship_type``.
 
     A row has to fit one task. Where the keys do not ensure that, ``max_points`` continues a long track in further

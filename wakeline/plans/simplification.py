@@ -15,7 +15,6 @@ from wakeline.plans.common import (
     IN_STUDY_BOX_SQL,
     REPORTS_SQL,
     STUDY_BOX,
-    VALID_FIXES_SQL,
     finite_tracks,
     linked_sql,
     read_positions,

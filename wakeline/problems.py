@@ -17,6 +17,11 @@ class JobFailed(RuntimeError):
         self.report = report
 
 
+def describe(error: BaseException) -> str:
+    """An error in one line, for a report."""
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
 def warn_of(problems: DataFrame, title: str) -> bool:
     """Log the first few rows of a list of problems, and tell whether there are any."""
     rows = problems.orderBy(*problems.columns).take(_MAX_LOGGED + 1)

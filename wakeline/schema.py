@@ -33,3 +33,7 @@ POSITION_SCHEMA = ", ".join(
     + [f"{name} double" for name in NUMBER_COLUMNS]
     + [f"{name} string" for name in TEXT_COLUMNS]
 )
+
+# A position as it is loaded from CSV files into a table or database.
+LOADED_COLUMNS = ("source_file", "line_no", "yyyymm", "source_label", *POSITION_COLUMNS)
+LOADED_SCHEMA = f"source_file string, line_no bigint, yyyymm string, source_label string, {POSITION_SCHEMA}"

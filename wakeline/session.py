@@ -1,21 +1,27 @@
-"""Spark sessions and the shared work space for intermediate results."""
+"""Spark sessions and the shared work space for intermediate results.
+
+Intermediate results are kept in shared storage, never on executors, so a job goes on when executors are lost.
+"""
 
 import atexit
 import os
+import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from wakeline import storage
 
 Location = str | os.PathLike
 
 _run_folders: dict[str, storage.OwnFolder] = {}
+_run_folders_lock = Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def build_session(
@@ -27,6 +33,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.compress", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -40,11 +47,11 @@ def qualified(spark: SparkSession, location: Location) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="wakeline-")
     if context.getCheckpointDir() is None:
@@ -54,37 +61,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        _run_folders[application] = storage.OwnFolder(shared_folder(spark), "wakeline")
-        atexit.register(_run_folders[application].remove)
+    with _run_folders_lock:
+        if application not in _run_folders:
+            _run_folders[application] = storage.OwnFolder(shared_folder(spark), "wakeline")
+            atexit.register(_run_folders[application].remove)
     return _run_folders[application].path
 
 
 def work_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until this program ends."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> storage.OwnFolder:
-    """A folder in the shared folder for the length of a ``with`` block."""
-    return storage.OwnFolder(_run_folder(spark), label)
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Let the work tables written in a block last only until its end, as a stream must for each of its batches."""
+    with storage.OwnFolder(_run_folder(spark), "step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a large result once, as a Parquet table in the shared folder, so that later scans can prune it."""
+    """Compute a large result or the state of a loop once, as a Parquet table that later scans can prune."""
     path = work_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a report or loop state once, as a reliable checkpoint that outlives any executor."""
+    """Compute a report once, as a reliable checkpoint.
+
+    This is quicker than :func:`materialize`, but not for loops: a checkpoint inherits its plan's size estimate, which
+    every join multiplies, until planning takes longer than the work.
+    """
     _run_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of parameters or file names, handed over as Arrow so that scanning it needs no Python worker."""
-    struct = DataType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

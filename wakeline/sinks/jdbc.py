@@ -1,17 +1,16 @@
-"""A table in a relational database that is loaded month by month over JDBC."""
+"""A table in a relational database, such as PostgreSQL, that is loaded month by month over JDBC."""
 
 import os
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
-from typing import Self
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.session import Location, materialize
+from wakeline.session import materialize, temporary_work
+from wakeline.sinks.sql_names import checked_month, checked_table
 
 URL_VARIABLE = "WAKELINE_JDBC_URL"
 
@@ -20,13 +19,16 @@ _COMPARABLE_COLUMNS = "yyyymm VARCHAR(6), source_label VARCHAR(255)"
 _BATCH_ROWS = 10_000
 
 
-class Database:
+class JdbcDatabase:
     """A target for :func:`wakeline.jobs.load.load_months`.
 
     The URL, which may hold credentials, comes from the argument or the variable ``WAKELINE_JDBC_URL``. A missing
     table is created; create it beforehand to choose indexes, partitioning or a hypertable.
     """
 
+    # The server gets ``connections`` writers in all, and months do not compete for locks on the table.
+    months_at_once = 1
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,19 +40,8 @@ class Database:
         self.url = url or os.environ.get(URL_VARIABLE)
         if not self.url:
             raise ValueError(f"Pass a JDBC URL or set {URL_VARIABLE}")
-        if not re.fullmatch(r"\w+(\.\w+)?", table):
-            raise ValueError(f"Not a plain table name: {table!r}")
-        self.spark, self.table, self.connections, self.properties = spark, table, connections, dict(properties or {})
-
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: Location, **settings) -> Self:
-        """An Apache Derby database in a local folder. It needs no server, but only one process can open it."""
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError("Executors cannot reach an embedded database; on a cluster, pass the URL of a server")
-        folder = os.path.abspath(os.fspath(folder).removeprefix("file:"))
-        os.makedirs(os.path.dirname(folder), exist_ok=True)
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true", **settings)
+        self.spark, self.table = spark, checked_table(table)
+        self.connections, self.properties = connections, dict(properties or {})
 
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         """Store the rows as the month's whole content, or change nothing.
@@ -58,23 +49,25 @@ class Database:
         Tasks insert in parallel, each in its own transaction, so they fill a private table first. One transaction
         then swaps the month. It is undone if a repeated task attempt has inserted its rows twice.
         """
-        if not re.fullmatch("[0-9]{6}", yyyymm):
-            raise ValueError(f"A month is six digits, got {yyyymm!r}")
-        rows = materialize(rows)
-        expected = rows.count()
-        self._write(rows.limit(0), self.table, "ignore")
-        columns = ", ".join(map(self._quoted, rows.columns))
-        with self._staging_table(rows) as staging, self._transaction() as statement:
-            statement.executeLargeUpdate(f"DELETE FROM {self.table} WHERE {self._quoted('yyyymm')} = '{yyyymm}'")
-            stored = statement.executeLargeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
-            if stored != expected:
-                raise RuntimeError(f"Month {yyyymm} has {expected} rows, but {stored} reached the database")
+        is_month, columns = self._is_month(yyyymm), ", ".join(map(self._quoted, rows.columns))
+        with temporary_work(self.spark):
+            rows = materialize(rows)
+            expected = rows.count()
+            self._write(rows.limit(0), self.table, "ignore")
+            with self._staging_table(rows) as staging, self._transaction() as statement:
+                statement.executeLargeUpdate(f"DELETE FROM {self.table} WHERE {is_month}")
+                copy = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
+                if (stored := statement.executeLargeUpdate(copy)) != expected:
+                    raise RuntimeError(f"Month {yyyymm} has {expected} rows, but {stored} reached the database")
 
     def read(self, months: list[str]) -> DataFrame:
         """The stored rows of these months, read over one connection each."""
-        predicates = [f"{self._quoted('yyyymm')} = '{int(month):06d}'" for month in months]
+        predicates = list(map(self._is_month, months))
         return self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
 
+    def _is_month(self, yyyymm: str) -> str:
+        return f"{self._quoted('yyyymm')} = '{checked_month(yyyymm)}'"
+
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 

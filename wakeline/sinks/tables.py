@@ -5,7 +5,6 @@ which replaces a partition only after the whole write has succeeded and touches
 a partition that gets no new rows are set aside under ``_retired``, not deleted.
 """
 
-import json
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
@@ -69,19 +68,17 @@ class Table:
         except BaseException:
             draft.remove()
             raise
-        self._mark({"draft": draft.path.removeprefix(self.path), "values": list(map(str, values))})
+        pending = {"draft": draft.path.removeprefix(self.path), "values": list(map(str, values))}
+        storage.write_json(f"{self.path}/{_PENDING}", pending)
         self._publish_pending()
         draft.remove()
 
-    def _mark(self, pending: dict | None) -> None:
-        storage.write_file(f"{self.path}/{_PENDING}", [json.dumps(pending).encode()])
-
     def _publish_pending(self) -> None:
         marker = f"{self.path}/{_PENDING}"
-        if storage.exists(marker) and (pending := json.loads(b"".join(storage.read_chunks(marker)))):
+        if pending := storage.read_json(marker):
             rows = self.spark.read.schema(self.schema).parquet(f"{self.path}{pending['draft']}/rows")
             self.replace(clustered(rows, *self.partition_by), pending["values"])
-            self._mark(None)
+            storage.write_json(marker, None)
 
     def _files(self, scope: set[str] | None) -> set[str]:
         return {

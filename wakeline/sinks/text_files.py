@@ -1,55 +1,99 @@
-"""Writing named text files, such as one CSV output per input file."""
+"""Writing named text files, such as one CSV output per input file.
 
-import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
+Spark's own writers choose the file names, so here tasks write the sorted lines themselves. A short file is written
+by one task. A long one is written in slices by many, and its slices are then joined by a plain byte copy. Beyond
+``spark.wakeline.maxFileBytes`` that copy is shared out too, and the output is a folder of parts under the file's
+name, which all jobs read as one file. Either way, an output replaces its predecessor only once it is complete.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+from itertools import chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wakeline import storage
-from wakeline.operators.frames import expand_rows, spread
-from wakeline.session import Location, qualified, scratch_folder
-from wakeline.sinks.tables import in_order
+from wakeline.frames import arrow_schema, arrow_table, for_each_row, run_for_effects, spread
+from wakeline.operators.sequences import LONG_GROUP, SLICE, Sequences
+from wakeline.session import Location, checkpoint, qualified
+from wakeline.settings import MAX_FILE_BYTES
 
-_PART = re.compile(r"part-([0-9]+)-.*[.-]c([0-9]+)\.txt")
+_PIECES = "name string, piece_no int, path string, size_bytes bigint"
 
 
 def write_files(lines: DataFrame, files: DataFrame, destination: Location, order: Sequence[str]) -> None:
-    """Write each of the ``files`` (``name``, ``header``) with its ``lines`` (``name``, ``line_text``) in order.
-
-    The cluster sorts the lines and writes them as evenly sized parts, whatever the sizes of the files. What is left
-    to do per file is a plain byte copy of its parts, after which the file replaces its predecessor in one step.
-    """
-    spark = lines.sparkSession
-    root, key = qualified(spark, destination), F.md5("name").alias("key")
-    with scratch_folder(spark, "parts") as scratch:
-        ordered = in_order(lines.select(key, *order, "line_text"), "key", *order)
-        ordered.select("key", "line_text").write.partitionBy("key").text(f"{scratch}/lines", compression="none")
-
-        def join_parts(file: dict) -> Iterator[dict]:
-            folder = f"{scratch}/lines/key={file['key']}"
-            parts = filter(None, (_PART.fullmatch(entry.name) for entry in storage.list_folder(folder)))
-            parts = sorted(parts, key=lambda part: tuple(map(int, part.groups())))
-            body = chain.from_iterable(storage.read_chunks(f"{folder}/{part[0]}") for part in parts)
-            header = [] if file["header"] is None else [f"{file['header']}\n".encode()]
-            _retire_checksum(root, file["name"])
-            yield {"size_bytes": [storage.write_file(f"{root}/{file['name']}", chain(header, body))]}
-
-        expand_rows(spread(files.select("name", "header", key), "name"), join_parts, "size_bytes bigint").count()
-
-
-def _retire_checksum(root: str, name: str) -> None:
-    """Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content."""
-    folder, slash, base_name = name.rpartition("/")
-    checksum = f"{folder}{slash}.{base_name}.crc"
-    if storage.exists(f"{root}/{checksum}"):
-        storage.retire(root, [checksum])
+    """Write each of the ``files`` (``name``, ``header``) with its ``lines`` (``name``, ``line_text``) in order."""
+    root = qualified(lines.sparkSession, destination)
+    # A header has nulls in the order columns, which puts it first.
+    headers = files.select("name", F.col("header").alias("line_text"))
+    contents = lines.select("name", *order, "line_text").unionByName(headers, allowMissingColumns=True)
+    sliced = Sequences.of(contents, ["name"], order)
+    with storage.OwnFolder(root, "_draft") as draft:
+        pieces = _write_slices(sliced, root, draft)
+        if sliced.has_long_groups:
+            _join_pieces(checkpoint(pieces), files.select("name", "header"), root, draft)
+        else:
+            run_for_effects(pieces)
 
 
 def retire_files(files: DataFrame, destination: Location) -> None:
     """Set aside the earlier outputs, by ``name``, for which this run has nothing to write."""
     root = qualified(files.sparkSession, destination)
-    existing = {entry.name for entry in storage.list_folder(root, recursive=True) if entry.is_file}
-    if existing:
-        storage.retire(root, [name for (name,) in files.select("name").toLocalIterator() if name in existing])
+    if storage.exists(root):
+        for_each_row(spread(files.select("name"), "name"), lambda file: storage.retire(root, [file["name"]]))
+
+
+def _replace_file(root: str, name: str, chunks: Iterable[bytes]) -> None:
+    # Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content.
+    folder, slash, base_name = name.rpartition("/")
+    storage.retire(root, [f"{folder}{slash}.{base_name}.crc"])
+    if storage.is_folder(f"{root}/{name}"):
+        storage.retire(root, [name])
+    storage.write_file(f"{root}/{name}", chunks)
+
+
+def _write_slices(contents: Sequences, root: str, draft: str) -> DataFrame:
+    """Write short files to their places and the slices of long ones to the draft; give a row per such piece."""
+    schema = arrow_schema(_PIECES)
+
+    def write(table: pa.Table, offsets: np.ndarray) -> pa.Table:
+        pieces = []
+        for start, end in pairwise(offsets):
+            name, group, number = (table[column][start].as_py() for column in ("name", LONG_GROUP, SLICE))
+            content = ["\n".join(table["line_text"][start:end].to_numpy()).encode(), b"\n"]
+            if group is None:
+                _replace_file(root, name, content)
+            else:
+                path = f"{draft}/pieces/{group}/{number}"
+                pieces.append((name, number, path, storage.write_file(path, content)))
+        return arrow_table(pieces, schema)
+
+    return contents.map_slices(["line_text", LONG_GROUP, SLICE], write, DataType.fromDDL(_PIECES))
+
+
+def _join_pieces(pieces: DataFrame, files: DataFrame, root: str, draft: str) -> None:
+    file = Window.partitionBy("name")
+    bytes_before = F.sum("size_bytes").over(file.orderBy("piece_no")) - F.col("size_bytes")
+    parts = checkpoint(
+        pieces.withColumn("part_no", F.floor(bytes_before / MAX_FILE_BYTES.of(pieces.sparkSession)))
+        .groupBy("name", "part_no")
+        .agg(F.sort_array(F.collect_list(F.struct("piece_no", "path")))["path"].alias("pieces"))
+        .withColumn("is_whole", F.count("*").over(file) == 1)
+        .join(files, "name")
+    )
+
+    def join(part: dict) -> None:
+        header = [f"{part['header']}\n".encode()] if part["part_no"] else []
+        content = chain(header, *map(storage.read_chunks, part["pieces"]))
+        if part["is_whole"]:
+            _replace_file(root, part["name"], content)
+        else:
+            storage.write_file(f"{draft}/folders/{part['name']}/part-{part['part_no']:08d}-lines.csv", content)
+
+    for_each_row(spread(parts, "name", "part_no"), join)
+    for (name,) in parts.where(~F.col("is_whole") & (F.col("part_no") == 0)).select("name").toLocalIterator():
+        storage.retire(root, [name])
+        storage.move(f"{draft}/folders/{name}", f"{root}/{name}")

@@ -1,37 +1,30 @@
 """Reading ZIP and Zstandard archives on the executors, without an unpacked copy.
 
-Tasks get paths and stream the bytes, so no archive has to fit in memory. An archive is *sound* if all of it unpacks
-and passes its checksums. A first pass inspects every archive whole; only members of sound ones are read after that,
-so a damaged archive gives no row even from its intact start.
+An archive is *sound* if all of it unpacks and passes its checksums. A first pass inspects every archive whole; only
+members of sound ones are read after that, so a damaged archive gives no row even from its intact start.
 """
 
 import hashlib
-import io
-import zipfile
 from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import islice
-from typing import BinaryIO
 
-import numpy as np
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline import storage
-from wakeline.functions.names import ARCHIVE_SUFFIXES, CSV_SUFFIX, ZSTD_SUFFIX, has_suffix
-from wakeline.operators.frames import expand_rows, spread
+from wakeline.frames import expand_rows, parallelism, spread
+from wakeline.functions.names import ARCHIVE_SUFFIXES, CSV_SUFFIX, has_suffix
 from wakeline.operators.records import header_layout
-from wakeline.problems import warn_of
+from wakeline.problems import describe, warn_of
 from wakeline.session import Location, checkpoint
 from wakeline.sources.lines import decode_lines, first_line
 from wakeline.sources.store import list_store
+from wakeline.sources.unpacking import Member, MemberReader, StorageFailure, list_members
 
 # Where a line comes from. Sorting by these columns gives input order.
 ORIGIN = ("archive_id", "archive", "member_no", "line_no")
 
-# Small, because a chunk of Zstandard input is unpacked in one piece.
-_PACKED_CHUNK_BYTES = 64 << 10
+# A smaller member is always parsed by the task that unpacks it.
+_SHARED_MEMBER_BYTES = 16 << 20
 _CONTENTS = {
     "member_no": "int",
     "member": "string",
@@ -45,87 +38,17 @@ _CONTENTS = {
 def find_archives(
     spark: SparkSession, root: Location, catalog: DataFrame | None = None, suffixes: Sequence[str] = ARCHIVE_SUFFIXES
 ) -> DataFrame:
-    return identify(list_store(spark, root), catalog, suffixes)
-
-
-def identify(
-    listing: DataFrame, catalog: DataFrame | None = None, suffixes: Sequence[str] = ARCHIVE_SUFFIXES
-) -> DataFrame:
-    """The archives in a store listing, with ``packed_bytes`` and whatever a catalog knows of them.
+    """The archives of a store, with ``packed_bytes`` and whatever a catalog knows of them.
 
     ``catalog`` gives each ``archive`` its ``archive_id``. Without one, ids are null and paths decide the input order.
     """
-    archives = listing.where(has_suffix(F.col("file_name"), suffixes)).withColumnRenamed("size_bytes", "packed_bytes")
+    listing = list_store(spark, root).withColumnRenamed("size_bytes", "packed_bytes")
+    archives = listing.where(has_suffix(F.col("file_name"), suffixes))
     if catalog is None:
         return archives.withColumn("archive_id", F.lit(None).cast("bigint"))
     return archives.join(catalog, "archive", "left")
 
 
-def _unpack_frames(stream: BinaryIO) -> Iterator[bytes]:
-    """The content of consecutive Zstandard frames. The library's stream reader would hide a cut-off end."""
-    frame = None
-    for packed in storage.chunks_of(stream, _PACKED_CHUNK_BYTES):
-        while packed:
-            if frame is None or frame.eof:
-                frame = zstandard.ZstdDecompressor(max_window_size=1 << 31).decompressobj()
-            yield frame.decompress(packed)
-            packed = frame.unused_data
-    if frame is None or not frame.eof:
-        raise EOFError("the Zstandard data is empty or cut off")
-
-
-def _unpack_entry(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with bundle.open(entry) as stream:
-        yield from storage.chunks_of(stream)
-
-
-def _members(archive: dict) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """The name and lazily unpacked bytes of each member, in stored order."""
-    with io.BytesIO(archive["payload"]) if "payload" in archive else storage.open_file(archive["path"]) as stream:
-        if archive["file_name"].endswith(ZSTD_SUFFIX):
-            yield archive["file_name"].removesuffix(".zst"), _unpack_frames(stream)
-        else:
-            with zipfile.ZipFile(stream) as bundle:
-                yield from ((entry.filename, _unpack_entry(bundle, entry)) for entry in bundle.infolist())
-
-
-def unpack_member(member: dict) -> Iterator[bytes]:
-    """The bytes of one row of :func:`inspect_archives`, inside a task."""
-    members = _members(member)
-    _, chunks = next(islice(members, member["member_no"] - 1, None))
-    yield from chunks
-    members.close()
-
-
-def _measure(chunks: Iterator[bytes], is_text: bool) -> tuple[int, str, str | None]:
-    size, digest = 0, hashlib.sha256()
-
-    def tally(chunk: bytes) -> bytes:
-        nonlocal size
-        size += len(chunk)
-        digest.update(chunk)
-        return chunk
-
-    tallied = map(tally, chunks)
-    header = first_line(tallied) if is_text else None
-    deque(tallied, maxlen=0)
-    return size, digest.hexdigest(), header
-
-
-def _inspect(archive: dict) -> Iterator[dict]:
-    try:
-        error, members = None, [
-            (number, name, *_measure(chunks, name.endswith(CSV_SUFFIX)), None)
-            for number, (name, chunks) in enumerate(_members(archive), 1)
-        ]
-    except MemoryError:
-        raise
-    except Exception as failure:
-        # Damaged bytes surface as errors of many unrelated types, from the codecs as well as from header parsing.
-        error, members = f"{type(failure).__name__}: {failure}", []
-    yield dict(zip(_CONTENTS, zip((0, None, None, None, None, error), *members)))
-
-
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Check archives, given by ``file_name`` and either ``path`` or ``payload``, and warn of the damaged ones.
 
@@ -144,21 +67,67 @@ def damaged(contents: DataFrame) -> DataFrame:
     return contents.where(F.col("error").isNotNull())
 
 
-def _read_lines(member: dict) -> Iterator[dict]:
-    next_no = 1
-    for lines in decode_lines(unpack_member(member)):
-        yield {"line_no": np.arange(next_no, next_no + len(lines)), "line_text": lines}
-        next_no += len(lines)
+def _inspect(archive: dict) -> Iterator[dict]:
+    error, members = None, []
+    try:
+        members = [(number, *_measure(member), None) for number, member in enumerate(list_members(archive), 1)]
+    except (StorageFailure, MemoryError):
+        raise
+    except Exception as failure:
+        # Damaged bytes surface as errors of many unrelated types, from the codecs as well as from header parsing.
+        error = describe(failure)
+    yield dict(zip(_CONTENTS, zip((0, None, None, None, None, error), *members)))
+
+
+def _measure(member: Member) -> tuple[str, int, str, str | None]:
+    size, digest = 0, hashlib.sha256()
+
+    def tally(chunk: bytes) -> bytes:
+        nonlocal size
+        size += len(chunk)
+        digest.update(chunk)
+        return chunk
+
+    tallied = map(tally, member.unpack())
+    header = first_line(tallied) if member.name.endswith(CSV_SUFFIX) else None
+    deque(tallied, maxlen=0)
+    return member.name, size, digest.hexdigest(), header
+
+
+def deal_members(members: DataFrame) -> DataFrame:
+    """Share members out over the tasks, in an order that lets a task open each archive once."""
+    return spread(members, "path", "member_no").sortWithinPartitions("path", "member_no")
 
 
 def member_lines(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``line_no`` and ``line_text`` of every line of the CSV members, with the given columns of ``contents``."""
+    reader = MemberReader()
+
+    def read_lines(member: dict) -> Iterator[dict]:
+        next_no = 1
+        for lines in decode_lines(reader.unpack(member)):
+            yield {"line_no": range(next_no, next_no + len(lines)), "line_text": lines}
+            next_no += len(lines)
+
     needed = [name for name in ("path", "file_name", "member_no") if name not in columns]
     members = contents.where(F.col("header").isNotNull()).select(*columns, *needed)
-    return expand_rows(spread(members, "path", "member_no"), _read_lines, "line_no bigint, line_text string", needed)
+    return expand_rows(deal_members(members), read_lines, "line_no bigint, line_text string", dropped=needed)
 
 
 def data_lines(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`member_lines` without the headers, ready for :mod:`wakeline.operators.records`."""
+    """:func:`member_lines` without the headers, ready for :mod:`wakeline.operators.records`.
+
+    A member can only be unpacked from its start, by one task. If it is more than a task's fair share, its lines are
+    dealt to all tasks for the far slower parsing.
+    """
     described = contents.withColumn("layout", header_layout(F.col("header")))
-    return member_lines(described, [*columns, "layout"]).where(F.col("line_no") > 1)
+
+    def lines_of(members: DataFrame) -> DataFrame:
+        return member_lines(members, [*columns, "layout"]).where(F.col("line_no") > 1)
+
+    largest, total = contents.agg(F.zeroifnull(F.max("size_bytes")), F.zeroifnull(F.sum("size_bytes"))).first()
+    fair_share = max(_SHARED_MEMBER_BYTES, 2 * total // parallelism(contents.sparkSession))
+    if largest <= fair_share:
+        return lines_of(described)
+    is_large = F.col("size_bytes") > fair_share
+    return lines_of(described.where(~is_large)).unionByName(spread(lines_of(described.where(is_large)), "line_no"))

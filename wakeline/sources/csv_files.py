@@ -1,32 +1,34 @@
 """Scanning CSV files with differing headers as numbered lines.
 
 Spark's CSV reader binds the columns of all files by position and cannot tell line numbers, so files are read as
-splittable text and parsed by :mod:`wakeline.operators.records`.
+splittable text and parsed by :mod:`wakeline.operators.records`. Planning a scan takes one entry per file and one per
+split, as Spark's own file index and task list do; the lines themselves stay on the executors.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
+from wakeline.frames import expand_rows, local_table, parallelism, spread
 from wakeline.functions.names import CSV_SUFFIX
 from wakeline.operators.dedupe import first_rows
-from wakeline.operators.frames import expand_rows
-from wakeline.operators.joins import broadcast_limit, lookup
+from wakeline.operators.joins import join_table, lookup
 from wakeline.operators.records import header_layout
 from wakeline.problems import log
-from wakeline.session import Location, checkpoint, local_table, qualified
+from wakeline.session import Location, checkpoint, qualified
+from wakeline.settings import SLICE_ROWS
 from wakeline.sources.lines import first_line
 
 ORIGIN = ("source_file", "line_no")
 
 _HEADER_CHUNK_BYTES = 64 << 10
-_SPLIT_OVERHEAD_BYTES = 200
 _PART_FILE = r"/part-[0-9]+-[^/]*\z"
 _MONTH_FOLDER = r"\A(?:yyyymm=)?([0-9]{6})/"
 
@@ -76,7 +78,8 @@ def scan_files(
 
     A missing or unreadable file gives no lines and is reported in ``files``, unless ``strict`` makes it an error.
     """
-    probed = _read_headers(spark, paths) if paths else []
+    listed = local_table(spark, paths.items(), "source_file string, path string")
+    probed = expand_rows(listed, _read_header, "header string, error string", dropped=["path"]).collect()
     for name, _, error in probed:
         if error and strict:
             raise OSError(f"Cannot read {name}: {error}")
@@ -84,14 +87,15 @@ def scan_files(
             log.warning("Skipping %s: %s", name, error)
     files = local_table(spark, probed, "source_file string, header string, error string")
     readable = {paths[name]: (name, header) for name, header, _ in probed if header is not None}
-    return CsvScan(_described(files, renamed), _data_lines(spark, readable, renamed))
+    description = _description(renamed)
+    return CsvScan(files.withColumns(description), _data_lines(spark, readable, description))
 
 
 def scan_line_table(lines: DataFrame) -> CsvScan:
     """Scan the ``.csv`` files of a table with ``source_file``, ``line_no`` and ``line_text``."""
     lines = lines.where(F.col("source_file").endswith(CSV_SUFFIX)).select(*ORIGIN, "line_text")
     headers = first_rows(lines, ["source_file"], ["line_no"]).toDF("source_file", "header_no", "header")
-    headers = checkpoint(_described(headers))
+    headers = checkpoint(headers.withColumns(_description()))
     data_lines = lookup(lines, headers, ["source_file"]).where(F.col("line_no") > F.col("header_no"))
     files = headers.withColumn("error", F.lit(None).cast("string"))
     return CsvScan(files.drop("header_no"), data_lines.drop("header_no"))
@@ -102,14 +106,21 @@ def month_folder(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, _MONTH_FOLDER, 1), F.lit(""))
 
 
-def _described(files: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    return files.withColumns(
-        {
-            "layout": header_layout(F.col("header"), renamed),
-            "yyyymm": month_folder(F.col("source_file")),
-            "dataset": F.regexp_replace("source_file", _PART_FILE, ""),
-        }
-    )
+def relative_name(path: str, root: str) -> str:
+    """The name of a file within a folder, however the two spell the slashes after their scheme."""
+    return _comparable(path).removeprefix(_comparable(f"{root}/"))
+
+
+def _comparable(path: str) -> str:
+    return re.sub("/+", "/", path)
+
+
+def _description(renamed: Mapping[str, str] | None = None) -> dict[str, Column]:
+    return {
+        "layout": header_layout(F.col("header"), renamed),
+        "yyyymm": month_folder(F.col("source_file")),
+        "dataset": F.regexp_replace("source_file", _PART_FILE, ""),
+    }
 
 
 def _read_header(file: dict) -> Iterator[dict]:
@@ -122,62 +133,61 @@ def _read_header(file: dict) -> Iterator[dict]:
         yield {"header": [None], "error": [str(error)]}
 
 
-def _read_headers(spark: SparkSession, paths: Mapping[str, str]) -> list[tuple]:
-    files = local_table(spark, paths.items(), "source_file string, path string")
-    return expand_rows(files, _read_header, "header string, error string", dropped=["path"]).collect()
+class _Split(NamedTuple):
+    """The part of a file that one task reads: its lines have consecutive row ids."""
 
+    file_no: int
+    start: int
+    first_row: int
+    n_lines: int
+    lines_before: int
 
-def _comparable(path: str) -> str:
-    return re.sub("/+", "/", path)
 
-
-def relative_name(path: str, root: str) -> str:
-    """The name of a file within a folder, however the two spell the slashes after their scheme."""
-    return _comparable(path).removeprefix(_comparable(f"{root}/"))
-
-
-def _data_lines(
-    spark: SparkSession, files: Mapping[str, tuple[str, str]], renamed: Mapping[str, str] | None
-) -> DataFrame:
-    """Number the lines without a shuffle: count them per file split, then add each split's offset in a second scan.
-
-    The table of offsets has one row per split, like the list of tasks that Spark itself plans for the scan.
-    """
-    text, splits = _scan_text(spark, files), []
+def _data_lines(spark: SparkSession, files: Mapping[str, tuple[str, str]], description: dict[str, Column]) -> DataFrame:
+    """Number the lines without a shuffle: count them per split, then add each split's offset in a second scan."""
+    text = _scan_text(spark, files)
+    numbers, splits = _count_splits(text)
     known = {_comparable(path): file for path, file in files.items()}
-    counts = text.groupBy("_path", "_start").agg(F.count("*"), F.min("_row")).collect() if files else []
-    for path, own_splits in groupby(sorted(counts), key=lambda split: split[0]):
-        lines_before = 0
-        for _, start, size, first_row in own_splits:
-            splits.append((path, start, first_row, size, lines_before, *known[_comparable(unquote(path))]))
-            lines_before += size
-
-    schema = "_path string, _start bigint, _first bigint, _size bigint, _before bigint, source_file string, header string"
-    offsets = _described(local_table(spark, splits, schema), renamed)
-    if sum(len(str(split)) + _SPLIT_OVERHEAD_BYTES for split in splits) <= broadcast_limit(offsets):
-        offsets = F.broadcast(offsets)
-    place = F.col("_row") - F.col("_first") + 1
-    line_no = F.when(place.between(1, F.col("_size")), F.col("_before") + place).otherwise(
-        F.raise_error(F.concat(F.lit("A file changed while it was being read: "), "_path"))
-    )
-    return (
-        text.join(offsets, ["_path", "_start"], "left")
+    named = [(uri, number, *known[_comparable(unquote(uri))]) for uri, number in numbers.items()]
+    names = join_table(spark, named, "uri string, file_no int, source_file string, header string")
+    offsets = join_table(spark, splits, "file_no int, start bigint, first_row bigint, n_lines bigint, before bigint")
+
+    place = F.col("row_id") - F.col("first_row") + 1
+    changed = F.raise_error(F.concat(F.lit("A file changed while it was being read: "), "uri"))
+    line_no = F.when(place.between(1, F.col("n_lines")), F.col("before") + place).otherwise(changed)
+    lines = (
+        text.join(names.withColumns(description), "uri", "left")
+        .join(offsets, ["file_no", "start"], "left")
         .withColumns({"line_no": line_no, "line_text": F.make_valid_utf8("value")})
         .where(F.col("line_no") > 1)
-        .drop(*text.columns, "_first", "_size", "_before")
+        .select(*ORIGIN, "line_text", "header", *description)
     )
+    sizes = [split.n_lines for split in splits]
+    # Among small files Spark leaves a large one in few splits, and the other cores would wait while they are parsed.
+    is_lopsided = max(sizes, default=0) > max(SLICE_ROWS.of(spark), 2 * sum(sizes) / parallelism(spark))
+    return spread(lines, "line_no") if is_lopsided else lines
+
+
+def _count_splits(text: DataFrame) -> tuple[dict[str, int], list[_Split]]:
+    """A number for each file, by the address that Spark gives it, and the splits of all files."""
+    numbers, splits, lines_so_far = {}, [], Counter()
+    counts = text.groupBy("uri", "start").agg(F.min("row_id"), F.count("*"))
+    for uri, start, first_row, n_lines in sorted(counts.collect()):
+        splits.append(_Split(numbers.setdefault(uri, len(numbers)), start, first_row, n_lines, lines_so_far[uri]))
+        lines_so_far[uri] += n_lines
+    return numbers, splits
 
 
 def _scan_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     if not literal_paths:
-        return local_table(spark, [], "_path string, _start bigint, _row bigint, value string")
+        return local_table(spark, [], "uri string, start bigint, row_id bigint, value string")
     # Both scans must cut the files alike, even if executors come or go between them.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     return spark.read.text(literal_paths).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_row"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row_id"),
         "value",
     )

@@ -1,0 +1,118 @@
+"""Reading the layers of zipped legacy geodatabases as tables.
+
+Spark finds the geodatabases in the archives, has tasks describe their layers, and cuts each layer into ranges of rows
+that tasks read in parallel. Decoding the binary format is left to GDAL, which executors need as the optional package
+``pyogrio``.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from importlib import import_module
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from wakeline.frames import expand_rows, spread
+from wakeline.problems import describe, warn_of
+from wakeline.session import checkpoint
+from wakeline.settings import SLICE_ROWS
+from wakeline.sources.archives import inspect_archives
+
+_GEODATABASE_FOLDER = r"(?s)\A((?:.*/)?[^/]+\.gdb)/"
+# URI scheme -> GDAL's prefix for that kind of storage.
+_GDAL_PREFIXES = {"file": "/", "s3": "/vsis3/", "s3a": "/vsis3/", "gs": "/vsigs/", "hdfs": "/vsihdfs/hdfs://"}
+
+
+class LayerReader(Protocol):
+    """Decodes the geodatabase that is the given folder of the ZIP archive at ``path``. It runs inside tasks."""
+
+    def sizes(self, path: str, folder: str) -> dict[str, int]:
+        """The name and number of rows of each layer."""
+
+    def read(self, path: str, folder: str, layer: str, start: int, count: int) -> pa.Table:
+        """Up to ``count`` rows of a layer, with any geometry as well-known binary in a column ``shape``."""
+
+
+class GdalReader:
+    """Reads straight from the archive through GDAL's virtual file systems."""
+
+    def sizes(self, path: str, folder: str) -> dict[str, int]:
+        gdal, source = import_module("pyogrio"), self.address(path, folder)
+        names = [name for name, _ in gdal.list_layers(source)]
+        return {name: gdal.read_info(source, layer=name, force_feature_count=True)["features"] for name in names}
+
+    def read(self, path: str, folder: str, layer: str, start: int, count: int) -> pa.Table:
+        gdal, source = import_module("pyogrio"), self.address(path, folder)
+        details, table = gdal.read_arrow(source, layer=layer, skip_features=start, max_features=count)
+        geometry = details["geometry_name"] or "wkb_geometry"
+        return table.rename_columns(["shape" if name == geometry else name for name in table.column_names])
+
+    @staticmethod
+    def address(path: str, folder: str) -> str:
+        scheme, rest = re.split(":/+", path, maxsplit=1)
+        return f"/vsizip/{_GDAL_PREFIXES[scheme]}{rest}/{folder}"
+
+
+def find_layers(archives: DataFrame, reader: LayerReader = GdalReader()) -> DataFrame:
+    """One row per layer of each geodatabase in some ZIP archives, with ``n_rows`` and its ``columns`` as DDL.
+
+    A damaged archive, one without a geodatabase, and a geodatabase that cannot be read each give one row with an
+    ``error`` instead. ``n_files`` and ``size_bytes`` describe the geodatabase's files in any case.
+    """
+    contents, is_file = inspect_archives(archives), ~F.col("member").endswith("/")
+    geodatabases = (
+        contents.groupBy("path", F.regexp_extract("member", _GEODATABASE_FOLDER, 1).alias("gdb_folder"))
+        .agg(F.count_if(is_file).alias("n_files"), F.sum("size_bytes").alias("size_bytes"))
+        .where(F.col("gdb_folder") != "")
+        .withColumn("gdb_name", F.regexp_extract("gdb_folder", r"([^/]+)\.gdb\z", 1))
+    )
+    outcomes = contents.where(F.col("member_no") == 0).select("archive_id", "archive", "path", "error")
+
+    def describe_layers(found: dict) -> Iterator[dict]:
+        layers, error = [], found["error"]
+        if found["gdb_folder"]:
+            try:
+                layers = _layers(reader, found["path"], found["gdb_folder"])
+            except (ImportError, RuntimeError, ValueError) as failure:
+                error = describe(failure)
+        layers = layers or [(None, None, None, error or "holds no geodatabase layer")]
+        yield dict(zip(("layer", "n_rows", "columns", "error"), zip(*layers)))
+
+    found = spread(outcomes.join(geodatabases, "path", "left"), "path", "gdb_folder")
+    added = "layer string, n_rows bigint, columns string, error string"
+    layers = checkpoint(expand_rows(found, describe_layers, added, dropped=["error"]))
+    warn_of(layers.select("archive", "error").dropna(), "No layers read")
+    return layers
+
+
+def _layers(reader: LayerReader, path: str, folder: str) -> list[tuple]:
+    def columns(layer: str) -> str:
+        schema = from_arrow_schema(reader.read(path, folder, layer, 0, 1).schema)
+        return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+    return [(layer, size, columns(layer), None) for layer, size in reader.sizes(path, folder).items()]
+
+
+def read_layers(layers: DataFrame, reader: LayerReader = GdalReader()) -> dict[str, DataFrame]:
+    """Layer name -> its rows in all the geodatabases of :func:`find_layers`, with their ``gdb_name``.
+
+    Where geodatabases differ in a layer's columns, the table has them all.
+    """
+    step = SLICE_ROWS.of(layers.sparkSession)
+
+    def read_range(part: dict) -> Iterator[dict]:
+        yield reader.read(part["path"], part["gdb_folder"], part["layer"], part["start"], step).to_pydict()
+
+    starts = F.explode(F.when(F.col("n_rows") > 0, F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(step))))
+    tables = defaultdict(lambda: layers.select("gdb_name").limit(0))
+    for layer, columns in sorted(layers.select("layer", "columns").dropna().distinct().collect()):
+        alike = layers.where((F.col("layer") == layer) & (F.col("columns") == columns))
+        address = ["path", "gdb_folder", "layer", "start"]
+        ranges = spread(alike.withColumn("start", starts).select("gdb_name", *address), *address)
+        rows = expand_rows(ranges, read_range, columns, dropped=address)
+        tables[layer] = tables[layer].unionByName(rows, allowMissingColumns=True)
+    return dict(tables)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.operators.frames import expand_rows
-from wakeline.session import Location, checkpoint, local_table, qualified
+from wakeline.frames import expand_rows, local_table
+from wakeline.session import Location, checkpoint, qualified
 
 _LAYOUT = r"(?s)\A(feed_id=(-?[0-9]+)/)?(?:(.*)/)?([^/]*)\z"
 

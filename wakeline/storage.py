@@ -4,6 +4,7 @@ Paths are written as Hadoop writes them (``file:/data/a b.csv``, ``hdfs://host/d
 without URL escapes. Use :func:`wakeline.session.qualified` to bring a user's path into that form.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,7 @@ RETIRED_FOLDER = "_retired"
 
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SYSTEMS_WITH_FOLDERS = ("local", "hdfs")
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -96,15 +98,29 @@ def write_file(uri: str, chunks: Iterable[bytes]) -> int:
     return size
 
 
+def read_json(uri: str) -> object:
+    """The value in a small JSON file; None if there is no such file."""
+    return json.loads(b"".join(read_chunks(uri))) if exists(uri) else None
+
+
+def write_json(uri: str, value: object) -> None:
+    write_file(uri, [json.dumps(value).encode()])
+
+
 def make_folder(uri: str) -> None:
     system, path = _locate(uri)
     system.create_dir(path)
 
 
-def move_file(source: str, target: str) -> None:
+def move(source: str, target: str) -> None:
+    """Rename a file or folder. An object store has no real folders, so there it moves file by file."""
     system, path = _locate(source)
-    make_folder(target.rpartition("/")[0])
-    system.move(path, _locate(target)[1])
+    if system.type_name not in _SYSTEMS_WITH_FOLDERS and is_folder(source):
+        for entry in list_folder(source):
+            move(f"{source}/{entry.name}", f"{target}/{entry.name}")
+    else:
+        make_folder(target.rpartition("/")[0])
+        system.move(path, _locate(target)[1])
 
 
 def is_internal(name: str) -> bool:
@@ -113,10 +129,11 @@ def is_internal(name: str) -> bool:
 
 
 def retire(root: str, names: Iterable[str]) -> None:
-    """Set aside earlier output files that have no successor. They stay intact under ``root/_retired``."""
+    """Set aside those of these earlier outputs that exist. They stay intact under ``root/_retired``."""
     shelf = f"{root}/{RETIRED_FOLDER}/{uuid.uuid4().hex}"
     for name in names:
-        move_file(f"{root}/{name}", f"{shelf}/{name}")
+        if exists(f"{root}/{name}"):
+            move(f"{root}/{name}", f"{shelf}/{name}")
 
 
 class OwnFolder:

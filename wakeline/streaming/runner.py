@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from wakeline.session import Location, qualified
+from wakeline.session import Location, qualified, temporary_work
 from wakeline.sources.tables import SCHEMAS
 
 
@@ -37,6 +37,11 @@ def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], home: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Start the stream. Its progress is kept beside its tables in ``home``, since batch ids tie them together."""
+
+    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with temporary_work(rows.sparkSession):
+            write_batch(rows, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{home}/progress")
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
