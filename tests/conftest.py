@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so optimizing the generated code would take longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC",
     }
     session = build_session("wakeline-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

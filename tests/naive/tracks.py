@@ -132,12 +132,15 @@ def quality(track: list[dict], kept: list[dict]) -> dict:
     }
 
 
-def rebuild_errors(track: list[dict], kept: list[dict]) -> list[float]:
+def reconstruction(track: list[dict], kept: list[dict]) -> dict:
     places = {id(fix): place for place, fix in enumerate(track)}
-    dropped = [
-        off_schedule(start, fix, end) for start, end in pairwise(kept) for fix in track[places[id(start)] + 1 : places[id(end)]]
+    errors = [
+        off_schedule(start, fix, end)
+        for start, end in pairwise(kept)
+        for fix in track[places[id(start)] + 1 : places[id(end)]]
     ]
-    return dropped + [0.0] * len(kept)
+    counts = {"n_points": len(track), "n_dropped": len(errors)}
+    return track[0] | counts | {"mean_error": sum(errors) / len(track), "max_error": max(errors, default=0.0)}
 
 
 def silences(rows: Iterable[dict]) -> list[dict]:

@@ -1,6 +1,9 @@
 """Building inputs and comparing results."""
 
+import io
 import math
+import random
+import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -10,9 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
-from wakeline.frames import local_table
+from wakeline.frames import arrow_schema
 from wakeline.sources.tables import SCHEMAS
 
 START = datetime(2023, 1, 31, 22, tzinfo=UTC)
@@ -22,22 +24,43 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    """One of the standard tables from partial rows; columns that a row leaves out are null."""
-    columns = DataType.fromDDL(SCHEMAS[name]).names
-    return local_table(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
-
-
 def reports_of(rows: Iterable[Mapping]) -> list[dict]:
     """Position rows with ids in input order, and by default one vessel reporting once a minute."""
-    defaults = {"source_file": "day.csv", "yyyymm": "202301", "mmsi": 1, "vessel_type": None}
-    return [{"report_id": number, "base_date_time": at(60 * number), **defaults, **row} for number, row in enumerate(rows)]
+    defaults = {"source_file": "day.csv", "yyyymm": "202301", "mmsi": 1}
+    defaults |= dict.fromkeys(["lon", "lat", "sog", "vessel_type", "vessel_name"])
+    numbered = enumerate(rows)
+    return [{"base_date_time": at(60 * number), **defaults, **row, "report_id": number} for number, row in numbered]
 
 
 def track_of(points: Iterable[tuple[float, float]], **columns) -> list[dict]:
     return [{"lon": float(lon), "lat": float(lat), **columns} for lon, lat in points]
 
 
+def wander(size: int, seed: int, stray_share: float = 0.02, **columns) -> list[dict]:
+    """A random track with what real ones have: rests, repeats, shared seconds, silences and stray places."""
+    chance, track = random.Random(seed), []
+    lon, lat, course, seconds, is_resting = -70.0, 41.0, 0.0, 0, False
+    for _ in range(size):
+        is_resting ^= chance.random() < 0.06
+        seconds += chance.choices([0, 60, 170, 4000], [2, 20, 8, 1])[0]
+        course += chance.gauss(0, 0.4)
+        if not is_resting:
+            lon, lat = round(lon + 0.004 * math.sin(course), 3), round(lat + 0.004 * math.cos(course), 3)
+        place = chance.choice([(0.0, 0.0), (lon + 1, lat)]) if chance.random() < stray_share else (lon, lat)
+        motion = {"sog": 0.0 if is_resting else 12.0, "cog": math.degrees(course) % 360}
+        track.append({"lon": place[0], "lat": place[1], "base_date_time": at(seconds), **motion, **columns})
+    return reports_of(track)
+
+
+def arrow_table_of(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """One of the standard tables from partial rows; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[name]))
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table_of(name, rows), SCHEMAS[name])
+
+
 def positions_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table_of(spark, "ais_positions", reports_of(rows))
 
@@ -51,11 +74,19 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(query))
 
 
+def zipped(*members: tuple[str, str | bytes]) -> bytes:
+    """A ZIP archive that stores its members uncompressed, so that a test can find and damage their bytes."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as bundle:
+        for name, content in members:
+            bundle.writestr(name, content)
+    return buffer.getvalue()
+
+
 def write_tree(root: Path, files: Mapping[str, str | bytes]) -> Path:
     root.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
@@ -85,7 +116,7 @@ def _sortable(value: object) -> tuple:
         return (0 if value is None else 2,)
     if isinstance(value, (list, tuple)):
         return (1, [_sortable(item) for item in value])
-    return (1, float(f"{value:.6g}") if isinstance(value, float) else value)
+    return (1, float(f"{value:.9g}") if isinstance(value, float) else value)
 
 
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -99,16 +130,19 @@ def column_of(result: DataFrame, column: str) -> list:
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (actual != actual and expected != expected)
+        are_both_nan = math.isnan(actual) and math.isnan(expected)
+        return are_both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table | Iterable[Mapping]) -> None:
     """The result's rows equal the expected ones, in any order, on the result's columns. Doubles may differ slightly."""
-    columns = sorted(result.columns, key=lambda column: dict(result.dtypes)[column] == "double")
-    actual, wanted = (
-        sorted(([row[column] for column in columns] for row in rows_of(rows)), key=_sortable) for rows in (result, expected)
-    )
+    columns = [name for name, kind in sorted(result.dtypes, key=lambda column: column[1] == "double")]
+
+    def ordered(rows: DataFrame | pa.Table | Iterable[Mapping]) -> list[list]:
+        return sorted(([row[column] for column in columns] for row in rows_of(rows)), key=_sortable)
+
+    actual, wanted = ordered(result), ordered(expected)
     assert len(actual) == len(wanted), f"{len(actual)} rows, expected {len(wanted)}"
     for got, want in zip(actual, wanted):
         assert all(map(_same, got, want)), f"{dict(zip(columns, got))} differs from {dict(zip(columns, want))}"

@@ -76,12 +76,7 @@ def test_estimated_dtw_is_close_above_the_exact_cost(spark, data_dir, either_sca
 
 
 def test_reconstruction_error(spark, data_dir, either_scale, daily):
-    expected = []
-    for track in daily:
-        kept = naive.by_splitting(track, 1e-3)
-        errors = naive.rebuild_errors(track, kept)
-        counts = {"n_points": len(track), "n_dropped": len(track) - len(kept)}
-        expected.append(track[0] | counts | {"mean_error": sum(errors) / len(errors), "max_error": max(errors)})
+    expected = [naive.reconstruction(track, naive.by_splitting(track, 1e-3)) for track in daily]
     assert_same_rows(simplification.reconstruction_error(spark, data_dir), expected)
 
 

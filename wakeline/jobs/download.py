@@ -18,6 +18,8 @@ from wakeline.session import Location, checkpoint, qualified
 from wakeline.sinks.tables import write_table
 from wakeline.sources.store import feed_folder, list_store
 
+DEFAULT_CONNECTIONS = 8
+
 _TIMEOUT_SECONDS = 300
 _TRANSFER_ERRORS = (OSError, HTTPException, ValueError)
 _PASSING_CLIENT_ERRORS = (408, 429)
@@ -60,7 +62,11 @@ def _attempt(transfer: Callable[[], object], result: str, retries: int, wait_sec
 
 
 def fetch_index_pages(
-    feeds: DataFrame, years: tuple[int, int], connections: int = 8, retries: int = 3, wait_seconds: float = 1.0
+    feeds: DataFrame,
+    years: tuple[int, int],
+    connections: int = DEFAULT_CONNECTIONS,
+    retries: int = 3,
+    wait_seconds: float = 1.0,
 ) -> DataFrame:
     """Fetch the yearly index pages of feeds (``feed_id``, ``base_url``). A page has ``html`` or an ``error``."""
 
@@ -81,7 +87,7 @@ def fetch_archives(
     store: Location,
     years: tuple[int, int],
     include_held: bool = False,
-    connections: int = 8,
+    connections: int = DEFAULT_CONNECTIONS,
     retries: int = 3,
     wait_seconds: float = 1.0,
 ) -> DataFrame:

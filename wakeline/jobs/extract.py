@@ -32,8 +32,9 @@ def extract_archives(
 ) -> DataFrame:
     """Unpack the sound archives of a month range to ``<month>/<archive name>.d/<member>`` under the destination.
 
-    Returns a row per member with ``status`` 'extracted', and one with 'failed' and ``member_no`` 0 per damaged
-    archive. If there is one, :class:`JobFailed` is raised once all the others are unpacked.
+    A feed's folder goes inside the month's, so that later stages find all of a month in one place. Returns a row per
+    member with ``status`` 'extracted', and one with 'failed' and ``member_no`` 0 per damaged archive. If there is
+    one, :class:`JobFailed` is raised once all the others are unpacked.
     """
     months, root = MonthRange(first_month, last_month), qualified(spark, destination)
     contents = inspect_archives(find_archives(spark, source, catalog).where(months.holds("folder")))
@@ -78,5 +79,6 @@ def _with_output_names(members: DataFrame) -> DataFrame:
     as_folder = F.concat("name", F.lit("/"))
     following = F.lead(as_folder).over(Window.partitionBy("archive").orderBy(as_folder, is_folder, F.desc("member_no")))
     own_folder = F.when(~is_folder & following.startswith(as_folder), F.concat(F.lit("."), "member_no"))
-    output = F.concat_ws("", "archive", own_folder, F.lit(".d/"), F.when(is_folder, as_folder).otherwise(F.col("name")))
+    inner = F.when(is_folder, as_folder).otherwise(F.col("name"))
+    output = F.concat_ws("", "folder", F.lit("/"), "tree", "file_name", own_folder, F.lit(".d/"), inner)
     return named.select("path", "file_name", "member_no", output.alias("output"))

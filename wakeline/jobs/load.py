@@ -21,6 +21,8 @@ from wakeline.sinks.tables import Table
 from wakeline.sources.csv_files import ORIGIN, find_files, scan_files
 
 DEFAULT_LABEL = "ais_archive"
+DEFAULT_RETRIES = 3
+DEFAULT_WAIT_SECONDS = 10.0
 
 
 class MonthTarget(Protocol):
@@ -66,8 +68,8 @@ def load_months(
     years: tuple[int, int],
     months: tuple[int, int] = (1, 12),
     source_label: str = DEFAULT_LABEL,
-    retries: int = 3,
-    wait_seconds: float = 10.0,
+    retries: int = DEFAULT_RETRIES,
+    wait_seconds: float = DEFAULT_WAIT_SECONDS,
     journal: Location | None = None,
     resume: bool = False,
 ) -> DataFrame:

@@ -42,7 +42,9 @@ class Simplified:
 
 
 def _output_name(prefix: str) -> Column:
-    return prefixed(F.concat(F.regexp_replace("dataset", r"\.csv\z", ""), F.lit(CSV_SUFFIX)), prefix).alias("name")
+    """A merged month ``yyyymm=202301`` gives ``202301/<prefix>202301.csv``, so that its output can be loaded."""
+    stem = F.regexp_replace(F.regexp_replace("dataset", r"\Ayyyymm=([0-9]{6})\z", "$1/$1"), r"\.csv\z", "")
+    return prefixed(F.concat(stem, F.lit(CSV_SUFFIX)), prefix).alias("name")
 
 
 def simplify_files(

@@ -1,15 +1,20 @@
-"""Cheapest order-keeping coupling of two polylines.
+"""Cheapest order-keeping coupling of two polylines, each a 2 x n array of x and y.
 
 Dynamic time warping sums the distances of the coupled points; the discrete Frechet distance (Eiter and Mannila,
 1994) takes their maximum. Both fill a table with one column per point of the first line and one row per point of
-the second. Rows are computed whole with prefix scans, and cells that cost more than a known limit are skipped.
+the second. Only the *band* of cells that cost no more than a known limit is computed.
 """
 
+import math
+from itertools import chain, repeat
+
 import numpy as np
 
 DTW, FRECHET = "dtw", "frechet"
 
 _LOOKAHEAD = 32
+# Up to this width, a row is quicker cell by cell than with array operations.
+_NARROW_BAND = 24
 # A limit comes from sums taken in another order, so it is widened by this share.
 _SLACK = 1e-6
 
@@ -29,13 +34,74 @@ def _scan_sum(entry: np.ndarray, distances: np.ndarray) -> np.ndarray:
 def _scan_max(entry: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """Solve ``row[i] = max(distances[i], min(entry[i], row[i - 1]))`` by doubling the reach of each cell."""
     row, reach = np.maximum(entry, distances), 1
-    while reach < len(row):
-        np.minimum(row[reach:], np.maximum(distances[reach:], row[:-reach]), out=row[reach:])
+    while ((offered := np.maximum(distances[reach:], row[:-reach])) < row[reach:]).any():
+        np.minimum(row[reach:], offered, out=row[reach:])
         distances[reach:] = np.maximum(distances[reach:], distances[:-reach])
         reach *= 2
     return row
 
 
+class _Band:
+    """The ``costs`` of the latest row, from column ``low`` up to its last cell within the limit."""
+
+    def __init__(self, columns: np.ndarray, costs: np.ndarray, measure: str, limit: float):
+        self.columns, self.is_sum, self.limit = columns, measure == DTW, limit
+        self.x, self.y = columns.tolist()
+        self._trim(0, np.where(costs <= limit, costs, np.inf))
+
+    def window(self, start: int, end: int) -> np.ndarray:
+        """The costs of a range of columns, infinite outside the band."""
+        costs, first, last = np.full(end - start, np.inf), max(start, self.low), min(end, self.low + len(self.costs))
+        if first < last:
+            costs[first - start : last - start] = self.costs[first - self.low : last - self.low]
+        return costs
+
+    def advance(self, point: list[float], from_side: float, start: int, stop: int) -> None:
+        """Go on to the row of a point, within a range of columns. Column 0 can also be entered ``from_side``."""
+        if from_side < math.inf:
+            self._advance_by_arrays(point, from_side, 0, stop)
+        elif len(self.costs) > _NARROW_BAND:
+            self._advance_by_arrays(point, from_side, max(start, self.low), stop)
+        elif len(self.costs):
+            self._advance_by_cells(point, start, stop)
+
+    def _advance_by_arrays(self, point: list[float], from_side: float, start: int, stop: int) -> None:
+        scan = _scan_sum if self.is_sum else _scan_max
+        end = min(stop, self.low + len(self.costs) + _LOOKAHEAD) if self.limit < math.inf else stop
+        while True:
+            above = self.window(start - 1, end)
+            above[0] = min(above[0], from_side)
+            # Capping hopeless distances keeps one stray place from swamping the prefix sums.
+            distances = np.minimum(_distances(self.columns[:, start:end], point), 2 * self.limit + _SLACK)
+            row = scan(np.minimum(above[:-1], above[1:]), distances)
+            if end == stop or row[-1] > self.limit:
+                return self._trim(start, row)
+            end = min(stop, start + 4 * (end - start))
+
+    def _advance_by_cells(self, point: list[float], start: int, stop: int) -> None:
+        row, low, left, diagonal, end = [], self.low, math.inf, math.inf, self.low + len(self.costs)
+        for column, above in zip(range(self.low, stop), chain(self.costs, repeat(math.inf))):
+            dx, dy = self.x[column] - point[0], self.y[column] - point[1]
+            distance, before = math.sqrt(dx * dx + dy * dy), min(left, diagonal, above)
+            left, diagonal = before + distance if self.is_sum else max(before, distance), above
+            if left > self.limit or column < start:
+                if column >= end:
+                    break
+                left = math.inf
+            if row or left < math.inf:
+                row.append(left)
+            else:
+                low += 1
+        while row and row[-1] == math.inf:
+            row.pop()
+        self.low, self.costs = low, row
+
+    def _trim(self, start: int, row: np.ndarray) -> None:
+        live = np.flatnonzero(row <= self.limit if self.limit < math.inf else row < np.inf)
+        first, end = (int(live[0]), int(live[-1]) + 1) if len(live) else (0, 0)
+        self.low, self.costs = start + first, row[first:end] if end - first > _NARROW_BAND else row[first:end].tolist()
+
+
 def fill_tile(
     columns: np.ndarray,
     rows: np.ndarray,
@@ -50,39 +116,15 @@ def fill_tile(
     ``above`` and ``beside`` are the costs in the row and the column just before it. They and the results each
     begin with the extra cell at their corner. ``corridor`` can confine each row to a range of columns.
     """
-    scan = _scan_sum if measure == DTW else _scan_max
-    limit, width = limit * (1 + _SLACK), columns.shape[1]
-    costs = np.where(above <= limit, above, np.inf)
-    last_column = np.full(rows.shape[1] + 1, np.inf)
-    last_column[0] = costs[-1]
-    costs[0] = min(costs[0], beside[0])
-    live = np.flatnonzero(costs[1:] < np.inf)
-    low, high = (live[0], live[-1] + 1) if len(live) else (0, 0)
-
-    for index, point in enumerate(rows.T.tolist()):
-        from_side = beside[index + 1]
-        stale = slice(low + 1, high + 1)
-        if min(from_side, costs[0]) < np.inf:
-            low = 0
-        low, stop = (low, width) if corridor is None else (max(low, corridor[0, index]), corridor[1, index])
-        end = min(stop, high + _LOOKAHEAD) if limit < np.inf else stop
-        while True:
-            entry = np.minimum(costs[low:end], costs[low + 1 : end + 1])
-            entry[0] = min(entry[0], from_side)
-            # Capping hopeless distances keeps one stray place from swamping the prefix sums.
-            row = scan(entry, np.minimum(_distances(columns[:, low:end], point), 2 * limit + _SLACK))
-            if end == stop or row[-1] > limit:
-                break
-            end = min(stop, low + 4 * (end - low))
-        live = (row <= limit).nonzero()[0]
-        costs[stale], costs[0] = np.inf, from_side
-        if len(live):
-            row, low, high = row[live[0] : live[-1] + 1], low + live[0], low + live[-1] + 1
-            costs[low + 1 : high + 1] = row
-        else:
-            low = high = 0
-        last_column[index + 1] = costs[-1]
-    return costs, last_column
+    band, width = _Band(columns, above[1:], measure, limit * (1 + _SLACK)), columns.shape[1]
+    from_side = np.minimum(beside[:-1], beside[1:])
+    from_side[0] = min(from_side[0], above[0])
+    ranges = repeat((0, width)) if corridor is None else corridor.T.tolist()
+    last_column = [above[-1]]
+    for point, entry, (start, stop) in zip(rows.T.tolist(), from_side.tolist(), ranges):
+        band.advance(point, entry, start, stop)
+        last_column.append(band.costs[-1] if band.low < width == band.low + len(band.costs) else math.inf)
+    return np.append(beside[-1], band.window(0, width)), np.array(last_column)
 
 
 def border(size: int, corner: float = np.inf) -> np.ndarray:
@@ -90,12 +132,16 @@ def border(size: int, corner: float = np.inf) -> np.ndarray:
     return np.concatenate(([corner], np.full(size, np.inf)))
 
 
-def coupling_cost(
-    first: np.ndarray, second: np.ndarray, measure: str, limit: float = np.inf, corridor: np.ndarray | None = None
-) -> float:
-    """The least cost of coupling two 2 x n lines; infinite if it exceeds ``limit``."""
+def _without_repeats(line: np.ndarray) -> np.ndarray:
+    return line[:, np.append(True, (line[:, 1:] != line[:, :-1]).any(axis=0))]
+
+
+def coupling_cost(first: np.ndarray, second: np.ndarray, measure: str, limit: float = np.inf) -> float:
+    """The least cost of coupling two lines; infinite if it exceeds ``limit``."""
+    if measure == FRECHET:
+        first, second = _without_repeats(first), _without_repeats(second)
     above, beside = border(first.shape[1], 0.0), border(second.shape[1], 0.0)
-    return float(fill_tile(first, second, above, beside, measure, limit, corridor)[0][-1])
+    return float(fill_tile(first, second, above, beside, measure, limit)[0][-1])
 
 
 def _neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:
@@ -118,12 +164,15 @@ def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str) -> f
     return coupling_cost(points, kept, measure, limit)
 
 
-def corridor_cost(points: np.ndarray, kept: np.ndarray, kept_at: np.ndarray, radius: int) -> float:
-    """The least warping cost if no point is coupled further than ``radius`` kept points from its own place.
+def corridor_cost(
+    points: np.ndarray, kept: np.ndarray, kept_at: np.ndarray, measure: str, radius: int, is_last_optional: bool = False
+) -> float:
+    """The least cost if no point is coupled further than ``radius`` kept points from its own place.
 
     ``kept_at`` gives the rising indexes among ``points`` at which the kept points belong.
     """
     size = points.shape[1]
     padded = np.concatenate((np.zeros(radius, dtype=np.int64), kept_at, np.full(radius, size - 1)))
     corridor = np.stack((padded[: len(kept_at)], padded[2 * radius :] + 1))
-    return coupling_cost(points, kept, DTW, corridor=corridor)
+    _, ends = fill_tile(points, kept, border(size, 0.0), border(len(kept_at), 0.0), measure, np.inf, corridor)
+    return float(ends[-2:].min() if is_last_optional else ends[-1])

@@ -4,3 +4,5 @@ Each query is a function of ``(spark, data_dir)`` that wires operators together
 settings. Where plain SQL can state a result, it stands beside the query as a constant in DuckDB's dialect, and the
 tests hold the query to it.
 """
+
+TOPICS = ("catalog", "legacy", "lines", "positions", "tracks", "simplification", "movement", "learning")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.kernels.coupling import DTW, FRECHET
-from wakeline.operators import measures, tuning
+from wakeline.operators import couplings, measures, tuning
 from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, reduce_to_budget
 from wakeline.operators.tracks import VESSEL_IN_FILE, reports, tracks_of
 from wakeline.plans.common import (
@@ -77,17 +77,20 @@ def simplify_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact warping cost between each daily track and its Douglas-Peucker simplification."""
-    return measures.coupling_distances(BY_LINE.flag(finite_tracks(spark, data_dir, keys=VESSEL_IN_FILE)), [DTW])
+    daily = finite_tracks(spark, data_dir, keys=VESSEL_IN_FILE)
+    return couplings.coupling_distances(BY_LINE.flag(daily), [DTW])
 
 
 def frechet_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Frechet distance between each daily track and its time-based reduction, which no threshold bounds."""
-    return measures.coupling_distances(BY_TIME.flag(finite_tracks(spark, data_dir, keys=VESSEL_IN_FILE)), [FRECHET])
+    daily = finite_tracks(spark, data_dir, keys=VESSEL_IN_FILE)
+    return couplings.coupling_distances(BY_TIME.flag(daily), [FRECHET])
 
 
 def approx_dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the warping cost of Douglas-Peucker for whole histories, too long for the exact measure."""
-    return measures.estimate_dtw(BY_LINE.flag(finite_tracks(spark, data_dir)))
+    estimates = couplings.estimate_distances(BY_LINE.flag(finite_tracks(spark, data_dir)), [DTW])
+    return estimates.withColumnRenamed(DTW, "dtw_estimate")
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +102,8 @@ def compare_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and length that each of the three algorithms keeps at the default threshold, per ship type."""
     daily = valid_tracks(spark, data_dir, "vessel_type", keys=VESSEL_IN_FILE)
     compared = tuning.sweep(daily, [DEFAULT_THRESHOLD], by=["ship_type"])
-    return compared.select("algorithm", "ship_type", "n_tracks", "n_points", "n_kept", "sr", "length_origin", "length_kept")
+    totals = ("n_tracks", "n_points", "n_kept", "sr", "length_origin", "length_kept")
+    return compared.select("algorithm", "ship_type", *totals)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,13 @@ class _MonthFolderWatch:
         # The stream carries only paths; the batch reader then splits the files and reads each by its own header.
         arrivals = file_reader(self.spark, pace).format("binaryFile").option("pathGlobFilter", f"*{CSV_SUFFIX}")
         arrivals = arrivals.schema("path string, modificationTime timestamp, length bigint, content binary")
+        return start(arrivals.load(root).select("_metadata.file_path", F.lit(root)), self.write_batch, self.home, pace)
 
-        def write_batch(files: DataFrame, batch_id: int) -> None:
-            names = [relative_name(unquote(path), root) for (path,) in files.collect()]
-            scan = scan_files(self.spark, {name: f"{root}/{name}" for name in names})
-            scan = CsvScan(*(rows.where(F.isnotnull("yyyymm")) for rows in (scan.files, scan.lines)))
-            self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
-
-        return start(arrivals.load(root).select("_metadata.file_path"), write_batch, self.home, pace)
+    def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        paths = {(name := relative_name(unquote(uri), root)): f"{root}/{name}" for uri, root in arrivals.collect()}
+        scan = scan_files(self.spark, paths)
+        scan = CsvScan(*(rows.where(F.isnotnull("yyyymm")) for rows in (scan.files, scan.lines)))
+        self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
 
     def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
         raise NotImplementedError
@@ -98,13 +97,13 @@ class ArchiveLoader:
 
     def start(self, notices: Location, pace: Pace = Pace()) -> StreamingQuery:
         arrivals = file_reader(self.spark, pace).schema(NOTICE_SCHEMA).parquet(qualified(self.spark, notices))
-        return start(arrivals, self._write_batch, self.home, pace)
+        return start(arrivals, self.write_batch, self.home, pace)
 
     def read(self) -> DataFrame:
         """The ledger: 'loaded', 'failed' or 'ignored' (no archive by its name), with counts of members and lines."""
         return self.ledger.read().select("archive_id", "status", *self._COUNTERS)
 
-    def _write_batch(self, notices: DataFrame, batch_id: int) -> None:
+    def write_batch(self, notices: DataFrame, batch_id: int) -> None:
         known = self.ledger.read().where(F.col("batch_id") < batch_id)
         notices = materialize(notices.dropDuplicates(["archive_id"]).join(known, "archive_id", "left_anti"))
         is_archive = has_suffix(F.col("file_name"))

@@ -49,12 +49,12 @@ class LatestPositions:
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
         latest = vessels.latest_fixes(position_stream(self.spark, inbox, pace))
-        return start(latest, self._write_batch, self.home, pace, mode="update")
+        return start(latest, self.write_batch, self.home, pace, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")
 
-    def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed.withColumn("bucket", F.pmod(F.hash("mmsi"), self.buckets)))
         self.table.update(
             partition_values(changed, "bucket"), lambda stored: stored.join(changed, "mmsi", "left_anti").unionByName(changed)
@@ -76,12 +76,12 @@ class BoxTraffic:
         self.table = Table(spark, f"{self.home}/hours", schema, _DAY)
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
-        return start(valid_fixes(position_stream(self.spark, inbox, pace)), self._write_batch, self.home, pace)
+        return start(valid_fixes(position_stream(self.spark, inbox, pace)), self.write_batch, self.home, pace)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_DAY)
 
-    def _write_batch(self, fixes: DataFrame, batch_id: int) -> None:
+    def write_batch(self, fixes: DataFrame, batch_id: int) -> None:
         hour = ["box_id", "hour_start", _DAY]
         timed = fixes.withColumns({"hour_start": floor_time("base_date_time", 3600), _DAY: utc_day("base_date_time")})
         speed = F.when(movement.has_speed(), F.col("sog"))
@@ -118,7 +118,7 @@ class _NeighbourTable:
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
         fixes = valid_fixes(position_stream(self.spark, inbox, pace))
-        return start(fixes.select(*FIX_COLUMNS, utc_day("base_date_time").alias(_DAY)), self._write_batch, self.home, pace)
+        return start(fixes.select(*FIX_COLUMNS, utc_day("base_date_time").alias(_DAY)), self.write_batch, self.home, pace)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("section")
@@ -127,7 +127,7 @@ class _NeighbourTable:
         """The rows for fixes with ``previous`` and ``following``, and the column that holds each fix's time."""
         raise NotImplementedError
 
-    def _write_batch(self, fixes: DataFrame, batch_id: int) -> None:
+    def write_batch(self, fixes: DataFrame, batch_id: int) -> None:
         days, logged = self.log.add(fixes, batch_id)
         linked = with_adjacent_fixes(tracks_of(logged.drop("batch_id"), ["mmsi", _DAY])).to_frame().persist()
         try:
