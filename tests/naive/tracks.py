@@ -32,11 +32,12 @@ def distance(a: dict, b: dict) -> float:
 
 
 def kilometres(a: dict, b: dict) -> float:
-    def on_sphere(fix: dict) -> tuple:
-        lon, lat = math.radians(fix["lon"]), math.radians(fix["lat"])
-        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
-
-    return 2 * 6371 * math.asin(min(1, math.dist(on_sphere(a), on_sphere(b)) / 2))
+    """The great-circle distance in a form that is accurate from millimetres to antipodes."""
+    east, north = (math.radians(b[axis] - a[axis]) / 2 for axis in ("lon", "lat"))
+    middle = math.radians(a["lat"] + b["lat"]) / 2
+    sine = math.hypot(math.sin(north) * math.cos(east), math.cos(middle) * math.sin(east))
+    cosine = math.hypot(math.cos(north) * math.cos(east), math.sin(middle) * math.sin(east))
+    return 2 * 6371 * math.atan2(sine, cosine)
 
 
 def length(track: list[dict]) -> float:

@@ -78,19 +78,15 @@ def archives_to_simplified_table(
     """
     archives = find_archives(spark, store, catalog).where(months.holds("folder")).withColumn("yyyymm", F.col("folder"))
     contents = inspect_archives(archives)
-    counters: dict[str, Observation] = {}
-
-    def counted(rows: DataFrame, stage: str) -> DataFrame:
-        return rows.observe(counters.setdefault(stage, Observation()), F.count(F.lit(1)).alias("rows"))
-
-    rows = counted(_read_positions(contents, ["line_text"] if dedupe else []), "extract")
+    extracted = Observation()
+    rows = _read_positions(contents, ["line_text"] if dedupe else []).observe(extracted, F.count("*").alias("rows"))
+    rows = materialize(rows if box is None else rows.where(box.holds()))
+    stage_rows = {"extract": extracted.get.get("rows", 0)}
     if box is not None:
-        rows = counted(rows.where(box.holds()), "filter")
-    rows = materialize(rows)
+        stage_rows["filter"] = rows.count()
     if dedupe:
-        firsts = distinct_lines(rows, ["yyyymm"], ORIGIN).select(*ORIGIN, "yyyymm", *POSITION_COLUMNS)
-        rows = materialize(counted(firsts, "dedupe"))
-    stage_rows = {stage: counter.get.get("rows", 0) for stage, counter in counters.items()}
+        rows = materialize(distinct_lines(rows, ["yyyymm"], ORIGIN).select(*ORIGIN, "yyyymm", *POSITION_COLUMNS))
+        stage_rows["dedupe"] = rows.count()
     if simplifier is not None:
         rows = simplifier.apply(tracks_of(fixes(rows), ["yyyymm", "mmsi"], ["base_date_time", *ORIGIN]))
 

@@ -1,11 +1,13 @@
-"""Finding common shipping routes by clustering trips by their shape."""
+"""Finding common shipping routes by clustering trips by their shape.
+
+Trips are never compared with each other, and the number of routes is not fixed beforehand. Each trip is filed in
+one bucket of each of several shifted grids, by its length and by where it starts, passes halfway and ends. Trips
+that sail alike share a bucket in at least one grid, so a route is found by climbing to the fullest bucket nearby.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.frames import local_table
 from wakeline.functions.geometry import EARTH_RADIUS_KM, moved_by, offset_km
 from wakeline.operators import movement
 from wakeline.operators.joins import lookup
@@ -13,27 +15,31 @@ from wakeline.operators.sequences import Sequences
 from wakeline.operators.tracks import FIX_COLUMNS, this_fix
 from wakeline.session import checkpoint, materialize
 
+WAYPOINTS = 9
+
 _TRIP = ["mmsi", "trip_no"]
 _MILLIMETRES_PER_KM = 1_000_000
+_GRIDS = 8
 
 
-def trip_shapes(tracks: Sequences, waypoints: int = 8, min_km: float = 2.0) -> DataFrame:
-    """Each trip of at least ``min_km`` as ``waypoints`` places at equal distances along it.
+def trip_shapes(tracks: Sequences, min_km: float = 2.0) -> DataFrame:
+    """Each trip of at least ``min_km`` between stops or silences, as ``waypoints`` at equal distances along it.
 
-    Spacing by distance makes a shape independent of speed, waiting and reporting rate. Each waypoint is emitted by
-    the step that passes it, so no trip's fixes are ever gathered in one row.
+    Spacing by distance makes a shape independent of speed and reporting rate. Each waypoint is emitted by the step
+    that passes it, so no trip's fixes are ever gathered in one row.
     """
-    trips = movement.with_trips(movement.without_spikes(tracks))
-    trips = trips.select(*FIX_COLUMNS, "trip_no", "step_km", "previous").transform(materialize)
     # Whole millimetres add up to the same total in any order, so every waypoint falls to exactly one step.
-    step = F.floor(F.col("step_km") * _MILLIMETRES_PER_KM)
-    steps = trips.with_columns(step=step).with_running_sums(sailed=F.col("step")).to_frame()
-    totals = steps.groupBy(_TRIP).agg(F.min("sailed").alias("began"), F.sum("step").alias("length"), *movement.trip_totals())
-    steps = lookup(steps.where(F.col("step") > 0), checkpoint(totals.where(F.col("distance_km") >= min_km)), _TRIP)
-
-    legs = waypoints - 1
-    reached = (F.col("sailed") - F.col("began")) * legs / F.col("length")
-    left_at = (F.col("sailed") - F.col("began") - F.col("step")) * legs / F.col("length")
+    step = F.floor(F.col("step_km") * _MILLIMETRES_PER_KM).alias("step")
+    trips = movement.with_trips(movement.without_spikes(tracks), ends_at=movement.is_still())
+    trips = trips.select(*FIX_COLUMNS, "trip_no", "previous", step).where(F.col("step") > 0).transform(materialize)
+    totals = trips.rows.groupBy(_TRIP).agg(
+        F.min("previous.base_date_time").alias("start_time"), F.sum("step").alias("length")
+    )
+    totals = checkpoint(totals.withColumn("distance_km", F.col("length") / _MILLIMETRES_PER_KM))
+    steps = Sequences.of(trips.to_frame(), _TRIP, trips.order).with_running_sums(sailed=F.col("step")).to_frame()
+    steps = lookup(steps, totals, _TRIP).where(F.col("distance_km") >= min_km)
+
+    left_at, reached = (F.expr(f"({sailed}) / length") * (WAYPOINTS - 1) for sailed in ("sailed - step", "sailed"))
     first, last = F.when(left_at == 0, 0).otherwise(F.floor(left_at) + 1), F.floor(reached)
     passed = steps.withColumn("waypoint_no", F.explode(F.when(first <= last, F.sequence(first, last))))
     share = (F.col("waypoint_no") - left_at) / (reached - left_at)
@@ -42,54 +48,61 @@ def trip_shapes(tracks: Sequences, waypoints: int = 8, min_km: float = 2.0) -> D
     return passed.groupBy(*_TRIP, "start_time", "distance_km").agg(ordered["place"].alias("waypoints"))
 
 
-def _in_space(place: Column) -> Column:
-    """A place as x, y and z in kilometres, in which neither the antimeridian nor the poles are special."""
-    lon, lat = F.radians(place["lon"]), F.radians(place["lat"])
-    return F.array(*[EARTH_RADIUS_KM * unit for unit in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))])
-
+def find_routes(shapes: DataFrame, min_trips: int = 3, tolerance: float = 0.15) -> DataFrame:
+    """Give each of :func:`trip_shapes` its ``route_id``, or none.
 
-def find_routes(
-    shapes: DataFrame, max_routes: int = 2000, trips_per_cluster: int = 6, min_trips: int = 3, tolerance: float = 0.25
-) -> DataFrame:
-    """Give each trip its route, or none.
-
-    K-means groups the shapes. A trip follows its cluster's route if its waypoints' ``offset_km`` (root mean square)
-    from the centre is at most ``tolerance`` times its own length, and a route needs ``min_trips`` such trips.
-    ``route_no`` ranks routes by ``route_trips``. The trip nearest to the centre ``is_typical``.
+    A trip follows a route if its waypoints' ``offset_km`` (root mean square) from the route's mean is at most
+    ``tolerance`` times its length, and a route needs ``min_trips`` such trips. The trip nearest to the mean
+    ``is_typical``; its ``lons`` and ``lats`` draw the route.
     """
-    shapes = checkpoint(shapes.withColumn("coordinates", F.flatten(F.transform("waypoints", _in_space))))
-    clustered = _with_centres(shapes, min(max_routes, shapes.count() // trips_per_cluster))
-    squares = F.zip_with("coordinates", "centre", lambda own, centre: (own - centre) ** 2)
-    offset = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / F.size("waypoints"))
-    trips = clustered.withColumn("offset_km", offset).drop("coordinates", "centre")
-    trips = checkpoint(trips.withColumn("cluster", F.when(F.col("offset_km") <= tolerance * F.col("distance_km"), F.col("cluster"))))
-
-    # There are at most ``max_routes`` rows to rank and to broadcast.
-    routes = (
-        trips.dropna(subset="cluster")
-        .groupBy("cluster")
-        .agg(F.count("*").alias("route_trips"), F.min(F.struct("offset_km", *_TRIP)).alias("typical"))
-        .where(F.col("route_trips") >= min_trips)
-        .withColumn("route_no", F.row_number().over(Window.orderBy(F.desc("route_trips"), "typical")))
-    )
-    return trips.join(F.broadcast(routes), "cluster", "left").select(
+    shapes = checkpoint(shapes.withColumn("points", F.transform("waypoints", _in_space)))
+    trips = shapes.join(_fullest_buckets(shapes, cell_share=2 * tolerance), _TRIP)
+    trips = _with_offsets(checkpoint(trips.withColumn("coordinates", F.flatten("points"))))
+    is_on_route = F.col("offset_km") <= tolerance * F.col("distance_km")
+    trips = trips.withColumn("bucket", F.when(is_on_route, F.col("bucket")))
+
+    nearness = F.struct("offset_km", *_TRIP)
+    routes = trips.groupBy("bucket").agg(F.count("*").alias("route_trips"), F.min(nearness).alias("typical"))
+    has_route = F.isnotnull("route_trips")
+    return lookup(trips, checkpoint(routes.where(F.col("route_trips") >= min_trips)), ["bucket"]).select(
         *_TRIP,
         "start_time",
         "distance_km",
-        "route_no",
+        F.when(has_route, F.col("bucket")).alias("route_id"),
         "route_trips",
-        F.when(F.isnotnull("route_no"), F.col("offset_km")).alias("offset_km"),
-        F.equal_null("typical", F.struct("offset_km", *_TRIP)).alias("is_typical"),
+        F.when(has_route, F.col("offset_km")).alias("offset_km"),
+        F.equal_null("typical", nearness).alias("is_typical"),
         F.col("waypoints.lon").alias("lons"),
         F.col("waypoints.lat").alias("lats"),
     )
 
 
-def _with_centres(shapes: DataFrame, clusters: int) -> DataFrame:
-    schema = "cluster int, centre array<double>"
-    if shapes.isEmpty():
-        return shapes.unionByName(local_table(shapes.sparkSession, [], schema), allowMissingColumns=True)
-    vectors = shapes.withColumn("features", array_to_vector("coordinates"))
-    model = KMeans(k=max(2, clusters), predictionCol="cluster", maxIter=10, seed=0).fit(vectors)
-    centres = local_table(shapes.sparkSession, enumerate(model.clusterCenters()), schema)
-    return model.transform(vectors).drop("features").join(F.broadcast(centres), "cluster")
+def _in_space(place: Column) -> Column:
+    """A place as x, y and z in whole metres, in which neither the antimeridian nor the poles are special."""
+    lon, lat = F.radians(place["lon"]), F.radians(place["lat"])
+    units = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    return F.array(*[F.rint(1000 * EARTH_RADIUS_KM * unit) for unit in units])
+
+
+def _fullest_buckets(shapes: DataFrame, cell_share: float) -> DataFrame:
+    """Per trip, the fullest ``bucket`` that shares a trip with the fullest of its own."""
+    shift = F.col("grid") / _GRIDS
+    octave = F.floor(F.log2("distance_km") + shift)
+    cell_metres = 1000 * cell_share * F.pow(2.0, octave - shift + 0.5)
+    landmarks = [F.col("points")[index][axis] for index in (0, WAYPOINTS // 2, WAYPOINTS - 1) for axis in range(3)]
+    bucket = F.xxhash64("grid", octave, *[F.floor(value / cell_metres + shift) for value in landmarks])
+    filed = shapes.withColumn("grid", F.explode(F.lit(list(range(_GRIDS))))).select(*_TRIP, bucket.alias("bucket"))
+
+    counted = lookup(filed, checkpoint(filed.groupBy("bucket").count()), ["bucket"])
+    chosen = checkpoint(counted.withColumn("own", F.max(F.struct("count", "bucket")).over(Window.partitionBy(_TRIP))))
+    nearby = checkpoint(chosen.groupBy("bucket").agg(F.max("own").alias("nearby")))
+    climbed = lookup(chosen.where(F.col("bucket") == F.col("own.bucket")), nearby, ["bucket"])
+    return climbed.select(*_TRIP, "nearby.bucket")
+
+
+def _with_offsets(trips: DataFrame) -> DataFrame:
+    mean = F.array(*[F.avg(F.col("coordinates")[index]) for index in range(3 * WAYPOINTS)])
+    compared = lookup(trips, checkpoint(trips.groupBy("bucket").agg(mean.alias("mean"))), ["bucket"])
+    squares = F.zip_with("coordinates", "mean", lambda own, usual: (own - usual) ** 2)
+    square_metres = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return compared.withColumn("offset_km", F.sqrt(square_metres / WAYPOINTS) / 1000)

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -84,9 +85,11 @@ def classify_vessels(tracks: Sequences, min_fixes: int = 20, folds: int = 5) ->
     described = movement_features(tracks).where(F.col("n_fixes") >= min_fixes)
     target = F.array_position(F.lit(CATEGORIES), F.col("label")) - 1.0
     fold = F.pmod(F.xxhash64(*tracks.keys), folds)
-    vessels = checkpoint(described.withColumns({"features": array_to_vector("features"), "target": target, "fold": fold}))
+    features = array_to_vector("features")
+    vessels = checkpoint(described.withColumns({"features": features, "target": target, "fold": fold}))
     taught_folds = {row["fold"] for row in vessels.dropna(subset="target").select("fold").distinct().collect()}
 
+    @inheritable_thread_target(vessels.sparkSession)
     def predict_fold(number: int) -> DataFrame:
         held_out = vessels.where(F.col("fold") == number)
         if not taught_folds - {number}:
@@ -94,7 +97,8 @@ def classify_vessels(tracks: Sequences, min_fixes: int = 20, folds: int = 5) ->
             return held_out.withColumn("prediction", F.lit(float(CATEGORIES.index("cargo"))))
         forest = RandomForestClassifier(labelCol="target", numTrees=48, maxDepth=7, seed=number)
         model = forest.fit(vessels.where(F.col("fold") != number).dropna(subset="target"))
-        return model.transform(held_out).select(*vessels.columns, "prediction")
+        # A copy has no training summary, which holds the session and can keep the model from being sent to tasks.
+        return model.copy().transform(held_out).select(*vessels.columns, "prediction")
 
     with ThreadPoolExecutor(folds) as pool:
         scored = union_all(pool.map(predict_fold, range(folds)))

@@ -47,7 +47,9 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], load
     keys = list(keys)
     hot = loads.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS).select(*keys, "tasks")
     hot = F.broadcast(dealt.sparkSession.createDataFrame(hot.toArrow(), hot.schema).toDF(*keys, "_tasks"))
-    tasks, row_hash = F.coalesce("_tasks", F.lit(1)), F.xxhash64(*dealt.columns)
+    # A hash of the row, unlike a random salt, sends it to the same task when a lost stage is computed again.
+    row_hash = F.xxhash64(*[name for name, kind in dealt.dtypes if "map<" not in kind])
+    tasks = F.coalesce("_tasks", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
     salt = F.when(_any_null(keys), row_hash).otherwise(F.pmod(row_hash, tasks))
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))

@@ -91,11 +91,15 @@ def resample(tracks: Sequences, tick_seconds: int = 300, max_gap: int = MAX_GAP_
     return ticks.select(*tracks.keys, "tick", *place, is_interpolated.alias("is_interpolated"))
 
 
-def with_trips(tracks: Sequences, max_gap: int = MAX_GAP_SECONDS) -> Sequences:
-    """Add ``trip_no``, which rises after every silence, and ``step_km`` from the previous fix of the same trip."""
-    starts_trip = _unless(seconds_since_previous() <= max_gap)
+def with_trips(tracks: Sequences, max_gap: int = MAX_GAP_SECONDS, ends_at: Column | bool = False) -> Sequences:
+    """Add ``trip_no`` and ``step_km`` from the previous fix of the same trip.
+
+    A trip ends before every silence, and at every fix for which ``ends_at`` holds.
+    """
+    linked = with_adjacent_fixes(tracks.with_columns(ends_trip=F.lit(ends_at)), "ends_trip")
+    starts_trip = _unless((seconds_since_previous() <= max_gap) & ~F.col("previous.ends_trip"))
     step_km = F.when(starts_trip, 0.0).otherwise(great_circle_km(F.col("previous"), this_fix()))
-    return with_adjacent_fixes(tracks).with_running_sums(trip_no=starts_trip.cast("int")).with_columns(step_km=step_km)
+    return linked.with_running_sums(trip_no=starts_trip.cast("int")).with_columns(step_km=step_km)
 
 
 def trip_totals() -> list[Column]:

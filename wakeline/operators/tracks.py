@@ -87,11 +87,16 @@ def number_reports(rows: DataFrame, keys: Sequence[str] = VESSEL, order: Sequenc
 
     Only the sizes of the tracks are put in overall order, so the reports need no global sort.
     """
-    keys = list(keys)
-    sizes = Sequences.of(checkpoint(rows.groupBy(keys).count()), [], keys).with_running_sums(_through=F.col("count"))
-    starts = sizes.rows.select(*keys, (F.col("_through") - F.col("count")).alias("_before"))
-    numbered = lookup(tracks_of(rows, keys, order).numbered("point_no").rows, starts, keys)
-    return numbered.select(*rows.columns, "point_no", (F.col("_before") + F.col("point_no")).alias("row_no"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    numbered = with_offsets(tracks_of(rows, keys, order).numbered("point_no").rows, sizes)
+    return numbered.select(*rows.columns, "point_no", (F.col("offset") + F.col("point_no")).alias("row_no"))
+
+
+def with_offsets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``offset``, the total ``size`` of the groups before the row's own. ``sizes`` has the keys of the groups."""
+    keys = sizes.drop("size").columns
+    running = Sequences.of(checkpoint(sizes), [], keys).with_running_sums(through=F.col("size")).rows
+    return lookup(rows, running.select(*keys, (F.col("through") - F.col("size")).alias("offset")), keys)
 
 
 def assemble(rows: DataFrame, keys: Sequence[str] = VESSEL_IN_FILE, max_points: int | None = None) -> DataFrame:

@@ -24,8 +24,8 @@ def predict_next_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, reduced to eight waypoints, grouped into common routes with a typical trip for each."""
-    return find_routes(trip_shapes(valid_tracks(spark, data_dir)))
+    """Trips, reduced to nine waypoints, grouped into common routes with a typical trip for each."""
+    return find_routes(trip_shapes(valid_tracks(spark, data_dir, "sog")))
 
 
 def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The standard tables: Parquet datasets named ``<table>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.schema import POSITION_SCHEMA
+from wakeline.operators.tracks import with_offsets
+from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
+from wakeline.session import Location, qualified
 
 SCHEMAS = {
     "ais_positions": f"report_id bigint, source_file string, yyyymm string, {POSITION_SCHEMA}",
@@ -35,3 +38,16 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one standard table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_loaded(spark: SparkSession, location: Location) -> DataFrame:
+    """A table written by ``jobs.load`` or ``jobs.ingest``, with the columns of ``ais_positions``.
+
+    ``report_id`` rises in input order: by source file, or archive and member, then by line.
+    """
+    rows = spark.read.parquet(qualified(spark, location))
+    if "archive" in rows.columns:
+        rows = rows.withColumn("source_file", F.format_string("%s#%06d", "archive", "member_no"))
+    placed = with_offsets(rows, rows.groupBy("source_file").agg(F.max("line_no").alias("size")))
+    report_id = (F.col("offset") + F.col("line_no")).alias("report_id")
+    return placed.select(report_id, "source_file", F.col("yyyymm").cast("string"), *POSITION_COLUMNS)
