@@ -65,8 +65,8 @@ def read_lines(lines: list[dict]) -> Iterator[dict]:
         texts = {column: by_name.get(name, "") for column, name in HEADER_NAMES.items()}
         values = {column: number(texts[column]) for column in NUMBER_COLUMNS}
         values |= {"mmsi": whole_number(texts["mmsi"]), "base_date_time": time(texts["base_date_time"])}
-        details = {"kind": kind if line["line_text"].strip() else "blank", "texts": texts, "header": lines[0]["line_text"]}
-        yield line | texts | values | details
+        kind = kind if line["line_text"].strip() else "blank"
+        yield line | texts | values | {"kind": kind, "texts": texts, "header": lines[0]["line_text"]}
 
 
 def csv_files(table: Iterable[dict]) -> dict[str, list[dict]]:

@@ -65,14 +65,16 @@ def test_fetching_resumes_and_reports_what_it_could_not_get(spark, tmp_path):
 
 def test_a_new_manifest_lists_only_what_is_still_missing(spark, tmp_path):
     page = {"page_id": 1, "feed_id": 1, "base_url": "site/", "index_year": 2024, "html": "<a href=a.zip>"}
-    pages = table_of(spark, "index_pages", [page])
-    listing = table_of(spark, "download_listing", [{"feed_id": 1, "folder": "", "file_name": "2024_a.zip", "size_bytes": 1}])
-    assert column_of(download.plan_downloads(pages, listing, tmp_path, (2024, 2024), True), "url") == ["site/2024/a.zip"]
+    held = {"feed_id": 1, "folder": "", "file_name": "2024_a.zip", "size_bytes": 1}
+    pages, listing = table_of(spark, "index_pages", [page]), table_of(spark, "download_listing", [held])
+    everything = download.plan_downloads(pages, listing, tmp_path, (2024, 2024), include_held=True)
+    assert column_of(everything, "url") == ["site/2024/a.zip"]
     assert download.plan_downloads(pages, listing, tmp_path, (2024, 2024)).isEmpty()
 
 
 def test_organizing_moves_what_it_can_and_loses_nothing(spark, tmp_path):
-    staying = {"other.zip": "?", "notes.txt": "", "2024_AIS_2024_02_01.zip": "new", "202402/2024_AIS_2024_02_01.zip": "old"}
+    staying = {"other.zip": "?", "notes.txt": ""}
+    staying |= {"2024_AIS_2024_02_01.zip": "new", "202402/2024_AIS_2024_02_01.zip": "old"}
     routes = organize.organize_store(spark, write_tree(tmp_path, staying | {"2025_AIS_2024_01_31.zip": "moved"}))
     assert column_of(routes, "status") == ["routed", "routed", "unmatched"]
     assert read_tree(tmp_path) == staying | {"202401/2025_AIS_2024_01_31.zip": "moved"}
@@ -160,8 +162,8 @@ def test_geodatabases_are_found_read_in_ranges_and_exported(spark, tmp_path, tin
             content = zipfile.Path(path.removeprefix("file:"), f"{folder}/{layer}").read_bytes()
             return pq.read_table(io.BytesIO(content)).slice(start, count)
 
-    origin = b"\x01\x01" + bytes(19)
-    first = [("Z1.gdb/Broadcast", parquet_bytes(n=range(100), shape=[origin] * 100)), ("Z1.gdb/Vessel", parquet_bytes(n=[1]))]
+    points_at_origin = parquet_bytes(n=range(100), shape=[b"\x01\x01" + bytes(19)] * 100)
+    first = [("Z1.gdb/Broadcast", points_at_origin), ("Z1.gdb/Vessel", parquet_bytes(n=[1]))]
     files = {
         "a.gdb.zip": zipped(*first, ("deep/Z2.gdb/Vessel", parquet_bytes(n=[2], name=["ALBA"]))),
         "filler.gdb.zip": zipped(("Z3.gdb/Vessel", "filler")),

@@ -69,7 +69,8 @@ def test_filter_leaves_no_stale_output_and_goes_on_after_a_missing_file(spark, t
 
 
 def test_dedupe_in_place(spark, tmp_path):
-    tree = {"a.csv": csv("h", " b", "a", "b\t", "", "h", "h", "A"), "b.csv": "h\r\na", "empty.csv": "", "c.txt": "a\na\n"}
+    tree = {"a.csv": csv("h", " b", "a", "b\t", "", "h", "h", "A")}
+    tree |= {"b.csv": "h\r\na", "empty.csv": "", "c.txt": "a\na\n"}
     report = clean.dedupe_files(spark, write_tree(tmp_path, tree)).report
     assert read_tree(tmp_path, hidden=True) == tree | {"a.csv": csv("h", " b", "a", "h", "A")}
     assert tuples_of(report, *report.columns) == [("a.csv", 7, 4, 3), ("b.csv", 1, 1, 0), ("empty.csv", 0, 0, 0)]

@@ -42,7 +42,8 @@ def source(tmp_path):
 def test_the_two_ways_to_choose_months():
     assert month_grid(2023, 2024, 1, 2) == ["202301", "202302", "202401", "202402"]
     assert month_grid(2023, 2024, 11, 2) == []
-    assert [month in MonthRange("202212", "202302") for month in ("202301", "202303", "202301_old")] == [True, False, False]
+    winter = MonthRange("202212", "202302")
+    assert [month in winter for month in ("202301", "202303", "202301_old")] == [True, False, False]
     with pytest.raises(ValueError):
         MonthRange(last="2023")
 
@@ -148,7 +149,8 @@ def resends_of(spark, *rows):
 def test_the_newest_delivery_wins_in_any_order_of_batches(spark, tmp_path):
     current = CurrentReports(spark, tmp_path)
     current.load(positions_of(spark, [{"sog": 1.0}, {"sog": 2.0}, {"base_date_time": at(60)}, {"mmsi": None}]))
-    newer = resends_of(spark, {"sent_at": at(9)}, {"resend_id": 2, "mmsi": 2, "sog": 3.0}, {"resend_id": 3, "mmsi": None})
+    missed, keyless = {"resend_id": 2, "mmsi": 2, "sog": 3.0}, {"resend_id": 3, "mmsi": None}
+    newer = resends_of(spark, {"sent_at": at(9)}, missed, keyless)
     older = resends_of(spark, {"resend_id": 4, "sog": 4.0})
     for name, batch in (("newer", newer), ("older", older), ("newer", newer)):
         current.merge(batch, name)

@@ -25,11 +25,11 @@ from wakeline.models.routes import find_routes, trip_shapes
 from wakeline.models.unusual import score_trips
 from wakeline.models.vessel_type import CATEGORIES, classify_vessels
 from wakeline.operators.tracks import tracks_of, valid_fixes
-from wakeline.plans.common import valid_tracks
+from wakeline.plans.common import read_positions, valid_tracks
 from wakeline.plans.learning import TEST_PERIOD_START
 
 LANES = {"out": ((-70, 41), (-69.5, 41)), "back": ((-69.5, 41), (-70, 41)), "dateline": ((179.8, 52), (180.3, 52.2))}
-ODD_ROWS = [{"mmsi": None, "lon": 0.0, "lat": 0.0}, {"mmsi": 998, "lon": math.nan}, {"mmsi": 999, "lon": 0.0, "lat": 90.0}]
+ODD_ROWS = track_of([(0, 0)], mmsi=None) + track_of([(math.nan, 0)], mmsi=998) + track_of([(0, 90)], mmsi=999)
 
 
 def tracks_from(spark, rows):
@@ -84,20 +84,20 @@ def test_forecasts_cover_all_later_cases_and_beat_standing_still(spark, data_dir
                 if now >= TEST_PERIOD_START and 2 <= (case["sog"] or 0) <= 102.2 and horizon <= 900:
                     actual = {"actual_lon": target["lon"], "actual_lat": target["lat"]}
                     expected.append(case | actual | {"horizon_s": horizon, "sailed": naive.kilometres(case, target)})
-    forecast = forecast_positions(valid_tracks(spark, data_dir, "sog", "cog"), TEST_PERIOD_START)
+    forecast = forecast_positions(valid_fixes(read_positions(spark, data_dir)), TEST_PERIOD_START)
     assert_same_rows(forecast.predictions.drop("predicted_lon", "predicted_lat"), expected)
 
-    misses = [
-        naive.kilometres(*[{axis: row[f"{kind}_{axis}"] for axis in ("lon", "lat")} for kind in ("actual", "predicted")])
-        for row in rows_of(forecast.predictions)
-    ]
+    def place(row, kind):
+        return {"lon": row[f"{kind}_lon"], "lat": row[f"{kind}_lat"]}
+
+    misses = [naive.kilometres(place(row, "actual"), place(row, "predicted")) for row in rows_of(forecast.predictions)]
     assert forecast.median_error_km == pytest.approx(statistics.median(misses), rel=0.02)
     assert forecast.median_error_km <= statistics.median(case["sailed"] for case in expected) / 2
 
 
 def test_forecasts_without_training_or_courses_stay_on_the_globe(spark):
     rows = passage(1, (179.9, 89.9), (180.1, 89.99), sog=100.0, cog=0.0) + passage(2, (0, 0), (0, 0), cog=math.nan)
-    predictions = rows_of(forecast_positions(tracks_from(spark, rows + ODD_ROWS), at(0)).predictions)
+    predictions = rows_of(forecast_positions(valid_fixes(positions_of(spark, rows + ODD_ROWS)), at(0)).predictions)
     assert len(predictions) == 42
     assert all(abs(row["predicted_lon"]) <= 180 and abs(row["predicted_lat"]) <= 90 for row in predictions)
 
@@ -120,5 +120,5 @@ def test_strays_rank_above_all_usual_trips(spark, either_scale, lane_traffic):
 
 def test_models_without_any_fix(spark):
     nothing = tracks_from(spark, ODD_ROWS[:2])
-    results = [classify_vessels(nothing).vessels, forecast_positions(nothing, at(0)).predictions]
+    results = [classify_vessels(nothing).vessels, forecast_positions(nothing.to_frame(), at(0)).predictions]
     assert all(result.isEmpty() for result in [*results, find_routes(trip_shapes(nothing)), score_trips(nothing)])

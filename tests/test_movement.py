@@ -27,7 +27,8 @@ def timed(*fixes, **columns):
 
 
 def boxes_of(spark, *bounds):
-    return table_of(spark, "area_boxes", [{"box_id": number, **dict(zip(BOUNDS, box))} for number, box in enumerate(bounds)])
+    boxes = [{"box_id": number, **dict(zip(BOUNDS, box))} for number, box in enumerate(bounds)]
+    return table_of(spark, "area_boxes", boxes)
 
 
 @pytest.mark.parametrize("bounds", [(10, 0, -10, 1), (0, 95, 1, 99), (-181, 0, 0, 1), (0, math.nan, 1, 1)])
@@ -37,10 +38,11 @@ def test_impossible_boxes_are_refused(bounds):
 
 
 def test_boxes_of_every_size_hold_their_edges(spark):
-    valid = [(-180, -90, 180, 90), (-70, 40, -55, 50), (-70, 40, -70, 40), (-0.125, -0.125, 0.25, 0.25), (179, 89, 180, 90)]
+    valid = [(-180, -90, 180, 90), (-70, 40, -55, 50), (-70, 40, -70, 40)]
+    valid += [(-0.125, -0.125, 0.25, 0.25), (179, 89, 180, 90)]
     invalid = [(170, 0, -170, 1), (0, 0, 181, 1), (None, 0, 1, 1), (0, 0, math.nan, 1)]
-    corners = [(box[x] + off, box[y] + off) for box in valid for x in (0, 2) for y in (1, 3) for off in (-1e-9, 0, 1e-9)]
-    places = [*corners, (math.nan, 0)]
+    corners = [(box[x], box[y]) for box in valid for x in (0, 2) for y in (1, 3)]
+    places = [(lon + off, lat + off) for lon, lat in corners for off in (-1e-9, 0, 1e-9)] + [(math.nan, 0)]
     expected = [
         (box_id, report_id)
         for box_id, (west, south, east, north) in enumerate(valid)
@@ -86,8 +88,8 @@ def test_a_visit_ends_at_one_fix_outside_or_a_silence(spark):
 
 def test_passages_use_the_lowest_of_overlapping_ports(spark):
     fixes = valid_fixes(positions_of(spark, timed((0, 0), (60, 9), (120, 1), (500, 2), (500, 0))))
-    passages = movement.find_passages(fixes, boxes_of(spark, (0, 0, 1, 1), (1, 0, 2, 1)))
-    assert tuples_of(traffic.port_flows(passages), "from_box_id", "to_box_id", "min_seconds") == [(0, 1, 380), (1, 0, 0)]
+    flows = traffic.port_flows(movement.find_passages(fixes, boxes_of(spark, (0, 0, 1, 1), (1, 0, 2, 1))))
+    assert tuples_of(flows, "from_box_id", "to_box_id", "min_seconds") == [(0, 1, 380), (1, 0, 0)]
 
 
 def test_encounters_in_a_crowded_harbour_at_the_antimeridian_and_at_the_pole(spark):

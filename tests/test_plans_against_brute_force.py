@@ -11,6 +11,7 @@ from tests.naive import tracks as naive
 from tests.support import assert_same_rows, rows_of, stored_rows
 from wakeline.plans import catalog, legacy, movement, positions, simplification, tracks
 from wakeline.plans.common import STUDY_BOX
+from wakeline.schema import TEXT_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -51,13 +52,17 @@ def test_point_budget(spark, data_dir, either_scale, daily):
 
 @pytest.mark.parametrize(
     ("query", "algorithm", "threshold", "measure"),
-    [(simplification.dtw_distance, "rdp", 1e-3, naive.dtw), (simplification.frechet_distance, "tdtr", 1e-4, naive.frechet)],
+    [
+        (simplification.dtw_distance, "rdp", 1e-3, naive.dtw),
+        (simplification.frechet_distance, "tdtr", 1e-4, naive.frechet),
+    ],
 )
 def test_coupling_distances(spark, data_dir, either_scale, fixes, query, algorithm, threshold, measure):
     expected = []
     for track in naive.tracks(fixes, "source_file", "mmsi"):
         kept = naive.SIMPLIFIERS[algorithm](track, threshold)
-        expected.append(track[0] | {"n_points": len(track), "n_kept": len(kept), measure.__name__: measure(track, kept)})
+        counts = {"n_points": len(track), "n_kept": len(kept)}
+        expected.append(track[0] | counts | {measure.__name__: measure(track, kept)})
     assert_same_rows(query(spark, data_dir), expected)
 
 
@@ -118,12 +123,18 @@ def test_threshold_that_shrinks_a_file_to_a_fifth(spark, data_dir, either_scale,
         outcome = {"threshold_steps": steps, "is_reached": kept(steps) * 5 <= len(rows), "n_kept": kept(steps)}
         return rows[0] | outcome | {"n_points": len(rows)}
 
-    assert_same_rows(simplification.tune_threshold(spark, data_dir), map(tuned, naive.group(valid, "source_file").values()))
+    expected = map(tuned, naive.group(valid, "source_file").values())
+    assert_same_rows(simplification.tune_threshold(spark, data_dir), expected)
 
 
 def test_similar_tracks(spark, data_dir, either_scale, daily):
-    given = min((track for track in daily if 50 <= len(track) <= 200), key=lambda own: min(fix["report_id"] for fix in own))
-    others = [track[0] | {"n_points": len(track), "frechet": naive.frechet(track, given)} for track in daily if track is not given]
+    eligible = [track for track in daily if 50 <= len(track) <= 200]
+    given = min(eligible, key=lambda track: min(fix["report_id"] for fix in track))
+    others = [
+        track[0] | {"n_points": len(track), "frechet": naive.frechet(track, given)}
+        for track in daily
+        if track is not given
+    ]
     nearest = sorted(others, key=lambda row: (row["frechet"], row["source_file"], row["mmsi"]))[:20]
     expected = [row | {"rank_no": rank} for rank, row in enumerate(nearest, 1)]
     assert_same_rows(tracks.similar_tracks(spark, data_dir), expected)
@@ -184,7 +195,8 @@ def test_archive_check(spark, data_dir):
     for (month,), archives in naive.group(checked, "yyyymm").items():
         contents = [content for archive in archives for _, content in archive["members"] or []]
         counts = {"n_archives": len(archives), "n_failed": sum(archive["members"] is None for archive in archives)}
-        sizes = {"packed_bytes": sum(len(archive["payload"]) for archive in archives), "unpacked_bytes": sum(map(len, contents))}
+        payloads = [archive["payload"] for archive in archives]
+        sizes = {"packed_bytes": sum(map(len, payloads)), "unpacked_bytes": sum(map(len, contents))}
         expected.append({"yyyymm": month, "n_members": len(contents), **counts, **sizes})
     assert_same_rows(catalog.extract_report(spark, data_dir), expected)
 
@@ -204,17 +216,29 @@ def test_legacy_points_in_the_box(spark, data_dir, broadcasts):
 
 
 def test_exported_layers(spark, data_dir, either_scale, broadcasts):
-    layers = {"Broadcast": broadcasts, "Vessel": stored_rows(data_dir, "gdb_vessels"), "Voyage": stored_rows(data_dir, "gdb_voyages")}
-    expected = []
-    for name in {row["gdb_name"] for rows in layers.values() for row in rows}:
-        for layer, rows in layers.items():
-            own = [row for row in rows if row["gdb_name"] == name]
-            status = "failed" if any(row.get("shape_state") == "invalid" for row in own) else "written" if own else "empty"
-            own = own if status == "written" else []
-            points = [row for row in own if row.get("x") is not None]
-            extent = {f"{pick.__name__}_{axis}": pick((row[axis] for row in points), default=None) for axis in "xy" for pick in (min, max)}
-            names = {"gdb_name": name, "layer": layer, "dataset": f"{name}_{layer}"}
-            expected.append({**names, "status": status, "n_rows": len(own), "n_points": len(points), **extent})
+    vessels, voyages = (stored_rows(data_dir, table) for table in ("gdb_vessels", "gdb_voyages"))
+    layers = {"Broadcast": broadcasts, "Vessel": vessels, "Voyage": voyages}
+
+    def described(name, layer):
+        own = [row for row in layers[layer] if row["gdb_name"] == name]
+        has_failed = any(row.get("shape_state") == "invalid" for row in own)
+        written = [] if has_failed else own
+        xs, ys = ([row[axis] for row in written if row.get(axis) is not None] for axis in "xy")
+        return {
+            "gdb_name": name,
+            "layer": layer,
+            "dataset": f"{name}_{layer}",
+            "status": "failed" if has_failed else "written" if own else "empty",
+            "n_rows": len(written),
+            "n_points": len(xs),
+            "min_x": min(xs, default=None),
+            "max_x": max(xs, default=None),
+            "min_y": min(ys, default=None),
+            "max_y": max(ys, default=None),
+        }
+
+    names = {row["gdb_name"] for rows in layers.values() for row in rows}
+    expected = [described(name, layer) for name in names for layer in layers]
     assert_same_rows(legacy.export_geodatabase_layers(spark, data_dir), expected)
 
 
@@ -228,12 +252,14 @@ def test_layers_as_positions(spark, data_dir, either_scale, broadcasts):
             return str(Decimal(repr(value)).quantize(Decimal("0.1"), ROUND_HALF_UP)) if math.isfinite(value) else ""
         return "" if value is None else str(value)
 
-    vessels, voyages = first_by("gdb_vessels", "vessel_row_id", "mmsi"), first_by("gdb_voyages", "voyage_row_id", "voyage_id")
-    expected = []
-    for row in broadcasts:
-        if row["mmsi"] is not None and row["base_date_time"] is not None:
-            vessel, voyage = vessels.get((row["gdb_name"], row["mmsi"]), {}), voyages.get((row["gdb_name"], row["voyage_id"]), {})
-            details = {name: text(vessel.get(name)) for name in ("vessel_name", "imo", "call_sign", "vessel_type", "length_m", "width_m")}
-            details |= {name: text(voyage.get(name)) for name in ("cargo", "draft_m", "transceiver_class")}
-            expected.append(row | details | {"lon": row["x"], "lat": row["y"], "nav_status": text(row["nav_status"])})
+    vessels = first_by("gdb_vessels", "vessel_row_id", "mmsi")
+    voyages = first_by("gdb_voyages", "voyage_row_id", "voyage_id")
+
+    def position(row):
+        vessel = vessels.get((row["gdb_name"], row["mmsi"]), {})
+        voyage = voyages.get((row["gdb_name"], row["voyage_id"]), {})
+        texts = {name: text((vessel | voyage | row).get(name)) for name in TEXT_COLUMNS}
+        return row | texts | {"lon": row["x"], "lat": row["y"]}
+
+    expected = [position(row) for row in broadcasts if None not in (row["mmsi"], row["base_date_time"])]
     assert_same_rows(legacy.legacy_layers_to_positions(spark, data_dir), expected)

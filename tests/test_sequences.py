@@ -50,12 +50,13 @@ def test_neighbours_and_ends(rows, sliced, plain):
 
 def test_running_values(rows, sliced, plain):
     result = sliced.numbered("n").with_running_sums(total=F.zeroifnull("v"))
-    result = result.with_max_before(most=F.col("v")).with_min_after(least=F.col("v"))
+    result = result.with_max_before(most=F.col("v")).with_nearest({"earlier": F.col("v")}, {"later": F.col("v")})
     expected = {
         "n": F.row_number().over(plain),
         "total": F.sum(F.zeroifnull("v")).over(plain),
         "most": F.max("v").over(plain.rowsBetween(Window.unboundedPreceding, -1)),
-        "least": F.min("v").over(plain.rowsBetween(1, Window.unboundedFollowing)),
+        "earlier": F.last("v", ignorenulls=True).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
+        "later": F.first("v", ignorenulls=True).over(plain.rowsBetween(1, Window.unboundedFollowing)),
     }
     assert_same_rows(result.to_frame(), rows.withColumns(expected))
 
@@ -68,8 +69,8 @@ def test_slices_emptied_by_a_filter_are_bridged(rows, sliced, plain):
 
 def test_copies_of_one_row_are_cut_into_even_slices(spark, configure):
     configure(SLICE_ROWS.name, 1000)
-    copies = spark.range(90_000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999).alias("key"))
-    sequences = Sequences.of(copies.withColumn("time", F.lit(0)), ["key"], ["time", "id"])
+    copies = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 999) AS key", "0 AS time")
+    sequences = Sequences.of(copies, ["key"], ["time", "id"])
     assert sequences.rows.groupBy(*sequences.slice_keys).count().agg(F.max("count")).first()[0] < 2000
 
 

@@ -57,7 +57,8 @@ def test_rules_at_their_edges(spark, algorithm, threshold, points, kept):
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
 def test_short_tracks_stay_whole_and_unusable_rows_go(spark, algorithm):
     usable = track_of([(0, 0)], mmsi=1) + track_of([(0, 0), (181, 91)], mmsi=2)
-    unusable = track_of([(math.nan, 0), (0, math.inf)]) + track_of(PEAK, mmsi=None) + track_of(PEAK, base_date_time=None)
+    unusable = track_of([(math.nan, 0), (0, math.inf)])
+    unusable += track_of(PEAK, mmsi=None) + track_of(PEAK, base_date_time=None)
     assert column_of(Simplifier(algorithm, 9).apply(tracks_from(spark, usable + unusable)), "report_id") == [0, 1, 2]
     assert Simplifier(algorithm).apply(tracks_from(spark, unusable)).isEmpty()
 
@@ -152,7 +153,7 @@ def test_finest_threshold_or_none(spark):
 
 
 def test_reports_are_numbered_by_vessel_number_then_time_then_input_order(spark):
-    rows = [{"mmsi": 1000}, {"mmsi": 999}, {"mmsi": 999, "base_date_time": at(0)}, {"mmsi": 999, "base_date_time": at(0)}]
+    rows = [{"mmsi": 1000}, {"mmsi": 999}] + [{"mmsi": 999, "base_date_time": at(0)}] * 2
     numbered = number_reports(reports(positions_of(spark, [*rows, {"mmsi": None}])))
     assert tuples_of(numbered, "row_no", "point_no", "report_id") == [(1, 1, 2), (2, 2, 3), (3, 3, 1), (4, 1, 0)]
 

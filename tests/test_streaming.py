@@ -21,7 +21,8 @@ from tests.support import (
 )
 from wakeline.operators.boxes import BOUNDS, Box
 from wakeline.streaming.files import ArchiveLoader, BoxLoader, DistinctLines
-from wakeline.streaming.positions import BoxTraffic, LatestPositions, Silences, TimeSimplifiedTracks
+from wakeline.streaming.positions import BoxTraffic, LatestPositions
+from wakeline.streaming.tracks import Silences, TimeSimplifiedTracks
 
 DAY = 86_400
 
@@ -113,7 +114,7 @@ def test_box_loader(spark, tmp_path, feed_files):
 
 def test_distinct_lines(spark, tmp_path, feed_files):
     lines = tuples_of(feed_files(DistinctLines(spark, tmp_path)), "yyyymm", "line_text")
-    assert [(month, line[0]) for month, line in lines] == [("201901", "2"), ("201901", "4"), ("202301", "1"), ("202301", "2")]
+    assert [f"{month}/{line[0]}" for month, line in lines] == ["201901/2", "201901/4", "202301/1", "202301/2"]
 
 
 def test_archive_loader(spark, tmp_path):
@@ -127,6 +128,7 @@ def test_archive_loader(spark, tmp_path):
 
     job = ArchiveLoader(spark, tmp_path)
     ledger = run_with_a_stop(job, inbox, announce(0, 1, 2), announce(0, 3, 3, 4))
-    outcomes = [("loaded", 2, 1, 2), ("failed", 0, 0, 0), ("ignored", 0, 0, 0), ("loaded", 2, 1, 2), ("failed", 0, 0, 0)]
+    loaded, failed, ignored = ("loaded", 2, 1, 2), ("failed", 0, 0, 0), ("ignored", 0, 0, 0)
+    outcomes = [loaded, failed, ignored, loaded, failed]
     assert tuples_of(ledger, *ledger.columns) == [(key, *outcome) for key, outcome in enumerate(outcomes)]
     assert tuples_of(job.positions.read(), "archive_id", "line_no") == [(0, 2), (3, 2)]

@@ -14,8 +14,9 @@ _X_OFFSET, _Y_OFFSET = 5, 13
 def is_point(shape: Column) -> Column:
     tag = F.substring(shape, 1, _X_OFFSET)
     kinds = [
-        (F.length(shape) == size) & tag.isin([struct.pack(f"{order}BI", mark, code) for mark, order in _BYTE_ORDERS.items()])
+        (F.length(shape) == size) & (tag == struct.pack(f"{order}BI", mark, code))
         for code, size in _POINT_SIZES.items()
+        for mark, order in _BYTE_ORDERS.items()
     ]
     return F.greatest(*kinds)
 

@@ -106,11 +106,12 @@ def fetch_archives(
         pending = catalog.pending_archives(pending, list_store(spark, root).withColumn("folder", F.lit("")))
 
     def fetch(archive: dict) -> Iterator[dict]:
-        path = f"{root}/{archive['archive']}"
-        yield _attempt(lambda: storage.write_file(path, _download(archive["url"])), "size_bytes", retries, wait_seconds)
+        path, url = f"{root}/{archive['archive']}", archive["url"]
+        yield _attempt(lambda: storage.write_file(path, _download(url), drafts), "size_bytes", retries, wait_seconds)
 
     pending = pending.withColumn("archive", F.concat(feed_folder(), "target")).repartition(connections, "archive")
-    report = checkpoint(expand_rows(pending, fetch, "size_bytes bigint, error string"))
+    with storage.OwnFolder(root, "_draft") as drafts:
+        report = checkpoint(expand_rows(pending, fetch, "size_bytes bigint, error string"))
     report = report.withColumn("status", F.when(F.isnull("error"), "fetched").otherwise("failed"))
     if warn_of(report.where(F.col("status") == "failed").select("url", "error"), "Not fetched"):
         raise JobFailed("Some archives could not be fetched", report)

@@ -45,10 +45,11 @@ def extract_archives(
         if target.endswith("/"):
             storage.make_folder(target)
         else:
-            storage.write_file(target, reader.unpack(member))
+            storage.write_file(target, reader.unpack(member), drafts)
 
     is_member, has_failed = F.col("member_no") > 0, F.col("error").isNotNull()
-    for_each_row(deal_members(_with_output_names(contents.where(is_member))), unpack)
+    with storage.OwnFolder(root, "_draft") as drafts:
+        for_each_row(deal_members(_with_output_names(contents.where(is_member))), unpack)
     n_members, n_failed = contents.agg(F.count_if(is_member), F.count_if(has_failed)).first()
     log.info("Extracted %d members", n_members)
 

@@ -77,7 +77,8 @@ def _describe(flattened: Mapping[str, DataFrame]) -> DataFrame:
     by_layer = found.groupBy("gdb_name").agg(outcomes.alias("found"))
     layer = F.col("layer")
     written = F.try_element_at("found", layer)
-    status = F.when(written.isNotNull(), "written").when(F.map_contains_key("found", layer), "failed").otherwise("empty")
+    has_rows = F.map_contains_key("found", layer)
+    status = F.when(written.isNotNull(), "written").when(has_rows, "failed").otherwise("empty")
     return by_layer.withColumn("layer", F.explode(F.lit(list(flattened)))).select(
         "gdb_name",
         layer,

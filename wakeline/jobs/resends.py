@@ -44,7 +44,8 @@ class CurrentReports:
         schema = f"report_id bigint, {POSITION_SCHEMA}, resend_id bigint, sent_at timestamp, {DAY} date"
         self.table = Table(spark, f"{location}/reports", schema, DAY)
         self.keyless_positions = Table(spark, f"{location}/keyless_positions", SCHEMAS["ais_positions"], "yyyymm")
-        self.keyless_resends = Table(spark, f"{location}/keyless_resends", f"{SCHEMAS['ais_resends']}, batch string", "batch")
+        batched = f"{SCHEMAS['ais_resends']}, batch string"
+        self.keyless_resends = Table(spark, f"{location}/keyless_resends", batched, "batch")
 
     def load(self, positions: DataFrame) -> None:
         """Fill the table with the first report of each key. Rows without a vessel or time are set aside."""
@@ -87,8 +88,8 @@ class DailyTracks:
         touched = checkpoint(_with_day(reports(news)).select(_TRACK).distinct())
         days, touched = partition_values(touched, DAY), broadcast_if_small(touched)
         originals, versions = (
-            _with_day(rows).join(touched, _TRACK, "left_semi").drop(DAY)
-            for rows in (positions.select(*FIX_COLUMNS), resends.select("resend_id", "sent_at", *REPORT_KEY, "lat", "lon"))
+            _with_day(rows).join(touched, _TRACK, "left_semi").select(*ids, *REPORT_KEY, "lat", "lon")
+            for rows, ids in ((positions, ["report_id"]), (resends, ["resend_id", "sent_at"]))
         )
         redone = self._simplified(newest_versions(originals, versions), is_refreshed=True)
         self.table.update(days, lambda stored: stored.join(touched, _TRACK, "left_anti").unionByName(redone))

@@ -17,7 +17,7 @@ from wakeline.functions.geometry import KM_PER_NAUTICAL_MILE, great_circle_km, m
 from wakeline.functions.times import seconds_between
 from wakeline.operators import movement
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import FIX_COLUMNS, TRACK_ORDER, this_fix, with_adjacent_fixes
+from wakeline.operators.tracks import FIX_COLUMNS, VESSEL, this_fix
 from wakeline.problems import log
 from wakeline.session import materialize
 
@@ -30,22 +30,22 @@ _TOLERATED_MISSES = (1.0, 0.3)
 _MIN_TRAINING_CASES = 30
 
 
-def find_cases(tracks: Sequences, horizon: tuple[int, int]) -> DataFrame:
+def find_cases(fixes: DataFrame, horizon: tuple[int, int]) -> DataFrame:
     """Each moving fix with its ``previous`` fix and its ``target``: the first fix within the horizon, in seconds.
 
-    This as-of join needs no join. Each moving fix is filed a second time, at the start of its horizon, and takes
-    the next real fix in that order.
+    This as-of join needs no join. Each fix is filed a second time, as a candidate, at the latest time for which it
+    could be a target. A case takes the next candidate in that order.
     """
     soonest, latest = horizon
-    linked = materialize(with_adjacent_fixes(tracks).rows.select(*FIX_COLUMNS, "sog", "cog", "previous"))
-    roles = F.when(movement.is_moving(), F.lit([False, True])).otherwise(F.lit([True]))
-    filed = linked.withColumn("is_fix", F.explode(roles))
-    filed = filed.withColumn("filed_at", F.unix_seconds("base_date_time") + F.when(F.col("is_fix"), 0).otherwise(soonest))
-    matched = Sequences.of(filed, tracks.keys, ["filed_at", "is_fix", "report_id"]).with_min_after(
-        target=F.when(F.col("is_fix"), F.struct(*TRACK_ORDER, "lon", "lat"))
+    is_candidate = F.col("is_candidate")
+    filed = fixes.select(*FIX_COLUMNS, "sog", "cog", F.explode(F.lit([False, True])).alias("is_candidate"))
+    filed = filed.withColumn("filed_at", F.unix_seconds("base_date_time") - F.when(is_candidate, soonest).otherwise(0))
+    matched = Sequences.of(filed, VESSEL, ["filed_at", "is_candidate", "report_id"]).with_nearest(
+        before={"previous": F.when(~is_candidate, this_fix())}, after={"target": F.when(is_candidate, this_fix())}
     )
     cases = matched.rows.withColumn("horizon_s", seconds_between("base_date_time", "target.base_date_time"))
-    return cases.where(~F.col("is_fix") & (F.col("horizon_s") <= latest)).select(*linked.columns, "target", "horizon_s")
+    cases = cases.where(~is_candidate & movement.is_moving() & (F.col("horizon_s") <= latest))
+    return cases.select(*FIX_COLUMNS, "sog", "cog", "previous", "target", "horizon_s")
 
 
 def _features() -> dict[str, list[Column]]:
@@ -58,7 +58,8 @@ def _features() -> dict[str, list[Column]]:
     for axis, component, stepped in zip(_AXES, (F.sin, F.cos), step):
         reported = F.when(has_course, speed * component(course) * horizon)
         observed = F.when(has_step, F.try_divide(stepped, step_seconds) * horizon)
-        features[axis] = [F.zeroifnull(value) for value in (reported, observed - reported, F.when(~has_course, observed))]
+        evidence = reported, observed - reported, F.when(~has_course, observed)
+        features[axis] = list(map(F.zeroifnull, evidence))
     return features
 
 
@@ -71,14 +72,14 @@ def fit_weights(cases: DataFrame) -> tuple[float, ...]:
     weights, actual = _DEAD_RECKONING, dict(zip(_AXES, offset_km(this_fix(), F.col("target"))))
     reach = F.col("sog") * _KM_PER_KNOT_SECOND * F.col("horizon_s")
     # Each axis is a sample for the same weights, so that the model prefers no compass direction.
-    samples = F.inline(F.array(*[F.struct(F.col(axis).alias("features"), actual[axis].alias("label")) for axis in _AXES]))
+    samples = F.array(*[F.struct(F.col(axis).alias("features"), actual[axis].alias("label")) for axis in _AXES])
     for tolerated in _TOLERATED_MISSES:
         miss = F.hypot(*[_predicted_km(axis, weights) - actual[axis] for axis in _AXES])
         usable = cases.where(miss <= tolerated * reach)
         if usable.count() < _MIN_TRAINING_CASES:
             break
         regression = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6)
-        model = regression.fit(usable.select(samples).withColumn("features", array_to_vector("features")))
+        model = regression.fit(usable.select(F.inline(samples)).withColumn("features", array_to_vector("features")))
         # A kind of evidence that no case has gets a weight of exactly 0, which says nothing about it.
         weights = tuple(float(learned) or earlier for learned, earlier in zip(model.coefficients, weights))
     return weights
@@ -94,10 +95,10 @@ class Forecast:
     median_standstill_error_km: float | None
 
 
-def forecast_positions(tracks: Sequences, test_from: datetime, horizon: tuple[int, int] = (600, 900)) -> Forecast:
+def forecast_positions(fixes: DataFrame, test_from: datetime, horizon: tuple[int, int] = (600, 900)) -> Forecast:
     """Train on the cases whose target lies before ``test_from``, and predict those that begin from then on."""
     features = {axis: F.array(*values) for axis, values in _features().items()}
-    cases = materialize(find_cases(tracks, horizon).withColumns(features).drop("previous"))
+    cases = materialize(find_cases(fixes, horizon).withColumns(features).drop("previous"))
     weights = fit_weights(cases.where(F.col("target.base_date_time") < test_from))
     predicted = moved_by(this_fix(), *[_predicted_km(axis, weights) for axis in _AXES])
     tested = cases.where(F.col("base_date_time") >= test_from).withColumn("predicted", predicted)

@@ -34,8 +34,8 @@ def _state() -> Column:
 def observe_trips(tracks: Sequences, cells_per_degree: int) -> DataFrame:
     """The fixes of each trip, counted by area and state."""
     category = F.coalesce(category_of(F.col("vessel_type")), F.lit("other")).alias("category")
-    fixes = movement.with_trips(tracks).rows
-    return fixes.groupBy(*_TRIP, category, *grid_cell(cells_per_degree), _state().alias("state")).agg(*movement.trip_totals())
+    situation = category, *grid_cell(cells_per_degree), _state().alias("state")
+    return movement.with_trips(tracks).rows.groupBy(*_TRIP, *situation).agg(*movement.trip_totals())
 
 
 def learn_habits(observed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,5 +89,5 @@ def score_trips(tracks: Sequences, cells_per_degree: int = 10) -> DataFrame:
     # A handful of fixes is weak evidence, so the scores of very short trips are damped.
     score = (F.col("place_score") + F.col("motion_score")) * F.col("n_fixes") / (F.col("n_fixes") + 2)
     trips = checkpoint(trips.withColumn("score", score))
-    ranked = Sequences.of(trips.withColumn("descending", -F.col("score")), [], ["descending", *_TRIP]).numbered("rank_no")
-    return ranked.rows.select("rank_no", *trips.columns)
+    ranking = Sequences.of(trips.withColumn("descending", -F.col("score")), [], ["descending", *_TRIP])
+    return ranking.numbered("rank_no").rows.select("rank_no", *trips.columns)

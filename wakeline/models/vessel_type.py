@@ -2,7 +2,6 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.frames import union_all
-from wakeline.functions.geometry import KM_PER_DEGREE, wrap_degrees
+from wakeline.functions.geometry import wrap_degrees
 from wakeline.operators import movement
 from wakeline.operators.sequences import Sequences
+from wakeline.operators.vessels import latest_text
 from wakeline.problems import log
 from wakeline.session import checkpoint
 
@@ -28,7 +28,8 @@ CATEGORY_CODES = {
 }
 CATEGORIES = list(CATEGORY_CODES)
 
-_SPEED_BANDS_KNOTS = (2.0, 5.0, 9.0, 13.0, 17.0)
+_SPEED_STEPS_KNOTS = (5.0, 9.0, 13.0, 17.0)
+_SHARP_TURN_DEGREES = 20
 _UNKNOWN = -1.0
 
 
@@ -38,34 +39,31 @@ def category_of(vessel_type: Column) -> Column:
 
 
 def movement_features(tracks: Sequences) -> DataFrame:
-    """Per vessel: ``n_fixes``, the ``label`` that it last broadcast, and ``features`` of its speeds, turns and range."""
+    """Per vessel: ``n_fixes``, the ``label`` that it last broadcast, and ``features`` of how it moves."""
     is_moving, sog, gap = movement.is_moving(), F.col("sog"), movement.seconds_since_previous()
     in_trip = gap <= movement.MAX_GAP_SECONDS
     cruise = F.when(is_moving, sog)
     has_courses = F.col("cog").between(0, 359.9) & F.col("previous.cog").between(0, 359.9)
     turn = F.when(is_moving & in_trip & has_courses, F.abs(wrap_degrees(F.col("cog") - F.col("previous.cog"))))
     stays_moving = is_moving & in_trip & F.col("previous.sog").between(movement.MOVING_KNOTS, movement.MAX_KNOTS)
-    speeds = F.percentile_approx(cruise, [0.1, 0.5, 0.9], 200)
+    interval = F.when(in_trip, F.log1p(gap))
     features = [
-        *[speeds[index] for index in range(3)],
         F.avg(cruise),
         F.stddev_pop(cruise),
-        *[F.avg(((cruise >= low) & (cruise < high)).cast("int")) for low, high in pairwise(_SPEED_BANDS_KNOTS)],
+        *[F.avg((cruise >= knots).cast("int")) for knots in _SPEED_STEPS_KNOTS],
         F.avg(movement.is_still().cast("int")),
         F.avg(turn),
-        F.avg((turn > 20).cast("int")),
+        F.avg((turn > _SHARP_TURN_DEGREES).cast("int")),
         F.avg(F.when(stays_moving, F.abs(sog - F.col("previous.sog")))),
-        F.percentile_approx(F.when(is_moving & in_trip, gap), 0.5, 200),
-        F.percentile_approx(F.when(movement.is_still() & in_trip, gap), 0.5, 200),
-        (F.percentile_approx("lat", 0.9, 200) - F.percentile_approx("lat", 0.1, 200)) * KM_PER_DEGREE,
+        F.avg(F.when(is_moving, interval)),
+        F.avg(F.when(movement.is_still(), interval)),
     ]
-    last_type = F.max(F.when(F.col("vessel_type") != "", F.struct(*tracks.order, "vessel_type")))["vessel_type"]
     return (
         tracks.with_neighbours("sog", "cog")
         .rows.groupBy(*tracks.keys)
         .agg(
             F.count("*").alias("n_fixes"),
-            category_of(last_type).alias("label"),
+            category_of(latest_text(F.col("vessel_type"))).alias("label"),
             F.array(*[F.coalesce(feature, F.lit(_UNKNOWN)) for feature in features]).alias("features"),
         )
     )

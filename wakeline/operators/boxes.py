@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import is_on_earth
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import lookup
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
@@ -60,22 +60,24 @@ def _cell_id(grid: Column, column: Column, row: Column) -> Column:
     return (column * 10_000 + row) * len(_GRIDS) + grid
 
 
-def match_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per row and valid box that holds its ``lon`` and ``lat``, with the ``box_id`` and bounds.
-
-    Boxes are filed under the cells that they cover, so this is a hash join on cells and never compares a row with
-    a distant box. Several grid sizes keep the cells per box few, from a berth to the whole world.
-    """
+def _covered_cells(boxes: DataFrame) -> DataFrame:
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
     grid = sum((extent > size * _CELLS_ACROSS).cast("int") for size in _GRIDS[:-1])
-    size = F.get(F.lit(list(_GRIDS)), "grid")
-    cells = boxes.where(is_valid_box()).withColumn("grid", grid)
+    cells, size = boxes.where(is_valid_box()).withColumn("grid", grid), F.get(F.lit(list(_GRIDS)), "grid")
     for axis in ("lon", "lat"):
         covered = F.sequence(F.floor(F.col(f"min_{axis}") / size), F.floor(F.col(f"max_{axis}") / size))
         cells = cells.withColumn(f"{axis}_cell", F.explode(covered))
-    cells = cells.select(_cell_id(F.col("grid"), F.col("lon_cell"), F.col("lat_cell")).alias("_cell"), "box_id", *BOUNDS)
+    return cells.select(_cell_id(*map(F.col, ("grid", "lon_cell", "lat_cell"))).alias("_cell"), "box_id", *BOUNDS)
+
 
+def match_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One row per row and valid box that holds its ``lon`` and ``lat``, with the ``box_id`` and bounds.
+
+    Boxes are filed under the cells that they cover, so this is a hash join on cells and never compares a row with
+    a distant box. Several grid sizes keep the cells per box few, from a berth to the whole world.
+    """
     lon, lat = F.col("lon"), F.col("lat")
     own_cells = [_cell_id(F.lit(grid), F.floor(lon / size), F.floor(lat / size)) for grid, size in enumerate(_GRIDS)]
     probes = rows.where(is_on_earth(lon, lat)).withColumn("_cell", F.explode(F.array(*own_cells)))
-    return probes.join(broadcast_if_small(cells), "_cell").where(bounds_hold(F.struct(lon, lat))).drop("_cell")
+    candidates = lookup(probes, _covered_cells(boxes), ["_cell"], "inner")
+    return candidates.where(bounds_hold(F.struct(lon, lat))).drop("_cell")

@@ -46,7 +46,8 @@ def wanted_archives(pages: DataFrame, first_year: int, last_year: int) -> DataFr
 def pending_archives(wanted: DataFrame, listing: DataFrame) -> DataFrame:
     """The wanted archives that have no non-empty copy at the top of their feed's download directory."""
     held = listing.where((F.col("folder") == "") & (F.col("size_bytes") > 0))
-    return wanted.join(held.select("feed_id", F.col("file_name").alias("target")), ["feed_id", "target"], "left_anti")
+    held = held.select("feed_id", F.col("file_name").alias("target")).distinct()
+    return wanted.join(held, held.columns, "left_anti")
 
 
 def route_archives(listing: DataFrame) -> DataFrame:
@@ -67,7 +68,10 @@ def reconcile(pages: DataFrame, listing: DataFrame) -> DataFrame:
     copies = listing.select("feed_id", "file_name", F.lit(False).alias("is_link"), "size_bytes")
     n_copies, largest = F.count_if(~F.col("is_link")), F.max("size_bytes")
     status = (
-        F.when(~F.bool_or("is_link"), "unlisted").when(n_copies == 0, "missing").when(largest > 0, "held").otherwise("empty")
+        F.when(~F.bool_or("is_link"), "unlisted")
+        .when(n_copies == 0, "missing")
+        .when(largest > 0, "held")
+        .otherwise("empty")
     )
     return (
         published.unionByName(copies, allowMissingColumns=True)

@@ -15,7 +15,6 @@ from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, simplificatio
 from wakeline.operators.long_tracks.points import as_points, number_long_tracks
 from wakeline.operators.long_tracks.wavefront import coupling_costs
 from wakeline.operators.sequences import LONG_GROUP, SLICE, Sequences
-from wakeline.operators.tracks import ordered_fix
 from wakeline.session import checkpoint, materialize
 
 # The cost of one slice from its places, their keep flags, the measure, and any further values of its first row.
@@ -103,7 +102,7 @@ def _handovers(flagged: Sequences) -> DataFrame:
 
     Between two kept fixes, slices start at the earlier one until a slice starts nearer to the later one.
     """
-    fix = ordered_fix(flagged)
+    fix = F.struct(*flagged.order, "lon", "lat")
     kept = F.when(F.col("keep"), fix)
     slices = Window.partitionBy(LONG_GROUP).orderBy(SLICE)
     backwards = Window.partitionBy(LONG_GROUP).orderBy(F.desc(SLICE))

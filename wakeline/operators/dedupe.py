@@ -29,7 +29,8 @@ def distinct_lines(lines: DataFrame, scope: Sequence[str], order: Sequence[str])
     Lines are compared as text, never by a hash alone. All blank lines count as one, marked ``is_blank``.
     """
     # Most lines have no padding, so they cross the shuffle once, as their own key.
-    keyed = with_computed(lines, _stripped=strip("line_text")).withColumn("line_text", F.nullif("line_text", "_stripped"))
+    keyed = with_computed(lines, _stripped=strip("line_text"))
+    keyed = keyed.withColumn("line_text", F.nullif("line_text", "_stripped"))
     firsts = first_rows(keyed, [*scope, "_stripped"], order, count_as="n_copies")
     restored = {"line_text": F.coalesce("line_text", "_stripped"), "is_blank": F.col("_stripped") == ""}
     return firsts.withColumns(restored).drop("_stripped")

@@ -1,11 +1,17 @@
-"""Vessels that came near each other: a self-join on minute and grid cell."""
+"""Vessels that came near each other: a self-join on minute and grid cell.
+
+The grid has bands of latitude, each cut into sectors. Cells are at least twice the search radius high and wide;
+sectors wrap at the antimeridian and get fewer towards the poles. A vessel looks only for those north of it, in the
+at most four cells that its circle overlaps there, so every pair is met once. Crowded cells are salted.
+"""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import EARTH_RADIUS_KM, great_circle_km
+from wakeline.frames import with_computed
+from wakeline.functions.geometry import KM_PER_DEGREE, great_circle_km
 from wakeline.functions.times import floor_time
 from wakeline.operators.dedupe import first_rows
 from wakeline.operators.joins import salted_join
@@ -15,27 +21,8 @@ from wakeline.session import materialize
 
 _SLOT = ["minute", "band", "sector"]
 _VESSELS_PER_TASK = 256
-
-
-class _Grid:
-    """Bands of latitude, each cut into sectors that are at least twice the search radius wide.
-
-    Sectors wrap at the antimeridian and get fewer towards the poles, so a circle overlaps at most four cells.
-    """
-
-    def __init__(self, radius_m: float):
-        self.reach = math.degrees(radius_m / 1000 / EARTH_RADIUS_KM) * 1.001
-
-    def band(self, side: int = 0) -> Column:
-        return F.floor((F.col("lat") + side * self.reach) / (2.01 * self.reach))
-
-    def sector(self, side: int = 0) -> Column:
-        """The sector of the row's ``band`` that holds its place, or the west (-1) or east (1) end of its circle."""
-        most_polar = (F.abs(F.col("band") + 0.5) + 1) * (2.01 * self.reach)
-        sine = math.sin(math.radians(self.reach)) / F.cos(F.radians(F.least(most_polar, F.lit(90.0))))
-        lon_reach = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
-        sectors = F.greatest(F.floor(360 / (2.01 * lon_reach)), F.lit(1))
-        return F.pmod(F.floor((F.col("lon") + side * lon_reach) / 360 * sectors), sectors)
+# Circles and cells are a little larger than needed, so that rounding cannot lose a pair.
+_MARGIN = 1.001
 
 
 def find_encounters(fixes: DataFrame, radius_m: float = 500.0) -> DataFrame:
@@ -43,21 +30,47 @@ def find_encounters(fixes: DataFrame, radius_m: float = 500.0) -> DataFrame:
     moving = fixes.where(is_moving()).select(*FIX_COLUMNS, floor_time("base_date_time", 60).alias("minute"))
     sightings = materialize(first_rows(moving, ["mmsi", "minute"], TRACK_ORDER).select("mmsi", "minute", "lon", "lat"))
 
-    grid, vessel = _Grid(radius_m), F.struct("mmsi", "lon", "lat")
-    homes = sightings.withColumn("band", grid.band()).withColumn("sector", grid.sector())
-    surroundings = sightings
-    for name, index in (("band", grid.band), ("sector", grid.sector)):
-        surroundings = surroundings.withColumn(name, F.explode(F.array_distinct(F.array(index(-1), index(1)))))
-
+    reach, vessel = radius_m / 1000 / KM_PER_DEGREE * _MARGIN, F.struct("lat", "mmsi", "lon")
+    homes = _in_own_cell(sightings, reach).select(*_SLOT, vessel.alias("north"))
+    lookouts = _in_reached_cells(sightings, reach).select(*_SLOT, vessel.alias("south"))
     loads = homes.groupBy(_SLOT).agg(F.ceil(F.count("*") / _VESSELS_PER_TASK).alias("tasks"))
-    neighbours = salted_join(
-        homes.select(*_SLOT, vessel.alias("a")), surroundings.select(*_SLOT, vessel.alias("b")), _SLOT, loads, "inner"
-    )
-    metres = great_circle_km(F.col("a"), F.col("b")) * 1000
-    meetings = neighbours.where((F.col("a.mmsi") < F.col("b.mmsi")) & (metres <= radius_m))
-    return meetings.groupBy(F.col("a.mmsi").alias("mmsi_a"), F.col("b.mmsi").alias("mmsi_b")).agg(
+    neighbours = salted_join(homes, lookouts, _SLOT, loads, "inner")
+
+    metres = great_circle_km(F.col("north"), F.col("south")) * 1000
+    meetings = neighbours.where((F.col("south") < F.col("north")) & (metres <= radius_m))
+    pair = "north.mmsi", "south.mmsi"
+    return meetings.groupBy(F.least(*pair).alias("mmsi_a"), F.greatest(*pair).alias("mmsi_b")).agg(
         F.count("*").alias("n_minutes"),
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),
         F.min(metres).alias("min_distance_m"),
     )
+
+
+def _in_own_cell(sightings: DataFrame, reach: float) -> DataFrame:
+    banded = _with_band_widths(sightings.withColumn("band", _band(F.col("lat"), reach)), reach)
+    return banded.withColumn("sector", F.pmod(_sector(F.col("lon")), F.col("sectors")))
+
+
+def _in_reached_cells(sightings: DataFrame, reach: float) -> DataFrame:
+    bands = F.sequence(_band(F.col("lat"), reach), _band(F.col("lat") + reach, reach))
+    banded = _with_band_widths(sightings.withColumn("band", F.explode(bands)), reach)
+    west, east = (_sector(F.col("lon") + side * F.col("lon_reach")) for side in (-1, 1))
+    reached = banded.withColumn("sector", F.explode(F.sequence(west, F.least(east, west + F.col("sectors") - 1))))
+    return reached.withColumn("sector", F.pmod("sector", "sectors"))
+
+
+def _band(lat: Column, reach: float) -> Column:
+    return F.floor(lat / (2 * reach))
+
+
+def _with_band_widths(rows: DataFrame, reach: float) -> DataFrame:
+    """Add the most degrees of longitude that a circle reaching into the row's band can span, and its sectors."""
+    most_polar = F.least((F.abs(F.col("band") + 0.5) + 1) * (2 * reach), F.lit(90.0))
+    sine = math.sin(math.radians(reach)) / F.cos(F.radians(most_polar))
+    widened = with_computed(rows, lon_reach=F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0))
+    return widened.withColumn("sectors", F.floor(180 / F.col("lon_reach")))
+
+
+def _sector(lon: Column) -> Column:
+    return F.floor(lon / 360 * F.col("sectors"))

@@ -62,14 +62,14 @@ def _any_null(columns: Sequence[str]) -> Column:
     return F.greatest(F.lit(False), *[F.isnull(column) for column in columns])
 
 
-def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key onto facts in which a few keys may dominate.
+def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with few rows per key onto facts in which a few keys may dominate.
 
     Small details are broadcast. Otherwise a sample finds the keys to salt; it affects only the layout.
     """
     keys = list(keys)
     if fits_broadcast(details):
-        return facts.join(F.broadcast(details), keys, "left")
+        return facts.join(F.broadcast(details), keys, how)
     sample = facts.select(keys).sample(min(1.0, _SAMPLES_PER_TASK / SLICE_ROWS.of(facts.sparkSession)), seed=0)
     loads = sample.groupBy(keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("tasks"))
-    return salted_join(facts, details, keys, loads, "left")
+    return salted_join(facts, details, keys, loads, how)

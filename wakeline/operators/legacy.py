@@ -45,8 +45,8 @@ def layers_to_positions(broadcasts: DataFrame, vessels: DataFrame, voyages: Data
     """Each broadcast with a vessel and time as a position, with details from its geodatabase's first matching rows."""
     vessel_key, voyage_key = ["gdb_name", "mmsi"], ["gdb_name", "voyage_id"]
     vessels = first_rows(vessels.select(*vessel_key, "vessel_row_id", *_VESSEL_DETAILS), vessel_key, ["vessel_row_id"])
-    voyages = first_rows(voyages.select(*voyage_key, "voyage_row_id", "cargo", "draft_m"), voyage_key, ["voyage_row_id"])
-    voyages = voyages.withColumn("draft_m", _one_decimal(F.col("draft_m")))
+    voyages = voyages.select(*voyage_key, "voyage_row_id", "cargo", _one_decimal(F.col("draft_m")).alias("draft_m"))
+    voyages = first_rows(voyages, voyage_key, ["voyage_row_id"])
 
     located = flatten_points(reports(broadcasts)).withColumnsRenamed({"x": "lon", "y": "lat"})
     detailed = lookup(lookup(located, vessels, vessel_key), voyages, voyage_key)

@@ -1,5 +1,7 @@
 """What vessels did: spikes, trips, stops, silences, visits and passages, found along their tracks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wakeline.functions.geometry import KM_PER_NAUTICAL_MILE, great_circle_km, i
 from wakeline.functions.times import seconds_between
 from wakeline.operators.boxes import bounds_hold, match_boxes
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.tracks import FIX_COLUMNS, TRACK_ORDER, this_fix, tracks_of, with_adjacent_fixes
+from wakeline.operators.tracks import FIX_COLUMNS, TRACK_ORDER, VESSEL, this_fix, tracks_of, with_adjacent_fixes
 from wakeline.session import materialize
 
 MAX_GAP_SECONDS = 1800
@@ -133,10 +135,10 @@ def find_stops(tracks: Sequences, min_seconds: int = 1200, max_gap: int = MAX_GA
     return runs.where(F.col("duration_s") >= min_seconds).drop("run_no")
 
 
-def find_silences(linked: DataFrame, longer_than: int = 3600) -> DataFrame:
-    """One row per fix whose ``following`` fix comes more than ``longer_than`` seconds later."""
+def find_silences(linked: DataFrame, longer_than: int = 3600, columns: Sequence[str] = VESSEL) -> DataFrame:
+    """One row, with these columns, per fix whose ``following`` fix comes more than ``longer_than`` seconds later."""
     return linked.where(seconds_until_following() > longer_than).select(
-        "mmsi",
+        *columns,
         F.col("base_date_time").alias("silent_from"),
         F.col("following.base_date_time").alias("silent_to"),
         seconds_until_following().alias("duration_s"),

@@ -18,11 +18,12 @@ TOTAL = "total"
 
 def with_total(report: DataFrame, key: str) -> DataFrame:
     """Add a row 'total' that sums all other columns, with zeros for an empty report, in one pass."""
-    own, total = F.struct(F.col(key), F.lit(False).alias("_is_total")), F.struct(F.lit(TOTAL).alias(key), F.lit(True).alias("_is_total"))
-    counters = [column for column in report.columns if column != key]
+    # The flag keeps the total apart from a row whose key happens to be 'total'.
+    twice = report.withColumn("_is_total", F.explode(F.lit([False, True])))
+    twice = twice.withColumn(key, F.when(F.col("_is_total"), TOTAL).otherwise(F.col(key)))
     seed = local_table(report.sparkSession, [(TOTAL, True)], f"{key} string, _is_total boolean")
-    twice = report.select(F.inline(F.array(own, total)), *counters).unionByName(seed, allowMissingColumns=True)
-    return twice.groupBy(key, "_is_total").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counters]).drop("_is_total")
+    sums = [F.zeroifnull(F.sum(column)).alias(column) for column in report.columns if column != key]
+    return twice.unionByName(seed, allowMissingColumns=True).groupBy(key, "_is_total").agg(*sums).drop("_is_total")
 
 
 def position_totals() -> list[Column]:
@@ -52,7 +53,9 @@ def filter_rollup(report: DataFrame, months: Sequence[str], present: DataFrame)
     """
     requested = local_table(report.sparkSession, [(month,) for month in months], "yyyymm string")
     per_month = report.groupBy("yyyymm").agg(
-        F.count("*").alias("n_files"), F.count_if("has_output").alias("n_outputs"), F.sum("rows_kept").alias("rows_kept")
+        F.count("*").alias("n_files"),
+        F.count_if("has_output").alias("n_outputs"),
+        F.sum("rows_kept").alias("rows_kept"),
     )
     totals = with_total(requested.join(per_month, "yyyymm", "left"), "yyyymm")
     found = present.select("yyyymm", F.lit(True).alias("is_found")).distinct()

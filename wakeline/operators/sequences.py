@@ -6,7 +6,7 @@ passes what a slice needs from the others (their edge rows, counts or extremes)
 Results equal those of the plain window, and when no group is long the plan *is* the plain window.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -112,7 +112,7 @@ class Sequences:
     def with_running_sums(self, **values: Column) -> Self:
         """Add the sum of each non-null value from the group's first row through the current one."""
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = _before(self._across_slices)
         return self._windowed(
             {name: F.sum(value).over(so_far) for name, value in values.items()},
             {name: F.sum(F.sum(value)).over(earlier) for name, value in values.items()},
@@ -124,18 +124,27 @@ class Sequences:
         return self.with_running_sums(**{name: F.lit(1)})
 
     def with_max_before(self, **values: Column) -> Self:
-        """Add the greatest of each value over the earlier rows of the group.
-
-        For a struct that starts with the order columns, that is the nearest earlier row where it is not null.
-        """
-        return self._extreme_so_far(values, F.max, F.greatest, self._in_slice, self._across_slices)
+        """Add the greatest of each value over the earlier rows of the group."""
+        in_slice, across = (_before(window) for window in (self._in_slice, self._across_slices))
+        return self._windowed(
+            {name: F.max(value).over(in_slice) for name, value in values.items()},
+            {name: F.max(F.max(value)).over(across) for name, value in values.items()},
+            F.greatest,
+        )
 
-    def with_min_after(self, **values: Column) -> Self:
-        """Add the least of each value over the later rows of the group."""
-        # Walking backwards keeps the frame growing; Spark recomputes a shrinking frame for every row.
-        backwards = Window.partitionBy(*self.slice_keys).orderBy(*map(F.desc, self.order))
-        slices_backwards = Window.partitionBy(LONG_GROUP).orderBy(F.desc(SLICE))
-        return self._extreme_so_far(values, F.min, F.least, backwards, slices_backwards)
+    def with_nearest(self, before: Mapping[str, Column], after: Mapping[str, Column] | None = None) -> Self:
+        """Add each value as it is in the nearest earlier, or later, row of the group where it is not null."""
+        # Walking the slices backwards keeps the frame growing; Spark recomputes a shrinking frame for every row.
+        backwards = Window.partitionBy(LONG_GROUP).orderBy(F.desc(SLICE))
+        sides = [("lag", F.max, self._across_slices, before), ("lead", F.min, backwards, after or {})]
+        local, carried = {}, {}
+        for shift, nearest, across, values in sides:
+            for name, value in values.items():
+                skipping_nulls = F.call_function(shift, value, F.lit(1), F.lit(None), F.lit(True))
+                placed = F.when(value.isNotNull(), F.struct(*self.order, value.alias("value")))
+                local[name] = skipping_nulls.over(self._in_slice)
+                carried[name] = nearest(nearest(placed)).over(_before(across))["value"]
+        return self._windowed(local, carried, F.coalesce)
 
     def with_slice_values(self, per_slice: DataFrame) -> Self:
         """Add the columns of a table that has at most one row per slice of the long groups."""
@@ -175,16 +184,6 @@ class Sequences:
     def _record(self, columns: Sequence[str]) -> Column:
         return F.struct(*dict.fromkeys([*self.order, *columns]))
 
-    def _extreme_so_far(
-        self, values: dict[str, Column], extreme: Callable, merge: Callable, in_slice: WindowSpec, across: WindowSpec
-    ) -> Self:
-        in_slice, across = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (in_slice, across))
-        return self._windowed(
-            {name: extreme(value).over(in_slice) for name, value in values.items()},
-            {name: extreme(extreme(value)).over(across) for name, value in values.items()},
-            merge,
-        )
-
     def _windowed(self, local: dict[str, Column], carried: dict[str, Column], merge: Callable) -> Self:
         """Add ``merge(local, carried)`` per name: a window within the slice and a window over slice aggregates."""
         windowed = self.transform(lambda rows: rows.withColumns(local))
@@ -199,6 +198,10 @@ class Sequences:
         return replace(windowed, rows=merged.drop(*carries.values()))
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _choose_cuts(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int
 ) -> tuple[pa.Table | None, int]:

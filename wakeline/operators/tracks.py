@@ -46,11 +46,6 @@ def this_fix() -> Column:
     return F.struct("base_date_time", "lon", "lat")
 
 
-def ordered_fix(tracks: Sequences) -> Column:
-    """:func:`this_fix`, led by the order columns so that fixes compare in track order."""
-    return F.struct(*dict.fromkeys([*tracks.order, "base_date_time", "lon", "lat"]))
-
-
 def with_adjacent_fixes(tracks: Sequences, *columns: str) -> Sequences:
     """Add the ``previous`` and the ``following`` fix, with any further columns."""
     return tracks.with_neighbours("base_date_time", "lon", "lat", *columns)

@@ -68,10 +68,11 @@ def vessel_sketches(fixes: DataFrame, cells_per_degree: int) -> DataFrame:
 def estimate_vessels(sketches: DataFrame) -> DataFrame:
     """Distinct vessels per cell for each month and for 'all', from the sketches alone."""
     period = F.explode(F.array("report_month", F.lit("all")))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("report_month", period)
         .groupBy(*CELL, "report_month")
-        .agg(F.sum("n_fixes").alias("n_fixes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels_estimate"))
+        .agg(F.sum("n_fixes").alias("n_fixes"), estimate.alias("vessels_estimate"))
     )
 
 

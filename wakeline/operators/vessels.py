@@ -1,6 +1,6 @@
 """Who the vessels are, by the details that they broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import nan_to_null
@@ -10,12 +10,14 @@ IDENTITY_COLUMNS = ("vessel_name", "imo", "call_sign")
 STATIC_COLUMNS = (*IDENTITY_COLUMNS, "vessel_type", "length_m", "width_m", "transceiver_class")
 
 
+def latest_text(text: Column) -> Column:
+    """An aggregate: the text of the latest report in which it is neither null nor empty."""
+    return F.max(F.when(text != "", F.struct(*TRACK_ORDER, text.alias("text"))))["text"]
+
+
 def registry(positions: DataFrame) -> DataFrame:
     """One row per vessel, with the latest non-empty value of each static detail and when the vessel was seen."""
-    latest = [
-        F.max(F.when(F.trim(column) != "", F.struct(*TRACK_ORDER, F.trim(column).alias("value"))))["value"].alias(column)
-        for column in STATIC_COLUMNS
-    ]
+    latest = [latest_text(F.trim(column)).alias(column) for column in STATIC_COLUMNS]
     return (
         reports(positions)
         .groupBy("mmsi")
@@ -31,12 +33,14 @@ def registry(positions: DataFrame) -> DataFrame:
 def identity_history(positions: DataFrame) -> DataFrame:
     """One row per period in which a vessel kept its name, IMO number and call sign. Nameless reports are ignored."""
     identity = F.struct(*[F.trim(F.coalesce(column, F.lit(""))).alias(column) for column in IDENTITY_COLUMNS])
-    named = reports(positions).where(F.trim("vessel_name") != "").select("mmsi", *TRACK_ORDER, identity.alias("identity"))
+    named = reports(positions).where(F.trim("vessel_name") != "").withColumn("identity", identity)
     is_new = ~F.equal_null("previous.identity", "identity")
     versions = tracks_of(named).with_neighbours("identity").with_running_sums(version_no=is_new.cast("int"))
     superseded_at = F.when(F.col("following.identity") != F.col("identity"), F.col("following.base_date_time"))
     return versions.rows.groupBy("mmsi", "version_no", *[f"identity.{column}" for column in IDENTITY_COLUMNS]).agg(
-        F.min("base_date_time").alias("valid_from"), F.max(superseded_at).alias("valid_to"), F.count("*").alias("n_reports")
+        F.min("base_date_time").alias("valid_from"),
+        F.max(superseded_at).alias("valid_to"),
+        F.count("*").alias("n_reports"),
     )
 
 

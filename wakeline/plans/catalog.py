@@ -30,7 +30,8 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARCHIVE_MANIFEST_SQL = f"""
-    SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY anchor_no)::INT AS link_no, feed_id, href, url, target
+    SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY anchor_no)::INT AS link_no,
+        feed_id, href, url, target
     FROM ({_LINKS_SQL})
 """
 
@@ -69,7 +70,8 @@ ORGANIZE_ARCHIVES_SQL = r"""
 
 def reconcile_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the download directories against the index pages: held, empty, missing or never published."""
-    return catalog.reconcile(read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "download_listing"))
+    pages, listing = (read_table(spark, data_dir, name) for name in ("index_pages", "download_listing"))
+    return catalog.reconcile(pages, listing)
 
 
 RECONCILE_DOWNLOADS_SQL = f"""

@@ -24,7 +24,8 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finite_tracks(spark: SparkSession, data_dir: str, *columns: str, keys: Sequence[str] = VESSEL) -> Sequences:
     """Tracks of all fixes, out-of-range ones too, with any further columns."""
-    return tracks_of(fixes(read_positions(spark, data_dir)).select(*dict.fromkeys([*FIX_COLUMNS, *keys, *columns])), keys)
+    rows = fixes(read_positions(spark, data_dir))
+    return tracks_of(rows.select(*dict.fromkeys([*FIX_COLUMNS, *keys, *columns])), keys)
 
 
 def valid_tracks(spark: SparkSession, data_dir: str, *columns: str, keys: Sequence[str] = VESSEL) -> Sequences:

@@ -8,7 +8,8 @@ from wakeline.models.next_position import forecast_positions
 from wakeline.models.routes import find_routes, trip_shapes
 from wakeline.models.unusual import score_trips
 from wakeline.models.vessel_type import classify_vessels
-from wakeline.plans.common import valid_tracks
+from wakeline.operators.tracks import valid_fixes
+from wakeline.plans.common import read_positions, valid_tracks
 
 TEST_PERIOD_START = datetime(2023, 2, 20, tzinfo=UTC)
 
@@ -20,7 +21,7 @@ def classify_vessel_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_next_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each moving vessel will be 10 to 15 minutes later, from 20 February 2023 on, learned from earlier days."""
-    return forecast_positions(valid_tracks(spark, data_dir, "sog", "cog"), TEST_PERIOD_START).predictions
+    return forecast_positions(valid_fixes(read_positions(spark, data_dir)), TEST_PERIOD_START).predictions
 
 
 def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:

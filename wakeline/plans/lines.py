@@ -34,7 +34,8 @@ FILTER_ROLLUP_SQL = f"""
             try_cast(trim(fields[list_position(names, 'LAT')], '"{WHITE_SPACE}') AS DOUBLE) AS lat
         FROM ({_LINES_SQL})
     ), files AS (
-        SELECT source_file, count(*) FILTER (is_data AND is_record AND {IN_STUDY_BOX_SQL}) AS kept FROM located GROUP BY ALL
+        SELECT source_file, count(*) FILTER (is_data AND is_record AND {IN_STUDY_BOX_SQL}) AS kept
+        FROM located GROUP BY ALL
     ), months AS (
         SELECT yyyymm, NOT EXISTS (FROM csv_lines WHERE source_file ^@ (yyyymm || '/')) AS is_missing,
             count(kept) AS n_files, count(*) FILTER (kept > 0) AS n_outputs, coalesce(sum(kept), 0)::BIGINT AS rows_kept

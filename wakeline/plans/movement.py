@@ -196,4 +196,5 @@ ANCHORAGE_CLUSTERS_SQL = f"""
 
 def approx_vessel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vessels per cell of 0.1 degrees, by month and overall, estimated from stored sketches."""
-    return traffic.estimate_vessels(store_vessel_sketches(read_positions(spark, data_dir), work_path(spark, "sketches")))
+    sketches = store_vessel_sketches(read_positions(spark, data_dir), work_path(spark, "sketches"))
+    return traffic.estimate_vessels(sketches)

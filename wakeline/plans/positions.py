@@ -51,7 +51,8 @@ def filter_many_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILTER_MANY_BOXES_SQL = f"""
     SELECT box_id, coalesce({IS_VALID_BOX_SQL}, false) AS is_valid, count(report_id) AS n_rows, {_TOTALS_SQL}
-    FROM area_boxes LEFT JOIN (SELECT box_id, p.* FROM area_boxes JOIN ais_positions p ON {BOX_HOLDS_SQL}) USING (box_id)
+    FROM area_boxes
+    LEFT JOIN (SELECT box_id, p.* FROM area_boxes JOIN ais_positions p ON {BOX_HOLDS_SQL}) USING (box_id)
     GROUP BY ALL
 """
 
@@ -69,7 +70,10 @@ POSITION_QUALITY_PROFILE_SQL = """
         count(*) - count(*) FILTER (sog BETWEEN 0 AND 102.2e0) AS no_speed,
         count(*) - count(*) FILTER (trim(vessel_name, ' ') <> '') AS no_name,
         count(*) FILTER (mmsi IS NOT NULL AND latest > base_date_time) AS out_of_order
-    FROM (SELECT *, max(base_date_time) OVER (PARTITION BY source_file, mmsi ORDER BY report_id) AS latest FROM ais_positions)
+    FROM (
+        SELECT *, max(base_date_time) OVER (PARTITION BY source_file, mmsi ORDER BY report_id) AS latest
+        FROM ais_positions
+    )
     GROUP BY source_file
 """
 

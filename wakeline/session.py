@@ -46,6 +46,11 @@ def qualified(spark: SparkSession, location: Location) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, since they take some characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext

@@ -5,15 +5,14 @@ which replaces a partition only after the whole write has succeeded and touches
 a partition that gets no new rows are set aside under ``_retired``, not deleted.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline import storage
-from wakeline.session import Location, qualified
+from wakeline.session import Location, literal_path, qualified
 
 _PENDING = "_pending.json"
 
@@ -30,8 +29,9 @@ class Table:
     def read(self, values: Iterable | None = None) -> DataFrame:
         """The rows now stored, optionally only those with given values of the first partition column."""
         storage.make_folder(self.path)
-        rows = self.spark.read.format(self.file_format).options(**self.options).schema(self.schema).load(self.path)
-        return rows if values is None else rows.where(F.col(self.partition_by[0]).isin(list(values)))
+        folders = [literal_path(f"{self.path}/{folder}") for folder in self._folders(values)]
+        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.path)
+        return reader.schema(self.schema).load(folders)
 
     def stored_values(self) -> dict[str, str]:
         """The values of the first partition column that have a folder, with its name."""
@@ -44,22 +44,20 @@ class Table:
         writer = rows.write.format(self.file_format).options(**self.options, partitionOverwriteMode="dynamic")
         writer.partitionBy(*self.partition_by).mode("overwrite").save(self.path)
 
-    def replace(self, rows: DataFrame, values: Iterable | None = None) -> None:
+    def replace(self, rows: DataFrame, values: Collection | None = None) -> None:
         """Make the rows the whole content of the table, or of the given values of its first partition column."""
-        scope = None if values is None else set(map(str, values))
-        earlier = self._files(scope)
+        earlier = self._files(values)
         self.put(rows)
         if earlier:
-            storage.retire(self.path, earlier & self._files(scope))
+            storage.retire(self.path, earlier & self._files(values))
 
-    def update(self, values: Iterable, change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, values: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by a function of their present rows, safely across a stop.
 
         The new rows are first stored whole in a draft, which a marker names until they are in place. An update that
         finds the marker of a stopped one completes that first, so it never starts from a half-replaced table.
         """
         self._publish_pending()
-        values = list(values)
         if not values:
             return
         draft = storage.OwnFolder(self.path, "_draft")
@@ -80,11 +78,14 @@ class Table:
             self.replace(clustered(rows, *self.partition_by), pending["values"])
             storage.write_json(marker, None)
 
-    def _files(self, scope: set[str] | None) -> set[str]:
+    def _folders(self, values: Iterable | None) -> list[str]:
+        stored = self.stored_values()
+        return [stored[value] for value in sorted(stored if values is None else stored.keys() & map(str, values))]
+
+    def _files(self, values: Iterable | None) -> set[str]:
         return {
             f"{folder}/{entry.name}"
-            for value, folder in self.stored_values().items()
-            if scope is None or value in scope
+            for folder in self._folders(values)
             for entry in storage.list_folder(f"{self.path}/{folder}", recursive=True)
             if entry.is_file
         }

@@ -46,13 +46,13 @@ def retire_files(files: DataFrame, destination: Location) -> None:
         for_each_row(spread(files.select("name"), "name"), lambda file: storage.retire(root, [file["name"]]))
 
 
-def _replace_file(root: str, name: str, chunks: Iterable[bytes]) -> None:
+def _replace_file(root: str, name: str, chunks: Iterable[bytes], draft: str) -> None:
     # Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content.
     folder, slash, base_name = name.rpartition("/")
     storage.retire(root, [f"{folder}{slash}.{base_name}.crc"])
     if storage.is_folder(f"{root}/{name}"):
         storage.retire(root, [name])
-    storage.write_file(f"{root}/{name}", chunks)
+    storage.write_file(f"{root}/{name}", chunks, draft)
 
 
 def _write_slices(contents: Sequences, root: str, draft: str) -> DataFrame:
@@ -65,7 +65,7 @@ def _write_slices(contents: Sequences, root: str, draft: str) -> DataFrame:
             name, group, number = (table[column][start].as_py() for column in ("name", LONG_GROUP, SLICE))
             content = ["\n".join(table["line_text"][start:end].to_numpy()).encode(), b"\n"]
             if group is None:
-                _replace_file(root, name, content)
+                _replace_file(root, name, content, draft)
             else:
                 path = f"{draft}/pieces/{group}/{number}"
                 pieces.append((name, number, path, storage.write_file(path, content)))
@@ -89,9 +89,9 @@ def _join_pieces(pieces: DataFrame, files: DataFrame, root: str, draft: str) ->
         header = [f"{part['header']}\n".encode()] if part["part_no"] else []
         content = chain(header, *map(storage.read_chunks, part["pieces"]))
         if part["is_whole"]:
-            _replace_file(root, part["name"], content)
+            _replace_file(root, part["name"], content, draft)
         else:
-            storage.write_file(f"{draft}/folders/{part['name']}/part-{part['part_no']:08d}-lines.csv", content)
+            storage.write_file(f"{draft}/folders/{part['name']}/part-{part['part_no']:08d}-lines.csv", content, draft)
 
     for_each_row(spread(parts, "name", "part_no"), join)
     for (name,) in parts.where(~F.col("is_whole") & (F.col("part_no") == 0)).select("name").toLocalIterator():

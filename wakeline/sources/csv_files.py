@@ -22,7 +22,7 @@ from wakeline.operators.dedupe import first_rows
 from wakeline.operators.joins import join_table, lookup
 from wakeline.operators.records import header_layout
 from wakeline.problems import log
-from wakeline.session import Location, checkpoint, qualified
+from wakeline.session import Location, checkpoint, literal_path, qualified
 from wakeline.settings import SLICE_ROWS
 from wakeline.sources.lines import first_line
 
@@ -179,7 +179,7 @@ def _count_splits(text: DataFrame) -> tuple[dict[str, int], list[_Split]]:
 
 
 def _scan_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    literal_paths = list(map(literal_path, paths))
     if not literal_paths:
         return local_table(spark, [], "uri string, start bigint, row_id bigint, value string")
     # Both scans must cut the files alike, even if executors come or go between them.

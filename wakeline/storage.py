@@ -78,15 +78,16 @@ def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
         yield from chunks_of(stream, size)
 
 
-def write_file(uri: str, chunks: Iterable[bytes]) -> int:
+def write_file(uri: str, chunks: Iterable[bytes], drafts: str | None = None) -> int:
     """Write a file under a private name, give it its real name once complete, and return its size.
 
-    Readers see the earlier file or the new one, never a part, and repeated task attempts do not collide.
+    Readers see the earlier file or the new one, never a part, and repeated task attempts do not collide. Jobs name
+    a folder of their own for ``drafts``, so that what a lost executor leaves half-written goes with that folder.
     """
     system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{_locate(drafts)[1] if drafts else folder}/.draft-{uuid.uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None) as stream:
             size = sum(stream.write(chunk) for chunk in chunks)

@@ -1,5 +1,6 @@
 """Streams of arriving CSV files and archives."""
 
+from abc import ABC, abstractmethod
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from wakeline.functions.names import CSV_SUFFIX, has_suffix
 from wakeline.functions.text import strip
 from wakeline.operators import records
 from wakeline.operators.boxes import Box
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.tracks import is_report
 from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
 from wakeline.session import Location, materialize, qualified
@@ -21,12 +23,13 @@ from wakeline.streaming.runner import Pace, file_reader, start
 NOTICE_SCHEMA = "archive_id bigint, file_name string, path string"
 
 
-class _MonthFolderWatch:
+class _MonthFolderWatch(ABC):
     """Takes up the CSV files that appear, whole, in the month folders of a tree."""
 
     def __init__(self, spark: SparkSession, home: Location, schema: str):
         self.spark, self.home = spark, qualified(spark, home)
-        self.table = Table(spark, f"{self.home}/rows", f"{schema}, yyyymm string, batch_id bigint", "yyyymm", "batch_id")
+        filed = f"{schema}, yyyymm string, batch_id bigint"
+        self.table = Table(spark, f"{self.home}/rows", filed, "yyyymm", "batch_id")
 
     def start(self, tree: Location, pace: Pace = Pace()) -> StreamingQuery:
         root = qualified(self.spark, tree)
@@ -41,8 +44,9 @@ class _MonthFolderWatch:
         scan = CsvScan(*(rows.where(F.isnotnull("yyyymm")) for rows in (scan.files, scan.lines)))
         self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
 
+    @abstractmethod
     def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
-        raise NotImplementedError
+        """The rows to append for the files of one batch."""
 
 
 class BoxLoader(_MonthFolderWatch):
@@ -73,8 +77,11 @@ class DistinctLines(_MonthFolderWatch):
 
     def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
         lines = scan.lines.select("yyyymm", strip("line_text").alias("line_text")).where(F.col("line_text") != "")
+        lines, digest = materialize(lines.distinct()), F.xxhash64("yyyymm", "line_text").alias("digest")
         seen = self.table.read(partition_values(scan.files, "yyyymm")).where(F.col("batch_id") < batch_id)
-        return lines.distinct().join(seen, lines.columns, "left_anti")
+        # Digests pick out the few stored lines worth comparing, so the months are scanned but not shuffled.
+        suspects = seen.select("*", digest).join(broadcast_if_small(lines.select(digest)), "digest", "left_semi")
+        return lines.join(suspects, lines.columns, "left_anti")
 
 
 class ArchiveLoader:
@@ -89,8 +96,8 @@ class ArchiveLoader:
 
     def __init__(self, spark: SparkSession, home: Location):
         self.spark, self.home = spark, qualified(spark, home)
-        origin = "archive_id bigint, member_no int, line_no bigint"
-        self.positions = Table(spark, f"{self.home}/positions", f"{origin}, {POSITION_SCHEMA}, batch_id bigint", "batch_id")
+        position = f"archive_id bigint, member_no int, line_no bigint, {POSITION_SCHEMA}, batch_id bigint"
+        self.positions = Table(spark, f"{self.home}/positions", position, "batch_id")
         counters = ", ".join(f"{name} bigint" for name in self._COUNTERS)
         outcome = f"archive_id bigint, status string, {counters}, error string, batch_id bigint"
         self.ledger = Table(spark, f"{self.home}/ledger", outcome, "batch_id")
@@ -122,5 +129,6 @@ class ArchiveLoader:
             F.count_if("is_position").alias("n_positions"), F.count_if(~F.col("is_position")).alias("n_rejected")
         )
         status = F.when(~is_archive, "ignored").when(F.isnull("error"), "loaded").otherwise("failed")
-        outcomes = notices.join(members, "archive_id", "left").join(counts, "archive_id", "left").fillna(0, self._COUNTERS)
-        self.ledger.put(outcomes.select("archive_id", status.alias("status"), *self._COUNTERS, "error", batch))
+        outcomes = notices.join(members, "archive_id", "left").join(counts, "archive_id", "left")
+        counters = [F.zeroifnull(name).alias(name) for name in self._COUNTERS]
+        self.ledger.put(outcomes.select("archive_id", status.alias("status"), *counters, "error", batch))

@@ -1,37 +1,18 @@
 """Live tables over a stream of position reports. Each always equals one batch run over all reports so far."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.geometry import synchronized_distance
 from wakeline.functions.times import floor_time, utc_day
 from wakeline.operators import movement, vessels
 from wakeline.operators.boxes import match_boxes
-from wakeline.operators.simplify import Simplifier, survives_time_check
-from wakeline.operators.tracks import FIX_COLUMNS, TRACK_ORDER, this_fix, tracks_of, valid_fixes, with_adjacent_fixes
+from wakeline.operators.tracks import valid_fixes
 from wakeline.session import Location, materialize, qualified
 from wakeline.sinks.tables import Table, clustered, partition_values
+from wakeline.streaming.logs import DAY, DailyLog
 from wakeline.streaming.runner import Pace, position_stream, start
 
-_DAY = "report_day"
-_FIX = "report_id bigint, mmsi bigint, base_date_time timestamp, lat double, lon double"
-_NEIGHBOUR = "struct<base_date_time: timestamp, report_id: bigint, lon: double, lat: double>"
-
-
-class _DailyLog:
-    """What each batch brought, by UTC day, from which the days that a batch touches are worked out anew."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.table = Table(spark, location, f"{schema}, {_DAY} date, batch_id bigint", _DAY, "batch_id")
-
-    def add(self, rows: DataFrame, batch_id: int) -> tuple[list, DataFrame]:
-        """Store a batch; return the days that it touches and all rows of those days."""
-        self.table.put(clustered(rows, _DAY).withColumn("batch_id", F.lit(batch_id)))
-        stored = self.table.read()
-        days = partition_values(stored.where(F.col("batch_id") == batch_id), _DAY)
-        return days, stored.where(F.col(_DAY).isin(days))
-
 
 class LatestPositions:
     """Each vessel's last known position and number of fixes.
@@ -56,9 +37,8 @@ class LatestPositions:
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed.withColumn("bucket", F.pmod(F.hash("mmsi"), self.buckets)))
-        self.table.update(
-            partition_values(changed, "bucket"), lambda stored: stored.join(changed, "mmsi", "left_anti").unionByName(changed)
-        )
+        buckets = partition_values(changed, "bucket")
+        self.table.update(buckets, lambda stored: stored.join(changed, "mmsi", "left_anti").unionByName(changed))
 
 
 class BoxTraffic:
@@ -71,106 +51,29 @@ class BoxTraffic:
         self.spark, self.home, self.boxes = spark, qualified(spark, home), boxes
         hour = "box_id bigint, hour_start timestamp"
         per_vessel = f"{hour}, mmsi bigint, n_fixes bigint, n_speeds bigint, sum_sog double"
-        self.log = _DailyLog(spark, f"{self.home}/vessel_hours", per_vessel)
-        schema = f"{hour}, n_fixes bigint, n_vessels bigint, mean_sog double, {_DAY} date"
-        self.table = Table(spark, f"{self.home}/hours", schema, _DAY)
+        self.log = DailyLog(spark, f"{self.home}/vessel_hours", per_vessel)
+        schema = f"{hour}, n_fixes bigint, n_vessels bigint, mean_sog double, {DAY} date"
+        self.table = Table(spark, f"{self.home}/hours", schema, DAY)
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
         return start(valid_fixes(position_stream(self.spark, inbox, pace)), self.write_batch, self.home, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_DAY)
+        return self.table.read().drop(DAY)
 
     def write_batch(self, fixes: DataFrame, batch_id: int) -> None:
-        hour = ["box_id", "hour_start", _DAY]
-        timed = fixes.withColumns({"hour_start": floor_time("base_date_time", 3600), _DAY: utc_day("base_date_time")})
+        hour = ["box_id", "hour_start", DAY]
+        timed = fixes.withColumns({"hour_start": floor_time("base_date_time", 3600), DAY: utc_day("base_date_time")})
         speed = F.when(movement.has_speed(), F.col("sog"))
         per_vessel = (
             match_boxes(timed, self.boxes)
             .groupBy(*hour, "mmsi")
             .agg(F.count("*").alias("n_fixes"), F.count(speed).alias("n_speeds"), F.sum(speed).alias("sum_sog"))
         )
-        days, logged = self.log.add(per_vessel, batch_id)
+        days, logged = self.log.add(materialize(per_vessel), batch_id)
         hours = logged.groupBy(hour).agg(
             F.sum("n_fixes").alias("n_fixes"),
             F.count_distinct("mmsi").alias("n_vessels"),
             F.try_divide(F.sum("sum_sog"), F.sum("n_speeds")).alias("mean_sog"),
         )
-        self.table.replace(clustered(hours, _DAY), days)
-
-
-class _NeighbourTable:
-    """A table in which each fix gives rows that depend only on it and its two neighbours in the vessel's track.
-
-    A fix in the middle of its vessel's day has both neighbours in that day, so a batch redoes just the days that it
-    touches. The first and last fix of each vessel and day, the *rim*, are kept in a small table of their own and
-    linked across days from there. A vessel that returns after a year thus costs no rewrite of its last day.
-    """
-
-    _RIM = "rim"
-
-    def __init__(self, spark: SparkSession, home: Location, schema: str):
-        self.spark, self.home = spark, qualified(spark, home)
-        self.log = _DailyLog(spark, f"{self.home}/fixes", _FIX)
-        linked = f"{_FIX}, previous {_NEIGHBOUR}, following {_NEIGHBOUR}, {_DAY} date"
-        self.rim = Table(spark, f"{self.home}/rim", linked, _DAY)
-        self.table = Table(spark, f"{self.home}/rows", f"{schema}, section string", "section")
-
-    def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
-        fixes = valid_fixes(position_stream(self.spark, inbox, pace))
-        return start(fixes.select(*FIX_COLUMNS, utc_day("base_date_time").alias(_DAY)), self.write_batch, self.home, pace)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("section")
-
-    def _derive(self, linked: DataFrame) -> tuple[DataFrame, str]:
-        """The rows for fixes with ``previous`` and ``following``, and the column that holds each fix's time."""
-        raise NotImplementedError
-
-    def write_batch(self, fixes: DataFrame, batch_id: int) -> None:
-        days, logged = self.log.add(fixes, batch_id)
-        linked = with_adjacent_fixes(tracks_of(logged.drop("batch_id"), ["mmsi", _DAY])).to_frame().persist()
-        try:
-            is_rim = F.isnull("previous") | F.isnull("following")
-            self.rim.put(clustered(linked.where(is_rim), _DAY))
-            inner, time = self._derive(linked.where(~is_rim))
-            outer, _ = self._derive(self._linked_rim())
-            rows = inner.withColumn("section", utc_day(time).cast("string"))
-            rows = rows.unionByName(outer.withColumn("section", F.lit(self._RIM)))
-            self.table.replace(clustered(rows, "section"), [*days, self._RIM])
-        finally:
-            linked.unpersist()
-
-    def _linked_rim(self) -> DataFrame:
-        # A vessel has at most two rows per calendar day in this window.
-        track, fix = Window.partitionBy("mmsi").orderBy(*TRACK_ORDER), F.struct(*TRACK_ORDER, "lon", "lat")
-        return self.rim.read().withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(fix).over(track)),
-                "following": F.coalesce("following", F.lead(fix).over(track)),
-            }
-        )
-
-
-class TimeSimplifiedTracks(_NeighbourTable):
-    """The fixes that ``tdtr`` keeps. A late fix may remove or restore its neighbours."""
-
-    def __init__(self, spark: SparkSession, home: Location, threshold: float):
-        self.simplifier = Simplifier("tdtr", threshold)
-        super().__init__(spark, home, _FIX)
-
-    def _derive(self, linked: DataFrame) -> tuple[DataFrame, str]:
-        judged = linked.withColumn("sed", synchronized_distance(this_fix(), F.col("previous"), F.col("following")))
-        return judged.where(survives_time_check(self.simplifier.threshold)).select(*FIX_COLUMNS), "base_date_time"
-
-
-class Silences(_NeighbourTable):
-    """The periods in which a vessel did not report. A late fix shortens, splits or withdraws one."""
-
-    def __init__(self, spark: SparkSession, home: Location, longer_than: int = 3600):
-        schema = "mmsi bigint, silent_from timestamp, silent_to timestamp, duration_s bigint, distance_km double"
-        super().__init__(spark, home, schema)
-        self.longer_than = longer_than
-
-    def _derive(self, linked: DataFrame) -> tuple[DataFrame, str]:
-        return movement.find_silences(linked, self.longer_than), "silent_from"
+        self.table.replace(clustered(hours, DAY), days)

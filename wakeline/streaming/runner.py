@@ -25,7 +25,8 @@ class Pace:
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark ignores files that are a week older than the newest one that it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True)
 
 
 def position_stream(spark: SparkSession, inbox: Location, pace: Pace) -> DataFrame:
