@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
 from wakeline.session import build_session
 from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
@@ -50,9 +51,34 @@ def tiny_slices(configure) -> None:
     configure(SLICE_ROWS.name, 32)
 
 
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Use the plans for long tracks and for tables too large to broadcast."""
+    configure(SLICE_ROWS.name, 100)
+    configure(BROADCAST_BYTES.name, 0)
+
+
 @pytest.fixture(params=["small", "as_if_large"])
-def either_scale(request, configure) -> None:
-    """Run once as usual, and once with the plans for long tracks and for tables too large to broadcast."""
+def either_scale(request) -> None:
     if request.param == "as_if_large":
-        configure(SLICE_ROWS.name, 100)
-        configure(BROADCAST_BYTES.name, 0)
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(
+    scope="session",
+    params=["standard", "odd_as_if_large", pytest.param("standard_as_if_large", marks=pytest.mark.exhaustive)],
+)
+def scenario(request) -> str:
+    """Which tables the ready-made queries are tested on, and with which plans."""
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def tables(scenario: str, data_dir: str, spark: SparkSession, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd")) if scenario.startswith("odd") else data_dir
+
+
+@pytest.fixture
+def scenario_plans(request, scenario: str) -> None:
+    if scenario.endswith("as_if_large"):
+        request.getfixturevalue("as_if_large")

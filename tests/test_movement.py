@@ -60,6 +60,12 @@ def test_a_jump_is_a_spike_but_the_antimeridian_is_not(spark):
     assert column_of(movement.find_spikes(tracks_from(spark, rows)), "report_id") == [1]
 
 
+def test_vessels_that_take_turns_under_one_number_are_noticed(spark):
+    in_turns, one_bad_fix = track_of([(0, 0), (5, 5)] * 20), track_of([(0, 0)] * 20 + [(5, 5), (0, 0)], mmsi=2)
+    rates = movement.jump_rates(tracks_from(spark, in_turns + one_bad_fix + track_of([(0, 0)], mmsi=3)))
+    assert tuples_of(rates, *rates.columns) == [(1, 39, 39, True), (2, 21, 2, False), (3, 0, 0, False)]
+
+
 def test_resampling_bridges_neither_silences_nor_the_antimeridian(spark):
     rows = timed((0, 0), (0, 9), (400, 4), (2400, 179), (2800, -179))
     resampled = movement.resample(tracks_from(spark, rows))

@@ -12,11 +12,14 @@ from tests.support import assert_same_rows, rows_of, stored_rows
 from wakeline.plans import catalog, legacy, movement, positions, simplification, tracks
 from wakeline.plans.common import STUDY_BOX
 from wakeline.schema import TEXT_COLUMNS
+from wakeline.session import checkpoint
+
+pytestmark = pytest.mark.usefixtures("scenario_plans")
 
 
 @pytest.fixture(scope="module")
-def fixes(data_dir):
-    return list(filter(naive.is_fix, stored_rows(data_dir, "ais_positions")))
+def fixes(tables):
+    return list(filter(naive.is_fix, stored_rows(tables, "ais_positions")))
 
 
 @pytest.fixture(scope="module")
@@ -29,25 +32,25 @@ def daily(valid):
     return naive.tracks(valid, "source_file", "mmsi")
 
 
-def test_month_long_tracks_by_area(spark, data_dir, either_scale, fixes):
+def test_month_long_tracks_by_area(spark, tables, fixes):
     expected = [fix for track in naive.tracks(fixes, "yyyymm", "mmsi") for fix in naive.by_area(track, 1e-6)]
-    assert_same_rows(simplification.simplify_merged_vw(spark, data_dir), expected)
+    assert_same_rows(simplification.simplify_merged_vw(spark, tables), expected)
 
 
-def test_whole_histories_by_line(spark, data_dir, either_scale, fixes):
+def test_whole_histories_by_line(spark, tables, fixes):
     expected = [fix for track in naive.tracks(fixes, "mmsi") for fix in naive.by_splitting(track, 1e-3)]
-    assert_same_rows(simplification.simplify_merged_rdp(spark, data_dir), expected)
+    assert_same_rows(simplification.simplify_merged_rdp(spark, tables), expected)
 
 
-def test_whole_histories_within_a_bounded_error(spark, data_dir, either_scale, valid):
+def test_whole_histories_within_a_bounded_error(spark, tables, valid):
     expected = [fix for track in naive.tracks(valid, "mmsi") for fix in naive.SIMPLIFIERS["bounded"](track, 1e-3)]
-    assert_same_rows(simplification.simplify_error_bounded(spark, data_dir), expected)
+    assert_same_rows(simplification.simplify_error_bounded(spark, tables), expected)
 
 
-def test_point_budget(spark, data_dir, either_scale, daily):
+def test_point_budget(spark, tables, daily):
     kept = [naive.by_area(track, math.inf, budget=32) for track in daily]
     expected = [fix | {"point_no": number} for track in kept for number, fix in enumerate(track, 1)]
-    assert_same_rows(simplification.simplify_to_budget(spark, data_dir), expected)
+    assert_same_rows(simplification.simplify_to_budget(spark, tables), expected)
 
 
 @pytest.mark.parametrize(
@@ -57,17 +60,17 @@ def test_point_budget(spark, data_dir, either_scale, daily):
         (simplification.frechet_distance, "tdtr", 1e-4, naive.frechet),
     ],
 )
-def test_coupling_distances(spark, data_dir, either_scale, fixes, query, algorithm, threshold, measure):
+def test_coupling_distances(spark, tables, fixes, query, algorithm, threshold, measure):
     expected = []
     for track in naive.tracks(fixes, "source_file", "mmsi"):
         kept = naive.SIMPLIFIERS[algorithm](track, threshold)
         counts = {"n_points": len(track), "n_kept": len(kept)}
         expected.append(track[0] | counts | {measure.__name__: measure(track, kept)})
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, tables), expected)
 
 
-def test_estimated_dtw_is_close_above_the_exact_cost(spark, data_dir, either_scale, fixes):
-    estimates = {row["mmsi"]: row for row in rows_of(simplification.approx_dtw_distance(spark, data_dir))}
+def test_estimated_dtw_is_close_above_the_exact_cost(spark, tables, fixes):
+    estimates = {row["mmsi"]: row for row in rows_of(simplification.approx_dtw_distance(spark, tables))}
     histories = naive.tracks(fixes, "mmsi")
     assert len(estimates) == len(histories)
     close = 0
@@ -80,9 +83,20 @@ def test_estimated_dtw_is_close_above_the_exact_cost(spark, data_dir, either_sca
     assert close >= 0.95 * len(histories)
 
 
-def test_reconstruction_error(spark, data_dir, either_scale, daily):
+def test_measures_of_month_long_tracks(spark, tables, fixes):
+    expected = [naive.quality(track, naive.by_area(track, 1e-6)) for track in naive.tracks(fixes, "yyyymm", "mmsi")]
+    result = checkpoint(simplification.evaluate_merged_tracks(spark, tables))
+    assert_same_rows(result.drop("dtw", "frechet"), expected)
+    exact = naive.group(expected, "yyyymm", "mmsi")
+    for measure in ("dtw", "frechet"):
+        pairs = [(row[measure], exact[row["yyyymm"], row["mmsi"]][0][measure]) for row in rows_of(result)]
+        assert all(least * (1 - 1e-9) <= bound < math.inf for bound, least in pairs)
+        assert sum(bound <= 1.1 * least for bound, least in pairs) >= 0.95 * len(pairs)
+
+
+def test_reconstruction_error(spark, tables, daily):
     expected = [naive.reconstruction(track, naive.by_splitting(track, 1e-3)) for track in daily]
-    assert_same_rows(simplification.reconstruction_error(spark, data_dir), expected)
+    assert_same_rows(simplification.reconstruction_error(spark, tables), expected)
 
 
 def totals(originals, algorithm, threshold):
@@ -93,26 +107,26 @@ def totals(originals, algorithm, threshold):
     return {"algorithm": algorithm, **counts, **lengths}
 
 
-def test_algorithms_by_ship_type(spark, data_dir, daily):
+def test_algorithms_by_ship_type(spark, tables, daily):
     typed = naive.group([{"type": track[0]["vessel_type"] or "", "track": track} for track in daily], "type")
     expected = [
         totals([member["track"] for member in members], algorithm, 1e-6) | {"ship_type": ship_type}
         for (ship_type,), members in typed.items()
         for algorithm in ("vw", "rdp", "tdtr")
     ]
-    assert_same_rows(simplification.compare_algorithms(spark, data_dir), expected)
+    assert_same_rows(simplification.compare_algorithms(spark, tables), expected)
 
 
-def test_threshold_sweep(spark, data_dir, either_scale, daily):
+def test_threshold_sweep(spark, tables, daily):
     expected = [
         totals(daily, algorithm, float(f"1e{exponent}")) | {"threshold_exponent": exponent}
         for algorithm in ("vw", "rdp", "tdtr")
         for exponent in range(-7, -2)
     ]
-    assert_same_rows(simplification.threshold_sweep(spark, data_dir), expected)
+    assert_same_rows(simplification.threshold_sweep(spark, tables), expected)
 
 
-def test_threshold_that_shrinks_a_file_to_a_fifth(spark, data_dir, either_scale, valid):
+def test_threshold_that_shrinks_a_file_to_a_fifth(spark, tables, valid):
     def tuned(rows):
         own = naive.tracks(rows, "mmsi")
 
@@ -124,10 +138,10 @@ def test_threshold_that_shrinks_a_file_to_a_fifth(spark, data_dir, either_scale,
         return rows[0] | outcome | {"n_points": len(rows)}
 
     expected = map(tuned, naive.group(valid, "source_file").values())
-    assert_same_rows(simplification.tune_threshold(spark, data_dir), expected)
+    assert_same_rows(simplification.tune_threshold(spark, tables), expected)
 
 
-def test_similar_tracks(spark, data_dir, either_scale, daily):
+def test_similar_tracks(spark, tables, daily):
     eligible = [track for track in daily if 50 <= len(track) <= 200]
     given = min(eligible, key=lambda track: min(fix["report_id"] for fix in track))
     others = [
@@ -137,17 +151,17 @@ def test_similar_tracks(spark, data_dir, either_scale, daily):
     ]
     nearest = sorted(others, key=lambda row: (row["frechet"], row["source_file"], row["mmsi"]))[:20]
     expected = [row | {"rank_no": rank} for rank, row in enumerate(nearest, 1)]
-    assert_same_rows(tracks.similar_tracks(spark, data_dir), expected)
+    assert_same_rows(tracks.similar_tracks(spark, tables), expected)
 
 
-def test_sync_distance_quantiles_have_a_small_rank_error(spark, data_dir, valid):
+def test_sync_distance_quantiles_have_a_small_rank_error(spark, tables, valid):
     scored = [
         {"class": fix["transceiver_class"] or "", "sed": error}
         for track in naive.tracks(valid, "mmsi")
         for fix, error in zip(track, naive.neighbour_errors(track))
         if error is not None
     ]
-    classes, rows = naive.group(scored, "class"), rows_of(simplification.approx_sed_quantiles(spark, data_dir))
+    classes, rows = naive.group(scored, "class"), rows_of(simplification.approx_sed_quantiles(spark, tables))
     assert len(rows) == 5 * len(classes)
     for row in rows:
         values = [value["sed"] for value in classes[(row["transceiver_class"],)]]
@@ -156,13 +170,13 @@ def test_sync_distance_quantiles_have_a_small_rank_error(spark, data_dir, valid)
         assert 100 * sum(value <= row["sed_estimate"] for value in values) / len(values) >= row["pct"] - 0.5
 
 
-def test_vessel_estimates_are_close_to_the_true_counts(spark, data_dir, valid):
+def test_vessel_estimates_are_close_to_the_true_counts(spark, tables, valid):
     cells = [
         {"x": math.floor(fix["lon"] * 10), "y": math.floor(fix["lat"] * 10), "period": period, "mmsi": fix["mmsi"]}
         for fix in valid
         for period in (f"{fix['base_date_time']:%Y%m}", "all")
     ]
-    truth, rows = naive.group(cells, "x", "y", "period"), rows_of(movement.approx_vessel_counts(spark, data_dir))
+    truth, rows = naive.group(cells, "x", "y", "period"), rows_of(movement.approx_vessel_counts(spark, tables))
     assert len(rows) == len(truth)
     for row in rows:
         members = truth[row["cell_x"], row["cell_y"], row["report_month"]]
@@ -170,9 +184,9 @@ def test_vessel_estimates_are_close_to_the_true_counts(spark, data_dir, valid):
         assert row["vessels_estimate"] == pytest.approx(len({member["mmsi"] for member in members}), rel=0.05, abs=1)
 
 
-def test_refreshed_tracks_equal_a_rebuild(spark, data_dir):
-    originals = sorted(stored_rows(data_dir, "ais_positions"), key=lambda row: -row["report_id"])
-    resends = sorted(stored_rows(data_dir, "ais_resends"), key=lambda row: (row["sent_at"], row["resend_id"]))
+def test_refreshed_tracks_equal_a_rebuild(spark, tables):
+    originals = sorted(stored_rows(tables, "ais_positions"), key=lambda row: -row["report_id"])
+    resends = sorted(stored_rows(tables, "ais_resends"), key=lambda row: (row["sent_at"], row["resend_id"]))
     current = {(row["mmsi"], row["base_date_time"]): row for row in originals + resends}
     touched = {(row["mmsi"], row["base_date_time"].date()) for row in resends if row["base_date_time"]}
     dated = [row | {"day": row["base_date_time"].date()} for row in current.values() if naive.is_valid_fix(row)]
@@ -181,13 +195,13 @@ def test_refreshed_tracks_equal_a_rebuild(spark, data_dir):
         for track in naive.tracks(dated, "mmsi", "day")
         for fix in naive.by_area(track, 1e-6)
     ]
-    assert_same_rows(positions.refresh_simplified_tracks(spark, data_dir), expected)
+    assert_same_rows(positions.refresh_simplified_tracks(spark, tables), expected)
 
 
-def test_archive_check(spark, data_dir):
+def test_archive_check(spark, tables):
     checked = [
         archive | {"yyyymm": month, "members": files.members(archive)}
-        for archive in stored_rows(data_dir, "archive_files")
+        for archive in stored_rows(tables, "archive_files")
         if files.is_month(archive["folder"]) and archive["archive_name"].endswith((".zip", ".csv.zst"))
         for month in (archive["folder"], "total")
     ]
@@ -198,25 +212,25 @@ def test_archive_check(spark, data_dir):
         payloads = [archive["payload"] for archive in archives]
         sizes = {"packed_bytes": sum(map(len, payloads)), "unpacked_bytes": sum(map(len, contents))}
         expected.append({"yyyymm": month, "n_members": len(contents), **counts, **sizes})
-    assert_same_rows(catalog.extract_report(spark, data_dir), expected)
+    assert_same_rows(catalog.extract_report(spark, tables), expected)
 
 
 @pytest.fixture(scope="module")
-def broadcasts(data_dir):
-    return [row | files.point(row["shape"]) for row in stored_rows(data_dir, "gdb_broadcasts")]
+def broadcasts(tables):
+    return [row | files.point(row["shape"]) for row in stored_rows(tables, "gdb_broadcasts")]
 
 
-def test_flattened_points(spark, data_dir, broadcasts):
-    assert_same_rows(legacy.flatten_points(spark, data_dir), broadcasts)
+def test_flattened_points(spark, tables, broadcasts):
+    assert_same_rows(legacy.flatten_points(spark, tables), broadcasts)
 
 
-def test_legacy_points_in_the_box(spark, data_dir, broadcasts):
+def test_legacy_points_in_the_box(spark, tables, broadcasts):
     expected = [row for row in broadcasts if files.in_box(STUDY_BOX, row["x"], row["y"])]
-    assert_same_rows(legacy.filter_legacy_points(spark, data_dir), expected)
+    assert_same_rows(legacy.filter_legacy_points(spark, tables), expected)
 
 
-def test_exported_layers(spark, data_dir, either_scale, broadcasts):
-    vessels, voyages = (stored_rows(data_dir, table) for table in ("gdb_vessels", "gdb_voyages"))
+def test_exported_layers(spark, tables, broadcasts):
+    vessels, voyages = (stored_rows(tables, table) for table in ("gdb_vessels", "gdb_voyages"))
     layers = {"Broadcast": broadcasts, "Vessel": vessels, "Voyage": voyages}
 
     def described(name, layer):
@@ -239,12 +253,12 @@ def test_exported_layers(spark, data_dir, either_scale, broadcasts):
 
     names = {row["gdb_name"] for rows in layers.values() for row in rows}
     expected = [described(name, layer) for name in names for layer in layers]
-    assert_same_rows(legacy.export_geodatabase_layers(spark, data_dir), expected)
+    assert_same_rows(legacy.export_geodatabase_layers(spark, tables), expected)
 
 
-def test_layers_as_positions(spark, data_dir, either_scale, broadcasts):
+def test_layers_as_positions(spark, tables, broadcasts):
     def first_by(table, row_id, key):
-        rows = sorted(stored_rows(data_dir, table), key=lambda row: -row[row_id])
+        rows = sorted(stored_rows(tables, table), key=lambda row: -row[row_id])
         return {(row["gdb_name"], row[key]): row for row in rows if row[key] is not None}
 
     def text(value):
@@ -262,4 +276,4 @@ def test_layers_as_positions(spark, data_dir, either_scale, broadcasts):
         return row | texts | {"lon": row["x"], "lat": row["y"]}
 
     expected = [position(row) for row in broadcasts if None not in (row["mmsi"], row["base_date_time"])]
-    assert_same_rows(legacy.legacy_layers_to_positions(spark, data_dir), expected)
+    assert_same_rows(legacy.legacy_layers_to_positions(spark, tables), expected)

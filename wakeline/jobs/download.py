@@ -90,12 +90,13 @@ def fetch_archives(
     connections: int = DEFAULT_CONNECTIONS,
     retries: int = 3,
     wait_seconds: float = 1.0,
+    held_elsewhere: DataFrame | None = None,
 ) -> DataFrame:
-    """Fetch the published archives that the store lacks, over at most ``connections`` at a time.
+    """Fetch the published archives that neither the store nor the listing ``held_elsewhere`` has.
 
-    A file gets its name only once it is complete, so a stopped run leaves nothing that looks held and the next run
-    fetches just the rest. Returns a row per attempted archive with its ``status``, 'fetched' or 'failed', and raises
-    :class:`JobFailed` at the end if any failed.
+    At most ``connections`` transfers run at a time. A file gets its name only once it is complete, so a stopped run
+    leaves nothing that looks held and the next run fetches just the rest. Returns a row per attempted archive with
+    its ``status``, 'fetched' or 'failed', and raises :class:`JobFailed` at the end if any failed.
     """
     spark = pages.sparkSession
     root = qualified(spark, store)
@@ -104,6 +105,8 @@ def fetch_archives(
     if not include_held:
         # Organizing moves archives into month folders, where they still count as held.
         pending = catalog.pending_archives(pending, list_store(spark, root).withColumn("folder", F.lit("")))
+        if held_elsewhere is not None:
+            pending = catalog.pending_archives(pending, held_elsewhere)
 
     def fetch(archive: dict) -> Iterator[dict]:
         path, url = f"{root}/{archive['archive']}", archive["url"]

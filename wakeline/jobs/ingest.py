@@ -13,7 +13,7 @@ from wakeline.operators.boxes import Box
 from wakeline.operators.dedupe import distinct_lines
 from wakeline.operators.months import MonthRange
 from wakeline.operators.simplify import Simplifier
-from wakeline.operators.tracks import fixes, tracks_of
+from wakeline.operators.tracks import VESSEL_IN_MONTH, fixes, tracks_of
 from wakeline.problems import log
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.session import Location, materialize
@@ -88,7 +88,7 @@ def archives_to_simplified_table(
         rows = materialize(distinct_lines(rows, ["yyyymm"], ORIGIN).select(*ORIGIN, "yyyymm", *POSITION_COLUMNS))
         stage_rows["dedupe"] = rows.count()
     if simplifier is not None:
-        rows = simplifier.apply(tracks_of(fixes(rows), ["yyyymm", "mmsi"], ["base_date_time", *ORIGIN]))
+        rows = simplifier.apply(tracks_of(fixes(rows), VESSEL_IN_MONTH, ["base_date_time", *ORIGIN]))
 
     stored = _store(rows, target, months, source_label)
     stage_rows |= dict.fromkeys(["load"] if simplifier is None else ["simplify", "load"], stored.count())

@@ -55,11 +55,12 @@ def simplify_files(
     threshold: float = DEFAULT_THRESHOLD,
     with_metrics: bool = False,
     time_format: str = "text",
+    exact_metrics: bool = True,
 ) -> Simplified:
     """Simplify each vessel's track in each file and write ``<algorithm>_<name>``, in vessel and time order.
 
     Outputs have the 17 standard columns, with times as ``text`` or ``epoch`` seconds. ``with_metrics`` also writes
-    ``eval_<algorithm>_<name>`` with the quality measures of every track.
+    ``eval_<algorithm>_<name>`` with the measures of :func:`wakeline.operators.measures.evaluate_tracks`.
     """
     simplifier, position_line = Simplifier(algorithm, threshold), records.position_line(time_format)
     scan = scan_files(spark, paths)
@@ -84,7 +85,7 @@ def simplify_files(
     kept, metrics = kept_fixes(flagged), None
     write(kept, f"{algorithm}_", STANDARD_HEADER, position_line, ["mmsi", *track_order])
     if with_metrics:
-        metrics = checkpoint(evaluate_tracks(flagged))
+        metrics = checkpoint(evaluate_tracks(flagged, exact_metrics))
         line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in METRIC_NAMES)
         write(metrics, f"eval_{algorithm}_", ",".join(METRIC_NAMES.values()), line, ["mmsi"])
         metrics = metrics.withColumnRenamed("dataset", "source_file")

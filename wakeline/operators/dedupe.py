@@ -18,7 +18,9 @@ from wakeline.schema import REPORT_KEY
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """The first row of each key in the given order, optionally with the key's number of rows."""
     others = F.struct(*[column for column in rows.columns if column not in keys])
-    grouped = rows.groupBy(*keys).agg(F.min_by(others, F.struct(*order)).alias("_first"), F.count("*").alias("_count"))
+    # Spark sorts for this aggregate, which is far quicker when the first key alone tells most rows apart.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    grouped = groups.agg(F.min_by(others, F.struct(*order)).alias("_first"), F.count("*").alias("_count"))
     counts = [F.col("_count").alias(count_as)] if count_as else []
     return grouped.select(*[column if column in keys else f"_first.{column}" for column in rows.columns], *counts)
 

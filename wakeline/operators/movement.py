@@ -22,6 +22,7 @@ SPIKE_KNOTS = 60.0
 
 # Times are whole seconds and places jitter, so a shorter step would show speeds that nobody sailed.
 _SHORTEST_STEP_SECONDS = 10
+_FEWEST_TELLING_JUMPS = 20
 
 
 def has_speed() -> Column:
@@ -76,6 +77,18 @@ def without_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> Sequenc
     return plausible.select(*tracks.to_frame().columns)
 
 
+def jump_rates(tracks: Sequences, max_knots: float = SPIKE_KNOTS, shared_from: float = 0.05) -> DataFrame:
+    """Per track, its steps, how many are faster than ``max_knots``, and whether its number ``is_shared``.
+
+    One vessel jumps only at the odd bad fix. Vessels that report under one number jump whenever they take turns.
+    """
+    steps = _judge_spikes(tracks, max_knots).rows.groupBy(*tracks.keys)
+    is_jump = F.col("knots_in") > max_knots
+    counted = steps.agg(F.count("knots_in").alias("n_steps"), F.count_if(is_jump).alias("n_jumps"))
+    enough = F.greatest(F.lit(_FEWEST_TELLING_JUMPS), shared_from * F.col("n_steps"))
+    return counted.withColumn("is_shared", F.col("n_jumps") >= enough)
+
+
 def resample(tracks: Sequences, tick_seconds: int = 300, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Each track's place at every tick of a common clock. Silences and the antimeridian are not bridged."""
     now, following = F.unix_seconds("base_date_time"), F.col("following")

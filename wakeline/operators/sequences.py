@@ -168,10 +168,9 @@ class Sequences:
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
-        """The columns that tell slices apart."""
-        if self.has_long_groups or not self.keys:
-            return (*self.keys, LONG_GROUP, SLICE)
-        return self.keys
+        """The columns that tell slices apart. The last key is the finest, and leading with it quickens sorts."""
+        keys = self.keys[::-1]
+        return (*keys, LONG_GROUP, SLICE) if self.has_long_groups or not keys else keys
 
     @property
     def _in_slice(self) -> WindowSpec:

@@ -17,6 +17,7 @@ from wakeline.session import checkpoint
 
 VESSEL = ("mmsi",)
 VESSEL_IN_FILE = ("source_file", "mmsi")
+VESSEL_IN_MONTH = ("yyyymm", "mmsi")
 TRACK_ORDER = ("base_date_time", "report_id")
 FIX_COLUMNS = ("report_id", "mmsi", "base_date_time", "lat", "lon")
 

@@ -40,6 +40,19 @@ POSITION_SPIKES_SQL = f"""
 """
 
 
+def shared_vessel_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each track jumps, to find numbers that several vessels share and that no simplifier can thin."""
+    return movement.jump_rates(valid_tracks(spark, data_dir))
+
+
+SHARED_VESSEL_NUMBERS_SQL = f"""
+    SELECT mmsi, count(a_t) AS n_steps,
+        count(*) FILTER ({kilometres_sql("a")} / 1.852 * 3600 / greatest(t - a_t, 10) > 60) AS n_jumps,
+        n_jumps >= greatest(20, 5e-2 * n_steps) AS is_shared
+    FROM ({_LINKED_SQL}) GROUP BY mmsi
+"""
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vessels on a common five-minute clock, interpolated between their fixes."""
     return movement.resample(valid_tracks(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.kernels.coupling import DTW, FRECHET
 from wakeline.operators import couplings, measures, tuning
 from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, reduce_to_budget
-from wakeline.operators.tracks import VESSEL_IN_FILE, reports, tracks_of
+from wakeline.operators.tracks import VESSEL_IN_FILE, VESSEL_IN_MONTH, reports, tracks_of
 from wakeline.plans.common import (
     BY_AREA,
     BY_LINE,
@@ -21,6 +21,7 @@ from wakeline.plans.common import (
     valid_tracks,
 )
 from wakeline.schema import POSITION_COLUMNS
+from wakeline.session import materialize
 
 _SURVIVES_SQL = f"coalesce(sed >= {BY_TIME.threshold}e0, true)"
 
@@ -47,7 +48,7 @@ BOX_SIMPLIFICATION_RATE_SQL = f"""
 
 def simplify_merged_vw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-long merged tracks simplified by Visvalingam-Whyatt at 1e-6 square degrees."""
-    return BY_AREA.apply(finite_tracks(spark, data_dir, keys=["yyyymm", "mmsi"]))
+    return BY_AREA.apply(finite_tracks(spark, data_dir, keys=VESSEL_IN_MONTH))
 
 
 def simplify_merged_rdp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,12 @@ def approx_dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumnRenamed(DTW, "dtw_estimate")
 
 
+def evaluate_merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five quality measures of month-long tracks under Visvalingam-Whyatt, with DTW and Frechet as upper bounds."""
+    flagged = BY_AREA.flag(finite_tracks(spark, data_dir, "vessel_type", keys=VESSEL_IN_MONTH))
+    return measures.evaluate_tracks(flagged.transform(materialize), exact=False)
+
+
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong a vessel's place is when the fixes dropped by Douglas-Peucker are rebuilt by time."""
     return measures.reconstruction_errors(BY_LINE.flag(valid_tracks(spark, data_dir, keys=VESSEL_IN_FILE)))
