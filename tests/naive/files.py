@@ -1,4 +1,4 @@
-"""CSV lines, archives and binary points, read one character or byte at a time."""
+"""CSV lines, links, archives and binary points, read with the standard library."""
 
 import io
 import math
@@ -7,6 +7,7 @@ import struct
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from html.parser import HTMLParser
 
 import zstandard
 
@@ -88,6 +89,13 @@ def in_box(box: Box, lon: float | None, lat: float | None) -> bool:
     return None not in (lon, lat) and box.min_lon <= lon <= box.max_lon and box.min_lat <= lat <= box.max_lat
 
 
+def archive_links(html: str) -> list[str]:
+    parser, tags = HTMLParser(), []
+    parser.handle_starttag = lambda name, attributes: tags.append((name, dict(attributes).get("href") or ""))
+    parser.feed(html)
+    return [href for name, href in tags if name == "a" and href.endswith((".zip", ".csv.zst"))]
+
+
 def members(archive: dict) -> list[tuple[str, bytes]] | None:
     """Name and bytes of each member, or None if the archive is not sound."""
     name, payload = archive["archive_name"], archive["payload"]

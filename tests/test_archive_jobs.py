@@ -93,6 +93,7 @@ def test_extraction_is_all_or_nothing_per_archive(spark, tmp_path):
     sound = {
         "202401/a.zip": zipped(("day.csv", "first"), ("day.csv", "again"), ("../../up.txt", "inside"), ("folder/", "")),
         "202402/b.csv.zst": compress(b"two ") + compress(b"frames"),
+        "202402/no_members.zip": zipped(),
         "202403/unasked.zip": zipped(("day.csv", "")),
     }
     store, mirror = write_tree(tmp_path / "store", damaged | sound), tmp_path / "mirror"

@@ -17,6 +17,7 @@ from wakeline.schema import LOADED_SCHEMA
 from wakeline.sinks.jdbc import URL_VARIABLE, JdbcDatabase
 from wakeline.sinks.sqlite import SqliteDatabase
 from wakeline.sinks.tables import Table
+from wakeline.sources.tables import read_loaded
 
 HEADER = "MMSI,BaseDateTime,LAT,LON,VesselName\n"
 LONG_NAME = "Ærø " * 9000
@@ -89,6 +90,12 @@ def test_a_failed_month_is_retried_spares_the_others_and_is_resumed(spark, sourc
     assert tuples_of(report, "yyyymm", "status") == [("202301", "loaded"), ("202302", "skipped")]
 
 
+def test_a_loaded_table_reads_as_reports_in_input_order(spark, source, tmp_path):
+    load_months(spark, source, MonthTable(spark, tmp_path / "table"), **WINTER)
+    reports = tuples_of(read_loaded(spark, tmp_path / "table"), "report_id", "yyyymm", "mmsi")
+    assert reports == [(2, "202301", 7), (3, "202301", 7), (5, "202302", 8)]
+
+
 def test_a_database_needs_an_address_and_a_plain_table_name(spark, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     for settings in ({}, {"url": "jdbc:derby:memory:unused", "table": "positions; DROP"}):

@@ -198,6 +198,15 @@ def test_refreshed_tracks_equal_a_rebuild(spark, tables):
     assert_same_rows(positions.refresh_simplified_tracks(spark, tables), expected)
 
 
+def test_links_are_those_that_an_html_parser_finds(spark, tables):
+    expected = [
+        {"page_id": page["page_id"], "link_no": number, "href": href}
+        for page in stored_rows(tables, "index_pages")
+        for number, href in enumerate(files.archive_links(page["html"] or ""), 1)
+    ]
+    assert_same_rows(catalog.archive_manifest(spark, tables).select("page_id", "link_no", "href"), expected)
+
+
 def test_archive_check(spark, tables):
     checked = [
         archive | {"yyyymm": month, "members": files.members(archive)}

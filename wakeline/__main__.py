@@ -1,5 +1,8 @@
+"""The entry for ``python -m wakeline`` and ``spark-submit``."""
+
 import sys
 
 from wakeline.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

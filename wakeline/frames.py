@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 _BATCH_ROWS = 10_000
+_TASKS_PER_LOCAL_CORE = 3
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -40,8 +41,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy, also while it is still acquiring executors."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep all cores busy, including those that a cluster may still acquire."""
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.sparkContext.master.startswith("local"):
+        partitions = min(partitions, _TASKS_PER_LOCAL_CORE * cores)
+    return max(cores, partitions)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Calendar expressions in UTC, whatever the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def within_days(time: Column, first: date, last: date) -> Column:
+    """Whether the time lies in these UTC days, as a range that reaches the scan."""
+    start, end = ((day - date(1970, 1, 1)).days * SECONDS_PER_DAY for day in (first, last))
+    return (time >= F.timestamp_seconds(F.lit(start))) & (time < F.timestamp_seconds(F.lit(end + SECONDS_PER_DAY)))
+
+
 def utc_month(time: Column | str) -> Column:
     """Year and month as six digits."""
     day = utc_day(time)

@@ -10,7 +10,7 @@ from wakeline.operators import records
 from wakeline.operators.dedupe import distinct_lines, line_counts
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.sequences import Sequences
-from wakeline.problems import log
+from wakeline.problems import tell_of
 from wakeline.schema import HEADER_NAMES, POSITION_COLUMNS
 from wakeline.session import Location, checkpoint, materialize
 from wakeline.sinks.tables import CsvDatasets, in_order, write_table
@@ -62,7 +62,7 @@ def dedupe_files(spark: SparkSession, directory: Location) -> Deduplicated:
     changed = broadcast_if_small(report.where(F.col("duplicates_removed") > 0).select("dataset"))
     rewritten = [rows.join(changed, "dataset").withColumn("name", F.col("source_file")) for rows in (survivors, files)]
     write_files(*rewritten, directory, ["line_no"])
-    log.info("Removed %d lines", report.agg(F.zeroifnull(F.sum("duplicates_removed"))).first()[0])
+    tell_of(report, "Deduplicated")
 
     headers = files.select("source_file", F.lit(1).cast("bigint").alias("line_no"), F.col("header").alias("line_text"))
     lines = survivors.select(headers.columns).unionByName(headers)

@@ -11,7 +11,7 @@ from wakeline.operators import records, reports
 from wakeline.operators.boxes import BOUNDS, Box, filter_counters, is_valid_box, match_boxes
 from wakeline.operators.legacy import flatten_points
 from wakeline.operators.months import MonthRange, month_grid
-from wakeline.problems import log, warn_of
+from wakeline.problems import log, tell_of, warn_of
 from wakeline.session import Location, checkpoint, materialize, qualified
 from wakeline.sinks.tables import Table, clustered, write_table
 from wakeline.sinks.text_files import retire_files, write_files
@@ -90,6 +90,7 @@ def filter_points(broadcasts: DataFrame, box: Box) -> Filtered:
     """The legacy broadcasts whose point lies in the box, with counters per geodatabase. Other shapes are skipped."""
     points = flatten_points(broadcasts)
     report = points.groupBy("gdb_name").agg(*filter_counters(box, "x", "y"))
+    tell_of(report, "Filtered")
     return Filtered(points.where(box.holds("x", "y")), report)
 
 

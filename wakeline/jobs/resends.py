@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import utc_day
+from wakeline.functions.times import utc_day, within_days
 from wakeline.operators.dedupe import first_reports
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.resends import newest_versions, with_outcome
@@ -87,11 +87,15 @@ class DailyTracks:
         news = resends if new_resends is None else new_resends
         touched = checkpoint(_with_day(reports(news)).select(_TRACK).distinct())
         days, touched = partition_values(touched, DAY), broadcast_if_small(touched)
-        originals, versions = (
-            _with_day(rows).join(touched, _TRACK, "left_semi").select(*ids, *REPORT_KEY, "lat", "lon")
-            for rows, ids in ((positions, ["report_id"]), (resends, ["resend_id", "sent_at"]))
-        )
-        redone = self._simplified(newest_versions(originals, versions), is_refreshed=True)
+        if not days:
+            return
+
+        def of_touched_tracks(rows: DataFrame, *ids: str) -> DataFrame:
+            nearby = _with_day(rows.where(within_days(F.col("base_date_time"), min(days), max(days))))
+            return nearby.join(touched, _TRACK, "left_semi").select(*ids, *REPORT_KEY, "lat", "lon")
+
+        versions = of_touched_tracks(positions, "report_id"), of_touched_tracks(resends, "resend_id", "sent_at")
+        redone = self._simplified(newest_versions(*versions), is_refreshed=True)
         self.table.update(days, lambda stored: stored.join(touched, _TRACK, "left_anti").unionByName(redone))
 
     def read(self) -> DataFrame:

@@ -14,7 +14,8 @@ from wakeline.kernels.batches import places
 from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, simplification_cost
 from wakeline.operators.long_tracks.points import as_points, number_long_tracks
 from wakeline.operators.long_tracks.wavefront import coupling_costs
-from wakeline.operators.sequences import LONG_GROUP, SLICE, Sequences
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.session import checkpoint, materialize
 
 # The cost of one slice from its places, their keep flags, the measure, and any further values of its first row.

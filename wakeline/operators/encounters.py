@@ -33,8 +33,7 @@ def find_encounters(fixes: DataFrame, radius_m: float = 500.0) -> DataFrame:
     reach, vessel = radius_m / 1000 / KM_PER_DEGREE * _MARGIN, F.struct("lat", "mmsi", "lon")
     homes = _in_own_cell(sightings, reach).select(*_SLOT, vessel.alias("north"))
     lookouts = _in_reached_cells(sightings, reach).select(*_SLOT, vessel.alias("south"))
-    loads = homes.groupBy(_SLOT).agg(F.ceil(F.count("*") / _VESSELS_PER_TASK).alias("tasks"))
-    neighbours = salted_join(homes, lookouts, _SLOT, loads, "inner")
+    neighbours = salted_join(homes, lookouts, _SLOT, "inner", rows_per_task=_VESSELS_PER_TASK)
 
     metres = great_circle_km(F.col("north"), F.col("south")) * 1000
     meetings = neighbours.where((F.col("south") < F.col("north")) & (metres <= radius_m))

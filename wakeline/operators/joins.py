@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -38,38 +38,34 @@ def join_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> Da
     return F.broadcast(table) if size <= BROADCAST_BYTES.of(spark) else table
 
 
-def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], loads: DataFrame, how: str) -> DataFrame:
-    """Join with each hot key shared out over several tasks.
+def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with few rows per key onto facts in which a few keys may dominate: broadcast it, or else salt."""
+    if fits_broadcast(details):
+        return facts.join(F.broadcast(details), list(keys), how)
+    return salted_join(facts, details, keys, how, rows_per_task=SLICE_ROWS.of(facts.sparkSession))
+
 
-    ``loads`` gives keys their number of ``tasks``. Rows of ``dealt`` go to one of their key's tasks and rows of
-    ``repeated`` to all. Only the heaviest keys are salted, which bounds the broadcast; the rest join as usual.
+def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], how: str, rows_per_task: int) -> DataFrame:
+    """An inner or left join in which each hot key is shared out over several tasks.
+
+    A row of ``dealt`` goes to one of its key's tasks, and a row of ``repeated`` to all of them.
     """
-    keys = list(keys)
-    hot = loads.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS).select(*keys, "tasks")
-    hot = F.broadcast(dealt.sparkSession.createDataFrame(hot.toArrow(), hot.schema).toDF(*keys, "_tasks"))
+    keys, hot = list(keys), F.broadcast(_hot_keys(dealt, keys, rows_per_task))
+    tasks = F.coalesce("_tasks", F.lit(1))
     # A hash of the row, unlike a random salt, sends it to the same task when a lost stage is computed again.
     row_hash = F.xxhash64(*[name for name, kind in dealt.dtypes if "map<" not in kind])
-    tasks = F.coalesce("_tasks", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
-    salt = F.when(_any_null(keys), row_hash).otherwise(F.pmod(row_hash, tasks))
+    has_null_key = F.greatest(F.lit(False), *map(F.isnull, keys))
+    salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, tasks))
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
     left = dealt.join(hot, keys, "left").select(*dealt.columns, salt.alias("_salt"))
     right = repeated.join(hot, keys, "left").select(*repeated.columns, every_salt.alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _any_null(columns: Sequence[str]) -> Column:
-    return F.greatest(F.lit(False), *[F.isnull(column) for column in columns])
-
-
-def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with few rows per key onto facts in which a few keys may dominate.
-
-    Small details are broadcast. Otherwise a sample finds the keys to salt; it affects only the layout.
-    """
-    keys = list(keys)
-    if fits_broadcast(details):
-        return facts.join(F.broadcast(details), keys, how)
-    sample = facts.select(keys).sample(min(1.0, _SAMPLES_PER_TASK / SLICE_ROWS.of(facts.sparkSession)), seed=0)
-    loads = sample.groupBy(keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("tasks"))
-    return salted_join(facts, details, keys, loads, how)
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The heaviest keys of a sample, with the ``_tasks`` that they need. All other keys join as usual."""
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_TASK / rows_per_task), seed=0)
+    loads = sample.groupBy(*keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("_tasks"))
+    heaviest = loads.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS)
+    return rows.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema)

@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.sequences import LONG_GROUP, Sequences
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.slicing import LONG_GROUP
 
 POINT_NO = "_point_no"
 

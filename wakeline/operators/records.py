@@ -8,7 +8,6 @@ closed quote. Any other line is a *record*; a record with a whole-number MMSI an
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,27 +55,17 @@ def is_record() -> Column:
     return ~F.col("is_blank") & ~F.col("is_malformed")
 
 
-@cache
-def _unquoted(column: str) -> Column:
-    return text.unquote(F.col(column))
-
-
-@cache
-def _parsed(column: str) -> Column:
-    return _PARSERS[column](F.col(column))
-
-
 def with_texts(split: DataFrame, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Add position columns to split lines as untouched text; a field that the line or its header lacks is empty."""
     fields = {
         column: F.expr(f"coalesce(get(fields, layout[{POSITION_COLUMNS.index(column)}]), '')") for column in columns
     }
-    return split.withColumns(fields).withColumns({column: _unquoted(column) for column in columns})
+    return split.withColumns(fields).withColumns({column: text.unquote(F.col(column)) for column in columns})
 
 
 def with_values(split: DataFrame, columns: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Add typed position columns to split lines; values that do not parse are null."""
-    parsed = {column: _parsed(column) for column in columns if column in _PARSERS}
+    parsed = {column: _PARSERS[column](F.col(column)) for column in columns if column in _PARSERS}
     return with_computed(with_texts(split, columns), **parsed)
 
 

@@ -16,18 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.frames import spread, with_computed
+from wakeline.frames import spread
 from wakeline.kernels.batches import whole_groups
-from wakeline.settings import SLICE_ROWS
-
-LONG_GROUP = "_long_group"
-SLICE = "_slice"
-
-# The number of slices of long groups never exceeds twice this, which bounds every table broadcast per slice.
-# Beyond MAX_CUTS slices' worth of rows, the slices grow instead.
-MAX_CUTS = 200_000
-_MIN_CUTS_PER_GROUP = 2
-_SAMPLES_PER_SLICE = 32
+from wakeline.operators.slicing import LONG_GROUP, SLICE, slice_groups
 
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
@@ -50,17 +41,10 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice the groups at sampled rows. This scans the key and order columns once.
-
-        The sample only decides where slices end; any choice gives the same results.
-        """
+        """Slice the groups. This runs a Spark job over the key and order columns, so store costly rows first."""
         keys, order = tuple(keys), tuple(order)
-        cuts, slice_rows = _choose_cuts(rows, keys, order, max(SLICE_ROWS.of(rows.sparkSession), _SAMPLES_PER_SLICE))
-        if cuts is None:
-            sliced = rows.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
-        else:
-            sliced = _assign_slices(rows, keys, order, cuts)
-        return cls(sliced, keys, order, slice_rows, cuts is not None)
+        sliced = slice_groups(rows, keys, order)
+        return cls(sliced.rows, keys, order, sliced.slice_rows, sliced.has_long_groups)
 
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
@@ -199,47 +183,3 @@ class Sequences:
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _choose_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int
-) -> tuple[pa.Table | None, int]:
-    """The sorted cut points of each long group (None without one), and the slice size that they give."""
-    sample = rows.select(*keys, *order).sample(_SAMPLES_PER_SLICE / slice_rows, seed=0).persist()
-    try:
-        sizes = sample.groupBy(*keys).count().where(F.col("count") >= _MIN_CUTS_PER_GROUP * _SAMPLES_PER_SLICE)
-        in_long_groups = sizes.agg(F.sum("count")).first()[0]
-        if not in_long_groups:
-            return None, slice_rows
-        thinning = max(1.0, 1.1 * in_long_groups / (MAX_CUTS * _SAMPLES_PER_SLICE))
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        cuts = (
-            sample.sample(1 / thinning, seed=1)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-            .where(F.size("_cuts") >= _MIN_CUTS_PER_GROUP)
-            .toArrow()
-        )
-        return (cuts if cuts.num_rows else None), int(slice_rows * thinning)
-    finally:
-        sample.unpersist()
-
-
-def _assign_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: pa.Table) -> DataFrame:
-    """Count the cut points at or before each row by a binary search, one projection per halving."""
-    most_cuts = max(len(points) for points in cuts["_cuts"])
-    numbered = cuts.append_column(LONG_GROUP, pa.array(range(cuts.num_rows), pa.int32()))
-    long_groups = rows.sparkSession.createDataFrame(numbered)
-    if keys:
-        long_groups = long_groups.withColumnsRenamed({key: f"_cut_{key}" for key in keys})
-        searched = rows.join(F.broadcast(long_groups), [F.equal_null(key, f"_cut_{key}") for key in keys], "left")
-    else:
-        searched = rows.withColumns({"_cuts": long_groups.select("_cuts").scalar(), LONG_GROUP: F.lit(0)})
-    searched = searched.withColumn(SLICE, F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + (1 << power)
-        is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    return with_computed(searched.select(*rows.columns, LONG_GROUP, SLICE), **{SLICE: F.col(SLICE)})

@@ -11,7 +11,8 @@ from wakeline.kernels.batches import places
 from wakeline.kernels.coupling import FRECHET, coupling_cost
 from wakeline.operators.long_tracks.points import as_points, number_long_tracks
 from wakeline.operators.long_tracks.wavefront import coupling_costs
-from wakeline.operators.sequences import LONG_GROUP, Sequences
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.slicing import LONG_GROUP
 from wakeline.session import checkpoint, materialize
 
 _PROBES_PER_RESULT = 4

@@ -20,7 +20,8 @@ from wakeline.kernels import bottom_up, top_down
 from wakeline.kernels.batches import timed_places
 from wakeline.operators.long_tracks import elimination, splitting
 from wakeline.operators.long_tracks.points import POINT_NO, as_points, number_long_tracks
-from wakeline.operators.sequences import LONG_GROUP, SLICE, Sequences
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.operators.tracks import with_sync_distances
 from wakeline.session import materialize
 

@@ -1,4 +1,4 @@
-"""How jobs tell of bad input without stopping."""
+"""How jobs tell of their work and of bad input without stopping."""
 
 import logging
 
@@ -22,6 +22,13 @@ def describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}".splitlines()[0]
 
 
+def tell_of(report: DataFrame, title: str) -> None:
+    """Log the first few rows of a report, if anyone is listening."""
+    if log.isEnabledFor(logging.INFO):
+        for row in report.orderBy(report.columns[0]).take(_MAX_LOGGED):
+            log.info("%s: %s", title, row.asDict())
+
+
 def warn_of(problems: DataFrame, title: str) -> bool:
     """Log the first few rows of a list of problems, and tell whether there are any."""
     rows = problems.orderBy(*problems.columns).take(_MAX_LOGGED + 1)

@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# The rows in one slice of a long group. A group of up to twice as many stays whole.
+# The rows in one slice of a long group, or fewer in a small table. A group of up to two slices stays whole.
 SLICE_ROWS = Setting("spark.wakeline.sliceRows", 125_000)
 
 # The largest measured size of a table that is sent to every executor.

@@ -24,6 +24,8 @@ class Table:
     options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: Location, schema: StructType | str, *partition_by: str):
+        if not partition_by:
+            raise ValueError("A table needs a partition column; without one, a write would clear its whole folder")
         self.spark, self.path, self.schema, self.partition_by = spark, qualified(spark, location), schema, partition_by
 
     def read(self, values: Iterable | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.types import DataType
 
 from wakeline import storage
 from wakeline.frames import arrow_schema, arrow_table, for_each_row, run_for_effects, spread
-from wakeline.operators.sequences import LONG_GROUP, SLICE, Sequences
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.session import Location, checkpoint, qualified
 from wakeline.settings import MAX_FILE_BYTES
 

@@ -53,7 +53,14 @@ class _StoredFile:
 
     def __init__(self, path: str):
         self._file = self._guarded(storage.open_file, path)
-        self.seek, self.tell, self.seekable = self._file.seek, self._file.tell, self._file.seekable
+        self.tell, self.seekable = self._file.tell, self._file.seekable
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # In a tiny archive, zipfile probes before the start and expects the error of an ordinary file.
+            raise OSError(str(error)) from error
 
     def read(self, size: int | None = None) -> bytes:
         return self._guarded(self._file.read, size)
