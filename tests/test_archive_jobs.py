@@ -13,7 +13,7 @@ from zstandard import compress
 from tests.support import column_of, read_tree, table_of, tuples_of, write_tree, zipped
 from wakeline import storage
 from wakeline.frames import local_table
-from wakeline.jobs import download, extract, ingest, legacy, organize
+from wakeline.jobs import download, extract, ingest, legacy, organize, read
 from wakeline.operators.boxes import Box
 from wakeline.operators.months import MonthRange
 from wakeline.operators.simplify import Simplifier
@@ -109,6 +109,16 @@ def test_extraction_is_all_or_nothing_per_archive(spark, tmp_path):
     }
 
 
+def test_archives_are_read_without_unpacking_them(spark, tmp_path):
+    day = sailing(0, 1).encode()
+    sound = {"a.zip": zipped(("a/", ""), ("a/b.csv", "h\r\n\rx"))}
+    sound |= {"day.csv.zst": compress(day[:40]) + compress(day[40:])}
+    write_tree(tmp_path, sound | {"cut.csv.zst": compress(day) + compress(day)[:-1], "page.zip": "<html>"})
+    lines = tuples_of(read.read_zip_lines(spark, tmp_path), "member_no", "line_no", "line_text")
+    assert lines == [(2, 1, "h"), (2, 2, ""), (2, 3, "x")]
+    assert tuples_of(read.read_zst_positions(spark, tmp_path), "file_name", "lon") == [("day.csv", 0), ("day.csv", 1)]
+
+
 def test_an_oversized_member_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "_SHARED_MEMBER_BYTES", 0)
     write_tree(tmp_path, {"a.zip": zipped(("large.csv", sailing(*range(60))), ("small.csv", sailing(0)))})

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support import at, column_of, plan_of, read_tree, tuples_of, write_tree
-from wakeline.jobs import clean
+from tests.support import assert_same_rows, at, column_of, plan_of, read_tree, tuples_of, write_tree
+from wakeline.jobs import clean, read
 from wakeline.jobs.filter import filter_files, filter_months
 from wakeline.jobs.simplify import simplify_files
 from wakeline.operators import records
@@ -118,6 +118,14 @@ def test_merged_months_feed_the_next_stages(spark, tmp_path):
     assert list(read_tree(tmp_path / "out")) == ["202301/vw_202301.csv"]
 
 
+def test_merged_files_read_back_with_every_field_untouched(spark, tmp_path):
+    lines = [",", '#1," a,""b"" "', "\\,back\\\"slash", " 7\t,\u00a0"]
+    source = write_tree(tmp_path / "in", {"202301/a.csv": csv("MMSI,VesselName", *lines)})
+    clean.merge_months(spark, source, tmp_path / "merged")
+    before, after = (read.read_position_files(spark, tree) for tree in (source, tmp_path / "merged"))
+    assert_same_rows(after.drop("source_file"), before)
+
+
 def test_every_line_is_accepted_or_quarantined(spark, tmp_path):
     time = "2023-01-31T22:00:00"
     lines = {"blank": "\t", "malformed": '1,"2"3', "bad_time": HEADER, "bad_mmsi": f"1.0,{time},x,y"}

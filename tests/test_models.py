@@ -105,7 +105,7 @@ def test_forecasts_without_training_or_courses_stay_on_the_globe(spark):
 def test_planted_lanes_are_found_as_routes(spark, either_scale, lane_traffic):
     loner = passage(900, (-70, 41), (-70, 40.6))
     trips = rows_of(find_routes(trip_shapes(tracks_from(spark, lane_traffic + loner + ODD_ROWS))))
-    routes = naive.group(trips, "route_no")
+    routes = naive.group(trips, "route_id")
     assert [trip["mmsi"] for trip in routes.pop((None,))] == [900]
     assert sorted([trip["mmsi"] // 100 for trip in own] for own in routes.values()) == [[0] * 12, [1] * 12, [2] * 12]
     assert all(sum(trip["is_typical"] for trip in own) == 1 for own in routes.values())
