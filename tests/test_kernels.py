@@ -51,6 +51,12 @@ def test_elimination_stops_at_a_budget(track, budget):
     assert np.flatnonzero(levels == np.inf).tolist() == ids(naive.by_area(track, math.inf, budget))
 
 
+def test_a_track_long_enough_for_several_queues_is_thinned_alike():
+    track = wander(6000, seed=2)
+    levels = bottom_up.area_levels(points_of(track), np.array([0, len(track)]), max_area=1e-4)
+    assert np.flatnonzero(levels > 1e-4).tolist() == ids(naive.by_area(track, 1e-4))
+
+
 @thorough
 @given(tracks(), st.sampled_from(list(DISTANCES)), st.sampled_from([0.0, 0.5, 1.0, 2.0]))
 def test_split_levels_answer_every_higher_threshold(track, algorithm, threshold):

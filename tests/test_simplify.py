@@ -104,6 +104,23 @@ def test_long_tracks_are_simplified_as_a_whole(spark, tiny_slices, fleet, algori
     assert_same_rows(Simplifier(algorithm, threshold).apply(tracks_from(spark, fleet)), expected)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 2.0])
+def test_many_long_tracks_full_of_ties(spark, tiny_slices, algorithm, threshold):
+    chance, rows = random.Random(1), []
+    for mmsi in range(100):
+        lon, lat, seconds, unrest = 0, 0, 0, chance.choice([0.1, 1])
+        for _ in range(chance.randint(60, 330)):
+            seconds += chance.choice([0, 1, 1, 5])
+            if chance.random() < unrest:
+                lon, lat = lon + chance.randint(-2, 2), lat + chance.randint(-1, 1)
+            rows += track_of([(lon, lat)], mmsi=mmsi, base_date_time=at(seconds))
+    simplify = naive.SIMPLIFIERS[algorithm]
+    expected = [fix for track in naive.tracks(reports_of(rows), "mmsi") for fix in simplify(track, threshold)]
+    assert_same_rows(Simplifier(algorithm, threshold).apply(tracks_from(spark, rows)), expected)
+
+
 def test_long_tracks_are_reduced_to_a_budget(spark, tiny_slices, fleet):
     kept = [naive.by_area(track, math.inf, budget=7) for track in naive.tracks(fleet, "mmsi")]
     expected = [fix | {"point_no": number} for track in kept for number, fix in enumerate(track, 1)]

@@ -58,7 +58,7 @@ class CurrentReports:
         """Merge a named batch of resends. Doing so again, or in another order, gives the same table."""
         self.keyless_resends.put(resends.where(~is_report()).withColumn("batch", F.lit(batch)))
         arriving = _with_day(reports(resends))
-        keys = broadcast_if_small(arriving.select(*REPORT_KEY))
+        keys = broadcast_if_small(checkpoint(arriving.select(*REPORT_KEY).distinct()))
 
         def merged(stored: DataFrame) -> DataFrame:
             touched, untouched = (stored.join(keys, list(REPORT_KEY), how) for how in ("left_semi", "left_anti"))

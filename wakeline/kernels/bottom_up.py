@@ -1,10 +1,16 @@
 """Visvalingam-Whyatt elimination (Visvalingam and Whyatt, 1993) with a heap, in O(n log n)."""
 
+import math
 import sys
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 
+_QUEUE_LENGTH = 2048
+_MOST_QUEUES = 64
+
 
 def eliminate(points: np.ndarray, max_area: float, min_points: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of the removed points in order of removal, and the area that each had when removed.
@@ -12,34 +18,44 @@ def eliminate(points: np.ndarray, max_area: float, min_points: int = 2) -> tuple
     The interior point with the smallest triangle goes first, the earliest on ties, until that area exceeds
     ``max_area`` or only ``min_points`` remain.
     """
-    size = points.shape[1]
-    max_area = min(max_area, sys.float_info.max)
+    removals = islice(_removals(points, min(max_area, sys.float_info.max)), max(points.shape[1] - min_points, 0))
+    history = np.fromiter(removals, dtype=[("point", np.int64), ("area", np.float64)])
+    return history["point"], history["area"]
+
+
+def _removals(points: np.ndarray, max_area: float) -> Iterator[tuple[int, float]]:
+    last = points.shape[1] - 1
     to_middle, to_end = points[:2, 1:-1] - points[:2, :-2], points[:2, 2:] - points[:2, :-2]
-    first_areas = np.abs(to_middle[0] * to_end[1] - to_end[0] * to_middle[1]) / 2
-    small = np.flatnonzero(first_areas <= max_area)
-    queue = list(zip(first_areas[small].tolist(), (small + 1).tolist()))
-    heapify(queue)
-
-    x, y = points[0].tolist(), points[1].tolist()
-    current = [None, *first_areas.tolist(), None]
-    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-    removed, areas = [], []
-    while queue and size - len(removed) > min_points:
-        area, point = heappop(queue)
-        if current[point] != area:
-            continue
-        current[point] = None
-        removed.append(point)
-        areas.append(area)
-        left, right = before[point], after[point]
-        after[left], before[right] = right, left
-        for a, b, c in ((before[left], left, right), (left, right, after[right])):
-            if current[b] is not None:
-                area = abs((x[b] - x[a]) * (y[c] - y[a]) - (x[c] - x[a]) * (y[b] - y[a])) / 2
-                if area <= max_area and area != current[b]:
-                    heappush(queue, (area, b))
-                current[b] = area
-    return np.array(removed, dtype=np.int64), np.array(areas, dtype=np.float64)
+    areas = np.concatenate(([np.inf], np.abs(to_middle[0] * to_end[1] - to_end[0] * to_middle[1]) / 2, [np.inf]))
+    x, y, current = points[0].tolist(), points[1].tolist(), memoryview(areas)
+    before, after = list(range(-1, last)), list(range(1, last + 2))
+
+    for queue, ceiling in _queues(areas, max_area):
+        while queue:
+            area, point = heappop(queue)
+            if current[point] != area:
+                continue
+            yield point, area
+            left, right, current[point] = before[point], after[point], math.inf
+            after[left], before[right] = right, left
+            for a, b, c in ((before[left], left, right), (left, right, after[right])):
+                if 0 < b < last:
+                    area = abs((x[b] - x[a]) * (y[c] - y[a]) - (x[c] - x[a]) * (y[b] - y[a])) / 2
+                    if area <= ceiling and area != current[b]:
+                        heappush(queue, (area, b))
+                    current[b] = area
+
+
+def _queues(areas: np.ndarray, max_area: float) -> Iterator[tuple[list[tuple[float, int]], float]]:
+    """Again and again, a heap of all points whose area is now up to some ceiling, and that ceiling.
+
+    Many short heaps give the same order as one long one, and are several times quicker as they stay in the cache.
+    """
+    length = max(_QUEUE_LENGTH, len(areas) // _MOST_QUEUES)
+    while len(small := np.flatnonzero(areas <= max_area)):
+        ceiling = float(np.partition(areas[small], length)[length]) if len(small) > length else max_area
+        small = small[areas[small] <= ceiling]
+        yield sorted(zip(areas[small].tolist(), small.tolist())), ceiling
 
 
 def area_levels(points: np.ndarray, offsets: np.ndarray, max_area: float, min_points: int = 2) -> np.ndarray:

@@ -48,15 +48,13 @@ class Table:
 
     def replace(self, rows: DataFrame, values: Collection | None = None) -> None:
         """Make the rows the whole content of the table, or of the given values of its first partition column."""
-        earlier = self._files(values)
-        self.put(rows)
-        if earlier:
-            storage.retire(self.path, earlier & self._files(values))
+        self._publish_pending()
+        self._replace(rows, values)
 
     def update(self, values: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by a function of their present rows, safely across a stop.
 
-        The new rows are first stored whole in a draft, which a marker names until they are in place. An update that
+        The new rows are first stored whole in a draft, which a marker names until they are in place. A write that
         finds the marker of a stopped one completes that first, so it never starts from a half-replaced table.
         """
         self._publish_pending()
@@ -73,11 +71,17 @@ class Table:
         self._publish_pending()
         draft.remove()
 
+    def _replace(self, rows: DataFrame, values: Collection | None) -> None:
+        earlier = self._files(values)
+        self.put(rows)
+        if earlier:
+            storage.retire(self.path, earlier & self._files(values))
+
     def _publish_pending(self) -> None:
         marker = f"{self.path}/{_PENDING}"
         if pending := storage.read_json(marker):
             rows = self.spark.read.schema(self.schema).parquet(f"{self.path}{pending['draft']}/rows")
-            self.replace(clustered(rows, *self.partition_by), pending["values"])
+            self._replace(clustered(rows, *self.partition_by), pending["values"])
             storage.write_json(marker, None)
 
     def _folders(self, values: Iterable | None) -> list[str]:

@@ -40,7 +40,8 @@ class _MonthFolderWatch(ABC):
 
     def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         paths = {(name := relative_name(unquote(uri), root)): f"{root}/{name}" for uri, root in arrivals.collect()}
-        scan = scan_files(self.spark, paths)
+        # A file is offered only once, so one that cannot be read must fail its batch rather than be passed over.
+        scan = scan_files(self.spark, paths, strict=True)
         scan = CsvScan(*(rows.where(F.isnotnull("yyyymm")) for rows in (scan.files, scan.lines)))
         self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
 
