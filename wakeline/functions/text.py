@@ -18,7 +18,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _NUMBER = rf"\A{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
 _WHOLE_NUMBER = rf"\A{_PADDING}[+-]?+[0-9]++{_PADDING}\z"
-# Nearly all numbers have this form, which needs no stripping and cannot overflow.
+# Nearly all numbers have this form, which needs no stripping and is always finite.
 _PLAIN_NUMBER = r"\A-?+[0-9]{1,99}+\.?+[0-9]{0,99}+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
 
@@ -62,7 +62,8 @@ def to_number(text: Column) -> Column:
 
 
 def to_whole_number(text: Column) -> Column:
-    return F.when(text.rlike(_WHOLE_NUMBER), strip(text).try_cast("bigint"))
+    plain, unusual = text.try_cast("bigint"), strip(text).try_cast("bigint")
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_WHOLE_NUMBER), unusual)
 
 
 def to_time(text: Column) -> Column:

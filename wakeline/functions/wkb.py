@@ -12,6 +12,7 @@ _X_OFFSET, _Y_OFFSET = 5, 13
 
 
 def is_point(shape: Column) -> Column:
+    """Whether the bytes are a whole point, with or without z, in either byte order."""
     tag = F.substring(shape, 1, _X_OFFSET)
     kinds = [
         (F.length(shape) == size) & (tag == struct.pack(f"{order}BI", mark, code))

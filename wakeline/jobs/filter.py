@@ -11,9 +11,10 @@ from wakeline.operators import records, reports
 from wakeline.operators.boxes import BOUNDS, Box, filter_counters, is_valid_box, match_boxes
 from wakeline.operators.legacy import flatten_points
 from wakeline.operators.months import MonthRange, month_grid
+from wakeline.operators.sequences import Sequences
 from wakeline.problems import log, tell_of, warn_of
 from wakeline.session import Location, checkpoint, materialize, qualified
-from wakeline.sinks.tables import Table, clustered, write_table
+from wakeline.sinks.tables import Table, write_table
 from wakeline.sinks.text_files import retire_files, write_files
 from wakeline.sources.csv_files import ORIGIN, CsvScan, find_files, scan_files
 
@@ -106,7 +107,8 @@ def extract_boxes(positions: DataFrame, boxes: DataFrame, destination: Location)
     """
     checked = boxes.withColumn("is_valid", is_valid_box())
     warn_of(checked.where(~F.col("is_valid")).select("box_id", *BOUNDS), "Invalid box")
-    matched = match_boxes(positions, boxes).drop(*BOUNDS)
-    written = write_table(clustered(matched, "box_id", "yyyymm"), destination, "box_id", "yyyymm")
+    # A large box holds most rows, so its months are written in slices.
+    extracts = Sequences.of(match_boxes(positions, boxes).drop(*BOUNDS), ["box_id", "yyyymm"], ["report_id"])
+    written = write_table(extracts.gathered().to_frame(), destination, *extracts.keys)
     totals = written.groupBy("box_id").agg(*reports.position_totals())
     return checked.select("box_id", "is_valid").join(totals, "box_id", "left").fillna(0, ["n_rows", "n_vessels"])

@@ -171,8 +171,10 @@ def corridor_cost(
 
     ``kept_at`` gives the rising indexes among ``points`` at which the kept points belong.
     """
-    size = points.shape[1]
+    size, limit = points.shape[1], np.inf
+    if measure == FRECHET and radius > 1:
+        limit = corridor_cost(points, kept, kept_at, measure, 1, is_last_optional)
     padded = np.concatenate((np.zeros(radius, dtype=np.int64), kept_at, np.full(radius, size - 1)))
     corridor = np.stack((padded[: len(kept_at)], padded[2 * radius :] + 1))
-    _, ends = fill_tile(points, kept, border(size, 0.0), border(len(kept_at), 0.0), measure, np.inf, corridor)
+    _, ends = fill_tile(points, kept, border(size, 0.0), border(len(kept_at), 0.0), measure, limit, corridor)
     return float(ends[-2:].min() if is_last_optional else ends[-1])

@@ -17,6 +17,7 @@ def number_long_tracks(tracks: Sequences) -> DataFrame:
 
 
 def as_points(numbered: DataFrame) -> DataFrame:
+    """The result of :func:`number_long_tracks` as points."""
     return numbered.select(
         F.col(LONG_GROUP).alias("track"),
         F.col(POINT_NO).alias("point_no"),

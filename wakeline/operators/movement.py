@@ -73,6 +73,7 @@ def find_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> DataFrame:
 
 
 def without_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> Sequences:
+    """The tracks without the fixes of :func:`find_spikes`."""
     plausible = _judge_spikes(tracks, max_knots).where(_unless(F.col("is_spike")))
     return plausible.select(*tracks.to_frame().columns)
 

@@ -64,6 +64,10 @@ class Sequences:
     def to_frame(self) -> DataFrame:
         return self.rows.drop(LONG_GROUP, SLICE)
 
+    def gathered(self) -> Self:
+        """Bring the rows of each slice into one partition."""
+        return self.transform(lambda rows: spread(rows, *self.slice_keys))
+
     def short_groups(self) -> Self:
         """The groups that fit one task."""
         return replace(self, rows=self.rows.where(F.col(LONG_GROUP).isNull()), has_long_groups=False)
@@ -142,7 +146,7 @@ class Sequences:
         """
         slice_keys, arranged = self.slice_keys, self.rows
         if not self.is_arranged:
-            arranged = spread(arranged, *slice_keys).sortWithinPartitions(*slice_keys, *self.order)
+            arranged = self.gathered().rows.sortWithinPartitions(*slice_keys, *self.order)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table, offsets in whole_groups(batches, slice_keys):

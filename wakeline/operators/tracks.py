@@ -27,18 +27,22 @@ def is_report() -> Column:
 
 
 def reports(positions: DataFrame) -> DataFrame:
+    """The rows that have a vessel and a time."""
     return positions.where(is_report())
 
 
 def fixes(positions: DataFrame) -> DataFrame:
+    """The reports with finite coordinates, in range or not."""
     return positions.where(is_report() & geometry.is_finite(F.col("lon")) & geometry.is_finite(F.col("lat")))
 
 
 def valid_fixes(positions: DataFrame) -> DataFrame:
+    """The reports whose place is on the globe."""
     return positions.where(is_report() & geometry.is_on_earth(F.col("lon"), F.col("lat")))
 
 
 def tracks_of(rows: DataFrame, keys: Sequence[str] = VESSEL, order: Sequence[str] = TRACK_ORDER) -> Sequences:
+    """The rows as tracks, which all track operators take. Pass other ``keys`` for tracks per file or month."""
     return Sequences.of(rows, keys, order)
 
 

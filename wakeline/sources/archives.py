@@ -64,6 +64,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 
 
 def damaged(contents: DataFrame) -> DataFrame:
+    """The rows of :func:`inspect_archives` for the archives that are not sound."""
     return contents.where(F.col("error").isNotNull())
 
 

@@ -68,6 +68,7 @@ def _month_folders(root: str, month: str) -> list[str]:
 
 
 def scan_tree(spark: SparkSession, root: Location, months: Iterable[str] | None = None) -> CsvScan:
+    """Scan all that :func:`find_files` finds."""
     return scan_files(spark, find_files(spark, root, months))
 
 

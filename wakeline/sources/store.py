@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline import storage
 from wakeline.frames import expand_rows, local_table
-from wakeline.session import Location, checkpoint, qualified
+from wakeline.session import Location, materialize, qualified
 
 _LAYOUT = r"(?s)\A(feed_id=(-?[0-9]+)/)?(?:(.*)/)?([^/]*)\z"
 
@@ -40,7 +40,7 @@ def list_store(spark: SparkSession, root: Location) -> DataFrame:
     tops = local_table(spark, storage.list_folder(root), "name string, is_file boolean, top_bytes bigint")
     files = expand_rows(tops, list_files, "archive string, size_bytes bigint").select("archive", "size_bytes")
     tree, feed_id, folder, file_name = (F.regexp_extract("archive", _LAYOUT, group) for group in range(1, 5))
-    return checkpoint(files).withColumns(
+    return materialize(files).withColumns(
         {
             "tree": tree,
             "feed_id": F.zeroifnull(feed_id.try_cast("bigint")),
