@@ -20,7 +20,7 @@ _LINES = ["007,2023-1-31 2:0:0,41,-70", "7,x, 41 ,-70", "7,x, 41 ,-70\t", "", _H
 
 def _positions() -> list[dict]:
     rows = wander(150, seed=1, vessel_type="70") + wander(150, seed=1, mmsi=-5, source_file="", yyyymm="")
-    rows += wander(90, seed=2, mmsi=2**63 - 1, source_file="a/ü*.csv", yyyymm="2023/02", transceiver_class="B")
+    rows += wander(90, seed=2, mmsi=2**63 - 1, source_file="a/ü*.csv", yyyymm="2023/02" * 60, transceiver_class="B")
     rows += track_of([(-70, 41)] * 250, mmsi=3, base_date_time=at(60), sog=0.0) + wander(9, seed=3, mmsi=3)
     rows += [{"mmsi": 4, "lon": lon, "lat": lat, "sog": lon, "cog": lat} for lon, lat in product(_NUMBERS, repeat=2)]
     rows += track_of([(180, 90), (-180, -90), (179.999, 0), (-179.999, 0)], mmsi=5, sog=9.0)
@@ -78,7 +78,7 @@ def _catalog() -> dict[str, list[dict]]:
 
 def _layers() -> dict[str, list[dict]]:
     shapes = [None, *[struct.pack(">BIdd", 0, 1, x, 41) for x in (-70, math.nan, math.inf)]]
-    broadcasts = [*product(["", "Zone 1/*"], [None, 1, 2], shapes), ("broken", 1, b"")]
+    broadcasts = [*product(["", "Zöne 1/*" * 60], [None, 1, 2], shapes), ("broken", 1, b"")]
     drafts = enumerate([0.25, 0.35, math.nan, 1e21, None, 7.0])
     return {
         "gdb_broadcasts": [

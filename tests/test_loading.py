@@ -16,7 +16,7 @@ from wakeline.problems import JobFailed
 from wakeline.schema import LOADED_SCHEMA
 from wakeline.sinks.jdbc import URL_VARIABLE, JdbcDatabase
 from wakeline.sinks.sqlite import SqliteDatabase
-from wakeline.sinks.tables import Table
+from wakeline.sinks.tables import Table, write_table
 from wakeline.sources.tables import read_loaded
 
 HEADER = "MMSI,BaseDateTime,LAT,LON,VesselName\n"
@@ -131,9 +131,7 @@ def test_an_update_that_stopped_halfway_is_completed_by_the_next(spark, tmp_path
 
 def test_a_selection_reads_only_its_months_and_pushes_the_box_down(spark, tmp_path):
     rows = positions_of(spark, track_of([(0, 0), (5, 5)]) + track_of([(0, 0)], yyyymm="202212"))
-    table = Table(spark, tmp_path, rows.schema, "yyyymm")
-    table.replace(rows)
-    selected = select_positions(table, MonthRange(first="202301"), Box(0, 0, 1, 1))
+    selected = select_positions(write_table(rows, tmp_path, "yyyymm"), MonthRange(first="202301"), Box(0, 0, 1, 1))
     assert column_of(selected, "report_id") == [0]
     plan = plan_of(selected)
     assert "PartitionFilters: [isnotnull(yyyymm" in plan and "GreaterThanOrEqual(lon,0.0)" in plan

@@ -14,7 +14,7 @@ from wakeline.operators.months import MonthRange, month_grid
 from wakeline.operators.sequences import Sequences
 from wakeline.problems import log, tell_of, warn_of
 from wakeline.session import Location, checkpoint, materialize, qualified
-from wakeline.sinks.tables import Table, write_table
+from wakeline.sinks.tables import write_table
 from wakeline.sinks.text_files import retire_files, write_files
 from wakeline.sources.csv_files import ORIGIN, CsvScan, find_files, scan_files
 
@@ -95,9 +95,9 @@ def filter_points(broadcasts: DataFrame, box: Box) -> Filtered:
     return Filtered(points.where(box.holds("x", "y")), report)
 
 
-def select_positions(table: Table, months: MonthRange, box: Box) -> DataFrame:
+def select_positions(table: DataFrame, months: MonthRange, box: Box) -> DataFrame:
     """The rows of a table stored by ``yyyymm`` in a box. Only those months are read, and the box reaches the scan."""
-    return table.read().where(months.holds("yyyymm") & box.holds())
+    return table.where(months.holds("yyyymm") & box.holds())
 
 
 def extract_boxes(positions: DataFrame, boxes: DataFrame, destination: Location) -> DataFrame:

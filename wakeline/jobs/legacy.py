@@ -12,7 +12,7 @@ from wakeline.operators.legacy import flatten_points, layers_to_positions
 from wakeline.problems import JobFailed, warn_of
 from wakeline.schema import HEADER_NAMES
 from wakeline.session import Location, checkpoint, materialize
-from wakeline.sinks.tables import CsvDatasets, partition_values
+from wakeline.sinks.tables import CsvDatasets, folder_name, partition_values
 from wakeline.sources.archives import find_archives
 from wakeline.sources.geodatabases import GdalReader, LayerReader, find_layers, read_layers
 
@@ -47,14 +47,14 @@ def export_layers(layers: Mapping[str, DataFrame], destination: Location) -> Dat
     report = checkpoint(_describe(flattened))
     failed = report.where(F.col("status") == "failed").select("dataset")
     has_failures = warn_of(failed, "Layer has shapes that are not points")
-    geodatabases = partition_values(report, "gdb_name")
     for name, layer in flattened.items():
         rows = layer.withColumn("dataset", F.concat("gdb_name", F.lit(f"_{name}")))
         if "shape_state" in layer.columns:
             rows = rows.join(broadcast_if_small(failed), "dataset", "left_anti") if has_failures else rows
             rows = rows.drop("shape_state").withColumnsRenamed({"x": "X", "y": "Y"})
         datasets = CsvDatasets(rows.sparkSession, destination, rows.schema, "dataset")
-        datasets.replace(rows, [f"{geodatabase}_{name}" for geodatabase in geodatabases])
+        folders = report.where(F.col("layer") == name).withColumn("dataset", folder_name("dataset"))
+        datasets.replace(rows.withColumn("dataset", folder_name("dataset")), partition_values(folders, "dataset"))
     return report
 
 
@@ -92,6 +92,7 @@ def _describe(flattened: Mapping[str, DataFrame]) -> DataFrame:
 def export_positions(broadcasts: DataFrame, vessels: DataFrame, voyages: DataFrame, destination: Location) -> DataFrame:
     """Write each geodatabase as a CSV dataset of positions with the standard header, and return the positions."""
     positions = materialize(layers_to_positions(broadcasts, vessels, voyages))
-    texts = positions.drop("broadcast_id").withColumnsRenamed(HEADER_NAMES)
+    filed = positions.withColumn("gdb_name", folder_name("gdb_name"))
+    texts = filed.drop("broadcast_id").withColumnsRenamed(HEADER_NAMES)
     CsvDatasets(texts.sparkSession, destination, texts.schema, "gdb_name").replace(texts)
     return positions

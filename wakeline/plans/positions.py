@@ -23,7 +23,7 @@ from wakeline.plans.common import (
 )
 from wakeline.schema import POSITION_COLUMNS, REPORT_KEY
 from wakeline.session import work_path
-from wakeline.sinks.tables import Table
+from wakeline.sinks.tables import write_table
 from wakeline.sources.tables import read_table
 
 _TOTALS_SQL = "count(DISTINCT mmsi) AS n_vessels, min(base_date_time) AS first_time, max(base_date_time) AS last_time"
@@ -32,9 +32,8 @@ _TOTALS_SQL = "count(DISTINCT mmsi) AS n_vessels, min(base_date_time) AS first_t
 def select_months_and_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of December 2022 to February 2023 inside the study box, from a table stored by month."""
     places = read_positions(spark, data_dir).select("report_id", "yyyymm", *REPORT_KEY, "lat", "lon")
-    table = Table(spark, work_path(spark, "by-month"), places.schema, "yyyymm")
-    table.replace(places)
-    return select_positions(table, MonthRange("202212", "202302"), STUDY_BOX).select(places.columns)
+    table = write_table(places, work_path(spark, "by-month"), "yyyymm")
+    return select_positions(table, MonthRange("202212", "202302"), STUDY_BOX)
 
 
 SELECT_MONTHS_AND_BOX_SQL = f"""

@@ -8,13 +8,16 @@ a partition that gets no new rows are set aside under ``_retired``, not deleted.
 from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline import storage
 from wakeline.session import Location, literal_path, qualified
 
 _PENDING = "_pending.json"
+# File systems allow 255 bytes in a name, and Spark's escapes can triple a value's length.
+_LONGEST_VALUE_BYTES = 76
 
 
 class Table:
@@ -122,10 +125,17 @@ def in_order(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
+def folder_name(text: Column | str) -> Column:
+    """A text from the data as a partition value. One too long for a folder's name is shortened with a digest."""
+    shortened = F.concat(F.substring(text, 1, _LONGEST_VALUE_BYTES // 2), F.lit("-"), F.md5(text))
+    return F.coalesce(F.when(F.octet_length(text) > _LONGEST_VALUE_BYTES, shortened), text)
+
+
 def write_table(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
     """Replace a whole table and return a scan of it, with the columns in their given order."""
     table = Table(rows.sparkSession, location, rows.schema, *partition_by)
-    table.replace(rows)
+    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
+    table.replace(rows.withColumns({name: folder_name(name) for name in texts}))
     return table.read().select(rows.columns)
 
 
