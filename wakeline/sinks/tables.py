@@ -125,10 +125,11 @@ def in_order(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def folder_name(text: Column | str) -> Column:
-    """A text from the data as a partition value. One too long for a folder's name is shortened with a digest."""
-    shortened = F.concat(F.substring(text, 1, _LONGEST_VALUE_BYTES // 2), F.lit("-"), F.md5(text))
-    return F.coalesce(F.when(F.octet_length(text) > _LONGEST_VALUE_BYTES, shortened), text)
+def folder_name(column: str) -> Column:
+    """A text from the data as a partition value. One that no folder could be named gives its start and a digest."""
+    start = F.replace(F.substring(column, 1, _LONGEST_VALUE_BYTES // 2), F.lit("\0"))
+    is_unfit = (F.octet_length(column) > _LONGEST_VALUE_BYTES) | F.col(column).contains("\0")
+    return F.when(is_unfit, F.concat(start, F.lit("-"), F.md5(column))).otherwise(F.col(column))
 
 
 def write_table(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
