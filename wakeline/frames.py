@@ -53,6 +53,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def in_turns(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Deal the numbered pieces of each key to the tasks in turn, which is more even than hashing. Adds ``_task``."""
+    tasks = parallelism(rows.sparkSession)
+    task = F.pmod(F.pmod(F.hash(*keys), tasks) + F.col(number), tasks).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def expand_rows(
     rows: DataFrame, expand: Callable[[dict], Iterable[dict[str, Sequence]]], added: str, dropped: Sequence[str] = ()
 ) -> DataFrame:

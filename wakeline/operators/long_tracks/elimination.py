@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.frames import arrow_schema, spread, union_all
+from wakeline.frames import arrow_schema, union_all
 from wakeline.kernels.bottom_up import eliminate, removal_stamps, spare_copies
-from wakeline.operators.long_tracks.points import block_of, coordinates
+from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.operators.sequences import Sequences
 from wakeline.session import checkpoint, materialize
 
@@ -66,7 +66,7 @@ def _run_windows(alive: DataFrame, max_area: float, min_points: int, block_size:
 
     windows = F.sequence(block_of(f"greatest(place - {overlap}, 0)", block_size), block_of("place", block_size))
     copies = alive.select("track", F.explode(windows).alias("window"), "place", "point_no", "x", "y", "reached")
-    return spread(copies, "track", "window").groupBy("track", "window").applyInArrow(run, _STAMPED)
+    return grouped_by(copies, "window").applyInArrow(run, _STAMPED)
 
 
 def _join_seams(stamped: DataFrame, min_points: int, block_size: int, overlap: int) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wakeline.frames import in_turns
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.slicing import LONG_GROUP
 
@@ -31,6 +32,11 @@ def block_of(number: str, size: int) -> Column:
     return F.expr(f"{number} div {size}")
 
 
+def grouped_by(rows: DataFrame, number: str) -> GroupedData:
+    """The rows by ``track`` and the number of a block or window, evenly dealt to the tasks."""
+    return in_turns(rows, ["track"], number).groupBy("track", number, "_task")
+
+
 def coordinates(points: pa.Table, axes: str) -> np.ndarray:
     """One array row per axis."""
     return np.stack([points[axis].to_numpy() for axis in axes])

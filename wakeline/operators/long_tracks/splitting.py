@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, arrow_table, spread, union_all
 from wakeline.kernels.top_down import Distance, FarthestSearch, guess_spans, likely_splits, split_spans
-from wakeline.operators.long_tracks.points import block_of, coordinates
+from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.session import materialize
 
 _MAX_GUESSES = 4096
@@ -82,8 +82,7 @@ def _map_blocks(
         points = points.sort_by("point_no")
         return function(coordinates(points, "xyt"), points["point_no"][0].as_py(), own_spans)
 
-    blocks, spans = (spread(rows, "track", "block").groupBy("track", "block") for rows in (blocks, spans))
-    return blocks.cogroup(spans).applyInArrow(apply, schema)
+    return grouped_by(blocks, "block").cogroup(grouped_by(spans, "block")).applyInArrow(apply, schema)
 
 
 def _nominate(blocks: DataFrame, spans: DataFrame, block_size: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.frames import spread
+from wakeline.frames import in_turns, spread
 from wakeline.kernels.batches import whole_groups
 from wakeline.operators.slicing import LONG_GROUP, SLICE, slice_groups
 
@@ -66,6 +66,8 @@ class Sequences:
 
     def gathered(self) -> Self:
         """Bring the rows of each slice into one partition."""
+        if self.has_long_groups:
+            return self.transform(lambda rows: in_turns(rows, [*self.keys, LONG_GROUP], SLICE).select(rows.columns))
         return self.transform(lambda rows: spread(rows, *self.slice_keys))
 
     def short_groups(self) -> Self:

@@ -18,6 +18,8 @@ from wakeline.session import Location, literal_path, qualified
 _PENDING = "_pending.json"
 # File systems allow 255 bytes in a name, and Spark's escapes can triple a value's length.
 _LONGEST_VALUE_BYTES = 76
+# Spark does not escape the NUL character, nor the name that it gives the partition of empty values.
+_RESERVED_VALUE = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z"
 
 
 class Table:
@@ -128,7 +130,7 @@ def in_order(rows: DataFrame, *columns: str) -> DataFrame:
 def folder_name(column: str) -> Column:
     """A text from the data as a partition value. One that no folder could be named gives its start and a digest."""
     start = F.replace(F.substring(column, 1, _LONGEST_VALUE_BYTES // 2), F.lit("\0"))
-    is_unfit = (F.octet_length(column) > _LONGEST_VALUE_BYTES) | F.col(column).contains("\0")
+    is_unfit = (F.octet_length(column) > _LONGEST_VALUE_BYTES) | F.col(column).rlike(_RESERVED_VALUE)
     return F.when(is_unfit, F.concat(start, F.lit("-"), F.md5(column))).otherwise(F.col(column))
 
 
