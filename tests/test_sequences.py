@@ -74,6 +74,10 @@ def test_copies_of_one_row_are_cut_into_even_slices(spark, configure):
     assert sequences.rows.groupBy(*sequences.slice_keys).count().agg(F.max("count")).first()[0] < 2000
 
 
+def test_the_same_rows_are_sliced_alike_every_time(rows, keys, sliced):
+    assert_same_rows(Sequences.of(rows, keys, ["time", "id"]).rows, sliced.rows)
+
+
 def test_without_long_groups_the_plan_is_a_plain_window(rows):
     plan = plan_of(Sequences.of(rows, ["key"], ["time", "id"]).with_neighbours().numbered("n").rows)
     assert plan.count("Exchange") == 1

@@ -65,7 +65,7 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], how:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """The heaviest keys of a sample, with the ``_tasks`` that they need. All other keys join as usual."""
-    sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_TASK / rows_per_task), seed=0)
+    sample = rows.select(*keys).sample(fraction=min(1.0, _SAMPLES_PER_TASK / rows_per_task), seed=1)
     loads = sample.groupBy(*keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("_tasks"))
     heaviest = loads.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS)
     return rows.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema)

@@ -1,6 +1,6 @@
 """Finding the groups that are too long for one task, and cutting them into slices of similar size.
 
-Cuts are rows of a sample. They decide only where slices end; any choice gives the same results.
+Cuts are rows of a sample. They decide only where slices end; any choice gives the same exact results.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,8 @@ class Slicing:
 def slice_groups(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Slicing:
     """Cut the groups that fill more than two slices. This scans the key and order columns once."""
     rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(rows.sparkSession))
-    sample = rows.select(*keys, *order).sample(rate, seed=0).persist()
+    # PySpark ignores the seed unless the fraction is passed by name too.
+    sample = rows.select(*keys, *order).sample(fraction=rate, seed=1).persist()
     try:
         cuts, samples_per_slice = _choose_cuts(sample, keys, order)
     finally:
@@ -62,7 +63,7 @@ def _choose_cuts(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...
     # Thinning bounds both the cuts and the sampled rows of one group that a task has to sort.
     thinning = max(1.0, 1.1 * in_long_groups / (MAX_CUTS * step))
     cuts = (
-        sample.sample(1 / thinning, seed=1)
+        sample.sample(fraction=1 / thinning, seed=2)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % step == 0)
         .groupBy(*keys)
