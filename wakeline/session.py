@@ -40,6 +40,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the jobs that a block runs, and leave the session as it was."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def qualified(spark: SparkSession, location: Location) -> str:
     """The location with the scheme and authority that Spark would give it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
