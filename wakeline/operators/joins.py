@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wakeline.frames import local_table
+from wakeline.session import checkpoint
 from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
 _CELL_BYTES = 16
 _BYTES_PER_JSON_CHARACTER = 4
-_MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_TASK = 32
 
 
@@ -50,7 +50,7 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], how:
 
     A row of ``dealt`` goes to one of its key's tasks, and a row of ``repeated`` to all of them.
     """
-    keys, hot = list(keys), F.broadcast(_hot_keys(dealt, keys, rows_per_task))
+    keys, hot = list(keys), broadcast_if_small(_hot_keys(dealt, keys, rows_per_task))
     tasks = F.coalesce("_tasks", F.lit(1))
     # A hash of the row, unlike a random salt, sends it to the same task when a lost stage is computed again.
     row_hash = F.xxhash64(*[name for name, kind in dealt.dtypes if "map<" not in kind])
@@ -64,8 +64,7 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], how:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The heaviest keys of a sample, with the ``_tasks`` that they need. All other keys join as usual."""
+    """All keys that a sample shows to be hot, with the ``_tasks`` that they need. All other keys join as usual."""
     sample = rows.select(*keys).sample(fraction=min(1.0, _SAMPLES_PER_TASK / rows_per_task), seed=1)
     loads = sample.groupBy(*keys).agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("_tasks"))
-    heaviest = loads.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS)
-    return rows.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema)
+    return checkpoint(loads.where(F.col("_tasks") > 1))
