@@ -5,11 +5,13 @@ import pytest
 from tests.support import assert_same_rows, at, column_of, plan_of, read_tree, tuples_of, write_tree
 from wakeline.jobs import clean, read
 from wakeline.jobs.filter import filter_files, filter_months
+from wakeline.jobs.load import MonthTable, load_months
 from wakeline.jobs.simplify import simplify_files
 from wakeline.operators import records
 from wakeline.operators.boxes import Box
 from wakeline.schema import STANDARD_HEADER
-from wakeline.settings import MAX_FILE_BYTES
+from wakeline.settings import SPLIT_BYTES
+from wakeline.sinks.text_files import write_files
 from wakeline.sources.csv_files import ORIGIN, find_files, scan_tree
 
 BOX = Box(-70, 40, -55, 50)
@@ -33,9 +35,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert "Python" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure, either_scale):
-    configure("spark.sql.files.maxPartitionBytes", 700)
-    lines = [str(number) * (400 if number == 50 else 1) for number in range(1, 2000)]
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
+    configure(SPLIT_BYTES.name, 700)
+    lines = [str(number) * (4000 if number == 50 else 1) for number in range(1, 2000)]
     scan = scan_tree(spark, write_tree(tmp_path, {"a.csv": csv(*lines), "b.csv": csv(*lines[:9])}))
     expected = [(name, *line) for name, end in (("a.csv", None), ("b.csv", 9)) for line in enumerate(lines[1:end], 2)]
     assert tuples_of(scan.lines, *ORIGIN, "line_text") == expected
@@ -62,7 +64,8 @@ def test_filter_leaves_no_stale_output_and_goes_on_after_a_missing_file(spark, t
     output = write_tree(tmp_path / "out", {"cut_b.csv": "stale", "notes.txt": "mine"})
     paths = find_files(spark, source) | {"gone.csv": f"file:{source}/gone.csv"}
     result = filter_files(spark, paths, output, BOX, prefix="cut_", lon_column="X", lat_column="Y")
-    assert read_tree(output) == {"cut_a.csv": csv("Y,X", "45,-60"), "notes.txt": "mine"}
+    assert read_tree(output, hidden=True) == {"cut_a.csv": csv("Y,X", "45,-60"), "notes.txt": "mine"}
+    assert list(read_tree(tmp_path / "_retired").values()) == ["stale"]
     assert tuples_of(result.report.where("error IS NOT NULL"), "source_file", "rows_processed") == [("gone.csv", 0)]
     with pytest.raises(ValueError):
         filter_files(spark, paths, source, BOX)
@@ -83,20 +86,54 @@ def test_dedupe_needs_its_directory_but_no_files(spark, tmp_path):
         clean.dedupe_files(spark, tmp_path / "missing")
 
 
+def test_dedupe_can_leave_subfolders_alone(spark, tmp_path):
+    tree = dict.fromkeys(["a.csv", "late/a.csv"], csv("h", 1, 1))
+    clean.dedupe_files(spark, write_tree(tmp_path, tree), recursive=False)
+    assert read_tree(tmp_path, hidden=True) == tree | {"a.csv": csv("h", 1)}
+
+
 def test_a_long_file_is_written_by_many_tasks_and_joined(spark, tmp_path, tiny_slices):
-    clean.dedupe_files(spark, write_tree(tmp_path, {"a.csv": csv("h", *range(300), *range(300))}))
+    lines = spark.range(300).selectExpr("'a.csv' AS name", "id", "string(id) AS line_text")
+    write_files(lines, lines.selectExpr("name", "'h' AS header").limit(1), tmp_path, ["id"])
     assert read_tree(tmp_path, hidden=True) == {"a.csv": csv("h", *range(300))}
 
 
-def test_a_huge_output_is_a_folder_of_parts_that_reads_as_one_file(spark, tmp_path, tiny_slices, configure):
-    configure(MAX_FILE_BYTES.name, 1000)
-    rows = [f"{number % 150},45,-60" for number in range(300)]
+def test_a_file_of_many_splits_stays_one_file(spark, tmp_path, configure):
+    configure(SPLIT_BYTES.name, 200)
+    rows = [f"{number % 150},{45 if number % 3 else 0},-60" for number in range(300)]
+    inside = [row for row in rows if ",45," in row]
     source, output = write_tree(tmp_path / "in", {"a.csv": csv("MMSI,LAT,LON", *rows)}), tmp_path / "out"
-    filter_files(spark, find_files(spark, source), write_tree(output, {"a.csv": "earlier"}), BOX)
-    parts = [text.splitlines() for text in read_tree(output).values()]
-    assert len(parts) > 1 and {part[0] for part in parts} == {"MMSI,LAT,LON"}
-    assert [line for part in parts for line in part[1:]] == rows
-    assert tuples_of(clean.dedupe_files(spark, output).report, "source_file", "rows_written") == [("a.csv", 150)]
+    result = filter_files(spark, find_files(spark, source), write_tree(output, {"a.csv": "earlier"}), BOX)
+    assert read_tree(output, hidden=True) == {"a.csv": csv("MMSI,LAT,LON", *inside)}
+    assert result.totals() == {"rows_processed": 300, "rows_kept": 200, "rows_skipped": 0}
+
+    write_tree(output, {"a.csv": csv("h", *[number // 2 for number in range(300)], *range(200))})
+    cleaned = clean.dedupe_files(spark, output)
+    assert read_tree(output, hidden=True) == {"a.csv": csv("h", *range(200))}
+    assert tuples_of(cleaned.report, *cleaned.report.columns) == [("a.csv", 500, 200, 300)]
+    numbers = list(enumerate([1, *range(2, 302, 2), *range(452, 502)], 1))
+    assert tuples_of(cleaned.lines, "new_line_no", "line_no") == numbers
+
+
+def test_files_named_like_parts_stay_apart(spark, tmp_path):
+    text = csv(HEADER, *[f"1,2023-01-31T22:0{minute}:00,0,{minute}" for minute in range(3)])
+    tree = dict.fromkeys(["202301/part-1-east.csv", "202301/part-2-west.csv"], text)
+    source = write_tree(tmp_path / "in", tree)
+    assert column_of(clean.dedupe_files(spark, source).report, "source_file") == list(tree)
+    assert read_tree(source, hidden=True) == tree
+    result = simplify_files(spark, find_files(spark, source), tmp_path / "out", with_metrics=True)
+    assert result.positions.count() == len(read_tree(tmp_path / "out")) == 4
+    assert column_of(result.metrics, "source_file") == list(tree)
+
+
+def test_every_name_is_read_except_in_work_folders(spark, tmp_path):
+    names = ["202301/.a.csv", "202301/_c*.csv", "202301/_late/b.csv", "202301/ais_00:00.csv"]
+    unfinished = ["202301/_temporary/0/a.csv", f"202301/_draft-{'0' * 32}/a.csv", "202301/_retired/a.csv"]
+    source = write_tree(tmp_path / "in", dict.fromkeys(names + unfinished, csv(HEADER, "1,2023-01-31T22:00:00,1,2")))
+    table = MonthTable(spark, tmp_path / "table")
+    report = load_months(spark, source, table, (2023, 2023), (1, 1)).first()
+    assert column_of(table.read(), "source_file") == names
+    assert report.n_files == 4 and report.seconds > 0
 
 
 def test_merged_months_feed_the_next_stages(spark, tmp_path):

@@ -1,34 +1,49 @@
 """Merging, deduplicating and validating trees of CSV files."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline import storage
+from wakeline.frames import expand_rows, for_each_row, spread
 from wakeline.functions.text import join_fields, quote
 from wakeline.operators import records
-from wakeline.operators.dedupe import distinct_lines, line_counts
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.dedupe import distinct_lines
 from wakeline.operators.sequences import Sequences
 from wakeline.problems import tell_of
 from wakeline.schema import HEADER_NAMES, POSITION_COLUMNS
 from wakeline.session import Location, checkpoint, materialize
 from wakeline.sinks.tables import CsvDatasets, in_order, write_table
-from wakeline.sinks.text_files import write_files
-from wakeline.sources.csv_files import ORIGIN, scan_tree
+from wakeline.sinks.text_files import TextFiles, text_files
+from wakeline.sources.csv_files import (
+    DATASET_MARKER,
+    ORIGIN,
+    SPLIT,
+    FileScan,
+    find_files,
+    read_split,
+    scan_files,
+    scan_tree,
+    with_decoded_text,
+)
 
 
 def merge_months(spark: SparkSession, source: Location, destination: Location) -> DataFrame:
     """Merge the records of each month folder into one CSV dataset ``yyyymm=<month>`` with the standard header.
 
     Fields are matched by header name and otherwise untouched; repeated headers are left out. Returns the merged
-    lines as ``yyyymm``, ``row_no`` and ``line_text``. The other jobs read such a dataset as one file.
+    lines as ``yyyymm``, ``row_no`` and ``line_text``. A marker makes the other jobs read such a folder as one file.
     """
-    lines = scan_tree(spark, source).lines.where(F.isnotnull("yyyymm") & (F.col("line_text") != F.col("header")))
+    lines = scan_tree(spark, source).lines.where(F.isnotnull("yyyymm") & ~F.col("repeats_header"))
     texts = records.with_texts(records.split_lines(lines).where(records.is_record()))
     merged = materialize(texts.select("yyyymm", *ORIGIN, *POSITION_COLUMNS))
     ordered = in_order(merged, "yyyymm", *ORIGIN).drop(*ORIGIN).withColumnsRenamed(HEADER_NAMES)
-    CsvDatasets(spark, destination, ordered.schema, "yyyymm").replace(ordered)
+    datasets = CsvDatasets(spark, destination, ordered.schema, "yyyymm")
+    datasets.replace(ordered)
+    for folder in datasets.stored_values().values():
+        storage.write_file(f"{datasets.path}/{folder}/{DATASET_MARKER}", [])
     line = join_fields(quote(F.col(column)) for column in POSITION_COLUMNS)
     numbered = Sequences.of(merged.withColumn("line_text", line), ["yyyymm"], ORIGIN).numbered("row_no")
     return numbered.rows.select("yyyymm", "row_no", "line_text")
@@ -36,37 +51,61 @@ def merge_months(spark: SparkSession, source: Location, destination: Location) -
 
 @dataclass(frozen=True)
 class Deduplicated:
-    """The lines read, written and removed per file, and the surviving lines with headers and old line numbers."""
+    """The lines read, written and removed per file, and the surviving lines, headers too, with old and new numbers."""
 
     report: DataFrame
     lines: DataFrame
 
-    def renumbered_lines(self) -> DataFrame:
-        """The surviving lines with ``new_line_no``, their place in the rewritten file."""
-        numbered = Sequences.of(self.lines, ["source_file"], ["line_no"]).numbered("new_line_no")
-        return numbered.rows.select(*ORIGIN, "new_line_no", "line_text")
 
+def dedupe_files(spark: SparkSession, directory: Location, recursive: bool = True) -> Deduplicated:
+    """Remove blank and repeated lines from each CSV file in a directory and, if ``recursive``, below it, in place.
 
-def dedupe_files(spark: SparkSession, directory: Location) -> Deduplicated:
-    """Remove blank and repeated lines from each CSV file under a directory, in place.
-
-    Headers, first occurrences and their order stay. A file is replaced only by its complete cleaned copy, and one
-    with nothing to remove is not written at all.
+    Each file is treated alone; only the parts of a month from :func:`merge_months` count as one. Headers, first
+    occurrences and their order stay. A file is replaced only by its complete cleaned copy, and one with nothing to
+    remove is not written at all. The text is shuffled once, to compare it. Only line numbers return to the files.
     """
-    scan = scan_tree(spark, directory)
-    distinct = materialize(distinct_lines(scan.lines.select("dataset", *ORIGIN, "line_text"), ["dataset"], ORIGIN))
-    report = checkpoint(line_counts(distinct, scan.files.select("dataset")))
-    survivors = distinct.where(~F.col("is_blank"))
-    files = scan.files.where(F.isnotnull("header"))
-
-    changed = broadcast_if_small(report.where(F.col("duplicates_removed") > 0).select("dataset"))
-    rewritten = [rows.join(changed, "dataset").withColumn("name", F.col("source_file")) for rows in (survivors, files)]
-    write_files(*rewritten, directory, ["line_no"])
+    scan = scan_files(spark, find_files(spark, directory, recursive=recursive))
+    lines = scan.lines_by_split().select("dataset", *SPLIT, "line_no", "line_text")
+    survivors = materialize(
+        distinct_lines(lines, ["dataset"], [*SPLIT, "line_no"])
+        .groupBy(*SPLIT)
+        .agg(
+            F.sum("n_copies").alias("n_copies"),
+            F.count_if(~F.col("is_blank")).alias("n_kept"),
+            F.collect_list(F.when(~F.col("is_blank"), F.col("line_no"))).alias("kept"),
+        )
+    )
+    whole, in_file = Window.partitionBy("dataset"), Window.partitionBy("dataset", "source_file").orderBy("split_no")
+    read, written = (F.zeroifnull(F.sum(count).over(whole)) for count in ("n_copies", "n_kept"))
+    totals = {"rows_read": read, "rows_written": written, "duplicates_removed": read - written}
+    splits = scan.numbered_splits().join(survivors.drop("kept"), list(SPLIT), "left")
+    splits = checkpoint(splits.withColumns(totals | {"kept_before": F.sum("n_kept").over(in_file) - F.col("n_kept")}))
+
+    firsts = splits.where(F.col("split_no") == 0)
+    with text_files(spark, directory) as output:
+        kept = materialize(_write_survivors(scan, splits.join(survivors.select(*SPLIT, "kept"), list(SPLIT)), output))
+        changed = firsts.where(F.col("duplicates_removed") > 0).select(F.col("source_file").alias("name"), "header")
+        for_each_row(spread(changed, "name"), lambda file: output.join_pieces(**file))
+
+    counted = scan.files.join(firsts.select("source_file", *totals), "source_file", "left").groupBy("dataset")
+    report = counted.agg(*[F.zeroifnull(F.max(name)).alias(name) for name in totals]).toDF("source_file", *totals)
     tell_of(report, "Deduplicated")
+    return Deduplicated(report, kept.union(firsts.select("source_file", F.lit(1), F.lit(1), "header")))
+
+
+def _write_survivors(scan: FileScan, splits: DataFrame, output: TextFiles) -> DataFrame:
+    """Read each split again, write its ``kept`` lines as a piece if its file changes, and give them their numbers."""
+
+    def write(split: dict) -> Iterator[dict]:
+        lines, numbers, first_new_no = read_split(split), sorted(split["kept"]), split["kept_before"] + 2
+        kept = [lines[number - 1] for number in numbers]
+        if split["duplicates_removed"]:
+            output.add_piece(split["source_file"], split["split_no"], kept)
+        old_numbers = [split["lines_before"] + number for number in numbers]
+        yield {"line_no": old_numbers, "new_line_no": range(first_new_no, first_new_no + len(kept)), "line_text": kept}
 
-    headers = files.select("source_file", F.lit(1).cast("bigint").alias("line_no"), F.col("header").alias("line_text"))
-    lines = survivors.select(headers.columns).unionByName(headers)
-    return Deduplicated(report.withColumnRenamed("dataset", "source_file"), lines)
+    added, dropped = "line_no bigint, new_line_no bigint, line_text binary", splits.drop("source_file").columns
+    return with_decoded_text(expand_rows(scan.dealt(splits), write, added, dropped))
 
 
 def quarantine_lines(spark: SparkSession, source: Location, accepted: Location, quarantine: Location) -> DataFrame:

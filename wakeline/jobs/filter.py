@@ -1,22 +1,27 @@
 """Cutting files and tables down to bounding boxes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.frames import for_each_row, spread
 from wakeline.functions.names import prefixed
+from wakeline.kernels.batches import whole_groups
 from wakeline.operators import records, reports
-from wakeline.operators.boxes import BOUNDS, Box, filter_counters, is_valid_box, match_boxes
+from wakeline.operators.boxes import BOUNDS, Box, filter_counters, filter_flags, is_valid_box, match_boxes
 from wakeline.operators.legacy import flatten_points
 from wakeline.operators.months import MonthRange, month_grid
 from wakeline.operators.sequences import Sequences
-from wakeline.problems import log, tell_of, warn_of
-from wakeline.session import Location, checkpoint, materialize, qualified
+from wakeline.problems import tell_of, warn_of
+from wakeline.session import Location, checkpoint, qualified
 from wakeline.sinks.tables import write_table
-from wakeline.sinks.text_files import retire_files, write_files
-from wakeline.sources.csv_files import ORIGIN, CsvScan, find_files, scan_files
+from wakeline.sinks.text_files import TextFiles, text_files
+from wakeline.sources.csv_files import ORIGIN, SPLIT, CsvScan, FileScan, find_files, scan_files
 
 _COUNTERS = ("rows_processed", "rows_kept", "rows_skipped")
 
@@ -29,16 +34,20 @@ class Filtered:
     report: DataFrame
 
     def totals(self) -> dict[str, int]:
-        return self.report.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS]).first().asDict()
+        return _totals(self.report).first().asDict()
 
 
-def _located(scan: CsvScan) -> DataFrame:
-    return records.with_values(records.split_lines(scan.lines), ["lat", "lon"])
+def _totals(report: DataFrame) -> DataFrame:
+    return report.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS])
 
 
-def preview_filter(scan: CsvScan, box: Box) -> DataFrame:
+def _located(lines: DataFrame) -> DataFrame:
+    return records.with_values(records.split_lines(lines), ["lat", "lon"])
+
+
+def preview_filter(scan: CsvScan | FileScan, box: Box) -> DataFrame:
     """The per-file report of :func:`filter_files`, without writing anything."""
-    return reports.filter_report(_located(scan), scan.files.select("source_file", "yyyymm", "error"), box)
+    return reports.filter_report(_located(scan.lines), scan.files.select("source_file", "yyyymm", "error"), box)
 
 
 def filter_files(
@@ -52,26 +61,49 @@ def filter_files(
 ) -> Filtered:
     """Copy the header and the records inside the box of each file, unchanged and in order, to a file of its name.
 
-    A file without such records has no output, and its output of an earlier run is set aside.
+    A file without such records has no output, and its output of an earlier run is taken out of the destination. The
+    files are read once, and no line is shuffled. Only a caller who uses the result's ``kept`` rows reads them again.
     """
     root = qualified(spark, destination)
     if not prefix and any(path == f"{root}/{name}" for name, path in paths.items()):
         raise ValueError("The outputs would replace their inputs; choose another destination or a prefix")
     scan = scan_files(spark, paths, {"lon": lon_column, "lat": lat_column})
-    is_kept = records.is_record() & box.holds()
-    # One parse serves the report and the output; only the kept lines store their text.
-    texts = [F.when(is_kept, F.col(name)).alias(name) for name in ("line_text", "layout")]
-    judged = materialize(_located(scan).select(*ORIGIN, "is_blank", "is_malformed", "lat", "lon", *texts))
-    kept = judged.where(is_kept).drop("is_blank", "is_malformed")
-
-    files = scan.files.select("source_file", "yyyymm", "error", "header")
-    report = checkpoint(reports.filter_report(judged, files, box))
-    name = prefixed(F.col("source_file"), prefix)
-    retire_files(report.where(~F.col("has_output")).withColumn("name", name), root)
-    write_files(kept.withColumn("name", name), report.where("has_output").withColumn("name", name), root, ["line_no"])
-    result = Filtered(kept, report.drop("header"))
-    log.info("Filtered %d files: %s", len(paths), result.totals())
-    return result
+    name = prefixed(F.col("source_file"), prefix).alias("name")
+
+    def finish(file: dict) -> None:
+        if file["has_output"]:
+            output.join_pieces(file["name"], file["header"])
+        else:
+            output.retire(file["name"])
+
+    with text_files(spark, root) as output:
+        splits = _write_kept_lines(_located(scan.lines_by_split()).select("*", name), box, output)
+        counters, files = splits.columns[1:], scan.files.select("source_file", "yyyymm", "error", "header")
+        per_file = splits.groupBy("source_file").agg(*[F.sum(counter).alias(counter) for counter in counters])
+        report = files.join(per_file, "source_file", "left").fillna(0, counters)
+        report = checkpoint(report.select(*files.columns, (F.col("rows_kept") > 0).alias("has_output"), *counters))
+        for_each_row(spread(report.select(name, "header", "has_output"), "name"), finish)
+    tell_of(_totals(report), f"Filtered {len(paths)} files")
+    kept = _located(scan.lines).where(records.is_record() & box.holds())
+    return Filtered(kept.select(*ORIGIN, "lat", "lon", "line_text", "fields", "layout"), report.drop("header"))
+
+
+def _write_kept_lines(located: DataFrame, box: Box, output: TextFiles) -> DataFrame:
+    """Write each split's kept lines as one piece of the file ``name``, where they were read. Gives its counters."""
+    flags = filter_flags(box, counted=records.is_record()) | {"rows_malformed": F.col("is_malformed")}
+    kept_text, counters = F.when(flags["rows_kept"], F.col("line_text").cast("binary")).alias("kept"), list(flags)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, offsets in whole_groups(batches, SPLIT):
+            splits = table.select(["name", *SPLIT]).take(offsets[:-1])
+            for split, (start, end) in zip(splits.to_pylist(), pairwise(offsets)):
+                output.add_piece(split["name"], split["split_no"], table["kept"][start:end].drop_null().to_numpy())
+            counts = {name: np.add.reduceat(table[name].to_numpy(), offsets[:-1], dtype=np.int64) for name in counters}
+            yield from pa.table({"source_file": splits["source_file"], **counts}).to_batches()
+
+    counted = [F.coalesce(flag, F.lit(False)).alias(counter) for counter, flag in flags.items()]
+    schema = ", ".join(["source_file string", *[f"{counter} bigint" for counter in counters]])
+    return located.select("name", *SPLIT, kept_text, *counted).mapInArrow(write, schema)
 
 
 def filter_months(
@@ -87,11 +119,14 @@ def filter_months(
     return filter_files(spark, find_files(spark, source, month_grid(*years, *months)), destination, box, **options)
 
 
-def filter_points(broadcasts: DataFrame, box: Box) -> Filtered:
-    """The legacy broadcasts whose point lies in the box, with counters per geodatabase. Other shapes are skipped."""
+def filter_points(broadcasts: DataFrame, box: Box, report_table: Location) -> Filtered:
+    """The legacy broadcasts whose point lies in the box; other shapes are skipped.
+
+    The counters of each geodatabase are written to ``report_table``, stored by whether it ``has_output``.
+    """
     points = flatten_points(broadcasts)
-    report = points.groupBy("gdb_name").agg(*filter_counters(box, "x", "y"))
-    tell_of(report, "Filtered")
+    counters = points.groupBy("gdb_name").agg(*filter_counters(box, "x", "y"))
+    report = write_table(counters.withColumn("has_output", F.col("rows_kept") > 0), report_table, "has_output")
     return Filtered(points.where(box.holds("x", "y")), report)
 
 

@@ -33,14 +33,19 @@ class Box:
         return F.col(lon).between(self.min_lon, self.max_lon) & F.col(lat).between(self.min_lat, self.max_lat)
 
 
-def filter_counters(box: Box, lon: str = "lon", lat: str = "lat", counted: Column | None = None) -> list[Column]:
-    """Aggregates that account for a box filter. Rows neither kept nor skipped lie outside the box."""
+def filter_flags(box: Box, lon: str = "lon", lat: str = "lat", counted: Column | None = None) -> dict[str, Column]:
+    """For each counter of a box filter, whether a row adds to it. Rows neither kept nor skipped lie outside the box."""
     counted = F.lit(True) if counted is None else counted
-    return [
-        F.count_if(counted).alias("rows_processed"),
-        F.count_if(counted & box.holds(lon, lat)).alias("rows_kept"),
-        F.count_if(counted & (F.isnull(lon) | F.isnull(lat))).alias("rows_skipped"),
-    ]
+    return {
+        "rows_processed": counted,
+        "rows_kept": counted & box.holds(lon, lat),
+        "rows_skipped": counted & (F.isnull(lon) | F.isnull(lat)),
+    }
+
+
+def filter_counters(box: Box, lon: str = "lon", lat: str = "lat", counted: Column | None = None) -> list[Column]:
+    """Aggregates that account for a box filter."""
+    return [F.count_if(flag).alias(name) for name, flag in filter_flags(box, lon, lat, counted).items()]
 
 
 def is_valid_box() -> Column:

@@ -25,8 +25,11 @@ def describe(error: BaseException) -> str:
 def tell_of(report: DataFrame, title: str) -> None:
     """Log the first few rows of a report, if anyone is listening."""
     if log.isEnabledFor(logging.INFO):
-        for row in report.orderBy(report.columns[0]).take(_MAX_LOGGED):
+        rows = report.orderBy(report.columns[0]).take(_MAX_LOGGED + 1)
+        for row in rows[:_MAX_LOGGED]:
             log.info("%s: %s", title, row.asDict())
+        if len(rows) > _MAX_LOGGED:
+            log.info("%s: there are more, see the report", title)
 
 
 def warn_of(problems: DataFrame, title: str) -> bool:

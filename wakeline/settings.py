@@ -22,5 +22,8 @@ SLICE_ROWS = Setting("spark.wakeline.sliceRows", 125_000)
 # The largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.wakeline.broadcastBytes", 64 << 20)
 
-# The largest CSV output that is joined into one file. A larger one becomes a folder of parts of about this size.
-MAX_FILE_BYTES = Setting("spark.wakeline.maxFileBytes", 4 << 30)
+# The bytes of a CSV file that are read at a time, or fewer if that leaves cores idle.
+SPLIT_BYTES = Setting("spark.wakeline.splitBytes", 32 << 20)
+
+# The cells of one track's coupling table that a single task fills. A track that needs more is shared out in tiles.
+TASK_CELLS = Setting("spark.wakeline.taskCells", 1 << 30)

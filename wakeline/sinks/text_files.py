@@ -1,43 +1,101 @@
 """Writing named text files, such as one CSV output per input file.
 
-Spark's own writers choose the file names, so here tasks write the sorted lines themselves. A short file is written
-by one task. A long one is written in slices by many, and its slices are then joined by a plain byte copy. Beyond
-``spark.wakeline.maxFileBytes`` that copy is shared out too, and the output is a folder of parts under the file's
-name, which all jobs read as one file. Either way, an output replaces its predecessor only once it is complete.
+Spark's own writers choose the file names, so here tasks write the lines themselves. Many tasks can each write a piece
+of one file, and a plain byte copy then joins the pieces. An output is one file at every size, and it replaces its
+predecessor only once it is complete.
 """
 
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wakeline import storage
-from wakeline.frames import arrow_schema, arrow_table, for_each_row, run_for_effects, spread
+from wakeline.frames import for_each_row, run_for_effects, spread
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.session import Location, checkpoint, qualified
-from wakeline.settings import MAX_FILE_BYTES
 
-_PIECES = "name string, piece_no int, path string, size_bytes bigint"
+
+@dataclass(frozen=True)
+class TextFiles:
+    """What tasks do to write the files under ``root``. Doing any of it twice is harmless."""
+
+    root: str
+    draft: str
+
+    def write(self, name: str, lines: Iterable[bytes]) -> None:
+        """Write a whole file."""
+        self._replace(name, [_joined(lines)])
+
+    def add_piece(self, name: str, number: int, lines: Iterable[bytes]) -> None:
+        if content := _joined(lines):
+            storage.write_file(f"{self._pieces(name)}/{number:012d}", [content], self.draft)
+
+    def join_pieces(self, name: str, header: str | None = None) -> None:
+        """Write a file from its pieces, in order of their numbers, once all of them have been added."""
+        folder, start = self._pieces(name), [] if header is None else [f"{header}\n".encode()]
+        pieces = (storage.read_chunks(f"{folder}/{piece.name}") for piece in storage.list_folder(folder))
+        self._replace(name, chain(start, chain.from_iterable(pieces)))
+
+    def retire(self, name: str) -> None:
+        """Take an earlier output, for which there is no successor, out of the folder."""
+        storage.retire(self.root, [name])
+
+    def _pieces(self, name: str) -> str:
+        return f"{self.draft}/{hashlib.sha256(name.encode()).hexdigest()}"
+
+    def _replace(self, name: str, chunks: Iterable[bytes]) -> None:
+        # Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content.
+        folder, slash, base_name = name.rpartition("/")
+        self.retire(f"{folder}{slash}.{base_name}.crc")
+        storage.write_file(f"{self.root}/{name}", chunks, self.draft)
+
+
+def _joined(lines: Iterable[bytes]) -> bytes:
+    return b"\n".join([*lines, b""])
+
+
+@contextmanager
+def text_files(spark: SparkSession, destination: Location) -> Iterator[TextFiles]:
+    """Write files within a block, at whose end no piece or draft is left."""
+    root = qualified(spark, destination)
+    with storage.OwnFolder(root, "_draft") as draft:
+        yield TextFiles(root, draft)
 
 
 def write_files(lines: DataFrame, files: DataFrame, destination: Location, order: Sequence[str]) -> None:
     """Write each of the ``files`` (``name``, ``header``) with its ``lines`` (``name``, ``line_text``) in order."""
-    root = qualified(lines.sparkSession, destination)
     # A header has nulls in the order columns, which puts it first.
     headers = files.select("name", F.col("header").alias("line_text"))
     contents = lines.select("name", *order, "line_text").unionByName(headers, allowMissingColumns=True)
-    sliced = Sequences.of(contents, ["name"], order)
-    with storage.OwnFolder(root, "_draft") as draft:
-        pieces = _write_slices(sliced, root, draft)
+    sliced = Sequences.of(contents.withColumn("line_text", F.col("line_text").cast("binary")), ["name"], order)
+
+    def write_slices(table: pa.Table, offsets: np.ndarray) -> pa.Table:
+        """Write short files whole, and the slices of long ones as pieces. Returns the names of the latter."""
+        in_pieces = []
+        for start, end in pairwise(offsets):
+            name, group, number = (table[column][start].as_py() for column in ("name", LONG_GROUP, SLICE))
+            if group is None:
+                output.write(name, table["line_text"][start:end].to_numpy())
+            else:
+                output.add_piece(name, number, table["line_text"][start:end].to_numpy())
+                in_pieces.append(name)
+        return pa.table({"name": pa.array(in_pieces, pa.string())})
+
+    with text_files(lines.sparkSession, destination) as output:
+        unfinished = sliced.map_slices(["line_text", LONG_GROUP, SLICE], write_slices, DataType.fromDDL("name string"))
         if sliced.has_long_groups:
-            _join_pieces(checkpoint(pieces), files.select("name", "header"), root, draft)
+            for_each_row(spread(checkpoint(unfinished), "name").distinct(), lambda file: output.join_pieces(**file))
         else:
-            run_for_effects(pieces)
+            run_for_effects(unfinished)
 
 
 def retire_files(files: DataFrame, destination: Location) -> None:
@@ -45,56 +103,3 @@ def retire_files(files: DataFrame, destination: Location) -> None:
     root = qualified(files.sparkSession, destination)
     if storage.exists(root):
         for_each_row(spread(files.select("name"), "name"), lambda file: storage.retire(root, [file["name"]]))
-
-
-def _replace_file(root: str, name: str, chunks: Iterable[bytes], draft: str) -> None:
-    # Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content.
-    folder, slash, base_name = name.rpartition("/")
-    storage.retire(root, [f"{folder}{slash}.{base_name}.crc"])
-    if storage.is_folder(f"{root}/{name}"):
-        storage.retire(root, [name])
-    storage.write_file(f"{root}/{name}", chunks, draft)
-
-
-def _write_slices(contents: Sequences, root: str, draft: str) -> DataFrame:
-    """Write short files to their places and the slices of long ones to the draft; give a row per such piece."""
-    schema = arrow_schema(_PIECES)
-
-    def write(table: pa.Table, offsets: np.ndarray) -> pa.Table:
-        pieces = []
-        for start, end in pairwise(offsets):
-            name, group, number = (table[column][start].as_py() for column in ("name", LONG_GROUP, SLICE))
-            content = ["\n".join(table["line_text"][start:end].to_numpy()).encode(), b"\n"]
-            if group is None:
-                _replace_file(root, name, content, draft)
-            else:
-                path = f"{draft}/pieces/{group}/{number}"
-                pieces.append((name, number, path, storage.write_file(path, content)))
-        return arrow_table(pieces, schema)
-
-    return contents.map_slices(["line_text", LONG_GROUP, SLICE], write, DataType.fromDDL(_PIECES))
-
-
-def _join_pieces(pieces: DataFrame, files: DataFrame, root: str, draft: str) -> None:
-    file = Window.partitionBy("name")
-    bytes_before = F.sum("size_bytes").over(file.orderBy("piece_no")) - F.col("size_bytes")
-    parts = checkpoint(
-        pieces.withColumn("part_no", F.floor(bytes_before / MAX_FILE_BYTES.of(pieces.sparkSession)))
-        .groupBy("name", "part_no")
-        .agg(F.sort_array(F.collect_list(F.struct("piece_no", "path")))["path"].alias("pieces"))
-        .withColumn("is_whole", F.count("*").over(file) == 1)
-        .join(files, "name")
-    )
-
-    def join(part: dict) -> None:
-        header = [f"{part['header']}\n".encode()] if part["part_no"] else []
-        content = chain(header, *map(storage.read_chunks, part["pieces"]))
-        if part["is_whole"]:
-            _replace_file(root, part["name"], content, draft)
-        else:
-            storage.write_file(f"{draft}/folders/{part['name']}/part-{part['part_no']:08d}-lines.csv", content, draft)
-
-    for_each_row(spread(parts, "name", "part_no"), join)
-    for (name,) in parts.where(~F.col("is_whole") & (F.col("part_no") == 0)).select("name").toLocalIterator():
-        storage.retire(root, [name])
-        storage.move(f"{draft}/folders/{name}", f"{root}/{name}")

@@ -1,52 +1,99 @@
 """Scanning CSV files with differing headers as numbered lines.
 
-Spark's CSV reader binds the columns of all files by position and cannot tell line numbers, so files are read as
-splittable text and parsed by :mod:`wakeline.operators.records`. Planning a scan takes one entry per file and one per
-split, as Spark's own file index and task list do; the lines themselves stay on the executors.
+Spark's own readers bind the columns of all files by position, cannot tell line numbers, and pass over files whose
+names start with ``_`` or ``.``. So tasks read byte ranges of the files, *splits*, and the built-in expressions of
+:mod:`wakeline.operators.records` parse the lines. Only the list of paths is held centrally; headers, splits and their
+line counts are tables.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.frames import expand_rows, local_table, parallelism, spread
+from wakeline.frames import expand_rows, local_table, parallelism
 from wakeline.functions.names import CSV_SUFFIX
 from wakeline.operators.dedupe import first_rows
-from wakeline.operators.joins import join_table, lookup
+from wakeline.operators.joins import lookup
 from wakeline.operators.records import header_layout
-from wakeline.problems import log
-from wakeline.session import Location, checkpoint, literal_path, qualified
-from wakeline.settings import SLICE_ROWS
-from wakeline.sources.lines import first_line
+from wakeline.problems import log, warn_of
+from wakeline.session import Location, checkpoint, qualified
+from wakeline.settings import SPLIT_BYTES
+from wakeline.sources.lines import first_line, read_whole_lines
 
 ORIGIN = ("source_file", "line_no")
+SPLIT = ("source_file", "split_no")
+
+# A folder that holds a file of this name is one dataset, of which its ``part-`` files are pieces.
+DATASET_MARKER = "_dataset"
 
 _HEADER_CHUNK_BYTES = 64 << 10
-_PART_FILE = r"/part-[0-9]+-[^/]*\z"
+_SMALLEST_SPLIT_BYTES = 2 << 20
+_SPLITS_PER_TASK = 4
 _MONTH_FOLDER = r"\A(?:yyyymm=)?([0-9]{6})/"
+_DESCRIPTION = ("layout", "yyyymm", "dataset")
 
 
 @dataclass(frozen=True)
 class CsvScan:
     """Files and their data lines.
 
-    ``files`` has a row per file: ``source_file``, ``header`` (null if the file is empty), ``layout``, ``yyyymm``
-    (null outside month folders), ``dataset`` and ``error``. The dataset is the file itself or, for a part file
-    written by Spark, its folder. ``lines`` has the same columns but ``error``, with ``line_no`` and ``line_text``.
+    ``files`` has a row per file: ``source_file``, ``header`` (null if the file is empty), ``error``, ``layout``,
+    ``yyyymm`` (null outside month folders) and ``dataset``, which is the file itself unless its folder is marked as
+    one dataset. ``lines`` has the last three too, with ``source_file``, ``line_no`` and ``line_text``.
     """
 
     files: DataFrame
     lines: DataFrame
 
 
-def find_files(spark: SparkSession, root: Location, months: Iterable[str] | None = None) -> dict[str, str]:
+@dataclass(frozen=True)
+class FileScan:
+    """Like :class:`CsvScan`, for real files. Lines also have their ``split_no``, and may be a ``repeats_header``."""
+
+    files: DataFrame
+    split_bytes: int
+    n_tasks: int
+    has_long_files: bool
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._lines_of(self.numbered_splits())
+
+    def lines_by_split(self) -> DataFrame:
+        """The data lines with a ``line_no`` that starts anew in each split, which spares counting long files first."""
+        return self._lines_of(self._splits())
+
+    def numbered_splits(self) -> DataFrame:
+        """The splits for :func:`read_split`, each with the number of ``lines_before`` it in its file."""
+        if not self.has_long_files:
+            return self._splits()
+        counted = expand_rows(self.dealt(self._splits()), _count_lines, "n_lines bigint")
+        so_far = F.sum("n_lines").over(Window.partitionBy("source_file").orderBy("split_no"))
+        return counted.withColumn("lines_before", so_far - F.col("n_lines")).drop("n_lines")
+
+    def dealt(self, splits: DataFrame) -> DataFrame:
+        """Share splits out evenly, in as many tasks as their bytes call for."""
+        return splits.repartition(self.n_tasks)
+
+    def _splits(self) -> DataFrame:
+        starts = F.posexplode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.split_bytes)))
+        splits = self.files.where(F.isnotnull("header")).select("*", starts.alias("split_no", "start"))
+        return splits.withColumns({"end": F.col("start") + self.split_bytes, "lines_before": F.lit(0).cast("bigint")})
+
+    def _lines_of(self, splits: DataFrame) -> DataFrame:
+        added = "line_no bigint, line_text binary, repeats_header boolean"
+        dropped = [name for name in splits.columns if name not in (*SPLIT, *_DESCRIPTION)]
+        return with_decoded_text(expand_rows(self.dealt(splits), _data_lines, added, dropped))
+
+
+def find_files(
+    spark: SparkSession, root: Location, months: Iterable[str] | None = None, recursive: bool = True
+) -> dict[str, str]:
     """Relative name -> path of the ``.csv`` files under a folder, or under the given month folders within it."""
     root = qualified(spark, root)
     storage.require_folder(root)
@@ -54,7 +101,7 @@ def find_files(spark: SparkSession, root: Location, months: Iterable[str] | None
     names = [
         folder + entry.name
         for folder in folders
-        for entry in storage.list_folder(f"{root}/{folder}", recursive=True)
+        for entry in storage.list_folder(f"{root}/{folder}", recursive)
         if entry.is_file and entry.name.endswith(CSV_SUFFIX) and not storage.is_internal(entry.name)
     ]
     return {name: f"{root}/{name}" for name in names}
@@ -67,41 +114,56 @@ def _month_folders(root: str, month: str) -> list[str]:
     return folders
 
 
-def scan_tree(spark: SparkSession, root: Location, months: Iterable[str] | None = None) -> CsvScan:
+def scan_tree(spark: SparkSession, root: Location, months: Iterable[str] | None = None) -> FileScan:
     """Scan all that :func:`find_files` finds."""
     return scan_files(spark, find_files(spark, root, months))
 
 
 def scan_files(
     spark: SparkSession, paths: Mapping[str, str], renamed: Mapping[str, str] | None = None, strict: bool = False
-) -> CsvScan:
+) -> FileScan:
     """Scan files, given as name -> qualified path. ``renamed`` maps columns to other header names.
 
     A missing or unreadable file gives no lines and is reported in ``files``, unless ``strict`` makes it an error.
     """
     listed = local_table(spark, paths.items(), "source_file string, path string")
-    probed = expand_rows(listed, _read_header, "header string, error string", dropped=["path"]).collect()
-    for name, _, error in probed:
-        if error and strict:
-            raise OSError(f"Cannot read {name}: {error}")
-        if error:
-            log.warning("Skipping %s: %s", name, error)
-    files = local_table(spark, probed, "source_file string, header string, error string")
-    readable = {paths[name]: (name, header) for name, header, _ in probed if header is not None}
-    description = _description(renamed)
-    return CsvScan(files.withColumns(description), _data_lines(spark, readable, description))
+    probed = expand_rows(listed, _probe, "header string, size_bytes bigint, dataset string, error string")
+    files = checkpoint(probed.withColumns(_description(renamed)))
+    failure = F.min(F.when(F.isnotnull("error"), F.concat_ws(": ", "source_file", "error")))
+    total, largest, failure = files.agg(*[F.zeroifnull(of("size_bytes")) for of in (F.sum, F.max)], failure).first()
+    if failure and strict:
+        raise OSError(f"Cannot read {failure}")
+    if failure:
+        warn_of(files.select("source_file", "error").dropna(), "Skipping")
+    split_bytes = min(SPLIT_BYTES.of(spark), max(_SMALLEST_SPLIT_BYTES, total // parallelism(spark)))
+    n_splits = max(1, len(paths), ceil(total / split_bytes))
+    n_tasks = max(min(n_splits, parallelism(spark)), total // (split_bytes * _SPLITS_PER_TASK))
+    return FileScan(files, split_bytes, n_tasks, has_long_files=largest > split_bytes)
 
 
 def scan_line_table(lines: DataFrame) -> CsvScan:
     """Scan the ``.csv`` files of a table with ``source_file``, ``line_no`` and ``line_text``."""
     lines = lines.where(F.col("source_file").endswith(CSV_SUFFIX)).select(*ORIGIN, "line_text")
     headers = first_rows(lines, ["source_file"], ["line_no"]).toDF("source_file", "header_no", "header")
-    headers = checkpoint(headers.withColumns(_description()))
+    headers = checkpoint(headers.withColumns(_description() | {"dataset": F.col("source_file")}))
     data_lines = lookup(lines, headers, ["source_file"]).where(F.col("line_no") > F.col("header_no"))
     files = headers.withColumn("error", F.lit(None).cast("string"))
     return CsvScan(files.drop("header_no"), data_lines.drop("header_no"))
 
 
+def read_split(split: dict) -> list[bytes]:
+    """The lines that begin in a split, as stored but without their ends. The first split begins with the header."""
+    with storage.open_file(split["path"]) as stream:
+        if stream.size() != split["size_bytes"]:
+            raise OSError(f"A file changed while it was being read: {split['path']}")
+        return read_whole_lines(stream, split["start"], split["end"]).splitlines()
+
+
+def with_decoded_text(lines: DataFrame) -> DataFrame:
+    """Turn a ``line_text`` of bytes into text, in which an undecodable byte reads as U+FFFD."""
+    return lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string")))
+
+
 def month_folder(name: Column) -> Column:
     """The month of the folder that a relative file name starts with; null if it is no month folder."""
     return F.nullif(F.regexp_extract(name, _MONTH_FOLDER, 1), F.lit(""))
@@ -109,86 +171,33 @@ def month_folder(name: Column) -> Column:
 
 def relative_name(path: str, root: str) -> str:
     """The name of a file within a folder, however the two spell the slashes after their scheme."""
-    return _comparable(path).removeprefix(_comparable(f"{root}/"))
-
-
-def _comparable(path: str) -> str:
-    return re.sub("/+", "/", path)
+    return re.sub("/+", "/", path).removeprefix(re.sub("/+", "/", f"{root}/"))
 
 
 def _description(renamed: Mapping[str, str] | None = None) -> dict[str, Column]:
-    return {
-        "layout": header_layout(F.col("header"), renamed),
-        "yyyymm": month_folder(F.col("source_file")),
-        "dataset": F.regexp_replace("source_file", _PART_FILE, ""),
-    }
+    return {"layout": header_layout(F.col("header"), renamed), "yyyymm": month_folder(F.col("source_file"))}
 
 
-def _read_header(file: dict) -> Iterator[dict]:
-    base_name = file["path"].rpartition("/")[2]
+def _probe(file: dict) -> Iterator[dict]:
+    header, size, dataset, error = None, 0, file["source_file"], None
+    folder, _, base_name = file["path"].rpartition("/")
     try:
-        if base_name.startswith(("_", ".")) or ":" in base_name:
-            raise OSError("Spark cannot read a file whose name starts with '_' or '.', or holds ':'")
-        yield {"header": [first_line(storage.read_chunks(file["path"], _HEADER_CHUNK_BYTES))], "error": [None]}
-    except OSError as error:
-        yield {"header": [None], "error": [str(error)]}
-
-
-class _Split(NamedTuple):
-    """The part of a file that one task reads: its lines have consecutive row ids."""
-
-    file_no: int
-    start: int
-    first_row: int
-    n_lines: int
-    lines_before: int
-
-
-def _data_lines(spark: SparkSession, files: Mapping[str, tuple[str, str]], description: dict[str, Column]) -> DataFrame:
-    """Number the lines without a shuffle: count them per split, then add each split's offset in a second scan."""
-    text = _scan_text(spark, files)
-    numbers, splits = _count_splits(text)
-    known = {_comparable(path): file for path, file in files.items()}
-    named = [(uri, number, *known[_comparable(unquote(uri))]) for uri, number in numbers.items()]
-    names = join_table(spark, named, "uri string, file_no int, source_file string, header string")
-    offsets = join_table(spark, splits, "file_no int, start bigint, first_row bigint, n_lines bigint, before bigint")
-
-    place = F.col("row_id") - F.col("first_row") + 1
-    changed = F.raise_error(F.concat(F.lit("A file changed while it was being read: "), "uri"))
-    line_no = F.when(place.between(1, F.col("n_lines")), F.col("before") + place).otherwise(changed)
-    lines = (
-        text.join(names.withColumns(description), "uri", "left")
-        .join(offsets, ["file_no", "start"], "left")
-        .withColumns({"line_no": line_no, "line_text": F.make_valid_utf8("value")})
-        .where(F.col("line_no") > 1)
-        .select(*ORIGIN, "line_text", "header", *description)
-    )
-    sizes = [split.n_lines for split in splits]
-    # Among small files Spark leaves a large one in few splits, and the other cores would wait while they are parsed.
-    is_lopsided = max(sizes, default=0) > max(SLICE_ROWS.of(spark), 2 * sum(sizes) / parallelism(spark))
-    return spread(lines, "line_no") if is_lopsided else lines
-
-
-def _count_splits(text: DataFrame) -> tuple[dict[str, int], list[_Split]]:
-    """A number for each file, by the address that Spark gives it, and the splits of all files."""
-    numbers, splits, lines_so_far = {}, [], Counter()
-    counts = text.groupBy("uri", "start").agg(F.min("row_id"), F.count("*"))
-    for uri, start, first_row, n_lines in sorted(counts.collect()):
-        splits.append(_Split(numbers.setdefault(uri, len(numbers)), start, first_row, n_lines, lines_so_far[uri]))
-        lines_so_far[uri] += n_lines
-    return numbers, splits
-
-
-def _scan_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    literal_paths = list(map(literal_path, paths))
-    if not literal_paths:
-        return local_table(spark, [], "uri string, start bigint, row_id bigint, value string")
-    # Both scans must cut the files alike, even if executors come or go between them.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
-    return spark.read.text(literal_paths).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        "value",
-    )
+        with storage.open_file(file["path"]) as stream:
+            header, size = first_line(storage.chunks_of(stream, _HEADER_CHUNK_BYTES)), stream.size()
+        if base_name.startswith("part-") and storage.exists(f"{folder}/{DATASET_MARKER}"):
+            dataset = dataset.rpartition("/")[0] or folder.rpartition("/")[2]
+    except OSError as failure:
+        header, error = None, str(failure)
+    yield {"header": [header], "size_bytes": [size], "dataset": [dataset], "error": [error]}
+
+
+def _count_lines(split: dict) -> Iterator[dict]:
+    # No line comes after a file's last split, so its count is of no use.
+    yield {"n_lines": [len(read_split(split)) if split["end"] < split["size_bytes"] else 0]}
+
+
+def _data_lines(split: dict) -> Iterator[dict]:
+    skipped, header = int(split["split_no"] == 0), split["header"].encode()
+    lines, first_no = read_split(split)[skipped:], split["lines_before"] + skipped + 1
+    numbers = range(first_no, first_no + len(lines))
+    yield {"line_no": numbers, "line_text": lines, "repeats_header": list(map(header.__eq__, lines))}

@@ -2,9 +2,15 @@
 
 import codecs
 import io
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+from pyarrow import NativeFile
+
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+_PEEK_BYTES = 4096
+
 
 def decode_lines(chunks: Iterable[bytes]) -> Iterator[list[str]]:
     """Non-empty batches of lines without their ends (LF, CRLF or CR). Undecodable bytes read as U+FFFD."""
@@ -21,3 +27,19 @@ def decode_lines(chunks: Iterable[bytes]) -> Iterator[list[str]]:
 def first_line(chunks: Iterable[bytes]) -> str | None:
     """Read only as far as the first line; None if there is none."""
     return next(decode_lines(chunks), [None])[0]
+
+
+def read_whole_lines(file: NativeFile, start: int, end: int) -> bytes:
+    """The lines that begin within a range of bytes, so that adjoining ranges give every line exactly once."""
+    first, after_last = _line_start(file, start), _line_start(file, end)
+    return file.read_at(after_last - first, first) if first < after_last else b""
+
+
+def _line_start(file: NativeFile, offset: int) -> int:
+    """The first place from ``offset`` on where a line begins, or else the end of the file."""
+    if offset == 0:
+        return 0
+    for place in range(offset - 1, file.size(), _PEEK_BYTES):
+        if line_end := _LINE_END.search(file.read_at(_PEEK_BYTES + 1, place)):
+            return place + line_end.end()
+    return file.size()

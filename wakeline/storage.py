@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 CHUNK_BYTES = 8 << 20
 RETIRED_FOLDER = "_retired"
 
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
+# The folders in which this library and Spark keep unfinished or superseded files.
+_WORK_FOLDER = re.compile(rf"{RETIRED_FOLDER}|_draft-[0-9a-f]{{32}}|_temporary|_spark_metadata|\.spark-staging-.*")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SYSTEMS_WITH_FOLDERS = ("local", "hdfs")
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -62,7 +64,7 @@ def list_folder(uri: str, recursive: bool = False) -> list[Entry]:
     return sorted(Entry(info.path[len(path) :].lstrip("/"), info.is_file, info.size) for info in found)
 
 
-def open_file(uri: str) -> BinaryIO:
+def open_file(uri: str) -> NativeFile:
     """Open a file for seekable reading of its bytes as stored."""
     system, path = _locate(uri)
     return system.open_input_file(path)
@@ -125,13 +127,17 @@ def move(source: str, target: str) -> None:
 
 
 def is_internal(name: str) -> bool:
-    """Whether a relative path lies in a work folder, whose name starts with ``_`` or ``.``."""
-    return any(folder.startswith(("_", ".")) for folder in name.split("/")[:-1])
+    """Whether a relative path lies in a work folder of this library or of Spark."""
+    return any(map(_WORK_FOLDER.fullmatch, name.split("/")[:-1]))
 
 
 def retire(root: str, names: Iterable[str]) -> None:
-    """Set aside those of these earlier outputs that exist. They stay intact under ``root/_retired``."""
-    shelf = f"{root}/{RETIRED_FOLDER}/{uuid.uuid4().hex}"
+    """Take those of these earlier outputs that exist out of ``root``, without deleting anything.
+
+    They stay intact in a folder ``_retired`` beside ``root``, or inside it if it is the top of a bucket or disk.
+    """
+    parent, _, folder = root.rpartition("/") if _URI.fullmatch(root)["path"].strip("/") else (root, "/", "top")
+    shelf = f"{parent}/{RETIRED_FOLDER}/{folder}/{uuid.uuid4().hex}"
     for name in names:
         if exists(f"{root}/{name}"):
             move(f"{root}/{name}", f"{shelf}/{name}")
