@@ -5,8 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
+from wakeline.operators import joins
 from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.operators.sequences import Sequences
+from wakeline.plans.movement import detect_stops, resample_tracks
+from wakeline.plans.simplification import box_simplification_rate
 from wakeline.session import materialize
 from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
@@ -84,6 +87,14 @@ def test_without_long_groups_the_plan_is_a_plain_window(rows):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("query", [box_simplification_rate, detect_stops, resample_tracks])
+def test_chained_windows_over_long_groups_scan_the_source_once(spark, data_dir, configure, query):
+    configure(SLICE_ROWS.name, 200)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(query(spark, data_dir))
+    assert "_carried_" in plan and plan.count("ais_positions.parquet") == 1
+
+
 def test_no_rows(rows):
     assert Sequences.of(rows.limit(0), ["key"], ["id"]).with_neighbours().rows.isEmpty()
 
@@ -96,6 +107,11 @@ def test_lookup_salts_hot_keys_when_it_cannot_broadcast(spark, rows, tiny_slices
     assert_same_rows(result, rows.join(details, "key", "left"))
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    facts = spark.range(12_000 * 64).withColumn("key", F.col("id") % 12_000)
+    assert joins._hot_keys(facts, ["key"], rows_per_task=32).count() == 12_000
+
+
 def test_a_broadcast_depends_on_the_measured_size(spark, configure):
     configure(BROADCAST_BYTES.name, 1000)
     short, long = (spark.range(5).withColumn("text", F.repeat(F.lit("x"), length)) for length in (10, 1000))

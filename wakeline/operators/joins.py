@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -15,15 +15,21 @@ _BYTES_PER_JSON_CHARACTER = 4
 _SAMPLES_PER_TASK = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table is small enough to send to every executor. Nested values count as their JSON text."""
-    row_bytes = F.lit(_CELL_BYTES * len(rows.columns))
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of a row. Nested values count as their JSON text."""
+    size = F.lit(_CELL_BYTES * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
+            size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name))) * _BYTES_PER_JSON_CHARACTER
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession)
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name))) * _BYTES_PER_JSON_CHARACTER
+    return size
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor. A limit of 0 turns broadcasts off."""
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    return limit > 0 and rows.agg(F.zeroifnull(F.sum(row_bytes(rows)))).first()[0] <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

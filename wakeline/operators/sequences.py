@@ -2,7 +2,8 @@
 
 ``Window.partitionBy("mmsi")`` sends a vessel's whole history to one task, which fails when one vessel holds a large
 share of the data. :class:`Sequences` cuts such groups into slices of similar size, runs each window per slice, and
-passes what a slice needs from the others (their edge rows, counts or extremes) through a small broadcast table.
+passes what a slice needs from the others (their edge rows, counts or extremes) through a table with a row per slice.
+Those tables are worked out from a stored copy of the long groups, so chained windows do not scan the source again.
 Results equal those of the plain window, and when no group is long the plan *is* the plain window.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql.types import StructType
 
 from wakeline.frames import in_turns, spread
 from wakeline.kernels.batches import whole_groups
-from wakeline.operators.slicing import LONG_GROUP, SLICE, slice_groups
+from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.slicing import LONG_GROUP, SLICE, as_whole_groups, slice_groups
+from wakeline.session import checkpoint, materialize
 
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
@@ -29,22 +32,30 @@ class Sequences:
 
     ``rows`` has two extra columns. ``_long_group`` numbers the groups that were cut and is null for the others.
     ``_slice`` numbers a group's slices in order. A slice has about ``slice_rows`` rows, a group left whole at most
-    about twice as many. ``is_arranged`` tells that every slice already lies in one partition, in order.
+    about twice as many, and the largest group about ``most_rows``. ``is_arranged`` tells that every slice already lies
+    in one partition, in order, and ``are_long_groups_stored`` that they no longer come from the source.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_rows: int
+    most_rows: int
     has_long_groups: bool
     is_arranged: bool = False
+    are_long_groups_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Slice the groups. This runs a Spark job over the key and order columns, so store costly rows first."""
         keys, order = tuple(keys), tuple(order)
         sliced = slice_groups(rows, keys, order)
-        return cls(sliced.rows, keys, order, sliced.slice_rows, sliced.has_long_groups)
+        return cls(sliced.rows, keys, order, sliced.slice_rows, sliced.most_rows, sliced.has_long_groups)
+
+    @classmethod
+    def of_short_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int) -> Self:
+        """Groups that are known to fit one task, which spares the job that looks for long ones."""
+        return cls(as_whole_groups(rows), tuple(keys), tuple(order), most_rows, most_rows, has_long_groups=False)
 
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
@@ -136,10 +147,6 @@ class Sequences:
                 carried[name] = nearest(nearest(placed)).over(_before(across))["value"]
         return self._windowed(local, carried, F.coalesce)
 
-    def with_slice_values(self, per_slice: DataFrame) -> Self:
-        """Add the columns of a table that has at most one row per slice of the long groups."""
-        return self.transform(lambda rows: rows.join(F.broadcast(per_slice), [LONG_GROUP, SLICE], "left"))
-
     def map_slices(self, columns: Sequence[str], function: GroupFunction, schema: StructType) -> DataFrame:
         """Apply ``function(table, offsets)`` to Arrow tables that hold many whole slices, each in order.
 
@@ -175,16 +182,23 @@ class Sequences:
 
     def _windowed(self, local: dict[str, Column], carried: dict[str, Column], merge: Callable) -> Self:
         """Add ``merge(local, carried)`` per name: a window within the slice and a window over slice aggregates."""
-        windowed = self.transform(lambda rows: rows.withColumns(local))
         if not self.has_long_groups:
-            return windowed
-        carries = {name: f"_carried_{name}" for name in carried}
-        slices = self.long_groups().rows.groupBy(LONG_GROUP, SLICE)
-        per_slice = slices.agg(*[value.alias(carries[name]) for name, value in carried.items()])
-        merged = windowed.with_slice_values(per_slice).rows.withColumns(
-            {name: merge(F.col(name), F.col(carry)) for name, carry in carries.items()}
-        )
-        return replace(windowed, rows=merged.drop(*carries.values()))
+            return self.transform(lambda rows: rows.withColumns(local))
+        stored, carries = self._with_long_groups_stored(), {name: f"_carried_{name}" for name in carried}
+        # If the carries are too large to broadcast, this hash keeps the short groups from meeting in one task.
+        rows = stored.rows.withColumn("_key_hash", F.hash(F.lit(0), *self.keys))
+        slice_id = ["_key_hash", LONG_GROUP, SLICE]
+        slices = rows.where(F.isnotnull(LONG_GROUP)).groupBy(slice_id)
+        per_slice = checkpoint(slices.agg(*[value.alias(carries[name]) for name, value in carried.items()]))
+        joined = rows.withColumns(local).join(broadcast_if_small(per_slice), slice_id, "left")
+        merged = joined.withColumns({name: merge(F.col(name), F.col(carry)) for name, carry in carries.items()})
+        return stored.transform(lambda _: merged.drop("_key_hash", *carries.values()))
+
+    def _with_long_groups_stored(self) -> Self:
+        if self.are_long_groups_stored:
+            return self
+        rows = as_whole_groups(self.short_groups().rows).unionByName(materialize(self.long_groups().rows))
+        return replace(self, rows=rows, are_long_groups_stored=True)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

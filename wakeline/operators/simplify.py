@@ -21,7 +21,7 @@ from wakeline.kernels.batches import timed_places
 from wakeline.operators.long_tracks import elimination, splitting
 from wakeline.operators.long_tracks.points import POINT_NO, as_points, number_long_tracks
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.slicing import LONG_GROUP, SLICE
+from wakeline.operators.slicing import LONG_GROUP, as_whole_groups
 from wakeline.operators.tracks import with_sync_distances
 from wakeline.session import materialize
 
@@ -66,11 +66,10 @@ def with_levels(tracks: Sequences, **rankings: Ranking) -> Sequences:
 
     given = tracks.to_frame().schema
     schema = StructType(given.fields + [StructField(name, DoubleType()) for name in rankings])
-    ranked = tracks.short_groups().map_slices(given.names, rank, schema)
-    ranked = ranked.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
+    ranked = as_whole_groups(tracks.short_groups().map_slices(given.names, rank, schema))
     if tracks.has_long_groups:
         ranked = ranked.unionByName(_rank_long_tracks(tracks, rankings))
-    return replace(tracks, rows=ranked, is_arranged=not tracks.has_long_groups)
+    return replace(tracks, rows=ranked, is_arranged=not tracks.has_long_groups, are_long_groups_stored=True)
 
 
 def _rank_long_tracks(tracks: Sequences, rankings: dict[str, Ranking]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.frames import with_computed
+from wakeline.operators.joins import row_bytes
 from wakeline.settings import SLICE_ROWS
 
 LONG_GROUP = "_long_group"
@@ -18,6 +19,8 @@ SLICE = "_slice"
 # Long groups never have more than twice this many slices in all, which bounds every table broadcast per slice.
 # Beyond that many slices' worth of rows, the slices grow instead.
 MAX_CUTS = 200_000
+# Cuts are sent to every executor, so there are fewer if their keys are so wide that they would take more than this.
+MAX_CUT_BYTES = 32 << 20
 
 _FEWEST_CUTS = 2
 _SAMPLES_PER_SLICE = 32
@@ -32,6 +35,7 @@ class Slicing:
 
     rows: DataFrame
     slice_rows: int
+    most_rows: int
     has_long_groups: bool
 
 
@@ -41,27 +45,35 @@ def slice_groups(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     # PySpark ignores the seed unless the fraction is passed by name too.
     sample = rows.select(*keys, *order).sample(fraction=rate, seed=1).persist()
     try:
-        cuts, samples_per_slice = _choose_cuts(sample, keys, order)
+        cuts, *sampled = _choose_cuts(sample, keys, order)
     finally:
         sample.unpersist()
+    slice_rows, most_rows = (round(count / rate) for count in sampled)
     if cuts is None or not cuts.num_rows:
-        whole = rows.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
-        return Slicing(whole, round(samples_per_slice / rate), has_long_groups=False)
-    return Slicing(_assign_slices(rows, keys, order, cuts), round(samples_per_slice / rate), has_long_groups=True)
+        return Slicing(as_whole_groups(rows), slice_rows, most_rows, has_long_groups=False)
+    return Slicing(_assign_slices(rows, keys, order, cuts), slice_rows, most_rows, has_long_groups=True)
 
 
-def _choose_cuts(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> tuple[pa.Table | None, float]:
-    """The sorted ``_cuts`` of each long group, and how many sampled rows lie between two."""
-    size = F.col("count")
-    figures = F.sum(size), F.max(size), F.sum(F.when(size >= _FEWEST_CUTS * _SAMPLES_PER_SLICE, size))
-    total, largest, in_long_groups = sample.groupBy(*keys).count().agg(*map(F.zeroifnull, figures)).first()
+def as_whole_groups(rows: DataFrame) -> DataFrame:
+    """Mark rows as belonging to groups that are not cut. A filter for long groups then skips them unread."""
+    return rows.withColumns({LONG_GROUP: F.lit(None).cast("int"), SLICE: F.lit(0)})
+
+
+def _choose_cuts(
+    sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
+) -> tuple[pa.Table | None, float, int]:
+    """The sorted ``_cuts`` of each long group, the sampled rows between two, and those of the largest group."""
+    size, groups = F.col("size"), sample.groupBy(*keys)
+    figures = F.sum(size), F.max(size), F.sum(F.when(size >= _FEWEST_CUTS * _SAMPLES_PER_SLICE, size)), F.max("bytes")
+    groups = groups.agg(F.count("*").alias("size"), F.max(row_bytes(sample)).alias("bytes"))
+    total, largest, in_long_groups, widest = groups.agg(*map(F.zeroifnull, figures)).first()
     fair_share = total / sample.sparkSession.sparkContext.defaultParallelism
     step = min(_SAMPLES_PER_SLICE, max(_FEWEST_SAMPLES_PER_SLICE, round(_PART_OF_FAIR_SHARE * fair_share)))
     if largest < _FEWEST_CUTS * step:
-        return None, step
+        return None, step, largest
 
     # Thinning bounds both the cuts and the sampled rows of one group that a task has to sort.
-    thinning = max(1.0, 1.1 * in_long_groups / (MAX_CUTS * step))
+    thinning = max(1.0, 1.1 * in_long_groups / (min(MAX_CUTS, MAX_CUT_BYTES / widest) * step))
     cuts = (
         sample.sample(fraction=1 / thinning, seed=2)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -70,7 +82,7 @@ def _choose_cuts(sample: DataFrame, keys: tuple[str, ...], order: tuple[str, ...
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") >= _FEWEST_CUTS)
     )
-    return cuts.toArrow(), step * thinning
+    return cuts.toArrow(), step * thinning, largest
 
 
 def _assign_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: pa.Table) -> DataFrame:
