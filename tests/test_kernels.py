@@ -13,6 +13,7 @@ from tests.support import at, wander
 from wakeline.kernels import bottom_up, coupling, top_down
 from wakeline.kernels.batches import whole_groups
 from wakeline.kernels.graph import least_connected
+from wakeline.sources.lines import read_whole_lines
 
 thorough = settings(max_examples=200, deadline=None, database=None)
 DISTANCES = {"rdp": top_down.line_distance, "bounded": top_down.time_distance}
@@ -102,6 +103,30 @@ def test_cost_of_a_simplification_and_its_estimates(seed, algorithm, measure):
     narrow, wide = (coupling.corridor_cost(points, points[:, keep], np.array(ids(kept)), measure, r) for r in (1, 200))
     assert wide == pytest.approx(exact)
     assert exact - 1e-9 <= narrow < math.inf
+    assert coupling.simplification_cost(points, keep, coupling.DTW, max_cells=10) is None
+
+
+@thorough
+@given(tracks(), tracks(), st.sampled_from(list(MEASURES)), st.integers(1, 12))
+def test_tiles_filled_along_anti_diagonals_give_the_exact_cost(first, second, measure, size):
+    columns, rows = (np.array_split(points_of(line)[:2], range(size, len(line), size), 1) for line in (first, second))
+    exact, aboves = MEASURES[measure](first, second), [coupling.border(block.shape[1]) for block in columns]
+    aboves[0][0] = 0.0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(coupling, "_WIDE_BAND", 1)
+        for row in rows:
+            beside = coupling.border(row.shape[1])
+            for place, column in enumerate(columns):
+                aboves[place], beside = coupling.fill_tile(column, row, aboves[place], beside, measure, exact)
+    assert beside[-1] == aboves[-1][-1] == pytest.approx(exact)
+
+
+def test_a_corridor_is_widened_while_it_holds_the_best_coupling_back():
+    points = np.array([np.arange(200.0), np.zeros(200)])
+    lagging = points[:, np.maximum(np.arange(200) - 60, 0)]
+    exact = coupling.coupling_cost(points, lagging, coupling.DTW)
+    assert coupling.corridor_cost(points, lagging, np.arange(200), coupling.DTW, 16) > 2 * exact
+    assert coupling.widening_cost(points, lagging, np.arange(200), coupling.DTW) == pytest.approx(exact)
 
 
 @thorough
@@ -125,3 +150,10 @@ def test_batches_are_regrouped_at_group_ends(keys, batch_size):
         for start, end in zip(offsets, offsets[1:])
     ]
     assert groups == [[key] * keys.count(key) for key in dict.fromkeys(keys)]
+
+
+@thorough
+@given(st.text("a\r\n", max_size=20).map(str.encode), st.integers(1, 5))
+def test_adjoining_byte_ranges_give_every_line_once(content, size):
+    ranges = [read_whole_lines(pa.BufferReader(content), start, start + size) for start in range(0, len(content), size)]
+    assert [line for part in ranges for line in part.splitlines()] == content.splitlines()

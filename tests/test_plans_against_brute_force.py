@@ -86,10 +86,11 @@ def test_estimated_dtw_is_close_above_the_exact_cost(spark, tables, fixes):
 def test_measures_of_month_long_tracks(spark, tables, fixes):
     expected = [naive.quality(track, naive.by_area(track, 1e-6)) for track in naive.tracks(fixes, "yyyymm", "mmsi")]
     result = checkpoint(simplification.evaluate_merged_tracks(spark, tables))
-    assert_same_rows(result.drop("dtw", "frechet"), expected)
+    assert_same_rows(result.drop("dtw_estimate", "frechet_estimate"), expected)
     exact = naive.group(expected, "yyyymm", "mmsi")
     for measure in ("dtw", "frechet"):
-        pairs = [(row[measure], exact[row["yyyymm"], row["mmsi"]][0][measure]) for row in rows_of(result)]
+        bounds = {(row["yyyymm"], row["mmsi"]): row[f"{measure}_estimate"] for row in rows_of(result)}
+        pairs = [(bound, exact[track][0][measure]) for track, bound in bounds.items()]
         assert all(least * (1 - 1e-9) <= bound < math.inf for bound, least in pairs)
         assert sum(bound <= 1.1 * least for bound, least in pairs) >= 0.95 * len(pairs)
 

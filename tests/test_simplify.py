@@ -24,6 +24,7 @@ from wakeline.operators import couplings, measures, tuning
 from wakeline.operators.similarity import nearest_tracks
 from wakeline.operators.simplify import ALGORITHMS, Simplifier, reduce_to_budget
 from wakeline.operators.tracks import FIX_COLUMNS, assemble, fixes, number_reports, reports, tracks_of
+from wakeline.settings import SLICE_ROWS, TASK_CELLS
 
 PEAK = [(0, 0), (1, 1), (2, 0)]
 PLATEAU = [(0, 0), (1, 1), (2, 1), (3, 0)]
@@ -132,9 +133,25 @@ def test_long_tracks_are_measured_exactly(spark, tiny_slices, fleet):
     assert_same_rows(measures.evaluate_tracks(Simplifier("tdtr", 2e-3).flag(tracks_from(spark, fleet))), expected)
 
 
-def test_estimates_of_long_tracks_are_close_above_the_exact_costs(spark, tiny_slices, fleet):
-    flagged = Simplifier("tdtr", 2e-3).flag(tracks_from(spark, fleet))
-    estimates = dict(tuples_of(couplings.estimate_distances(flagged), "mmsi", "dtw"))
+def test_a_track_with_too_many_cells_is_shared_out_and_stays_exact(spark, configure):
+    configure(TASK_CELLS.name, 30_000)
+    chance = random.Random(2)
+    moored = track_of([(chance.gauss(0, 1), chance.gauss(0, 1)) for _ in range(200)])
+    rows = reports_of(moored + track_of(PEAK, mmsi=2))
+    kept = [(track, naive.by_neighbours(track, 2.0)) for track in naive.tracks(rows, "mmsi")]
+    result = couplings.coupling_distances(Simplifier("tdtr", 2.0).flag(tracks_from(spark, rows)), ["dtw"])
+    assert_same_rows(result.select("mmsi", "dtw"), [naive.quality(*lines) for lines in kept])
+    assert "Union" in plan_of(result)
+
+
+def test_estimates_are_close_above_the_exact_costs_and_alike_at_any_slice_size(spark, configure, fleet):
+    def estimated():
+        flagged = Simplifier("tdtr", 2e-3).flag(tracks_from(spark, fleet))
+        return dict(tuples_of(couplings.estimate_distances(flagged, block_points=32), "mmsi", "dtw_estimate"))
+
+    estimates = estimated()
+    configure(SLICE_ROWS.name, 25)
+    assert estimated() == pytest.approx(estimates, rel=1e-12)
     for track in naive.tracks(fleet, "mmsi"):
         exact = naive.dtw(track, naive.by_neighbours(track, 2e-3))
         assert exact - 1e-9 <= estimates[track[0]["mmsi"]] <= 1.1 * exact

@@ -18,12 +18,14 @@ from wakeline.session import Location, checkpoint, materialize
 from wakeline.sinks.text_files import retire_files, write_files
 from wakeline.sources.csv_files import ORIGIN, scan_files
 
-# Column -> header name in a metrics file, in the order written.
+# Column -> header name in a metrics file, in the order written. A file has either the distances or their estimates.
 METRIC_NAMES = {
     "sr": "SR",
     "llr": "LLR",
     "dtw": "DTW",
     "frechet": "Frechet",
+    "dtw_estimate": "DTW_estimate",
+    "frechet_estimate": "Frechet_estimate",
     "ased": "ASED",
     "mmsi": "mmsi",
     "length_origin": "length_origin",
@@ -86,7 +88,8 @@ def simplify_files(
     write(kept, f"{algorithm}_", STANDARD_HEADER, position_line, ["mmsi", *track_order])
     if with_metrics:
         metrics = checkpoint(evaluate_tracks(flagged, exact_metrics))
-        line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in METRIC_NAMES)
-        write(metrics, f"eval_{algorithm}_", ",".join(METRIC_NAMES.values()), line, ["mmsi"])
+        names = {column: name for column, name in METRIC_NAMES.items() if column in metrics.columns}
+        line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in names)
+        write(metrics, f"eval_{algorithm}_", ",".join(names.values()), line, ["mmsi"])
         metrics = metrics.withColumnRenamed("dataset", "source_file")
     return Simplified(kept.drop("dataset"), metrics, skipped)

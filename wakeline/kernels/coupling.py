@@ -2,7 +2,8 @@
 
 Dynamic time warping sums the distances of the coupled points; the discrete Frechet distance (Eiter and Mannila,
 1994) takes their maximum. Both fill a table with one column per point of the first line and one row per point of
-the second. Only the *band* of cells that cost no more than a known limit is computed.
+the second. Only the *band* of cells that cost no more than a known limit is computed, row by row. Once the band
+is a large part of the table, the rest is filled whole along anti-diagonals, which is several times quicker per cell.
 """
 
 import math
@@ -15,10 +16,18 @@ DTW, FRECHET = "dtw", "frechet"
 _LOOKAHEAD = 32
 # Up to this width, a row is quicker cell by cell than with array operations.
 _NARROW_BAND = 24
+# From this width, and this share of its row, a band is not worth following any more.
+_WIDE_BAND, _WIDE_SHARE = 1024, 0.2
+# An estimate's corridor starts with this radius, and is doubled while that lowers the cost by more than this share.
+_FIRST_RADIUS, _WORTHWHILE_GAIN = 8, 1e-3
 # A limit comes from sums taken in another order, so it is widened by this share.
 _SLACK = 1e-6
 
 
+class TooManyCells(Exception):
+    """A table needs more work than it was allowed."""
+
+
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     dx, dy = points[0] - others[0], points[1] - others[1]
     return np.sqrt(dx * dx + dy * dy)
@@ -110,6 +119,7 @@ def fill_tile(
     measure: str,
     limit: float,
     corridor: np.ndarray | None = None,
+    max_cells: float = math.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fill one rectangle of the table and return its last row and last column.
 
@@ -122,11 +132,48 @@ def fill_tile(
     ranges = repeat((0, width)) if corridor is None else corridor.T.tolist()
     last_column = [above[-1]]
     for point, entry, (start, stop) in zip(rows.T.tolist(), from_side.tolist(), ranges):
+        done = len(last_column) - 1
+        is_wide = corridor is None and len(band.costs) >= max(_WIDE_BAND, _WIDE_SHARE * width)
+        fills_rest = is_wide and len(from_side) - done >= _WIDE_BAND
+        max_cells -= (len(from_side) - done) * width if fills_rest else len(band.costs) / _WIDE_SHARE
+        if max_cells < 0:
+            raise TooManyCells
+        if fills_rest:
+            top = np.append(beside[done] if done else min(beside[0], above[0]), band.window(0, width))
+            bottom, edge = _fill_whole(columns, rows[:, done:], top, beside[done:], band.is_sum)
+            return tuple(np.where(side <= band.limit, side, np.inf) for side in (bottom, np.append(last_column, edge)))
         band.advance(point, entry, start, stop)
         last_column.append(band.costs[-1] if band.low < width == band.low + len(band.costs) else math.inf)
     return np.append(beside[-1], band.window(0, width)), np.array(last_column)
 
 
+def _fill_whole(
+    columns: np.ndarray, rows: np.ndarray, above: np.ndarray, beside: np.ndarray, is_sum: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The last row, with its corner, and the last column. The cells of an anti-diagonal do not depend on each other."""
+    width, height, combine = columns.shape[1], rows.shape[1], np.add if is_sum else np.maximum
+    backwards, rows = np.ascontiguousarray(columns[:, ::-1]), np.ascontiguousarray(rows)
+    # The three latest anti-diagonals, by row. Row 0 is ``above``, and column 0 is ``beside``.
+    older, old, new = np.full((3, height + 1), np.inf)
+    older[0], old[0], old[1] = above[0], above[1], beside[1]
+    last_row, last_column = [beside[-1]], []
+    for diagonal in range(2, width + height + 1):
+        top, end = max(0, diagonal - width - 1), min(height, diagonal - 1)
+        shift, cells = width - diagonal + 1, new[top + 1 : end + 1]
+        np.minimum(np.minimum(old[top:end], old[top + 1 : end + 1], out=cells), older[top:end], out=cells)
+        combine(cells, _distances(backwards[:, shift + top : shift + end], rows[:, top:end]), out=cells)
+        if diagonal <= width:
+            new[0] = above[diagonal]
+        else:
+            last_column.append(cells[0])
+        if diagonal <= height:
+            new[diagonal] = beside[diagonal]
+        else:
+            last_row.append(cells[-1])
+        older, old, new = old, new, older
+    return np.array(last_row), np.array(last_column)
+
+
 def border(size: int, corner: float = np.inf) -> np.ndarray:
     """The costs along a side of the table that no coupling can enter, except at the corner."""
     return np.concatenate(([corner], np.full(size, np.inf)))
@@ -136,12 +183,14 @@ def _without_repeats(line: np.ndarray) -> np.ndarray:
     return line[:, np.append(True, (line[:, 1:] != line[:, :-1]).any(axis=0))]
 
 
-def coupling_cost(first: np.ndarray, second: np.ndarray, measure: str, limit: float = np.inf) -> float:
+def coupling_cost(
+    first: np.ndarray, second: np.ndarray, measure: str, limit: float = np.inf, max_cells: float = math.inf
+) -> float:
     """The least cost of coupling two lines; infinite if it exceeds ``limit``."""
     if measure == FRECHET:
         first, second = _without_repeats(first), _without_repeats(second)
     above, beside = border(first.shape[1], 0.0), border(second.shape[1], 0.0)
-    return float(fill_tile(first, second, above, beside, measure, limit)[0][-1])
+    return float(fill_tile(first, second, above, beside, measure, limit, max_cells=max_cells)[0][-1])
 
 
 def _neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:
@@ -154,27 +203,48 @@ def _neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return np.where(np.arange(len(keep)) - earlier < to_earlier[gap], back, forth)
 
 
-def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str) -> float:
-    """The least cost of coupling a track with its kept points, which include both ends."""
+def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str, max_cells: float = np.inf) -> float | None:
+    """The least cost of coupling a track with its kept points, which include both ends; None beyond ``max_cells``."""
     distances = _neighbour_coupling(points, keep)
     limit = float(distances.sum() if measure == DTW else distances.max())
     kept = points[:, keep]
     if limit == 0 or (measure == FRECHET and _distances(kept, points[:, distances.argmax()]).min() == limit):
         return limit
-    return coupling_cost(points, kept, measure, limit)
+    try:
+        return coupling_cost(points, kept, measure, limit, max_cells)
+    except TooManyCells:
+        return None
 
 
 def corridor_cost(
-    points: np.ndarray, kept: np.ndarray, kept_at: np.ndarray, measure: str, radius: int, is_last_optional: bool = False
+    points: np.ndarray,
+    kept: np.ndarray,
+    kept_at: np.ndarray,
+    measure: str,
+    radius: int,
+    is_last_optional: bool = False,
+    limit: float = np.inf,
 ) -> float:
     """The least cost if no point is coupled further than ``radius`` kept points from its own place.
 
     ``kept_at`` gives the rising indexes among ``points`` at which the kept points belong.
     """
-    size, limit = points.shape[1], np.inf
-    if measure == FRECHET and radius > 1:
-        limit = corridor_cost(points, kept, kept_at, measure, 1, is_last_optional)
+    size = points.shape[1]
     padded = np.concatenate((np.zeros(radius, dtype=np.int64), kept_at, np.full(radius, size - 1)))
     corridor = np.stack((padded[: len(kept_at)], padded[2 * radius :] + 1))
     _, ends = fill_tile(points, kept, border(size, 0.0), border(len(kept_at), 0.0), measure, limit, corridor)
     return float(ends[-2:].min() if is_last_optional else ends[-1])
+
+
+def widening_cost(
+    points: np.ndarray, kept: np.ndarray, kept_at: np.ndarray, measure: str, is_last_optional: bool = False
+) -> float:
+    """:func:`corridor_cost` for a corridor that is widened for as long as its edges hold the best coupling back."""
+    radius, cost = _FIRST_RADIUS, np.inf
+    # A maximum stays the same along a row, so only a limit keeps its band narrow.
+    limit = corridor_cost(points, kept, kept_at, measure, 1, is_last_optional) if measure == FRECHET else np.inf
+    while True:
+        narrower, cost = cost, corridor_cost(points, kept, kept_at, measure, radius, is_last_optional, min(cost, limit))
+        if radius >= len(kept_at) or cost >= narrower * (1 - _WORTHWHILE_GAIN):
+            return cost
+        radius *= 2

@@ -1,7 +1,9 @@
 """Dynamic-time-warping and Frechet distances between flagged tracks and their kept fixes, in planar degrees."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -11,45 +13,66 @@ from pyspark.sql.types import DataType, StructType
 
 from wakeline.functions.geometry import planar_distance
 from wakeline.kernels.batches import places
-from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, simplification_cost
-from wakeline.operators.long_tracks.points import as_points, number_long_tracks
+from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, simplification_cost, widening_cost
+from wakeline.operators.joins import broadcast_if_small, lookup
+from wakeline.operators.long_tracks.points import block_of
 from wakeline.operators.long_tracks.wavefront import coupling_costs
 from wakeline.operators.sequences import Sequences
-from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.session import checkpoint, materialize
+from wakeline.settings import TASK_CELLS
 
-# The cost of one slice from its places, their keep flags, the measure, and any further values of its first row.
-_SliceCost = Callable[..., float]
+BLOCK_POINTS = 16_384
+
+# A tile is worth a task of its own from this share of the cells that one task may fill.
+_SMALLEST_TILE_SHARE = 1 / 16
+
+# The cost of one group from its places, their keep flags, the measure, and any further values of its first row.
+_GroupCost = Callable[..., float | None]
 
 
 def coupling_distances(flagged: Sequences, measures: Sequence[str] = (DTW, FRECHET)) -> DataFrame:
     """Per track, ``n_points``, ``n_kept`` and the exact ``dtw`` or ``frechet`` distance to its kept fixes.
 
-    At worst the work grows with the product of both numbers; :func:`estimate_distances` is linear.
+    The work depends on the cells of the coupling table that lie near the best path: few for a vessel under way, but
+    nearly all for one that lies still. A track that needs more cells than one task may fill is shared out in tiles,
+    as is one that is too long for a task. At worst the work is quadratic; :func:`estimate_distances` is linear.
     """
-    measured = _measure_slices(flagged.short_groups(), flagged.keys, measures, simplification_cost)
-    if flagged.has_long_groups:
-        measured = measured.unionByName(_measure_long_tracks(flagged.long_groups().transform(materialize), measures))
-    return measured
-
-
-def estimate_distances(flagged: Sequences, measures: Sequence[str] = (DTW,), radius: int = 16) -> DataFrame:
-    """Like :func:`coupling_distances`, but with costs that may be above the exact ones, never below.
+    keys, max_cells = list(flagged.keys), TASK_CELLS.of(flagged.rows.sparkSession)
+    if not flagged.has_long_groups and flagged.most_rows**2 <= max_cells:
+        return _measure_groups(flagged, measures, simplification_cost)
+    flagged = flagged.select(*dict.fromkeys([*keys, *flagged.order, "lon", "lat", "keep"])).transform(materialize)
+    short = flagged.short_groups()
+    tried = materialize(_measure_groups(short, measures, partial(simplification_cost, max_cells=max_cells)))
+    given_up = tried.where(F.greatest(F.lit(False), *map(F.isnull, measures))).select(keys)
+    if not flagged.has_long_groups and given_up.isEmpty():
+        return tried
+    costly = short.rows.join(broadcast_if_small(given_up), keys, "left_semi")
+    shared_out = flagged.long_groups().transform(lambda rows: rows.unionByName(costly))
+    return tried.dropna(subset=list(measures)).unionByName(_measure_across_tasks(shared_out, measures, max_cells))
+
+
+def estimate_distances(
+    flagged: Sequences, measures: Sequence[str] = (DTW,), block_points: int = BLOCK_POINTS
+) -> DataFrame:
+    """Like :func:`coupling_distances`, but with a ``dtw_estimate`` or ``frechet_estimate`` that is never too low.
 
-    Each is that of the best coupling that takes no fix further than ``radius`` kept fixes from its own place and
-    that passes from one slice of a long track to the next at an agreed kept fix, so slices are independent.
+    Every track is cut after each ``block_points`` fixes, and the coupling passes from one block to the next at an
+    agreed kept fix. So blocks are independent, and an estimate depends on nothing but its own track.
     """
-    return _estimates(flagged, measures, radius).drop(LONG_GROUP)
+    estimates = _measure_blocks(flagged, measures, widening_cost, block_points)
+    return estimates.withColumnsRenamed({measure: f"{measure}_estimate" for measure in measures})
 
 
-def _measure_slices(
-    flagged: Sequences, keys: Sequence[str], measures: Sequence[str], cost: _SliceCost, further: Sequence[str] = ()
+def _measure_groups(
+    flagged: Sequences, measures: Sequence[str], cost: _GroupCost, further: Sequence[str] = ()
 ) -> DataFrame:
-    def measure_slices(table: pa.Table, offsets: np.ndarray) -> pa.Table:
+    keys = flagged.keys
+
+    def measure_groups(table: pa.Table, offsets: np.ndarray) -> pa.Table:
         points, keep, firsts = places(table), table["keep"].to_numpy(), table.take(offsets[:-1])
-        slices = list(zip(pairwise(offsets), *[firsts[name].to_pylist() for name in further]))
+        groups = list(zip(pairwise(offsets), *[firsts[name].to_pylist() for name in further]))
         costs = {
-            measure: [cost(points[:, start:end], keep[start:end], measure, *given) for (start, end), *given in slices]
+            measure: pa.array([cost(points[:, a:b], keep[a:b], measure, *given) for (a, b), *given in groups], "f8")
             for measure in measures
         }
         counts = {"n_points": np.diff(offsets), "n_kept": np.add.reduceat(keep, offsets[:-1], dtype=np.int64)}
@@ -57,19 +80,29 @@ def _measure_slices(
 
     added = DataType.fromDDL(", ".join(["n_points bigint, n_kept bigint", *[f"{name} double" for name in measures]]))
     schema = StructType([flagged.rows.schema[key] for key in keys] + added.fields)
-    return flagged.map_slices([*keys, "lon", "lat", "keep", *further], measure_slices, schema)
+    return flagged.map_slices(["lon", "lat", "keep", *further], measure_groups, schema)
+
+
+def _numbered(tracks: Sequences) -> DataFrame:
+    return tracks.numbered("point_no").rows.withColumn("point_no", F.col("point_no") - 1)
 
 
-def _measure_long_tracks(flagged: Sequences, measures: Sequence[str]) -> DataFrame:
+def _measure_across_tasks(flagged: Sequences, measures: Sequence[str], max_cells: int) -> DataFrame:
     # Any coupling limits the least cost, and the tighter the limit, the narrower the band that has to be searched.
-    limits = checkpoint(_estimates(flagged, measures, radius=1).withColumnRenamed(LONG_GROUP, "track"))
+    limits = _measure_blocks(flagged, measures, partial(corridor_cost, radius=1), BLOCK_POINTS)
+    limits = materialize(limits.withColumn("track", F.monotonically_increasing_id()))
+    flagged = flagged.transform(lambda rows: lookup(rows, limits.select(*flagged.keys, "track"), flagged.keys))
+    # With as many tiles across the kept line as there are cores, a wave of tiles keeps all of them busy.
+    per_core = (limits.agg(F.max("n_kept")).first()[0] or 0) // limits.sparkSession.sparkContext.defaultParallelism + 1
+    tile_size = min(flagged.slice_rows, max(per_core, isqrt(int(max_cells * _SMALLEST_TILE_SHARE))))
+    point = "track", "point_no", F.col("lon").alias("x"), F.col("lat").alias("y")
     measured = limits.drop(*measures)
     for measure in measures:
         lines = [flagged, flagged.where(F.col("keep"))]
         if measure == FRECHET:
             lines = map(_without_repeats, lines)
-        original, kept = (materialize(as_points(number_long_tracks(line))) for line in lines)
-        costs = coupling_costs(original, kept, limits.withColumnRenamed(measure, "limit"), measure, flagged.slice_rows)
+        original, kept = (materialize(_numbered(line).select(*point)) for line in lines)
+        costs = coupling_costs(original, kept, limits.withColumnRenamed(measure, "limit"), measure, tile_size)
         measured = measured.join(costs.withColumnRenamed("cost", measure), "track", "left")
     return measured.drop("track")
 
@@ -80,52 +113,44 @@ def _without_repeats(tracks: Sequences) -> Sequences:
     return tracks.with_neighbours("lon", "lat").where(~is_repeat)
 
 
-def _estimates(flagged: Sequences, measures: Sequence[str], radius: int) -> DataFrame:
-    def cost(points: np.ndarray, keep: np.ndarray, measure: str, before: dict | None = None, after: dict | None = None):
+def _measure_blocks(
+    flagged: Sequences, measures: Sequence[str], search: Callable[..., float], block_points: int
+) -> DataFrame:
+    def cost(points: np.ndarray, keep: np.ndarray, measure: str, before: dict | None, after: dict | None) -> float:
         kept, kept_at = points[:, keep], np.flatnonzero(keep)
         if before:
             kept, kept_at = np.column_stack(([before["lon"], before["lat"]], kept)), np.append(0, kept_at)
         if after:
             kept, kept_at = np.column_stack((kept, [after["lon"], after["lat"]])), np.append(kept_at, len(keep) - 1)
-        return corridor_cost(points, kept, kept_at, measure, radius, is_last_optional=bool(after))
+        return search(points, kept, kept_at, measure, is_last_optional=bool(after))
 
-    keys = [*flagged.keys, LONG_GROUP]
-    if not flagged.has_long_groups:
-        return _measure_slices(flagged, keys, measures, cost)
-    lending = flagged.with_slice_values(_handovers(flagged))
-    slices = _measure_slices(lending, keys, measures, cost, ["borrowed_before", "borrowed_after"])
+    keys, block = [*flagged.keys, "block"], block_of("point_no", block_points).alias("block")
+    points = materialize(_numbered(flagged).select(*flagged.keys, block, "point_no", "lon", "lat", "keep"))
+    lending = points.join(broadcast_if_small(checkpoint(_handovers(points, flagged.keys))), keys, "left")
+    blocks = Sequences.of_short_groups(lending, keys, ["point_no"], block_points)
     totals = [(F.max if name == FRECHET else F.sum)(name).alias(name) for name in ("n_points", "n_kept", *measures)]
-    return slices.groupBy(keys).agg(*totals)
+    return _measure_groups(blocks, measures, cost, ["before", "after"]).groupBy(*flagged.keys).agg(*totals)
 
 
-def _handovers(flagged: Sequences) -> DataFrame:
-    """Per slice, the kept fixes before and after it that its own fixes may also be coupled with.
+def _handovers(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For the blocks that have one, the kept fix ``before`` or ``after`` that their fixes may also be coupled with.
 
-    Between two kept fixes, slices start at the earlier one until a slice starts nearer to the later one.
+    Between two kept fixes, blocks start at the earlier one until a block starts nearer to the later one.
     """
-    fix = F.struct(*flagged.order, "lon", "lat")
+    fix = F.struct("point_no", "lon", "lat")
     kept = F.when(F.col("keep"), fix)
-    slices = Window.partitionBy(LONG_GROUP).orderBy(SLICE)
-    backwards = Window.partitionBy(LONG_GROUP).orderBy(F.desc(SLICE))
-    edges = (
-        flagged.long_groups()
-        .rows.groupBy(LONG_GROUP, SLICE)
-        .agg(
-            F.min(fix).alias("start"),
-            F.bool_or("keep").alias("has_kept"),
-            F.max(F.max(kept)).over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-            F.min(F.min(kept)).over(backwards).alias("later"),
-        )
+    blocks, backwards = (Window.partitionBy(*keys).orderBy(order("block")) for order in (F.asc, F.desc))
+    edges = points.groupBy(*keys, "block").agg(
+        F.min(fix).alias("start"),
+        F.bool_or("keep").alias("has_kept"),
+        F.max(F.max(kept)).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.min(F.min(kept)).over(backwards).alias("later"),
     )
     start, earlier, later = F.col("start"), F.col("earlier"), F.col("later")
     nearer_later = earlier.isNull() | (planar_distance(start, later) <= planar_distance(start, earlier))
-    between_the_same = Window.partitionBy(LONG_GROUP, earlier).orderBy(SLICE)
+    between_the_same = Window.partitionBy(*keys, earlier).orderBy("block")
     edges = edges.withColumn("moved_on", F.bool_or(nearer_later).over(between_the_same))
-    upcoming = F.lead(F.when(F.col("moved_on"), later)).over(slices)
+    upcoming = F.lead(F.when(F.col("moved_on"), later)).over(blocks)
     waiting = F.when(F.col("moved_on") & ~F.col("has_kept"), later)
-    return edges.select(
-        LONG_GROUP,
-        SLICE,
-        F.when(~F.col("moved_on"), earlier).alias("borrowed_before"),
-        F.coalesce(upcoming, waiting).alias("borrowed_after"),
-    )
+    borrowed = F.when(~F.col("moved_on"), earlier).alias("before"), F.coalesce(upcoming, waiting).alias("after")
+    return edges.select(*keys, "block", *borrowed).dropna("all", subset=["before", "after"])

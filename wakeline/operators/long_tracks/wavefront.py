@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, union_all
 from wakeline.kernels.coupling import border, fill_tile
-from wakeline.operators.long_tracks.points import block_of, coordinates
+from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.session import materialize
 
 # ``side`` says where the costs meet the tile: "corner" (the start), "above", "beside", or "done" for the result.
 _BORDERS = (
-    "track int, column bigint, row bigint, last_column bigint, last_row bigint, limit double, "
+    "track bigint, column bigint, row bigint, last_column bigint, last_row bigint, limit double, "
     "side string, costs array<double>"
 )
 _TILE = ["track", "column", "row"]
@@ -61,11 +61,11 @@ def _blocks(line: DataFrame, axis: str, first: int, last: int, block_size: int)
 def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFrame:
     schema = arrow_schema(_BORDERS)
 
-    def fill(tile_points: pa.Table, incoming: pa.Table) -> pa.Table:
+    def fill(inputs: pa.Table) -> pa.Table:
         columns, rows = (
-            coordinates(tile_points.filter(pc.field("axis") == axis).sort_by("point_no"), "xy")
-            for axis in ("column", "row")
+            coordinates(inputs.filter(pc.field("axis") == axis).sort_by("point_no"), "xy") for axis in ("column", "row")
         )
+        incoming = inputs.filter(pc.field("side").is_valid()).select(schema.names)
         given = {side.as_py(): costs.values.to_numpy() for side, costs in zip(incoming["side"], incoming["costs"])}
         tile = incoming.drop_columns("costs").to_pylist()[0]
         corner = 0.0 if "corner" in given else np.inf
@@ -81,6 +81,5 @@ def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFram
         outgoing = outgoing or [tile | {"side": "done", "costs": bottom[-1:]}]
         return pa.Table.from_pylist([sent for sent in outgoing if np.isfinite(sent["costs"]).any()], schema)
 
-    # The points derive from the borders, whose columns Spark would find ambiguous unless they are named afresh.
-    borders = borders.toDF(*borders.columns)
-    return points.groupBy(_TILE).cogroup(borders.groupBy(_TILE)).applyInArrow(fill, _BORDERS)
+    # A tile is little data but much work, so tiles are dealt out rather than left to be merged by their size.
+    return grouped_by(points.unionByName(borders, allowMissingColumns=True), "row").applyInArrow(fill, _BORDERS)

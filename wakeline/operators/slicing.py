@@ -45,10 +45,10 @@ def slice_groups(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     # PySpark ignores the seed unless the fraction is passed by name too.
     sample = rows.select(*keys, *order).sample(fraction=rate, seed=1).persist()
     try:
-        cuts, *sampled = _choose_cuts(sample, keys, order)
+        cuts, samples_per_slice, largest = _choose_cuts(sample, keys, order)
     finally:
         sample.unpersist()
-    slice_rows, most_rows = (round(count / rate) for count in sampled)
+    slice_rows, most_rows = round(samples_per_slice / rate), round((largest + 1) / rate)
     if cuts is None or not cuts.num_rows:
         return Slicing(as_whole_groups(rows), slice_rows, most_rows, has_long_groups=False)
     return Slicing(_assign_slices(rows, keys, order, cuts), slice_rows, most_rows, has_long_groups=True)

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from wakeline.kernels.coupling import DTW, FRECHET
 from wakeline.operators import couplings, measures, tuning
-from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, reduce_to_budget
-from wakeline.operators.tracks import VESSEL_IN_FILE, VESSEL_IN_MONTH, reports, tracks_of
+from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, reduce_to_budget, survives_time_check
+from wakeline.operators.tracks import (
+    FIX_COLUMNS,
+    VESSEL_IN_FILE,
+    VESSEL_IN_MONTH,
+    reports,
+    tracks_of,
+    with_sync_distances,
+)
 from wakeline.plans.common import (
     BY_AREA,
     BY_LINE,
@@ -29,7 +36,8 @@ _SURVIVES_SQL = f"coalesce(sed >= {BY_TIME.threshold}e0, true)"
 def box_simplification_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vessel seen in the study box, how many fixes and how much length time-based simplification removes."""
     in_box = reports(read_positions(spark, data_dir)).where(STUDY_BOX.holds())
-    rates = measures.reduction_rates(BY_TIME.flag(tracks_of(in_box)))
+    scored = with_sync_distances(tracks_of(in_box.select(*FIX_COLUMNS, "vessel_type")))
+    rates = measures.reduction_rates(scored.with_columns(keep=survives_time_check(BY_TIME.threshold)))
     return rates.select("mmsi", "n_points", "n_kept", "sr", "length_origin", "length_kept", "llr")
 
 
@@ -90,8 +98,7 @@ def frechet_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the warping cost of Douglas-Peucker for whole histories, too long for the exact measure."""
-    estimates = couplings.estimate_distances(BY_LINE.flag(finite_tracks(spark, data_dir)), [DTW])
-    return estimates.withColumnRenamed(DTW, "dtw_estimate")
+    return couplings.estimate_distances(BY_LINE.flag(finite_tracks(spark, data_dir)), [DTW])
 
 
 def evaluate_merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
