@@ -1,8 +1,8 @@
 """Each live table equals one run over all input, though input comes late and a batch is repeated after a stop."""
 
 import random
+import time
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +12,24 @@ from tests.support import (
     arrow_table_of,
     assert_same_rows,
     at,
+    column_of,
+    positions_of,
+    read_tree,
     reports_of,
     table_of,
+    track_of,
     tuples_of,
     wander,
     write_tree,
     zipped,
 )
+from wakeline import storage
 from wakeline.operators.boxes import BOUNDS, Box
+from wakeline.operators.tracks import FIX_COLUMNS
+from wakeline.operators.vessels import latest_fixes
 from wakeline.streaming.files import ArchiveLoader, BoxLoader, DistinctLines
 from wakeline.streaming.positions import BoxTraffic, LatestPositions
+from wakeline.streaming.runner import Pace
 from wakeline.streaming.tracks import Silences, TimeSimplifiedTracks
 
 DAY = 86_400
@@ -82,6 +90,29 @@ def test_silences_of_long_tracks(spark, tmp_path, tiny_slices, feed, reports):
     assert_same_rows(feed(Silences(spark, tmp_path)), naive.silences(reports))
 
 
+def test_a_late_fix_leaves_other_vessel_buckets_alone(spark, tmp_path):
+    job, fleet = TimeSimplifiedTracks(spark, tmp_path, 1e-3), [track_of([(0, 0)], mmsi=mmsi)[0] for mmsi in range(20)]
+    job.write_batch(positions_of(spark, fleet).select(*FIX_COLUMNS), 0)
+    before = read_tree(tmp_path)
+    job.write_batch(positions_of(spark, track_of([(1, 1)], mmsi=5)).select(*FIX_COLUMNS), 1)
+
+    def buckets(names):
+        return {name.split("/")[1].rpartition("_")[2] for name in names}
+
+    assert len(buckets(before)) > 4 and len(buckets(before.keys() ^ read_tree(tmp_path).keys())) == 1
+    assert job.read().count() == 21
+
+
+def test_latest_positions_write_only_changes_until_the_ring_turns(spark, tmp_path):
+    job, rows, stored = LatestPositions(spark, tmp_path, slots=2), [], []
+    for batch_id, mmsi in enumerate([1, 2, 3, 1]):
+        rows += track_of([(batch_id, 0)], mmsi=mmsi)
+        job.write_batch(latest_fixes(positions_of(spark, rows)).where(f"mmsi = {mmsi}"), batch_id)
+        stored.append(column_of(job.table.read([batch_id % 2]), "mmsi"))
+    assert stored == [[1], [2], [1, 2, 3], [1]]
+    assert tuples_of(job.read(), "mmsi", "lon", "n_fixes") == [(1, 3, 2), (2, 1, 1), (3, 2, 1)]
+
+
 def test_box_traffic(spark, tmp_path, feed, tracks):
     boxes = table_of(spark, "area_boxes", [{"box_id": 1, **dict(zip(BOUNDS, (-80, 30, -60, 50)))}, {"box_id": 2}])
     inside = [fix for track in tracks for fix in track if -80 <= fix["lon"] <= -60 and fix["lat"] >= 30]
@@ -101,9 +132,9 @@ def test_box_traffic(spark, tmp_path, feed, tracks):
 
 @pytest.fixture
 def feed_files(tmp_path):
-    inbox, header, time = tmp_path / "inbox", "MMSI,BaseDateTime,LAT,LON\n", "2023-01-31T22:00:00"
-    first = {"202301/a b.csv": f"{header}1,{time},1,1\n2,{time},5,5\n", "stray/c.csv": f"{header}3,{time},1,1\n"}
-    second = {"202301/d.csv": f"{header} 1,{time},1,1\n\n", "201901/e.csv": f"{header}2,{time},5,5\n4,{time},0,0\n"}
+    inbox, header, when = tmp_path / "inbox", "MMSI,BaseDateTime,LAT,LON\n", "2023-01-31T22:00:00"
+    first = {"202301/a b.csv": f"{header}1,{when},1,1\n2,{when},5,5\n", "stray/c.csv": f"{header}3,{when},1,1\n"}
+    second = {"202301/d.csv": f"{header} 1,{when},1,1\n\n", "201901/e.csv": f"{header}2,{when},5,5\n4,{when},0,0\n"}
     return lambda job: run_with_a_stop(job, inbox, lambda: write_tree(inbox, first), lambda: write_tree(inbox, second))
 
 
@@ -117,18 +148,34 @@ def test_distinct_lines(spark, tmp_path, feed_files):
     assert [f"{month}/{line[0]}" for month, line in lines] == ["201901/2", "201901/4", "202301/1", "202301/2"]
 
 
-def test_archive_loader(spark, tmp_path):
-    sound = zipped(("a.csv", "MMSI,BaseDateTime\n1,2023-01-31T22:00:00\n\nx,y\n"), ("empty.csv", ""), ("a.txt", "text"))
-    store = write_tree(tmp_path / "store", {"a.zip": sound, "b.zip": "", "c.tmp": sound, "d.zip": sound})
-    inbox, names = tmp_path / "inbox", ["a.zip", "b.zip", "c.tmp", "d.zip", "never_landed.zip"]
+SOUND = zipped(("a.csv", "MMSI,BaseDateTime\n1,2023-01-31T22:00:00\n\nx,y\n"), ("empty.csv", ""), ("a.txt", "text"))
 
-    def announce(*ids):
-        notices = [{"archive_id": key, "file_name": names[key], "path": str(store / names[key])} for key in ids]
-        return lambda: pq.write_table(pa.Table.from_pylist(notices), inbox / f"{len(ids)}.parquet")
 
-    job = ArchiveLoader(spark, tmp_path)
-    ledger = run_with_a_stop(job, inbox, announce(0, 1, 2), announce(0, 3, 3, 4))
+def test_archive_loader(spark, tmp_path):
+    store, first, second = tmp_path / "store", {"a.zip": SOUND, "b.zip": "", "c.tmp": SOUND}, {"_d.zip": SOUND}
+    job = ArchiveLoader(spark, tmp_path, spark.createDataFrame(enumerate(first | second), ["archive_id", "archive"]))
+    ledger = run_with_a_stop(job, store, lambda: write_tree(store, first), lambda: write_tree(store, second))
     loaded, failed, ignored = ("loaded", 2, 1, 2), ("failed", 0, 0, 0), ("ignored", 0, 0, 0)
-    outcomes = [loaded, failed, ignored, loaded, failed]
+    outcomes = [loaded, failed, ignored, loaded]
     assert tuples_of(ledger, *ledger.columns) == [(key, *outcome) for key, outcome in enumerate(outcomes)]
     assert tuples_of(job.positions.read(), "archive_id", "line_no") == [(0, 2), (3, 2)]
+
+
+def test_a_watched_store_gives_each_archive_once_even_if_it_is_organized(spark, tmp_path):
+    name, job = "2023_AIS_2023_01_31.zip", ArchiveLoader(spark, tmp_path / "live")
+    store = write_tree(tmp_path / "store", {})
+    query = job.start(store, Pace(interval="1 second"))
+
+    def after_two_looks():
+        seen = len(query.recentProgress)
+        while query.isActive and len(query.recentProgress) < seen + 2:
+            time.sleep(0.1)
+        return column_of(job.read(), "status")
+
+    try:
+        storage.write_file(str(store / name), [SOUND], str(tmp_path))
+        assert after_two_looks() == ["loaded"]
+        storage.move(str(store / name), str(store / "202301" / name))
+        assert after_two_looks() == ["loaded"] and query.isActive
+    finally:
+        query.stop()

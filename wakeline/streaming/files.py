@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.names import CSV_SUFFIX, has_suffix
+from wakeline import storage
+from wakeline.functions.names import CSV_SUFFIX, archive_month, has_suffix
 from wakeline.functions.text import strip
 from wakeline.operators import records
 from wakeline.operators.boxes import Box
@@ -15,9 +16,10 @@ from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.tracks import is_report
 from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
 from wakeline.session import Location, materialize, qualified
-from wakeline.sinks.tables import Table, partition_values
+from wakeline.sinks.tables import Table, clustered, partition_values
 from wakeline.sources import archives
 from wakeline.sources.csv_files import ORIGIN, CsvScan, relative_name, scan_files
+from wakeline.sources.store import list_store
 from wakeline.streaming.runner import Pace, file_reader, start
 
 NOTICE_SCHEMA = "archive_id bigint, file_name string, path string"
@@ -71,41 +73,64 @@ class DistinctLines(_MonthFolderWatch):
     """
 
     def __init__(self, spark: SparkSession, home: Location):
-        super().__init__(spark, home, "line_text string")
+        super().__init__(spark, home, "line_text string, digest bigint")
 
     def read(self) -> DataFrame:
         return self.table.read().select("yyyymm", "line_text")
 
     def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
         lines = scan.lines.select("yyyymm", strip("line_text").alias("line_text")).where(F.col("line_text") != "")
-        lines, digest = materialize(lines.distinct()), F.xxhash64("yyyymm", "line_text").alias("digest")
+        lines = materialize(lines.distinct().withColumn("digest", F.xxhash64("yyyymm", "line_text")))
         seen = self.table.read(partition_values(scan.files, "yyyymm")).where(F.col("batch_id") < batch_id)
-        # Digests pick out the few stored lines worth comparing, so the months are scanned but not shuffled.
-        suspects = seen.select("*", digest).join(broadcast_if_small(lines.select(digest)), "digest", "left_semi")
-        return lines.join(suspects, lines.columns, "left_anti")
+        # Of the stored lines, only the digests are read. Texts are compared just in the batches where one matches.
+        suspects = seen.join(broadcast_if_small(lines.select("digest")), "digest", "left_semi")
+        overlapping = F.col("batch_id").isin(partition_values(suspects, "batch_id"))
+        return lines.join(suspects.where(overlapping), lines.columns, "left_anti")
 
 
 class ArchiveLoader:
-    """Appends the positions of each announced archive to a table, and its outcome to a ledger.
+    """Appends the positions of each archive that lands in a store to a table, and its outcome to a ledger.
 
-    Archives are announced by Parquet files of notices (``archive_id``, ``file_name``, ``path``). Watching the store
-    itself would miss empty archives, which Spark's file source passes over but the ledger must show as failed.
+    Spark's file source passes over empty files, which the ledger must show as failed. So the store is listed, and its
+    new files are announced to the stream by notices. A ``catalog`` can give each ``archive`` path its ``archive_id``.
+    Otherwise the id is a hash of its feed, month and name, which stays the same when the store is organized.
     """
 
     _ORIGIN = ("archive_id", "member_no", "line_no")
     _COUNTERS = ("n_csv_members", "n_positions", "n_rejected")
 
-    def __init__(self, spark: SparkSession, home: Location):
-        self.spark, self.home = spark, qualified(spark, home)
+    def __init__(self, spark: SparkSession, home: Location, catalog: DataFrame | None = None):
+        self.spark, self.home, self.catalog = spark, qualified(spark, home), catalog
         position = f"archive_id bigint, member_no int, line_no bigint, {POSITION_SCHEMA}, batch_id bigint"
         self.positions = Table(spark, f"{self.home}/positions", position, "batch_id")
         counters = ", ".join(f"{name} bigint" for name in self._COUNTERS)
         outcome = f"archive_id bigint, status string, {counters}, error string, batch_id bigint"
         self.ledger = Table(spark, f"{self.home}/ledger", outcome, "batch_id")
 
-    def start(self, notices: Location, pace: Pace = Pace()) -> StreamingQuery:
-        arrivals = file_reader(self.spark, pace).schema(NOTICE_SCHEMA).parquet(qualified(self.spark, notices))
-        return start(arrivals, self.write_batch, self.home, pace)
+    def start(self, store: Location, pace: Pace = Pace()) -> StreamingQuery:
+        """Take up what is new in the store: once, or at every interval until the query is stopped."""
+        if pace.interval:
+            clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            once = Pace(pace.files_per_batch)
+            return start(clock, lambda *_: self.start(store, once).awaitTermination(), f"{self.home}/clock", pace)
+        notices, one_file = self._announce(store, pace.files_per_batch), Pace(files_per_batch=1)
+        arrivals = file_reader(self.spark, one_file).schema(NOTICE_SCHEMA).parquet(notices)
+        return start(arrivals, self.write_batch, self.home, one_file)
+
+    def _announce(self, store: Location, per_batch: int) -> str:
+        """Add a notice for each file of the store that has none, one batch to a file, and return their folder."""
+        notices, files = f"{self.home}/notices", list_store(self.spark, store)
+        month = F.coalesce(F.nullif("folder", F.lit("")), archive_month(F.col("file_name")), F.lit(""))
+        archive_id = F.xxhash64("tree", month, "file_name")
+        if self.catalog is not None:
+            files, archive_id = files.join(self.catalog, "archive", "left"), F.coalesce("archive_id", archive_id)
+        storage.make_folder(notices)
+        announced = self.spark.read.schema(NOTICE_SCHEMA).parquet(notices)
+        new = files.withColumn("archive_id", archive_id).join(announced, "archive_id", "left_anti")
+        if not new.isEmpty():
+            writer = clustered(new.select(announced.columns)).write.option("maxRecordsPerFile", per_batch)
+            writer.parquet(notices, mode="append")
+        return notices
 
     def read(self) -> DataFrame:
         """The ledger: 'loaded', 'failed' or 'ignored' (no archive by its name), with counts of members and lines."""

@@ -1,23 +1,19 @@
 """The record of what each micro-batch brought, from which a live table is worked out anew."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.sinks.tables import Table, clustered, partition_values
 
-DAY = "report_day"
-
 
-class DailyLog:
-    """Rows stored by ``report_day`` and batch, so that a repeated batch replaces its own."""
+class BatchLog:
+    """Rows stored by one of their columns, such as the day, and by batch, so that a repeated batch replaces its own."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.table = Table(spark, location, f"{schema}, {DAY} date, batch_id bigint", DAY, "batch_id")
+    def __init__(self, spark: SparkSession, location: str, schema: str, column: str):
+        self.table, self.column = Table(spark, location, f"{schema}, batch_id bigint", column, "batch_id"), column
 
-    def add(self, rows: DataFrame, batch_id: int) -> tuple[list[date], DataFrame]:
-        """Store a batch; return the days that it touches and all rows of those days."""
-        self.table.put(clustered(rows, DAY).withColumn("batch_id", F.lit(batch_id)))
-        days = partition_values(rows, DAY)
-        return days, self.table.read(days).drop("batch_id")
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[list, DataFrame]:
+        """Store a batch; return the values of the column that it touches, and all rows with those values."""
+        self.table.put(clustered(rows, self.column).withColumn("batch_id", F.lit(batch_id)))
+        touched = partition_values(rows, self.column)
+        return touched, self.table.read(touched).drop("batch_id")

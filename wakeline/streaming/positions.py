@@ -7,51 +7,64 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.times import floor_time, utc_day
 from wakeline.operators import movement, vessels
 from wakeline.operators.boxes import match_boxes
+from wakeline.operators.dedupe import first_rows
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.tracks import valid_fixes
 from wakeline.session import Location, materialize, qualified
-from wakeline.sinks.tables import Table, clustered, partition_values
-from wakeline.streaming.logs import DAY, DailyLog
+from wakeline.sinks.tables import Table
+from wakeline.streaming.logs import BatchLog
 from wakeline.streaming.runner import Pace, position_stream, start
 
+DAY = "report_day"
+
 
 class LatestPositions:
     """Each vessel's last known position and number of fixes.
 
-    Spark's state store holds one row per vessel, and each batch upserts the changed ones into ``buckets`` partitions.
+    Spark's state store holds one row per vessel. A batch writes only the vessels that it changed, into the next of a
+    ring of ``slots``. The batch that begins a new turn of the ring writes all vessels, which frees the other slots.
     """
 
-    def __init__(self, spark: SparkSession, home: Location, buckets: int = 8):
-        self.spark, self.home, self.buckets = spark, qualified(spark, home), buckets
+    def __init__(self, spark: SparkSession, home: Location, slots: int = 32):
+        self.spark, self.home, self.slots = spark, qualified(spark, home), slots
         schema = (
             "mmsi bigint, report_id bigint, base_date_time timestamp, lat double, lon double, sog double, "
-            "vessel_name string, n_fixes bigint, bucket int"
+            "vessel_name string, n_fixes bigint, slot int"
         )
-        self.table = Table(spark, f"{self.home}/latest", schema, "bucket")
+        self.table = Table(spark, f"{self.home}/latest", schema, "slot")
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
         latest = vessels.latest_fixes(position_stream(self.spark, inbox, pace))
         return start(latest, self.write_batch, self.home, pace, mode="update")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return _newest(self.table.read().drop("slot"))
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed.withColumn("bucket", F.pmod(F.hash("mmsi"), self.buckets)))
-        buckets = partition_values(changed, "bucket")
-        self.table.update(buckets, lambda stored: stored.join(changed, "mmsi", "left_anti").unionByName(changed))
+        slot = batch_id % self.slots
+        if slot:
+            self.table.put(changed.withColumn("slot", F.lit(slot)))
+        else:
+            self.table.update([0], lambda _: _newest(self.read().unionByName(changed)).withColumn("slot", F.lit(0)))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """Of the rows of one vessel, that which has seen the most fixes."""
+    return first_rows(versions.withColumn("age", -F.col("n_fixes")), ["mmsi"], ["age"]).drop("age")
 
 
 class BoxTraffic:
     """Fixes, distinct vessels and mean speed per box and UTC hour.
 
-    Exact distinct counts cannot be added up, so each batch logs its totals per vessel.
+    Exact distinct counts cannot be added up, so each batch logs its totals per vessel. Only the boxes and hours
+    that a batch touches are added up again.
     """
 
     def __init__(self, spark: SparkSession, home: Location, boxes: DataFrame):
         self.spark, self.home, self.boxes = spark, qualified(spark, home), boxes
         hour = "box_id bigint, hour_start timestamp"
         per_vessel = f"{hour}, mmsi bigint, n_fixes bigint, n_speeds bigint, sum_sog double"
-        self.log = DailyLog(spark, f"{self.home}/vessel_hours", per_vessel)
+        self.log = BatchLog(spark, f"{self.home}/vessel_hours", f"{per_vessel}, {DAY} date", DAY)
         schema = f"{hour}, n_fixes bigint, n_vessels bigint, mean_sog double, {DAY} date"
         self.table = Table(spark, f"{self.home}/hours", schema, DAY)
 
@@ -70,10 +83,12 @@ class BoxTraffic:
             .groupBy(*hour, "mmsi")
             .agg(F.count("*").alias("n_fixes"), F.count(speed).alias("n_speeds"), F.sum(speed).alias("sum_sog"))
         )
-        days, logged = self.log.add(materialize(per_vessel), batch_id)
-        hours = logged.groupBy(hour).agg(
+        per_vessel = materialize(per_vessel)
+        days, logged = self.log.add(per_vessel, batch_id)
+        touched = broadcast_if_small(per_vessel.select(hour).distinct())
+        hours = logged.join(touched, hour, "left_semi").groupBy(hour).agg(
             F.sum("n_fixes").alias("n_fixes"),
             F.count_distinct("mmsi").alias("n_vessels"),
             F.try_divide(F.sum("sum_sog"), F.sum("n_speeds")).alias("mean_sog"),
         )
-        self.table.replace(clustered(hours, DAY), days)
+        self.table.update(days, lambda stored: stored.join(touched, hour, "left_anti").unionByName(hours))

@@ -2,13 +2,14 @@
 
 A late fix changes what its neighbours give, and they may lie a year away. To keep a batch's work from growing with
 history, each fix is settled in the smallest period that holds both its neighbours: its day, its month, or all time.
-Only the first and last fix of a vessel in a period, its *rim*, go on to the next larger one. A batch thus redoes the
-days that it touches, their months from the rims of days, and all time from two fixes per vessel and month.
+Only the first and last fix of a vessel in a period, its *rim*, go on to the next larger one. Everything is stored by
+*shelf*: a period and a bucket of vessels. A batch redoes only the shelves that it touches: days from their fixes,
+months from the rims of days, and all time from two fixes per vessel and month.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,58 +21,74 @@ from wakeline.operators.simplify import Simplifier, survives_time_check
 from wakeline.operators.tracks import FIX_COLUMNS, TRACK_ORDER, this_fix, tracks_of, valid_fixes, with_adjacent_fixes
 from wakeline.session import Location, qualified
 from wakeline.sinks.tables import Table, clustered
-from wakeline.streaming.logs import DAY, DailyLog
+from wakeline.streaming.logs import BatchLog
 from wakeline.streaming.runner import Pace, position_stream, start
 
 _FIX = "report_id bigint, mmsi bigint, base_date_time timestamp, lat double, lon double"
 _NEIGHBOUR = "struct<base_date_time: timestamp, report_id: bigint, lon: double, lat: double>"
-_LINKED_FIX = f"{_FIX}, previous {_NEIGHBOUR}, following {_NEIGHBOUR}, period string"
+_LINKED_FIX = f"{_FIX}, previous {_NEIGHBOUR}, following {_NEIGHBOUR}, shelf string"
 _ALL_TIME = "all"
 
+DEFAULT_BUCKETS = 8
+
 
 class _NeighbourTable(ABC):
-    """Its table is stored by the ``period`` in which a fix was settled: a day, a month or 'all'."""
+    """Its table is stored by the shelf on which a fix was settled, such as ``2024-01-31_5``, ``202401_5`` or ``all_5``.
+
+    The number of ``buckets`` must stay the same for the life of the table.
+    """
 
-    def __init__(self, spark: SparkSession, home: Location, schema: str):
-        self.spark, self.home = spark, qualified(spark, home)
-        self.log = DailyLog(spark, f"{self.home}/fixes", _FIX)
-        self.rims = Table(spark, f"{self.home}/rims", _LINKED_FIX, "period")
-        self.table = Table(spark, f"{self.home}/rows", f"{schema}, period string", "period")
+    def __init__(self, spark: SparkSession, home: Location, schema: str, buckets: int):
+        self.spark, self.home, self.buckets = spark, qualified(spark, home), buckets
+        self.log = BatchLog(spark, f"{self.home}/fixes", f"{_FIX}, shelf string", "shelf")
+        self.rims = Table(spark, f"{self.home}/rims", _LINKED_FIX, "shelf")
+        self.table = Table(spark, f"{self.home}/rows", f"{schema}, shelf string", "shelf")
 
     def start(self, inbox: Location, pace: Pace = Pace()) -> StreamingQuery:
         fixes = valid_fixes(position_stream(self.spark, inbox, pace)).select(*FIX_COLUMNS)
         return start(fixes, self.write_batch, self.home, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("period")
+        return self.table.read().drop("shelf")
 
     def write_batch(self, fixes: DataFrame, batch_id: int) -> None:
-        days, logged = self.log.add(fixes.withColumn(DAY, utc_day("base_date_time")), batch_id)
-        months = {f"{day.year:04}{day.month:02}" for day in days}
-        dated = logged.select(*FIX_COLUMNS, F.col(DAY).cast("string").alias("period"))
+        days, logged = self.log.add(self._shelved(fixes, utc_day("base_date_time")), batch_id)
+        months, wholes = set(map(_month_shelf, days)), set(map(_overall_shelf, days))
         is_rim = F.isnull("previous") | F.isnull("following")
-        by_day = with_adjacent_fixes(tracks_of(dated, ["mmsi", "period"])).to_frame().persist()
+        by_day = with_adjacent_fixes(tracks_of(logged, ["mmsi", "shelf"])).to_frame().persist()
         try:
-            self.rims.put(clustered(by_day.where(is_rim), "period"))
-            their_days = [day for day in self.rims.stored_values() if day.replace("-", "")[:-2] in months]
-            by_month = _relinked(self.rims.read(their_days).withColumn("period", utc_month("base_date_time")))
-            self.rims.put(clustered(by_month.where(is_rim), "period"))
-            all_months = filter(str.isdigit, self.rims.stored_values())
-            overall = _relinked(self.rims.read(all_months).withColumn("period", F.lit(_ALL_TIME)))
+            self.rims.put(clustered(by_day.where(is_rim), "shelf"))
+            their_days = [day for day in self.rims.stored_values() if "-" in day and _month_shelf(day) in months]
+            by_month = _relinked(self._shelved(self.rims.read(their_days), utc_month("base_date_time")))
+            self.rims.put(clustered(by_month.where(is_rim), "shelf"))
+            history = [own for own in self.rims.stored_values() if "-" not in own and _overall_shelf(own) in wholes]
+            overall = _relinked(self._shelved(self.rims.read(history), F.lit(_ALL_TIME)))
 
             settled = union_all([by_day.where(~is_rim), by_month.where(~is_rim), overall])
-            self.table.replace(clustered(self._derive(settled), "period"), [*days, *months, _ALL_TIME])
+            self.table.replace(clustered(self._derive(settled), "shelf"), [*days, *months, *wholes])
         finally:
             by_day.unpersist()
 
+    def _shelved(self, fixes: DataFrame, period: Column) -> DataFrame:
+        return fixes.withColumn("shelf", F.concat_ws("_", period, F.pmod(F.hash("mmsi"), self.buckets)))
+
     @abstractmethod
     def _derive(self, linked: DataFrame) -> DataFrame:
-        """The table's rows for fixes with ``previous``, ``following`` and ``period``."""
+        """The table's rows for fixes with ``previous``, ``following`` and ``shelf``."""
+
+
+def _month_shelf(day_shelf: str) -> str:
+    day, bucket = day_shelf.split("_")
+    return f"{day.replace('-', '')[:-2]}_{bucket}"
+
+
+def _overall_shelf(shelf: str) -> str:
+    return f"{_ALL_TIME}_{shelf.split('_')[1]}"
 
 
 def _relinked(rims: DataFrame) -> DataFrame:
     """Fill in missing neighbours within a larger period. The calendar bounds a vessel's rows in this window."""
-    track, fix = Window.partitionBy("mmsi", "period").orderBy(*TRACK_ORDER), F.struct(*TRACK_ORDER, "lon", "lat")
+    track, fix = Window.partitionBy("mmsi", "shelf").orderBy(*TRACK_ORDER), F.struct(*TRACK_ORDER, "lon", "lat")
     return rims.withColumns(
         {
             "previous": F.coalesce("previous", F.lag(fix).over(track)),
@@ -83,22 +100,22 @@ def _relinked(rims: DataFrame) -> DataFrame:
 class TimeSimplifiedTracks(_NeighbourTable):
     """The fixes that ``tdtr`` keeps. A late fix may remove or restore its neighbours."""
 
-    def __init__(self, spark: SparkSession, home: Location, threshold: float):
+    def __init__(self, spark: SparkSession, home: Location, threshold: float, buckets: int = DEFAULT_BUCKETS):
         self.simplifier = Simplifier("tdtr", threshold)
-        super().__init__(spark, home, _FIX)
+        super().__init__(spark, home, _FIX, buckets)
 
     def _derive(self, linked: DataFrame) -> DataFrame:
         judged = linked.withColumn("sed", synchronized_distance(this_fix(), F.col("previous"), F.col("following")))
-        return judged.where(survives_time_check(self.simplifier.threshold)).select(*FIX_COLUMNS, "period")
+        return judged.where(survives_time_check(self.simplifier.threshold)).select(*FIX_COLUMNS, "shelf")
 
 
 class Silences(_NeighbourTable):
     """The periods in which a vessel did not report. A late fix shortens, splits or withdraws one."""
 
-    def __init__(self, spark: SparkSession, home: Location, longer_than: int = 3600):
+    def __init__(self, spark: SparkSession, home: Location, longer_than: int = 3600, buckets: int = DEFAULT_BUCKETS):
         schema = "mmsi bigint, silent_from timestamp, silent_to timestamp, duration_s bigint, distance_km double"
-        super().__init__(spark, home, schema)
+        super().__init__(spark, home, schema, buckets)
         self.longer_than = longer_than
 
     def _derive(self, linked: DataFrame) -> DataFrame:
-        return movement.find_silences(linked, self.longer_than, ["mmsi", "period"])
+        return movement.find_silences(linked, self.longer_than, ["mmsi", "shelf"])
