@@ -26,7 +26,13 @@ from wakeline.models.unusual import score_trips
 from wakeline.models.vessel_type import CATEGORIES, classify_vessels
 from wakeline.operators.tracks import tracks_of, valid_fixes
 from wakeline.plans.common import read_positions, valid_tracks
-from wakeline.plans.learning import TEST_PERIOD_START
+from wakeline.plans.learning import (
+    TEST_PERIOD_START,
+    classify_vessel_type,
+    cluster_routes,
+    predict_next_position,
+    score_unusual_tracks,
+)
 
 LANES = {"out": ((-70, 41), (-69.5, 41)), "back": ((-69.5, 41), (-70, 41)), "dateline": ((179.8, 52), (180.3, 52.2))}
 ODD_ROWS = track_of([(0, 0)], mmsi=None) + track_of([(math.nan, 0)], mmsi=998) + track_of([(0, 90)], mmsi=999)
@@ -102,11 +108,27 @@ def test_forecasts_without_training_or_courses_stay_on_the_globe(spark):
     assert all(abs(row["predicted_lon"]) <= 180 and abs(row["predicted_lat"]) <= 90 for row in predictions)
 
 
+def test_even_a_few_cases_move_the_forecast_towards_what_they_show(spark):
+    slower_than_reported = passage(1, (0, 0), (0.04, 0), steps=15)
+    weights = forecast_positions(valid_fixes(positions_of(spark, slower_than_reported)), at(9000)).weights
+    assert 0.8 < weights[0] < 0.9
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [(classify_vessel_type, 36), (predict_next_position, 0), (cluster_routes, 36), (score_unusual_tracks, 36)],
+)
+def test_the_ready_made_queries_cover_the_fleet(spark, tmp_path, lane_traffic, query, n_rows):
+    positions_of(spark, lane_traffic).write.parquet(str(tmp_path / "ais_positions.parquet"))
+    assert query(spark, str(tmp_path)).count() == n_rows
+
+
 def test_planted_lanes_are_found_as_routes(spark, either_scale, lane_traffic):
-    loner = passage(900, (-70, 41), (-70, 40.6))
-    trips = rows_of(find_routes(trip_shapes(tracks_from(spark, lane_traffic + loner + ODD_ROWS))))
+    unrouted = passage(900, (-70, 41), (-70, 40.6))
+    unrouted += [fix for mmsi in (901, 902, 903) for fix in passage(mmsi, (-70, 41), (-70.01, 41))]
+    trips = rows_of(find_routes(trip_shapes(tracks_from(spark, lane_traffic + unrouted + ODD_ROWS))))
     routes = naive.group(trips, "route_id")
-    assert [trip["mmsi"] for trip in routes.pop((None,))] == [900]
+    assert sorted(trip["mmsi"] for trip in routes.pop((None,))) == [900, 901, 902, 903]
     assert sorted([trip["mmsi"] // 100 for trip in own] for own in routes.values()) == [[0] * 12, [1] * 12, [2] * 12]
     assert all(sum(trip["is_typical"] for trip in own) == 1 for own in routes.values())
 

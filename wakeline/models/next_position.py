@@ -1,15 +1,15 @@
 """Predicting where a moving vessel will be some minutes later, to bridge gaps in reception.
 
 The model blends two dead reckonings, one from the reported speed and course and one from the last step sailed.
-Its weights come from a linear regression that is fitted twice, the second time without the cases that the first
-missed badly, since position jumps and turnabouts would otherwise dominate the squared error.
+A ridge regression learns what plain dead reckoning misses, so the fewer the cases, the closer the blend stays to it.
+It is fitted twice, the second time without the cases that the first missed badly, since position jumps and turnabouts
+would otherwise dominate the squared error.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ _KM_PER_KNOT_SECOND = KM_PER_NAUTICAL_MILE / 3600
 _DEAD_RECKONING = (1.0, 0.0, 1.0)
 # Per fit, the largest miss that still counts, as a share of the distance that the reported speed would cover.
 _TOLERATED_MISSES = (1.0, 0.3)
-_MIN_TRAINING_CASES = 30
+# The pull towards dead reckoning, in square kilometres: about the evidence of one case.
+_RIDGE = 10.0
 
 
 def find_cases(fixes: DataFrame, horizon: tuple[int, int]) -> DataFrame:
@@ -68,20 +69,18 @@ def _predicted_km(axis: str, weights: tuple[float, ...]) -> Column:
 
 
 def fit_weights(cases: DataFrame) -> tuple[float, ...]:
-    """Learn the blend from cases with ``east`` and ``north`` features. Too few cases leave plain dead reckoning."""
+    """Learn the blend from any number of cases with ``east`` and ``north`` features."""
     weights, actual = _DEAD_RECKONING, dict(zip(_AXES, offset_km(this_fix(), F.col("target"))))
-    reach = F.col("sog") * _KM_PER_KNOT_SECOND * F.col("horizon_s")
+    reach, size = F.col("sog") * _KM_PER_KNOT_SECOND * F.col("horizon_s"), len(_DEAD_RECKONING)
     # Each axis is a sample for the same weights, so that the model prefers no compass direction.
-    samples = F.array(*[F.struct(F.col(axis).alias("features"), actual[axis].alias("label")) for axis in _AXES])
+    samples = [F.array_append(axis, actual[axis] - _predicted_km(axis, _DEAD_RECKONING)) for axis in _AXES]
+    products = [F.zeroifnull(F.sum(F.expr(f"terms[{a}] * terms[{b}]"))) for a in range(size) for b in range(size + 1)]
     for tolerated in _TOLERATED_MISSES:
         miss = F.hypot(*[_predicted_km(axis, weights) - actual[axis] for axis in _AXES])
-        usable = cases.where(miss <= tolerated * reach)
-        if usable.count() < _MIN_TRAINING_CASES:
-            break
-        regression = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6)
-        model = regression.fit(usable.select(F.inline(samples)).withColumn("features", array_to_vector("features")))
-        # A kind of evidence that no case has gets a weight of exactly 0, which says nothing about it.
-        weights = tuple(float(learned) or earlier for learned, earlier in zip(model.coefficients, weights))
+        usable = cases.where(miss <= tolerated * reach).select(F.explode(F.array(*samples)).alias("terms"))
+        moments = np.reshape(tuple(usable.agg(*products).first()), (size, size + 1))
+        correction = np.linalg.solve(moments[:, :size] + _RIDGE * np.eye(size), moments[:, size])
+        weights = tuple((_DEAD_RECKONING + correction).tolist())
     return weights
 
 

@@ -22,8 +22,8 @@ _MILLIMETRES_PER_KM = 1_000_000
 _GRIDS = 8
 
 
-def trip_shapes(tracks: Sequences, min_km: float = 2.0) -> DataFrame:
-    """Each trip of at least ``min_km`` between stops or silences, as ``waypoints`` at equal distances along it.
+def trip_shapes(tracks: Sequences) -> DataFrame:
+    """Each trip between stops or silences, as ``waypoints`` at equal distances along it.
 
     Spacing by distance makes a shape independent of speed and reporting rate. Each waypoint is emitted by the step
     that passes it, so no trip's fixes are ever gathered in one row.
@@ -37,7 +37,7 @@ def trip_shapes(tracks: Sequences, min_km: float = 2.0) -> DataFrame:
     )
     totals = checkpoint(totals.withColumn("distance_km", F.col("length") / _MILLIMETRES_PER_KM))
     steps = Sequences.of(trips.to_frame(), _TRIP, trips.order).with_running_sums(sailed=F.col("step")).to_frame()
-    steps = lookup(steps, totals, _TRIP).where(F.col("distance_km") >= min_km)
+    steps = lookup(steps, totals, _TRIP)
 
     left_at, reached = (F.expr(f"({sailed}) / length") * (WAYPOINTS - 1) for sailed in ("sailed - step", "sailed"))
     first, last = F.when(left_at == 0, 0).otherwise(F.floor(left_at) + 1), F.floor(reached)
@@ -48,15 +48,16 @@ def trip_shapes(tracks: Sequences, min_km: float = 2.0) -> DataFrame:
     return passed.groupBy(*_TRIP, "start_time", "distance_km").agg(ordered["place"].alias("waypoints"))
 
 
-def find_routes(shapes: DataFrame, min_trips: int = 3, tolerance: float = 0.15) -> DataFrame:
+def find_routes(shapes: DataFrame, min_trips: int = 3, tolerance: float = 0.15, min_km: float = 2.0) -> DataFrame:
     """Give each of :func:`trip_shapes` its ``route_id``, or none.
 
     A trip follows a route if its waypoints' ``offset_km`` (root mean square) from the route's mean is at most
     ``tolerance`` times its length, and a route needs ``min_trips`` such trips. The trip nearest to the mean
-    ``is_typical``; its ``lons`` and ``lats`` draw the route.
+    ``is_typical``; its ``lons`` and ``lats`` draw the route. A trip of less than ``min_km`` follows none.
     """
     shapes = checkpoint(shapes.withColumn("points", F.transform("waypoints", _in_space)))
-    trips = shapes.join(_fullest_buckets(shapes, cell_share=2 * tolerance), _TRIP)
+    passages = shapes.where(F.col("distance_km") >= min_km)
+    trips = shapes.join(_fullest_buckets(passages, cell_share=2 * tolerance), _TRIP, "left")
     trips = _with_offsets(checkpoint(trips.withColumn("coordinates", F.flatten("points"))))
     is_on_route = F.col("offset_km") <= tolerance * F.col("distance_km")
     trips = trips.withColumn("bucket", F.when(is_on_route, F.col("bucket")))
