@@ -1,24 +1,20 @@
 """Fetching, organizing, unpacking and ingesting archives. The damaged archives here are made up for the test."""
 
 import io
-import sys
-import zipfile
-from types import SimpleNamespace
+from urllib.error import HTTPError
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from zstandard import compress
 
 from tests.support import column_of, read_tree, table_of, tuples_of, write_tree, zipped
 from wakeline import storage
 from wakeline.frames import local_table
-from wakeline.jobs import download, extract, ingest, legacy, organize, read
+from wakeline.jobs import download, extract, ingest, organize, read
 from wakeline.operators.boxes import Box
 from wakeline.operators.months import MonthRange
 from wakeline.operators.simplify import Simplifier
 from wakeline.problems import JobFailed
-from wakeline.sources import archives, geodatabases, unpacking
+from wakeline.sources import archives, unpacking
 from wakeline.sources.lines import decode_lines
 
 HEADER = "MMSI,BaseDateTime,LAT,LON\n"
@@ -155,50 +151,40 @@ def test_all_stages_in_one_run_or_none(spark, tmp_path):
     assert set(nothing.stage_rows.values()) == {0}
 
 
-def parquet_bytes(**columns):
-    buffer = io.BytesIO()
-    pq.write_table(pa.table(columns), buffer)
-    return buffer.getvalue()
+def answering(monkeypatch, *answers):
+    """Let ``urlopen`` give these made-up answers in turn: an error, or a body with the length announced for it."""
+    pending = list(answers)
 
+    def urlopen(url, timeout):
+        if isinstance(answer := pending.pop(0), Exception):
+            raise answer
+        response = io.BytesIO(answer[0])
+        response.headers = {"Content-Length": answer[1]}
+        return response
 
-def test_geodatabases_are_found_read_in_ranges_and_exported(spark, tmp_path, tiny_slices):
-    class ParquetLayers:
-        """Stands in for GDAL: each layer of a geodatabase is a Parquet file in its folder."""
+    monkeypatch.setattr(download, "urlopen", urlopen)
+    return pending
 
-        def sizes(self, path, folder):
-            names = [entry.name for entry in zipfile.Path(path.removeprefix("file:"), f"{folder}/").iterdir()]
-            return {name: self.read(path, folder, name, 0, None).num_rows for name in names}
 
-        def read(self, path, folder, layer, start, count):
-            content = zipfile.Path(path.removeprefix("file:"), f"{folder}/{layer}").read_bytes()
-            return pq.read_table(io.BytesIO(content)).slice(start, count)
+def refusal(status):
+    return HTTPError("https://example.org/a.zip", status, "made up", {}, None)
 
-    points_at_origin = parquet_bytes(n=range(100), shape=[b"\x01\x01" + bytes(19)] * 100)
-    first = [("Z1.gdb/Broadcast", points_at_origin), ("Z1.gdb/Vessel", parquet_bytes(n=[1]))]
-    files = {
-        "a.gdb.zip": zipped(*first, ("deep/Z2.gdb/Vessel", parquet_bytes(n=[2], name=["ALBA"]))),
-        "filler.gdb.zip": zipped(("Z3.gdb/Vessel", "filler")),
-        "plain.gdb.zip": zipped(("readme.txt", "")),
-    }
-    with pytest.raises(JobFailed) as failure:
-        legacy.export_geodatabases(spark, write_tree(tmp_path / "store", files), tmp_path / "out", ParquetLayers())
-    assert tuples_of(failure.value.report, "gdb_name", "layer", "n_rows", "status") == [
-        (None, None, None, "failed"),
-        ("Z1", "Broadcast", 100, "written"),
-        ("Z1", "Vessel", 1, "written"),
-        ("Z2", "Vessel", 1, "written"),
-        ("Z3", None, None, "failed"),
-    ]
-    broadcasts = spark.read.csv(str(tmp_path / "out/dataset=Z1_Broadcast"), header=True, inferSchema=True)
-    assert tuples_of(broadcasts, "n", "X", "Y") == [(number, 0, 0) for number in range(100)]
-
-
-def test_gdal_is_asked_for_a_range_inside_the_archive(monkeypatch):
-    def read_arrow(source, **options):
-        assert source == "/vsizip//vsis3/bucket/a.gdb.zip/Z1.gdb"
-        assert options == {"layer": "Broadcast", "skip_features": 10, "max_features": 5}
-        return {"geometry_name": "SHAPE"}, pa.table({"MMSI": [1], "SHAPE": [b""]})
-
-    monkeypatch.setitem(sys.modules, "pyogrio", SimpleNamespace(read_arrow=read_arrow))
-    table = geodatabases.GdalReader().read("s3a://bucket/a.gdb.zip", "Z1.gdb", "Broadcast", 10, 5)
-    assert table.column_names == ["MMSI", "shape"]
+
+@pytest.mark.parametrize(
+    ("answers", "n_unused", "error"),
+    [
+        pytest.param([refusal(503), refusal(429), (b"ab", 3), (b"abc", 3)], 0, None, id="passing faults"),
+        pytest.param([refusal(404), (b"abc", 3)], 1, "404", id="a lasting fault"),
+        pytest.param([TimeoutError(), *[(b"ab", 3)] * 4], 1, "got 2 of 3 bytes", id="always cut off"),
+    ],
+)
+def test_transfers_are_retried_only_while_that_can_help(tmp_path, monkeypatch, answers, n_unused, error):
+    unused = answering(monkeypatch, *answers)
+
+    def transfer():
+        return storage.write_file(str(tmp_path / "a.zip"), download._download("https://example.org/a.zip"))
+
+    outcome = download._attempt(transfer, "size_bytes", retries=3, wait_seconds=0)
+    assert len(unused) == n_unused
+    assert error in outcome["error"][0] if error else outcome == {"size_bytes": [3], "error": [None]}
+    assert read_tree(tmp_path, hidden=True) == ({} if error else {"a.zip": "abc"})
