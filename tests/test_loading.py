@@ -1,12 +1,16 @@
 """Tables and databases that are written again and again, also after faults. The faults are made up for the test."""
 
+import struct
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, column_of, plan_of, positions_of, read_tree, table_of, track_of, tuples_of, write_tree
 from wakeline.frames import local_table
-from wakeline.jobs.filter import extract_boxes, select_positions
+from wakeline.jobs.filter import extract_boxes, filter_points, select_positions
+from wakeline.jobs.legacy import NAMES_TABLE, export_layers, export_positions
 from wakeline.jobs.load import MonthTable, load_months, with_month_contents
 from wakeline.jobs.resends import CurrentReports, DailyTracks
 from wakeline.operators.boxes import BOUNDS, Box
@@ -143,7 +147,33 @@ def test_a_box_without_rows_leaves_no_stale_extract(spark, tmp_path):
     for place in ((1, 1), (0, 0)):
         report = extract_boxes(positions_of(spark, track_of([place])), boxes, tmp_path)
     assert tuples_of(report, "box_id", "is_valid", "n_rows") == [(1, True, 1), (2, True, 0), (3, False, 0)]
-    assert {name.rpartition("/")[0] for name in read_tree(tmp_path)} == {"box_id=1/yyyymm=202301"}
+    assert {name.rpartition("/")[0] for name in read_tree(tmp_path, hidden=True)} == {"box_id=1/yyyymm=202301"}
+
+
+def test_texts_that_no_folder_can_be_named_come_back_unchanged(spark, tmp_path):
+    rows = [(1, None), (1, ""), (1, "a\0b"), (1, "plain"), (1, "x" * 80), (2, "x" * 80 + "y")]
+    written = write_table(local_table(spark, rows, "n int, name string"), tmp_path, "n", "name")
+    assert tuples_of(written, "n", "name") == rows
+
+
+def test_long_geodatabase_names_can_be_traced_to_their_folders(spark, tmp_path):
+    name = "Zone" * 30
+    row = {"broadcast_id": 1, "gdb_name": name, "mmsi": 1, "base_date_time": at(0)}
+    layers = [table_of(spark, f"gdb_{layer}", [row]) for layer in ("broadcasts", "vessels", "voyages")]
+    exported = export_layers({"Vessel": layers[1]}, tmp_path / "layers").first()
+    assert exported.dataset == f"{name}_Vessel" and read_tree(tmp_path / f"layers/dataset={exported.folder}")
+    export_positions(*layers, tmp_path / "positions")
+    (filed,) = pq.read_table(tmp_path / "positions" / NAMES_TABLE / "is_shortened=true").to_pylist()
+    assert filed["gdb_name"] == name and read_tree(tmp_path / f"positions/gdb_name={filed['folder']}")
+
+
+def test_the_legacy_filter_writes_its_counters(spark, tmp_path):
+    inside, outside = (struct.pack("<BIdd", 1, 1, place, place) for place in (0.5, 9))
+    shapes = [("a", inside), ("a", outside), ("a", None), ("b", inside[:-1])]
+    broadcasts = table_of(spark, "gdb_broadcasts", [{"gdb_name": name, "shape": shape} for name, shape in shapes])
+    assert filter_points(broadcasts, Box(0, 0, 1, 1), tmp_path).kept.count() == 1
+    counters = ("gdb_name", "rows_processed", "rows_kept", "rows_skipped")
+    assert tuples_of(spark.read.parquet(str(tmp_path)), *counters) == [("a", 3, 1, 1), ("b", 1, 0, 1)]
 
 
 def resends_of(spark, *rows):

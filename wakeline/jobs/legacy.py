@@ -2,49 +2,31 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.frames import union_all
-from wakeline.functions.names import GEODATABASE_SUFFIX
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.legacy import flatten_points, layers_to_positions
-from wakeline.problems import JobFailed, warn_of
+from wakeline.problems import warn_of
 from wakeline.schema import HEADER_NAMES
 from wakeline.session import Location, checkpoint, materialize
-from wakeline.sinks.tables import CsvDatasets, folder_name, partition_values
-from wakeline.sources.archives import find_archives
-from wakeline.sources.geodatabases import GdalReader, LayerReader, find_layers, read_layers
-
-_GEOMETRY_COLUMNS = {"shape_state": "string", "x": "double", "y": "double"}
+from wakeline.sinks.tables import CsvDatasets, folder_name, is_unfit_name, partition_values, write_table
 
+NAMES_TABLE = "_names"
 
-def export_geodatabases(
-    spark: SparkSession, store: Location, destination: Location, reader: LayerReader = GdalReader()
-) -> DataFrame:
-    """:func:`export_layers` for all ``.gdb.zip`` archives of a store.
-
-    Returns a row per layer found, and one with an ``error`` per archive or geodatabase that gave none. If anything
-    has the ``status`` 'failed', :class:`JobFailed` is raised once the rest is written.
-    """
-    found = find_layers(find_archives(spark, store, suffixes=[GEODATABASE_SUFFIX]), reader)
-    report = found.select("archive", "gdb_name", "layer", "n_rows", "error", F.lit("failed").alias("status"))
-    if layers := {name: materialize(rows) for name, rows in read_layers(found, reader).items()}:
-        statuses = export_layers(layers, destination).select("gdb_name", "layer", "status")
-        report = report.drop("status").join(statuses, ["gdb_name", "layer"], "left").fillna("failed", "status")
-    if not report.where(F.col("status") == "failed").isEmpty():
-        raise JobFailed("Some geodatabases or layers were not exported", report)
-    return report
+_GEOMETRY_COLUMNS = {"shape_state": "string", "x": "double", "y": "double"}
 
 
 def export_layers(layers: Mapping[str, DataFrame], destination: Location) -> DataFrame:
     """Write a CSV dataset ``dataset=<geodatabase>_<layer>`` for each named layer of each ``gdb_name``.
 
     Attributes stay as they are, and point geometry becomes ``X`` and ``Y``. Returns a row per geodatabase and layer.
-    Its ``status`` is 'written', 'empty', or 'failed' if a shape is no point; the last two leave no output.
+    Its ``status`` is 'written', 'empty', or 'failed' if a shape is no point; the last two leave no output. Its
+    ``folder`` says where it lies, which matters if the dataset's name is too long for a folder.
     """
     flattened = {name: flatten_points(layer) for name, layer in layers.items()}
-    report = checkpoint(_describe(flattened))
+    report = checkpoint(_describe(flattened).withColumn("folder", folder_name("dataset")))
     failed = report.where(F.col("status") == "failed").select("dataset")
     has_failures = warn_of(failed, "Layer has shapes that are not points")
     for name, layer in flattened.items():
@@ -53,8 +35,8 @@ def export_layers(layers: Mapping[str, DataFrame], destination: Location) -> Dat
             rows = rows.join(broadcast_if_small(failed), "dataset", "left_anti") if has_failures else rows
             rows = rows.drop("shape_state").withColumnsRenamed({"x": "X", "y": "Y"})
         datasets = CsvDatasets(rows.sparkSession, destination, rows.schema, "dataset")
-        folders = report.where(F.col("layer") == name).withColumn("dataset", folder_name("dataset"))
-        datasets.replace(rows.withColumn("dataset", folder_name("dataset")), partition_values(folders, "dataset"))
+        folders = partition_values(report.where(F.col("layer") == name), "folder")
+        datasets.replace(rows.withColumn("dataset", folder_name("dataset")), folders)
     return report
 
 
@@ -90,9 +72,16 @@ def _describe(flattened: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def export_positions(broadcasts: DataFrame, vessels: DataFrame, voyages: DataFrame, destination: Location) -> DataFrame:
-    """Write each geodatabase as a CSV dataset of positions with the standard header, and return the positions."""
+    """Write each geodatabase as a CSV dataset of positions with the standard header, and return the positions.
+
+    The table ``_names`` in the destination gives the full ``gdb_name`` of each ``folder``, as a long one is shortened.
+    """
     positions = materialize(layers_to_positions(broadcasts, vessels, voyages))
     filed = positions.withColumn("gdb_name", folder_name("gdb_name"))
     texts = filed.drop("broadcast_id").withColumnsRenamed(HEADER_NAMES)
-    CsvDatasets(texts.sparkSession, destination, texts.schema, "gdb_name").replace(texts)
+    datasets = CsvDatasets(texts.sparkSession, destination, texts.schema, "gdb_name")
+    datasets.replace(texts)
+    filing = {"folder": folder_name("gdb_name"), "is_shortened": is_unfit_name("gdb_name")}
+    names = positions.select("gdb_name").distinct().withColumns(filing)
+    write_table(names, f"{datasets.path}/{NAMES_TABLE}", "is_shortened")
     return positions

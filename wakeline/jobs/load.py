@@ -1,7 +1,7 @@
 """Loading month folders of CSV files into a table or a database, each month whole or not at all."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Protocol
 
@@ -24,6 +24,8 @@ DEFAULT_LABEL = "ais_archive"
 DEFAULT_RETRIES = 3
 DEFAULT_WAIT_SECONDS = 10.0
 
+_REPORT_SCHEMA = "yyyymm string, status string, attempts int, n_files bigint, error string, seconds double"
+
 
 class MonthTarget(Protocol):
     """Where months are loaded: a :class:`MonthTable`, or a database of ``sinks.sqlite`` or ``sinks.jdbc``."""
@@ -33,8 +35,8 @@ class MonthTarget(Protocol):
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         """Store the rows as the month's whole content, or fail and change nothing."""
 
-    def read(self, months: list[str]) -> DataFrame:
-        """The stored rows of these months."""
+    def read(self, months: list[str], columns: Sequence[str] = LOADED_COLUMNS) -> DataFrame:
+        """These columns of the stored rows of these months."""
 
 
 class MonthTable:
@@ -49,8 +51,8 @@ class MonthTable:
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         self.table.replace(rows, [yyyymm])
 
-    def read(self, months: list[str] | None = None) -> DataFrame:
-        return self.table.read(months).select(*LOADED_COLUMNS)
+    def read(self, months: list[str] | None = None, columns: Sequence[str] = LOADED_COLUMNS) -> DataFrame:
+        return self.table.read(months).select(*columns)
 
 
 class _Outcome(NamedTuple):
@@ -59,6 +61,7 @@ class _Outcome(NamedTuple):
     attempts: int = 0
     n_files: int | None = None
     error: str | None = None
+    seconds: float = 0.0
 
 
 def load_months(
@@ -77,7 +80,7 @@ def load_months(
 
     A month that fails is tried up to ``retries`` more times and never stops the others. Each month's last outcome is
     kept in the ``journal`` folder, and ``resume`` skips the months that it shows as loaded. Returns ``yyyymm``,
-    ``status`` ('loaded', 'failed' or 'skipped'), ``attempts``, the ``n_files`` loaded and ``error``;
+    ``status`` ('loaded', 'failed' or 'skipped'), ``attempts``, the ``n_files`` loaded, ``error`` and ``seconds``;
     :class:`JobFailed` carries the same report if a month remains failed.
     """
     if resume and journal is None:
@@ -103,7 +106,7 @@ def load_months(
 
     with ThreadPoolExecutor(target.months_at_once) as pool:
         outcomes = list(pool.map(settle, month_grid(*years, *months)))
-    report = local_table(spark, outcomes, "yyyymm string, status string, attempts int, n_files bigint, error string")
+    report = local_table(spark, outcomes, _REPORT_SCHEMA)
     if failed := [outcome.yyyymm for outcome in outcomes if outcome.status == "failed"]:
         raise JobFailed(f"Months not loaded: {', '.join(failed)}", report)
     return report
@@ -117,6 +120,7 @@ def _labelled_positions(spark: SparkSession, files: dict[str, str], source_label
 
 
 def _with_retries(load: Callable[[str], int], yyyymm: str, retries: int, wait_seconds: float) -> _Outcome:
+    started = time.monotonic()
     for attempt in range(1, retries + 2):
         time.sleep(wait_seconds if attempt > 1 else 0)
         try:
@@ -126,14 +130,16 @@ def _with_retries(load: Callable[[str], int], yyyymm: str, retries: int, wait_se
             error = describe(failure)
             log.warning("Attempt %d at month %s failed: %s", attempt, yyyymm, error)
         else:
-            log.info("Loaded month %s from %d files", yyyymm, n_files)
-            return _Outcome(yyyymm, "loaded", attempt, n_files)
-    return _Outcome(yyyymm, "failed", attempt, error=error)
+            seconds = time.monotonic() - started
+            log.info("Loaded month %s from %d files in %.1f s", yyyymm, n_files, seconds)
+            return _Outcome(yyyymm, "loaded", attempt, n_files, seconds=seconds)
+    return _Outcome(yyyymm, "failed", attempt, error=error, seconds=time.monotonic() - started)
 
 
 def with_month_contents(report: DataFrame, target: MonthTarget) -> DataFrame:
     """Add to a load report what the target now holds for each month: rows, vessels, located rows and time span."""
     months = [month for (month,) in report.select("yyyymm").collect()]
     n_located = F.count_if(F.isnotnull("lat") & F.isnotnull("lon"))
-    contents = target.read(months).groupBy("yyyymm").agg(*position_totals(), n_located.alias("n_located"))
+    stored = target.read(months, ["yyyymm", "mmsi", "base_date_time", "lat", "lon"])
+    contents = stored.groupBy("yyyymm").agg(*position_totals(), n_located.alias("n_located"))
     return report.join(contents, "yyyymm", "left").fillna(0, ["n_rows", "n_vessels", "n_located"])

@@ -24,14 +24,14 @@ def flatten_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_legacy_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broadcasts whose point lies in the study box."""
-    filtered = filter_points(read_table(spark, data_dir, "gdb_broadcasts"), STUDY_BOX)
+    """The broadcasts whose point lies in the study box. The counters per geodatabase are written as a table."""
+    filtered = filter_points(read_table(spark, data_dir, "gdb_broadcasts"), STUDY_BOX, work_path(spark, "report"))
     return filtered.kept.select(*_BROADCAST_COLUMNS, "x", "y")
 
 
 def export_geodatabase_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every layer of every geodatabase as its own CSV dataset, and describe what was written."""
-    return legacy.export_layers(_read_layers(spark, data_dir), work_path(spark, "layers"))
+    return legacy.export_layers(_read_layers(spark, data_dir), work_path(spark, "layers")).drop("folder")
 
 
 def legacy_layers_to_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.schema import LOADED_COLUMNS
 from wakeline.session import materialize, temporary_work
 from wakeline.sinks.sql_names import checked_month, checked_table
 
 URL_VARIABLE = "WAKELINE_JDBC_URL"
+DEFAULT_CONNECTIONS = 6
 
 # These columns are compared in SQL. Other texts get the database's unbounded type, so that they stay whole.
 _COMPARABLE_COLUMNS = "yyyymm VARCHAR(6), source_label VARCHAR(255)"
@@ -34,7 +36,7 @@ class JdbcDatabase:
         spark: SparkSession,
         url: str | None = None,
         table: str = "positions",
-        connections: int = 6,
+        connections: int = DEFAULT_CONNECTIONS,
         properties: Mapping[str, str] | None = None,
     ):
         self.url = url or os.environ.get(URL_VARIABLE)
@@ -60,10 +62,11 @@ class JdbcDatabase:
                 if (stored := statement.executeLargeUpdate(copy)) != expected:
                     raise RuntimeError(f"Month {yyyymm} has {expected} rows, but {stored} reached the database")
 
-    def read(self, months: list[str]) -> DataFrame:
-        """The stored rows of these months, read over one connection each."""
+    def read(self, months: list[str], columns: Sequence[str] = LOADED_COLUMNS) -> DataFrame:
+        """These columns of the stored rows of these months, read over one connection each."""
         predicates = list(map(self._is_month, months))
-        return self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
+        return rows.select(*columns)
 
     def _is_month(self, yyyymm: str) -> str:
         return f"{self._quoted('yyyymm')} = '{checked_month(yyyymm)}'"

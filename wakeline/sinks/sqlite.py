@@ -7,7 +7,7 @@ transaction that renames a table, however many rows it has. Times are stored as
 import os
 import sqlite3
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from wakeline.settings import SLICE_ROWS
 from wakeline.sinks.sql_names import checked_month, checked_table
 
 _STORED_SCHEMA = LOADED_SCHEMA.replace("timestamp", "bigint")
+_STORED_TYPES = dict(map(str.split, _STORED_SCHEMA.split(",")))
 _TABLE_DEFINITION = f"{_STORED_SCHEMA.replace('string', 'text')}, UNIQUE (source_file, line_no)"
 # SQLite has one writer at a time, so the others wait for their turn.
 _LOCK_WAIT_SECONDS = 3600
@@ -64,24 +65,25 @@ class SqliteDatabase:
                 database.execute(f"DROP TABLE IF EXISTS {staging}")
             raise
 
-    def read(self, months: list[str]) -> DataFrame:
-        """The stored rows of these months, read by many tasks in ranges of row ids."""
+    def read(self, months: list[str], columns: Sequence[str] = LOADED_COLUMNS) -> DataFrame:
+        """These columns of the stored rows of these months, read by many tasks in ranges of row ids."""
         path, step = self.path, SLICE_ROWS.of(self.spark)
+        schema = ", ".join(f"{column} {_STORED_TYPES[column]}" for column in columns)
         with _transaction(path, "DEFERRED") as database:
             tables = [table for month, table in self._month_tables(database).items() if month in months]
             last_ids = {table: database.execute(f"SELECT max(rowid) FROM {table}").fetchone()[0] for table in tables}
         ranges = [(table, start) for table, last_id in last_ids.items() for start in range(0, last_id or 0, step)]
 
         def fetch(part: dict) -> Iterator[dict]:
-            query = f"SELECT * FROM {part['month_table']} WHERE rowid > ? AND rowid <= ?"
+            query = f"SELECT {', '.join(columns)} FROM {part['month_table']} WHERE rowid > ? AND rowid <= ?"
             with _transaction(path, "DEFERRED") as database:
                 found = database.execute(query, (part["start"], part["start"] + step)).fetchall()
             if found:
-                yield dict(zip(LOADED_COLUMNS, zip(*found)))
+                yield dict(zip(columns, zip(*found)))
 
         parts = local_table(self.spark, ranges, "month_table string, start bigint")
-        rows = expand_rows(parts, fetch, _STORED_SCHEMA, dropped=parts.columns)
-        return rows.withColumn("base_date_time", F.timestamp_seconds("base_date_time"))
+        rows = expand_rows(parts, fetch, schema, dropped=parts.columns)
+        return rows.withColumns({name: F.timestamp_seconds(name) for name in columns if name == "base_date_time"})
 
     def _month_tables(self, database: sqlite3.Connection) -> dict[str, str]:
         query = "SELECT name FROM sqlite_master WHERE type = 'table' AND name GLOB ? ORDER BY name"

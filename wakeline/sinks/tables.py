@@ -2,9 +2,10 @@
 
 They are plain ``column=value`` folders that any tool can read. Writes use Spark's dynamic partition overwrite,
 which replaces a partition only after the whole write has succeeded and touches nothing else in the folder. Files of
-a partition that gets no new rows are set aside under ``_retired``, not deleted.
+a partition that gets no new rows are set aside in a folder ``_retired`` beside the table, not deleted.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import unquote
 
@@ -18,8 +19,9 @@ from wakeline.session import Location, literal_path, qualified
 _PENDING = "_pending.json"
 # File systems allow 255 bytes in a name, and Spark's escapes can triple a value's length.
 _LONGEST_VALUE_BYTES = 76
-# Spark does not escape the NUL character, nor the name that it gives the partition of empty values.
-_RESERVED_VALUE = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z"
+# Spark does not escape the NUL character, and gives the empty text the folder of nulls, whose name it reserves.
+_RESERVED_VALUE = r"\x00|\A(__HIVE_DEFAULT_PARTITION__)?\z"
+_STAND_IN = re.compile(r"-[0-9a-f]{32}\Z")
 
 
 class Table:
@@ -46,6 +48,11 @@ class Table:
         folders = [entry.name for entry in storage.list_folder(self.path) if entry.name.startswith(prefix)]
         return {unquote(folder.removeprefix(prefix)): folder for folder in folders}
 
+    def has_folder(self, pattern: re.Pattern) -> bool:
+        """Whether the name of a partition folder, at any depth, holds the pattern."""
+        entries = storage.list_folder(self.path, recursive=len(self.partition_by) > 1)
+        return any(not entry.is_file and "=" in entry.name and pattern.search(entry.name) for entry in entries)
+
     def put(self, rows: DataFrame) -> None:
         """Replace just the partitions that the rows fall into."""
         writer = rows.write.format(self.file_format).options(**self.options, partitionOverwriteMode="dynamic")
@@ -130,16 +137,28 @@ def in_order(rows: DataFrame, *columns: str) -> DataFrame:
 def folder_name(column: str) -> Column:
     """A text from the data as a partition value. One that no folder could be named gives its start and a digest."""
     start = F.replace(F.substring(column, 1, _LONGEST_VALUE_BYTES // 2), F.lit("\0"))
-    is_unfit = (F.octet_length(column) > _LONGEST_VALUE_BYTES) | F.col(column).rlike(_RESERVED_VALUE)
-    return F.when(is_unfit, F.concat(start, F.lit("-"), F.md5(column))).otherwise(F.col(column))
+    return F.when(is_unfit_name(column), F.concat(start, F.lit("-"), F.md5(column))).otherwise(F.col(column))
+
+
+def is_unfit_name(column: str) -> Column:
+    return (F.octet_length(column) > _LONGEST_VALUE_BYTES) | F.col(column).rlike(_RESERVED_VALUE)
 
 
 def write_table(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
-    """Replace a whole table and return a scan of it, with the columns in their given order."""
-    table = Table(rows.sparkSession, location, rows.schema, *partition_by)
-    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
-    table.replace(rows.withColumns({name: folder_name(name) for name in texts}))
-    return table.read().select(rows.columns)
+    """Replace a whole table and return a scan of it, with the columns in their given order and every value unchanged.
+
+    A text that no folder can be named is filed under its :func:`folder_name`. The text itself is then stored in the
+    column ``exact_<column>``, which is null for all other rows.
+    """
+    exact = {name: f"exact_{name}" for name, kind in rows.dtypes if name in partition_by and kind == "string"}
+    filed = rows.withColumns({exact[name]: F.when(is_unfit_name(name), F.col(name)) for name in exact})
+    table = Table(rows.sparkSession, location, filed.schema, *partition_by)
+    table.replace(filed.withColumns({name: folder_name(name) for name in exact}))
+    scan = table.read()
+    # Filters cannot prune by a column that is put together again, so that is done only where it has to be.
+    if exact and table.has_folder(_STAND_IN):
+        scan = scan.withColumns({name: F.coalesce(exact[name], name) for name in exact})
+    return scan.select(rows.columns)
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
