@@ -13,6 +13,7 @@ from wakeline.jobs.filter import extract_boxes, filter_points, select_positions
 from wakeline.jobs.legacy import NAMES_TABLE, export_layers, export_positions
 from wakeline.jobs.load import MonthTable, load_months, with_month_contents
 from wakeline.jobs.resends import CurrentReports, DailyTracks
+from wakeline.jobs.sync import sync_table
 from wakeline.operators.boxes import BOUNDS, Box
 from wakeline.operators.months import MonthRange, month_grid
 from wakeline.operators.simplify import Simplifier
@@ -94,6 +95,25 @@ def test_a_failed_month_is_retried_spares_the_others_and_is_resumed(spark, sourc
     assert tuples_of(report, "yyyymm", "status") == [("202301", "loaded"), ("202302", "skipped")]
 
 
+def test_a_sync_redoes_only_changed_months_and_what_a_stop_cut_short(spark, source, tmp_path, monkeypatch):
+    table, original, replace_month = tmp_path / "table", read_tree(source), MonthTable.replace_month
+    sync_table(spark, source, table)
+    january = read_tree(table / "yyyymm=202301")
+
+    def replace_and_stop(*arguments):
+        replace_month(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(MonthTable, "replace_month", replace_and_stop)
+        sync_table(spark, write_tree(source, {"202302/b.csv": HEADER}), table)
+    same_lines = {name: text.replace("\n", "\r\n") for name, text in original.items()}
+    synced = sync_table(spark, write_tree(source, same_lines), table)
+    assert tuples_of(synced.files, "change", "rows_before", "rows_after") == [("same", 0, 1), ("same", 2, 2)]
+    assert tuples_of(synced.months, "yyyymm", "status") == [("202302", "loaded")]
+    assert read_tree(table / "yyyymm=202301") == january
+
+
 def test_a_loaded_table_reads_as_reports_in_input_order(spark, source, tmp_path):
     load_months(spark, source, MonthTable(spark, tmp_path / "table"), **WINTER)
     reports = tuples_of(read_loaded(spark, tmp_path / "table"), "report_id", "yyyymm", "mmsi")

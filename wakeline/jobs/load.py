@@ -23,6 +23,8 @@ from wakeline.sources.csv_files import ORIGIN, find_files, scan_files
 DEFAULT_LABEL = "ais_archive"
 DEFAULT_RETRIES = 3
 DEFAULT_WAIT_SECONDS = 10.0
+# Overlapping months keep the executors busy while one month finishes its last tasks.
+DEFAULT_MONTHS_AT_ONCE = 4
 
 _REPORT_SCHEMA = "yyyymm string, status string, attempts int, n_files bigint, error string, seconds double"
 
@@ -42,11 +44,8 @@ class MonthTarget(Protocol):
 class MonthTable:
     """A Parquet table of positions, stored by month."""
 
-    # Overlapping months keep the executors busy while one month finishes its last tasks.
-    months_at_once = 4
-
-    def __init__(self, spark: SparkSession, location: Location):
-        self.table = Table(spark, location, LOADED_SCHEMA, "yyyymm")
+    def __init__(self, spark: SparkSession, location: Location, months_at_once: int = DEFAULT_MONTHS_AT_ONCE):
+        self.table, self.months_at_once = Table(spark, location, LOADED_SCHEMA, "yyyymm"), months_at_once
 
     def replace_month(self, yyyymm: str, rows: DataFrame) -> None:
         self.table.replace(rows, [yyyymm])
@@ -83,6 +82,25 @@ def load_months(
     ``status`` ('loaded', 'failed' or 'skipped'), ``attempts``, the ``n_files`` loaded, ``error`` and ``seconds``;
     :class:`JobFailed` carries the same report if a month remains failed.
     """
+    settings = source_label, retries, wait_seconds, journal, resume
+    report = replace_months(spark, source, target, month_grid(*years, *months), *settings)
+    if failed := [row.yyyymm for row in report.collect() if row.status == "failed"]:
+        raise JobFailed(f"Months not loaded: {', '.join(failed)}", report)
+    return report
+
+
+def replace_months(
+    spark: SparkSession,
+    source: Location,
+    target: MonthTarget,
+    months: Sequence[str],
+    source_label: str,
+    retries: int,
+    wait_seconds: float,
+    journal: Location | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Like :func:`load_months` for any list of months, but failures are only reported."""
     if resume and journal is None:
         raise ValueError("Resuming needs a journal")
     if retries < 0:
@@ -105,11 +123,7 @@ def load_months(
         return outcome
 
     with ThreadPoolExecutor(target.months_at_once) as pool:
-        outcomes = list(pool.map(settle, month_grid(*years, *months)))
-    report = local_table(spark, outcomes, _REPORT_SCHEMA)
-    if failed := [outcome.yyyymm for outcome in outcomes if outcome.status == "failed"]:
-        raise JobFailed(f"Months not loaded: {', '.join(failed)}", report)
-    return report
+        return local_table(spark, pool.map(settle, months), _REPORT_SCHEMA)
 
 
 def _labelled_positions(spark: SparkSession, files: dict[str, str], source_label: str) -> DataFrame:

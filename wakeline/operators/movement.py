@@ -21,7 +21,7 @@ MAX_KNOTS = 102.2
 SPIKE_KNOTS = 60.0
 
 # Times are whole seconds and places jitter, so a shorter step would show speeds that nobody sailed.
-_SHORTEST_STEP_SECONDS = 10
+SHORTEST_STEP_SECONDS = 10
 _FEWEST_TELLING_JUMPS = 20
 
 
@@ -58,7 +58,7 @@ def first_of_equal(tracks: Sequences, column: str) -> Sequences:
 def _judge_spikes(tracks: Sequences, max_knots: float) -> Sequences:
     def knots(neighbour: str, seconds: Column) -> Column:
         miles = great_circle_km(F.col(neighbour), this_fix()) / KM_PER_NAUTICAL_MILE
-        return miles / (F.greatest(seconds, F.lit(_SHORTEST_STEP_SECONDS)) / 3600)
+        return miles / (F.greatest(seconds, F.lit(SHORTEST_STEP_SECONDS)) / 3600)
 
     speeds = with_adjacent_fixes(tracks).with_columns(
         knots_in=knots("previous", seconds_since_previous()), knots_out=knots("following", seconds_until_following())
@@ -78,6 +78,13 @@ def without_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> Sequenc
     return plausible.select(*tracks.to_frame().columns)
 
 
+def with_breaks(tracks: Sequences, max_gap: int = MAX_GAP_SECONDS, max_knots: float = SPIKE_KNOTS) -> Sequences:
+    """Add ``starts_line``: whether a silence, a jump or the antimeridian parts a fix from the ``previous`` one."""
+    is_near = (F.abs(F.col("lon") - F.col("previous.lon")) <= 180) & (F.col("knots_in") <= max_knots)
+    is_sailed = is_near & (seconds_since_previous() <= max_gap)
+    return _judge_spikes(tracks, max_knots).with_columns(starts_line=_unless(is_sailed))
+
+
 def jump_rates(tracks: Sequences, max_knots: float = SPIKE_KNOTS, shared_from: float = 0.05) -> DataFrame:
     """Per track, its steps, how many are faster than ``max_knots``, and whether its number ``is_shared``.
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.jobs import map_lines
 from wakeline.jobs.curate import store_vessel_sketches
 from wakeline.operators import movement, traffic
 from wakeline.operators.encounters import find_encounters
+from wakeline.operators.strands import separate_strands
 from wakeline.operators.tracks import reports, tracks_of, valid_fixes
+from wakeline.operators.transits import count_transits
 from wakeline.plans.common import (
     BOX_HOLDS_SQL,
     FIRST_OF_SECOND_SQL,
@@ -53,6 +56,21 @@ SHARED_VESSEL_NUMBERS_SQL = f"""
 """
 
 
+def separate_shared_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixes under each vessel number, untangled into strands that one vessel could have sailed."""
+    return separate_strands(valid_tracks(spark, data_dir))
+
+
+def count_cell_transits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often sailed lines pass through each cell of 0.01 degrees, also between two fixes."""
+    return count_transits(valid_tracks(spark, data_dir))
+
+
+def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map layer of trips without repeats and spikes, simplified and written as GeoJSON lines."""
+    return map_lines.export_trip_lines(read_positions(spark, data_dir), work_path(spark, "trip-lines")).lines
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vessels on a common five-minute clock, interpolated between their fixes."""
     return movement.resample(valid_tracks(spark, data_dir))

@@ -6,6 +6,7 @@ from wakeline.functions.geometry import nan_to_null
 from wakeline.jobs import curate
 from wakeline.jobs.filter import extract_boxes, select_positions
 from wakeline.jobs.resends import CurrentReports, DailyTracks, delivery_batches
+from wakeline.jobs.tiles import TiledStore
 from wakeline.operators.months import MonthRange
 from wakeline.operators.reports import quality_profile
 from wakeline.operators.vessels import STATIC_COLUMNS, identity_history
@@ -168,3 +169,10 @@ VESSEL_DETAIL_HISTORY_SQL = f"""
         count(*) AS n_reports
     FROM versions GROUP BY mmsi, version_no, details
 """
+
+
+def tile_position_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all rows by month and map tile, with smaller tiles where traffic is dense, and return the index."""
+    store = TiledStore(spark, work_path(spark, "tiled"))
+    store.replace(read_positions(spark, data_dir))
+    return store.index()

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline import storage
 from wakeline.session import Location, literal_path, qualified
@@ -124,6 +124,13 @@ class CsvDatasets(Table):
     }
 
 
+class JsonLines(Table):
+    """One folder of files per partition, with one JSON object to a line."""
+
+    file_format = "json"
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX", "timeZone": "UTC"}
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring each partition's rows together, to avoid small files. Spark splits large partitions over many tasks."""
     return rows.hint("rebalance", *columns)
@@ -150,15 +157,27 @@ def write_table(rows: DataFrame, location: Location, *partition_by: str) -> Data
     A text that no folder can be named is filed under its :func:`folder_name`. The text itself is then stored in the
     column ``exact_<column>``, which is null for all other rows.
     """
-    exact = {name: f"exact_{name}" for name, kind in rows.dtypes if name in partition_by and kind == "string"}
-    filed = rows.withColumns({exact[name]: F.when(is_unfit_name(name), F.col(name)) for name in exact})
+    texts = _text_columns(rows.schema, partition_by)
+    filed = rows.withColumns({f"exact_{name}": F.when(is_unfit_name(name), F.col(name)) for name in texts})
     table = Table(rows.sparkSession, location, filed.schema, *partition_by)
-    table.replace(filed.withColumns({name: folder_name(name) for name in exact}))
+    table.replace(filed.withColumns({name: folder_name(name) for name in texts}))
+    return read_written(rows.sparkSession, location, rows.schema, *partition_by)
+
+
+def read_written(spark: SparkSession, location: Location, schema: StructType, *partition_by: str) -> DataFrame:
+    """A scan of what :func:`write_table` wrote from rows of this schema."""
+    texts = _text_columns(schema, partition_by)
+    filed = StructType([*schema, *[StructField(f"exact_{name}", StringType()) for name in texts]])
+    table = Table(spark, location, filed, *partition_by)
     scan = table.read()
     # Filters cannot prune by a column that is put together again, so that is done only where it has to be.
-    if exact and table.has_folder(_STAND_IN):
-        scan = scan.withColumns({name: F.coalesce(exact[name], name) for name in exact})
-    return scan.select(rows.columns)
+    if texts and table.has_folder(_STAND_IN):
+        scan = scan.withColumns({name: F.coalesce(f"exact_{name}", name) for name in texts})
+    return scan.select(schema.names)
+
+
+def _text_columns(schema: StructType, names: Collection[str]) -> list[str]:
+    return [name for name in names if isinstance(schema[name].dataType, StringType)]
 
 
 def partition_values(rows: DataFrame, column: str) -> list:

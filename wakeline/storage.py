@@ -52,6 +52,13 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def stamp(uri: str) -> str:
+    """A text that differs whenever a file has been written again: its size and time of change."""
+    system, path = _locate(uri)
+    info = system.get_file_info(path)
+    return f"{info.size}@{info.mtime_ns}"
+
+
 def require_folder(uri: str) -> None:
     if not is_folder(uri):
         raise FileNotFoundError(f"No such folder: {uri}")
