@@ -1,4 +1,4 @@
-"""The library's own Spark settings. They shape plans and files, and never change an exact result."""
+"""The library's own Spark settings. They shape plans, and never change a result."""
 
 from dataclasses import dataclass
 
