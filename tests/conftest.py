@@ -8,12 +8,18 @@ from tests.odd_tables import write_odd_tables
 from wakeline.session import build_session
 from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
 
+# On a few rows, compiling a plan takes longer than interpreting it. Runs on the standard tables do compile theirs.
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # An odd time zone shows up any expression that depends on the session's.
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        **INTERPRETED,
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -45,6 +51,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def compiled(configure) -> None:
+    """Run plans as generated code, as a cluster does."""
+    for name, value in COMPILED.items():
+        configure(name, value)
+
+
 @pytest.fixture
 def tiny_slices(configure) -> None:
     """Treat a few dozen rows as a group that is too long for one task."""
@@ -80,5 +93,7 @@ def tables(scenario: str, data_dir: str, spark: SparkSession, tmp_path_factory)
 
 @pytest.fixture
 def scenario_plans(request, scenario: str) -> None:
+    if scenario.startswith("standard"):
+        request.getfixturevalue("compiled")
     if scenario.endswith("as_if_large"):
         request.getfixturevalue("as_if_large")

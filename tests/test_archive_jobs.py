@@ -115,7 +115,8 @@ def test_archives_are_read_without_unpacking_them(spark, tmp_path):
     assert tuples_of(read.read_zst_positions(spark, tmp_path), "file_name", "lon") == [("day.csv", 0), ("day.csv", 1)]
 
 
-def test_an_oversized_member_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch):
+def test_an_oversized_member_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", 8)
     monkeypatch.setattr(archives, "_SHARED_MEMBER_BYTES", 0)
     write_tree(tmp_path, {"a.zip": zipped(("large.csv", sailing(*range(60))), ("small.csv", sailing(0)))})
     lines = archives.data_lines(archives.inspect_archives(archives.find_archives(spark, tmp_path)), ["member"])
