@@ -15,6 +15,8 @@ from tests.llm.test_byte_bpe import library_encoding
 from wakeline.llm import queries
 from wakeline.llm.line_dedup import RunLength
 
+pytestmark = pytest.mark.usefixtures("compiled")
+
 
 @pytest.fixture(scope="module")
 def documents(data_dir) -> dict[int, dict]:
