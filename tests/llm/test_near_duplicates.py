@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from wakeline.llm.counting import BLOCK_BYTES
+from wakeline.llm.crowds import BLOCK_DOCUMENTS, intersection_sizes
 from wakeline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 
 
@@ -54,6 +55,7 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
 
 def test_groups_equal_brute_force_with_small_blocks_and_no_broadcast(spark, configure, as_if_large):
     configure(BLOCK_BYTES.name, 8_000)
+    configure(BLOCK_DOCUMENTS.name, 4)
     rows = awkward_rows()
     grouped = group_near_duplicates(with_clashing_columns(table(spark, rows)), Similarity(shingle_words=2))
     assert Counter(map(tuple, grouped.collect())) == brute_force(rows, 2)
@@ -66,6 +68,12 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert keeps_clashing_columns(kept, "kept")
 
 
+def test_intersections_by_matrix_products_are_exact():
+    sets = [np.random.default_rng(size).choice(30_000, size, replace=False) for size in (1, 50, 9_000, 20_000)]
+    shared = intersection_sizes(np.concatenate(sets), np.array(list(map(len, sets))))
+    assert all(shared[a, b] == len(set(sets[a]) & set(sets[b])) for a, b in combinations(range(len(sets)), 2))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(table(spark, [])).collect() == []
 

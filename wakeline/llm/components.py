@@ -39,10 +39,14 @@ def to_roots(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(name, F.coalesce("_root", name)).select(*rows.columns)
 
 
+def with_heads(roots: DataFrame) -> DataFrame:
+    """All nodes that have links, including those that are their own ``root``."""
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+
+
 def least_in_component(nodes: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """For each ``node`` that has links, the ``least`` value that the column ``name`` takes in its component."""
-    heads = roots.select(F.col("root").alias("node"), "root").distinct()
-    members = stored(roots.unionByName(heads).join(nodes.select("node", name), "node"))
+    members = stored(with_heads(roots).join(nodes.select("node", name), "node"))
     return lookup(members, members.groupBy("root").agg(F.min(name).alias("least")), ["root"]).select("node", "least")
 
 

@@ -6,12 +6,12 @@
 3. The sketch of a pair's union estimates its similarity, and pairs that fall clearly short are dropped.
 4. The Jaccard similarity of the full shingle sets decides the remaining pairs.
 
-Only the groups are wanted, so a pair that is already connected is never formed. Each list is first compared with its
-most central member alone, which joins up a crowd of near copies in linear time. After that, the only pairs left to
-compare are those of a list that still lie in different groups, and all of those are compared.
+Thousands of near copies would make millions of pairs that all pass the estimate. So the members of a long list are
+first compared with its most central one alone, and those that overlap it form a *crowd*. Pairs are formed only
+between different crowds and single documents. A crowd is verified as a whole by :mod:`wakeline.llm.crowds`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema
 from wakeline.llm import arrays
-from wakeline.llm.components import find_roots, least_in_component, to_roots
+from wakeline.llm.components import find_roots, least_in_component, to_roots, with_heads
 from wakeline.llm.counting import BLOCK_BYTES, count_keys, counts_of, map_answered
+from wakeline.llm.crowds import roots_with_crowds
 from wakeline.llm.tables import (
     document_key,
     joined_by_key,
@@ -40,6 +41,7 @@ from wakeline.llm.words import shingle_sets
 from wakeline.operators.joins import broadcast_if_small, lookup, salted_join
 
 _PARITY_WORDS = 8
+_LONGEST_SHORT_LIST = 6
 _MEMBERS_PER_TASK = 8_192
 _ENTRIES = "node long, n_shingles long, n_retained long, n_needed long, parity array<long>, listed array<long>"
 
@@ -126,14 +128,16 @@ def _grouped(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     sketches = by_set.agg(node, F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     entries = stored(_list_entries(sketches.drop("digest"), similarity))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
-        likely = stored(_passing(pairs, _ends(sketched.select("node", "sketch"), pairs), similarity.is_likely))
-        wanted = stored(_ends(nodes.select("node", "document"), likely))
-        return _passing(likely, stored(_full_sets(texts, wanted, similarity)), similarity.is_linked)
-
-    roots = find_roots(confirmed(_pairs_with_centres(entries, similarity)))
-    roots = find_roots(confirmed(_pairs_across_groups(entries, roots, similarity)).union(roots))
+    crowds = find_roots(_pairs_with_centres(entries, similarity))
+    pairs = stored(_pairs_across_crowds(entries, crowds, similarity))
+    paired = pairs.select(F.explode(F.array("member", "pivot")), F.lit(None).cast("long"))
+    candidates = with_heads(crowds).union(paired).groupBy("node").agg(F.max("root").alias("crowd"))
+    sets = stored(_full_sets(texts, stored(candidates.join(nodes.select("node", "document"), "node")), similarity))
+    links = _confirmed(pairs, sets.select("node", "shingles"), similarity)
+    if crowds.isEmpty():
+        roots = find_roots(links)
+    else:
+        roots = roots_with_crowds(sets.where(F.isnotnull("crowd")), links, similarity.percent)
 
     copied = nodes.join(least_in_component(nodes, "document", roots), "node", "left")
     copied = copied.where((F.col("copies") > 1) | F.isnotnull("least"))
@@ -156,11 +160,12 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the wanted documents again, which is cheaper than storing the sets of all."""
 
-    def shingle(piece: pa.Array) -> list[pa.Array]:
-        return [arrays.packed(*shingle_sets(piece, similarity.shingle_words))]
+    def shingle(piece: pa.Array) -> tuple:
+        hashes, sizes = shingle_sets(piece, similarity.shingle_words)
+        return sizes, arrays.packed(hashes, sizes)
 
-    chosen = texts.join(broadcast_if_small(wanted), "document").select("node", "text").dropDuplicates(["node"])
-    return with_results(chosen, F.col("text"), lambda: shingle, "shingles binary").drop("text")
+    chosen = texts.join(broadcast_if_small(wanted), "document").drop("document").dropDuplicates(["node"])
+    return with_results(chosen, F.col("text"), lambda: shingle, "n_shingles long, shingles binary").drop("text")
 
 
 def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,17 +212,17 @@ def _inverted_lists(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_with_centres(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each list's members with its centre: the one with the fewest rarer values, as an unedited original has."""
+    """Pair a long list's members with its centre: the one with the fewest rarer values, as an original has."""
     members = _inverted_lists(entries)
     lists = members.groupBy("value").agg(F.min(F.struct("rarity", "member")).alias("centre"), F.count("*").alias("n"))
-    centres = lists.where(F.col("n") > 1).select("value", F.col("centre.member").alias("pivot"))
+    centres = lists.where(F.col("n") > _LONGEST_SHORT_LIST).select("value", F.col("centre.member").alias("pivot"))
     meetings = salted_join(members, centres, ["value"], "inner", _MEMBERS_PER_TASK)
     return _overlapping(meetings.where(F.col("member.node") != F.col("pivot.node")), similarity)
 
 
-def _pairs_across_groups(entries: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members of each list that are not yet connected. One of each pair is outside its largest group."""
-    members = _inverted_lists(stored(to_roots(entries.withColumn("root", F.col("node")), "root", roots)))
+def _pairs_across_crowds(entries: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the members of each list that are not in one crowd. The pivot is never of the list's largest crowd."""
+    members = _inverted_lists(stored(to_roots(entries.withColumn("root", F.col("node")), "root", crowds)))
     own, other, largest = F.col("member.root"), F.col("pivot.root"), F.col("largest")
     groups = members.groupBy("value", own.alias("root")).count().groupBy("value")
     lists = groups.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n"))
@@ -237,26 +242,21 @@ def _overlapping(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     unshared = sum(F.bit_count(member["parity"][i].bitwiseXOR(pivot["parity"][i])) for i in range(_PARITY_WORDS))
     allowed = member["n_retained"] + pivot["n_retained"] - 2 * F.greatest(member["n_needed"], pivot["n_needed"])
     close = meetings.where((100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)) & (unshared <= allowed))
-    return close.select(member["node"].alias("member"), pivot["node"].alias("pivot")).distinct()
-
+    ends = member["node"], pivot["node"]
+    return close.select(F.greatest(*ends).alias("member"), F.least(*ends).alias("pivot")).distinct()
 
-def _ends(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of the nodes that occur in these pairs."""
-    ends = pairs.select(F.explode(F.array("member", "pivot")).alias("node")).distinct()
-    return nodes.join(broadcast_if_small(ends), "node", "left_semi")
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that pass the estimate and then the exact test. A sorted set begins with its sketch."""
 
-def _passing(pairs: DataFrame, hashes: DataFrame, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
-    """The pairs whose packed hashes pass a test.
-
-    A pivot may have any number of members. It is joined last, when the rows have their true weight, so that Spark's
-    handling of skewed joins splits its pairs over enough tasks.
-    """
+    def passes(first: np.ndarray, second: np.ndarray) -> bool:
+        size = similarity.sketch_size
+        return similarity.is_likely(first[:size], second[:size]) and similarity.is_linked(first, second)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [arrays.segments_of(*arrays.unpacked(batch[side], np.uint64)) for side in ("of_member", "of_pivot")]
-            yield batch.select(["member", "pivot"]).filter(pa.array(map(test, *sides), pa.bool_()))
+            yield batch.select(["member", "pivot"]).filter(pa.array(map(passes, *sides), pa.bool_()))
 
-    loaded = pairs.join(hashes.toDF("member", "of_member"), "member").join(hashes.toDF("pivot", "of_pivot"), "pivot")
+    loaded = pairs.join(sets.toDF("member", "of_member"), "member").join(sets.toDF("pivot", "of_pivot"), "pivot")
     return loaded.mapInArrow(keep, "member long, pivot long")
