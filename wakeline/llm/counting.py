@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, parallelism
-from wakeline.llm.arrays import packed, unpacked
+from wakeline.llm.arrays import count_by_segment, packed, unpacked
 from wakeline.llm.tables import stored
 from wakeline.settings import Setting
 
@@ -27,8 +27,24 @@ BLOCK_BYTES = Setting("spark.wakeline.llm.blockBytes", 6 << 20)
 SHARD_KEYS = Setting("spark.wakeline.llm.shardKeys", 1 << 20)
 
 _SENDER = ("block", "is_counted", "is_held_back")
-_REQUESTS = "block long, is_counted boolean, is_held_back boolean, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, counts binary, retained_counts binary, shard_keys long"
+# Most counts are small, so each takes one byte. The byte ``_LARGE`` stands for the next of the 64-bit large counts.
+_COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
+_REQUESTS = f"block long, is_counted boolean, is_held_back boolean, shard long, keys binary, counts {_COUNTS}"
+_ANSWERS = f"block long, is_held_back boolean, shard long, counts {_COUNTS}, retained_counts {_COUNTS}, shard_keys long"
+
+
+def _packed_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    is_large = counts >= _LARGE
+    small = packed(np.minimum(counts, _LARGE).astype(np.uint8), sizes)
+    large = packed(counts[is_large], count_by_segment(is_large, sizes))
+    return pa.StructArray.from_arrays([small, large], ["small", "large"])
+
+
+def _unpacked_counts(cells: pa.ChunkedArray) -> np.ndarray:
+    small, large = cells.flatten()
+    counts = unpacked(small, np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = unpacked(large, np.int64)[0]
+    return counts
 
 
 def count_keys(blocks: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], n_occurrences: int) -> DataFrame:
@@ -42,19 +58,19 @@ def count_keys(blocks: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray
             keys, counts = np.unique(keys_of(block), return_counts=True)
             shards, sizes = np.unique(keys // shard_width, return_counts=True)
             sender = [pa.repeat(block[name][0], len(shards)) for name in _SENDER]
-            message = [shards.astype(np.int64), packed(keys, sizes), packed(counts.astype(np.uint32), sizes)]
+            message = [shards.astype(np.int64), packed(keys, sizes), _packed_counts(counts, sizes)]
             yield pa.record_batch(sender + message, requests)
 
     def answer(asked: pa.Table) -> pa.Table:
         keys, sizes = unpacked(asked["keys"], np.uint64)
         is_held_back = asked["is_held_back"].to_numpy()
         held_back = np.repeat(is_held_back, sizes)
-        counts = unpacked(asked["counts"], np.uint32)[0] * np.repeat(asked["is_counted"].to_numpy(), sizes)
+        counts = _unpacked_counts(asked["counts"]) * np.repeat(asked["is_counted"].to_numpy(), sizes)
         slots = np.unique(keys, return_inverse=True)[1]
         totals, retained = (np.bincount(slots, part).astype(np.int64) for part in (counts, counts * ~held_back))
-        replies = [packed(totals[slots], sizes), packed(retained[slots[held_back]], sizes * is_held_back)]
+        replies = _packed_counts(totals[slots], sizes), _packed_counts(retained[slots[held_back]], sizes * is_held_back)
         shard_keys = np.full(len(asked), np.count_nonzero(totals))
-        return pa.table([asked["block"], asked["shard"], *replies, shard_keys], answers)
+        return pa.table([asked["block"], is_held_back, asked["shard"], *replies, shard_keys], answers)
 
     return stored(blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(answer, _ANSWERS))
 
@@ -73,5 +89,5 @@ def map_answered(
 
 def counts_of(keys: np.ndarray, answers: pa.Table, kind: str = "counts") -> np.ndarray:
     """For each key occurrence of a block, the key's ``counts`` or ``retained_counts`` in the block's answers."""
-    counts = unpacked(answers.select(["shard", kind]).sort_by("shard")[kind], np.int64)[0]
+    counts = _unpacked_counts(answers.select(["shard", kind]).sort_by("shard")[kind])
     return counts[np.unique(keys, return_inverse=True)[1]]

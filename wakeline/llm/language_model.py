@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def _blocks(texts: DataFrame, id_type: str) -> DataFrame:
     def block(piece: pa.RecordBatch) -> pa.RecordBatch:
         vocabulary, indexes, lengths = split_words(piece["text"])
         tokens = np.insert(indexes, np.cumsum(lengths), len(vocabulary))
-        cells = [[part.tobytes()] for part in (lengths + 1, np.append(vocabulary, _END), tokens)]
+        cells = [[zstandard.compress(part, 1)] for part in (lengths + 1, np.append(vocabulary, _END), tokens)]
         role, ids = [piece["is_counted"][:1], piece["is_held_back"][:1]], arrays.as_lists(piece["id"], [len(piece)])
         return pa.record_batch([*role, ids, [len(tokens)], *cells], schema)
 
@@ -99,13 +100,18 @@ def _blocks(texts: DataFrame, id_type: str) -> DataFrame:
     return texts.mapInArrow(pack, columns)
 
 
+def _cell(block: pa.Table | pa.RecordBatch, name: str, dtype: type) -> np.ndarray:
+    # Blocks are compressed here, because the codec of Spark's shuffles gains little on arrays of numbers.
+    return np.frombuffer(zstandard.decompress(block[name][0].as_py()), dtype)
+
+
 def _lengths(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return arrays.unpacked(block["lengths"], np.int64)[0]
+    return _cell(block, "lengths", np.int64)
 
 
 def _ngrams(block: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    vocabulary, tokens = arrays.unpacked(block["vocabulary"], np.uint64), arrays.unpacked(block["tokens"], np.int32)
-    return ngram_hashes(vocabulary[0][tokens[0]], _lengths(block), width)
+    hashes = _cell(block, "vocabulary", np.uint64)[_cell(block, "tokens", np.int32)]
+    return ngram_hashes(hashes, _lengths(block), width)
 
 
 @dataclass(frozen=True)
@@ -168,7 +174,7 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, retained: _Counts) ->
         estimates = np.vstack((uniform, np.where(codes < _ZERO_CODE, 2 ** (-codes / _CODES_PER_OCTAVE), 0)))
         return pa.table({"bucket": [bucket], "weights": [fit_mixture(estimates, events["n"].to_numpy())]})
 
-    answers = answers.where(F.octet_length(retained.kind) > 0).select("block", "shard", "order", retained.kind)
+    answers = answers.where("is_held_back").select("block", "shard", "order", retained.kind)
     tallies = map_answered(blocks.where("is_held_back"), answers, tally, "bucket long, event long, n long")
     events = tallies.groupBy("bucket", "event").agg(F.sum("n").alias("n"))
     fitted = dict(events.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect())
