@@ -42,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. Texts are much work for their bytes, so a table too small to split for all cores is dealt out."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def standard_tokenizer(folder: str | None = None) -> ByteBpe:
     """The multilingual vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return ByteBpe.from_rank_file(f"{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
@@ -53,7 +59,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 
 def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned without a held-out fifth of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     identified = train_language_identifier(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
