@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
 _TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
-_CACHED_PRE_TOKENS = 400_000
+# As Python objects, pre-tokens take some twenty times the bytes of their text.
+_PIECE_BYTES = 256 << 10
+_CACHED_PRE_TOKENS = 160_000
 _LONGEST_CACHED = 64
 
 # Field numbers and constants of SentencePiece's model format.
@@ -135,7 +137,7 @@ class ByteBpe:
             codec = _Codec(self.model, self.pattern)
             return lambda texts: [codec.encode(texts)]
 
-        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>")
+        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>", _PIECE_BYTES)
 
     def decode(self, docs: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add the ``decoded`` bytes: null for a null list, and for one with an id that is null or not a token's."""
@@ -153,4 +155,5 @@ class ByteBpe:
             codec = _Codec(self.model, self.pattern)
             return lambda texts: [ids := codec.encode(texts), codec.decode(ids)]
 
-        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>, decoded binary")
+        results = "token_ids array<int>, decoded binary"
+        return with_results(docs, text_of(text_column), make_step, results, _PIECE_BYTES)

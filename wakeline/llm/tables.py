@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wakeline.frames import arrow_schema
-from wakeline.llm.arrays import pieces
+from wakeline.llm.arrays import PIECE_BYTES, pieces
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.session import materialize, temporary_settings
 
@@ -18,6 +18,8 @@ Step = Callable[[pa.Array], Iterable[Sequence]]
 _STORING_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the JVM's heap several times over, and again in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -61,7 +63,9 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.select(*kept, F.inline(F.array(record)))
 
 
-def with_results(rows: DataFrame, value: Column, make_step: Callable[[], Step], results: str) -> DataFrame:
+def with_results(
+    rows: DataFrame, value: Column, make_step: Callable[[], Step], results: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Add the columns ``results`` (a schema). Each task makes one step and feeds it ``value`` in bounded pieces."""
     fields = list(arrow_schema(results))
 
@@ -69,7 +73,7 @@ def with_results(rows: DataFrame, value: Column, make_step: Callable[[], Step],
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = make_step()
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, piece_bytes):
                 arrays = [pa.array(values, field.type) for values, field in zip(step(piece), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
