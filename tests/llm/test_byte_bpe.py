@@ -5,11 +5,15 @@ import sys
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
-from wakeline.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, serialise_model
+from wakeline.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, cut_into_words, serialise_model
 from wakeline.llm.queries import RANK_FILE, standard_tokenizer
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -17,6 +21,7 @@ FRAGMENTS = [
     *"a the I'll 'S 's 12 ٣ ! ... é e\u0301 日本語 😀 ▁ <unk> <s> <|endoftext|> Ā".split(),
     *" \n\t\r\0\x1c\x85\xa0\u2028",
 ]
+WHITE_SPACE = regex.findall(r"\s", "".join(map(chr, range(sys.maxunicode))))
 
 
 def library_encoding() -> tiktoken.Encoding:
@@ -38,6 +43,25 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     assert all(row.decoded == (row.text or "").encode() for row in encoded)
 
 
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *WHITE_SPACE, *" \n" * 12]), max_size=12).map("".join)))
+def test_words_hold_the_pre_tokens_of_their_text(texts):
+    texts, split = [*texts, *[f"a{space} \n b" for space in WHITE_SPACE]], regex.compile(SPLIT_PATTERN).findall
+    for text, words in zip(texts, cut_into_words(pa.array(texts)).to_pylist(), strict=True):
+        assert [part for word in words for part in split(word.decode())] == split(text)
+
+
+def test_more_distinct_words_than_a_task_remembers(spark):
+    texts = [" ".join(f"{number:x}" for number in range(start, start + 200_000)) for start in (10**7, 10**8, 10**7)]
+    encoded, expected = standard_tokenizer().encode(table(spark, enumerate(texts)).coalesce(1)), library_encoding()
+    assert encoded.toArrow()["token_ids"].to_pylist() == list(map(expected.encode_ordinary, texts))
+
+
+def test_another_split_pattern_may_reach_across_spaces(spark):
+    tokenizer = ByteBpe(serialise_model(BYTES | {b"a ": 256, b"a b": 257}), r"[^,]+|,")
+    encoded = tokenizer.encode(table(spark, enumerate(["a b,a c", "", None]))).orderBy("doc_id")
+    assert [row.token_ids for row in encoded.collect()] == [[257, 44, 256, 99], [], []]
+
+
 def test_ties_gaps_and_tokens_that_no_merge_reaches(spark):
     tokenizer = ByteBpe(serialise_model(BYTES | {b"aa": 256, b"bc": 257, b"ab": 258, b"xyz": 300}))
     decoded = tokenizer.decode(tokenizer.encode(table(spark, enumerate(["aaa", "abc", "xyz", "xyzz"])))).collect()

@@ -2,13 +2,14 @@
 
 SentencePiece merges the neighbours whose union has the highest score, leftmost first. With one character standing for
 each byte, each piece scored by its negative rank, and no normalisation, that is byte-level BPE. Nothing is trained.
+
+No pre-token of the usual split reaches from a visible character into the white space after it. Texts are cut there
+into *words* by array operations, and only the distinct words are split and merged in Python.
 """
 
 import base64
-from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 from struct import pack
 
 import numpy as np
@@ -25,13 +26,9 @@ from wakeline.llm.tables import Step, column, text_of, with_results
 # The usual split into pre-tokens: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
-_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
-# As Python objects, pre-tokens take some twenty times the bytes of their text.
-_PIECE_BYTES = 256 << 10
-_CACHED_PRE_TOKENS = 160_000
-_LONGEST_CACHED = 64
+# Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece. Each is two bytes of UTF-8.
+_LETTERS = np.frombuffer("".join(map(chr, range(0x100, 0x200))).encode(), ">u2")
+_MEMO_BYTES = 4 << 20
 
 # Field numbers and constants of SentencePiece's model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -54,18 +51,24 @@ def _field(number: int, value: int | float | bytes) -> bytes:
     return _varint(number << 3) + _varint(value)
 
 
-def _letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTER)
+def _as_letters(values: pa.Array) -> list[str]:
+    data, sizes = arrays.unpacked(values, np.uint8)
+    return arrays.packed(_LETTERS[data], sizes).view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _as_bytes(letters: pa.Array) -> pa.Array:
+    data, sizes = arrays.unpacked(letters, _LETTERS.dtype)
+    return arrays.packed(np.searchsorted(_LETTERS, data).astype(np.uint8), sizes)
 
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """A SentencePiece BPE model whose piece ids are the ranks. Control pieces fill gaps, and ``<unk>`` comes last."""
-    tokens = {rank: token for token, rank in ranks.items() if token}
+    tokens = {rank: text for rank, text in zip(ranks.values(), _as_letters(pa.array(ranks, pa.binary()))) if text}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
     if len(set(ranks.values())) < len(ranks) or not 0 <= min(tokens) <= max(tokens) < 2**24:
         raise ValueError("Ranks must be distinct, and from 0 to below 2^24 so that scores hold them exactly")
-    pieces = [(_letters(tokens[n]), _NORMAL) if n in tokens else (f"<{n}>", _CONTROL) for n in range(max(tokens) + 1)]
+    pieces = [(tokens[n], _NORMAL) if n in tokens else (f"<{n}>", _CONTROL) for n in range(max(tokens) + 1)]
     entries = [
         _field(_PIECE_TEXT, text.encode()) + _field(_PIECE_SCORE, float(-rank)) + _field(_PIECE_TYPE, kind)
         for rank, (text, kind) in enumerate([*pieces, ("<unk>", _UNKNOWN)])
@@ -78,33 +81,62 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     )
 
 
+def cut_into_words(texts: pa.Array) -> pa.Array:
+    """Each text as a list of parts, cut before every space or line end that surely follows a visible character."""
+    data, sizes = arrays.unpacked(texts, np.uint8)
+    # Beyond ASCII, white space is either two bytes that start with C2, or three that start with E1 to E3.
+    may_follow_space = np.roll(data <= 0x20, 1) | np.roll(data == 0xC2, 2) | np.roll((data >= 0xE1) & (data <= 0xE3), 3)
+    is_start = ((data == ord(" ")) | (data == ord("\n"))) & ~may_follow_space
+    is_start[arrays.offsets_of(sizes)[:-1][sizes > 0]] = True
+    starts = np.flatnonzero(is_start)
+    words = arrays.packed(data, np.diff(starts, append=len(data)))
+    return arrays.as_lists(words, np.diff(np.searchsorted(starts, arrays.offsets_of(sizes))))
+
+
+class _Memo:
+    """The packed ids of byte strings, held as two arrays. Once it is full, it starts again from its first entries."""
+
+    def __init__(self, strings: pa.Array, ids: pa.Array):
+        self.first = self.entries = strings, ids
+
+    def joined(self, lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each list of strings, packed together. ``encode`` gets only the distinct strings that are new."""
+        strings, ids = self.entries
+        coded = pa.concat_arrays([strings, lists.flatten()]).dictionary_encode()
+        ids = pa.concat_arrays([ids, encode(coded.dictionary[len(strings) :])])
+        self.entries = (coded.dictionary, ids) if coded.dictionary.nbytes + ids.nbytes <= _MEMO_BYTES else self.first
+        found, n_found = arrays.unpacked(ids.take(coded.indices[len(strings) :]), np.int32)
+        return arrays.packed(found, arrays.count_by_segment(n_found, lists.value_lengths().to_numpy()))
+
+
 class _Codec:
-    """One task's processor, with a bounded cache of the pre-tokens that it has encoded."""
+    """One task's processor, which remembers the words and pre-tokens that it has encoded."""
 
     def __init__(self, model: bytes, pattern: str):
-        self.processor, self.split = SentencePieceProcessor(model_proto=model), regex.compile(pattern).findall
-        pieces = self.processor.id_to_piece(list(range(len(self.processor))))
-        self.whole = {piece: [rank] for rank, piece in enumerate(pieces) if not piece.startswith("<")}
-        tokens = [piece.translate(_TO_BYTE).encode("latin-1") if piece in self.whole else None for piece in pieces]
-        self.tokens, self.cache = pa.array(tokens, pa.binary()), {}
+        self.processor, self.pattern = SentencePieceProcessor(model_proto=model), regex.compile(pattern)
+        pieces = pa.array(self.processor.id_to_piece(list(range(len(self.processor)))))
+        is_token = pc.invert(pc.starts_with(pieces, "<"))
+        self.tokens = pc.if_else(is_token, _as_bytes(pc.if_else(is_token, pieces, "")), None)
+        # A pre-token that is a token stays whole, even if no merges lead to it.
+        ranks = np.flatnonzero(is_token).astype(np.int32)
+        self.pre_tokens = _Memo(self.tokens.drop_null(), arrays.packed(ranks, np.ones_like(ranks)))
+        self.words = _Memo(pa.array([], pa.binary()), pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self.split(text) for text in texts.to_pylist()]
-        if len(self.cache) > _CACHED_PRE_TOKENS:
-            self.cache.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.cache))
-        self.cache.update(zip(new, self._merged(new)))
-        encoded = pa.array([b"".join(map(self.cache.__getitem__, parts)) for parts in split], pa.large_binary())
-        for part in new:
-            if len(part) > _LONGEST_CACHED:
-                del self.cache[part]
-        return arrays.as_lists(*arrays.unpacked(encoded, np.int32))
-
-    def _merged(self, pre_tokens: Sequence[str]) -> list[bytes]:
-        """The packed ids of each pre-token. One that is a token stays whole, even if no merges lead to it."""
-        mapped = [_letters(part.encode()) for part in pre_tokens]
-        merged = self.processor.encode(mapped, num_threads=1) if mapped else []
-        return [array("i", self.whole.get(letters, ids)).tobytes() for letters, ids in zip(mapped, merged)]
+        if self.pattern.pattern == SPLIT_PATTERN:
+            ids = self.words.joined(cut_into_words(texts), self._split_and_merged)
+        else:
+            ids = self._split_and_merged(texts)
+        return arrays.as_lists(*arrays.unpacked(ids, np.int32))
+
+    def _split_and_merged(self, texts: pa.Array) -> pa.Array:
+        split = map(self.pattern.findall, texts.cast(pa.string()).to_numpy(zero_copy_only=False))
+        return self.pre_tokens.joined(pa.array(split, pa.list_(pa.binary())), self._merged)
+
+    def _merged(self, pre_tokens: pa.Array) -> pa.Array:
+        merged = self.processor.encode(_as_letters(pre_tokens), num_threads=1) if len(pre_tokens) else []
+        ids = pa.array(merged, pa.list_(pa.int32()))
+        return arrays.packed(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(self.tokens) - 1
@@ -137,7 +169,7 @@ class ByteBpe:
             codec = _Codec(self.model, self.pattern)
             return lambda texts: [codec.encode(texts)]
 
-        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>", _PIECE_BYTES)
+        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>")
 
     def decode(self, docs: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add the ``decoded`` bytes: null for a null list, and for one with an id that is null or not a token's."""
@@ -155,5 +187,4 @@ class ByteBpe:
             codec = _Codec(self.model, self.pattern)
             return lambda texts: [ids := codec.encode(texts), codec.decode(ids)]
 
-        results = "token_ids array<int>, decoded binary"
-        return with_results(docs, text_of(text_column), make_step, results, _PIECE_BYTES)
+        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>, decoded binary")
