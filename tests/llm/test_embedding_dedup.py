@@ -60,5 +60,15 @@ def test_the_bound_keeps_every_true_pair_and_few_others(width):
     assert is_possible[cosines >= 0.95].all() and 0.91 < cosines[is_possible].min() < 0.95
 
 
+def test_large_tiles_give_each_pair_once():
+    vectors = np.random.default_rng(2).normal(size=(4_500, 6))
+    units, tile = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), quantise(vectors)
+    within, across = (
+        [pair for lot in possible_pairs(tile, other, 0.95) for pair in zip(*lot)] for other in (tile, quantise(vectors))
+    )
+    assert sorted(within) == sorted((a, b) for a, b in across if a < b)
+    assert set(across) >= set(zip(*np.nonzero(units @ units.T >= 0.95)))
+
+
 def test_an_empty_table(spark):
     assert group_similar_vectors(table(spark, [], VECTORS)).collect() == []

@@ -13,7 +13,7 @@ Nothing is missed, and the price is arithmetic that grows with the square of the
 """
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.frames import spread
+from wakeline.frames import parallelism, spread
 from wakeline.kernels.graph import least_connected
 from wakeline.llm.components import find_roots, least_in_component
 from wakeline.llm.tables import column, stored, stored_with_numbers
 from wakeline.operators.joins import lookup
 
 _TILE_COMPONENTS = 2 << 20
-_WORKING_CELLS = 1 << 19
+_TILE_PAIRS_PER_TASK = 2
+# The part of a tile pair's products that is held at a time. It fits a processor's cache.
+_BLOCK_ROWS, _BLOCK_COLUMNS = 256, 2048
+_WORKING_CELLS = _BLOCK_ROWS * _BLOCK_COLUMNS
 # Covers the rounding of the scales in single precision, which is below 3e-7.
 _ROUNDING = 1e-6
 _TILE_PAIR = ["width", "low", "high"]
@@ -52,19 +55,23 @@ def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Itera
     """In bounded lots, the row numbers of all pairs whose cosine may reach the threshold; once if both are one tile."""
     # Sums of products of int8 codes are whole numbers that these floats hold exactly, and BLAS multiplies floats.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
-    right_codes, right_scales = right.codes.astype(exact).T, right.scales.astype(exact)
-    floor, step = 1 + threshold - _ROUNDING, max(1, _WORKING_CELLS // len(right.codes))
-    for start in range(0, len(left.codes), step):
-        strip = np.arange(start, min(start + step, len(left.codes)))
-        products = left.codes[strip].astype(exact) @ right_codes
-        products *= right_scales
-        if left is right:
-            products[strip[:, None] >= np.arange(len(right.codes))] = -np.inf
-        scales, slack = left.scales[strip], 1 + left.errors[strip]
-        rows = np.flatnonzero(products.max(axis=1) * scales + slack * (1 + right.errors.max()) >= floor)
-        bounds = products[rows] * scales[rows, None] + np.outer(slack[rows], 1 + right.errors)
-        found, partners = np.nonzero(bounds >= floor)
-        yield strip[rows[found]], partners
+    floor = 1 + threshold - _ROUNDING
+    for first in range(0, len(right.codes), _BLOCK_COLUMNS):
+        codes, scales, errors = (part[first : first + _BLOCK_COLUMNS] for part in right)
+        codes, scales = codes.astype(exact).T, scales.astype(exact)
+        n_rows = first + len(scales) if left is right else len(left.codes)
+        for start in range(0, n_rows, _BLOCK_ROWS):
+            strip = np.arange(start, min(start + _BLOCK_ROWS, n_rows))
+            products = left.codes[strip].astype(exact) @ codes
+            products *= scales
+            if left is right and strip[-1] >= first:
+                products[strip[:, None] >= first + np.arange(len(scales))] = -np.inf
+            own_scales, slack = left.scales[strip], 1 + left.errors[strip]
+            rows = np.flatnonzero(products.max(axis=1) * own_scales + slack * (1 + errors.max()) >= floor)
+            bounds = products[rows] * own_scales[rows, None] + np.outer(slack[rows], 1 + errors)
+            found, partners = np.nonzero(bounds >= floor)
+            if len(found):
+                yield strip[rows[found]], first + partners
 
 
 def group_similar_vectors(
@@ -72,7 +79,7 @@ def group_similar_vectors(
     threshold: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    tile_rows: int = 4096,
+    tile_rows: int = 32_768,
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -80,6 +87,9 @@ def group_similar_vectors(
     the row included. ``component_id`` is the least id that chains of links reach, and ``kept`` says whether that is
     the row's own. It is null only if the whole group lacks ids. A vector that is null, empty or zero, or holds a null
     or non-finite component, has no links. Vectors of different lengths are never linked.
+
+    Codes are shuffled once for every tile, so tiles are as large as ``tile_rows``, a task's memory and keeping all
+    cores busy allow. Their size never changes the result.
     """
     if not -1 <= threshold <= 1 or tile_rows < 1:
         raise ValueError("The threshold must be -1 to 1, and a tile needs a row")
@@ -91,7 +101,8 @@ def group_similar_vectors(
     nodes = stored_with_numbers(nodes.withColumn("width", F.size("vector").cast("long")), "node")
 
     n_nodes, n_components = nodes.agg(F.count("*"), F.zeroifnull(F.sum("width"))).first()
-    n_tiles = max(1, ceil(n_nodes / tile_rows), ceil(n_components / _TILE_COMPONENTS))
+    for_all_cores = min(n_nodes / _BLOCK_COLUMNS, sqrt(2 * _TILE_PAIRS_PER_TASK * parallelism(vectors.sparkSession)))
+    n_tiles = ceil(max(1, for_all_cores, n_nodes / tile_rows, n_components / _TILE_COMPONENTS))
     tiled = nodes.select("node", "copies", "vector", "width", F.pmod(F.col("digest")[0], n_tiles).alias("tile"))
     links = stored(_links(_suspects(tiled, n_tiles, threshold).join(tiled, ["node", "width"]), threshold))
 
