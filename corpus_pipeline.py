@@ -12,7 +12,7 @@ from wakeline.llm.decontamination import drop_contaminated
 from wakeline.llm.language_id import train_language_identifier
 from wakeline.llm.line_dedup import delete_repeated_runs
 from wakeline.llm.near_duplicates import drop_near_duplicates
-from wakeline.llm.queries import read_table, standard_tokenizer
+from wakeline.llm.queries import read_documents, read_table, standard_tokenizer
 from wakeline.llm.tables import stored, text_of, unwrapped, wrapped
 
 
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
