@@ -73,6 +73,7 @@ def with_results(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = make_step()
         for batch in batches:
+            _release_freed_memory()
             for piece in pieces(batch, piece_bytes):
                 arrays = [pa.array(values, field.type) for values, field in zip(step(piece), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -80,6 +81,12 @@ def with_results(
     return with_fields(rows, compute(value), [field.name for field in fields])
 
 
+def _release_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators hold on to what the largest step so far has used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared folder, and free the shuffle files that it makes needless."""
     with temporary_settings(rows.sparkSession, _STORING_SETTINGS):
