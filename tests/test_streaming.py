@@ -143,6 +143,16 @@ def test_box_loader(spark, tmp_path, feed_files):
     assert tuples_of(loaded, "source_file", "mmsi") == [("201901/e.csv", 4), ("202301/a b.csv", 1), ("202301/d.csv", 1)]
 
 
+def test_arriving_files_are_loaded_whatever_their_names(spark, tmp_path):
+    names = ["202301/.c.csv", "202301/_a.csv", "202301/_late/b.csv", "202301/ais_00:00 [1].csv"]
+    content = "MMSI,BaseDateTime,LAT,LON\n1,2023-01-31T22:00:00,1,1\n"
+    inbox = write_tree(tmp_path / "inbox", dict.fromkeys(names, content) | {"202301/empty.csv": ""})
+    job = BoxLoader(spark, tmp_path / "live", Box(0, 0, 1, 1))
+    for _ in range(2):
+        job.start(inbox, Pace(files_per_batch=3)).awaitTermination()
+    assert tuples_of(job.read(), "source_file", "mmsi") == [(name, 1) for name in names]
+
+
 def test_distinct_lines(spark, tmp_path, feed_files):
     lines = tuples_of(feed_files(DistinctLines(spark, tmp_path)), "yyyymm", "line_text")
     assert [f"{month}/{line[0]}" for month, line in lines] == ["201901/2", "201901/4", "202301/1", "202301/2"]

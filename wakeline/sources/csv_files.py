@@ -6,7 +6,6 @@ names start with ``_`` or ``.``. So tasks read byte ranges of the files, *splits
 line counts are tables.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil
@@ -169,11 +168,6 @@ def month_folder(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, _MONTH_FOLDER, 1), F.lit(""))
 
 
-def relative_name(path: str, root: str) -> str:
-    """The name of a file within a folder, however the two spell the slashes after their scheme."""
-    return re.sub("/+", "/", path).removeprefix(re.sub("/+", "/", f"{root}/"))
-
-
 def _description(renamed: Mapping[str, str] | None = None) -> dict[str, Column]:
     return {"layout": header_layout(F.col("header"), renamed), "yyyymm": month_folder(F.col("source_file"))}
 

@@ -1,13 +1,12 @@
 """Streams of arriving CSV files and archives."""
 
 from abc import ABC, abstractmethod
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline import storage
+from wakeline.frames import local_table
 from wakeline.functions.names import CSV_SUFFIX, archive_month, has_suffix
 from wakeline.functions.text import strip
 from wakeline.operators import records
@@ -16,17 +15,15 @@ from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.tracks import is_report
 from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
 from wakeline.session import Location, materialize, qualified
-from wakeline.sinks.tables import Table, clustered, partition_values
+from wakeline.sinks.tables import Table, partition_values
 from wakeline.sources import archives
-from wakeline.sources.csv_files import ORIGIN, CsvScan, relative_name, scan_files
+from wakeline.sources.csv_files import ORIGIN, FileScan, find_files, month_folder, scan_files
 from wakeline.sources.store import list_store
-from wakeline.streaming.runner import Pace, file_reader, start
-
-NOTICE_SCHEMA = "archive_id bigint, file_name string, path string"
+from wakeline.streaming.runner import ListedFiles, Pace
 
 
 class _MonthFolderWatch(ABC):
-    """Takes up the CSV files that appear, whole, in the month folders of a tree."""
+    """Takes up the CSV files that appear, whole, in the month folders of a tree, whatever their names."""
 
     def __init__(self, spark: SparkSession, home: Location, schema: str):
         self.spark, self.home = spark, qualified(spark, home)
@@ -34,21 +31,21 @@ class _MonthFolderWatch(ABC):
         self.table = Table(spark, f"{self.home}/rows", filed, "yyyymm", "batch_id")
 
     def start(self, tree: Location, pace: Pace = Pace()) -> StreamingQuery:
-        root = qualified(self.spark, tree)
-        # The stream carries only paths; the batch reader then splits the files and reads each by its own header.
-        arrivals = file_reader(self.spark, pace).format("binaryFile").option("pathGlobFilter", f"*{CSV_SUFFIX}")
-        arrivals = arrivals.schema("path string, modificationTime timestamp, length bigint, content binary")
-        return start(arrivals.load(root).select("_metadata.file_path", F.lit(root)), self.write_batch, self.home, pace)
-
-    def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        paths = {(name := relative_name(unquote(uri), root)): f"{root}/{name}" for uri, root in arrivals.collect()}
+        """Take up what is new in the tree: once, or at every interval until the query is stopped."""
+
+        def listing() -> DataFrame:
+            files = local_table(self.spark, find_files(self.spark, tree).items(), "source_file string, path string")
+            return files.where(month_folder(F.col("source_file")).isNotNull())
+
+        return ListedFiles(self.spark, listing, "source_file").start(self.write_batch, self.home, pace)
+
+    def write_batch(self, notices: DataFrame, batch_id: int) -> None:
         # A file is offered only once, so one that cannot be read must fail its batch rather than be passed over.
-        scan = scan_files(self.spark, paths, strict=True)
-        scan = CsvScan(*(rows.where(F.isnotnull("yyyymm")) for rows in (scan.files, scan.lines)))
+        scan = scan_files(self.spark, dict(notices.collect()), strict=True)
         self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
 
     @abstractmethod
-    def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
+    def _new_rows(self, scan: FileScan, batch_id: int) -> DataFrame:
         """The rows to append for the files of one batch."""
 
 
@@ -62,7 +59,7 @@ class BoxLoader(_MonthFolderWatch):
     def read(self) -> DataFrame:
         return self.table.read().select(*ORIGIN, "yyyymm", *POSITION_COLUMNS)
 
-    def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
+    def _new_rows(self, scan: FileScan, batch_id: int) -> DataFrame:
         return records.positions(scan.lines, [*ORIGIN, "yyyymm"]).where(self.box.holds())
 
 
@@ -78,7 +75,7 @@ class DistinctLines(_MonthFolderWatch):
     def read(self) -> DataFrame:
         return self.table.read().select("yyyymm", "line_text")
 
-    def _new_rows(self, scan: CsvScan, batch_id: int) -> DataFrame:
+    def _new_rows(self, scan: FileScan, batch_id: int) -> DataFrame:
         lines = scan.lines.select("yyyymm", strip("line_text").alias("line_text")).where(F.col("line_text") != "")
         lines = materialize(lines.distinct().withColumn("digest", F.xxhash64("yyyymm", "line_text")))
         seen = self.table.read(partition_values(scan.files, "yyyymm")).where(F.col("batch_id") < batch_id)
@@ -91,9 +88,8 @@ class DistinctLines(_MonthFolderWatch):
 class ArchiveLoader:
     """Appends the positions of each archive that lands in a store to a table, and its outcome to a ledger.
 
-    Spark's file source passes over empty files, which the ledger must show as failed. So the store is listed, and its
-    new files are announced to the stream by notices. A ``catalog`` can give each ``archive`` path its ``archive_id``.
-    Otherwise the id is a hash of its feed, month and name, which stays the same when the store is organized.
+    An empty file is a failed archive. A ``catalog`` can give each ``archive`` path its ``archive_id``. Otherwise the
+    id is a hash of its feed, month and name, which stays the same when the store is organized.
     """
 
     _ORIGIN = ("archive_id", "member_no", "line_no")
@@ -109,28 +105,16 @@ class ArchiveLoader:
 
     def start(self, store: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Take up what is new in the store: once, or at every interval until the query is stopped."""
-        if pace.interval:
-            clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-            once = Pace(pace.files_per_batch)
-            return start(clock, lambda *_: self.start(store, once).awaitTermination(), f"{self.home}/clock", pace)
-        notices, one_file = self._announce(store, pace.files_per_batch), Pace(files_per_batch=1)
-        arrivals = file_reader(self.spark, one_file).schema(NOTICE_SCHEMA).parquet(notices)
-        return start(arrivals, self.write_batch, self.home, one_file)
-
-    def _announce(self, store: Location, per_batch: int) -> str:
-        """Add a notice for each file of the store that has none, one batch to a file, and return their folder."""
-        notices, files = f"{self.home}/notices", list_store(self.spark, store)
+        arrivals = ListedFiles(self.spark, lambda: self._listing(store), "archive_id")
+        return arrivals.start(self.write_batch, self.home, pace)
+
+    def _listing(self, store: Location) -> DataFrame:
+        files = list_store(self.spark, store)
         month = F.coalesce(F.nullif("folder", F.lit("")), archive_month(F.col("file_name")), F.lit(""))
         archive_id = F.xxhash64("tree", month, "file_name")
         if self.catalog is not None:
             files, archive_id = files.join(self.catalog, "archive", "left"), F.coalesce("archive_id", archive_id)
-        storage.make_folder(notices)
-        announced = self.spark.read.schema(NOTICE_SCHEMA).parquet(notices)
-        new = files.withColumn("archive_id", archive_id).join(announced, "archive_id", "left_anti")
-        if not new.isEmpty():
-            writer = clustered(new.select(announced.columns)).write.option("maxRecordsPerFile", per_batch)
-            writer.parquet(notices, mode="append")
-        return notices
+        return files.select(archive_id.cast("bigint").alias("archive_id"), "file_name", "path")
 
     def read(self) -> DataFrame:
         """The ledger: 'loaded', 'failed' or 'ignored' (no archive by its name), with counts of members and lines."""

@@ -7,11 +7,14 @@ or doubled. No job sets a watermark: a report counts however late it is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wakeline import storage
 from wakeline.session import Location, qualified, temporary_work
+from wakeline.sinks.tables import clustered
 from wakeline.sources.tables import SCHEMAS
 
 
@@ -46,3 +49,30 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{home}/progress")
     return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
+
+
+@dataclass(frozen=True)
+class ListedFiles:
+    """A stream of the rows of ``listing()``, which describe files, with each value of their ``key`` once.
+
+    Spark's file source passes over empty files and over names that start with ``_`` or ``.``. So the new rows of a
+    listing are written down as *notices*, one batch to a Parquet file, and the stream reads those.
+    """
+
+    spark: SparkSession
+    listing: Callable[[], DataFrame]
+    key: str
+
+    def start(self, write_batch: Callable[[DataFrame, int], None], home: str, pace: Pace) -> StreamingQuery:
+        """Take up what is new: once, or at every interval until the query is stopped."""
+        if pace.interval:
+            clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            drain = partial(self.start, write_batch, home, Pace(pace.files_per_batch))
+            return start(clock, lambda *_: drain().awaitTermination(), f"{home}/clock", pace)
+        files, notices, one_file = self.listing(), f"{home}/notices", Pace(files_per_batch=1)
+        storage.make_folder(notices)
+        new = files.join(self.spark.read.schema(files.schema).parquet(notices), self.key, "left_anti")
+        if not new.isEmpty():
+            clustered(new).write.option("maxRecordsPerFile", pace.files_per_batch).parquet(notices, mode="append")
+        arrivals = file_reader(self.spark, one_file).schema(files.schema).parquet(notices)
+        return start(arrivals, write_batch, home, one_file)
