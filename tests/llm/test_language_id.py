@@ -31,6 +31,18 @@ def test_the_whole_text_counts(spark, identifier):
     assert judged(spark, identifier, f"{prose(8000, 3_000, 'aa')} {prose(8001, 30_000, 'bb')}")[0][0] == "bb"
 
 
+def test_a_word_that_is_said_over_and_over_counts_once(spark, identifier):
+    text = prose(8002, 20, "bb")
+    plain, stammered = judged(spark, identifier, text, "".join(f"{word} " * 300 for word in text.split()))
+    assert stammered == plain and plain[::2] == ("bb", False)
+
+
+def test_margins_are_wide_for_one_language_and_narrow_for_an_even_mix(spark, identifier):
+    first, second = (prose(8003, 900, language)[:4_000] for language in ("aa", "bb"))
+    *pure, mixed = (score for _, score, _ in judged(spark, identifier, first, second, f"{first} {second}"))
+    assert min(pure) > 0.2 and mixed < 0.1
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     assert judged(spark, identifier, None, "", " 12 ²½ !? 😀") == [("und", 0.0, True)] * 3
 

@@ -7,6 +7,7 @@ whose dictionary compresses it best. Identification is one scan without a shuffl
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -21,24 +22,29 @@ MAX_LANGUAGES = 256
 
 # A long text soon predicts itself better than any dictionary does, so each short stretch is compressed on its own.
 _FRAME_BYTES = 1024
-_LEVEL, _MIN_MATCH = 3, 4
+_MIN_MATCH_BYTES = 6
 _EXCERPT_CHARACTERS = 512
 _OVERSAMPLING = 2
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 def _folded(text: str) -> bytes:
-    """The words of a text in lower case, without ASCII digits and punctuation, which say little about language."""
-    return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
+    """A text in lower case, without what says little about language: ASCII digits, punctuation, runs of one word."""
+    return b" ".join([word for word, _ in groupby(text.lower().encode().translate(_LETTERS_ONLY).split())])
 
 
 def _size_with(content: bytes) -> Callable[[list[bytes]], int]:
     """A function that measures frames as compressed with this dictionary content."""
+    # With a target length, the fast strategy stores unmatched bytes as they are. Huffman-coded, they would cost about
+    # as little as a match does, and the wrong dictionary would do nearly as well as the right one.
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
+        1,
         source_size=_FRAME_BYTES,
         dict_size=len(content),
-        min_match=_MIN_MATCH,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=_MIN_MATCH_BYTES,
+        hash_log=max(zstandard.HASHLOG_MIN, (len(content) - 1).bit_length()),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
