@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, union_all
 from wakeline.kernels.bottom_up import eliminate, removal_stamps, spare_copies
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.operators.sequences import Sequences
 from wakeline.session import checkpoint, materialize
@@ -94,9 +95,9 @@ def _join_seams(stamped: DataFrame, min_points: int, block_size: int, overlap: i
         is_finished | (stamp < F.col("horizon")), F.greatest("area", "reached")
     )
     return (
-        stamped.join(F.broadcast(seams), ["track", "block"], "left")
+        stamped.join(broadcast_if_small(seams), ["track", "block"], "left")
         .where(F.col("pivot").isNull() | from_own_side)
-        .join(F.broadcast(horizons), "track", "left")
+        .join(broadcast_if_small(horizons), "track", "left")
         .withColumns({"level": level, "reached": F.greatest("reached", "horizon.area")})
         .select("track", "point_no", "x", "y", "level", "reached")
     )

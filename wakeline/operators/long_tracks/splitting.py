@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, arrow_table, spread, union_all
 from wakeline.kernels.top_down import Distance, FarthestSearch, guess_spans, likely_splits, split_spans
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.session import materialize
 
@@ -48,10 +49,9 @@ def split_levels(points: DataFrame, distance: Distance, floor: float, block_size
 
     settled = [spans.where(~is_long)]
     while not (spans := spans.where(is_long)).isEmpty():
-        # Long spans do not overlap, so a block has at most two, which bounds the broadcast.
         overlaps = _per_block(spans, block_size)
         blocks = points.withColumn("block", block_of("point_no", block_size))
-        blocks = blocks.join(F.broadcast(overlaps.select("track", "block")), ["track", "block"], "left_semi")
+        blocks = blocks.join(broadcast_if_small(overlaps.select("track", "block")), ["track", "block"], "left_semi")
         guesses = _guess(_nominate(blocks, overlaps, block_size), distance, floor, block_size)
         spans = materialize(_follow(spans, _check(blocks, _per_block(guesses, block_size), distance), floor))
         settled.append(spans.where(~is_long))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, union_all
 from wakeline.kernels.coupling import border, fill_tile
+from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
 from wakeline.session import materialize
 
@@ -43,8 +44,7 @@ def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame, measu
         extent = borders.agg(*[F.array(F.min(axis), F.max(axis)).alias(axis) for axis in lines]).first()
         if extent["row"][0] is None:
             return union_all(results)
-        # A wave has at most one tile per block, which bounds the broadcast.
-        tiles = F.broadcast(borders.select(_TILE).distinct().toDF(*_TILE))
+        tiles = broadcast_if_small(borders.select(_TILE).distinct().toDF(*_TILE))
         points = union_all(
             _blocks(line, axis, *extent[axis], block_size).join(tiles, ["track", axis]) for axis, line in lines.items()
         )
