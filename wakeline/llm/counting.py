@@ -5,12 +5,16 @@ packed into blocks of bounded size. A block sums its own occurrences and sends e
 request. The shard adds up the requests and answers each with bare counts, in the order asked. A key thus costs one
 entry per block however frequent it is, and no table of counts is ever broadcast.
 
+With millions of shards, a request would hold a single key, and the shard of a frequent key would hear from every
+block. So blocks then ask *relays*. A relay merges the requests of some blocks for a wide range of keys, asks on as if
+it were a block, and hands the counts back. The messages of a task thus stay bounded, however large the corpus is.
+
 A table of blocks has a unique ``block`` and two flags. ``is_counted`` says whether its keys add to the counts.
 ``is_held_back`` marks counted blocks that also want to know what the counts are without any such block.
 """
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,14 @@ from wakeline.settings import Setting
 # The input bytes in one block, and the key occurrences that one shard answers for.
 BLOCK_BYTES = Setting("spark.wakeline.llm.blockBytes", 6 << 20)
 SHARD_KEYS = Setting("spark.wakeline.llm.shardKeys", 1 << 20)
+# About the most requests that one block or relay sends.
+FAN_OUT = Setting("spark.wakeline.llm.fanOut", 1 << 15)
 
-_SENDER = ("block", "is_counted", "is_held_back")
+_ROLE = ("is_counted", "is_held_back")
 # Most counts are small, so each takes one byte. The byte ``_LARGE`` stands for the next of the 64-bit large counts.
 _COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
 _REQUESTS = f"block long, is_counted boolean, is_held_back boolean, shard long, keys binary, counts {_COUNTS}"
-_ANSWERS = f"block long, is_held_back boolean, shard long, counts {_COUNTS}, retained_counts {_COUNTS}, shard_keys long"
+_ANSWERS = f"block long, is_held_back boolean, shard long, counts {_COUNTS}, retained_counts {_COUNTS}, n_distinct long"
 
 
 def _packed_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -51,33 +57,21 @@ def count_keys(blocks: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray
     """The shards' answers to all blocks. ``keys_of`` takes one row of ``blocks`` and lists its key occurrences."""
     spark = blocks.sparkSession
     n_shards = max(2, parallelism(spark), ceil(n_occurrences / SHARD_KEYS.of(spark)))
-    shard_width, requests, answers = 2**64 // n_shards + 1, arrow_schema(_REQUESTS), arrow_schema(_ANSWERS)
+    n_levels = ceil(log(n_shards, max(2, FAN_OUT.of(spark))))
+    n_ranges = [*(ceil(n_shards ** (level / n_levels)) for level in range(1, n_levels)), n_shards]
+    schema = arrow_schema(_REQUESTS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            shards, sizes = np.unique(keys // shard_width, return_counts=True)
-            sender = [pa.repeat(block[name][0], len(shards)) for name in _SENDER]
-            message = [shards.astype(np.int64), packed(keys, sizes), _packed_counts(counts, sizes)]
-            yield pa.record_batch(sender + message, requests)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, sizes = unpacked(asked["keys"], np.uint64)
-        is_held_back = asked["is_held_back"].to_numpy()
-        held_back = np.repeat(is_held_back, sizes)
-        counts = _unpacked_counts(asked["counts"]) * np.repeat(asked["is_counted"].to_numpy(), sizes)
-        slots = np.unique(keys, return_inverse=True)[1]
-        totals, retained = (np.bincount(slots, part).astype(np.int64) for part in (counts, counts * ~held_back))
-        replies = _packed_counts(totals[slots], sizes), _packed_counts(retained[slots[held_back]], sizes * is_held_back)
-        shard_keys = np.full(len(asked), np.count_nonzero(totals))
-        return pa.table([asked["block"], is_held_back, asked["shard"], *replies, shard_keys], answers)
+            yield pa.record_batch(_requests(block.select(["block", *_ROLE]), keys, counts, n_ranges[0]), schema)
 
-    return stored(blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(answer, _ANSWERS))
+    return _answered(blocks.mapInArrow(ask, _REQUESTS), n_ranges)
 
 
 def count_distinct_keys(answers: DataFrame) -> int:
     """How many different keys the counted blocks hold."""
-    return answers.select("shard", "shard_keys").distinct().agg(F.zeroifnull(F.sum("shard_keys"))).first()[0]
+    return answers.agg(F.zeroifnull(F.sum("n_distinct"))).first()[0]
 
 
 def map_answered(
@@ -91,3 +85,60 @@ def counts_of(keys: np.ndarray, answers: pa.Table, kind: str = "counts") -> np.n
     """For each key occurrence of a block, the key's ``counts`` or ``retained_counts`` in the block's answers."""
     counts = _unpacked_counts(answers.select(["shard", kind]).sort_by("shard")[kind])
     return counts[np.unique(keys, return_inverse=True)[1]]
+
+
+def _requests(sender: pa.RecordBatch | pa.Table, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> list:
+    """The columns of one request for each range that these ascending keys fall into, from the sender's first row."""
+    shards, sizes = np.unique(keys // (2**64 // n_ranges + 1), return_counts=True)
+    origin = [pa.repeat(values[0], len(shards)) for values in sender.columns]
+    return [*origin, shards.astype(np.int64), packed(keys, sizes), _packed_counts(counts, sizes)]
+
+
+def _replies(asked: pa.Table, sizes: np.ndarray, counts: np.ndarray, retained: np.ndarray, n_distinct: int) -> list:
+    """The columns of the answers to requests. Only the first carries ``n_distinct``, so that it can be summed."""
+    is_held_back = asked["is_held_back"].to_numpy()
+    packs = _packed_counts(counts, sizes), _packed_counts(retained, sizes * is_held_back)
+    return [asked["block"], is_held_back, asked["shard"], *packs, n_distinct * (np.arange(len(asked)) == 0)]
+
+
+def _answered(requests: DataFrame, n_ranges: list[int]) -> DataFrame:
+    """The answers to requests. ``n_ranges`` tells how finely each level cuts the keys, from theirs to the shards'."""
+    return stored(_from_shards(requests) if len(n_ranges) == 1 else _through_relays(requests, n_ranges))
+
+
+def _from_shards(requests: DataFrame) -> DataFrame:
+    schema = arrow_schema(_ANSWERS)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, sizes = unpacked(asked["keys"], np.uint64)
+        counted, held_back = (np.repeat(asked[flag].to_numpy(), sizes) for flag in _ROLE)
+        counts, slots = _unpacked_counts(asked["counts"]) * counted, np.unique(keys, return_inverse=True)[1]
+        totals, retained = (np.bincount(slots, part).astype(np.int64) for part in (counts, counts * ~held_back))
+        replies = _replies(asked, sizes, totals[slots], retained[slots[held_back]], np.count_nonzero(totals))
+        return pa.table(replies, schema)
+
+    return requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
+
+
+def _through_relays(requests: DataFrame, n_ranges: list[int]) -> DataFrame:
+    request_schema, answer_schema = arrow_schema(_REQUESTS), arrow_schema(_ANSWERS)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        keys, slots = np.unique(unpacked(asked["keys"], np.uint64)[0], return_inverse=True)
+        counts = np.bincount(slots, _unpacked_counts(asked["counts"])).astype(np.int64)
+        return pa.table(_requests(asked.select(["relay", *_ROLE]), keys, counts, n_ranges[1]), request_schema)
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, sizes = unpacked(asked["keys"], np.uint64)
+        held_back = keys if asked["is_held_back"][0].as_py() else keys[:0]
+        counts = counts_of(keys, answers), counts_of(held_back, answers, "retained_counts")
+        return pa.table(_replies(asked, sizes, *counts, answers["n_distinct"].to_numpy().sum()), answer_schema)
+
+    # A relay gets about as many keys as a shard. It serves one range and senders of one role, which it takes on.
+    n_relays = ceil(n_ranges[-1] / n_ranges[0])
+    relay = F.col("shard") * n_relays + F.pmod(F.xxhash64("block", "shard"), n_relays)
+    for flag in _ROLE:
+        relay = 2 * relay + F.col(flag).cast("long")
+    requests = stored(requests.withColumn("relay", relay))
+    answers = _answered(requests.groupBy("relay").applyInArrow(ask_on, _REQUESTS), n_ranges[1:])
+    return requests.drop("counts").groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
