@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def _group_offsets(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+def group_offsets(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Where each run of equal keys starts in a table that is not empty, followed by where the last one ends."""
     changes = np.zeros(table.num_rows - 1, dtype=bool)
     for key in keys:
         before, after = table[key][:-1], table[key][1:]
@@ -21,7 +22,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         table = pa.Table.from_batches([*unfinished, batch])
-        finished = _group_offsets(table, keys)[:-1]
+        finished = group_offsets(table, keys)[:-1]
         if finished[-1] > 0:
             yield table.slice(0, finished[-1]), finished
         unfinished = table.slice(finished[-1]).to_batches()
