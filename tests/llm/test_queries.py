@@ -46,6 +46,7 @@ def digest(text: str) -> str:
         (queries.page_verdicts, queries.PAGE_VERDICTS_SQL),
         (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_DOCUMENTS_SQL),
         (queries.near_duplicate_embeddings, queries.NEAR_DUPLICATE_EMBEDDINGS_SQL),
+        (queries.document_collocations, queries.DOCUMENT_COLLOCATIONS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import local_table
 from wakeline.llm.byte_bpe import ByteBpe
+from wakeline.llm.collocations import best_collocations, mine_collocations
 from wakeline.llm.decontamination import find_contamination
 from wakeline.llm.embedding_dedup import group_similar_vectors
 from wakeline.llm.language_id import train_language_identifier
@@ -145,6 +146,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words, among those that occur 100 times."""
+    return best_collocations(mine_collocations(read_documents(spark, data_dir)), per_language=2000)
+
+
 def _lower_sql(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -231,3 +237,42 @@ NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
     SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, id = component_id AS kept
     FROM components
 """
+
+DOCUMENT_COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+            unnest(regexp_split_to_array({_lower_sql("text")}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+        FROM documents
+    ),
+    counts AS MATERIALIZED (
+        SELECT lang, phrase, count(*) AS f
+        FROM (
+            SELECT lang, unnest(flatten(list_transform(range(1, 6), lambda width: list_transform(
+                range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' '))))) AS phrase
+            FROM pieces
+        )
+        GROUP BY ALL HAVING f >= 100
+    ),
+    sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    cuts AS MATERIALIZED (
+        SELECT *, unnest(range(1, len(words))) AS k
+        FROM (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts)
+    ),
+    inside AS (
+        SELECT lang, a, unnest(list_transform(
+            range(1, len(words) - k + 2), lambda i: array_to_string(words[i : i + k - 1], ' '))) AS phrase
+        FROM cuts
+    ),
+    scored AS (
+        SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r, n,
+            (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+        FROM cuts c JOIN sizes s ON s.lang = c.lang
+        JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(words[:k], ' ')
+        JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+        WHERE NOT EXISTS (FROM inside i WHERE i.lang = c.lang AND i.phrase = c.phrase AND i.a >= c.a)
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM scored QUALIFY rank <= 2000
+"""

@@ -21,15 +21,18 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """The hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     # White space at either end of a text leaves an empty part there.
     is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
     encoded = parts.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     lengths = count_by_segment(is_word, parts.value_lengths().to_numpy())
-    return Words(vocabulary, encoded.indices.to_numpy()[is_word], lengths)
+    return Words(hashes_of(encoded.dictionary), encoded.indices.to_numpy()[is_word], lengths)
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
