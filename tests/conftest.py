@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 from wakeline.session import build_session
-from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS
+from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS, TASK_POINTS
 
 # On a few rows, compiling a plan takes longer than interpreting it. Runs on the standard tables do compile theirs.
 COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
@@ -62,12 +62,14 @@ def compiled(configure) -> None:
 def tiny_slices(configure) -> None:
     """Treat a few dozen rows as a group that is too long for one task."""
     configure(SLICE_ROWS.name, 32)
+    configure(TASK_POINTS.name, 32)
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Use the plans for long tracks and for tables too large to broadcast."""
     configure(SLICE_ROWS.name, 100)
+    configure(TASK_POINTS.name, 100)
     configure(BROADCAST_BYTES.name, 0)
 
 

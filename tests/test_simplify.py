@@ -21,10 +21,11 @@ from tests.support import (
     wander,
 )
 from wakeline.operators import couplings, measures, tuning
+from wakeline.operators.long_tracks.wavefront import coupling_costs
 from wakeline.operators.similarity import nearest_tracks
 from wakeline.operators.simplify import ALGORITHMS, Simplifier, reduce_to_budget
 from wakeline.operators.tracks import FIX_COLUMNS, assemble, fixes, number_reports, reports, tracks_of
-from wakeline.settings import SLICE_ROWS, TASK_CELLS
+from wakeline.settings import SLICE_ROWS, TASK_CELLS, TASK_POINTS
 
 PEAK = [(0, 0), (1, 1), (2, 0)]
 PLATEAU = [(0, 0), (1, 1), (2, 1), (3, 0)]
@@ -128,9 +129,18 @@ def test_long_tracks_are_reduced_to_a_budget(spark, tiny_slices, fleet):
     assert_same_rows(reduce_to_budget(tracks_from(spark, fleet), 7), expected)
 
 
-def test_long_tracks_are_measured_exactly(spark, tiny_slices, fleet):
+@pytest.mark.parametrize(("task_points", "sequences_of_waves"), [(32, [{"dtw", "frechet"}]), (1000, [])])
+def test_long_tracks_are_measured_exactly(spark, tiny_slices, fleet, monkeypatch, task_points, sequences_of_waves):
+    def recorded(first, second, limits):
+        asked.append(set(column_of(limits, "measure")))
+        return coupling_costs(first, second, limits)
+
+    asked = []
+    monkeypatch.setattr(couplings, "coupling_costs", recorded)
+    spark.conf.set(TASK_POINTS.name, task_points)
     expected = [naive.quality(track, naive.by_neighbours(track, 2e-3)) for track in naive.tracks(fleet, "mmsi")]
     assert_same_rows(measures.evaluate_tracks(Simplifier("tdtr", 2e-3).flag(tracks_from(spark, fleet))), expected)
+    assert asked == sequences_of_waves
 
 
 def test_a_track_with_too_many_cells_is_shared_out_and_stays_exact(spark, configure):

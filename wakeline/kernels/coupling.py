@@ -2,8 +2,9 @@
 
 Dynamic time warping sums the distances of the coupled points; the discrete Frechet distance (Eiter and Mannila,
 1994) takes their maximum. Both fill a table with one column per point of the first line and one row per point of
-the second. Only the *band* of cells that cost no more than a known limit is computed, row by row. Once the band
-is a large part of the table, the rest is filled whole along anti-diagonals, which is several times quicker per cell.
+the second. Only the *band* of cells that cost no more than a known limit is computed, row by row. Where the
+cost that *remains* after a column is known to be at least some amount, that much is taken off the column's limit. A
+band that grows wide is followed along anti-diagonals instead, which is several times quicker per cell.
 """
 
 import math
@@ -11,13 +12,18 @@ from itertools import chain, repeat
 
 import numpy as np
 
+from wakeline.kernels.nearest import distances
+
 DTW, FRECHET = "dtw", "frechet"
 
 _LOOKAHEAD = 32
 # Up to this width, a row is quicker cell by cell than with array operations.
 _NARROW_BAND = 24
-# From this width, and this share of its row, a band is not worth following any more.
-_WIDE_BAND, _WIDE_SHARE = 1024, 0.2
+# A band is followed along anti-diagonals once they would cross this many of its cells.
+_WIDE_BAND = 512
+_DIAGONALS_PER_TRIM = 32
+# A cell of a row takes as long as this many of an anti-diagonal.
+_ROW_CELL_WEIGHT = 5
 # An estimate's corridor starts with this radius, and is doubled while that lowers the cost by more than this share.
 _FIRST_RADIUS, _WORTHWHILE_GAIN = 8, 1e-3
 # A limit comes from sums taken in another order, so it is widened by this share.
@@ -28,35 +34,32 @@ class TooManyCells(Exception):
     """A table needs more work than it was allowed."""
 
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    dx, dy = points[0] - others[0], points[1] - others[1]
-    return np.sqrt(dx * dx + dy * dy)
-
-
-def _scan_sum(entry: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """Solve ``row[i] = distances[i] + min(entry[i], row[i - 1])``."""
-    totals = distances.cumsum()
+def _scan_sum(entry: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Solve ``row[i] = steps[i] + min(entry[i], row[i - 1])``."""
+    totals = steps.cumsum()
     entry[1:] -= totals[:-1]
     return totals + np.minimum.accumulate(entry)
 
 
-def _scan_max(entry: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """Solve ``row[i] = max(distances[i], min(entry[i], row[i - 1]))`` by doubling the reach of each cell."""
-    row, reach = np.maximum(entry, distances), 1
-    while ((offered := np.maximum(distances[reach:], row[:-reach])) < row[reach:]).any():
+def _scan_max(entry: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Solve ``row[i] = max(steps[i], min(entry[i], row[i - 1]))`` by doubling the reach of each cell."""
+    row, reach = np.maximum(entry, steps), 1
+    while ((offered := np.maximum(steps[reach:], row[:-reach])) < row[reach:]).any():
         np.minimum(row[reach:], offered, out=row[reach:])
-        distances[reach:] = np.maximum(distances[reach:], distances[:-reach])
+        steps[reach:] = np.maximum(steps[reach:], steps[:-reach])
         reach *= 2
     return row
 
 
 class _Band:
-    """The ``costs`` of the latest row, from column ``low`` up to its last cell within the limit."""
+    """The ``costs`` of the latest row, from column ``low`` up to its last cell within its column's limit."""
 
-    def __init__(self, columns: np.ndarray, costs: np.ndarray, measure: str, limit: float):
-        self.columns, self.is_sum, self.limit = columns, measure == DTW, limit
-        self.x, self.y = columns.tolist()
-        self._trim(0, np.where(costs <= limit, costs, np.inf))
+    def __init__(self, columns: np.ndarray, costs: np.ndarray, measure: str, limits: np.ndarray):
+        self.columns, self.is_sum, self.limit = columns, measure == DTW, limits[-1]
+        # An unreached cell is beyond even the widest limit.
+        self.limits = np.minimum(limits, np.finfo(np.float64).max)
+        self.x, self.y, self.limit_at = *columns.tolist(), self.limits.tolist()
+        self._trim(0, np.where(costs <= limits, costs, np.inf))
 
     def window(self, start: int, end: int) -> np.ndarray:
         """The costs of a range of columns, infinite outside the band."""
@@ -81,9 +84,9 @@ class _Band:
             above = self.window(start - 1, end)
             above[0] = min(above[0], from_side)
             # Capping hopeless distances keeps one stray place from swamping the prefix sums.
-            distances = np.minimum(_distances(self.columns[:, start:end], point), 2 * self.limit + _SLACK)
-            row = scan(np.minimum(above[:-1], above[1:]), distances)
-            if end == stop or row[-1] > self.limit:
+            steps = np.minimum(distances(self.columns[:, start:end], point), 2 * self.limit + _SLACK)
+            row = scan(np.minimum(above[:-1], above[1:]), steps)
+            if end == stop or row[-1] > self.limits[end - 1]:
                 return self._trim(start, row)
             end = min(stop, start + 4 * (end - start))
 
@@ -93,7 +96,7 @@ class _Band:
             dx, dy = self.x[column] - point[0], self.y[column] - point[1]
             distance, before = math.sqrt(dx * dx + dy * dy), min(left, diagonal, above)
             left, diagonal = before + distance if self.is_sum else max(before, distance), above
-            if left > self.limit or column < start:
+            if left > self.limit_at[column] or column < start:
                 if column >= end:
                     break
                 left = math.inf
@@ -106,7 +109,7 @@ class _Band:
         self.low, self.costs = low, row
 
     def _trim(self, start: int, row: np.ndarray) -> None:
-        live = np.flatnonzero(row <= self.limit if self.limit < math.inf else row < np.inf)
+        live = np.flatnonzero(row <= self.limits[start : start + len(row)])
         first, end = (int(live[0]), int(live[-1]) + 1) if len(live) else (0, 0)
         self.low, self.costs = start + first, row[first:end] if end - first > _NARROW_BAND else row[first:end].tolist()
 
@@ -120,58 +123,76 @@ def fill_tile(
     limit: float,
     corridor: np.ndarray | None = None,
     max_cells: float = math.inf,
+    remaining: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fill one rectangle of the table and return its last row and last column.
 
     ``above`` and ``beside`` are the costs in the row and the column just before it. They and the results each
-    begin with the extra cell at their corner. ``corridor`` can confine each row to a range of columns.
+    begin with the extra cell at their corner. ``corridor`` can confine each row to a range of columns, and
+    ``remaining`` gives for each column the least that a coupling still adds after it.
     """
-    band, width = _Band(columns, above[1:], measure, limit * (1 + _SLACK)), columns.shape[1]
+    width, height = columns.shape[1], rows.shape[1]
+    band = _Band(columns, above[1:], measure, np.full(width, limit * (1 + _SLACK)) - remaining)
     from_side = np.minimum(beside[:-1], beside[1:])
     from_side[0] = min(from_side[0], above[0])
     ranges = repeat((0, width)) if corridor is None else corridor.T.tolist()
-    last_column = [above[-1]]
-    for point, entry, (start, stop) in zip(rows.T.tolist(), from_side.tolist(), ranges):
-        done = len(last_column) - 1
-        is_wide = corridor is None and len(band.costs) >= max(_WIDE_BAND, _WIDE_SHARE * width)
-        fills_rest = is_wide and len(from_side) - done >= _WIDE_BAND
-        max_cells -= (len(from_side) - done) * width if fills_rest else len(band.costs) / _WIDE_SHARE
+    last_column, wide = [above[-1]], math.inf if corridor is not None else _WIDE_BAND * (1 + width / height)
+    for done, (point, entry, (start, stop)) in enumerate(zip(rows.T.tolist(), from_side.tolist(), ranges)):
+        if len(band.costs) >= wide and height - done >= _WIDE_BAND:
+            top = np.append(beside[done] if done else min(beside[0], above[0]), band.window(0, width))
+            bottom, edge = _fill_diagonally(band, rows[:, done:], top, beside[done:], max_cells)
+            return np.append(beside[-1], bottom), np.append(last_column, edge)
+        max_cells -= len(band.costs) * _ROW_CELL_WEIGHT
         if max_cells < 0:
             raise TooManyCells
-        if fills_rest:
-            top = np.append(beside[done] if done else min(beside[0], above[0]), band.window(0, width))
-            bottom, edge = _fill_whole(columns, rows[:, done:], top, beside[done:], band.is_sum)
-            return tuple(np.where(side <= band.limit, side, np.inf) for side in (bottom, np.append(last_column, edge)))
         band.advance(point, entry, start, stop)
         last_column.append(band.costs[-1] if band.low < width == band.low + len(band.costs) else math.inf)
     return np.append(beside[-1], band.window(0, width)), np.array(last_column)
 
 
-def _fill_whole(
-    columns: np.ndarray, rows: np.ndarray, above: np.ndarray, beside: np.ndarray, is_sum: bool
+def _fill_diagonally(
+    band: _Band, rows: np.ndarray, above: np.ndarray, beside: np.ndarray, max_cells: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The last row, with its corner, and the last column. The cells of an anti-diagonal do not depend on each other."""
-    width, height, combine = columns.shape[1], rows.shape[1], np.add if is_sum else np.maximum
-    backwards, rows = np.ascontiguousarray(columns[:, ::-1]), np.ascontiguousarray(rows)
+    """The last row and the last column, without corners. The cells of an anti-diagonal do not depend on each other."""
+    width, height, combine = len(band.limits), rows.shape[1], np.add if band.is_sum else np.maximum
+    backwards, limits, rows = map(np.ascontiguousarray, (band.columns[:, ::-1], band.limits[::-1], rows))
+    last_above, last_beside = (np.flatnonzero(side < np.inf).max(initial=0) + 1 for side in (above, beside))
     # The three latest anti-diagonals, by row. Row 0 is ``above``, and column 0 is ``beside``.
-    older, old, new = np.full((3, height + 1), np.inf)
+    older, old, new = latest = np.full((3, height + 1), np.inf)
     older[0], old[0], old[1] = above[0], above[1], beside[1]
-    last_row, last_column = [beside[-1]], []
+    last_row, last_column, offsets = np.full(width, np.inf), np.full(height, np.inf), np.empty((2, height))
+    # The rows up to ``top`` and the columns up to ``left`` are out of the band for good.
+    top, left = 0, 0
     for diagonal in range(2, width + height + 1):
-        top, end = max(0, diagonal - width - 1), min(height, diagonal - 1)
-        shift, cells = width - diagonal + 1, new[top + 1 : end + 1]
+        top, end = max(top, diagonal - width - 1), min(height, diagonal - 1 - left)
+        if top >= end:
+            break
+        shift, cells, gaps = width - diagonal + 1, new[top + 1 : end + 1], offsets[:, : end - top]
+        np.square(np.subtract(backwards[:, shift + top : shift + end], rows[:, top:end], out=gaps), out=gaps)
         np.minimum(np.minimum(old[top:end], old[top + 1 : end + 1], out=cells), older[top:end], out=cells)
-        combine(cells, _distances(backwards[:, shift + top : shift + end], rows[:, top:end]), out=cells)
+        combine(cells, np.sqrt(np.add(*gaps, out=gaps[0]), out=gaps[0]), out=cells)
         if diagonal <= width:
             new[0] = above[diagonal]
-        else:
-            last_column.append(cells[0])
+        elif top == diagonal - width - 1:
+            last_column[top] = cells[0]
         if diagonal <= height:
             new[diagonal] = beside[diagonal]
-        else:
-            last_row.append(cells[-1])
+        elif end == height:
+            last_row[diagonal - height - 1] = cells[-1]
+        if (max_cells := max_cells - len(cells)) < 0:
+            raise TooManyCells
+        if diagonal % _DIAGONALS_PER_TRIM == 0:
+            is_live = np.minimum(cells, old[top + 1 : end + 1]) <= limits[shift + top : shift + end]
+            is_live[0] |= diagonal <= last_above
+            is_live[-1] |= diagonal <= last_beside
+            if not len(live := top + np.flatnonzero(is_live)):
+                break
+            if live[0] > top:
+                latest[:, top : live[0] + 1] = np.inf
+            latest[:, live[-1] + 2 : end + 1] = np.inf
+            top, left = int(live[0]), diagonal - int(live[-1]) - 2
         older, old, new = old, new, older
-    return np.array(last_row), np.array(last_column)
+    return np.where(last_row <= band.limits, last_row, np.inf), np.where(last_column <= band.limit, last_column, np.inf)
 
 
 def border(size: int, corner: float = np.inf) -> np.ndarray:
@@ -184,36 +205,18 @@ def _without_repeats(line: np.ndarray) -> np.ndarray:
 
 
 def coupling_cost(
-    first: np.ndarray, second: np.ndarray, measure: str, limit: float = np.inf, max_cells: float = math.inf
+    first: np.ndarray,
+    second: np.ndarray,
+    measure: str,
+    limit: float = np.inf,
+    max_cells: float = math.inf,
+    remaining: np.ndarray | float = 0.0,
 ) -> float:
-    """The least cost of coupling two lines; infinite if it exceeds ``limit``."""
+    """The least cost of coupling two lines; infinite if it exceeds ``limit``. Only a sum has ``remaining`` costs."""
     if measure == FRECHET:
         first, second = _without_repeats(first), _without_repeats(second)
     above, beside = border(first.shape[1], 0.0), border(second.shape[1], 0.0)
-    return float(fill_tile(first, second, above, beside, measure, limit, max_cells=max_cells)[0][-1])
-
-
-def _neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    """Pair distances of a good coupling: each run of dropped points is shared out between the kept ones around it."""
-    kept = np.flatnonzero(keep)
-    gap = np.cumsum(keep) - 1
-    earlier, later = kept[gap], kept[np.minimum(gap + 1, len(kept) - 1)]
-    back, forth = (_distances(points, points.take(side, axis=1)) for side in (earlier, later))
-    to_earlier = np.add.reduceat(back <= forth, kept, dtype=np.int64)
-    return np.where(np.arange(len(keep)) - earlier < to_earlier[gap], back, forth)
-
-
-def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str, max_cells: float = np.inf) -> float | None:
-    """The least cost of coupling a track with its kept points, which include both ends; None beyond ``max_cells``."""
-    distances = _neighbour_coupling(points, keep)
-    limit = float(distances.sum() if measure == DTW else distances.max())
-    kept = points[:, keep]
-    if limit == 0 or (measure == FRECHET and _distances(kept, points[:, distances.argmax()]).min() == limit):
-        return limit
-    try:
-        return coupling_cost(points, kept, measure, limit, max_cells)
-    except TooManyCells:
-        return None
+    return float(fill_tile(first, second, above, beside, measure, limit, None, max_cells, remaining)[0][-1])
 
 
 def corridor_cost(

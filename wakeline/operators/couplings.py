@@ -1,6 +1,7 @@
 """Dynamic-time-warping and Frechet distances between flagged tracks and their kept fixes, in planar degrees."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 from math import isqrt
@@ -13,18 +14,24 @@ from pyspark.sql.types import DataType, StructType
 
 from wakeline.functions.geometry import planar_distance
 from wakeline.kernels.batches import places
-from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, simplification_cost, widening_cost
+from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, widening_cost
+from wakeline.kernels.simplification_cost import simplification_cost
 from wakeline.operators.joins import broadcast_if_small, lookup
+from wakeline.operators.long_tracks.blocks import pack_blocks, with_lower_bounds
 from wakeline.operators.long_tracks.points import block_of
 from wakeline.operators.long_tracks.wavefront import coupling_costs
 from wakeline.operators.sequences import Sequences
 from wakeline.session import checkpoint, materialize
-from wakeline.settings import TASK_CELLS
+from wakeline.settings import TASK_CELLS, TASK_POINTS
 
 BLOCK_POINTS = 16_384
 
 # A tile is worth a task of its own from this share of the cells that one task may fill.
 _SMALLEST_TILE_SHARE = 1 / 16
+# The corridor in which a long track's first coupling is sought, in kept fixes to either side.
+_LIMIT_RADIUS = 8
+# Two sums of the same distances, taken in different orders, agree to this share.
+_ROUNDING = 1e-12
 
 # The cost of one group from its places, their keep flags, the measure, and any further values of its first row.
 _GroupCost = Callable[..., float | None]
@@ -33,22 +40,25 @@ _GroupCost = Callable[..., float | None]
 def coupling_distances(flagged: Sequences, measures: Sequence[str] = (DTW, FRECHET)) -> DataFrame:
     """Per track, ``n_points``, ``n_kept`` and the exact ``dtw`` or ``frechet`` distance to its kept fixes.
 
-    The work depends on the cells of the coupling table that lie near the best path: few for a vessel under way, but
-    nearly all for one that lies still. A track that needs more cells than one task may fill is shared out in tiles,
-    as is one that is too long for a task. At worst the work is quadratic; :func:`estimate_distances` is linear.
+    Two bounds confine the work to cells of the coupling table near the best path. For ``dtw`` those are few for a
+    vessel under way, but a fixed share of all for one that jitters at its berth, so at worst the work is quadratic;
+    :func:`estimate_distances` is linear. A track with more cells or fixes than one task may take is shared out in tiles.
     """
-    keys, max_cells = list(flagged.keys), TASK_CELLS.of(flagged.rows.sparkSession)
+    spark, keys = flagged.rows.sparkSession, list(flagged.keys)
+    max_cells, max_points = TASK_CELLS.of(spark), TASK_POINTS.of(spark)
     if not flagged.has_long_groups and flagged.most_rows**2 <= max_cells:
         return _measure_groups(flagged, measures, simplification_cost)
     flagged = flagged.select(*dict.fromkeys([*keys, *flagged.order, "lon", "lat", "keep"])).transform(materialize)
-    short = flagged.short_groups()
-    tried = materialize(_measure_groups(short, measures, partial(simplification_cost, max_cells=max_cells)))
-    given_up = tried.where(F.greatest(F.lit(False), *map(F.isnull, measures))).select(keys)
-    if not flagged.has_long_groups and given_up.isEmpty():
+    too_long = checkpoint(flagged.long_groups().rows.groupBy(keys).count().where(F.col("count") > max_points))
+    fitting = flagged.to_frame().join(broadcast_if_small(too_long), keys, "left_anti")
+    whole = Sequences.of_short_groups(fitting, keys, flagged.order, max_points)
+    tried = materialize(_measure_groups(whole, measures, partial(simplification_cost, max_cells=max_cells)))
+    tried = tried.unionByName(too_long.select(keys), allowMissingColumns=True)
+    is_open = F.greatest(F.lit(False), *map(F.isnull, measures))
+    if tried.where(is_open).isEmpty():
         return tried
-    costly = short.rows.join(broadcast_if_small(given_up), keys, "left_semi")
-    shared_out = flagged.long_groups().transform(lambda rows: rows.unionByName(costly))
-    return tried.dropna(subset=list(measures)).unionByName(_measure_across_tasks(shared_out, measures, max_cells))
+    stored = replace(flagged, are_long_groups_stored=True)
+    return tried.where(~is_open).unionByName(_measure_across_tasks(stored, tried.where(is_open), measures, max_cells))
 
 
 def estimate_distances(
@@ -87,30 +97,32 @@ def _numbered(tracks: Sequences) -> DataFrame:
     return tracks.numbered("point_no").rows.withColumn("point_no", F.col("point_no") - 1)
 
 
-def _measure_across_tasks(flagged: Sequences, measures: Sequence[str], max_cells: int) -> DataFrame:
+def _measure_across_tasks(flagged: Sequences, tried: DataFrame, measures: Sequence[str], max_cells: int) -> DataFrame:
+    """Complete the rows of the ``tried`` tracks, in which the costs that are still unknown are null."""
+    keys = list(flagged.keys)
+    tried = materialize(tried.select(*keys, *measures, F.monotonically_increasing_id().alias("track")))
+    flagged = flagged.transform(lambda rows: lookup(rows, tried.select(*keys, "track"), keys, "inner"))
     # Any coupling limits the least cost, and the tighter the limit, the narrower the band that has to be searched.
-    limits = _measure_blocks(flagged, measures, partial(corridor_cost, radius=1), BLOCK_POINTS)
-    limits = materialize(limits.withColumn("track", F.monotonically_increasing_id()))
-    flagged = flagged.transform(lambda rows: lookup(rows, limits.select(*flagged.keys, "track"), flagged.keys))
+    limits = _measure_blocks(flagged, measures, partial(corridor_cost, radius=_LIMIT_RADIUS), BLOCK_POINTS)
+    tried = materialize(tried.join(limits.withColumnsRenamed({name: f"{name}_limit" for name in measures}), keys))
     # With as many tiles across the kept line as there are cores, a wave of tiles keeps all of them busy.
-    per_core = (limits.agg(F.max("n_kept")).first()[0] or 0) // limits.sparkSession.sparkContext.defaultParallelism + 1
+    per_core = tried.agg(F.max("n_kept")).first()[0] // tried.sparkSession.sparkContext.defaultParallelism + 1
     tile_size = min(flagged.slice_rows, max(per_core, isqrt(int(max_cells * _SMALLEST_TILE_SHARE))))
     point = "track", "point_no", F.col("lon").alias("x"), F.col("lat").alias("y")
-    measured = limits.drop(*measures)
-    for measure in measures:
-        lines = [flagged, flagged.where(F.col("keep"))]
-        if measure == FRECHET:
-            lines = map(_without_repeats, lines)
-        original, kept = (materialize(_numbered(line).select(*point)) for line in lines)
-        costs = coupling_costs(original, kept, limits.withColumnRenamed(measure, "limit"), measure, tile_size)
-        measured = measured.join(costs.withColumnRenamed("cost", measure), "track", "left")
-    return measured.drop("track")
-
-
-def _without_repeats(tracks: Sequences) -> Sequences:
-    """Drop fixes at the place of the one before. They cannot change a maximum, but each would widen the band."""
-    is_repeat = F.equal_null("lon", "previous.lon") & F.equal_null("lat", "previous.lat")
-    return tracks.with_neighbours("lon", "lat").where(~is_repeat)
+    lines = flagged, flagged.where(F.col("keep"))
+    original, kept = (pack_blocks(_numbered(line).select(*point), tile_size) for line in lines)
+    original = with_lower_bounds(original, kept)
+
+    floors = {DTW: F.sum("least_sum") * (1 + _ROUNDING), FRECHET: F.max("least_max")}
+    floors = original.groupBy("track").agg(*[floors[name].alias(f"{name}_floor") for name in measures])
+    limit = {name: F.col(f"{name}_limit") for name in measures}
+    proven = {name: F.when(F.col(f"{name}_floor") >= limit[name], limit[name]) for name in measures}
+    tried = tried.join(floors, "track").withColumns({name: F.coalesce(name, proven[name]) for name in measures})
+    asked = tried.withColumns({name: F.when(F.isnull(name), limit[name]) for name in measures})
+    costs = coupling_costs(original, kept, asked.unpivot("track", list(measures), "measure", "limit").dropna())
+    found = costs.groupBy("track").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cost"))).alias("found"))
+    least = [F.coalesce(name, F.col("found")[name]).alias(name) for name in measures]
+    return tried.join(found, "track", "left").select(*keys, "n_points", "n_kept", *least)
 
 
 def _measure_blocks(

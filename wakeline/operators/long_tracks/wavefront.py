@@ -1,77 +1,79 @@
 """Exact DTW and Frechet costs of long tracks: fill the coupling table tile by tile.
 
 A tile pairs one block of each line and needs only the borders of the tiles above and beside it, so each wave
-computes one anti-diagonal of tiles of all tracks in parallel. A tile whose borders all exceed the track's limit is
-never started, which confines the work to a band along the best coupling.
+computes one anti-diagonal of tiles, of all tracks and both measures, in parallel. A tile whose borders all exceed the
+limit is never started, which confines the work to a band along the best coupling.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wakeline.frames import arrow_schema, union_all
-from wakeline.kernels.coupling import border, fill_tile
-from wakeline.operators.joins import broadcast_if_small
-from wakeline.operators.long_tracks.points import block_of, coordinates, grouped_by
+from wakeline.frames import arrow_schema, in_turns, union_all
+from wakeline.kernels.coupling import DTW, border, fill_tile
+from wakeline.operators.long_tracks.blocks import unpack_block
 from wakeline.session import materialize
+from wakeline.settings import BROADCAST_BYTES
 
 # ``side`` says where the costs meet the tile: "corner" (the start), "above", "beside", or "done" for the result.
 _BORDERS = (
-    "track bigint, column bigint, row bigint, last_column bigint, last_row bigint, limit double, "
+    "track bigint, measure string, column bigint, row bigint, last_column bigint, last_row bigint, limit double, "
     "side string, costs array<double>"
 )
-_TILE = ["track", "column", "row"]
+_TILE = ["track", "measure", "column", "row"]
+_TILE_BYTES = 64
 
 
-def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame, measure: str, block_size: int) -> DataFrame:
-    """``track`` and ``cost`` of coupling the points of ``first`` with those of ``second`` that have the same track.
+def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame) -> DataFrame:
+    """``track``, ``measure`` and ``cost`` of coupling the blocks of ``first`` with those of ``second`` of that track.
 
-    ``limits`` has a ``limit`` per track. A track that costs more gets no row.
+    ``limits`` asks for each ``track`` and ``measure`` with its ``limit``. One that costs more gets no row. If ``first``
+    has the lower bounds of :func:`wakeline.operators.long_tracks.blocks.with_lower_bounds`, they narrow the band.
     """
     lines = {"column": first, "row": second}
-    borders = limits.select("track", "limit")
-    for axis, points in lines.items():
-        last_block = F.max(block_of("point_no", block_size)).alias(f"last_{axis}")
-        borders = borders.join(points.groupBy("track").agg(last_block, F.lit(0).cast("bigint").alias(axis)), "track")
-    borders = materialize(borders.withColumns({"side": F.lit("corner"), "costs": F.array(F.lit(0.0))}))
+    borders = limits.select("track", "measure", "limit", F.lit("corner").alias("side"), F.lit([0.0]).alias("costs"))
+    for axis, blocks in lines.items():
+        extent = F.max("block").alias(f"last_{axis}"), F.min("block").alias(axis)
+        borders = borders.join(blocks.groupBy("track").agg(*extent), "track")
 
-    results = []
+    results, is_open = [], F.col("side") != "done"
+    spans = [F.array(*[end(F.when(is_open, F.col(axis))) for end in (F.min, F.max)]).alias(axis) for axis in lines]
     while True:
-        results.append(borders.where(F.col("side") == "done").select("track", F.col("costs")[0].alias("cost")))
-        borders = borders.where(F.col("side") != "done")
-        extent = borders.agg(*[F.array(F.min(axis), F.max(axis)).alias(axis) for axis in lines]).first()
-        if extent["row"][0] is None:
+        borders = materialize(borders.observe(wave := Observation(), F.count_if(is_open).alias("size"), *spans))
+        results.append(borders.where(~is_open).select("track", "measure", F.col("costs")[0].alias("cost")))
+        if not wave.get.get("size"):
             return union_all(results)
-        tiles = broadcast_if_small(borders.select(_TILE).distinct().toDF(*_TILE))
-        points = union_all(
-            _blocks(line, axis, *extent[axis], block_size).join(tiles, ["track", axis]) for axis, line in lines.items()
-        )
-        borders = materialize(_fill_tiles(points, borders, measure))
+        tiles = borders.where(is_open).select(_TILE).distinct().toDF(*_TILE)
+        if wave.get["size"] * _TILE_BYTES <= BROADCAST_BYTES.of(tiles.sparkSession):
+            tiles = F.broadcast(tiles)
+        blocks = [_blocks(line, axis, *wave.get[axis]).join(tiles, ["track", axis]) for axis, line in lines.items()]
+        borders = _fill_tiles(*blocks, borders.where(is_open))
 
 
-def _blocks(line: DataFrame, axis: str, first: int, last: int, block_size: int) -> DataFrame:
-    """The points of a range of blocks. The range reaches the scan, so a wave reads little of a long line."""
-    points = line.where(F.col("point_no").between(first * block_size, (last + 1) * block_size - 1))
-    block = block_of("point_no", block_size)
-    return points.select("track", block.alias(axis), F.lit(axis).alias("axis"), "point_no", "x", "y")
+def _blocks(line: DataFrame, axis: str, first: int, last: int) -> DataFrame:
+    """A range of blocks. The range reaches the scan, so a wave reads little of a long line."""
+    blocks = line.where(F.col("block").between(first, last)).drop("box")
+    return blocks.withColumnRenamed("block", axis).withColumn("side", F.lit(axis))
 
 
-def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFrame:
+def _fill_tiles(columns: DataFrame, rows: DataFrame, borders: DataFrame) -> DataFrame:
     schema = arrow_schema(_BORDERS)
 
     def fill(inputs: pa.Table) -> pa.Table:
-        columns, rows = (
-            coordinates(inputs.filter(pc.field("axis") == axis).sort_by("point_no"), "xy") for axis in ("column", "row")
-        )
-        incoming = inputs.filter(pc.field("side").is_valid()).select(schema.names)
-        given = {side.as_py(): costs.values.to_numpy() for side, costs in zip(incoming["side"], incoming["costs"])}
-        tile = incoming.drop_columns("costs").to_pylist()[0]
+        given = {part["side"].as_py(): part for part in inputs.to_struct_array()}
+        tile = inputs.select(schema.names[:-1]).filter(pc.field("limit").is_valid()).to_pylist()[0]
+        lines = [unpack_block(given[axis]["places"]) for axis in ("column", "row")]
         corner = 0.0 if "corner" in given else np.inf
-        above = given.get("above", border(columns.shape[1], corner))
-        beside = given.get("beside", border(rows.shape[1], corner))
-        bottom, edge = fill_tile(columns, rows, above, beside, measure, tile["limit"])
+        sides = [
+            given[side]["costs"].values.to_numpy() if side in given else border(line.shape[1], corner)
+            for side, line in zip(("above", "beside"), lines)
+        ]
+        remaining = 0.0
+        if tile["measure"] == DTW and "remaining" in inputs.column_names:
+            remaining = given["column"]["remaining"].values.to_numpy() + given["column"]["beyond"].as_py()
+        bottom, edge = fill_tile(*lines, *sides, tile["measure"], tile["limit"], remaining=remaining)
 
         outgoing = []
         if tile["row"] < tile["last_row"]:
@@ -82,4 +84,5 @@ def _fill_tiles(points: DataFrame, borders: DataFrame, measure: str) -> DataFram
         return pa.Table.from_pylist([sent for sent in outgoing if np.isfinite(sent["costs"]).any()], schema)
 
     # A tile is little data but much work, so tiles are dealt out rather than left to be merged by their size.
-    return grouped_by(points.unionByName(borders, allowMissingColumns=True), "row").applyInArrow(fill, _BORDERS)
+    inputs = borders.unionByName(columns, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+    return in_turns(inputs, ["track", "measure"], "row").groupBy(*_TILE, "_task").applyInArrow(fill, _BORDERS)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructType
 from wakeline.functions.geometry import planar_distance
 from wakeline.kernels.batches import places
 from wakeline.kernels.coupling import FRECHET, coupling_cost
+from wakeline.operators.long_tracks.blocks import pack_blocks
 from wakeline.operators.long_tracks.points import as_points, number_long_tracks
 from wakeline.operators.long_tracks.wavefront import coupling_costs
 from wakeline.operators.sequences import Sequences
@@ -85,5 +86,6 @@ def _measure_long(tracks: Sequences, line: np.ndarray, limit: float) -> DataFram
     )
     copies = sizes.select("track", F.posexplode(F.lit(line[0])).alias("point_no", "x"))
     copies = copies.withColumn("y", F.get(F.lit(line[1]), "point_no"))
-    costs = coupling_costs(as_points(numbered), checkpoint(copies), sizes, FRECHET, tracks.slice_rows)
+    blocks = [pack_blocks(points, tracks.slice_rows) for points in (as_points(numbered), copies)]
+    costs = coupling_costs(*blocks, sizes.withColumn("measure", F.lit(FRECHET)))
     return sizes.join(costs, "track").select(*tracks.keys, "n_points", F.col("cost").alias("frechet"))

@@ -27,3 +27,6 @@ SPLIT_BYTES = Setting("spark.wakeline.splitBytes", 32 << 20)
 
 # The cells of one track's coupling table that a single task fills. A track that needs more is shared out in tiles.
 TASK_CELLS = Setting("spark.wakeline.taskCells", 1 << 30)
+
+# The most fixes of one track that a task holds as bare coordinates, to couple them with the kept ones.
+TASK_POINTS = Setting("spark.wakeline.taskPoints", 1_000_000)
