@@ -1,12 +1,15 @@
 """Fetching, organizing, unpacking and ingesting archives. The damaged archives here are made up for the test."""
 
 import io
+from contextlib import suppress
+from functools import partial
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
-from zstandard import compress
+from zstandard import ZstdCompressionParameters, ZstdCompressor, compress
 
-from tests.support import column_of, read_tree, table_of, tuples_of, write_tree, zipped
+from tests.support import column_of, plan_of, read_tree, table_of, tuples_of, write_tree, zipped
 from wakeline import storage
 from wakeline.frames import local_table
 from wakeline.jobs import download, extract, ingest, organize, read
@@ -14,8 +17,7 @@ from wakeline.operators.boxes import Box
 from wakeline.operators.months import MonthRange
 from wakeline.operators.simplify import Simplifier
 from wakeline.problems import JobFailed
-from wakeline.sources import archives, unpacking
-from wakeline.sources.lines import decode_lines
+from wakeline.sources import archives, lines, one_pass, unpacking
 
 HEADER = "MMSI,BaseDateTime,LAT,LON\n"
 
@@ -28,7 +30,8 @@ def sailing(*minutes, lat=0):
 def test_lines_may_end_in_any_way_and_span_chunks(size):
     content = "a\r\né\r\rb\n".encode() + b"\xff"
     chunks = [content[start : start + size] for start in range(0, len(content), size)]
-    assert [line for batch in decode_lines(chunks) for line in batch] == ["a", "é", "", "b", "\ufffd"]
+    bundles = [lines.bundled(part, 1)[0]["lines"].flatten().to_pylist() for part in lines.whole_lines(chunks)]
+    assert [line.decode() for bundle in bundles for line in bundle] == ["a", "é", "", "b", "\ufffd"]
 
 
 def test_a_storage_fault_is_not_taken_for_damage(monkeypatch):
@@ -110,18 +113,67 @@ def test_archives_are_read_without_unpacking_them(spark, tmp_path):
     sound = {"a.zip": zipped(("a/", ""), ("a/b.csv", "h\r\n\rx"))}
     sound |= {"day.csv.zst": compress(day[:40]) + compress(day[40:])}
     write_tree(tmp_path, sound | {"cut.csv.zst": compress(day) + compress(day)[:-1], "page.zip": "<html>"})
-    lines = tuples_of(read.read_zip_lines(spark, tmp_path), "member_no", "line_no", "line_text")
-    assert lines == [(2, 1, "h"), (2, 2, ""), (2, 3, "x")]
+    found = tuples_of(read.read_zip_lines(spark, tmp_path), "member_no", "line_no", "line_text")
+    assert found == [(2, 1, "h"), (2, 2, ""), (2, 3, "x")]
     assert tuples_of(read.read_zst_positions(spark, tmp_path), "file_name", "lon") == [("day.csv", 0), ("day.csv", 1)]
 
 
 def test_an_oversized_member_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch, configure):
     configure("spark.sql.shuffle.partitions", 8)
     monkeypatch.setattr(archives, "_SHARED_MEMBER_BYTES", 0)
+    monkeypatch.setattr(lines, "BUNDLE_LINES", 1)
     write_tree(tmp_path, {"a.zip": zipped(("large.csv", sailing(*range(60))), ("small.csv", sailing(0)))})
-    lines = archives.data_lines(archives.inspect_archives(archives.find_archives(spark, tmp_path)), ["member"])
-    per_task = column_of(lines.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
-    assert sum(per_task) == 61 and max(per_task) < 20
+    held = archives.find_archives(spark, tmp_path)
+    for found in (archives.data_lines(archives.inspect_archives(held), ["member"]), one_pass.OnePass(held).lines):
+        per_task = column_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+        assert sum(per_task) == 61 and max(per_task) < 20
+
+
+def test_sparks_own_reader_gives_the_rows_that_unpacking_in_tasks_does(spark, tmp_path):
+    text = f"\ufeffName,{HEADER}".replace("LON", "LON,VesselName").encode()
+    text += b"\r\n,1,2024-01-01T00:00:00,1,2,a\xff\xe2\x82\rbad\n,2,2024-01-01T00:01:00,3,4,\xc3\xa9\xed\xa0\x80"
+    skipped_frame = b"\x50\x2a\x4d\x18\x01\0\0\0x"
+    plain = {"a b+c%20[1]é.csv.zst": compress(text), "_x/none.csv.zst": compress(b"")}
+    plain |= {f"{day}.csv.zst": compress(text[:70]) + skipped_frame + compress(text[70:]) for day in range(9)}
+    wide = ZstdCompressor(compression_params=ZstdCompressionParameters(window_log=28)).compressobj()
+    awkward = dict.fromkeys(["_a.csv.zst", ".b.csv.zst", "c:d.csv.zst"], compress(text))
+    awkward |= {"wide.csv.zst": wide.compress(text) + wide.flush()}
+    assert "Arrow" not in plan_of(read.read_zst_positions(spark, write_tree(tmp_path, plain)))
+    found = read.read_zst_positions(spark, write_tree(tmp_path, awkward))
+    rows = [(3, "a\ufffd\ufffd"), (5, "é\ufffd\ufffd\ufffd")]
+    expected = [(name, *row) for name in sorted(plain | awkward) if "none" not in name for row in rows]
+    assert tuples_of(found, "archive", "line_no", "vessel_name") == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extract.extract_archives,
+        partial(ingest.archives_to_table, years=(2024, 2024)),
+        partial(ingest.archives_to_simplified_table, months=MonthRange()),
+    ],
+    ids=["extract", "ingest", "refine"],
+)
+def test_each_archive_is_unpacked_once_and_a_damaged_one_leaves_nothing(spark, tmp_path, monkeypatch, job):
+    def noting(path):
+        with open(tmp_path / "opened", "a") as log:
+            print(path.rpartition("/")[2], file=log)
+        return pa.OSFile(path.removeprefix("file:"))
+
+    monkeypatch.setattr(storage, "open_file", noting)
+    monkeypatch.setattr(one_pass, "HELD_BACK_BYTES", 0)
+    late_damage = zipped(("fine.csv", sailing(7)), ("hit.txt", "content")).replace(b"content", b"CONTENT")
+    files = {"202401/a.zip": zipped(("a.csv", sailing(0)), ("b.csv", sailing(1))), "202401/b.zip": late_damage}
+    files |= {"202402/c.csv.zst": compress(sailing(2).encode()), "202403/d.zip": late_damage}
+    with suppress(JobFailed):
+        job(spark, write_tree(tmp_path / "store", files), tmp_path / "out")
+    assert sorted((tmp_path / "opened").read_text().split()) == ["a.zip", "b.zip", "c.csv.zst", "d.zip"]
+    written = read_tree(tmp_path / "out", hidden=True)
+    assert not any("draft" in name or "202403" in name for name in written)
+    if job is extract.extract_archives:
+        assert list(written.values()) == [sailing(0), sailing(1), sailing(2)]
+    else:
+        assert column_of(spark.read.parquet(str(tmp_path / "out")), "lon") == [0, 1, 2]
 
 
 def test_from_downloads_to_a_table_again_and_again(spark, tmp_path):

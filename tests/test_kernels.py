@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 
 from tests.naive import tracks as naive
 from tests.support import at, wander
-from wakeline.kernels import bottom_up, coupling, top_down
+from wakeline.kernels import bottom_up, coupling, frechet, top_down
 from wakeline.kernels.batches import whole_groups
 from wakeline.kernels.graph import least_connected
-from wakeline.sources.lines import read_whole_lines
+from wakeline.kernels.nearest import PlaceGrid, distances
+from wakeline.kernels.simplification_cost import costs_after, neighbour_coupling, simplification_cost
+from wakeline.sources.lines import join_lines, read_whole_lines, split_lines, whole_lines
 
 thorough = settings(max_examples=200, deadline=None, database=None)
 DISTANCES = {"rdp": top_down.line_distance, "bounded": top_down.time_distance}
@@ -98,29 +100,88 @@ def test_cost_of_a_simplification_and_its_estimates(seed, algorithm, measure):
     track = wander(200, seed)
     kept = naive.SIMPLIFIERS[algorithm](track, 1e-4 if algorithm == "vw" else 1e-2)
     points, keep, exact = points_of(track)[:2], np.isin(ids(track), ids(kept)), MEASURES[measure](track, kept)
-    assert coupling.simplification_cost(points, keep, measure) == pytest.approx(exact)
+    assert simplification_cost(points, keep, measure) == pytest.approx(exact)
 
     narrow, wide = (coupling.corridor_cost(points, points[:, keep], np.array(ids(kept)), measure, r) for r in (1, 200))
     assert wide == pytest.approx(exact)
     assert exact - 1e-9 <= narrow < math.inf
-    assert coupling.simplification_cost(points, keep, coupling.DTW, max_cells=10) is None
+    assert simplification_cost(points, keep, coupling.DTW, max_cells=10) is None
 
 
 @thorough
-@given(tracks(), tracks(), st.sampled_from(list(MEASURES)), st.integers(1, 12))
-def test_tiles_filled_along_anti_diagonals_give_the_exact_cost(first, second, measure, size):
+@given(tracks(), tracks(), st.sampled_from(list(MEASURES)), st.integers(1, 40), st.integers(1, 5))
+def test_tiles_filled_along_anti_diagonals_give_the_exact_cost(first, second, measure, size, trim):
     columns, rows = (np.array_split(points_of(line)[:2], range(size, len(line), size), 1) for line in (first, second))
     exact, aboves = MEASURES[measure](first, second), [coupling.border(block.shape[1]) for block in columns]
     aboves[0][0] = 0.0
+    nearest = distances(points_of(first)[:, :, None], points_of(second)[:, None]).min(axis=1)
+    remaining = np.array_split(costs_after(nearest) * (measure == coupling.DTW), range(size, len(first), size))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(coupling, "_WIDE_BAND", 1)
+        patch.setattr(coupling, "_WIDE_BAND", trim % 2)
+        patch.setattr(coupling, "_DIAGONALS_PER_TRIM", trim)
         for row in rows:
             beside = coupling.border(row.shape[1])
             for place, column in enumerate(columns):
-                aboves[place], beside = coupling.fill_tile(column, row, aboves[place], beside, measure, exact)
+                tile = column, row, aboves[place], beside
+                aboves[place], beside = coupling.fill_tile(*tile, measure, exact, remaining=remaining[place])
     assert beside[-1] == aboves[-1][-1] == pytest.approx(exact)
 
 
+def moored(size, seed=0):
+    """Jitter around one place, and the points that stray by more than its spread from between their neighbours."""
+    points = np.random.default_rng(seed).normal(0, 1, (2, size))
+    return points, np.r_[True, distances(points[:, 1:-1], (points[:, 2:] + points[:, :-2]) / 2) >= 1, True]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_grid_finds_the_nearest_place_in_crowds_and_far_from_them(seed):
+    chance = np.random.default_rng(seed)
+    places, points = (np.round(chance.normal(size=(2, n)) * 10.0 ** chance.integers(-5, 9, n), 5) for n in (900, 20_000))
+    exact, known = distances(points[:, :, None], places[:, None]).min(axis=1), chance.choice([np.inf, 1, 0], 20_000)
+    assert np.array_equal(PlaceGrid(places).nearest(points, known), np.minimum(exact, known))
+    assert PlaceGrid(places).farthest(points, known) == np.minimum(exact, known).max()
+
+
+@thorough
+@given(tracks(), tracks(), st.integers(1, 9), st.integers(1, 3))
+def test_the_search_for_the_leftmost_way_gives_the_frechet_distance(first, second, strip_rows, margin):
+    lines = points_of(first)[:2], points_of(second)[:2]
+    along_the_edge = frechet.FreeSpace(*lines).distances_along(np.array([*[0] * len(second), len(first)]))[0]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frechet, "STRIP_ROWS", strip_rows)
+        patch.setattr(frechet, "_MARGIN", margin)
+        assert frechet.frechet_distance(*lines, along_the_edge) == naive.frechet(first, second)
+
+
+@pytest.mark.parametrize("measure", MEASURES)
+@pytest.mark.parametrize("seed", range(3))
+def test_a_moored_track_costs_what_its_whole_table_says(seed, measure):
+    points, keep = moored(2500, seed)
+    exact = coupling.coupling_cost(points, points[:, keep], measure)
+    assert simplification_cost(points, keep, measure) == pytest.approx(exact, rel=1e-12)
+
+
+def test_doubling_a_moored_track_about_doubles_the_frechet_search():
+    def cells(size):
+        points, keep = moored(size)
+        table = frechet.FreeSpace(points, points[:, keep], cells_left=1e12)
+        assert table.leftmost_way(2.2) is None and table.leftmost_way(2.5) is not None
+        return 1e12 - table.cells_left
+
+    assert cells(80_000) < 2.5**2 * cells(20_000)
+
+
+def test_the_remaining_cost_keeps_the_band_of_a_voyage_narrow():
+    course = np.random.default_rng(0).normal(0, 0.01, 60_000).cumsum()
+    points, keep = np.stack([np.sin(course), np.cos(course)]).cumsum(axis=1), np.arange(60_000) % 20 == 0
+    points[:, -300:], keep[-1] = points[:, -300:-299] + moored(300)[0], True
+    limit, budget = neighbour_coupling(points, keep).sum(), 100 * len(keep)
+    exact = coupling.coupling_cost(points, points[:, keep], coupling.DTW, limit)
+    assert simplification_cost(points, keep, coupling.DTW, budget) == pytest.approx(exact) and exact < limit
+    with pytest.raises(coupling.TooManyCells):
+        coupling.coupling_cost(points, points[:, keep], coupling.DTW, limit, budget)
+
+
 def test_a_corridor_is_widened_while_it_holds_the_best_coupling_back():
     points = np.array([np.arange(200.0), np.zeros(200)])
     lagging = points[:, np.maximum(np.arange(200) - 60, 0)]
@@ -157,3 +218,13 @@ def test_batches_are_regrouped_at_group_ends(keys, batch_size):
 def test_adjoining_byte_ranges_give_every_line_once(content, size):
     ranges = [read_whole_lines(pa.BufferReader(content), start, start + size) for start in range(0, len(content), size)]
     assert [line for part in ranges for line in part.splitlines()] == content.splitlines()
+
+
+@thorough
+@given(st.text("a\t\r\n", max_size=20).map(str.encode), st.integers(1, 5))
+def test_lines_are_split_and_joined_alike_across_chunks(content, size):
+    parts = whole_lines(content[start : start + size] for start in range(0, len(content), size))
+    lines = pa.chunked_array(map(split_lines, parts), pa.binary())
+    assert lines.to_pylist() == split_lines(content).to_pylist() == content.splitlines()
+    for rest in (lines[1:], split_lines(content)[1:]):
+        assert join_lines(rest) == b"".join(line + b"\n" for line in content.splitlines()[1:])

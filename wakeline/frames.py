@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,35 +61,45 @@ def in_turns(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
+def beside(rows: pa.RecordBatch, origins: Sequence[int], added: pa.RecordBatch) -> pa.RecordBatch:
+    """Each added row after the columns of the row that it came from."""
+    copied = rows.take(pa.array(origins, pa.int64()))
+    return pa.record_batch(copied.columns + added.columns, names=rows.schema.names + added.schema.names)
+
+
 def expand_rows(
-    rows: DataFrame, expand: Callable[[dict], Iterable[dict[str, Sequence]]], added: str, dropped: Sequence[str] = ()
+    rows: DataFrame,
+    expand: Callable[[dict], Iterable[dict[str, Sequence] | pa.RecordBatch]],
+    added: str,
+    dropped: Sequence[str] = (),
 ) -> DataFrame:
-    """Run file work in tasks: ``expand(row)`` yields batches of the ``added`` columns, as dicts of lists.
+    """Run file work in tasks: ``expand(row)`` yields the ``added`` columns, always as Arrow batches or as dicts of lists.
 
     Each new row also gets the columns of the row that it came from, except the ``dropped`` ones.
     """
     kept, added_type = [field for field in rows.schema if field.name not in dropped], DataType.fromDDL(added)
     kept_names, added_schema = [field.name for field in kept], to_arrow_schema(added_type)
 
-    def gather(batch: pa.RecordBatch) -> Iterator[tuple[list[int], dict[str, list]]]:
-        """The yields of many rows in large batches, with the index of the row behind each new one."""
+    def gather(batch: pa.RecordBatch) -> Iterator[tuple[Sequence[int], pa.RecordBatch]]:
+        """The yields, with the index of the row behind each new one. Lists of many rows make one large batch."""
         origins, columns = [], {name: [] for name in added_schema.names}
         for index, row in enumerate(batch.to_pylist()):
             for new in expand(row):
+                if isinstance(new, pa.RecordBatch):
+                    yield np.full(len(new), index), new
+                    continue
                 for name, values in columns.items():
                     values.extend(new[name])
                 origins += [index] * len(new[added_schema.names[0]])
                 if len(origins) >= _BATCH_ROWS:
-                    yield origins, columns
+                    yield origins, pa.record_batch(columns, added_schema)
                     origins, columns = [], {name: [] for name in columns}
         if origins:
-            yield origins, columns
+            yield origins, pa.record_batch(columns, added_schema)
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for origins, columns in gather(batch):
-                copied, new = batch.select(kept_names).take(origins), pa.record_batch(columns, added_schema)
-                yield pa.record_batch(copied.columns + new.columns, names=kept_names + added_schema.names)
+            yield from (beside(batch.select(kept_names), *new) for new in gather(batch))
 
     return rows.mapInArrow(expand_batches, StructType(kept + added_type.fields))
 

@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from wakeline.sources.csv_files import (
     scan_tree,
     with_decoded_text,
 )
+from wakeline.sources.lines import split_lines
 
 
 def merge_months(spark: SparkSession, source: Location, destination: Location) -> DataFrame:
@@ -96,14 +99,17 @@ def dedupe_files(spark: SparkSession, directory: Location, recursive: bool = Tru
 def _write_survivors(scan: FileScan, splits: DataFrame, output: TextFiles) -> DataFrame:
     """Read each split again, write its ``kept`` lines as a piece if its file changes, and give them their numbers."""
 
-    def write(split: dict) -> Iterator[dict]:
-        lines, numbers, first_new_no = read_split(split), sorted(split["kept"]), split["kept_before"] + 2
-        kept = [lines[number - 1] for number in numbers]
+    def write(split: dict) -> Iterator[pa.RecordBatch]:
+        numbers = np.sort(np.frombuffer(split["kept"], ">i8"))
+        kept = split_lines(read_split(split)).take(numbers - 1)
         if split["duplicates_removed"]:
             output.add_piece(split["source_file"], split["split_no"], kept)
-        old_numbers = [split["lines_before"] + number for number in numbers]
-        yield {"line_no": old_numbers, "new_line_no": range(first_new_no, first_new_no + len(kept)), "line_text": kept}
+        new_numbers = split["kept_before"] + 2 + np.arange(len(kept))
+        yield pa.record_batch({"line_no": split["lines_before"] + numbers, "new_line_no": new_numbers, "line_text": kept})
 
+    # As one binary value, a split's line numbers reach its task without a Python object for each.
+    digits = F.transform("kept", lambda number: F.lpad(F.hex(number), 16, "0"))
+    splits = splits.withColumn("kept", F.unhex(F.array_join(digits, "")))
     added, dropped = "line_no bigint, new_line_no bigint, line_text binary", splits.drop("source_file").columns
     return with_decoded_text(expand_rows(scan.dealt(splits), write, added, dropped))
 

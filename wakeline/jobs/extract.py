@@ -1,18 +1,21 @@
 """Checking archives and unpacking them into a mirror tree."""
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.frames import for_each_row
+from wakeline.frames import for_each_row, spread
 from wakeline.functions.names import has_suffix
 from wakeline.operators.months import MonthRange, is_month
 from wakeline.operators.reports import archive_report
 from wakeline.problems import JobFailed, log
 from wakeline.session import Location, qualified
 from wakeline.sinks.tables import write_table
-from wakeline.sources.archives import damaged, deal_members, find_archives, inspect_archives
-from wakeline.sources.unpacking import MemberReader
+from wakeline.sources.archives import damaged, find_archives, inspect_archives, visit_members
+from wakeline.sources.unpacking import Member
 
 
 def check_archives(archives: DataFrame, refetch_list: Location) -> DataFrame:
@@ -34,22 +37,31 @@ def extract_archives(
 
     A feed's folder goes inside the month's, so that later stages find all of a month in one place. Returns a row per
     member with ``status`` 'extracted', and one with 'failed' and ``member_no`` 0 per damaged archive. If there is
-    one, :class:`JobFailed` is raised once all the others are unpacked.
+    one, :class:`JobFailed` is raised once all the others are unpacked. Each archive is unpacked once, into drafts that
+    get their names only if all of it proves sound.
     """
     months, root = MonthRange(first_month, last_month), qualified(spark, destination)
-    contents = inspect_archives(find_archives(spark, source, catalog).where(months.holds("folder")))
-    reader = MemberReader()
+    archives = find_archives(spark, source, catalog).where(months.holds("folder"))
+
+    def draft(member: Member) -> tuple[int, str, str]:
+        path, digest = f"{drafts}/{uuid.uuid4().hex}", hashlib.sha256()
+        with storage.new_file(path) as stream:
+            for chunk in member.unpack():
+                digest.update(chunk)
+                stream.write(chunk)
+            return stream.tell(), digest.hexdigest(), path
 
-    def unpack(member: dict) -> None:
+    def publish(member: dict) -> None:
         target = f"{root}/{member['output']}"
         if target.endswith("/"):
             storage.make_folder(target)
-        else:
-            storage.write_file(target, reader.unpack(member), drafts)
+        elif storage.exists(member["draft"]) or not storage.exists(target):
+            storage.move(member["draft"], target)
 
     is_member, has_failed = F.col("member_no") > 0, F.col("error").isNotNull()
     with storage.OwnFolder(root, "_draft") as drafts:
-        for_each_row(deal_members(_with_output_names(contents.where(is_member))), unpack)
+        contents = visit_members(archives, draft, "size_bytes bigint, sha256 string, draft string")
+        for_each_row(spread(_with_output_names(contents.where(is_member)), "output"), publish)
     n_members, n_failed = contents.agg(F.count_if(is_member), F.count_if(has_failed)).first()
     log.info("Extracted %d members", n_members)
 
@@ -82,4 +94,4 @@ def _with_output_names(members: DataFrame) -> DataFrame:
     own_folder = F.when(~is_folder & following.startswith(as_folder), F.concat(F.lit("."), "member_no"))
     inner = F.when(is_folder, as_folder).otherwise(F.col("name"))
     output = F.concat_ws("", "folder", F.lit("/"), "tree", "file_name", own_folder, F.lit(".d/"), inner)
-    return named.select("path", "file_name", "member_no", output.alias("output"))
+    return named.select("draft", output.alias("output"))

@@ -1,6 +1,6 @@
 """Cutting files and tables down to bounding boxes."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,7 +21,7 @@ from wakeline.problems import tell_of, warn_of
 from wakeline.session import Location, checkpoint, qualified
 from wakeline.sinks.tables import write_table
 from wakeline.sinks.text_files import TextFiles, text_files
-from wakeline.sources.csv_files import ORIGIN, SPLIT, CsvScan, FileScan, find_files, scan_files
+from wakeline.sources.csv_files import ORIGIN, SPLIT, CsvScan, Files, FileScan, find_files, scan_files
 
 _COUNTERS = ("rows_processed", "rows_kept", "rows_skipped")
 
@@ -52,7 +52,7 @@ def preview_filter(scan: CsvScan | FileScan, box: Box) -> DataFrame:
 
 def filter_files(
     spark: SparkSession,
-    paths: Mapping[str, str],
+    paths: Files,
     destination: Location,
     box: Box,
     prefix: str = "",
@@ -65,9 +65,9 @@ def filter_files(
     files are read once, and no line is shuffled. Only a caller who uses the result's ``kept`` rows reads them again.
     """
     root = qualified(spark, destination)
-    if not prefix and any(path == f"{root}/{name}" for name, path in paths.items()):
-        raise ValueError("The outputs would replace their inputs; choose another destination or a prefix")
     scan = scan_files(spark, paths, {"lon": lon_column, "lat": lat_column})
+    if not prefix and scan.files.where(F.col("path") == F.concat(F.lit(f"{root}/"), "source_file")).count():
+        raise ValueError("The outputs would replace their inputs; choose another destination or a prefix")
     name = prefixed(F.col("source_file"), prefix).alias("name")
 
     def finish(file: dict) -> None:
@@ -83,7 +83,7 @@ def filter_files(
         report = files.join(per_file, "source_file", "left").fillna(0, counters)
         report = checkpoint(report.select(*files.columns, (F.col("rows_kept") > 0).alias("has_output"), *counters))
         for_each_row(spread(report.select(name, "header", "has_output"), "name"), finish)
-    tell_of(_totals(report), f"Filtered {len(paths)} files")
+    tell_of(_totals(report), f"Filtered {scan.n_files} files")
     kept = _located(scan.lines).where(records.is_record() & box.holds())
     return Filtered(kept.select(*ORIGIN, "lat", "lon", "line_text", "fields", "layout"), report.drop("header"))
 
@@ -97,7 +97,7 @@ def _write_kept_lines(located: DataFrame, box: Box, output: TextFiles) -> DataFr
         for table, offsets in whole_groups(batches, SPLIT):
             splits = table.select(["name", *SPLIT]).take(offsets[:-1])
             for split, (start, end) in zip(splits.to_pylist(), pairwise(offsets)):
-                output.add_piece(split["name"], split["split_no"], table["kept"][start:end].drop_null().to_numpy())
+                output.add_piece(split["name"], split["split_no"], table["kept"][start:end])
             counts = {name: np.add.reduceat(table[name].to_numpy(), offsets[:-1], dtype=np.int64) for name in counters}
             yield from pa.table({"source_file": splits["source_file"], **counts}).to_batches()
 

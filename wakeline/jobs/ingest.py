@@ -1,9 +1,9 @@
-"""From downloaded archives to a position table in one run, with no unpacked copy in between."""
+"""From downloaded archives to a position table in one run, with one unpacking and no unpacked copy in between."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs.load import DEFAULT_LABEL
@@ -18,7 +18,8 @@ from wakeline.problems import log
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.session import Location, materialize
 from wakeline.sinks.tables import Table
-from wakeline.sources.archives import ORIGIN, damaged, data_lines, find_archives, inspect_archives
+from wakeline.sources.archives import ORIGIN, damaged, find_archives
+from wakeline.sources.one_pass import OnePass
 
 
 @dataclass(frozen=True)
@@ -30,16 +31,16 @@ class Ingested:
     stage_rows: dict[str, int]
 
 
-def _read_positions(contents: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    lines = data_lines(contents, ["archive_id", "archive", "member_no", "yyyymm"])
-    return records.positions(lines, [*ORIGIN, "yyyymm", *extra])
+class _Months:
+    """The months of a table that a run replaces by its ``rows``."""
 
+    def __init__(self, positions: DataFrame, target: Location, months: MonthRange, source_label: str):
+        self.rows = positions.select(*ORIGIN, "yyyymm", F.lit(source_label).alias("source_label"), *POSITION_COLUMNS)
+        self.table, self.months = Table(positions.sparkSession, target, self.rows.schema, "yyyymm"), months
+        self.earlier = [month for month in self.table.stored_values() if month in months]
 
-def _store(positions: DataFrame, target: Location, months: MonthRange, source_label: str) -> DataFrame:
-    rows = positions.select(*ORIGIN, "yyyymm", F.lit(source_label).alias("source_label"), *POSITION_COLUMNS)
-    table = Table(rows.sparkSession, target, rows.schema, "yyyymm")
-    table.replace(rows, [month for month in table.stored_values() if month in months])
-    return table.read().where(months.holds("yyyymm")).select(rows.columns)
+    def read(self) -> DataFrame:
+        return self.table.read().where(self.months.holds("yyyymm")).select(self.rows.columns)
 
 
 def archives_to_table(
@@ -55,9 +56,11 @@ def archives_to_table(
     archives = find_archives(spark, store, catalog)
     filed = archives.where(F.col("folder") != "").withColumn("yyyymm", F.col("folder"))
     moved = organize_store(spark, store, archives).select(filed.columns)
-    contents = inspect_archives(filed.unionByName(moved).where(months.holds("yyyymm")))
-    stored = _store(_read_positions(contents), target, months, source_label)
-    return Ingested(stored, damaged(contents), {"load": stored.count()})
+    reading = OnePass(filed.unionByName(moved).where(months.holds("yyyymm")), ["archive_id", "yyyymm"])
+    loaded = _Months(records.positions(reading.lines, [*ORIGIN, "yyyymm"]), target, months, source_label)
+    failures = cache(lambda: damaged(reading.outcomes()))
+    loaded.table.replace_through_draft(loaded.rows, loaded.earlier, lambda: failures().select("archive"))
+    return Ingested(loaded.read(), failures(), {"load": loaded.read().count()})
 
 
 def archives_to_simplified_table(
@@ -77,11 +80,13 @@ def archives_to_simplified_table(
     settings when they are made, so a wrong one never starts a run.
     """
     archives = find_archives(spark, store, catalog).where(months.holds("folder")).withColumn("yyyymm", F.col("folder"))
-    contents = inspect_archives(archives)
-    extracted = Observation()
-    rows = _read_positions(contents, ["line_text"] if dedupe else []).observe(extracted, F.count("*").alias("rows"))
-    rows = materialize(rows if box is None else rows.where(box.holds()))
-    stage_rows = {"extract": extracted.get.get("rows", 0)}
+    reading = OnePass(archives, ["archive_id", "yyyymm"])
+    rows = records.positions(reading.lines, [*ORIGIN, "yyyymm", *["line_text"] * dedupe])
+    # Of a position outside the box, only its archive is stored, which is enough to count it if that proves sound.
+    inside = F.when(box.holds() if box else F.lit(True), F.struct(*rows.drop("archive").columns)).alias("inside")
+    extracted, outcomes = reading.store(rows.select("archive", inside))
+    rows = extracted.where(F.isnotnull("inside.line_no")).select("archive", "inside.*")
+    stage_rows = {"extract": extracted.count()}
     if box is not None:
         stage_rows["filter"] = rows.count()
     if dedupe:
@@ -90,7 +95,9 @@ def archives_to_simplified_table(
     if simplifier is not None:
         rows = simplifier.apply(tracks_of(fixes(rows), VESSEL_IN_MONTH, ["base_date_time", *ORIGIN]))
 
-    stored = _store(rows, target, months, source_label)
+    loaded = _Months(rows, target, months, source_label)
+    loaded.table.replace(loaded.rows, loaded.earlier)
+    stored = loaded.read()
     stage_rows |= dict.fromkeys(["load"] if simplifier is None else ["simplify", "load"], stored.count())
     log.info("Rows after each stage: %s", stage_rows)
-    return Ingested(stored, damaged(contents), stage_rows)
+    return Ingested(stored, damaged(outcomes), stage_rows)

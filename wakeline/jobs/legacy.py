@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline import storage
 from wakeline.frames import union_all
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.legacy import flatten_points, layers_to_positions
 from wakeline.problems import warn_of
 from wakeline.schema import HEADER_NAMES
-from wakeline.session import Location, checkpoint, materialize
-from wakeline.sinks.tables import CsvDatasets, folder_name, is_unfit_name, partition_values, write_table
+from wakeline.session import Location, checkpoint, materialize, qualified
+from wakeline.sinks.tables import CsvDatasets, folder_name, is_unfit_name, write_table
 
 NAMES_TABLE = "_names"
 
@@ -29,14 +30,18 @@ def export_layers(layers: Mapping[str, DataFrame], destination: Location) -> Dat
     report = checkpoint(_describe(flattened).withColumn("folder", folder_name("dataset")))
     failed = report.where(F.col("status") == "failed").select("dataset")
     has_failures = warn_of(failed, "Layer has shapes that are not points")
+    is_new = not storage.exists(qualified(report.sparkSession, destination))
     for name, layer in flattened.items():
         rows = layer.withColumn("dataset", F.concat("gdb_name", F.lit(f"_{name}")))
         if "shape_state" in layer.columns:
             rows = rows.join(broadcast_if_small(failed), "dataset", "left_anti") if has_failures else rows
             rows = rows.drop("shape_state").withColumnsRenamed({"x": "X", "y": "Y"})
+        rows = rows.withColumn("dataset", folder_name("dataset"))
         datasets = CsvDatasets(rows.sparkSession, destination, rows.schema, "dataset")
-        folders = partition_values(report.where(F.col("layer") == name), "folder")
-        datasets.replace(rows.withColumn("dataset", folder_name("dataset")), folders)
+        if is_new:
+            datasets.put(rows)
+        else:
+            datasets.replace(rows, report.where(F.col("layer") == name).select("folder"))
     return report
 
 

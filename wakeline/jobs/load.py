@@ -18,7 +18,7 @@ from wakeline.problems import JobFailed, describe, log
 from wakeline.schema import LOADED_COLUMNS, LOADED_SCHEMA
 from wakeline.session import Location, qualified
 from wakeline.sinks.tables import Table
-from wakeline.sources.csv_files import ORIGIN, find_files, scan_files
+from wakeline.sources.csv_files import ORIGIN, FileScan, find_files, scan_files
 
 DEFAULT_LABEL = "ais_archive"
 DEFAULT_RETRIES = 3
@@ -108,9 +108,9 @@ def replace_months(
     storage.require_folder(qualified(spark, source))
 
     def load(yyyymm: str) -> int:
-        files = find_files(spark, source, [yyyymm])
-        target.replace_month(yyyymm, _labelled_positions(spark, files, source_label))
-        return len(files)
+        scan = scan_files(spark, find_files(spark, source, [yyyymm]), strict=True)
+        target.replace_month(yyyymm, _labelled_positions(scan, source_label))
+        return scan.n_files
 
     @inheritable_thread_target(spark)
     def settle(yyyymm: str) -> _Outcome:
@@ -126,10 +126,10 @@ def replace_months(
         return local_table(spark, pool.map(settle, months), _REPORT_SCHEMA)
 
 
-def _labelled_positions(spark: SparkSession, files: dict[str, str], source_label: str) -> DataFrame:
-    if not files:
-        return local_table(spark, [], LOADED_SCHEMA)
-    positions = records.positions(scan_files(spark, files, strict=True).lines, [*ORIGIN, "yyyymm"])
+def _labelled_positions(scan: FileScan, source_label: str) -> DataFrame:
+    if not scan.n_files:
+        return local_table(scan.files.sparkSession, [], LOADED_SCHEMA)
+    positions = records.positions(scan.lines, [*ORIGIN, "yyyymm"])
     return positions.withColumn("source_label", F.lit(source_label)).select(*LOADED_COLUMNS)
 
 

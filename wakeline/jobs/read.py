@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import ZIP_SUFFIX, ZSTD_SUFFIX
 from wakeline.operators import records
+from wakeline.schema import POSITION_COLUMNS
 from wakeline.session import Location
-from wakeline.sources.archives import data_lines, find_archives, inspect_archives, member_lines
+from wakeline.sources.archives import find_archives, inspect_archives, member_lines
 from wakeline.sources.csv_files import ORIGIN, scan_tree
+from wakeline.sources.zstd_text import zstd_positions
 
 
 def read_position_files(spark: SparkSession, source: Location) -> DataFrame:
@@ -25,5 +27,5 @@ def read_zip_lines(spark: SparkSession, store: Location, catalog: DataFrame | No
 def read_zst_positions(spark: SparkSession, store: Location, catalog: DataFrame | None = None) -> DataFrame:
     """The typed positions in a store's sound Zstandard archives, with the ``file_name`` that each would unpack to."""
     contents = inspect_archives(find_archives(spark, store, catalog, [ZSTD_SUFFIX]))
-    lines = data_lines(contents, ["archive", "archive_id", "member"]).withColumn("file_name", F.col("member"))
-    return records.positions(lines, ["archive", "archive_id", "line_no", "file_name"])
+    positions = zstd_positions(contents, ["archive", "archive_id", "member"])
+    return positions.select("archive", "archive_id", "line_no", F.col("member").alias("file_name"), *POSITION_COLUMNS)

@@ -4,14 +4,12 @@ A ledger inside the table's folder holds a digest of each loaded file's lines. A
 are those in the ledger is not read at all, and one that was rewritten with the same lines is not loaded again.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.frames import expand_rows, local_table
 from wakeline.jobs import load
 from wakeline.problems import JobFailed
 from wakeline.session import Location, materialize
@@ -81,15 +79,9 @@ def sync_table(
 
 def _present_files(spark: SparkSession, source: Location, known: DataFrame) -> DataFrame:
     """The files in month folders with their ``stamp`` and ``digest``. An unreadable one matches no other digest."""
-
-    def stamp(file: dict) -> Iterator[dict]:
-        yield {"stamp": [storage.stamp(file["path"])]}
-
-    listed = local_table(spark, find_files(spark, source).items(), "source_file string, path string")
-    listed = listed.withColumn("yyyymm", month_folder(F.col("source_file"))).dropna()
-    listed = materialize(expand_rows(listed, stamp, "stamp string").join(known, _FILE, "left"))
-    touched = listed.where(~F.equal_null("stamp", "old.stamp")).select("source_file", "path")
-    scan = scan_files(spark, dict(touched.collect()))
+    listed = find_files(spark, source).withColumn("yyyymm", month_folder(F.col("source_file"))).dropna()
+    listed = materialize(listed.join(known, _FILE, "left"))
+    scan = scan_files(spark, listed.where(~F.equal_null("stamp", "old.stamp")))
     line_hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in range(2)]
     lines = scan.lines.groupBy("source_file").agg(F.concat_ws(":", *line_hashes).alias("lines"))
     digest = F.md5(F.to_json(F.struct("header", "lines", "error"))).alias("digest")

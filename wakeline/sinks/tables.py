@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline import storage
-from wakeline.session import Location, literal_path, qualified
+from wakeline.frames import for_each_row, spread
+from wakeline.operators.joins import broadcast_if_small
+from wakeline.session import Location, literal_path, materialize, qualified
+from wakeline.sources.listing import files_below, top_entries
 
 _PENDING = "_pending.json"
 # File systems allow 255 bytes in a name, and Spark's escapes can triple a value's length.
@@ -58,10 +61,39 @@ class Table:
         writer = rows.write.format(self.file_format).options(**self.options, partitionOverwriteMode="dynamic")
         writer.partitionBy(*self.partition_by).mode("overwrite").save(self.path)
 
-    def replace(self, rows: DataFrame, values: Collection | None = None) -> None:
-        """Make the rows the whole content of the table, or of the given values of its first partition column."""
+    def replace(self, rows: DataFrame, values: Collection | DataFrame | None = None) -> None:
+        """Make the rows the whole content of the table, or of the given values of its first partition column.
+
+        Values that grow with the data are given as a table of one column. For them, and for the whole table, tasks
+        list the files before and after the write, and those in both listings are the stale ones.
+        """
         self._publish_pending()
-        self._replace(rows, values)
+        if isinstance(values, Collection):
+            self._replace(rows, values)
+        elif storage.exists(self.path):
+            earlier, root = materialize(self._listed_files(values)), self.path
+            self.put(rows)
+            stale = earlier.join(self._listed_files(values), "name", "left_semi")
+            for_each_row(spread(stale, "name"), lambda file: storage.retire(root, [file["name"]]))
+        else:
+            self.put(rows)
+
+    def replace_through_draft(self, rows: DataFrame, values: Collection, rejected: Callable[[], DataFrame]) -> None:
+        """Like :meth:`replace`, without the rows whose keys ``rejected()`` can name only after they were computed.
+
+        The rows are written to a draft first. A partition that is new and has no rejected row is just moved into place.
+        """
+        with storage.OwnFolder(self.path, "_draft") as folder:
+            draft = type(self)(self.spark, f"{folder}/rows", self.schema, *self.partition_by)
+            draft.put(rows)
+            keys = broadcast_if_small(rejected())
+            spoiled = partition_values(draft.read().join(keys, keys.columns, "left_semi"), self.partition_by[0])
+            drafted = draft.stored_values()
+            copied = drafted.keys() & {*map(str, spoiled), *self.stored_values()}
+            if copied or values:
+                self.replace(draft.read(copied).join(keys, keys.columns, "left_anti").select(rows.columns), values)
+            for value in drafted.keys() - copied:
+                storage.move(f"{draft.path}/{drafted[value]}", f"{self.path}/{drafted[value]}")
 
     def update(self, values: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by a function of their present rows, safely across a stop.
@@ -100,6 +132,14 @@ class Table:
         stored = self.stored_values()
         return [stored[value] for value in sorted(stored if values is None else stored.keys() & map(str, values))]
 
+    def _listed_files(self, values: DataFrame | None) -> DataFrame:
+        prefix, name = f"{self.partition_by[0]}=", F.col("name")
+        folders = top_entries(self.spark, self.path).where(name.startswith(prefix))
+        if values is not None:
+            value = F.try_url_decode(F.replace(F.substr(name, F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B")))
+            folders = folders.join(values.toDF("value"), value == F.col("value").cast("string"), "left_semi")
+        return files_below(self.path, folders)
+
     def _files(self, values: Iterable | None) -> set[str]:
         return {
             f"{folder}/{entry.name}"

@@ -9,19 +9,23 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wakeline import storage
 from wakeline.frames import for_each_row, run_for_effects, spread
+from wakeline.kernels.batches import group_offsets
 from wakeline.operators.sequences import Sequences
 from wakeline.operators.slicing import LONG_GROUP, SLICE
 from wakeline.session import Location, checkpoint, qualified
+from wakeline.sources.lines import join_lines
+
+Lines = pa.Array | pa.ChunkedArray
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,34 @@ class TextFiles:
     root: str
     draft: str
 
-    def write(self, name: str, lines: Iterable[bytes]) -> None:
+    def write(self, name: str, lines: Lines) -> None:
         """Write a whole file."""
-        self._replace(name, [_joined(lines)])
+        self._replace(name, [join_lines(lines)])
+
+    def add_piece(self, name: str, number: int, lines: Lines) -> None:
+        if len(content := join_lines(lines)):
+            storage.write_file(self._piece(name, number), [content], self.draft)
+
+    def adding_pieces(self, rows: DataFrame, name: Column, number: Column, line: Column) -> DataFrame:
+        """The same rows. The task that computes them also writes their lines, where not null, to pieces of files.
+
+        All rows of a piece must follow each other in one partition. They are written as they pass, however many.
+        """
+        columns, piece = rows.columns, ["_name", "_number"]
+
+        def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from (batch[start:end] for start, end in pairwise(group_offsets(pa.table(batch), piece)))
 
-    def add_piece(self, name: str, number: int, lines: Iterable[bytes]) -> None:
-        if content := _joined(lines):
-            storage.write_file(f"{self._pieces(name)}/{number:012d}", [content], self.draft)
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for place, runs in groupby(runs_of(batches), lambda run: [run[key][0].as_py() for key in piece]):
+                with storage.new_file(self._piece(*place), self.draft) as stream:
+                    for run in runs:
+                        stream.write(join_lines(run["_line"]))
+                        yield run.select(columns)
+
+        placed = rows.withColumns({"_name": name, "_number": number, "_line": line.cast("binary")})
+        return placed.mapInArrow(write, rows.schema)
 
     def join_pieces(self, name: str, header: str | None = None) -> None:
         """Write a file from its pieces, in order of their numbers, once all of them have been added."""
@@ -52,6 +77,9 @@ class TextFiles:
     def _pieces(self, name: str) -> str:
         return f"{self.draft}/{hashlib.sha256(name.encode()).hexdigest()}"
 
+    def _piece(self, name: str, number: int) -> str:
+        return f"{self._pieces(name)}/{number:018d}"
+
     def _replace(self, name: str, chunks: Iterable[bytes]) -> None:
         # Hadoop keeps a checksum beside each file that it writes to a mounted disk, and would reject new content.
         folder, slash, base_name = name.rpartition("/")
@@ -59,10 +87,6 @@ class TextFiles:
         storage.write_file(f"{self.root}/{name}", chunks, self.draft)
 
 
-def _joined(lines: Iterable[bytes]) -> bytes:
-    return b"\n".join([*lines, b""])
-
-
 @contextmanager
 def text_files(spark: SparkSession, destination: Location) -> Iterator[TextFiles]:
     """Write files within a block, at whose end no piece or draft is left."""
@@ -84,9 +108,9 @@ def write_files(lines: DataFrame, files: DataFrame, destination: Location, order
         for start, end in pairwise(offsets):
             name, group, number = (table[column][start].as_py() for column in ("name", LONG_GROUP, SLICE))
             if group is None:
-                output.write(name, table["line_text"][start:end].to_numpy())
+                output.write(name, table["line_text"][start:end])
             else:
-                output.add_piece(name, number, table["line_text"][start:end].to_numpy())
+                output.add_piece(name, number, table["line_text"][start:end])
                 in_pieces.append(name)
         return pa.table({"name": pa.array(in_pieces, pa.string())})
 

@@ -1,38 +1,30 @@
-"""Reading ZIP and Zstandard archives on the executors, without an unpacked copy.
+"""Checking and reading ZIP and Zstandard archives on the executors.
 
-An archive is *sound* if all of it unpacks and passes its checksums. A first pass inspects every archive whole; only
-members of sound ones are read after that, so a damaged archive gives no row even from its intact start.
+An archive is *sound* if all of it unpacks and passes its checksums, and a damaged one gives no row even from its intact
+start. The readers here store nothing, so they inspect every archive whole before they read its members. Jobs that store
+what they read unpack only once, through :mod:`wakeline.sources.one_pass`.
 """
 
-import hashlib
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.frames import expand_rows, parallelism, spread
+from wakeline.frames import arrow_schema, expand_rows, parallelism, spread
 from wakeline.functions.names import ARCHIVE_SUFFIXES, CSV_SUFFIX, has_suffix
 from wakeline.operators.records import header_layout
-from wakeline.problems import describe, warn_of
+from wakeline.problems import warn_of
 from wakeline.session import Location, checkpoint
-from wakeline.sources.lines import decode_lines, first_line
+from wakeline.sources.lines import BUNDLE, bundled, first_line, unbundled, whole_lines
 from wakeline.sources.store import list_store
-from wakeline.sources.unpacking import Member, MemberReader, StorageFailure, list_members
+from wakeline.sources.unpacking import DamagedArchive, Member, MemberReader, list_members
 
 # Where a line comes from. Sorting by these columns gives input order.
 ORIGIN = ("archive_id", "archive", "member_no", "line_no")
 
-# A smaller member is always parsed by the task that unpacks it.
+# Anything smaller is always parsed by the task that unpacks it.
 _SHARED_MEMBER_BYTES = 16 << 20
-_CONTENTS = {
-    "member_no": "int",
-    "member": "string",
-    "size_bytes": "bigint",
-    "sha256": "string",
-    "header": "string",
-    "error": "string",
-}
 
 
 def find_archives(
@@ -50,85 +42,99 @@ def find_archives(
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Check archives, given by ``file_name`` and either ``path`` or ``payload``, and warn of the damaged ones.
+    """:func:`visit_members`, for each member's ``size_bytes``, ``window_bytes`` and, for CSV text, ``header``."""
+    return visit_members(archives, _measure, "size_bytes bigint, window_bytes bigint, header string")
+
+
+def visit_members(archives: DataFrame, visit: Callable[[Member], tuple], found: str) -> DataFrame:
+    """Unpack archives, given by ``file_name`` and either ``path`` or ``payload``, and warn of the damaged ones.
 
     Every archive gives a row with ``member_no`` 0 and its ``error``, null if it is sound. A sound one also gives a
-    row per member, from 1, with its name ``member``, ``size_bytes``, ``sha256`` and, for CSV text, ``header``.
+    row per member, from 1, with its name ``member`` and the columns ``found`` by ``visit``, which must read all of it.
     """
+    added = f"member_no int, member string, error string, {found}"
+    names = arrow_schema(added).names
+
+    def inspect(archive: dict) -> Iterator[dict]:
+        error, members = None, []
+        try:
+            members = [(no, member.name, None, *visit(member)) for no, member in enumerate(list_members(archive), 1)]
+        except DamagedArchive as damage:
+            error = str(damage)
+        yield dict(zip(names, zip((0, None, error, *[None] * (len(names) - 3)), *members)))
+
     if "path" in archives.columns:
         archives = spread(archives, "path")
-    added = ", ".join(f"{name} {kind}" for name, kind in _CONTENTS.items())
-    contents = checkpoint(expand_rows(archives, _inspect, added, dropped=["payload"]))
-    warn_of(damaged(contents).select("file_name", "error"), "Damaged archive")
-    return contents
+    return warned_of(checkpoint(expand_rows(archives, inspect, added, dropped=["payload"])))
 
 
 def damaged(contents: DataFrame) -> DataFrame:
-    """The rows of :func:`inspect_archives` for the archives that are not sound."""
+    """The rows for the archives that are not sound."""
     return contents.where(F.col("error").isNotNull())
 
 
-def _inspect(archive: dict) -> Iterator[dict]:
-    error, members = None, []
-    try:
-        members = [(number, *_measure(member), None) for number, member in enumerate(list_members(archive), 1)]
-    except (StorageFailure, MemoryError):
-        raise
-    except Exception as failure:
-        # Damaged bytes surface as errors of many unrelated types, from the codecs as well as from header parsing.
-        error = describe(failure)
-    yield dict(zip(_CONTENTS, zip((0, None, None, None, None, error), *members)))
+def warned_of(contents: DataFrame) -> DataFrame:
+    warn_of(damaged(contents).select("file_name", "error"), "Damaged archive")
+    return contents
 
 
-def _measure(member: Member) -> tuple[str, int, str, str | None]:
-    size, digest = 0, hashlib.sha256()
+def _measure(member: Member) -> tuple[int, int, str | None]:
+    size = 0
 
     def tally(chunk: bytes) -> bytes:
         nonlocal size
         size += len(chunk)
-        digest.update(chunk)
         return chunk
 
     tallied = map(tally, member.unpack())
     header = first_line(tallied) if member.name.endswith(CSV_SUFFIX) else None
     deque(tallied, maxlen=0)
-    return member.name, size, digest.hexdigest(), header
-
-
-def deal_members(members: DataFrame) -> DataFrame:
-    """Share members out over the tasks, in an order that lets a task open each archive once."""
-    return spread(members, "path", "member_no").sortWithinPartitions("path", "member_no")
+    return size, member.window_bytes, header
 
 
 def member_lines(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``line_no`` and ``line_text`` of every line of the CSV members, with the given columns of ``contents``."""
-    reader = MemberReader()
+    return unbundled(_member_bundles(contents, columns))
 
-    def read_lines(member: dict) -> Iterator[dict]:
-        next_no = 1
-        for lines in decode_lines(reader.unpack(member)):
-            yield {"line_no": range(next_no, next_no + len(lines)), "line_text": lines}
-            next_no += len(lines)
 
-    needed = [name for name in ("path", "file_name", "member_no") if name not in columns]
-    members = contents.where(F.col("header").isNotNull()).select(*columns, *needed)
-    return expand_rows(deal_members(members), read_lines, "line_no bigint, line_text string", dropped=needed)
+def data_lines(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`member_lines` without the headers, ready for :mod:`wakeline.operators.records`."""
+    return as_data_lines(shared_out(contents, "size_bytes", lambda some: _member_bundles(some, [*columns, "header"])))
 
 
-def data_lines(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`member_lines` without the headers, ready for :mod:`wakeline.operators.records`.
+def as_data_lines(bundles: DataFrame) -> DataFrame:
+    """The lines after the ``header`` in bundles of lines, with its ``layout``."""
+    described = bundles.withColumn("layout", header_layout(F.col("header"))).drop("header")
+    return unbundled(described).where(F.col("line_no") > 1)
 
-    A member can only be unpacked from its start, by one task. If it is more than a task's fair share, its lines are
-    dealt to all tasks for the far slower parsing.
-    """
-    described = contents.withColumn("layout", header_layout(F.col("header")))
 
-    def lines_of(members: DataFrame) -> DataFrame:
-        return member_lines(members, [*columns, "layout"]).where(F.col("line_no") > 1)
+def shared_out(
+    packed: DataFrame, size: str, unpack: Callable[[DataFrame], DataFrame], place: str = "first_no"
+) -> DataFrame:
+    """``unpack(packed)``, for rows that stand for ``size`` bytes each and give rows with different values of ``place``.
 
-    largest, total = contents.agg(F.zeroifnull(F.max("size_bytes")), F.zeroifnull(F.sum("size_bytes"))).first()
-    fair_share = max(_SHARED_MEMBER_BYTES, 2 * total // parallelism(contents.sparkSession))
+    Packed bytes can only be read from their start, by one task. Where they are more than a task's fair share, what
+    they give is dealt to all tasks for the far slower parsing.
+    """
+    largest, total = packed.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
+    fair_share = max(_SHARED_MEMBER_BYTES, 2 * total // parallelism(packed.sparkSession))
     if largest <= fair_share:
-        return lines_of(described)
-    is_large = F.col("size_bytes") > fair_share
-    return lines_of(described.where(~is_large)).unionByName(spread(lines_of(described.where(is_large)), "line_no"))
+        return unpack(packed)
+    is_large = F.zeroifnull(size) > fair_share
+    return unpack(packed.where(~is_large)).unionByName(spread(unpack(packed.where(is_large)), place))
+
+
+def _member_bundles(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    reader = MemberReader()
+
+    def read_lines(member: dict) -> Iterator:
+        next_no = 1
+        for content in whole_lines(reader.unpack(member)):
+            bundles, next_no = bundled(content, next_no)
+            yield bundles
+
+    needed = [name for name in ("path", "file_name", "member_no") if name not in columns]
+    members = contents.where(F.col("header").isNotNull()).select(*columns, *needed)
+    # This order lets a task open each archive once.
+    dealt = spread(members, "path", "member_no").sortWithinPartitions("path", "member_no")
+    return expand_rows(dealt, read_lines, BUNDLE, dropped=needed)

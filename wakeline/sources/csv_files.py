@@ -2,19 +2,22 @@
 
 Spark's own readers bind the columns of all files by position, cannot tell line numbers, and pass over files whose
 names start with ``_`` or ``.``. So tasks read byte ranges of the files, *splits*, and the built-in expressions of
-:mod:`wakeline.operators.records` parse the lines. Only the list of paths is held centrally; headers, splits and their
-line counts are tables.
+:mod:`wakeline.operators.records` parse the lines. Tasks also list the folders; paths, headers, splits and their line
+counts are all tables.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.frames import expand_rows, local_table, parallelism
+from wakeline.frames import expand_rows, local_table, parallelism, spread
 from wakeline.functions.names import CSV_SUFFIX
 from wakeline.operators.dedupe import first_rows
 from wakeline.operators.joins import lookup
@@ -22,11 +25,15 @@ from wakeline.operators.records import header_layout
 from wakeline.problems import log, warn_of
 from wakeline.session import Location, checkpoint, qualified
 from wakeline.settings import SPLIT_BYTES
-from wakeline.sources.lines import first_line, read_whole_lines
+from wakeline.sources.lines import BUNDLE, bundled, first_line, join_lines, read_whole_lines, split_lines, unbundled
+from wakeline.sources.listing import list_files
 
 ORIGIN = ("source_file", "line_no")
 SPLIT = ("source_file", "split_no")
 
+# Files to read: rows of ``source_file``, a relative name, and a qualified ``path``, or the same as a mapping.
+Files = DataFrame | Mapping[str, str]
+
 # A folder that holds a file of this name is one dataset, of which its ``part-`` files are pieces.
 DATASET_MARKER = "_dataset"
 
@@ -55,17 +62,30 @@ class FileScan:
     """Like :class:`CsvScan`, for real files. Lines also have their ``split_no``, and may be a ``repeats_header``."""
 
     files: DataFrame
+    n_files: int
     split_bytes: int
     n_tasks: int
     has_long_files: bool
 
     @property
     def lines(self) -> DataFrame:
-        return self._lines_of(self.numbered_splits())
+        return self._lines_of(self.numbered_splits(), read_split)
 
     def lines_by_split(self) -> DataFrame:
         """The data lines with a ``line_no`` that starts anew in each split, which spares counting long files first."""
-        return self._lines_of(self._splits())
+        return self._lines_of(self._splits(), read_split)
+
+    def sample(self, rate: float) -> DataFrame:
+        """About this share of the data lines, drawn before anything is parsed. Their ``line_no`` means nothing."""
+
+        def draw(split: dict) -> bytes:
+            lines = split_lines(read_split(split))
+            is_drawn = np.random.default_rng([crc32(split["source_file"].encode()), split["start"]]).random(len(lines))
+            return join_lines(lines.filter(is_drawn < rate)).to_pybytes()
+
+        # With a line before it, the first one drawn from a split is not taken for a header.
+        drawn = self._lines_of(self._splits().withColumn("lines_before", F.lit(1)), draw)
+        return drawn.where(~F.col("repeats_header"))
 
     def numbered_splits(self) -> DataFrame:
         """The splits for :func:`read_split`, each with the number of ``lines_before`` it in its file."""
@@ -84,30 +104,35 @@ class FileScan:
         splits = self.files.where(F.isnotnull("header")).select("*", starts.alias("split_no", "start"))
         return splits.withColumns({"end": F.col("start") + self.split_bytes, "lines_before": F.lit(0).cast("bigint")})
 
-    def _lines_of(self, splits: DataFrame) -> DataFrame:
-        added = "line_no bigint, line_text binary, repeats_header boolean"
-        dropped = [name for name in splits.columns if name not in (*SPLIT, *_DESCRIPTION)]
-        return with_decoded_text(expand_rows(self.dealt(splits), _data_lines, added, dropped))
+    def _lines_of(self, splits: DataFrame, read: Callable[[dict], bytes]) -> DataFrame:
+        def read_bundles(split: dict) -> Iterator[pa.RecordBatch]:
+            yield bundled(read(split), split["lines_before"] + 1)[0]
+
+        dropped = [name for name in splits.columns if name not in (*SPLIT, *_DESCRIPTION, "header")]
+        lines = unbundled(expand_rows(self.dealt(splits), read_bundles, BUNDLE, dropped))
+        data_lines = lines.where((F.col("split_no") > 0) | (F.col("line_no") > 1))
+        return data_lines.withColumn("repeats_header", F.col("line_text") == F.col("header")).drop("header")
 
 
 def find_files(
     spark: SparkSession, root: Location, months: Iterable[str] | None = None, recursive: bool = True
-) -> dict[str, str]:
-    """Relative name -> path of the ``.csv`` files under a folder, or under the given month folders within it."""
+) -> DataFrame:
+    """``source_file``, ``path`` and ``stamp`` of the ``.csv`` files under a folder, or under some months within it."""
     root = qualified(spark, root)
     storage.require_folder(root)
-    folders = [""] if months is None else [folder for month in months for folder in _month_folders(root, month)]
-    names = [
-        folder + entry.name
-        for folder in folders
-        for entry in storage.list_folder(f"{root}/{folder}", recursive)
-        if entry.is_file and entry.name.endswith(CSV_SUFFIX) and not storage.is_internal(entry.name)
-    ]
-    return {name: f"{root}/{name}" for name in names}
+    folders = None if months is None else [folder for month in months for folder in _month_folders(root, month)]
+    files = list_files(spark, root, folders, recursive).where(F.col("name").endswith(CSV_SUFFIX))
+    return files.select(F.col("name").alias("source_file"), "path", "stamp")
+
+
+def as_file_table(spark: SparkSession, paths: Files) -> DataFrame:
+    if isinstance(paths, Mapping):
+        return local_table(spark, paths.items(), "source_file string, path string")
+    return paths.select("source_file", "path")
 
 
 def _month_folders(root: str, month: str) -> list[str]:
-    folders = [folder for folder in (f"{month}/", f"yyyymm={month}/") if storage.is_folder(f"{root}/{folder}")]
+    folders = [folder for folder in (month, f"yyyymm={month}") if storage.is_folder(f"{root}/{folder}")]
     if not folders:
         log.warning("No folder for month %s in %s", month, root)
     return folders
@@ -119,25 +144,26 @@ def scan_tree(spark: SparkSession, root: Location, months: Iterable[str] | None
 
 
 def scan_files(
-    spark: SparkSession, paths: Mapping[str, str], renamed: Mapping[str, str] | None = None, strict: bool = False
+    spark: SparkSession, paths: Files, renamed: Mapping[str, str] | None = None, strict: bool = False
 ) -> FileScan:
     """Scan files, given as name -> qualified path. ``renamed`` maps columns to other header names.
 
     A missing or unreadable file gives no lines and is reported in ``files``, unless ``strict`` makes it an error.
     """
-    listed = local_table(spark, paths.items(), "source_file string, path string")
+    listed = spread(as_file_table(spark, paths), "source_file")
     probed = expand_rows(listed, _probe, "header string, size_bytes bigint, dataset string, error string")
     files = checkpoint(probed.withColumns(_description(renamed)))
     failure = F.min(F.when(F.isnotnull("error"), F.concat_ws(": ", "source_file", "error")))
-    total, largest, failure = files.agg(*[F.zeroifnull(of("size_bytes")) for of in (F.sum, F.max)], failure).first()
+    sizes = [F.zeroifnull(of("size_bytes")) for of in (F.count, F.sum, F.max)]
+    n_files, total, largest, failure = files.agg(*sizes, failure).first()
     if failure and strict:
         raise OSError(f"Cannot read {failure}")
     if failure:
         warn_of(files.select("source_file", "error").dropna(), "Skipping")
     split_bytes = min(SPLIT_BYTES.of(spark), max(_SMALLEST_SPLIT_BYTES, total // parallelism(spark)))
-    n_splits = max(1, len(paths), ceil(total / split_bytes))
+    n_splits = max(1, n_files, ceil(total / split_bytes))
     n_tasks = max(min(n_splits, parallelism(spark)), total // (split_bytes * _SPLITS_PER_TASK))
-    return FileScan(files, split_bytes, n_tasks, has_long_files=largest > split_bytes)
+    return FileScan(files, n_files, split_bytes, n_tasks, has_long_files=largest > split_bytes)
 
 
 def scan_line_table(lines: DataFrame) -> CsvScan:
@@ -150,12 +176,12 @@ def scan_line_table(lines: DataFrame) -> CsvScan:
     return CsvScan(files.drop("header_no"), data_lines.drop("header_no"))
 
 
-def read_split(split: dict) -> list[bytes]:
-    """The lines that begin in a split, as stored but without their ends. The first split begins with the header."""
+def read_split(split: dict) -> bytes:
+    """The lines that begin in a split, as stored. The first split begins with the header."""
     with storage.open_file(split["path"]) as stream:
         if stream.size() != split["size_bytes"]:
             raise OSError(f"A file changed while it was being read: {split['path']}")
-        return read_whole_lines(stream, split["start"], split["end"]).splitlines()
+        return read_whole_lines(stream, split["start"], split["end"])
 
 
 def with_decoded_text(lines: DataFrame) -> DataFrame:
@@ -187,11 +213,4 @@ def _probe(file: dict) -> Iterator[dict]:
 
 def _count_lines(split: dict) -> Iterator[dict]:
     # No line comes after a file's last split, so its count is of no use.
-    yield {"n_lines": [len(read_split(split)) if split["end"] < split["size_bytes"] else 0]}
-
-
-def _data_lines(split: dict) -> Iterator[dict]:
-    skipped, header = int(split["split_no"] == 0), split["header"].encode()
-    lines, first_no = read_split(split)[skipped:], split["lines_before"] + skipped + 1
-    numbers = range(first_no, first_no + len(lines))
-    yield {"line_no": numbers, "line_text": lines, "repeats_header": list(map(header.__eq__, lines))}
+    yield {"n_lines": [len(split_lines(read_split(split))) if split["end"] < split["size_bytes"] else 0]}

@@ -1,41 +1,82 @@
-"""Text lines from a stream of bytes."""
+"""Text lines from bytes, as Arrow arrays. A line ends in LF, CRLF or CR, and none ever becomes a Python object."""
 
-import codecs
-import io
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
-from pyarrow import NativeFile
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Tasks hand lines to Spark in bundles, so what is known of their file crosses once per bundle, not once per line.
+BUNDLE = "first_no bigint, lines array<binary>"
+BUNDLE_LINES = 2048
+
+_LF, _CR = b"\n\r"
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _PEEK_BYTES = 4096
 
 
-def decode_lines(chunks: Iterable[bytes]) -> Iterator[list[str]]:
-    """Non-empty batches of lines without their ends (LF, CRLF or CR). Undecodable bytes read as U+FFFD."""
-    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
-    unfinished = ""
-    for chunk in chain(chunks, [None]):
-        *lines, unfinished = (unfinished + decoder.decode(chunk or b"", final=chunk is None)).split("\n")
-        if lines:
-            yield lines
-    if unfinished:
-        yield [unfinished]
+def split_lines(content: bytes) -> pa.Array:
+    """The lines without their ends. Offsets are laid over the bytes so that lines and ends take turns."""
+    data = np.frombuffer(content, np.uint8)
+    marks = np.flatnonzero(data <= _CR)
+    marks = marks[(data[marks] == _LF) | (data[marks] == _CR)]
+    is_second = (data[marks] == _LF) & (data[marks - 1] == _CR) & (marks > 0)
+    cuts = np.column_stack((marks[~is_second], marks[~np.roll(is_second, -1)] + 1)).ravel()
+    offsets = np.concatenate(([0], cuts, [len(data)]))
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) + 1, [None, *map(pa.py_buffer, (offsets, content))])
+    return parts.take(np.arange(0, len(cuts) + (offsets[-2] < len(data)), 2)).cast(pa.binary())
+
+
+def join_lines(lines: pa.Array | pa.ChunkedArray) -> pa.Buffer:
+    """The bytes of these lines, each followed by LF. Nulls are left out."""
+    ended = pa.chunked_array(pc.binary_join_element_wise(lines.drop_null(), b"", b"\n"), pa.binary())
+    whole = ended.cast(pa.large_binary()).combine_chunks()
+    return whole.buffers()[2][: whole.total_values_length] if len(whole) else pa.py_buffer(b"")
+
+
+def whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only where a line ends. A CR at the end of a chunk waits for the LF that may follow."""
+    unfinished = []
+    for chunk in chunks:
+        if cut := chunk.rfind(b"\n") + 1 or chunk.rfind(b"\r", 0, -1) + 1:
+            yield b"".join([*unfinished, memoryview(chunk)[:cut]])
+            unfinished = []
+        unfinished.append(chunk[cut:])
+    if rest := b"".join(unfinished):
+        yield rest
 
 
 def first_line(chunks: Iterable[bytes]) -> str | None:
-    """Read only as far as the first line; None if there is none."""
-    return next(decode_lines(chunks), [None])[0]
+    """Read only as far as the first line; None if there is none. Undecodable bytes read as U+FFFD."""
+    start = next(whole_lines(chunks), None)
+    return start and re.match(rb"[^\r\n]*", start)[0].decode(errors="replace")
+
+
+def bundled(content: bytes, first_no: int) -> tuple[pa.RecordBatch, int]:
+    """Whole lines as rows of ``BUNDLE``, with U+FFFD for undecodable bytes, and the number of the line after them."""
+    lines = split_lines(content if content.isascii() else content.decode(errors="replace").encode())
+    starts = np.arange(0, len(lines), BUNDLE_LINES)
+    bundles = pa.ListArray.from_arrays(pa.array(np.append(starts, len(lines)), pa.int32()), lines)
+    return pa.record_batch({"first_no": first_no + starts, "lines": bundles}), first_no + len(lines)
+
+
+def unbundled(bundles: DataFrame) -> DataFrame:
+    """One row per line of each ``BUNDLE``, with its ``line_no`` and ``line_text``."""
+    lines = bundles.select("*", F.posexplode("lines").alias("line_no", "line_text"))
+    numbered = {"line_no": F.col("first_no") + F.col("line_no"), "line_text": F.col("line_text").cast("string")}
+    return lines.withColumns(numbered).drop("first_no", "lines")
 
 
-def read_whole_lines(file: NativeFile, start: int, end: int) -> bytes:
+def read_whole_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
     """The lines that begin within a range of bytes, so that adjoining ranges give every line exactly once."""
     first, after_last = _line_start(file, start), _line_start(file, end)
     return file.read_at(after_last - first, first) if first < after_last else b""
 
 
-def _line_start(file: NativeFile, offset: int) -> int:
+def _line_start(file: pa.NativeFile, offset: int) -> int:
     """The first place from ``offset`` on where a line begins, or else the end of the file."""
     if offset == 0:
         return 0

@@ -4,14 +4,12 @@ A store holds archives at its top level or in month folders. With several publis
 a folder ``feed_id=<number>``; files outside those belong to feed 0.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import storage
-from wakeline.frames import expand_rows, local_table
 from wakeline.session import Location, materialize, qualified
+from wakeline.sources.listing import list_files
 
 _LAYOUT = r"(?s)\A(feed_id=(-?[0-9]+)/)?(?:(.*)/)?([^/]*)\z"
 
@@ -24,28 +22,12 @@ def list_store(spark: SparkSession, root: Location) -> DataFrame:
     """The files of a store as it is now; tasks list its folders in parallel.
 
     Columns: ``archive`` (the path within the store), its parts ``tree`` (the feed's folder), ``feed_id``, ``folder``
-    and ``file_name``, and ``size_bytes`` and ``path``.
+    and ``file_name``, and ``size_bytes``, ``stamp`` and ``path``.
     """
     root = qualified(spark, root)
     storage.require_folder(root)
-
-    def list_files(top: dict) -> Iterator[dict]:
-        found = [storage.Entry(top["name"], True, top["top_bytes"])]
-        if not top["is_file"]:
-            below = storage.list_folder(f"{root}/{top['name']}", recursive=True)
-            found = [entry._replace(name=f"{top['name']}/{entry.name}") for entry in below if entry.is_file]
-        found = [entry for entry in found if not storage.is_internal(entry.name)]
-        yield {"archive": [entry.name for entry in found], "size_bytes": [entry.size_bytes for entry in found]}
-
-    tops = local_table(spark, storage.list_folder(root), "name string, is_file boolean, top_bytes bigint")
-    files = expand_rows(tops, list_files, "archive string, size_bytes bigint").select("archive", "size_bytes")
+    files = list_files(spark, root).withColumnRenamed("name", "archive")
     tree, feed_id, folder, file_name = (F.regexp_extract("archive", _LAYOUT, group) for group in range(1, 5))
     return materialize(files).withColumns(
-        {
-            "tree": tree,
-            "feed_id": F.zeroifnull(feed_id.try_cast("bigint")),
-            "folder": folder,
-            "file_name": file_name,
-            "path": F.concat(F.lit(f"{root}/"), "archive"),
-        }
+        {"tree": tree, "feed_id": F.zeroifnull(feed_id.try_cast("bigint")), "folder": folder, "file_name": file_name}
     )

@@ -2,38 +2,100 @@
 
 import io
 import zipfile
+from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Iterator
-from functools import partial
-from typing import BinaryIO, NamedTuple
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import zstandard
 
 from wakeline import storage
 from wakeline.functions.names import ZSTD_SUFFIX
+from wakeline.problems import describe
 
 # Small, because a chunk of Zstandard input is unpacked in one piece.
 _PACKED_CHUNK_BYTES = 64 << 10
 _MAX_WINDOW_BYTES = 1 << 31
+_FRAME_HEADER_BYTES = 18
 
 
 class StorageFailure(Exception):
     """The store could not be read. That says nothing about the archive, so the task fails and Spark repeats it."""
 
 
-class Member(NamedTuple):
-    """An entry of an archive. ``unpack`` yields its bytes and raises if they are damaged."""
+class DamagedArchive(Exception):
+    """An archive does not unpack, or fails a checksum."""
+
+
+@contextmanager
+def _as_damage() -> Iterator[None]:
+    try:
+        yield
+    except (StorageFailure, MemoryError):
+        raise
+    except Exception as failure:
+        # Damaged bytes surface as errors of many unrelated types, from the codecs as well as from header parsing.
+        raise DamagedArchive(describe(failure)) from failure
+
+
+class Member(ABC):
+    """An entry of an archive. Once unpacked, it knows the ``window_bytes`` that its widest Zstandard frame needs."""
 
     name: str
-    unpack: Callable[[], Iterator[bytes]]
+    window_bytes = 0
+
+    def unpack(self) -> Iterator[bytes]:
+        """Its bytes. Raises :class:`DamagedArchive`, possibly only after the last of them."""
+        with _as_damage():
+            yield from self._chunks()
+
+    def check(self) -> None:
+        deque(self.unpack(), maxlen=0)
+
+    @abstractmethod
+    def _chunks(self) -> Iterator[bytes]: ...
+
+
+class _ZipEntry(Member):
+    def __init__(self, bundle: zipfile.ZipFile, entry: zipfile.ZipInfo):
+        self.name, self._bundle, self._entry = entry.filename, bundle, entry
+
+    def _chunks(self) -> Iterator[bytes]:
+        with self._bundle.open(self._entry) as stream:
+            yield from storage.chunks_of(stream)
+
+
+class _Frames(Member):
+    """The content of consecutive Zstandard frames. The library's stream reader would hide a cut-off end."""
+
+    def __init__(self, name: str, stream: BinaryIO):
+        self.name, self._stream = name, stream
+
+    def _chunks(self) -> Iterator[bytes]:
+        self._stream.seek(0)
+        frame, header = None, b""
+        for packed in storage.chunks_of(self._stream, _PACKED_CHUNK_BYTES):
+            while packed:
+                if frame is None or frame.eof:
+                    frame, header = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj(), b""
+                header += packed[: _FRAME_HEADER_BYTES - len(header)]
+                yield frame.decompress(packed)
+                packed = frame.unused_data
+                if frame.eof:
+                    self.window_bytes = max(self.window_bytes, zstandard.get_frame_parameters(header).window_size)
+        if frame is None or not frame.eof:
+            raise EOFError("the Zstandard data is empty or cut off")
 
 
 def list_members(archive: dict) -> list[Member]:
     """The members, in stored order, of an archive given by ``file_name`` and either ``payload`` or ``path``."""
-    stream = io.BytesIO(archive["payload"]) if "payload" in archive else _StoredFile(archive["path"])
-    if archive["file_name"].endswith(ZSTD_SUFFIX):
-        return [Member(archive["file_name"].removesuffix(".zst"), partial(_unpack_frames, stream))]
-    bundle = zipfile.ZipFile(stream)
-    return [Member(entry.filename, partial(_unpack_entry, bundle, entry)) for entry in bundle.infolist()]
+    with _as_damage():
+        stream = io.BytesIO(archive["payload"]) if "payload" in archive else _StoredFile(archive["path"])
+        if archive["file_name"].endswith(ZSTD_SUFFIX):
+            return [_Frames(archive["file_name"].removesuffix(".zst"), stream)]
+        bundle = zipfile.ZipFile(stream)
+        return [_ZipEntry(bundle, entry) for entry in bundle.infolist()]
 
 
 class MemberReader:
@@ -73,22 +135,3 @@ class _StoredFile:
             raise
         except OSError as error:
             raise StorageFailure(str(error)) from error
-
-
-def _unpack_frames(stream: BinaryIO) -> Iterator[bytes]:
-    """The content of consecutive Zstandard frames. The library's stream reader would hide a cut-off end."""
-    stream.seek(0)
-    frame = None
-    for packed in storage.chunks_of(stream, _PACKED_CHUNK_BYTES):
-        while packed:
-            if frame is None or frame.eof:
-                frame = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj()
-            yield frame.decompress(packed)
-            packed = frame.unused_data
-    if frame is None or not frame.eof:
-        raise EOFError("the Zstandard data is empty or cut off")
-
-
-def _unpack_entry(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with bundle.open(entry) as stream:
-        yield from storage.chunks_of(stream)

@@ -8,6 +8,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import NativeFile, fs
@@ -29,6 +30,7 @@ class Entry(NamedTuple):
     name: str
     is_file: bool
     size_bytes: int | None
+    stamp: str
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -55,7 +57,10 @@ def exists(uri: str) -> bool:
 def stamp(uri: str) -> str:
     """A text that differs whenever a file has been written again: its size and time of change."""
     system, path = _locate(uri)
-    info = system.get_file_info(path)
+    return _stamp_of(system.get_file_info(path))
+
+
+def _stamp_of(info: fs.FileInfo) -> str:
     return f"{info.size}@{info.mtime_ns}"
 
 
@@ -68,7 +73,7 @@ def list_folder(uri: str, recursive: bool = False) -> list[Entry]:
     """The entries of a folder in name order; a missing folder has none."""
     system, path = _locate(uri)
     found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    return sorted(Entry(info.path[len(path) :].lstrip("/"), info.is_file, info.size) for info in found)
+    return sorted(Entry(info.path[len(path) :].lstrip("/"), info.is_file, info.size, _stamp_of(info)) for info in found)
 
 
 def open_file(uri: str) -> NativeFile:
@@ -87,8 +92,9 @@ def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
         yield from chunks_of(stream, size)
 
 
-def write_file(uri: str, chunks: Iterable[bytes], drafts: str | None = None) -> int:
-    """Write a file under a private name, give it its real name once complete, and return its size.
+@contextmanager
+def new_file(uri: str, drafts: str | None = None) -> Iterator[NativeFile]:
+    """Write a file under a private name within a block, and give it its real name once it is complete.
 
     Readers see the earlier file or the new one, never a part, and repeated task attempts do not collide. Jobs name
     a folder of their own for ``drafts``, so that what a lost executor leaves half-written goes with that folder.
@@ -99,13 +105,18 @@ def write_file(uri: str, chunks: Iterable[bytes], drafts: str | None = None) ->
     draft = f"{_locate(drafts)[1] if drafts else folder}/.draft-{uuid.uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None) as stream:
-            size = sum(stream.write(chunk) for chunk in chunks)
+            yield stream
         system.move(draft, path)
     except BaseException:
         if system.get_file_info(draft).is_file:
             system.delete_file(draft)
         raise
-    return size
+
+
+def write_file(uri: str, chunks: Iterable[bytes], drafts: str | None = None) -> int:
+    """Write a :func:`new_file` and return its size."""
+    with new_file(uri, drafts) as stream:
+        return sum(stream.write(chunk) for chunk in chunks)
 
 
 def read_json(uri: str) -> object:
