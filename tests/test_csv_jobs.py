@@ -2,15 +2,17 @@
 
 import pytest
 
-from tests.support import assert_same_rows, at, column_of, plan_of, read_tree, tuples_of, write_tree
+from tests.naive import tracks as naive
+from tests.support import assert_same_rows, at, column_of, plan_of, read_tree, reports_of, tuples_of, wander, write_tree
 from wakeline.jobs import clean, read
 from wakeline.jobs.filter import filter_files, filter_months
 from wakeline.jobs.load import MonthTable, load_months
-from wakeline.jobs.simplify import simplify_files
+from wakeline.jobs.simplify import file_tracks, flag_in_order, simplify_files
 from wakeline.operators import records
 from wakeline.operators.boxes import Box
+from wakeline.operators.simplify import Simplifier
 from wakeline.schema import STANDARD_HEADER
-from wakeline.settings import SPLIT_BYTES
+from wakeline.settings import SLICE_ROWS, SPLIT_BYTES
 from wakeline.sinks.text_files import write_files
 from wakeline.sources.csv_files import ORIGIN, find_files, scan_tree
 
@@ -62,7 +64,7 @@ def test_filter_keeps_text_and_order_and_accounts_for_every_row(spark, tmp_path,
 def test_filter_leaves_no_stale_output_and_goes_on_after_a_missing_file(spark, tmp_path):
     source = write_tree(tmp_path / "in", {"a.csv": csv("Y,X", "45,-60"), "b.csv": csv("Y,X", "0,0")})
     output = write_tree(tmp_path / "out", {"cut_b.csv": "stale", "notes.txt": "mine"})
-    paths = find_files(spark, source) | {"gone.csv": f"file:{source}/gone.csv"}
+    paths = dict(tuples_of(find_files(spark, source), "source_file", "path")) | {"gone.csv": f"file:{source}/gone.csv"}
     result = filter_files(spark, paths, output, BOX, prefix="cut_", lon_column="X", lat_column="Y")
     assert read_tree(output, hidden=True) == {"cut_a.csv": csv("Y,X", "45,-60"), "notes.txt": "mine"}
     assert list(read_tree(tmp_path / "_retired").values()) == ["stale"]
@@ -197,3 +199,40 @@ def test_simplified_files_and_their_metrics(spark, tmp_path):
     }
     simplify_files(spark, paths, output, "tdtr", time_format="epoch")
     assert f"\n9,{at(0).timestamp():.0f},5.0," in read_tree(output)["202301/tdtr_a.csv"]
+
+
+def daily_files(root, sizes):
+    """Two files in time order, each with a track of every size. Returns the tracks of each file."""
+    tracks, tree = {}, {}
+    for day, name in enumerate(["a.csv", "b.csv"]):
+        rows = [fix for mmsi, size in enumerate(sizes, 95) for fix in wander(size, mmsi + day, mmsi=mmsi)]
+        rows = reports_of(sorted(rows, key=lambda fix: fix["base_date_time"]))
+        tracks[name] = sorted(naive.tracks(rows, "mmsi"), key=lambda track: track[0]["mmsi"])
+        tree[name] = csv(HEADER, *map(line_of, rows))
+    write_tree(root, tree)
+    return tracks
+
+
+def line_of(fix):
+    return f"{fix['mmsi']},{fix['base_date_time']:%Y-%m-%dT%H:%M:%S},{fix['lat']},{fix['lon']}"
+
+
+@pytest.mark.parametrize(("algorithm", "threshold"), [("vw", 2e-5), ("tdtr", 1e-3)])
+def test_pieces_of_ranges_and_long_tracks_join_in_vessel_order(spark, tmp_path, configure, algorithm, threshold):
+    configure(SLICE_ROWS.name, 64)
+    configure(SPLIT_BYTES.name, 5000)
+    tracks = daily_files(tmp_path / "in", [*[12] * 15, 300, 250, 1, 2, 280, *[30] * 8])
+    simplify_files(spark, find_files(spark, tmp_path / "in"), tmp_path / "out", algorithm, threshold)
+    for name, text in read_tree(tmp_path / "out", hidden=True).items():
+        kept = [naive.SIMPLIFIERS[algorithm](track, threshold) for track in tracks.pop(name.partition("_")[2])]
+        assert text == csv(STANDARD_HEADER, *[line_of(fix) + "," * 13 for track in kept for fix in track])
+    assert not tracks
+
+
+@pytest.mark.parametrize("largest_bytes", [1000, 10**9], ids=["small_files", "sampled"])
+def test_short_tracks_are_shuffled_and_sorted_once_and_never_stored(spark, tmp_path, largest_bytes):
+    daily_files(tmp_path, [20] * 5)
+    tracks = file_tracks(scan_tree(spark, tmp_path), largest_bytes)
+    for algorithm in ("vw", "tdtr"):
+        plan = plan_of(flag_in_order(tracks, Simplifier(algorithm), only_kept=True))
+        assert plan.count("hashpartitioning") == plan.count("Sort [") == 1 and "parquet" not in plan

@@ -1,22 +1,29 @@
-"""Simplifying the vessel tracks of CSV files."""
+"""Simplifying the vessel tracks of CSV files.
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+Positions are parsed once and shuffled once, into ranges of files and vessels. The task that simplifies a range also
+writes it, as one piece of the ordered output. Only a track that is too long for one task takes further steps.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.frames import for_each_row, spread, union_all
 from wakeline.functions.names import CSV_SUFFIX, prefixed
 from wakeline.functions.text import join_fields, quote
-from wakeline.operators import records
+from wakeline.operators import ranges, records
 from wakeline.operators.measures import evaluate_tracks
-from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier, kept_fixes
+from wakeline.operators.sequences import Sequences
+from wakeline.operators.simplify import DEFAULT_THRESHOLD, Simplifier
+from wakeline.operators.slicing import sample_rate
 from wakeline.operators.tracks import fixes, tracks_of
 from wakeline.problems import warn_of
-from wakeline.schema import REPORT_KEY, STANDARD_HEADER
+from wakeline.schema import POSITION_COLUMNS, REPORT_KEY, STANDARD_HEADER
 from wakeline.session import Location, checkpoint, materialize
-from wakeline.sinks.text_files import retire_files, write_files
-from wakeline.sources.csv_files import ORIGIN, scan_files
+from wakeline.settings import SLICE_ROWS
+from wakeline.sinks.text_files import retire_files, text_files, write_files
+from wakeline.sources.csv_files import ORIGIN, Files, FileScan, scan_files
 
 # Column -> header name in a metrics file, in the order written. A file has either the distances or their estimates.
 METRIC_NAMES = {
@@ -33,6 +40,9 @@ METRIC_NAMES = {
     "ship_type": "ship_type",
 }
 
+_TRACK, _TRACK_ORDER = ("dataset", "mmsi"), ("base_date_time", *ORIGIN)
+_SHORTEST_FIX_BYTES = len("1,2000-1-1 0:0:0,0,0")
+
 
 @dataclass(frozen=True)
 class Simplified:
@@ -51,7 +61,7 @@ def _output_name(prefix: str) -> Column:
 
 def simplify_files(
     spark: SparkSession,
-    paths: Mapping[str, str],
+    paths: Files,
     destination: Location,
     algorithm: str = "vw",
     threshold: float = DEFAULT_THRESHOLD,
@@ -71,25 +81,56 @@ def simplify_files(
     )
     skipped = scan.files.select("source_file", problem.alias("problem")).dropna()
     warn_of(skipped, "Not simplified")
-    usable = scan.files.where(problem.isNull()).select("dataset").distinct()
-    unusable = scan.files.join(usable, "dataset", "left_anti").select("dataset").distinct()
-
-    def write(rows: DataFrame, prefix: str, header: str, line: Column, order: list[str]) -> None:
-        name = _output_name(prefix)
-        retire_files(unusable.select(name), destination)
-        files = usable.select(name, F.lit(header).alias("header"))
-        write_files(rows.select(name, *order, line.alias("line_text")), files, destination, order)
-
-    track_order = ["base_date_time", *ORIGIN]
-    parsed = materialize(fixes(records.positions(scan.lines, ["dataset", *ORIGIN])))
-    flagged = simplifier.flag(tracks_of(parsed, ["dataset", "mmsi"], track_order))
-    flagged = (flagged if with_metrics else flagged.where(F.col("keep"))).transform(materialize)
-    kept, metrics = kept_fixes(flagged), None
-    write(kept, f"{algorithm}_", STANDARD_HEADER, position_line, ["mmsi", *track_order])
+    outputs = scan.files.groupBy("dataset").agg(F.sum(F.when(problem.isNull(), F.col("size_bytes"))).alias("size"))
+    outputs, name = checkpoint(outputs.withColumn("is_usable", F.isnotnull("size"))), _output_name(f"{algorithm}_")
+    largest, n_clashes = outputs.agg(F.zeroifnull(F.max("size")), F.count("*") - F.count_distinct(name)).first()
+    if n_clashes:
+        raise ValueError("A merged month and a file would have the same output; simplify them to different places")
+
+    def finish(file: dict) -> None:
+        if file["is_usable"]:
+            output.join_pieces(file["name"], STANDARD_HEADER)
+        else:
+            output.retire(file["name"])
+
+    ordered = flag_in_order(file_tracks(scan, largest), simplifier, only_kept=not with_metrics)
+    with text_files(spark, destination) as output:
+        written = output.adding_pieces(ordered, name, ranges.piece_number(), F.when(F.col("keep"), position_line))
+        flagged = materialize(written.select("dataset", *ORIGIN, *POSITION_COLUMNS, "keep"))
+        for_each_row(spread(outputs.select(name, "is_usable"), "name"), finish)
+    metrics = None
     if with_metrics:
-        metrics = checkpoint(evaluate_tracks(flagged, exact_metrics))
-        names = {column: name for column, name in METRIC_NAMES.items() if column in metrics.columns}
-        line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in names)
-        write(metrics, f"eval_{algorithm}_", ",".join(names.values()), line, ["mmsi"])
+        metrics = checkpoint(evaluate_tracks(tracks_of(flagged, _TRACK, _TRACK_ORDER), exact_metrics))
+        _write_metrics(metrics, outputs, destination, _output_name(f"eval_{algorithm}_"))
         metrics = metrics.withColumnRenamed("dataset", "source_file")
-    return Simplified(kept.drop("dataset"), metrics, skipped)
+    return Simplified(flagged.where("keep").drop("dataset", "keep"), metrics, skipped)
+
+
+def file_tracks(scan: FileScan, largest_bytes: int) -> Sequences:
+    """The tracks of each dataset, in ranges. Lines are sampled for that, unless even the largest dataset fits a task."""
+    spark = scan.files.sparkSession
+
+    def fixes_in(lines: DataFrame) -> DataFrame:
+        return fixes(records.positions(lines, ["dataset", *ORIGIN]))
+
+    if (most_rows := largest_bytes // _SHORTEST_FIX_BYTES) <= 2 * SLICE_ROWS.of(spark):
+        return ranges.in_one_range(fixes_in(scan.lines), _TRACK, _TRACK_ORDER, most_rows)
+    sample = checkpoint(fixes_in(scan.sample(sample_rate(spark))).select(*_TRACK, *_TRACK_ORDER))
+    return ranges.in_ranges(fixes_in(scan.lines), _TRACK, _TRACK_ORDER, sample)
+
+
+def flag_in_order(tracks: Sequences, simplifier: Simplifier, only_kept: bool) -> DataFrame:
+    """The fixes of tracks in ranges with ``keep``, each piece of the output in order and in one partition."""
+    if tracks.has_long_groups:
+        # Short and long tracks part ways here, and storing them costs less than parsing them twice.
+        tracks = replace(tracks.transform(materialize), are_long_groups_stored=True)
+    parts = [ranges.short_groups_in_order(tracks), *[tracks.long_groups()] * tracks.has_long_groups]
+    return union_all(simplifier.flag(part).where(F.col("keep") | (not only_kept)).arranged().rows for part in parts)
+
+
+def _write_metrics(metrics: DataFrame, outputs: DataFrame, destination: Location, name: Column) -> None:
+    names = {column: header for column, header in METRIC_NAMES.items() if column in metrics.columns}
+    line = join_fields(quote(F.col(column)) if column == "ship_type" else F.col(column) for column in names)
+    retire_files(outputs.where(~F.col("is_usable")).select(name), destination)
+    files = outputs.where("is_usable").select(name, F.lit(",".join(names.values())).alias("header"))
+    write_files(metrics.select(name, "mmsi", line.alias("line_text")), files, destination, ["mmsi"])

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wakeline.frames import in_turns, spread
 from wakeline.kernels.batches import whole_groups
 from wakeline.operators.joins import broadcast_if_small
-from wakeline.operators.slicing import LONG_GROUP, SLICE, as_whole_groups, slice_groups
+from wakeline.operators.slicing import LONG_GROUP, SLICE, Slicing, as_whole_groups, slice_groups
 from wakeline.session import checkpoint, materialize
 
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
@@ -48,9 +48,11 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Slice the groups. This runs a Spark job over the key and order columns, so store costly rows first."""
-        keys, order = tuple(keys), tuple(order)
-        sliced = slice_groups(rows, keys, order)
-        return cls(sliced.rows, keys, order, sliced.slice_rows, sliced.most_rows, sliced.has_long_groups)
+        return cls.of_slicing(slice_groups(rows, tuple(keys), tuple(order)), keys, order)
+
+    @classmethod
+    def of_slicing(cls, sliced: Slicing, keys: Sequence[str], order: Sequence[str]) -> Self:
+        return cls(sliced.rows, tuple(keys), tuple(order), sliced.slice_rows, sliced.most_rows, sliced.has_long_groups)
 
     @classmethod
     def of_short_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int) -> Self:
@@ -81,6 +83,13 @@ class Sequences:
             return self.transform(lambda rows: in_turns(rows, [*self.keys, LONG_GROUP], SLICE).select(rows.columns))
         return self.transform(lambda rows: spread(rows, *self.slice_keys))
 
+    def arranged(self) -> Self:
+        """Bring the rows of each slice into one partition, and into order."""
+        if self.is_arranged:
+            return self
+        rows = self.gathered().rows.sortWithinPartitions(*self.slice_keys, *self.order)
+        return replace(self, rows=rows, is_arranged=True)
+
     def short_groups(self) -> Self:
         """The groups that fit one task."""
         return replace(self, rows=self.rows.where(F.col(LONG_GROUP).isNull()), has_long_groups=False)
@@ -153,9 +162,7 @@ class Sequences:
         Slice ``i`` is rows ``offsets[i]`` to ``offsets[i + 1]``. Unlike one Python call per group, this lets NumPy
         work on thousands of short groups at once.
         """
-        slice_keys, arranged = self.slice_keys, self.rows
-        if not self.is_arranged:
-            arranged = self.gathered().rows.sortWithinPartitions(*slice_keys, *self.order)
+        slice_keys, arranged = self.slice_keys, self.arranged().rows
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table, offsets in whole_groups(batches, slice_keys):
@@ -183,7 +190,7 @@ class Sequences:
     def _windowed(self, local: dict[str, Column], carried: dict[str, Column], merge: Callable) -> Self:
         """Add ``merge(local, carried)`` per name: a window within the slice and a window over slice aggregates."""
         if not self.has_long_groups:
-            return self.transform(lambda rows: rows.withColumns(local))
+            return replace(self, rows=self.rows.withColumns(local))
         stored, carries = self._with_long_groups_stored(), {name: f"_carried_{name}" for name in carried}
         # If the carries are too large to broadcast, this hash keeps the short groups from meeting in one task.
         rows = stored.rows.withColumn("_key_hash", F.hash(F.lit(0), *self.keys))

@@ -3,10 +3,11 @@
 Cuts are rows of a sample. They decide only where slices end; any choice gives the same exact results.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.frames import with_computed
@@ -31,27 +32,44 @@ _PART_OF_FAIR_SHARE = 0.75
 
 @dataclass(frozen=True)
 class Slicing:
-    """Rows with ``_long_group``, which numbers the groups that were cut, and ``_slice``, which rises within one."""
+    """Rows with ``_long_group``, which numbers the groups that were cut, and ``_slice``, which rises within one.
+
+    ``cuts`` has the keys of those groups and where they were cut; it is None if there is none.
+    """
 
     rows: DataFrame
     slice_rows: int
     most_rows: int
-    has_long_groups: bool
+    cuts: pa.Table | None
+
+    @property
+    def has_long_groups(self) -> bool:
+        return self.cuts is not None
+
+
+def sample_rate(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(spark))
 
 
-def slice_groups(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> Slicing:
-    """Cut the groups that fill more than two slices. This scans the key and order columns once."""
-    rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(rows.sparkSession))
+def slice_groups(
+    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], sample: DataFrame | None = None
+) -> Slicing:
+    """Cut the groups that fill more than two slices.
+
+    This scans the key and order columns once, unless the caller has a cheaper ``sample`` at the :func:`sample_rate`.
+    """
+    rate = sample_rate(rows.sparkSession)
     # PySpark ignores the seed unless the fraction is passed by name too.
-    sample = rows.select(*keys, *order).sample(fraction=rate, seed=1).persist()
+    sample = rows.select(*keys, *order).sample(fraction=rate, seed=1) if sample is None else sample
+    sample.persist()
     try:
         cuts, samples_per_slice, largest = _choose_cuts(sample, keys, order)
     finally:
         sample.unpersist()
     slice_rows, most_rows = round(samples_per_slice / rate), round((largest + 1) / rate)
     if cuts is None or not cuts.num_rows:
-        return Slicing(as_whole_groups(rows), slice_rows, most_rows, has_long_groups=False)
-    return Slicing(_assign_slices(rows, keys, order, cuts), slice_rows, most_rows, has_long_groups=True)
+        return Slicing(as_whole_groups(rows), slice_rows, most_rows, cuts=None)
+    return Slicing(_assign_slices(rows, keys, order, cuts), slice_rows, most_rows, cuts)
 
 
 def as_whole_groups(rows: DataFrame) -> DataFrame:
@@ -86,7 +104,6 @@ def _choose_cuts(
 
 
 def _assign_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: pa.Table) -> DataFrame:
-    """Count the cuts at or before each row by a binary search, one projection per halving."""
     most_cuts = max(len(points) for points in cuts["_cuts"])
     numbered = cuts.append_column(LONG_GROUP, pa.array(range(cuts.num_rows), pa.int32()))
     long_groups = rows.sparkSession.createDataFrame(numbered)
@@ -95,9 +112,14 @@ def _assign_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...
         searched = rows.join(F.broadcast(long_groups), [F.equal_null(key, f"_cut_{key}") for key in keys], "left")
     else:
         searched = rows.withColumns({"_cuts": long_groups.select("_cuts").scalar(), LONG_GROUP: F.lit(0)})
-    searched = searched.withColumns({SLICE: F.lit(0), "_place": F.struct(*order)})
+    return count_cuts(searched, order, most_cuts).select(*rows.columns, LONG_GROUP, F.col("_n_cuts").alias(SLICE))
+
+
+def count_cuts(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace the sorted ``_cuts`` by ``_n_cuts``: how many lie at or before the row. Each projection halves them."""
+    searched, n_cuts = rows.withColumns({"_n_cuts": F.lit(0), "_place": F.struct(*order)}), F.col("_n_cuts")
     for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + (1 << power)
+        further = n_cuts + (1 << power)
         is_passed = F.get("_cuts", further - 1) <= F.col("_place")
-        searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    return with_computed(searched.select(*rows.columns, LONG_GROUP, SLICE), **{SLICE: F.col(SLICE)})
+        searched = searched.withColumn("_n_cuts", F.when(is_passed, further).otherwise(n_cuts))
+    return with_computed(searched.drop("_cuts", "_place"), _n_cuts=n_cuts)
