@@ -24,6 +24,7 @@ from tests.support import (
     zipped,
 )
 from wakeline import storage
+from wakeline.jobs.organize import organize_store
 from wakeline.operators.boxes import BOUNDS, Box
 from wakeline.operators.tracks import FIX_COLUMNS
 from wakeline.operators.vessels import latest_fixes
@@ -171,6 +172,18 @@ def test_archive_loader(spark, tmp_path):
     assert tuples_of(job.positions.read(), "archive_id", "line_no") == [(0, 2), (3, 2)]
 
 
+def test_a_sound_copy_makes_up_for_a_damaged_one_exactly_once(spark, tmp_path):
+    refetched, beside, twins = (f"2023_AIS_2023_01_0{day}.zip" for day in (1, 2, 3))
+    first = {refetched: "", f"202301/{beside}": SOUND[:-30]}
+    second = dict.fromkeys([refetched, beside, twins, f"202301/{twins}"], SOUND)
+    store, job = tmp_path / "store", ArchiveLoader(spark, tmp_path / "live")
+    run_with_a_stop(job, store, lambda: write_tree(store, first), lambda: write_tree(store, second))
+    organize_store(spark, store)
+    job.start(store).awaitTermination()
+    assert tuples_of(job.read(), "status", "n_positions") == [("loaded", 1)] * 3
+    assert column_of(job.positions.read(), "archive_id") == column_of(job.read(), "archive_id")
+
+
 def test_a_watched_store_gives_each_archive_once_even_if_it_is_organized(spark, tmp_path):
     name, job = "2023_AIS_2023_01_31.zip", ArchiveLoader(spark, tmp_path / "live")
     store = write_tree(tmp_path / "store", {})

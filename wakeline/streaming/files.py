@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.frames import local_table
-from wakeline.functions.names import CSV_SUFFIX, archive_month, has_suffix
+from wakeline.functions.names import archive_month, has_suffix
 from wakeline.functions.text import strip
 from wakeline.operators import records
 from wakeline.operators.boxes import Box
+from wakeline.operators.dedupe import first_rows
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.tracks import is_report
 from wakeline.schema import POSITION_COLUMNS, POSITION_SCHEMA
 from wakeline.session import Location, materialize, qualified
 from wakeline.sinks.tables import Table, partition_values
-from wakeline.sources import archives
 from wakeline.sources.csv_files import ORIGIN, FileScan, find_files, month_folder, scan_files
+from wakeline.sources.one_pass import OnePass
 from wakeline.sources.store import list_store
 from wakeline.streaming.runner import ListedFiles, Pace
 
@@ -34,14 +34,14 @@ class _MonthFolderWatch(ABC):
         """Take up what is new in the tree: once, or at every interval until the query is stopped."""
 
         def listing() -> DataFrame:
-            files = local_table(self.spark, find_files(self.spark, tree).items(), "source_file string, path string")
+            files = find_files(self.spark, tree).select("source_file", "path")
             return files.where(month_folder(F.col("source_file")).isNotNull())
 
-        return ListedFiles(self.spark, listing, "source_file").start(self.write_batch, self.home, pace)
+        return ListedFiles(self.spark, listing, ["source_file"]).start(self.write_batch, self.home, pace)
 
     def write_batch(self, notices: DataFrame, batch_id: int) -> None:
         # A file is offered only once, so one that cannot be read must fail its batch rather than be passed over.
-        scan = scan_files(self.spark, dict(notices.collect()), strict=True)
+        scan = scan_files(self.spark, notices, strict=True)
         self.table.put(self._new_rows(scan, batch_id).withColumn("batch_id", F.lit(batch_id)))
 
     @abstractmethod
@@ -89,7 +89,8 @@ class ArchiveLoader:
     """Appends the positions of each archive that lands in a store to a table, and its outcome to a ledger.
 
     An empty file is a failed archive. A ``catalog`` can give each ``archive`` path its ``archive_id``. Otherwise the
-    id is a hash of its feed, month and name, which stays the same when the store is organized.
+    id is a hash of its feed, month and name, which stays the same when the store is organized. Every file that is
+    new or rewritten is looked at until its id is loaded, so a sound copy makes up for a damaged one, exactly once.
     """
 
     _ORIGIN = ("archive_id", "member_no", "line_no")
@@ -105,7 +106,7 @@ class ArchiveLoader:
 
     def start(self, store: Location, pace: Pace = Pace()) -> StreamingQuery:
         """Take up what is new in the store: once, or at every interval until the query is stopped."""
-        arrivals = ListedFiles(self.spark, lambda: self._listing(store), "archive_id")
+        arrivals = ListedFiles(self.spark, lambda: self._listing(store), ["path", "stamp"])
         return arrivals.start(self.write_batch, self.home, pace)
 
     def _listing(self, store: Location) -> DataFrame:
@@ -114,31 +115,33 @@ class ArchiveLoader:
         archive_id = F.xxhash64("tree", month, "file_name")
         if self.catalog is not None:
             files, archive_id = files.join(self.catalog, "archive", "left"), F.coalesce("archive_id", archive_id)
-        return files.select(archive_id.cast("bigint").alias("archive_id"), "file_name", "path")
+        return files.select(archive_id.cast("bigint").alias("archive_id"), "file_name", "path", "size_bytes", "stamp")
 
     def read(self) -> DataFrame:
         """The ledger: 'loaded', 'failed' or 'ignored' (no archive by its name), with counts of members and lines."""
-        return self.ledger.read().select("archive_id", "status", *self._COUNTERS)
+        latest = first_rows(self.ledger.read().withColumn("age", -F.col("batch_id")), ["archive_id"], ["age"])
+        return latest.select("archive_id", "status", *self._COUNTERS)
 
     def write_batch(self, notices: DataFrame, batch_id: int) -> None:
-        known = self.ledger.read().where(F.col("batch_id") < batch_id)
-        notices = materialize(notices.dropDuplicates(["archive_id"]).join(known, "archive_id", "left_anti"))
-        is_archive = has_suffix(F.col("file_name"))
-        contents = archives.inspect_archives(notices.where(is_archive))
+        loaded = self.ledger.read().where((F.col("batch_id") < batch_id) & (F.col("status") == "loaded"))
+        files = notices.dropDuplicates(["path"]).join(loaded, "archive_id", "left_anti")
+        files = materialize(files.withColumns({"archive": F.col("path"), "packed_bytes": F.col("size_bytes")}))
+        is_archive, batch = has_suffix(F.col("file_name")), F.lit(batch_id).alias("batch_id")
 
-        lines = records.with_values(records.split_lines(archives.data_lines(contents, ["archive_id", "member_no"])))
+        reading = OnePass(files.where(is_archive), ["archive_id"])
+        lines = records.with_values(records.split_lines(reading.lines))
         is_position = (records.is_record() & is_report()).alias("is_position")
-        parsed = materialize(lines.select(*self._ORIGIN, is_position, *POSITION_COLUMNS))
-        batch = F.lit(batch_id).alias("batch_id")
-        self.positions.put(parsed.where("is_position").select(*self._ORIGIN, *POSITION_COLUMNS, batch))
+        parsed, outcomes = reading.store(lines.select("archive", *self._ORIGIN, is_position, *POSITION_COLUMNS))
+        # Of several copies of one archive, a sound one counts, since its error is null.
+        outcomes = outcomes.unionByName(files.where(~is_archive), allowMissingColumns=True)
+        chosen = materialize(first_rows(outcomes, ["archive_id"], ["error", "archive"]))
+        parsed = parsed.join(broadcast_if_small(chosen.select("archive")), "archive", "left_semi")
+        # A repeated batch may find that files have moved since, and must then take back what it stored for them.
+        self.positions.replace(parsed.where("is_position").select(*self._ORIGIN, *POSITION_COLUMNS, batch), [batch_id])
 
-        members = contents.groupBy("archive_id").agg(
-            F.max("error").alias("error"), F.count_if(F.col("member").endswith(CSV_SUFFIX)).alias("n_csv_members")
-        )
         counts = parsed.groupBy("archive_id").agg(
             F.count_if("is_position").alias("n_positions"), F.count_if(~F.col("is_position")).alias("n_rejected")
         )
-        status = F.when(~is_archive, "ignored").when(F.isnull("error"), "loaded").otherwise("failed")
-        outcomes = notices.join(members, "archive_id", "left").join(counts, "archive_id", "left")
+        status = F.when(~is_archive, "ignored").when(F.isnull("error"), "loaded").otherwise("failed").alias("status")
         counters = [F.zeroifnull(name).alias(name) for name in self._COUNTERS]
-        self.ledger.put(outcomes.select("archive_id", status.alias("status"), *counters, "error", batch))
+        self.ledger.put(chosen.join(counts, "archive_id", "left").select("archive_id", status, *counters, "error", batch))

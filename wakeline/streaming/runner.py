@@ -53,7 +53,7 @@ def start(
 
 @dataclass(frozen=True)
 class ListedFiles:
-    """A stream of the rows of ``listing()``, which describe files, with each value of their ``key`` once.
+    """A stream of the rows of ``listing()``, which describe files, with each value of their ``keys`` once.
 
     Spark's file source passes over empty files and over names that start with ``_`` or ``.``. So the new rows of a
     listing are written down as *notices*, one batch to a Parquet file, and the stream reads those.
@@ -61,7 +61,7 @@ class ListedFiles:
 
     spark: SparkSession
     listing: Callable[[], DataFrame]
-    key: str
+    keys: list[str]
 
     def start(self, write_batch: Callable[[DataFrame, int], None], home: str, pace: Pace) -> StreamingQuery:
         """Take up what is new: once, or at every interval until the query is stopped."""
@@ -71,7 +71,7 @@ class ListedFiles:
             return start(clock, lambda *_: drain().awaitTermination(), f"{home}/clock", pace)
         files, notices, one_file = self.listing(), f"{home}/notices", Pace(files_per_batch=1)
         storage.make_folder(notices)
-        new = files.join(self.spark.read.schema(files.schema).parquet(notices), self.key, "left_anti")
+        new = files.join(self.spark.read.schema(files.schema).parquet(notices), self.keys, "left_anti")
         if not new.isEmpty():
             clustered(new).write.option("maxRecordsPerFile", pace.files_per_batch).parquet(notices, mode="append")
         arrivals = file_reader(self.spark, one_file).schema(files.schema).parquet(notices)
