@@ -49,6 +49,10 @@ def _choice(cases: Iterable[tuple[Column, Column]], otherwise: Column) -> Column
     return F.coalesce(*[F.when(condition, value) for condition, value in cases], otherwise)
 
 
+def _turn(role: Column, text: Column) -> Column:
+    return F.struct(role.alias("role"), text.alias("text"))
+
+
 def _between(text: Column, prefix: str, suffix: str) -> Column:
     return text.substr(F.lit(len(prefix) + 1), F.length(text) - len(prefix) - len(suffix))
 
@@ -98,15 +102,17 @@ class ChatTemplate:
 
         One that backslashes break already gets a further one, so the step can be undone. All else stays as it is.
         """
-        return F.regexp_replace(text, self._control_start, r"$1\\")
+        may_hold_one = F.greatest(F.lit(False), *map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(may_hold_one, F.regexp_replace(text, self._control_start, r"$1\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._control_start + r"\\", "$1")
+        return F.when(text.contains("\\"), F.regexp_replace(text, self._control_start + r"\\", "$1")).otherwise(text)
 
     def turns(self, formatted: Column) -> Column:
         """Read a formatted text back, by its markers alone, into the ``role`` and original ``text`` of each turn."""
         any_end = "|".join(map(_literal, self._ends))
-        return F.transform(F.regexp_extract_all(formatted, F.lit(f"(?s).*?(?:{any_end})"), 0), self._read_turn)
+        escaped = F.transform(F.regexp_extract_all(formatted, F.lit(f"(?s).*?(?:{any_end})"), 0), self._read_turn)
+        return F.transform(escaped, lambda turn: _turn(self.unescape(turn["role"]), self.unescape(turn["text"])))
 
     def loss_text(self, segments: Column) -> Column:
         """All that lies under the loss mask of these segments, unescaped, with nothing between."""
@@ -114,15 +120,12 @@ class ChatTemplate:
         return F.array_join(F.transform(masked, lambda segment: self.unescape(segment["text"])), "")
 
     def _read_turn(self, framed: Column) -> Column:
-        def turn(role: Column, text: Column) -> Column:
-            return F.struct(role.alias("role"), self.unescape(text).alias("text"))
-
         opening, separator, closing = self.stray
         role, text = (F.substring_index(_between(framed, opening, closing), separator, side) for side in (1, -1))
-        cases = [(framed.contains(separator), turn(self.unescape(role), text))]
+        cases = [(framed.contains(separator), _turn(role, text))]
         for _, name, prefix, suffix in sorted(self.transitions, key=lambda transition: -len(transition.prefix)):
             fits = framed.startswith(prefix) & framed.endswith(suffix)
-            cases.append((fits, turn(F.lit(name), _between(framed, prefix, suffix))))
+            cases.append((fits, _turn(F.lit(name), _between(framed, prefix, suffix))))
         return _choice(cases, F.lit(None))
 
     @property
