@@ -105,9 +105,12 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a large result or the state of a loop once, as a Parquet table that later scans can prune."""
-    path = work_path(rows.sparkSession, "table")
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a large result or the state of a loop once, as a Parquet table that later scans can prune.
+
+    A :func:`work_path` that was taken before a block of :func:`temporary_work` lets the table outlast that block.
+    """
+    path = path or work_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
