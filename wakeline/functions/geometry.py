@@ -91,9 +91,9 @@ def synchronized_distance(fix: Column, start: Column, end: Column) -> Column:
     return planar_distance(interpolate(start, end, time_share(fix["base_date_time"], start, end)), fix)
 
 
-def grid_cell(cells_per_degree: float) -> list[Column]:
-    """``cell_x`` and ``cell_y`` of a row's ``lon`` and ``lat``."""
+def grid_cell(cells_per_degree: float, prefix: str = "") -> list[Column]:
+    """``cell_x`` and ``cell_y`` of a row's ``lon`` and ``lat``, whose names may have a prefix."""
     return [
-        F.floor(F.col("lon") * float(cells_per_degree)).cast("int").alias("cell_x"),
-        F.floor(F.col("lat") * float(cells_per_degree)).cast("int").alias("cell_y"),
+        F.floor(F.col(f"{prefix}lon") * float(cells_per_degree)).cast("int").alias("cell_x"),
+        F.floor(F.col(f"{prefix}lat") * float(cells_per_degree)).cast("int").alias("cell_y"),
     ]

@@ -1,4 +1,9 @@
-"""Connected components of the links in one task."""
+"""Connected components and shortest paths of a graph that fits one task."""
+
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -14,3 +19,22 @@ def least_connected(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
             root = further
         ends = root[ends]
     return nodes, nodes[root]
+
+
+def shorten_paths[Node](
+    costs: dict[Node, int], sources: Iterable[Node], links: Iterable[tuple[Node, Node, int]]
+) -> Iterator[tuple[Node, int]]:
+    """Dijkstra's algorithm from nodes with known ``costs``: the sources, and each node that they reach more cheaply."""
+    leaving = defaultdict(list)
+    for start, end, cost in links:
+        leaving[start].append((end, cost))
+    waiting = sorted((costs[node], node) for node in sources)
+    while waiting:
+        so_far, node = heapq.heappop(waiting)
+        if so_far > costs[node]:
+            continue
+        yield node, so_far
+        for end, cost in leaving[node]:
+            if so_far + cost < costs.get(end, math.inf):
+                costs[end] = so_far + cost
+                heapq.heappush(waiting, (costs[end], end))

@@ -65,14 +65,23 @@ def _cell_id(grid: Column, column: Column, row: Column) -> Column:
     return (column * 10_000 + row) * len(_GRIDS) + grid
 
 
+def _grid_index(degrees: Column) -> Column:
+    """The column or row of a coordinate on the row's ``_grid``."""
+    return F.floor(degrees / F.get(F.lit(list(_GRIDS)), "_grid"))
+
+
+def _in_cells(rows: DataFrame, west: Column, south: Column, east: Column, north: Column) -> DataFrame:
+    """One row for each ``_cell`` of its ``_grid`` that the extent covers."""
+    for name, low, high in (("_column", west, east), ("_row", south, north)):
+        rows = rows.withColumn(name, F.explode(F.sequence(_grid_index(low), _grid_index(high))))
+    return rows.withColumn("_cell", _cell_id(*map(F.col, ("_grid", "_column", "_row")))).drop("_column", "_row")
+
+
 def _covered_cells(boxes: DataFrame) -> DataFrame:
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
     grid = sum((extent > size * _CELLS_ACROSS).cast("int") for size in _GRIDS[:-1])
-    cells, size = boxes.where(is_valid_box()).withColumn("grid", grid), F.get(F.lit(list(_GRIDS)), "grid")
-    for axis in ("lon", "lat"):
-        covered = F.sequence(F.floor(F.col(f"min_{axis}") / size), F.floor(F.col(f"max_{axis}") / size))
-        cells = cells.withColumn(f"{axis}_cell", F.explode(covered))
-    return cells.select(_cell_id(*map(F.col, ("grid", "lon_cell", "lat_cell"))).alias("_cell"), "box_id", *BOUNDS)
+    cells = _in_cells(boxes.where(is_valid_box()).withColumn("_grid", grid), *map(F.col, BOUNDS))
+    return cells.select("_cell", "box_id", *BOUNDS)
 
 
 def match_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -86,3 +95,18 @@ def match_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
     probes = rows.where(is_on_earth(lon, lat)).withColumn("_cell", F.explode(F.array(*own_cells)))
     candidates = lookup(probes, _covered_cells(boxes), ["_cell"], "inner")
     return candidates.where(bounds_hold(F.struct(lon, lat))).drop("_cell")
+
+
+def match_extents(
+    rows: DataFrame, boxes: DataFrame, west: Column, south: Column, east: Column, north: Column
+) -> DataFrame:
+    """Like :func:`match_boxes`, for each valid box that a row's small extent meets.
+
+    The two may meet in several cells. Only the one that holds the south-western corner of their overlap counts.
+    """
+    probes = _in_cells(rows.withColumn("_grid", F.explode(F.lit(list(range(len(_GRIDS)))))), west, south, east, north)
+    candidates = lookup(probes, _covered_cells(boxes), ["_cell"], "inner")
+    corner = F.greatest(west, "min_lon"), F.greatest(south, "min_lat")
+    overlaps = (corner[0] <= F.least(east, "max_lon")) & (corner[1] <= F.least(north, "max_lat"))
+    is_first = F.col("_cell") == _cell_id(F.col("_grid"), *map(_grid_index, corner))
+    return candidates.where(overlaps & is_first).drop("_grid", "_cell")

@@ -55,12 +55,12 @@ def first_of_equal(tracks: Sequences, column: str) -> Sequences:
     return tracks.with_neighbours(column).where(_unless(F.col("previous")[column] == F.col(column)))
 
 
-def _judge_spikes(tracks: Sequences, max_knots: float) -> Sequences:
+def _judge_spikes(tracks: Sequences, max_knots: float, carried: Sequence[str] = ()) -> Sequences:
     def knots(neighbour: str, seconds: Column) -> Column:
         miles = great_circle_km(F.col(neighbour), this_fix()) / KM_PER_NAUTICAL_MILE
         return miles / (F.greatest(seconds, F.lit(SHORTEST_STEP_SECONDS)) / 3600)
 
-    speeds = with_adjacent_fixes(tracks).with_columns(
+    speeds = with_adjacent_fixes(tracks, *carried).with_columns(
         knots_in=knots("previous", seconds_since_previous()), knots_out=knots("following", seconds_until_following())
     )
     return speeds.with_columns(is_spike=(F.col("knots_in") > max_knots) & (F.col("knots_out") > max_knots))
@@ -78,11 +78,16 @@ def without_spikes(tracks: Sequences, max_knots: float = SPIKE_KNOTS) -> Sequenc
     return plausible.select(*tracks.to_frame().columns)
 
 
-def with_breaks(tracks: Sequences, max_gap: int = MAX_GAP_SECONDS, max_knots: float = SPIKE_KNOTS) -> Sequences:
-    """Add ``starts_line``: whether a silence, a jump or the antimeridian parts a fix from the ``previous`` one."""
+def with_breaks(
+    tracks: Sequences, max_gap: int = MAX_GAP_SECONDS, max_knots: float = SPIKE_KNOTS, carried: Sequence[str] = ()
+) -> Sequences:
+    """Add ``starts_line``: whether a silence, a jump or the antimeridian parts a fix from the ``previous`` one.
+
+    That one also has the ``carried`` columns.
+    """
     is_near = (F.abs(F.col("lon") - F.col("previous.lon")) <= 180) & (F.col("knots_in") <= max_knots)
     is_sailed = is_near & (seconds_since_previous() <= max_gap)
-    return _judge_spikes(tracks, max_knots).with_columns(starts_line=_unless(is_sailed))
+    return _judge_spikes(tracks, max_knots, carried).with_columns(starts_line=_unless(is_sailed))
 
 
 def jump_rates(tracks: Sequences, max_knots: float = SPIKE_KNOTS, shared_from: float = 0.05) -> DataFrame:

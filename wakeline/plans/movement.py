@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wakeline.jobs import map_lines
 from wakeline.jobs.curate import store_vessel_sketches
+from wakeline.jobs.routes import route_to_ports
 from wakeline.operators import movement, traffic
 from wakeline.operators.encounters import find_encounters
+from wakeline.operators.speed_limits import audit_speeds
 from wakeline.operators.strands import separate_strands
 from wakeline.operators.tracks import reports, tracks_of, valid_fixes
 from wakeline.operators.transits import count_transits
@@ -14,6 +16,7 @@ from wakeline.plans.common import (
     BOX_HOLDS_SQL,
     FIRST_OF_SECOND_SQL,
     IN_STUDY_BOX_SQL,
+    IS_VALID_BOX_SQL,
     REPORTS_SQL,
     STUDY_BOX,
     TRACK_SQL,
@@ -66,6 +69,39 @@ def count_cell_transits(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_transits(valid_tracks(spark, data_dir))
 
 
+def audit_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's time and distance inside every requested box, and how much of it was sailed above 10 knots."""
+    return audit_speeds(read_positions(spark, data_dir), read_table(spark, data_dir, "area_boxes"))
+
+
+AUDIT_SPEED_LIMITS_SQL = f"""
+    WITH steps AS (
+        SELECT *, {kilometres_sql("a")} AS km, lag(sog) OVER {TRACK_SQL} AS speed
+        FROM ({linked_sql(f"{VALID_FIXES_SQL} {FIRST_OF_SECOND_SQL}")})
+        QUALIFY t - a_t <= 1800 AND abs(lon - a_lon) <= 180 AND km / 1.852 * 3600 / greatest(t - a_t, 10) <= 60
+    ),
+    clipped AS (
+        SELECT box_id, mmsi, t - a_t AS seconds, km, CASE WHEN speed BETWEEN 0 AND 102.2e0 THEN speed END AS knots,
+            (min_lon - a_lon) / nullif(lon - a_lon, 0) AS w, (max_lon - a_lon) / nullif(lon - a_lon, 0) AS e,
+            (min_lat - a_lat) / nullif(lat - a_lat, 0) AS s, (max_lat - a_lat) / nullif(lat - a_lat, 0) AS n,
+            least(1, greatest(w, e), greatest(s, n)) - greatest(0, least(w, e), least(s, n)) AS inside
+        FROM steps JOIN area_boxes ON {IS_VALID_BOX_SQL}
+            AND least(lon, a_lon) <= max_lon AND greatest(lon, a_lon) >= min_lon
+            AND least(lat, a_lat) <= max_lat AND greatest(lat, a_lat) >= min_lat
+    )
+    SELECT box_id, mmsi, sum(inside * seconds) AS seconds_inside, sum(inside * km) AS distance_km,
+        coalesce(sum(inside * km) FILTER (knots > 10), 0) AS fast_km,
+        coalesce(sum(inside * km) FILTER (knots IS NULL), 0) AS unknown_km
+    FROM clipped WHERE inside >= 1e-6 GROUP BY box_id, mmsi
+"""
+
+
+def quickest_routes_to_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest time and next cell from every sailed cell to each port, on the network of all tracks."""
+    ports = read_table(spark, data_dir, "area_boxes").where(F.col("box_kind") == "port")
+    return route_to_ports(read_positions(spark, data_dir), ports, work_path(spark, "links")).routes
+
+
 def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map layer of trips without repeats and spikes, simplified and written as GeoJSON lines."""
     return map_lines.export_trip_lines(read_positions(spark, data_dir), work_path(spark, "trip-lines")).lines
