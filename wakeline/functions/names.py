@@ -35,6 +35,11 @@ def archive_day(name: Column) -> Column:
     return F.regexp_replace(_date_digits(name, _DAILY_NAMES), r"\A(?!0000)(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
+def geodatabase_month(name: Column) -> Column:
+    """The ``yyyymm`` of a geodatabase whose name ends in ``_YYYY_MM``; null for other names."""
+    return F.nullif(F.translate(F.regexp_extract(name, r"_(\d{4}_\d\d)\z", 1), "_", ""), F.lit(""))
+
+
 def prefixed(path: Column, prefix: str) -> Column:
     """The relative path with a prefix before its last part."""
     name = F.substring_index(path, "/", -1)

@@ -107,15 +107,23 @@ def fetch_archives(
         pending = catalog.pending_archives(pending, list_store(spark, root).withColumn("folder", F.lit("")))
         if held_elsewhere is not None:
             pending = catalog.pending_archives(pending, held_elsewhere)
+    pending = pending.withColumn("archive", F.concat(feed_folder(), "target"))
+    report = fetch_files(pending, root, connections, retries, wait_seconds)
+    report = report.withColumn("status", F.when(F.isnull("error"), "fetched").otherwise("failed"))
+    if not report.where(F.isnotnull("error")).isEmpty():
+        raise JobFailed("Some archives could not be fetched", report)
+    return report
+
+
+def fetch_files(pending: DataFrame, root: str, connections: int, retries: int, wait_seconds: float) -> DataFrame:
+    """Fetch each ``url`` to the place ``archive`` under a qualified path. Adds ``size_bytes``, or else an ``error``."""
 
     def fetch(archive: dict) -> Iterator[dict]:
         path, url = f"{root}/{archive['archive']}", archive["url"]
         yield _attempt(lambda: storage.write_file(path, _download(url), drafts), "size_bytes", retries, wait_seconds)
 
-    pending = pending.withColumn("archive", F.concat(feed_folder(), "target")).repartition(connections, "archive")
     with storage.OwnFolder(root, "_draft") as drafts:
-        report = checkpoint(expand_rows(pending, fetch, "size_bytes bigint, error string"))
-    report = report.withColumn("status", F.when(F.isnull("error"), "fetched").otherwise("failed"))
-    if warn_of(report.where(F.col("status") == "failed").select("url", "error"), "Not fetched"):
-        raise JobFailed("Some archives could not be fetched", report)
+        dealt = pending.repartition(connections, "archive")
+        report = checkpoint(expand_rows(dealt, fetch, "size_bytes bigint, error string"))
+    warn_of(report.select("url", "error").dropna(), "Not fetched")
     return report
