@@ -24,9 +24,9 @@ from wakeline.frames import arrow_schema, parallelism, union_all
 from wakeline.kernels.batches import group_offsets
 from wakeline.llm import arrays
 from wakeline.llm.counting import BLOCK_BYTES, SHARD_KEYS
+from wakeline.llm.hash_filter import HashFilter, build_hash_filter
 from wakeline.llm.tables import stored
 from wakeline.llm.words import hashes_of, ngram_hashes
-from wakeline.settings import BROADCAST_BYTES
 
 # A phrase never reaches across a stop, and spaces part its words.
 STOPS, SPACES = b".,;:!?\n\v\f\r", b" \t"
@@ -36,32 +36,21 @@ _KINDS = np.array([_STOP if byte in STOPS else _SPACE if byte in SPACES else _LE
 
 _TEXT_BYTES_PER_TASK = 64 << 20
 _LANES_PER_TASK = 4
-_MOST_LANES = 1 << 20
-_PHRASES_PER_FILTER_WORD = 2
+_SMALLEST_LANE, _MOST_LANES = 1 << 12, 1 << 20
 _STRIPE_KEY = ["prefix", "lang", "lane"]
 _STRIPES = "prefix string, lang string, lane long, counter map<string, long>"
 _MERGED = "lang string, prefix string, total long, greatest long, extensions map<string, long>"
 
 
-def _filter_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a Bloom filter that each hash falls into, and its three bits there. ``n_words`` is a power of two."""
-    one, signed = np.int64(1), hashes.view(np.int64)
-    return signed & (n_words - 1), one << (signed >> 58 & 63) | one << (signed >> 52 & 63) | one << (signed >> 46 & 63)
-
-
 @dataclass(frozen=True)
 class _Prefixes:
     """What tasks know of the frequent phrases of one width: a filter of all, and the lanes of the ``heavy`` hashes."""
 
     width: int
-    filter_words: np.ndarray
+    known: HashFilter | None
     heavy: np.ndarray
     heavy_lanes: np.ndarray
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        indexes, masks = _filter_bits(hashes, len(self.filter_words))
-        return self.filter_words[indexes] & masks == masks
-
     def lanes_of(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.heavy):
             return np.ones(len(hashes), np.int64)
@@ -128,7 +117,7 @@ class _Block:
         if not prefixes.width:
             return np.arange(len(self.words)), np.zeros(len(self.words), np.uint64), self.words
         hashes, ranks = self.phrase_hashes(prefixes.width), arrays.ranks_of(self.piece_lengths)
-        is_frequent = (ranks >= prefixes.width - 1) & prefixes.may_hold(hashes)
+        is_frequent = (ranks >= prefixes.width - 1) & prefixes.known.may_hold(hashes)
         lasts = np.flatnonzero(is_frequent)
         return lasts, hashes[lasts], np.append(self.words * (is_frequent & (ranks > 0)), 0)[lasts + 1]
 
@@ -176,7 +165,7 @@ def merged_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFram
     texts = texts.select("lang", F.concat("text", F.lit(".")).alias("text"))
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_tasks = max(parallelism(texts.sparkSession), ceil(n_bytes / _TEXT_BYTES_PER_TASK))
-    empty_prefix = _Prefixes(0, np.zeros(1, np.int64), np.zeros(1, np.uint64), np.array([n_tasks]))
+    empty_prefix = _Prefixes(0, None, np.zeros(1, np.uint64), np.array([n_tasks]))
     passes = [_counted(texts, empty_prefix, min_count, n_tasks)]
     while len(passes) < max_words and (prefixes := _frequent_phrases(passes[-1], len(passes), n_tasks)):
         passes.append(_counted(texts, prefixes, min_count, n_tasks))
@@ -212,27 +201,24 @@ def extensions_of(stripes: DataFrame) -> DataFrame:
 def _frequent_phrases(stripes: DataFrame, width: int, n_tasks: int) -> _Prefixes | None:
     """Sum up the extensions of one pass for the next. Both the filter and the list of heavy phrases are bounded."""
     spark, phrases = stripes.sparkSession, extensions_of(stripes)
-    n_phrases, n_occurrences = phrases.agg(F.count("*"), F.sum("count")).first()
+    n_phrases, n_occurrences, greatest = phrases.agg(F.count("*"), F.sum("count"), F.max("count")).first()
     if not n_phrases:
         return None
-    most_words = 1 << max(0, BROADCAST_BYTES.of(spark).bit_length() - 5)
-    n_words = min(most_words, 1 << (n_phrases // _PHRASES_PER_FILTER_WORD).bit_length())
-    fair_share = ceil(n_occurrences / (_LANES_PER_TASK * n_tasks))
+    fair_share = max(_SMALLEST_LANE, n_occurrences // (_LANES_PER_TASK * n_tasks))
     lane_size = max(min(SHARD_KEYS.of(spark), fair_share), ceil(n_occurrences / _MOST_LANES))
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = _Block(batch).phrase_hashes(width)[width - 1 :: width].copy()
-            indexes, masks = _filter_bits(hashes, n_words)
-            lanes = -(-batch["count"].to_numpy() // lane_size)
-            yield pa.record_batch({"index": indexes, "mask": masks, "hash": hashes.view(np.int64), "lanes": lanes})
-
-    texts = phrases.select("lang", F.concat("phrase", F.lit(".")).alias("text"), "count")
-    located = texts.mapInArrow(locate, "index long, mask long, hash long, lanes long")
-    with_lanes = F.collect_list(F.when(F.col("lanes") > 1, F.array("hash", "lanes"))).alias("heavy")
-    found = located.groupBy("index").agg(F.bit_or("mask").alias("word"), with_lanes).toArrow()
-    filter_words = np.zeros(n_words, np.int64)
-    filter_words[found["index"].to_numpy()] = found["word"].to_numpy()
-    hashes, lanes = pc.list_flatten(found["heavy"], recursive=True).to_numpy().reshape(-1, 2).T
-    order = np.argsort(hashes.astype(np.uint64))
-    return _Prefixes(width, filter_words, hashes.astype(np.uint64)[order], lanes[order])
+            hashes = _Block(batch).phrase_hashes(width).view(np.int64)[width - 1 :: width]
+            yield pa.record_batch({"hash": hashes, "lanes": -(-batch["count"].to_numpy() // lane_size)})
+
+    def hashed(some: DataFrame) -> DataFrame:
+        texts = some.select("lang", F.concat("phrase", F.lit(".")).alias("text"), "count")
+        return texts.mapInArrow(hash_phrases, "hash long, lanes long")
+
+    heavy = np.zeros((2, 0), np.int64)
+    if greatest > lane_size:
+        heavy = np.array(hashed(phrases.where(F.col("count") > lane_size)).toArrow().columns)
+    hashes, lanes = heavy[:, np.argsort(heavy[0].astype(np.uint64))]
+    known = build_hash_filter(hashed(phrases).select("hash"), n_phrases)
+    return _Prefixes(width, known, hashes.astype(np.uint64), lanes)
