@@ -1,4 +1,5 @@
-import re
+import unicodedata
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,8 @@ from wakeline.settings import BROADCAST_BYTES
 ITEM_SCHEMA = "item_id long, text string"
 ITEMS = [(number, prose(number, size)) for number, size in enumerate((5, 9, 14, 20, 37, 68, 300))]
 ODD_ITEMS = [*ITEMS, ITEMS[2], (None, prose(50, 12)), (20, None), (21, ""), (22, "?!"), (23, "Two words")]
+SHORT_ITEMS = ["Ishmael", "white whale", "Call me Ishmael.", "Who wrote Moby Dick?", "Is the whale\u2019s café open?"]
+ODD_ITEMS += enumerate(SHORT_ITEMS, 30)
 
 
 def awkward_rows() -> list[tuple]:
@@ -22,20 +25,22 @@ def awkward_rows() -> list[tuple]:
             *[" ".join(words[: len(words) * tenths // 10]) for tenths in (7, 8, 9)],
             edited(item, number, 1 + len(words) // 30),
         ]
-    rows = list(enumerate([*texts, f"{prose(61, 200_000)} {ITEMS[1][1]} {ITEMS[4][1]}"]))
+    texts += [f"{prose(62, 300)}\u2014\u201c{item.replace(' ', '\xa0')}\u201d{prose(63, 300)}" for item in SHORT_ITEMS]
+    rows = list(enumerate([*texts, "who wrote Moby", f"{prose(61, 200_000)} {ITEMS[1][1]} {ITEMS[4][1]}"]))
     return [*rows, rows[6], (None, ITEMS[0][1])]
 
 
 def brute_force(text: str | None) -> set[tuple]:
-    def shingles(text: str | None) -> set:
-        return shingles_of(words_of(re.sub(r"[^0-9A-Za-z\x80-\U0010FFFF]", " ", text or "")), 5)
+    def words(text: str | None) -> list[str]:
+        return words_of("".join(sign if unicodedata.category(sign)[0] in "LMN" else " " for sign in text or ""))
 
-    own, items = shingles(text), [(number, shingles(item)) for number, item in ODD_ITEMS]
+    own = set().union(*map(partial(shingles_of, words(text)), range(1, 6)))
+    items = [(number, shingles_of(words(item), 5)) for number, item in ODD_ITEMS]
     return {(number, len(s & own) / len(s)) for number, s in items if s and 100 * len(s & own) >= 80 * len(s)}
 
 
-@pytest.mark.parametrize("index_bytes", [BROADCAST_BYTES.default, 15_000])
-def test_matches_equal_brute_force_in_one_block_or_several(spark, configure, index_bytes):
+@pytest.mark.parametrize("index_bytes", [BROADCAST_BYTES.default, 15_000, 0])
+def test_matches_equal_brute_force_by_index_or_by_join(spark, configure, index_bytes):
     configure(BROADCAST_BYTES.name, index_bytes)
     rows = awkward_rows()
     docs = with_clashing_columns(table(spark, rows), "matches")
@@ -46,6 +51,30 @@ def test_matches_equal_brute_force_in_one_block_or_several(spark, configure, ind
         assert sorted(map(tuple, row.matches), key=str) == sorted(brute_force(row.text), key=str)
 
 
+def test_more_items_take_no_more_scans_of_the_corpus(spark, configure):
+    configure(BROADCAST_BYTES.name, 0)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def scans(n_items: int) -> int:
+        before, docs = n_read.value, table(spark, [(1, prose(1, 40))])
+        items = table(spark, [(number, prose(number, 20)) for number in range(n_items)], ITEM_SCHEMA)
+        assert len(find_contamination(docs.mapInArrow(counting, docs.schema), items).collect()[0].matches) == 1
+        return n_read.value - before
+
+    assert scans(3) == scans(3000) <= 4
+
+
+def test_items_can_be_too_short_to_count(spark):
+    docs, items = table(spark, [(1, " and ".join(SHORT_ITEMS))]), table(spark, enumerate(SHORT_ITEMS), ITEM_SCHEMA)
+    matches = find_contamination(docs, items, Containment(min_words=3)).first().matches
+    assert [match.item_id for match in matches] == [2, 3, 4]
+
+
 def test_dropping_leaves_clean_documents_unchanged(spark):
     docs = table(spark, [(1, f"{prose(1000, 50)} {ITEMS[3][1]}"), (2, prose(1001, 50)), (3, None), (4, "")])
     kept = drop_contaminated(with_clashing_columns(docs, "matches"), table(spark, ITEMS, ITEM_SCHEMA)).collect()

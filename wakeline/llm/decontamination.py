@@ -9,55 +9,63 @@ would vanish as documents grow, so the two sides are sketched differently:
   grows with the document. A document too small to contain the partition's items skips it.
 
 A document that contains an item therefore has a known part of the item's sketch: the search misses nothing. What it
-finds is verified on the full shingle sets. The corpus is only scanned, never shuffled.
+finds is verified on the full shingle sets. An item shorter than a shingle is one shingle of its own length, and
+documents are shingled at each such length too.
+
+If the items' index is small enough to send to every task, the corpus is scanned once and never shuffled. Otherwise the
+sketches meet in a join, which takes three or four scans however many items there are.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.frames import union_all
+from wakeline.frames import spread
 from wakeline.llm import arrays
-from wakeline.llm.tables import column, stored, text_of, unwrapped, with_results, wrapped
-from wakeline.llm.words import shingle_sets
-from wakeline.operators.joins import lookup
+from wakeline.llm.hash_filter import build_hash_filter
+from wakeline.llm.tables import column, stored, stored_with_numbers, text_of, unwrapped, with_results, wrapped
+from wakeline.llm.words import Words, mixed_shingle_sets, split_words
+from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.settings import BROADCAST_BYTES
 
 # A word takes two bytes of text at least, and adds at most a shingle and a sketch entry, 24 bytes, to the index.
 _INDEX_BYTES_PER_TEXT_BYTE = 12
 _INDEX_BYTES_PER_ITEM = 128
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 @dataclass(frozen=True)
 class Containment:
     """When a document contains an item: it has ``percent`` or more of the item's distinct word shingles.
 
-    Case is ignored for A-Z, and ASCII punctuation counts as white space, so markup does not hide an item. An item of
-    fewer words than a shingle matches only a document of just those words. One without words matches nothing.
+    A word is a run of letters, marks and digits, and case is ignored for A-Z, so neither markup nor typography hides an
+    item. One of fewer words than a shingle must occur whole. One of fewer than ``min_words`` words matches nothing.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    min_words: int = 1
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("Shingles need a word, and percent must be 1 to 100")
-
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        spaced = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
-        data, sizes = arrays.unpacked(texts, np.uint8)
-        return shingle_sets(arrays.packed(spaced[data], sizes).view(pa.string()), self.shingle_words)
+        if min(self.shingle_words, self.min_words) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("Shingles and items need a word, and percent must be 1 to 100")
 
     def may_lack(self, item_size: int | np.ndarray) -> int | np.ndarray:
         return item_size * (100 - self.percent) // 100
 
 
+def _words(texts: pa.Array) -> Words:
+    spaced = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+    data, sizes = arrays.unpacked(pc.replace_substring_regex(texts, _SEPARATOR_BEYOND_ASCII, " "), np.uint8)
+    return split_words(arrays.packed(spaced[data], sizes).view(pa.string()))
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts, sizes) + arrays.ranks_of(sizes)
 
@@ -80,27 +88,36 @@ class _Partition:
             yield document, self.items[_ranges(starts, ends - starts)]
 
 
-class _ItemIndex:
-    def __init__(self, items: pa.Table, containment: Containment):
-        self.containment, self.ids = containment, items["item_id"].to_pylist()
-        self.hashes, self.sizes = containment.shingles(items["text"].combine_chunks())
+class _Sketches:
+    """The shingle sets of some items, their partitions and sketches, and what a document must share with each."""
+
+    def __init__(self, texts: pa.Array, containment: Containment):
+        words = _words(pc.if_else(_words(texts).lengths >= containment.min_words, texts, ""))
+        self.widths = np.minimum(words.lengths, containment.shingle_words)
+        self.hashes, self.sizes = mixed_shingle_sets(words, [containment.shingle_words])
         self.starts = arrays.offsets_of(self.sizes)
-        size_bounds = 2 ** np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64)
-        sketch_sizes = np.minimum(containment.may_lack(size_bounds) + 1, self.sizes)
-        self.needed_hits = sketch_sizes - containment.may_lack(self.sizes)
+        self.size_bounds = 2 ** np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64)
+        self.sketch_sizes = np.minimum(containment.may_lack(self.size_bounds) + 1, self.sizes)
+        self.values = self.hashes[_ranges(self.starts[:-1], self.sketch_sizes)]
+        self.needed_hits = self.sketch_sizes - containment.may_lack(self.sizes)
         self.needed_shingles = self.sizes - containment.may_lack(self.sizes)
-        owners = arrays.owners_of(sketch_sizes)
-        values = self.hashes[_ranges(self.starts[:-1], sketch_sizes)]
-        self.partitions = []
-        for bound in np.unique(size_bounds[owners]):
-            entries = np.flatnonzero(size_bounds[owners] == bound)
-            entries = entries[np.argsort(values[entries])]
+
+
+class _ItemIndex(_Sketches):
+    def __init__(self, items: pa.Table, containment: Containment):
+        super().__init__(items["text"].combine_chunks(), containment)
+        self.ids, self.partitions = items["item_id"].to_pylist(), []
+        self.used_widths = sorted({*self.widths.tolist(), containment.shingle_words} - {0})
+        owners = arrays.owners_of(self.sketch_sizes)
+        for bound in np.unique(self.size_bounds[owners]):
+            entries = np.flatnonzero(self.size_bounds[owners] == bound)
+            entries = entries[np.argsort(self.values[entries])]
             least_size = self.needed_shingles[owners[entries]].min()
-            self.partitions.append(_Partition(least_size, values[entries], owners[entries]))
+            self.partitions.append(_Partition(least_size, self.values[entries], owners[entries]))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the ids of the items that it contains, with their containment."""
-        hashes, sizes = self.containment.shingles(texts)
+        hashes, sizes = mixed_shingle_sets(_words(texts), self.used_widths)
         sets, found = arrays.segments_of(hashes, sizes), defaultdict(list)
         for partition in self.partitions:
             for document, hits in partition.hits(hashes, sizes):
@@ -148,22 +165,73 @@ def drop_contaminated(
 
 
 def _with_matches(rows: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
-    """Search for all items at once if their index is small enough to send to every task, else block by block."""
     items = items.distinct()
     text_bytes = F.octet_length(F.concat_ws(" ", F.col("item_id").cast("string"), "text")).cast("long")
     index_bytes = items.agg(F.sum(text_bytes * _INDEX_BYTES_PER_TEXT_BYTE + _INDEX_BYTES_PER_ITEM)).first()[0] or 0
-    n_blocks = ceil(index_bytes / max(BROADCAST_BYTES.of(rows.sparkSession), 1))
-    if n_blocks <= 1:
-        return _searched(rows, items, containment)
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    items = stored(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), n_blocks)))
-    searches = (_searched(rows, items.where(F.col("block") == block), containment) for block in range(n_blocks))
-    hits = union_all(stored(search.select("digest", F.explode("matches").alias("match"))) for search in searches)
-    by_text = stored(hits.groupBy("digest").agg(F.collect_set("match").alias("matches")))
-    return lookup(rows, by_text, ["digest"]).withColumn("matches", F.coalesce("matches", F.array()))
+    search = _searched_in_index if index_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else _searched_by_join
+    return search(rows, items, containment)
 
 
-def _searched(rows: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+def _searched_in_index(rows: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
     index = _ItemIndex(items.toArrow(), containment)
     matches = f"matches array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
     return with_results(rows, F.col("text"), lambda: lambda texts: [index.search(texts)], matches)
+
+
+def _searched_by_join(rows: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+    """Copies of a text are searched for once, under its digest."""
+
+    def sketch(texts: pa.Array) -> tuple:
+        of = _Sketches(texts, containment)
+        sets = arrays.packed(of.hashes, of.sizes), arrays.as_lists(of.values.view(np.int64), of.sketch_sizes)
+        return of.widths, of.sizes, of.needed_hits, of.needed_shingles, *sets
+
+    results = "width long, size long, needed_hits long, needed_shingles long, shingles binary, sketch array<long>"
+    items = with_results(items, F.col("text"), lambda: sketch, results).drop("text")
+    items = stored_with_numbers(items.where(F.col("size") > 0), "item")
+    widths = sorted({*items.agg(F.collect_set("width")).first()[0], containment.shingle_words})
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = rows.select("digest", "text")
+    pairs = lookup(stored(_candidates(texts, items, widths)), items.drop("sketch"), ["item"], "inner")
+    contained = _with_shared_shingles(pairs, texts, widths).where(F.col("shared") >= F.col("needed_shingles"))
+    match = F.struct("item_id", (F.col("shared") / F.col("size")).alias("containment"))
+    by_text = stored(contained.groupBy("digest").agg(F.collect_list(match).alias("matches")))
+    return lookup(rows, by_text, ["digest"]).withColumn("matches", F.coalesce("matches", F.array()))
+
+
+def _candidates(texts: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``digest`` and ``item`` whose sketches share enough values. A filter keeps most other hashes at home."""
+    listed = items.select("item", "needed_hits", "needed_shingles", F.explode("sketch").alias("value"))
+    known = build_hash_filter(listed.select("value"), listed.count())
+
+    def sketch(piece: pa.Array) -> tuple:
+        hashes, sizes = mixed_shingle_sets(_words(piece), widths)
+        is_known = known.may_hold(hashes)
+        return sizes, arrays.as_lists(hashes[is_known].view(np.int64), arrays.count_by_segment(is_known, sizes))
+
+    sketched = with_results(texts, F.col("text"), lambda: sketch, "n_shingles long, sketch array<long>")
+    values = stored(sketched.select("digest", "n_shingles", F.explode("sketch").alias("value")).distinct())
+    hits = lookup(values, listed, ["value"], "inner").where(F.col("n_shingles") >= F.col("needed_shingles"))
+    counted = hits.groupBy("digest", "item", "needed_hits").count()
+    return counted.where(F.col("count") >= F.col("needed_hits")).select("digest", "item")
+
+
+def _with_shared_shingles(pairs: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Add how many of an item's shingles are ``shared``. A text travels once, just ahead of all its candidates."""
+    wanted = broadcast_if_small(stored(pairs.select("digest").distinct()))
+    suspects = texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
+    result = pairs.select("digest", "item_id", "size", "needed_shingles", F.col("size").alias("shared")).schema
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = []
+            for text, shingles in zip(batch["text"], batch["shingles"]):
+                if text.is_valid:
+                    own = mixed_shingle_sets(_words(pa.array([text])), widths)[0]
+                else:
+                    shared.append(np.count_nonzero(arrays.is_among(np.frombuffer(shingles.as_py(), np.uint64), own)))
+            asked = batch.filter(batch["text"].is_null()).select(result.names[:-1])
+            yield asked.append_column("shared", pa.array(shared, pa.int64()))
+
+    both = spread(suspects.unionByName(pairs, allowMissingColumns=True), "digest")
+    return both.sortWithinPartitions("digest", F.isnull("text")).mapInArrow(count, result)

@@ -179,7 +179,7 @@ def _components_sql(table: str, id_column: str) -> str:
     """
 
 
-_PLAIN_WORD, _SPACED_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+", r"[^\x20\x09-\x0D]+"
+_PLAIN_WORD, _SPACED_WORD = r"[\pL\pM\pN]+", r"[^\x20\x09-\x0D]+"
 
 CONTAMINATED_DOCUMENTS_SQL = f"""
     WITH contained AS (

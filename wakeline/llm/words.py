@@ -3,6 +3,7 @@
 A word is a run of characters other than the space and U+0009 to U+000D, with A-Z lower-cased.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,9 +58,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer words is one shingle, and a text without words has none.
     """
-    vocabulary, indexes, lengths = split_words(texts)
-    is_whole = ranks_of(lengths) >= np.repeat(np.minimum(lengths, width) - 1, lengths)
-    shingles, sizes = ngram_hashes(vocabulary[indexes], lengths, width)[is_whole], count_by_segment(is_whole, lengths)
+    return mixed_shingle_sets(split_words(texts), [width])
+
+
+def mixed_shingle_sets(words: Words, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's :func:`shingle_sets` of several widths as one set. A run of words has the same hash at any width."""
+    hashes, lengths, ranks = words.vocabulary[words.indexes], words.lengths, ranks_of(words.lengths)
+    is_whole = np.column_stack([ranks >= np.repeat(np.minimum(lengths, n) - 1, lengths) for n in widths]).ravel()
+    shingles = np.column_stack([ngram_hashes(hashes, lengths, n) for n in widths]).ravel()[is_whole]
+    sizes = count_by_segment(is_whole, lengths * len(widths))
     for of_text in segments_of(shingles, sizes):
         of_text.sort()
     is_new = shingles != np.roll(shingles, 1)
