@@ -1,7 +1,12 @@
+import random
+import re
+import string
+
 import pytest
+import zstandard
 
 from tests.llm.corpus import SYLLABLES, keeps_clashing_columns, prose, table, with_clashing_columns
-from wakeline.llm.language_id import MAX_LANGUAGES, LanguageIdentifier, train_language_identifier
+from wakeline.llm.language_id import LanguageIdentifier, train_language_identifier
 
 LABELLED = "lang string, text string"
 TRAINING = [(language, prose(seed, 120, language)) for language in SYLLABLES for seed in range(30)]
@@ -72,6 +77,44 @@ def test_one_language_or_none(spark):
     assert judged(spark, untaught, "words") == [("und", 0.0, True)] and judged(spark, single) == []
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError):
-        train_language_identifier(table(spark, [(str(n), "text") for n in range(MAX_LANGUAGES + 1)], LABELLED))
+def test_predictions_equal_plain_compression_with_each_dictionary(spark, identifier):
+    def size(text: str, content: bytes) -> int:
+        words = re.findall(r"[a-z\x80-\U0010FFFF]+", text.lower())
+        data = f" {' '.join(word for before, word in zip([None, *words], words) if word != before)} ".encode()
+        search = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 6}
+        search |= {"hash_log": (len(content) - 1).bit_length(), "format": zstandard.FORMAT_ZSTD1_MAGICLESS}
+        settings = zstandard.ZstdCompressionParameters.from_level(1, source_size=1024, dict_size=len(content), **search)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        return sum(len(compressor.compress(data[start : start + 1024])) for start in range(0, len(data), 1024))
+
+    def plain(text: str) -> tuple:
+        sizes = sorted((size(text, content), language) for language, content in identifier.dictionaries.items())
+        margin = 1 - sizes[0][0] / sizes[1][0]
+        return sizes[0][1], margin, margin < 0.02
+
+    texts = [f"{prose(n, 1 + 9 * n, 'aa')}, 12 {prose(n, 400 - 10 * n, 'bb').title()}!" for n in range(40)]
+    assert judged(spark, identifier, *texts) == list(map(plain, texts))
+
+
+def test_every_sampled_text_has_a_share_of_its_dictionary(spark):
+    texts = [" ".join(letter * (2 + n % 5) for n in range(40 * place + 3)) for place, letter in enumerate("abcdefghij")]
+    docs = table(spark, [("aa", text) for text in texts], LABELLED)
+    content = train_language_identifier(docs, dictionary_bytes=1000).dictionaries["aa"]
+    assert 990 <= len(content) <= 1000 and all(content.count(letter.encode()) > 80 for letter in "bcdefghij")
+    assert texts[0].encode() in content
+
+
+def test_hundreds_of_languages_share_a_bounded_number_of_bytes(spark, caplog):
+    def text(language: int, seed: int) -> str:
+        draw = random.Random(language)
+        words = ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(15)]
+        return " ".join(random.Random(seed).choices(words, k=40))
+
+    docs = table(spark, [(str(language), text(language, seed)) for language in range(300) for seed in (1, 2)], LABELLED)
+    identifier = train_language_identifier(docs, total_bytes=150_000)
+    assert 140_000 < sum(map(len, identifier.dictionaries.values())) <= 150_000
+    found = judged(spark, identifier, *[text(language, 3) for language in range(300)])
+    assert [(language, rejected) for language, _, rejected in found] == [(str(number), False) for number in range(300)]
+    assert len(train_language_identifier(docs, total_bytes=640).dictionaries) == 10 and "not learned" in caplog.text

@@ -4,10 +4,12 @@ Each language has a Zstandard raw-content dictionary, which is plain sample text
 whose dictionary compresses it best. Identification is one scan without a shuffle.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import lru_cache
+from itertools import batched, groupby
 
 import pyarrow as pa
 import zstandard
@@ -16,14 +18,15 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.tables import Step, column, text_of, unwrapped, with_results, wrapped
 from wakeline.operators.joins import join_table
+from wakeline.problems import log
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 # A long text soon predicts itself better than any dictionary does, so each short stretch is compressed on its own.
 _FRAME_BYTES = 1024
 _MIN_MATCH_BYTES = 6
-_EXCERPT_CHARACTERS = 512
+_LANGUAGES_AT_ONCE = 64
+_SHORTEST_EXCERPT_BYTES = 64
 _OVERSAMPLING = 2
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -33,6 +36,12 @@ def _folded(text: str) -> bytes:
     return b" ".join([word for word, _ in groupby(text.lower().encode().translate(_LETTERS_ONLY).split())])
 
 
+def _frames(text: str) -> list[bytes]:
+    """The stretches of a text that are compressed; none if it has no letter."""
+    data = b" %b " % _folded(text) if any(map(str.isalpha, text)) else b""
+    return [data[start : start + _FRAME_BYTES] for start in range(0, len(data), _FRAME_BYTES)]
+
+
 def _size_with(content: bytes) -> Callable[[list[bytes]], int]:
     """A function that measures frames as compressed with this dictionary content."""
     # With a target length, the fast strategy stores unmatched bytes as they are. Huffman-coded, they would cost about
@@ -73,20 +82,26 @@ class LanguageIdentifier:
         return unwrapped(self.identify(wrapped(docs, text=column(text_column))).where(~F.col("rejected")))
 
     def _step(self) -> Step:
-        measures = {language: _size_with(content) for language, content in self.dictionaries.items()}
-        unaided = _size_with(b" ")
+        groups, unaided = list(batched(self.dictionaries, _LANGUAGES_AT_ONCE)), _size_with(b" ")
 
-        def judge(text: str) -> tuple[str, float, bool]:
-            if not measures or not any(map(str.isalpha, text)):
+        # A compressor takes several times its dictionary's size, so a task holds only one group of them at a time.
+        @lru_cache(maxsize=1)
+        def measures_of(group: tuple[str, ...]) -> list:
+            return [(_size_with(self.dictionaries[language]), language) for language in group]
+
+        def judge(frames: list[bytes], smallest: list[tuple[int, str]]) -> tuple[str, float, bool]:
+            if not frames or not smallest:
                 return UNDETERMINED, 0.0, True
-            data = b" %b " % _folded(text)
-            frames = [data[start : start + _FRAME_BYTES] for start in range(0, len(data), _FRAME_BYTES)]
-            (best, language), *others = sorted((measure(frames), language) for language, measure in measures.items())
+            (best, language), *others = smallest
             margin = max(0.0, 1 - best / (others[0][0] if others else unaided(frames)))
             return language, margin, margin < self.min_margin
 
         def step(texts: pa.Array) -> zip:
-            return zip(*map(judge, texts.to_pylist()))
+            framed, smallest = list(map(_frames, texts.to_pylist())), [[] for _ in range(len(texts))]
+            for measures in map(measures_of, groups):
+                for frames, two in zip(framed, smallest):
+                    two[:] = sorted(two + [(measure(frames), language) for measure, language in measures])[:2]
+            return zip(*map(judge, framed, smallest))
 
         return step
 
@@ -97,35 +112,58 @@ def train_language_identifier(
     text_column: str = "text",
     sample_texts: int = 400,
     dictionary_bytes: int = 128 << 10,
+    total_bytes: int = 32 << 20,
     min_margin: float = LanguageIdentifier.min_margin,
 ) -> LanguageIdentifier:
-    """Make each language's dictionary from excerpts of at most ``sample_texts`` of its distinct texts.
+    """Make each language's dictionary from at most ``sample_texts`` of its distinct texts.
+
+    A dictionary has at most ``dictionary_bytes``, which are shared equally by excerpts of all its sampled texts; what
+    a short text leaves goes to the longer ones. A hash of the text chooses texts and excerpts, so copies count once and
+    neither ids nor row order matter. Rows without a language or without a letter teach nothing.
 
-    A hash of the text chooses texts and excerpts, so copies count once and neither ids nor row order matter. Rows
-    without a language or without a letter teach nothing. More than ``MAX_LANGUAGES`` languages raise ValueError,
-    which bounds the dictionaries that every task receives.
+    There may be any number of languages. All dictionaries together have at most ``total_bytes``, shared by the numbers
+    of sampled texts. Only if that leaves not even 64 bytes for each are the rarest labels left out, with a warning.
     """
     text = text_of(text_column)
     labelled = docs.select(column(language_column).cast("string").alias("language"), text.alias("text"))
     labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    sizes = labelled.groupBy("language").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column {language_column} holds more than {MAX_LANGUAGES} languages")
+    counted = labelled.groupBy("language").agg(F.greatest(F.approx_count_distinct("draw"), F.lit(1)).alias("n"))
+    sizes = dict(counted.orderBy(F.desc("n"), "language").take(total_bytes // _SHORTEST_EXCERPT_BYTES + 1))
+    if len(sizes) * _SHORTEST_EXCERPT_BYTES > total_bytes:
+        log.warning("Labels as rare as %r do not fit into total_bytes, and are not learned", sizes.popitem()[0])
+    budgets = _budgets({language: min(n, sample_texts) for language, n in sizes.items()}, dictionary_bytes, total_bytes)
 
-    # A language with few texts fills its dictionary with longer excerpts.
+    # Folding shortens a text, so each is fetched with twice the characters that its share has bytes.
     plans = [
-        (language, 2.0**63 * _OVERSAMPLING * sample_texts / n, max(_EXCERPT_CHARACTERS, 2 * dictionary_bytes // n))
-        for language, n in sizes
+        (language, 2.0**63 * _OVERSAMPLING * n_texts / sizes[language], n_texts, 2 * n_bytes // n_texts + 1)
+        for language, (n_texts, n_bytes) in budgets.items()
     ]
-    drawn = labelled.join(join_table(docs.sparkSession, plans, "language string, cutoff double, span int"), "language")
+    plans = join_table(docs.sparkSession, plans, "language string, cutoff double, n_texts int, span int")
+    drawn = labelled.join(plans, "language").where(F.col("draw") <= F.col("cutoff"))
     start = 1 + F.col("draw") % F.greatest(F.length("text") - F.col("span") + 1, F.lit(1))
     excerpt = F.col("text").substr(start.cast("int"), F.col("span")).alias("excerpt")
-    excerpts = drawn.where(F.col("draw") <= F.col("cutoff")).select("language", "draw", excerpt).distinct()
+    excerpts = drawn.select("language", "draw", excerpt, "n_texts").distinct()
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "excerpt"))
 
     contents = defaultdict(list)
-    for row in sorted(excerpts.withColumn("place", place).where(F.col("place") <= sample_texts).collect()):
-        contents[row.language].append(_folded(row.excerpt))
-    dictionaries = {language: b" ".join([b"", *parts, b""])[:dictionary_bytes] for language, parts in contents.items()}
+    for row in sorted(excerpts.withColumn("place", place).where(F.col("place") <= F.col("n_texts")).collect()):
+        contents[row.language].append(b" " + _folded(row.excerpt))
+    dictionaries = {language: _fitted(parts, budgets[language][1] - 1) + b" " for language, parts in contents.items()}
     return LanguageIdentifier(dictionaries, min_margin)
+
+
+def _budgets(n_texts: Mapping[str, int], dictionary_bytes: int, total_bytes: int) -> dict[str, tuple[int, int]]:
+    """How many texts and bytes each language gets."""
+    spare, all_texts = total_bytes - len(n_texts) * _SHORTEST_EXCERPT_BYTES, sum(n_texts.values())
+    budgets = {}
+    for language, n in n_texts.items():
+        n_bytes = min(dictionary_bytes, _SHORTEST_EXCERPT_BYTES + spare * n // all_texts)
+        budgets[language] = max(1, min(n, n_bytes // _SHORTEST_EXCERPT_BYTES)), n_bytes
+    return budgets
+
+
+def _fitted(parts: list[bytes], n_bytes: int) -> bytes:
+    """All parts, each cut to the greatest length at which they fit into so many bytes."""
+    length = bisect_right(range(n_bytes + 1), n_bytes, key=lambda most: sum(min(len(part), most) for part in parts)) - 1
+    return b"".join(part[:length] for part in parts)
