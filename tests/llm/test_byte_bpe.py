@@ -3,6 +3,7 @@ import os
 import random
 import sys
 import unicodedata
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,10 +33,11 @@ def library_encoding() -> tiktoken.Encoding:
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     draw = random.Random(1)
-    unusable = ("Cn", "Cs", "Co")
-    assigned = [sign for sign in map(chr, range(sys.maxunicode)) if unicodedata.category(sign) not in unusable]
+    signs = [sign for sign in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(sign) != "Cs"]
     texts = ["".join(draw.choices([*FRAGMENTS, " ", " "], k=draw.randint(1, 25))) for _ in range(2000)]
-    texts += [None, "", texts[0], prose(1, 100_000, "bb"), "a" * 5_001, " " * 3_000, "'s ".join(assigned)]
+    texts += [None, "", texts[0], prose(1, 100_000, "bb"), "a" * 5_001, " " * 3_000]
+    texts += ["".join(f"a{sign}'s" for sign in some) for some in batched(signs, 20_000)]
+    draw.shuffle(texts)
     docs = with_clashing_columns(table(spark, [(None, text) for text in texts]), "token_ids")
     encoded, expected = standard_tokenizer().round_trip(docs).collect(), library_encoding()
     assert len(encoded) == len(texts) and keeps_clashing_columns(encoded)

@@ -8,20 +8,22 @@ into *words* by array operations, and only the distinct words are split and merg
 """
 
 import base64
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from wakeline import storage
 from wakeline.llm import arrays
-from wakeline.llm.tables import Step, column, text_of, with_results
+from wakeline.llm.split_patterns import with_pinned_classes
+from wakeline.llm.tables import column, text_of, with_results
 
 # The usual split into pre-tokens: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece. Each is two bytes of UTF-8.
 _LETTERS = np.frombuffer("".join(map(chr, range(0x100, 0x200))).encode(), ">u2")
 _MEMO_BYTES = 4 << 20
+_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 # Field numbers and constants of SentencePiece's model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -112,8 +115,9 @@ class _Memo:
 class _Codec:
     """One task's processor, which remembers the words and pre-tokens that it has encoded."""
 
-    def __init__(self, model: bytes, pattern: str):
-        self.processor, self.pattern = SentencePieceProcessor(model_proto=model), regex.compile(pattern)
+    def __init__(self, model: bytes, pattern: str, is_usual_split: bool):
+        self.processor, self.pattern = SentencePieceProcessor(model_proto=model), re.compile(pattern)
+        self.is_usual_split = is_usual_split
         pieces = pa.array(self.processor.id_to_piece(list(range(len(self.processor)))))
         is_token = pc.invert(pc.starts_with(pieces, "<"))
         self.tokens = pc.if_else(is_token, _as_bytes(pc.if_else(is_token, pieces, "")), None)
@@ -123,7 +127,7 @@ class _Codec:
         self.words = _Memo(pa.array([], pa.binary()), pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self.pattern.pattern == SPLIT_PATTERN:
+        if self.is_usual_split:
             ids = self.words.joined(cut_into_words(texts), self._split_and_merged)
         else:
             ids = self._split_and_merged(texts)
@@ -153,7 +157,7 @@ class ByteBpe:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
-        if regex.compile(self.pattern).groups:
+        if re.compile(with_pinned_classes(self.pattern)).groups:
             raise ValueError("The split pattern must not have capturing groups")
 
     @classmethod
@@ -164,27 +168,20 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``token_ids``. Each pre-token is encoded alone, and no text is special. A null or empty text has none."""
-
-        def make_step() -> Step:
-            codec = _Codec(self.model, self.pattern)
-            return lambda texts: [codec.encode(texts)]
-
-        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>")
+        return self._applied(docs, text_of(text_column), lambda codec, texts: [codec.encode(texts)], _IDS)
 
     def decode(self, docs: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add the ``decoded`` bytes: null for a null list, and for one with an id that is null or not a token's."""
-
-        def make_step() -> Step:
-            codec = _Codec(self.model, self.pattern)
-            return lambda id_lists: [codec.decode(id_lists)]
-
-        return with_results(docs, column(ids_column), make_step, "decoded binary")
+        return self._applied(docs, column(ids_column), lambda codec, id_lists: [codec.decode(id_lists)], _DECODED)
 
     def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Like :meth:`encode` followed by :meth:`decode`, but in one pass through Python."""
 
-        def make_step() -> Step:
-            codec = _Codec(self.model, self.pattern)
-            return lambda texts: [ids := codec.encode(texts), codec.decode(ids)]
+        def there_and_back(codec: _Codec, texts: pa.Array) -> list[pa.Array]:
+            return [ids := codec.encode(texts), codec.decode(ids)]
+
+        return self._applied(docs, text_of(text_column), there_and_back, f"{_IDS}, {_DECODED}")
 
-        return with_results(docs, text_of(text_column), make_step, "token_ids array<int>, decoded binary")
+    def _applied(self, docs: DataFrame, value: Column, use: Callable, results: str) -> DataFrame:
+        settings = self.model, with_pinned_classes(self.pattern), self.pattern == SPLIT_PATTERN
+        return with_results(docs, value, lambda: partial(use, _Codec(*settings)), results)
