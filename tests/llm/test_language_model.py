@@ -31,35 +31,54 @@ class PlainCounts:
         self.grams = Counter(gram[-n:] for text in texts for gram in trigrams(text) for n in (1, 2, 3))
         self.contexts = Counter(gram[-n:-1] for text in texts for gram in trigrams(text) for n in (1, 2, 3))
 
-    def evidence(self, gram: tuple, n_words: int) -> tuple[tuple[int, int], list[float]]:
-        seen = [gram[-n:] for n in (1, 2, 3) if self.contexts[gram[-n:-1]]]
-        bucket = len(seen), self.contexts[seen[-1][:-1]].bit_length()
-        return bucket, [1 / (n_words + 1), *[self.grams[part] / self.contexts[part[:-1]] for part in seen]]
+    def evidence(self, gram: tuple, n_words: int, own: "PlainCounts") -> tuple[tuple[int, int], list[float]]:
+        parts = [gram[-n:] for n in (1, 2, 3)]
+        counts = [(self.grams[p] - own.grams[p], self.contexts[p[:-1]] - own.contexts[p[:-1]]) for p in parts]
+        seen = [(count, context) for count, context in counts if context]
+        return (len(seen), seen[-1][1].bit_length()), [1 / (n_words + 1), *[count / context for count, context in seen]]
+
+
+def plain_mixture(events: Counter) -> list[float]:
+    """Expectation-maximisation over tuples of estimates, with one event more for each component."""
+    size = len(next(iter(events)))
+    weights = [1 / size] * size
+    for _ in range(300):
+        explained = [1.0] * size
+        for estimates, frequency in events.items():
+            chance = math.sumprod(weights, estimates)
+            explained = [so_far + frequency * w * e / chance for so_far, w, e in zip(explained, weights, estimates)]
+        weights, earlier = [part / sum(explained) for part in explained], weights
+        if all(abs(new - old) < 1e-6 for new, old in zip(weights, earlier)):
+            break
+    return weights
 
 
 def brute_force(rows: list[tuple]) -> dict[int | None, tuple]:
-    """The model from its definition, with weights fitted to estimates that are not rounded."""
+    """The model from its definition, with weights fitted to estimates in quarter octaves."""
     training = [text for number, text in rows if number is not None and number % 5]
     hashes = [xxhash.xxh64_digest((text or "").encode(), seed=42) for text in training]
     is_deleted = [int.from_bytes(value, signed=True) % 10 == 0 for value in hashes]
     counts, retained = PlainCounts(training), PlainCounts([text for text, out in zip(training, is_deleted) if not out])
-    n_words, n_tokens, events = sum(len(gram) == 1 for gram in counts.grams), counts.contexts[()], defaultdict(list)
+    n_words, n_tokens = sum(len(gram) == 1 for gram in counts.grams), counts.contexts[()]
+    events, nothing = defaultdict(Counter), PlainCounts([])
     for gram in (gram for text, out in zip(training, is_deleted) if out for gram in trigrams(text)):
-        bucket, estimates = retained.evidence(gram, n_words)
-        events[bucket].append(estimates)
-    weights = {bucket: fit_mixture(np.array(found).T, np.ones(len(found))) for bucket, found in events.items()}
+        bucket, (uniform, *estimates) = retained.evidence(gram, n_words, nothing)
+        events[bucket][uniform, *[share and 2 ** (round(4 * math.log2(share)) / 4) for share in estimates]] += 1
+    weights = {bucket: plain_mixture(found) for bucket, found in events.items()}
 
-    def chance(gram: tuple) -> float:
-        (order, size), estimates = counts.evidence(gram, n_words)
+    def chance(gram: tuple, own: PlainCounts) -> float:
+        (order, size), estimates = counts.evidence(gram, n_words, own)
         nearest = min((abs(bucket[1] - size), bucket) for bucket in weights if bucket[0] == order)[1]
-        return weights[nearest] @ estimates
+        return math.sumprod(weights[nearest], estimates)
 
-    def scores(text: str | None) -> tuple:
+    def scores(number: int | None, text: str | None) -> tuple:
         seen = [counts.grams[gram[-1:]] for gram in trigrams(text)]
         base = sum(math.log10((count + 0.1) / (n_tokens + 0.1 * (n_words + 1))) for count in seen)
-        return len(seen), sum(map(bool, seen)), n_tokens, base, sum(math.log10(chance(gram)) for gram in trigrams(text))
+        left_out = nothing, PlainCounts([text] if number is not None and number % 5 else [])
+        mixed = [sum(math.log10(chance(gram, own)) for gram in trigrams(text)) for own in left_out]
+        return len(seen), sum(map(bool, seen)), n_tokens, base, mixed[0], 10 ** (-mixed[1] / len(seen))
 
-    return {number: scores(text) for number, text in rows}
+    return {number: scores(number, text) for number, text in rows}
 
 
 def test_scores_equal_brute_force_however_the_work_is_cut(spark, configure):
@@ -68,9 +87,10 @@ def test_scores_equal_brute_force_however_the_work_is_cut(spark, configure):
     scored = score_texts(docs, F.expr(IS_TRAINING)).collect()
     assert Counter(row.doc_id for row in scored) == Counter(number for number, _ in rows)
     for row in scored:
-        *tallies, base, score = expected[row.doc_id]
+        *tallies, base, score, if_unseen = expected[row.doc_id]
         assert [row.n_tokens, row.n_known, row.train_tokens] == tallies
-        assert row.base_score == pytest.approx(base, rel=1e-10) and row.score == pytest.approx(score, rel=0.02)
+        assert row.base_score == pytest.approx(base, rel=1e-10) and row.score == pytest.approx(score, rel=1e-6)
+        assert row.perplexity_if_unseen == pytest.approx(if_unseen, rel=1e-6)
 
     configure(BLOCK_BYTES.name, 3_000)
     configure(SHARD_KEYS.name, 2_000)
@@ -94,5 +114,6 @@ def test_expectation_maximisation_recovers_known_weights():
 
 
 def test_no_training_rows_and_no_rows(spark):
-    assert tuple(score_texts(table(spark, [(5, "a b")]), F.expr(IS_TRAINING)).first()) == (5, 3, 0, 0, 0.0, 0.0, 1.0)
+    untaught = score_texts(table(spark, [(5, "a b")]), F.expr(IS_TRAINING))
+    assert tuple(untaught.first()) == (5, 3, 0, 0, 0.0, 0.0, 1.0, 1.0)
     assert score_texts(table(spark, []), F.lit(True), order=1).collect() == []

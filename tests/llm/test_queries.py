@@ -3,9 +3,11 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
-from statistics import fmean
+from statistics import fmean, median
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +61,16 @@ def test_queries_equal_their_sql(spark, data_dir, query, sql):
     assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
 
 
+def test_embeddings_with_links_equal_their_sql(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(60, 32))[draw.integers(60, size=400)] + draw.normal(0, 0.24, (400, 32))
+    embeddings = pa.table({"vec_id": range(400), "embedding": vectors.astype(np.float32).tolist()})
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    expected = duckdb.connect().register("embeddings", embeddings).sql(queries.NEAR_DUPLICATE_EMBEDDINGS_SQL).fetchall()
+    assert Counter(map(tuple, queries.near_duplicate_embeddings(spark, str(tmp_path)).collect())) == Counter(expected)
+    assert 100 < sum(n_links > 0 for _, n_links, *_ in expected) < 390
+
+
 def test_document_secrets(spark, data_dir, documents):
     columns = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
     for row in rows_of(queries.document_secrets(spark, data_dir), columns, documents):
@@ -104,6 +116,8 @@ def test_document_likelihoods(spark, data_dir, documents):
         known = [token in counts for token in tokens[row.doc_id]]
         assert row[1:5] == (fold(row.doc_id, 10) == 0, len(known), sum(known), counts.total())
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    medians = [median(row.perplexity_if_unseen for row in rows if row.held_out == out) for out in (True, False)]
+    assert medians[0] == pytest.approx(medians[1], rel=0.25)
 
 
 def test_document_tokens(spark, data_dir, documents):

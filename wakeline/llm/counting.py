@@ -30,7 +30,7 @@ from wakeline.settings import Setting
 BLOCK_BYTES = Setting("spark.wakeline.llm.blockBytes", 6 << 20)
 SHARD_KEYS = Setting("spark.wakeline.llm.shardKeys", 1 << 20)
 # About the most requests that one block or relay sends.
-FAN_OUT = Setting("spark.wakeline.llm.fanOut", 1 << 15)
+FAN_OUT = Setting("spark.wakeline.llm.fanOut", 1 << 10)
 
 _ROLE = ("is_counted", "is_held_back")
 # Most counts are small, so each takes one byte. The byte ``_LARGE`` stands for the next of the 64-bit large counts.

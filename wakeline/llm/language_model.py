@@ -49,6 +49,9 @@ def score_texts(
     ``base_score`` (log10 probability under unigrams with 0.1 added to each count), ``score`` (log10 probability under
     the interpolated model) and ``perplexity``. All unseen words together are one more word of the vocabulary.
 
+    A training text predicts itself, so filter by ``perplexity_if_unseen``. It leaves the row's own n-grams out of the
+    counts, and so means the same for all rows.
+
     A null or empty text is its end token alone. Repeated rows are counted as often as they occur. Without training
     rows every token is that unseen word, and both scores are 0.
     """
@@ -124,21 +127,37 @@ class _Counts:
     n_texts: int
     n_words: int
 
-    def evidence(self, block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's bucket, and a row of maximum-likelihood estimates per order, 0 where the context is unseen."""
-        offsets = arrays.offsets_of(_lengths(block))
+    def of_tokens(self, block: pa.Table, answers: pa.Table) -> list[np.ndarray]:
+        """For each order, the count of the n-gram that ends with each token."""
+        by_order = (answers.filter(pc.equal(answers["order"], n)) for n in range(1, self.order + 1))
+        return [counts_of(_ngrams(block, n), answered, self.kind) for n, answered in enumerate(by_order, 1)]
+
+    def evidence(
+        self, lengths: np.ndarray, counts: list[np.ndarray], without_own: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's bucket, and a row of maximum-likelihood estimates per order, 0 where the context is unseen.
+
+        ``without_own`` says that each text's own n-grams have been taken out of its counts.
+        """
+        offsets = arrays.offsets_of(lengths)
         buckets, estimates = np.zeros(offsets[-1], np.int32), np.empty((self.order, offsets[-1]))
-        contexts = np.full(offsets[-1], self.n_tokens)
-        for n in range(1, self.order + 1):
-            counts = counts_of(_ngrams(block, n), answers.filter(pc.equal(answers["order"], n)), self.kind)
-            np.divide(counts, np.maximum(contexts, 1), out=estimates[n - 1])
+        contexts = np.repeat(self.n_tokens - without_own * lengths, lengths)
+        for n, of_order in enumerate(counts, 1):
+            np.divide(of_order, np.maximum(contexts, 1), out=estimates[n - 1])
             buckets = np.where(contexts > 0, n * _BUCKETS_PER_ORDER + np.frexp(contexts)[1], buckets)
             # The n-gram that ends before a token is its context of the next order. Every text has the same first one.
-            contexts = np.roll(counts, 1)
-            contexts[offsets[:-1]] = self.n_texts
+            contexts = np.roll(of_order, 1)
+            contexts[offsets[:-1]] = self.n_texts - without_own
         return buckets, estimates
 
 
+def _counts_within_texts(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often each token's n-gram occurs in its own text."""
+    keys = grams + arrays.owners_of(lengths).view(np.uint64)
+    _, slots, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[slots]
+
+
 def fit_mixture(estimates: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """By expectation-maximisation, the weights of the rows of ``estimates`` that make its columns' events likeliest.
 
@@ -162,7 +181,7 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, retained: _Counts) ->
     shifts = 8 * np.arange(retained.order + 1)[:, None]
 
     def tally(block: pa.Table, answered: pa.Table) -> pa.Table:
-        buckets, estimates = retained.evidence(block, answered)
+        buckets, estimates = retained.evidence(_lengths(block), retained.of_tokens(block, answered))
         codes = np.rint(-_CODES_PER_OCTAVE * np.log2(np.maximum(estimates, 2 ** (-_ZERO_CODE / _CODES_PER_OCTAVE))))
         events, n = np.unique((np.vstack((codes, buckets)).astype(np.int64) << shifts).sum(axis=0), return_counts=True)
         return pa.table({"bucket": events >> shifts[-1], "event": events, "n": n})
@@ -188,19 +207,33 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, retained: _Counts) ->
 
 
 def _scores(blocks: DataFrame, answers: DataFrame, counts: _Counts, weights: np.ndarray, id_type: str) -> DataFrame:
-    columns = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    columns = (
+        f"id {id_type}, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double, score_if_unseen double"
+    )
     schema = arrow_schema(columns)
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        (buckets, estimates), lengths = counts.evidence(block, answered), _lengths(block)
-        mixed = weights[0][buckets] / (counts.n_words + 1)
+    def log_probability(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.log10(chances), arrays.offsets_of(lengths)[:-1])
+
+    def mixed(buckets: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        chances = weights[0][buckets] / (counts.n_words + 1)
         for of_order, estimate in zip(weights[1:], estimates):
-            mixed += of_order[buckets] * estimate
-        seen = np.rint(estimates[0] * counts.n_tokens)
-        base = (seen + BASE_SMOOTHING) / (counts.n_tokens + BASE_SMOOTHING * (counts.n_words + 1))
-        scores = [np.add.reduceat(np.log10(chances), arrays.offsets_of(lengths)[:-1]) for chances in (base, mixed)]
-        tallies = [lengths, arrays.count_by_segment(seen > 0, lengths), np.full(len(lengths), counts.n_tokens)]
-        return pa.table([pc.list_flatten(block["ids"]), *tallies, *scores], schema)
+            chances += of_order[buckets] * estimate
+        return chances
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        seen, lengths = counts.of_tokens(block, answered), _lengths(block)
+        tallies = [lengths, arrays.count_by_segment(seen[0] > 0, lengths), np.full(len(lengths), counts.n_tokens)]
+        smoothed_total = counts.n_tokens + BASE_SMOOTHING * (counts.n_words + 1)
+        base = log_probability((seen[0] + BASE_SMOOTHING) / smoothed_total, lengths)
+        own = unseen = log_probability(mixed(*counts.evidence(lengths, seen)), lengths)
+        if block["is_counted"][0].as_py():
+            for n, of_order in enumerate(seen, 1):
+                of_order -= _counts_within_texts(_ngrams(block, n), lengths)
+            unseen = log_probability(mixed(*counts.evidence(lengths, seen, without_own=True)), lengths)
+        return pa.table([pc.list_flatten(block["ids"]), *tallies, base, own, unseen], schema)
 
     scored = map_answered(blocks, answers.select("block", "shard", "order", counts.kind), score, columns)
-    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    per_token = {f"perplexity{kind}": F.col(f"score{kind}") / F.col("n_tokens") for kind in ("", "_if_unseen")}
+    return scored.withColumns({name: F.pow(10.0, -mean) for name, mean in per_token.items()}).drop("score_if_unseen")
