@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from wakeline.llm.counting import BLOCK_BYTES
-from wakeline.llm.crowds import BLOCK_DOCUMENTS, intersection_sizes
+from wakeline.llm.crowds import BLOCK_DOCUMENTS, Tile, intersection_sizes
 from wakeline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 
 
@@ -74,6 +74,22 @@ def test_intersections_by_matrix_products_are_exact():
     assert all(shared[a, b] == len(set(sets[a]) & set(sets[b])) for a, b in combinations(range(len(sets)), 2))
 
 
+def test_a_tile_links_only_pairs_that_pass_the_estimate_and_then_the_exact_test():
+    # With so small a sketch and so high a miss rate, the estimate stops many pairs that are alike.
+    similarity, draw = Similarity(sketch_size=12, miss_rate=0.5), np.random.default_rng(2)
+    stocks = [draw.integers(2**63, size=size, dtype=np.uint64) for size in (6, 11, 14, 30, 90) * 10]
+    sets = [np.sort(stock[draw.random(len(stock)) < 0.9]) for stock in stocks for _ in range(3)]
+    tile, pairs = Tile(np.concatenate(sets), np.array(list(map(len, sets))), similarity), combinations(range(150), 2)
+
+    def passes_estimate(first: np.ndarray, second: np.ndarray) -> bool:
+        union = sorted({*first[:12], *second[:12]})
+        return len({*union[:12]} & {*first} & {*second}) >= similarity.needed_overlap(len(union))
+
+    alike = [(a, b) for a, b in pairs if similarity.is_linked(sets[a], sets[b])]
+    expected = groups_of(len(sets), [(a, b) for a, b in alike if passes_estimate(sets[a], sets[b])])
+    assert groups_of(len(sets), tile.links()) == expected != groups_of(len(sets), alike)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(table(spark, [])).collect() == []
 

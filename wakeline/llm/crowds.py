@@ -1,12 +1,15 @@
-"""Exact Jaccard verification for *crowds*: large groups of documents that are all candidates of one another.
+"""The links within *crowds*: large groups of documents that are all candidates of one another.
 
-Sending each candidate pair its two shingle sets would be quadratic in rows. Here a crowd is dealt into blocks, a task
-finds all intersections of its tile by one matrix product, and it returns one link per document.
+A row for each candidate pair would be quadratic. Here a crowd is dealt into blocks, and a task takes the usual steps
+for its tile on arrays: overlaps of the sketches, the union-sketch estimate, and exact Jaccard for the pairs that pass
+it. It skips pairs that are connected already, and returns one link per document.
 
 A crowd of several blocks is dealt out twice, differently, which connects its close copies with linear work. Only the
 members that stay outside its largest group are then compared with all the others, block against block.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import spread
 from wakeline.kernels.graph import least_connected
-from wakeline.llm.arrays import owners_of, unpacked
+from wakeline.llm.arrays import owners_of, ranks_of, unpacked
 from wakeline.llm.components import find_roots, to_roots
+from wakeline.llm.similarity import Similarity
 from wakeline.llm.tables import stored
 from wakeline.operators.joins import lookup
 from wakeline.settings import Setting
@@ -28,11 +32,16 @@ _COLUMNS_AT_ONCE = 4096
 _TILE = ["crowd", "row", "column"]
 
 
-def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For every two different sets among these, how many values they share."""
+def _shared_values(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverted lists of the values that several sets have: for each entry, its set and the number of its value."""
     _, slots, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     is_shared = (counts > 1)[slots]
-    owners, columns = owners_of(sizes)[is_shared], (np.cumsum(counts > 1) - 1)[slots[is_shared]]
+    return owners_of(sizes)[is_shared], (np.cumsum(counts > 1) - 1)[slots[is_shared]]
+
+
+def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every two different sets among these, how many values they share."""
+    owners, columns = _shared_values(hashes, sizes)
     shared, strips = np.zeros((len(sizes), len(sizes))), columns // _COLUMNS_AT_ONCE
     for strip in range(strips.max(initial=-1) + 1):
         within = strips == strip
@@ -43,8 +52,48 @@ def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shared
 
 
-def roots_with_crowds(members: DataFrame, other_links: DataFrame, percent: int) -> DataFrame:
-    """The roots of all links: the given ones, and those of ``percent`` or more within each crowd.
+class Tile:
+    """Some ascending sets of shingles, with their sketches."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, similarity: Similarity):
+        self.sizes, self.similarity, self.n_retained = sizes, similarity, np.minimum(sizes, similarity.sketch_size)
+        retained = np.unique(hashes[ranks_of(sizes) < similarity.sketch_size], return_inverse=True)[1]
+        self.sketches = np.full((len(sizes), similarity.sketch_size), len(retained))
+        self.sketches[owners_of(self.n_retained), ranks_of(self.n_retained)] = retained
+        self.overlaps = intersection_sizes(retained, self.n_retained).astype(np.int32)
+        owners, columns = _shared_values(hashes, sizes)
+        self.bits = np.zeros((len(sizes), columns.max(initial=0) // 64 + 1), np.uint64)
+        np.bitwise_or.at(self.bits, (owners, columns // 64), (1 << columns % 64).view(np.uint64))
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Enough of the links to connect all sets that any chain of links connects."""
+        needed, is_alone = self.similarity.needed_overlap(self.sizes), np.ones(len(self.sizes), bool)
+        for start in range(len(self.sizes)):
+            group, is_alone[start] = [start] * int(is_alone[start]), False
+            for pivot in group:
+                candidates = np.flatnonzero(is_alone & (self.overlaps[pivot] >= np.maximum(needed, needed[pivot])))
+                linked = self.verified(pivot, self.likely(pivot, candidates)).tolist() if len(candidates) else []
+                is_alone[linked] = False
+                group += linked
+                yield from ((pivot, other) for other in linked)
+
+    def likely(self, pivot: int, others: np.ndarray) -> np.ndarray:
+        """Those that pass the estimate. Most would even if the union's sketch had dropped only shared values."""
+        overlaps = self.overlaps[pivot, others]
+        n_values = self.n_retained[pivot] + self.n_retained[others] - overlaps
+        n_dropped = np.maximum(n_values - self.similarity.sketch_size, 0)
+        passes = overlaps - n_dropped >= self.similarity.needed_overlap(n_values)
+        close, own = others[~passes], self.sketches[pivot, : self.n_retained[pivot]]
+        passes[~passes] = self.similarity.are_likely(own, self.sketches[close], self.n_retained[close])
+        return others[passes]
+
+    def verified(self, pivot: int, others: np.ndarray) -> np.ndarray:
+        n_shared = np.bitwise_count(self.bits[others] & self.bits[pivot]).sum(axis=1, dtype=np.int64)
+        return others[self.similarity.is_reached(n_shared, self.sizes[pivot] + self.sizes[others])]
+
+
+def roots_with_crowds(members: DataFrame, other_links: DataFrame, similarity: Similarity) -> DataFrame:
+    """The roots of all links: the given ones, and those within each crowd.
 
     ``members`` has ``node``, ``crowd``, ``n_shingles`` and the packed ``shingles``.
     """
@@ -52,7 +101,7 @@ def roots_with_crowds(members: DataFrame, other_links: DataFrame, percent: int)
     members = lookup(members, widths, ["crowd"])
     dealt = members.withColumn("row", _every_block(F.least("n_columns", F.lit(2))))
     dealt = dealt.withColumn("column", F.pmod(F.xxhash64("node", "row"), "n_columns"))
-    roots = find_roots(_links_in_tiles(dealt, percent).union(other_links))
+    roots = find_roots(_links_in_tiles(dealt, similarity).union(other_links))
     if widths.where(F.col("n_columns") > 1).isEmpty():
         return roots
 
@@ -66,7 +115,7 @@ def roots_with_crowds(members: DataFrame, other_links: DataFrame, percent: int)
     tiles = left.withColumn("row", F.pmod(F.xxhash64("node"), "n_rows")).unionByName(
         right.withColumn("column", F.pmod(F.xxhash64("node"), "n_columns"))
     )
-    return find_roots(_links_in_tiles(tiles, percent).union(roots))
+    return find_roots(_links_in_tiles(tiles, similarity).union(roots))
 
 
 def _count_blocks(members: DataFrame, name: str) -> DataFrame:
@@ -78,12 +127,10 @@ def _every_block(n_blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
-def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
+def _links_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        (hashes, sizes), nodes = unpacked(tile["shingles"], np.uint64), tile["node"].to_numpy()
-        shared = intersection_sizes(hashes, sizes)
-        first, second = np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
-        return pa.table(least_connected(nodes[first], nodes[second]), ["node", "root"])
+        links = np.fromiter(Tile(*unpacked(tile["shingles"], np.uint64), similarity).links(), (np.int64, 2))
+        return pa.table(least_connected(*tile["node"].to_numpy()[links.T]), ["node", "root"])
 
     tiles = spread(members.select(*_TILE, "node", "shingles"), *_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(link, "node long, root long")

@@ -2,20 +2,17 @@
 
 1. A document's sketch retains the k least hashes of its shingles. Documents with equal shingle sets become one node.
 2. Inverted lists of retained values bring overlapping sketches together. Two similar sketches share most of their
-   values, so they meet even though each is listed only under its rarest ones. Common phrases thus make no lists.
+   values, so they meet even though each is listed only under its rarest ones. Common phrases thus make no lists,
+   except among texts that consist of nothing else.
 3. The sketch of a pair's union estimates its similarity, and pairs that fall clearly short are dropped.
 4. The Jaccard similarity of the full shingle sets decides the remaining pairs.
 
 Thousands of near copies would make millions of pairs that all pass the estimate. So the members of a long list are
 first compared with its most central one alone, and those that overlap it form a *crowd*. Pairs are formed only
-between different crowds and single documents. A crowd is verified as a whole by :mod:`wakeline.llm.crowds`.
+between different crowds and single documents. Within a crowd, :mod:`wakeline.llm.crowds` takes steps 2 to 4.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +25,7 @@ from wakeline.llm import arrays
 from wakeline.llm.components import find_roots, least_in_component, to_roots, with_heads
 from wakeline.llm.counting import BLOCK_BYTES, count_keys, counts_of, map_answered
 from wakeline.llm.crowds import roots_with_crowds
+from wakeline.llm.similarity import Similarity
 from wakeline.llm.tables import (
     document_key,
     joined_by_key,
@@ -46,49 +44,6 @@ _MEMBERS_PER_TASK = 8_192
 _ENTRIES = "node long, n_shingles long, n_retained long, n_needed long, parity array<long>, listed array<long>"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked: their sets of word shingles have a Jaccard similarity of ``percent`` or more.
-
-    No pair below that is ever linked. A pair exactly at it is overlooked with a chance of at most ``miss_rate``,
-    which falls steeply for more similar pairs, and is nil if the two sets together fit into one sketch.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    sketch_size: int = 128
-    miss_rate: float = 1e-7
-
-    def __post_init__(self):
-        if not (self.shingle_words >= 1 and 0 < self.percent <= 100 and 1 <= self.sketch_size <= 1000):
-            raise ValueError("Shingles need a word, percent must be 1 to 100, and sketch_size 1 to 1000")
-        if not self.least_shared:
-            raise ValueError("The sketches are too small for so low a similarity and miss rate")
-
-    @cached_property
-    def least_shared(self) -> int:
-        """The values of a full union sketch that a linked pair has in common, but for the binomial's lower tail."""
-        k, p = self.sketch_size, self.percent / 100
-        tails = accumulate(comb(k, shared) * p**shared * (1 - p) ** (k - shared) for shared in range(k))
-        return sum(tail <= self.miss_rate for tail in tails)
-
-    def needed_overlap(self, set_size: int | np.ndarray) -> np.ndarray:
-        """How many retained values a set of this size shares with any set that it is linked to."""
-        return np.minimum(self.least_shared, -(-set_size * self.percent // 100))
-
-    def is_likely(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether enough of the union's sketch, which is the k least values of both sketches, lies in both."""
-        merged = np.sort(np.concatenate((first, second)))
-        is_repeat = merged[1:] == merged[:-1]
-        in_union_sketch = np.cumsum(~is_repeat) < self.sketch_size
-        union_size = len(merged) - np.count_nonzero(is_repeat)
-        return bool(np.count_nonzero(is_repeat & in_union_sketch) >= self.needed_overlap(union_size))
-
-    def is_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
-        shared = np.count_nonzero(arrays.is_among(first, second))
-        return bool(100 * shared >= self.percent * (len(first) + len(second) - shared))
-
-
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -137,7 +92,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     if crowds.isEmpty():
         roots = find_roots(links)
     else:
-        roots = roots_with_crowds(sets.where(F.isnotnull("crowd")), links, similarity.percent)
+        roots = roots_with_crowds(sets.where(F.isnotnull("crowd")), links, similarity)
 
     copied = nodes.join(least_in_component(nodes, "document", roots), "node", "left")
     copied = copied.where((F.col("copies") > 1) | F.isnotnull("least"))
