@@ -14,20 +14,30 @@ from wakeline.llm.line_dedup import delete_repeated_runs
 from wakeline.llm.near_duplicates import drop_near_duplicates
 from wakeline.llm.queries import read_table, standard_tokenizer
 from wakeline.llm.tables import stored, text_of, unwrapped, wrapped
+from wakeline.problems import log
+from wakeline.session import temporary_work, work_path
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name theirs, and drop the texts that fit none of them clearly.
 
-    Texts that are null or have no letter go. So do all texts if no row names a language.
+    A kept row without a ``lang`` gets the one that was identified. Texts that are null or have no letter go, and so
+    does one that two languages fit equally. Texts of any length are judged whole, and repeated rows alike. If no row
+    teaches a language, nothing can be judged, and all rows pass with a warning.
     """
-    return train_language_identifier(docs).drop_rejected(docs)
+    identifier = train_language_identifier(docs)
+    if not identifier.dictionaries:
+        log.warning("No document names its language, so none is judged by it")
+        return docs
+    judged = identifier.identify(wrapped(docs, text=F.col("text")))
+    return unwrapped(judged.where(~F.col("rejected")), lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the runs of lines that occur earlier in the corpus, and bring ``n_chars`` up to date.
 
-    A document that this leaves blank goes. One that loses no line stays as it is, even if null or empty.
+    A document that this leaves blank goes. One that loses no line stays as it is, even if null or empty. Texts
+    of any length are read whole. The smaller id is the earlier document, and repeated rows are one and the same.
     """
     cleaned = delete_repeated_runs(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_intact = F.size("removed_lines") == 0
@@ -38,18 +48,27 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of documents whose five-word shingles are 0.8 alike, and one of repeated rows.
 
-    Texts without words resemble nothing, and stay.
+    Texts without words resemble nothing, and stay, null ones too. Texts of any length are compared whole, as this
+    stage receives them. A pair exactly at 0.8 is alike. Of equal ids, a hash of the text picks the first.
     """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 0.8 of the five-word shingles of a benchmark item. Texts without words stay."""
+    """Drop the documents that have 0.8 of the five-word shingles of a benchmark item, or all of a shorter one.
+
+    Texts without words stay, null ones too. Texts of any length are searched whole, and repeated rows alike. A document
+    with exactly 0.8 of an item goes.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, and whether they decode to its text again. A null or empty text has none."""
+    """Each document's ``token_ids``, and whether they decode to its text again.
+
+    A null or empty text has none. Texts of any length are encoded whole, and repeated rows stay repeated. Of merges
+    with the same rank, the leftmost comes first.
+    """
     encoded = standard_tokenizer().round_trip(docs.select("doc_id", "lang", "source", "text"))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     is_lossless = (F.col("decoded") == text_of("text").cast("binary")).alias("is_lossless")
@@ -66,8 +85,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
+
+    The intermediate tables of a stage last only until its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = work_path(spark, name)
+        with temporary_work(spark):
+            docs = stored(stage(spark, docs, sf_dir), result)
     return docs

@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, edited, keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.llm.test_byte_bpe import library_encoding
@@ -35,9 +39,39 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     expected = {doc_id: text for doc_id, text, _ in clean} | {61: prose(1006, 40)}
     assert all(row.n_chars == len(row.text) for row in docs.collect())
     tokens, encoding = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect(), library_encoding()
-    assert len(tokens) == len(expected) and all(row.is_lossless for row in tokens)
+    assert len(tokens) == len(expected) and all(row.is_lossless and row.lang for row in tokens)
     assert {row.doc_id: encoding.decode(row.token_ids) for row in tokens} == expected
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tmp_path, caplog):
+    folder = write_tables(spark, tmp_path, [(number, prose(number, 50), None) for number in range(5)])
+    assert corpus_pipeline.run(spark, folder).count() == 5 and "names its language" in caplog.text
+
+
+def test_a_near_copy_with_an_edit_in_every_paragraph_goes(spark, tmp_path):
+    paragraphs = [prose(seed, 120) for seed in range(4)]
+    copy = "\n".join(edited(paragraph, seed, 1) for seed, paragraph in enumerate(paragraphs))
+    folder = write_tables(spark, tmp_path, [(1, "\n".join(paragraphs), "aa"), (2, copy, "aa"), (3, ORIGINAL, "aa")])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [4, 5, 5, 6, None]),
+        ("line_dedup", [1, 2, 3, 4, 5, 5, None]),
+        ("near_dedup", [1, 2, 3, 4, 5, None]),
+        ("decontamination", [1, 2, 3, 5, 5, 6, None]),
+        ("byte_bpe", [1, 2, 3, 4, 5, 5, 6, None]),
+    ],
+)
+def test_each_stage_alone_on_awkward_rows(spark, tmp_path, name, kept):
+    rows = [(1, None, None), (2, "", "aa"), (3, " \n", "aa"), (4, f"{prose(1, 60_000)} {ITEM}", "aa")]
+    rows += [(5, ORIGINAL, "aa"), (5, ORIGINAL, "aa"), (6, ORIGINAL, None), (None, PASSAGE, None)]
+    folder = write_tables(spark, tmp_path, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)

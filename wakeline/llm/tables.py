@@ -85,10 +85,10 @@ def _release_freed_memory() -> None:
         pool.release_unused()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder, and free the shuffle files that it makes needless."""
     with temporary_settings(rows.sparkSession, _STORING_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, path)
 
 
 def stored_with_numbers(rows: DataFrame, name: str) -> DataFrame:
