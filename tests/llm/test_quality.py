@@ -1,9 +1,13 @@
+import math
+import re
+import unicodedata
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
 from wakeline.llm.quality import score_quality, train_quality_model
-from wakeline.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, lasso_logistic
+from wakeline.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic
 
 LABELS = "doc_id long, quality int"
 
@@ -62,3 +66,41 @@ def test_the_lasso_meets_its_optimality_conditions():
     slopes = design.T @ (1 / (1 + np.exp(-design @ weights)) - labels) / 1000
     assert np.flatnonzero(weights[1:]).tolist() == [0, 1]
     assert slopes[:3] == pytest.approx([0, -penalty, penalty], abs=1e-4) and np.abs(slopes[3:]).max() <= penalty
+
+
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = re.findall(r"\S+", text, re.ASCII), re.findall(r"[^\n]+", text)
+    kinds = [sign if sign in ".," else unicodedata.category(sign) for sign in "".join(words)]
+    n_words, n_lines, n_visible = (max(len(parts), 1) for parts in (words, lines, kinds))
+    return {
+        "n_words": len(words),
+        "word_length": len(kinds) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "distinct_words": len(set(words)) / n_words,
+        "distinct_lines": len(set(lines)) / n_lines,
+        "capitals": kinds.count("Lu") / n_visible,
+        "digits": sum(kind[0] == "N" for kind in kinds) / n_visible,
+        "symbols": sum(kind[0] not in "LMN.," for kind in kinds) / n_visible,
+        "full_stops": kinds.count(".") / n_words,
+        "commas": kinds.count(",") / n_words,
+    }
+
+
+def test_compiled_rules_equal_plain_rules_over_plain_statistics(spark, model):
+    texts = [example(number)[0] for number in range(6)] + ["", "Ä b.\n\nÄ b.\n12,5 ² e\u0301\xa0$ 😀\tx,,"]
+    measured = list(map(plain_statistics, texts))
+    # One rule for each value of each statistic, which holds only if Spark computes just that value.
+    pinning = {
+        (Condition(name, True, value - 1e-9), Condition(name, False, float(value))): 0.1
+        for statistics in measured
+        for name, value in statistics.items()
+    }
+    for ensemble in (model, RuleEnsemble(-1.0, pinning)):
+        for row, values in zip(sorted(score_quality(table(spark, enumerate(texts)), ensemble).collect()), measured):
+            rules = ensemble.weights.items()
+            holding = [w for rule, w in rules if all((values[name] > bound) == above for name, above, bound in rule)]
+            assert row.score == pytest.approx(1 / (1 + math.exp(-ensemble.intercept - sum(holding))))
+
+
+def test_a_score_exactly_at_the_threshold_is_good(spark):
+    assert score_quality(table(spark, [(1, "a")]), RuleEnsemble(0.0, {}), threshold=0.5).first()[2:] == (0.5, 1)

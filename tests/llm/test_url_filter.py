@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -70,3 +72,30 @@ def test_no_pages(spark):
 def test_an_unknown_verdict_is_refused():
     with pytest.raises(ValueError):
         Rule("maybe", "example.org")
+
+
+def plain_verdict(url: str, listed: set[str]) -> tuple:
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
+    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    if rule := max(fitting, key=lambda rule: len(rule.host + rule.path), default=None):
+        return host, path, rule.host + rule.path, rule.verdict
+    labels = host.rpartition("@")[2].partition(":")[0].removesuffix(".").split(".")
+    is_listed = any(".".join(labels[start:]) in listed for start in range(len(labels)))
+    return host, path, None, "block" if is_listed else "allow"
+
+
+def test_verdicts_on_made_up_addresses_equal_plain_ones(spark):
+    draw, endings = random.Random(1), ["com", "net", "org", "ORG", "io"]
+    sites = ["example", "Example", *[f"site{number}" for number in range(30)]]
+    listed = {f"{draw.choice(['', 'www.'])}{site}.{draw.choice(endings)}".lower() for site in sites * 2}
+    choices = [
+        ["https://", "ftp://me@", "", "a://b://"],
+        ["", "www.", "a.www.", "x"],
+        [f"{site}.{ending}" for site in [*sites, *["example"] * 10] for ending in endings],
+        ["", "", "", ".", ":80"],
+        ["", "/", "/en/a", "/de/", "/fr/?q=/de/", "/EN/", "#/en/"],
+    ]
+    urls = ["".join(map(draw.choice, choices)) for _ in range(5000)]
+    judged = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, zip(listed), "domain string"), URL_RULES)
+    assert [row[2:6] for row in sorted(judged.collect())] == [plain_verdict(url, listed) for url in urls]
