@@ -46,7 +46,8 @@ def test_a_mirror_mends_its_store_and_loads_every_archive_once(spark, tmp_path,
 
 
 def test_archives_come_before_geodatabases_and_either_may_be_absent(spark, tmp_path, caplog):
-    files = {"202301/b.csv.zst": compress(day(0, 1, 1, lat=2).encode()), "202301/a.zip": zipped(("a.csv", day(0, lat=1)))}
+    files = {"202301/b.csv.zst": compress(day(0, 1, 1, lat=2).encode())}
+    files |= {"202301/a.zip": zipped(("a.csv", day(0, lat=1)))}
     files |= {"2023_AIS_2023_02_01.zip": zipped(("a.csv", day(2))), "stray.zip": zipped(), "202301/cut.zip": "PK"}
     point = struct.pack("<BIdd", 1, 1, math.inf, 9)
     rows = [(4, "Zone1_2011_05", 1), (3, "Zone1_2011_05", 7), (2, "odd", 7), (1, "Zone1_2011_05", 8)]

@@ -136,7 +136,7 @@ def moored(size, seed=0):
 @pytest.mark.parametrize("seed", range(3))
 def test_the_grid_finds_the_nearest_place_in_crowds_and_far_from_them(seed):
     chance = np.random.default_rng(seed)
-    places, points = (np.round(chance.normal(size=(2, n)) * 10.0 ** chance.integers(-5, 9, n), 5) for n in (900, 20_000))
+    places, points = ((chance.normal(size=(2, n)) * 10.0 ** chance.integers(-5, 9, n)).round(5) for n in (900, 20_000))
     exact, known = distances(points[:, :, None], places[:, None]).min(axis=1), chance.choice([np.inf, 1, 0], 20_000)
     assert np.array_equal(PlaceGrid(places).nearest(points, known), np.minimum(exact, known))
     assert PlaceGrid(places).farthest(points, known) == np.minimum(exact, known).max()

@@ -73,7 +73,7 @@ def expand_rows(
     added: str,
     dropped: Sequence[str] = (),
 ) -> DataFrame:
-    """Run file work in tasks: ``expand(row)`` yields the ``added`` columns, always as Arrow batches or as dicts of lists.
+    """Run file work in tasks: ``expand(row)`` yields the ``added`` columns, as Arrow batches or dicts of lists.
 
     Each new row also gets the columns of the row that it came from, except the ``dropped`` ones.
     """

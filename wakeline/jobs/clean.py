@@ -104,8 +104,8 @@ def _write_survivors(scan: FileScan, splits: DataFrame, output: TextFiles) -> Da
         kept = split_lines(read_split(split)).take(numbers - 1)
         if split["duplicates_removed"]:
             output.add_piece(split["source_file"], split["split_no"], kept)
-        new_numbers = split["kept_before"] + 2 + np.arange(len(kept))
-        yield pa.record_batch({"line_no": split["lines_before"] + numbers, "new_line_no": new_numbers, "line_text": kept})
+        old_numbers, new_numbers = split["lines_before"] + numbers, split["kept_before"] + 2 + np.arange(len(kept))
+        yield pa.record_batch({"line_no": old_numbers, "new_line_no": new_numbers, "line_text": kept})
 
     # As one binary value, a split's line numbers reach its task without a Python object for each.
     digits = F.transform("kept", lambda number: F.lpad(F.hex(number), 16, "0"))

@@ -107,7 +107,7 @@ def simplify_files(
 
 
 def file_tracks(scan: FileScan, largest_bytes: int) -> Sequences:
-    """The tracks of each dataset, in ranges. Lines are sampled for that, unless even the largest dataset fits a task."""
+    """The tracks of each dataset, in ranges. Lines are sampled for that, unless the largest dataset fits a task."""
     spark = scan.files.sparkSession
 
     def fixes_in(lines: DataFrame) -> DataFrame:

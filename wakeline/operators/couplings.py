@@ -42,7 +42,8 @@ def coupling_distances(flagged: Sequences, measures: Sequence[str] = (DTW, FRECH
 
     Two bounds confine the work to cells of the coupling table near the best path. For ``dtw`` those are few for a
     vessel under way, but a fixed share of all for one that jitters at its berth, so at worst the work is quadratic;
-    :func:`estimate_distances` is linear. A track with more cells or fixes than one task may take is shared out in tiles.
+    :func:`estimate_distances` is linear. A track with more cells or fixes than one task may take is shared out in
+    tiles.
     """
     spark, keys = flagged.rows.sparkSession, list(flagged.keys)
     max_cells, max_points = TASK_CELLS.of(spark), TASK_POINTS.of(spark)

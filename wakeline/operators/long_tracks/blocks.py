@@ -67,7 +67,7 @@ def _near_blocks(blocks: DataFrame, others: DataFrame) -> DataFrame:
     own, other = F.col("box"), F.col("other_box")
 
     def apart(first: str, second: str) -> Column:
-        sides = [(a[f"{first}_{axis}"] - b[f"{second}_{axis}"]) for axis in "xy" for a, b in ((own, other), (other, own))]
+        sides = [a[f"{first}_{axis}"] - b[f"{second}_{axis}"] for axis in "xy" for a, b in ((own, other), (other, own))]
         return F.hypot(F.greatest(F.lit(0.0), *sides[:2]), F.greatest(F.lit(0.0), *sides[2:]))
 
     boxes = broadcast_if_small(others.select(*BLOCK, "box").toDF("track", "other", "other_box"))

@@ -1,8 +1,8 @@
 """A sailing network learned from tracks, and the quickest route from each of its cells to each port.
 
-Routes are found backwards from the ports. The map is cut into *tiles*, and a task runs Dijkstra's algorithm for one port
-in one tile. Times that it improves beyond the tile start the next round there. A route of thousands of links thus takes
-about as many rounds as it crosses tiles, and no task holds more than one tile's links.
+Routes are found backwards from the ports. The map is cut into *tiles*, and a task runs Dijkstra's algorithm for one
+port in one tile. Times that it improves beyond the tile start the next round there. A route of thousands of links thus
+takes about as many rounds as it crosses tiles, and no task holds more than one tile's links.
 """
 
 import pyarrow as pa
@@ -36,7 +36,7 @@ def sailing_links(tracks: Sequences) -> DataFrame:
     cell, cell_before = F.array(*grid_cell(CELLS_PER_DEGREE)), F.array(*grid_cell(CELLS_PER_DEGREE, "previous."))
     entries = lines.where(F.col("starts_line") | (cell != cell_before)).with_neighbours("lon", "lat").rows
     ends = [end[axis] for end in (cell_before, cell) for axis in range(2)]
-    moves = entries.where(~F.col("starts_line")).select(*ends, movement.seconds_since_previous()).toDF(*_LINK, "seconds")
+    moves = entries.where("NOT starts_line").select(*ends, movement.seconds_since_previous()).toDF(*_LINK, "seconds")
     # Equal durations collapse before the shuffle, so even the busiest link is a short list.
     link, n_moves = Window.partitionBy(*_LINK), F.sum(F.count("*"))
     durations = moves.groupBy(*_LINK, "seconds").agg(

@@ -1,7 +1,8 @@
 """One partitioning for work on ordered groups whose results are then written in order of their keys.
 
-The keys are cut into *ranges*. A task gets whole ranges, so it has whole groups to work on, and what it makes of a range
-is one unbroken piece of the ordered output. A long group always opens a range, and its slices are pieces of their own.
+The keys are cut into *ranges*. A task gets whole ranges, so it has whole groups to work on, and what it makes of a
+range is one unbroken piece of the ordered output. A long group always opens a range, and its slices are pieces of their
+own.
 """
 
 from collections.abc import Sequence

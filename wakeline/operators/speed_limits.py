@@ -26,7 +26,8 @@ def audit_speeds(positions: DataFrame, boxes: DataFrame, limit_knots: float = DE
     tracks = movement.first_of_equal(tracks_of(valid_fixes(positions).select(*FIX_COLUMNS, "sog")), "base_date_time")
     start, end = F.col("previous"), F.struct("lon", "lat")
     steps = movement.with_breaks(tracks, carried=["sog"]).rows.where(~F.col("starts_line"))
-    steps = steps.select("mmsi", "lon", "lat", start, "previous.sog", movement.seconds_since_previous().alias("seconds"))
+    seconds = movement.seconds_since_previous().alias("seconds")
+    steps = steps.select("mmsi", "lon", "lat", start, "previous.sog", seconds)
     extent = [edge(start[axis], axis) for edge in (F.least, F.greatest) for axis in ("lon", "lat")]
     clipped = with_computed(match_extents(steps, boxes, *extent), share=_share_inside(start, end))
     share = F.col("share")

@@ -14,7 +14,7 @@ _ENTRY = "name string, is_file boolean, size_bytes bigint, stamp string"
 def list_files(
     spark: SparkSession, root: str, folders: Iterable[str] | None = None, recursive: bool = True
 ) -> DataFrame:
-    """``name``, ``size_bytes``, ``stamp`` and ``path`` of the files under a qualified path, or under some of its folders.
+    """``name``, ``size_bytes``, ``stamp`` and ``path`` of the files under a qualified path, or some folders in it.
 
     Work folders are left out. The tree is listed anew whenever the result is used, so store it to keep it as it was.
     """

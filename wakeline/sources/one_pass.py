@@ -29,7 +29,7 @@ _NOTES = "archive string, n_csv_members bigint, error string"
 
 
 class OnePass:
-    """A pass over stored rows of archives, each with a unique ``archive``, ``path``, ``file_name`` and ``packed_bytes``.
+    """A pass over stored rows of archives, with a unique ``archive``, ``path``, ``file_name`` and ``packed_bytes``.
 
     ``lines`` are the data lines of their CSV members, with ``archive``, ``member_no`` and the given further columns.
     They may include lines of damaged archives, which :meth:`outcomes` names once all lines have been used.
@@ -73,7 +73,8 @@ class OnePass:
 
         added = DataType.fromDDL(f"{BUNDLE}, member_no int, header string")
         schema = StructType([*archives.select(columns).schema, *added])
-        return spread(archives.select(*dict.fromkeys([*columns, "path", "file_name"])), "path").mapInArrow(unpack, schema)
+        needed = archives.select(*dict.fromkeys([*columns, "path", "file_name"]))
+        return spread(needed, "path").mapInArrow(unpack, schema)
 
 
 def _bundles_of(members: Sequence[Member]) -> Iterator[pa.RecordBatch]:

@@ -144,4 +144,5 @@ class ArchiveLoader:
         )
         status = F.when(~is_archive, "ignored").when(F.isnull("error"), "loaded").otherwise("failed").alias("status")
         counters = [F.zeroifnull(name).alias(name) for name in self._COUNTERS]
-        self.ledger.put(chosen.join(counts, "archive_id", "left").select("archive_id", status, *counters, "error", batch))
+        counted = chosen.join(counts, "archive_id", "left")
+        self.ledger.put(counted.select("archive_id", status, *counters, "error", batch))
