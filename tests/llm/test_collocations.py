@@ -53,8 +53,8 @@ def sample_rows() -> list[tuple]:
     ("rules", "settings"),
     [
         (PhraseRules(min_count=5), {}),
-        (PhraseRules(3, 1, 60), {BLOCK_BYTES.name: 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}),
-        (PhraseRules(4, 12, 101), {BLOCK_BYTES.name: 500, SHARD_KEYS.name: 20, BROADCAST_BYTES.name: 0}),
+        (PhraseRules(3, 1, 60), {SHARD_KEYS.name: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}),
+        (PhraseRules(4, 12, 101), {BLOCK_BYTES.name: 500, SHARD_KEYS.name: 300, BROADCAST_BYTES.name: 0}),
     ],
     ids=["one_block", "small_batches", "many_lanes_and_a_full_filter"],
 )

@@ -34,19 +34,19 @@ FAN_OUT = Setting("spark.wakeline.llm.fanOut", 1 << 10)
 
 _ROLE = ("is_counted", "is_held_back")
 # Most counts are small, so each takes one byte. The byte ``_LARGE`` stands for the next of the 64-bit large counts.
-_COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
-_REQUESTS = f"block long, is_counted boolean, is_held_back boolean, shard long, keys binary, counts {_COUNTS}"
-_ANSWERS = f"block long, is_held_back boolean, shard long, counts {_COUNTS}, retained_counts {_COUNTS}, n_distinct long"
+COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
+_REQUESTS = f"block long, is_counted boolean, is_held_back boolean, shard long, keys binary, counts {COUNTS}"
+_ANSWERS = f"block long, is_held_back boolean, shard long, counts {COUNTS}, retained_counts {COUNTS}, n_distinct long"
 
 
-def _packed_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def packed_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     is_large = counts >= _LARGE
     small = packed(np.minimum(counts, _LARGE).astype(np.uint8), sizes)
     large = packed(counts[is_large], count_by_segment(is_large, sizes))
     return pa.StructArray.from_arrays([small, large], ["small", "large"])
 
 
-def _unpacked_counts(cells: pa.ChunkedArray) -> np.ndarray:
+def unpacked_counts(cells: pa.ChunkedArray) -> np.ndarray:
     small, large = cells.flatten()
     counts = unpacked(small, np.uint8)[0].astype(np.int64)
     counts[counts == _LARGE] = unpacked(large, np.int64)[0]
@@ -83,7 +83,7 @@ def map_answered(
 
 def counts_of(keys: np.ndarray, answers: pa.Table, kind: str = "counts") -> np.ndarray:
     """For each key occurrence of a block, the key's ``counts`` or ``retained_counts`` in the block's answers."""
-    counts = _unpacked_counts(answers.select(["shard", kind]).sort_by("shard")[kind])
+    counts = unpacked_counts(answers.select(["shard", kind]).sort_by("shard")[kind])
     return counts[np.unique(keys, return_inverse=True)[1]]
 
 
@@ -91,13 +91,13 @@ def _requests(sender: pa.RecordBatch | pa.Table, keys: np.ndarray, counts: np.nd
     """The columns of one request for each range that these ascending keys fall into, from the sender's first row."""
     shards, sizes = np.unique(keys // (2**64 // n_ranges + 1), return_counts=True)
     origin = [pa.repeat(values[0], len(shards)) for values in sender.columns]
-    return [*origin, shards.astype(np.int64), packed(keys, sizes), _packed_counts(counts, sizes)]
+    return [*origin, shards.astype(np.int64), packed(keys, sizes), packed_counts(counts, sizes)]
 
 
 def _replies(asked: pa.Table, sizes: np.ndarray, counts: np.ndarray, retained: np.ndarray, n_distinct: int) -> list:
     """The columns of the answers to requests. Only the first carries ``n_distinct``, so that it can be summed."""
     is_held_back = asked["is_held_back"].to_numpy()
-    packs = _packed_counts(counts, sizes), _packed_counts(retained, sizes * is_held_back)
+    packs = packed_counts(counts, sizes), packed_counts(retained, sizes * is_held_back)
     return [asked["block"], is_held_back, asked["shard"], *packs, n_distinct * (np.arange(len(asked)) == 0)]
 
 
@@ -112,7 +112,7 @@ def _from_shards(requests: DataFrame) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
         keys, sizes = unpacked(asked["keys"], np.uint64)
         counted, held_back = (np.repeat(asked[flag].to_numpy(), sizes) for flag in _ROLE)
-        counts, slots = _unpacked_counts(asked["counts"]) * counted, np.unique(keys, return_inverse=True)[1]
+        counts, slots = unpacked_counts(asked["counts"]) * counted, np.unique(keys, return_inverse=True)[1]
         totals, retained = (np.bincount(slots, part).astype(np.int64) for part in (counts, counts * ~held_back))
         replies = _replies(asked, sizes, totals[slots], retained[slots[held_back]], np.count_nonzero(totals))
         return pa.table(replies, schema)
@@ -125,7 +125,7 @@ def _through_relays(requests: DataFrame, n_ranges: list[int]) -> DataFrame:
 
     def ask_on(asked: pa.Table) -> pa.Table:
         keys, slots = np.unique(unpacked(asked["keys"], np.uint64)[0], return_inverse=True)
-        counts = np.bincount(slots, _unpacked_counts(asked["counts"])).astype(np.int64)
+        counts = np.bincount(slots, unpacked_counts(asked["counts"])).astype(np.int64)
         return pa.table(_requests(asked.select(["relay", *_ROLE]), keys, counts, n_ranges[1]), request_schema)
 
     def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:

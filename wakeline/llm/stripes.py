@@ -8,22 +8,27 @@ extensions and the greatest of those.
 Prefixes grow by one word per pass. A phrase can only be frequent if it is so without its first word and without its
 last, so a Bloom filter of the pass before spares most entries. The filter has a bounded size, and what it lets through
 by mistake costs work but changes no count. The stripe of a very frequent prefix is dealt into *lanes* by its words.
+
+Most stripes are tiny, so those that a block sends to the same *shard* of prefixes travel together in one packed row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, parallelism, union_all
 from wakeline.kernels.batches import group_offsets
 from wakeline.llm import arrays
-from wakeline.llm.counting import BLOCK_BYTES, SHARD_KEYS
+from wakeline.llm.counting import BLOCK_BYTES, COUNTS, SHARD_KEYS, packed_counts, unpacked_counts
 from wakeline.llm.hash_filter import HashFilter, build_hash_filter
 from wakeline.llm.tables import stored
 from wakeline.llm.words import hashes_of, ngram_hashes
@@ -34,11 +39,10 @@ STOPS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 _LETTER, _SPACE, _STOP = range(3)
 _KINDS = np.array([_STOP if byte in STOPS else _SPACE if byte in SPACES else _LETTER for byte in range(256)], np.uint8)
 
-_TEXT_BYTES_PER_TASK = 64 << 20
-_LANES_PER_TASK = 4
+_TEXT_BYTES_PER_WORD = 6
+_SHARDS_PER_TASK, _LANES_PER_SHARD = 8, 2
 _SMALLEST_LANE, _MOST_LANES = 1 << 12, 1 << 20
-_STRIPE_KEY = ["prefix", "lang", "lane"]
-_STRIPES = "prefix string, lang string, lane long, counter map<string, long>"
+_PARCELS = f"shard long, keys binary, sizes {COUNTS}, words binary, counts {COUNTS}"
 _MERGED = "lang string, prefix string, total long, greatest long, extensions map<string, long>"
 
 
@@ -58,6 +62,60 @@ class _Prefixes:
         return np.where(arrays.is_among(hashes, self.heavy), lanes, 1)
 
 
+class _Stripes(NamedTuple):
+    """Stripes as columns: the key and size of each, and the words and counts of all their entries.
+
+    A key is ``whole`` or ``lane``, the language in hex and the prefix, parted by spaces.
+    """
+
+    keys: pa.Array
+    sizes: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
+
+    def packed(self, shards: np.ndarray) -> list:
+        """The columns of one parcel per shard, given the shard of each stripe."""
+        order, compress = np.argsort(shards, kind="stable"), zstandard.ZstdCompressor(1).compress
+        (numbers, n_stripes), sizes = np.unique(shards, return_counts=True), self.sizes[order]
+        entries = np.repeat(arrays.offsets_of(self.sizes)[order], sizes) + arrays.ranks_of(sizes)
+        n_entries = arrays.count_by_segment(sizes, n_stripes)
+        lists = arrays.as_lists(self.keys.take(order), n_stripes), arrays.as_lists(self.words.take(entries), n_entries)
+        keys, words = (_recoded(pc.binary_join(texts, "\n").view(pa.binary()), compress) for texts in lists)
+        return [numbers, keys, packed_counts(sizes, n_stripes), words, packed_counts(self.counts[entries], n_entries)]
+
+    @classmethod
+    def unpacked(cls, parcels: pa.RecordBatch) -> Self:
+        lines = (_recoded(parcels[name], zstandard.ZstdDecompressor().decompress) for name in ("keys", "words"))
+        keys, words = (pc.split_pattern(texts.view(pa.string()), "\n").flatten() for texts in lines)
+        return cls(keys, unpacked_counts(parcels["sizes"]), words, unpacked_counts(parcels["counts"]))
+
+    @classmethod
+    def sum_of(cls, parts: list[Self]) -> Self:
+        """One stripe for each key: the sum of its stripes, element by element."""
+        keys, sizes, words, counts = zip(*parts)
+        keys, words = (pa.concat_arrays(texts).dictionary_encode() for texts in (keys, words))
+        owners = np.repeat(keys.indices.to_numpy().astype(np.int64), np.concatenate(sizes))
+        entries, slots = np.unique(owners * len(words.dictionary) + words.indices.to_numpy(), return_inverse=True)
+        (owners, numbers), sums = np.divmod(entries, len(words.dictionary)), np.zeros(len(entries), np.int64)
+        np.add.at(sums, slots, np.concatenate(counts))
+        return cls(keys.dictionary, np.bincount(owners), words.dictionary.take(numbers), sums)
+
+    def settled(self, min_count: int, schema: pa.Schema) -> pa.RecordBatch:
+        """Reduce complete stripes to their totals and frequent extensions. Those of rare prefixes go."""
+        keys, totals = pc.split_pattern(self.keys, " ", max_splits=2), arrays.count_by_segment(self.counts, self.sizes)
+        extents, *names = (pc.list_element(keys, place) for place in range(3))
+        is_frequent = (self.counts >= min_count) & (pc.binary_length(self.words).to_numpy() > 0)
+        greatest = np.maximum.reduceat(self.counts * is_frequent, arrays.offsets_of(self.sizes)[:-1])
+        offsets = pa.array(arrays.offsets_of(arrays.count_by_segment(is_frequent, self.sizes)), pa.int32())
+        extensions = pa.MapArray.from_arrays(offsets, self.words.filter(is_frequent), self.counts[is_frequent])
+        rows = pa.record_batch([*names, totals, greatest, extensions], schema)
+        return rows.filter(pc.or_(pc.equal(extents, "lane"), totals >= min_count))
+
+
+def _recoded(cells: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array(map(recode, cells.to_numpy(zero_copy_only=False)), pa.binary())
+
+
 class _Block:
     """The words of rows of ``lang`` and ``text``, whose texts each end with a stop.
 
@@ -86,8 +144,8 @@ class _Block:
         salts = hashes_of(self.language_names.cast(pa.binary()))
         return ngram_hashes(self.hashes[self.words] + salts[self.languages], self.piece_lengths, width)
 
-    def stripes(self, prefixes: _Prefixes) -> list:
-        """The columns of a stripe for each lane of each prefix that may be frequent."""
+    def stripes(self, prefixes: _Prefixes, n_shards: int) -> tuple[_Stripes, np.ndarray]:
+        """A stripe for each lane of each prefix that may be frequent, and its shard."""
         lasts, hashes, followers = self._occurrences(prefixes)
         behind = range(prefixes.width - 1, -1, -1)
         owners = self.languages[lasts].astype(np.int64)
@@ -105,12 +163,11 @@ class _Block:
         firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(lanes, prepend=-1))
         places = lasts[examples[firsts]]
         words = [self.vocabulary.take(self.words[places - distance]) for distance in behind]
-        return [
-            pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", len(places)),
-            self.language_names.take(self.languages[places]),
-            pa.array(lanes[firsts], mask=n_lanes[firsts] == 1),
-            _counters(self.vocabulary.take(followers), counts, np.diff(firsts, append=len(entries))),
-        ]
+        extents = pc.if_else(n_lanes[firsts] > 1, "lane", "whole")
+        key_parts = extents, self.language_names.take(self.languages[places]), *(words or [""])
+        keys, sizes = pc.binary_join_element_wise(*key_parts, " "), np.diff(firsts, append=len(entries))
+        shards = ((hashes[examples[firsts]] >> 8).astype(np.int64) + lanes[firsts]) % n_shards
+        return _Stripes(keys, sizes, self.vocabulary.take(followers), counts), shards
 
     def _occurrences(self, prefixes: _Prefixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each prefix ends, its hash, and the word to count it under. The empty prefix precedes every word."""
@@ -122,74 +179,46 @@ class _Block:
         return lasts, hashes[lasts], np.append(self.words * (is_frequent & (ranks > 0)), 0)[lasts + 1]
 
 
-def _counters(words: pa.Array, counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.MapArray.from_arrays(pa.array(arrays.offsets_of(sizes), pa.int32()), words, pa.array(counts))
-
-
-def _entries(counters: pa.MapArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The arguments of :func:`_counters` again."""
-    offsets = counters.offsets.to_numpy()
-    used = slice(offsets[0], offsets[-1])
-    return counters.keys[used], counters.items[used].to_numpy(), np.diff(offsets)
-
-
-def _added_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """One stripe for each run of stripes with the same key: their sum, element by element."""
-    offsets, (words, counts, sizes) = group_offsets(pa.table(stripes), _STRIPE_KEY), _entries(stripes["counter"])
-    coded, owners = words.dictionary_encode(), np.repeat(arrays.owners_of(np.diff(offsets)), sizes)
-    entries, slots = np.unique(owners * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)
-    owners, numbers = np.divmod(entries, len(coded.dictionary))
-    sums = np.zeros(len(entries), np.int64)
-    np.add.at(sums, slots, counts)
-    counters = _counters(coded.dictionary.take(numbers), sums, np.bincount(owners))
-    return pa.record_batch([*stripes.select(_STRIPE_KEY).take(offsets[:-1]).columns, counters], stripes.schema)
-
-
-def _settled(stripes: pa.RecordBatch, min_count: int, schema: pa.Schema) -> pa.RecordBatch:
-    """Reduce complete stripes to their totals and frequent extensions. Those of rare prefixes go."""
-    words, counts, sizes = _entries(stripes["counter"])
-    totals = arrays.count_by_segment(counts, sizes)
-    is_frequent = (counts >= min_count) & (pc.binary_length(words).to_numpy() > 0)
-    greatest = np.maximum.reduceat(counts * is_frequent, arrays.offsets_of(sizes)[:-1])
-    extensions = _counters(words.filter(is_frequent), counts[is_frequent], arrays.count_by_segment(is_frequent, sizes))
-    settled = pa.record_batch([stripes["lang"], stripes["prefix"], totals, greatest, extensions], schema)
-    return settled.filter(pc.or_(stripes["lane"].is_valid(), totals >= min_count))
-
-
 def merged_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """The stripes of the empty prefix and of every frequent phrase of fewer than ``max_words`` words.
 
     ``texts`` has ``lang`` and ``text``, without nulls. A stripe is one row, or one per lane: ``lang``, ``prefix``, the
     ``total`` of its counts, its ``extensions`` that occur ``min_count`` times or more, and the ``greatest`` of those.
     """
-    texts = texts.select("lang", F.concat("text", F.lit(".")).alias("text"))
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_tasks = max(parallelism(texts.sparkSession), ceil(n_bytes / _TEXT_BYTES_PER_TASK))
-    empty_prefix = _Prefixes(0, None, np.zeros(1, np.uint64), np.array([n_tasks]))
-    passes = [_counted(texts, empty_prefix, min_count, n_tasks)]
-    while len(passes) < max_words and (prefixes := _frequent_phrases(passes[-1], len(passes), n_tasks)):
-        passes.append(_counted(texts, prefixes, min_count, n_tasks))
-    return union_all(passes)
+    spark, texts = texts.sparkSession, texts.select(F.hex("lang"), F.concat("text", F.lit("."))).toDF("lang", "text")
+    n_words = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / _TEXT_BYTES_PER_WORD
+    n_shards = max(parallelism(spark), ceil(n_words / SHARD_KEYS.of(spark)))
+    empty_prefix = _Prefixes(0, None, np.zeros(1, np.uint64), np.array([n_shards]))
+    passes = [_counted(texts, empty_prefix, min_count, n_shards)]
+    while len(passes) < max_words and (prefixes := _frequent_phrases(passes[-1], len(passes), n_shards)):
+        passes.append(_counted(texts, prefixes, min_count, n_shards))
+    return union_all(passes).withColumn("lang", F.unhex("lang").cast("string"))
 
 
-def _counted(texts: DataFrame, prefixes: _Prefixes, min_count: int, n_tasks: int) -> DataFrame:
-    block_bytes, emitted, merged = BLOCK_BYTES.of(texts.sparkSession), arrow_schema(_STRIPES), arrow_schema(_MERGED)
+def _counted(texts: DataFrame, prefixes: _Prefixes, min_count: int, n_shards: int) -> DataFrame:
+    spark, parcel_schema, merged_schema = texts.sparkSession, arrow_schema(_PARCELS), arrow_schema(_MERGED)
+    block_bytes, shard_keys = BLOCK_BYTES.of(spark), SHARD_KEYS.of(spark)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in arrays.pieces(batch, block_bytes)):
-            yield pa.record_batch(_Block(rows).stripes(prefixes), emitted)
+            stripes, shards = _Block(rows).stripes(prefixes, n_shards)
+            yield pa.record_batch(stripes.packed(shards), parcel_schema)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the last stripe of a batch can go on in the next, so only that one is held, already added up."""
-        unfinished = []
-        for batch in filter(len, batches):
-            stripes = _added_up(pa.concat_batches([*unfinished, batch]))
-            unfinished = [stripes[-1:]]
-            yield _settled(stripes[:-1], min_count, merged)
-        yield from (_settled(stripe, min_count, merged) for stripe in unfinished)
-
-    stripes = texts.mapInArrow(emit, _STRIPES).repartition(n_tasks, *_STRIPE_KEY).sortWithinPartitions(*_STRIPE_KEY)
-    return stored(stripes.mapInArrow(merge, _MERGED))
+        """Stripes are added up as they come, so a shard takes no more room if every block has the same entries."""
+        cuts = ((batch, group_offsets(pa.table(batch), ["shard"])) for batch in filter(len, batches))
+        runs = (batch[start:end] for batch, offsets in cuts for start, end in pairwise(offsets))
+        for _, of_shard in groupby(runs, lambda run: run["shard"][0]):
+            held = []
+            for parcels in of_shard:
+                held.append(_Stripes.unpacked(parcels))
+                if sum(len(part.counts) for part in held[1:]) > shard_keys:
+                    held = [_Stripes.sum_of(held)]
+            yield _Stripes.sum_of(held).settled(min_count, merged_schema)
+
+    n_tasks = max(parallelism(spark), ceil(n_shards / _SHARDS_PER_TASK))
+    parcels = texts.mapInArrow(emit, _PARCELS).repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+    return stored(parcels.sortWithinPartitions("shard").mapInArrow(merge, _MERGED))
 
 
 def extensions_of(stripes: DataFrame) -> DataFrame:
@@ -198,13 +227,13 @@ def extensions_of(stripes: DataFrame) -> DataFrame:
     return entries.select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word").alias("phrase"), "count")
 
 
-def _frequent_phrases(stripes: DataFrame, width: int, n_tasks: int) -> _Prefixes | None:
+def _frequent_phrases(stripes: DataFrame, width: int, n_shards: int) -> _Prefixes | None:
     """Sum up the extensions of one pass for the next. Both the filter and the list of heavy phrases are bounded."""
     spark, phrases = stripes.sparkSession, extensions_of(stripes)
     n_phrases, n_occurrences, greatest = phrases.agg(F.count("*"), F.sum("count"), F.max("count")).first()
     if not n_phrases:
         return None
-    fair_share = max(_SMALLEST_LANE, n_occurrences // (_LANES_PER_TASK * n_tasks))
+    fair_share = max(_SMALLEST_LANE, n_occurrences // (_LANES_PER_SHARD * n_shards))
     lane_size = max(min(SHARD_KEYS.of(spark), fair_share), ceil(n_occurrences / _MOST_LANES))
 
     def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
