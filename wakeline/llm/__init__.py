@@ -8,5 +8,6 @@ All operators treat awkward input alike, unless their own documentation says mor
 * A null text is an empty text, and a text of any length is read whole.
 * Every input row gets a result row. Repeated rows get the same result, and an empty table gives an empty one.
 * Where documents are ordered, the smaller id comes first and a null id last. A hash of the text breaks ties.
+* Turns of conversations go by their number, null first. A turn without a conversation id is left out.
 * Other input columns, whatever their names, never affect a result. A result column replaces one of its name.
 """
