@@ -1,11 +1,17 @@
 """Following the strands under one vessel number through a run of its fixes."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import numpy as np
+
 # Longitude, latitude and epoch seconds.
 Fix = Sequence[float]
 
+# Arrays and scalars may round an angle differently, so a step this close to the limit is judged on its own.
+_ROUNDING = 1e-9
+
 
 def _angle(a: Fix, b: Fix) -> float:
     north, east = math.sin(math.radians(b[1] - a[1]) / 2), math.sin(math.radians(b[0] - a[0]) / 2)
@@ -13,21 +19,40 @@ def _angle(a: Fix, b: Fix) -> float:
     return 2 * math.asin(min(chord, 1.0))
 
 
+def _doubtful_fixes(fixes: np.ndarray, max_gap: int, max_speed: float, shortest_step: int) -> list[int]:
+    """The places of the fixes that the one before them may not reach, and the place after the last."""
+    (east, north), seconds = np.sin(np.radians(np.diff(fixes[:2])) / 2), np.diff(fixes[2])
+    widths = np.cos(np.radians(fixes[1]))
+    angles = 2 * np.arcsin(np.minimum(np.sqrt(north * north + widths[:-1] * widths[1:] * east * east), 1))
+    is_sure = (seconds <= max_gap) & (angles * (1 + _ROUNDING) <= max_speed * np.maximum(seconds, shortest_step))
+    return [*(np.flatnonzero(~is_sure) + 1).tolist(), fixes.shape[1]]
+
+
 def follow_strands(
-    tails: Sequence[Fix], fixes: Sequence[Fix], max_gap: int, max_speed: float, shortest_step: int
-) -> list[int]:
-    """For each fix, the strand that takes it: the nearest that can reach it, then the lowest, or else a new one.
+    tails: Sequence[Fix], fixes: np.ndarray, max_gap: int, max_speed: float, shortest_step: int
+) -> np.ndarray:
+    """For each of 3 x n fixes, the strand that takes it: the nearest that can reach it, then the lowest, or a new one.
 
     The strands that end in ``tails`` have the numbers from 0, and new ones follow. Speeds are in radians per second.
+    While only one strand is open, it takes all fixes up to the next doubtful one at once.
     """
-    open_tails, n_strands, taken_by = dict(enumerate(tails)), len(tails), []
-    for fix in fixes:
-        nearest, taker = math.inf, n_strands
+    open_tails, n_strands, taken_by = dict(enumerate(tails)), len(tails), np.empty(fixes.shape[1], np.int64)
+    doubtful, place = _doubtful_fixes(fixes, max_gap, max_speed, shortest_step), 0
+    while place < len(taken_by):
+        fix, nearest, taker = fixes[:, place].tolist(), math.inf, n_strands
         for strand, tail in list(open_tails.items()):
             if (seconds := fix[2] - tail[2]) > max_gap:
                 del open_tails[strand]
             elif nearest > (angle := _angle(tail, fix)) <= max_speed * max(seconds, shortest_step):
                 nearest, taker = angle, strand
-        open_tails[taker], n_strands = fix, max(n_strands, taker + 1)
-        taken_by.append(taker)
+        end = doubtful[bisect_right(doubtful, place)] if open_tails.keys() <= {taker} else place + 1
+        open_tails[taker], n_strands = fixes[:, end - 1].tolist(), max(n_strands, taker + 1)
+        taken_by[place:end], place = taker, end
     return taken_by
+
+
+def places_in_strands(strands: np.ndarray) -> np.ndarray:
+    """For each fix, how many fixes its strand has taken up to and including it."""
+    order, places = np.argsort(strands, kind="stable"), np.empty_like(strands)
+    places[order] = np.arange(1, len(order) + 1) - np.searchsorted(strands[order], strands[order])
+    return places

@@ -2,11 +2,10 @@
 
 Each fix depends on all before it, but only through the *tails*: the last fixes of the strands that are still open.
 Those soon forget how they began. So the slices of a long track are first followed from no tails at all, then each
-from the tails that its predecessor ended with, and so on until no slice's start changes. The result is exact.
+from the tails that its predecessor ended with, and again wherever a start has changed. The result is exact.
 """
 
-from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 from wakeline.frames import arrow_schema, arrow_table
 from wakeline.functions.geometry import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 from wakeline.kernels.batches import timed_places
-from wakeline.kernels.strands import follow_strands
+from wakeline.kernels.strands import follow_strands, places_in_strands
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.movement import MAX_GAP_SECONDS, SHORTEST_STEP_SECONDS, SPIKE_KNOTS
 from wakeline.operators.sequences import Sequences
@@ -30,7 +29,7 @@ _START = f"struct<strands_before: bigint, tails: array<{_TAIL}>>"
 _NO_START = {"strands_before": 0, "tails": []}
 # A slice is known by its first ``report_id``. Its last ``tails`` are numbered within it, after the ``assumed`` ones.
 _ENDING = f"track int, slice int, report_id bigint, assumed array<bigint>, n_new bigint, tails array<{_TAIL}>"
-_HANDOVER = f"report_id bigint, start {_START}, was_assumed boolean"
+_HANDOVER = f"track int, slice int, report_id bigint, start {_START}, was_assumed boolean"
 
 
 @dataclass(frozen=True)
@@ -40,9 +39,9 @@ class Reach:
     max_gap: int = MAX_GAP_SECONDS
     max_knots: float = SPIKE_KNOTS
 
-    def follow(self, fixes: pa.Table) -> tuple[dict, list[list[float]], list[int]]:
+    def follow(self, fixes: pa.Table) -> tuple[dict, np.ndarray, np.ndarray]:
         """One slice's start, its fixes, and the strand of each as numbered within the slice."""
-        start, points = fixes["start"][0].as_py() or _NO_START, timed_places(fixes).T.tolist()
+        start, points = fixes["start"][0].as_py() or _NO_START, timed_places(fixes)
         tails, speed = [tail["fix"] for tail in start["tails"]], self.max_knots * KM_PER_NAUTICAL_MILE / EARTH_RADIUS_KM
         return start, points, follow_strands(tails, points, self.max_gap, speed / 3600, SHORTEST_STEP_SECONDS)
 
@@ -55,14 +54,13 @@ def separate_strands(tracks: Sequences, reach: Reach = Reach()) -> DataFrame:
         strand_nos, point_nos = [], []
         for first, end in pairwise(offsets):
             start, _, strands = reach.follow(table[first:end])
-            inherited = [tail["strand_no"] for tail in start["tails"]]
-            numbers = [*inherited, *range(start["strands_before"] + 1, start["strands_before"] + len(strands) + 1)]
-            sizes = Counter({strand: tail["point_no"] for strand, tail in enumerate(start["tails"])})
-            for strand in strands:
-                sizes[strand] += 1
-                strand_nos.append(numbers[strand])
-                point_nos.append(sizes[strand])
-        return table.append_column("strand_no", [strand_nos]).append_column("point_no", [point_nos])
+            new = np.arange(1, len(strands) + 1)
+            inherited = np.array([(tail["strand_no"], tail["point_no"]) for tail in start["tails"]], np.int64)
+            numbers, sizes = np.hstack((inherited.reshape(-1, 2).T, [start["strands_before"] + new, 0 * new]))
+            strand_nos.append(numbers[strands])
+            point_nos.append(sizes[strands] + places_in_strands(strands))
+        numbered = table.append_column("strand_no", [np.concatenate(strand_nos)])
+        return numbered.append_column("point_no", [np.concatenate(point_nos)])
 
     starts = _settled_starts(tracks.long_groups().transform(materialize), reach) if tracks.has_long_groups else None
     schema = StructType(given.fields + DataType.fromDDL("strand_no bigint, point_no bigint").fields)
@@ -81,12 +79,12 @@ def _settled_starts(tracks: Sequences, reach: Reach) -> DataFrame:
     ending_schema, handover_schema = arrow_schema(_ENDING), arrow_schema(_HANDOVER)
 
     def ending(fixes: pa.Table) -> tuple:
-        (start, points, strands), ids = reach.follow(fixes), fixes["report_id"].to_pylist()
-        sizes, lasts = Counter(strands), {strand: place for place, strand in enumerate(strands)}
-        tails = [(strand, sizes[strand], ids[last], points[last]) for strand, last in lasts.items()]
-        tails = [(*numbers, fix) for *numbers, fix in tails if points[-1][2] - fix[2] <= reach.max_gap]
+        (start, points, strands), ids = reach.follow(fixes), fixes["report_id"].to_numpy()
+        numbers, from_end, sizes = np.unique(strands[::-1], return_index=True, return_counts=True)
+        ends = zip(numbers, sizes, ids[-1 - from_end], points[:, -1 - from_end].T.tolist())
+        tails = [(*counters, fix) for *counters, fix in ends if points[2, -1] - fix[2] <= reach.max_gap]
         assumed = [tail["report_id"] for tail in start["tails"]]
-        n_new = sum(strand >= len(assumed) for strand in sizes)
+        n_new = np.count_nonzero(numbers >= len(assumed))
         return fixes[LONG_GROUP][0].as_py(), fixes[SLICE][0].as_py(), ids[0], assumed, n_new, tails
 
     def endings(table: pa.Table, offsets: np.ndarray) -> pa.Table:
@@ -95,15 +93,24 @@ def _settled_starts(tracks: Sequences, reach: Reach) -> DataFrame:
     def hand_over(slices: pa.Table) -> pa.Table:
         start, handovers = _NO_START, []
         for own in slices.sort_by("slice").to_pylist():
-            handovers.append((own["report_id"], start, own["assumed"] == [t["report_id"] for t in start["tails"]]))
+            was_assumed = own["assumed"] == [tail["report_id"] for tail in start["tails"]]
+            handovers.append((own["track"], own["slice"], own["report_id"], start, was_assumed))
             start = _next_start(start, own)
         return arrow_table(handovers, handover_schema)
 
-    columns, starts = ["report_id", "base_date_time", "lon", "lat", "start"], None
-    while starts is None or not starts.where(~F.col("was_assumed")).isEmpty():
-        ended = _started(tracks, starts).map_slices(columns, endings, DataType.fromDDL(_ENDING))
+    def followed(slices: Sequences, starts: DataFrame | None) -> DataFrame:
+        columns = ["report_id", "base_date_time", "lon", "lat", "start"]
+        return _started(slices, starts).map_slices(columns, endings, DataType.fromDDL(_ENDING))
+
+    ended = materialize(followed(tracks, None))
+    while True:
         starts = materialize(ended.groupBy("track").applyInArrow(hand_over, _HANDOVER))
-    return starts
+        changed = starts.where(~F.col("was_assumed")).select("track", "slice")
+        if changed.isEmpty():
+            return starts
+        redone = tracks.rows.join(broadcast_if_small(changed.toDF(LONG_GROUP, SLICE)), [LONG_GROUP, SLICE], "left_semi")
+        unchanged = ended.join(changed, changed.columns, "left_anti")
+        ended = materialize(unchanged.unionByName(followed(replace(tracks, rows=redone), starts)))
 
 
 def _next_start(start: dict, ending: dict) -> dict:
