@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from wakeline import storage
 from wakeline.session import build_session
 from wakeline.settings import BROADCAST_BYTES, SLICE_ROWS, TASK_POINTS
 
@@ -58,6 +59,19 @@ def compiled(configure) -> None:
         configure(name, value)
 
 
+@pytest.fixture
+def listed_here(monkeypatch) -> list[str]:
+    """The folders that this process lists. Tasks get a copy of the list, so theirs do not show."""
+    folders, list_folder = [], storage.list_folder
+
+    def noting(uri: str, recursive: bool = False) -> list[storage.Entry]:
+        folders.append(uri)
+        return list_folder(uri, recursive)
+
+    monkeypatch.setattr(storage, "list_folder", noting)
+    return folders
+
+
 @pytest.fixture
 def tiny_slices(configure) -> None:
     """Treat a few dozen rows as a group that is too long for one task."""

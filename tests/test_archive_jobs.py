@@ -138,6 +138,7 @@ def test_sparks_own_reader_gives_the_rows_that_unpacking_in_tasks_does(spark, tm
     wide = ZstdCompressor(compression_params=ZstdCompressionParameters(window_log=28)).compressobj()
     awkward = dict.fromkeys(["_a.csv.zst", ".b.csv.zst", "c:d.csv.zst"], compress(text))
     awkward |= {"wide.csv.zst": wide.compress(text) + wide.flush()}
+    assert read.read_zst_positions(spark, tmp_path).isEmpty()
     assert "Arrow" not in plan_of(read.read_zst_positions(spark, write_tree(tmp_path, plain)))
     found = read.read_zst_positions(spark, write_tree(tmp_path, awkward))
     rows = [(3, "a\ufffd\ufffd"), (5, "é\ufffd\ufffd\ufffd")]

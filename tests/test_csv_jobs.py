@@ -128,6 +128,13 @@ def test_files_named_like_parts_stay_apart(spark, tmp_path):
     assert column_of(result.metrics, "source_file") == list(tree)
 
 
+def test_folders_are_listed_by_tasks_alone(spark, tmp_path, listed_here):
+    tree = {f"{folder}{day}.csv": csv("h", 1) for folder in ("", "202301/", "202301/a/") for day in range(3)}
+    source = write_tree(tmp_path, tree)
+    assert column_of(scan_tree(spark, source).lines, "source_file") == sorted(tree)
+    assert scan_tree(spark, source, ["202301"]).n_files == 6 and not listed_here
+
+
 def test_every_name_is_read_except_in_work_folders(spark, tmp_path):
     names = ["202301/.a.csv", "202301/_c*.csv", "202301/_late/b.csv", "202301/ais_00:00.csv"]
     unfinished = ["202301/_temporary/0/a.csv", f"202301/_draft-{'0' * 32}/a.csv", "202301/_retired/a.csv"]
@@ -153,6 +160,7 @@ def test_merged_months_feed_the_next_stages(spark, tmp_path):
     assert "".join(read_tree(merged).values()).replace(f"{STANDARD_HEADER}\n", "") == csv(*expected)
 
     assert column_of(clean.dedupe_files(spark, merged).report, "duplicates_removed") == [1]
+    assert not (tmp_path / "_retired").exists()
     assert simplify_files(spark, find_files(spark, merged), tmp_path / "out").positions.count() == 2
     assert list(read_tree(tmp_path / "out")) == ["202301/vw_202301.csv"]
 

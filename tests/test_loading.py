@@ -1,6 +1,7 @@
 """Tables and databases that are written again and again, also after faults. The faults are made up for the test."""
 
 import struct
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -223,3 +224,16 @@ def test_a_refresh_rewrites_only_the_days_that_it_touches(spark, tmp_path):
         tracks.refresh(positions, resends_of(spark, {"base_date_time": at(60), "lon": 1.0, "lat": 1.0}))
     assert tuples_of(tracks.read(), "is_refreshed", "lon") == [(False, 0), (False, 7), (True, 0), (True, 1), (True, 2)]
     assert read_tree(tmp_path / "report_day=2023-02-01") == untouched != {}
+
+
+def test_stale_layers_are_found_by_tasks_and_other_geodatabases_stay(spark, tmp_path, listed_here):
+    def export(vessels, voyages):
+        names = {"Vessel": vessels, "Voyage": voyages}
+        layers = {layer: local_table(spark, enumerate(names[layer]), "n int, gdb_name string") for layer in names}
+        export_layers(layers, tmp_path / "out")
+        return sorted({unquote(name.split("/")[0]) for name in read_tree(tmp_path / "out")})
+
+    export(["a", "b +%:/é", "c"], ["a", "b +%:/é"])
+    left = export(["a", "b +%:/é"], ["a"])
+    assert left == [f"dataset={name}" for name in ("a_Vessel", "a_Voyage", "b +%:/é_Vessel", "c_Vessel")]
+    assert not listed_here

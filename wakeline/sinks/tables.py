@@ -161,6 +161,9 @@ class CsvDatasets(Table):
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
         "timeZone": "UTC",
+        # Other jobs edit these files in place, so on a mounted disk they get no checksum files beside them.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
     }
 
 
