@@ -28,6 +28,7 @@ BLOCK_POINTS = 16_384
 
 # A tile is worth a task of its own from this share of the cells that one task may fill.
 _SMALLEST_TILE_SHARE = 1 / 16
+_TILES_PER_CORE = 2
 # The corridor in which a long track's first coupling is sought, in kept fixes to either side.
 _LIMIT_RADIUS = 8
 # Two sums of the same distances, taken in different orders, agree to this share.
@@ -106,9 +107,10 @@ def _measure_across_tasks(flagged: Sequences, tried: DataFrame, measures: Sequen
     # Any coupling limits the least cost, and the tighter the limit, the narrower the band that has to be searched.
     limits = _measure_blocks(flagged, measures, partial(corridor_cost, radius=_LIMIT_RADIUS), BLOCK_POINTS)
     tried = materialize(tried.join(limits.withColumnsRenamed({name: f"{name}_limit" for name in measures}), keys))
-    # With as many tiles across the kept line as there are cores, a wave of tiles keeps all of them busy.
-    per_core = tried.agg(F.max("n_kept")).first()[0] // tried.sparkSession.sparkContext.defaultParallelism + 1
-    tile_size = min(flagged.slice_rows, max(per_core, isqrt(int(max_cells * _SMALLEST_TILE_SHARE))))
+    # The band covers only part of a wave, so it takes more tiles across the kept line than cores to keep all busy.
+    n_across = _TILES_PER_CORE * tried.sparkSession.sparkContext.defaultParallelism
+    even_size = tried.agg(F.max("n_kept")).first()[0] // n_across + 1
+    tile_size = min(flagged.slice_rows, max(even_size, isqrt(int(max_cells * _SMALLEST_TILE_SHARE))))
     point = "track", "point_no", F.col("lon").alias("x"), F.col("lat").alias("y")
     lines = flagged, flagged.where(F.col("keep"))
     original, kept = (pack_blocks(_numbered(line).select(*point), tile_size) for line in lines)
