@@ -20,7 +20,8 @@ from wakeline.session import checkpoint
 RANGE = "_range"
 
 _SAMPLES_PER_RANGE = 16
-_RANGES_PER_TASK = 4
+# Ranges differ in size and reach their tasks by a hash, so it takes many per task to even that out.
+_RANGES_PER_TASK = 16
 _PIECES_PER_RANGE = 1 << 20
 
 
