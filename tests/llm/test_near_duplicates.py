@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -15,9 +16,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from wakeline.llm import near_duplicates
+from wakeline.llm.combinations import Combinations, widening_combinations
 from wakeline.llm.counting import BLOCK_BYTES
 from wakeline.llm.crowds import BLOCK_DOCUMENTS, Tile, intersection_sizes
-from wakeline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from wakeline.llm.near_duplicates import LIST_OUTSIDERS, Similarity, drop_near_duplicates, group_near_duplicates
 
 
 def numbered(prefix: str, start: int, end: int) -> str:
@@ -41,6 +44,26 @@ def awkward_rows() -> list[tuple]:
     return [*rows, rows[40], (None, passage), (None, prose(4, 30)), (30, prose(5, 30))]
 
 
+def templated_pages(count: int, n_variants: int = 0) -> list[tuple]:
+    """Pages with one of 12 stock paragraphs in each of 12 slots, then variants of them in one or two slots."""
+    stock = [[prose(1000 + 12 * slot + choice, 30) for choice in range(12)] for slot in range(12)]
+    choices = np.random.default_rng(3).integers(12, size=(count, 12))
+    variants = (choices[:n_variants] + (np.arange(12) <= np.arange(n_variants)[:, None] % 2)) % 12
+    return list(enumerate(" ".join(map(list.__getitem__, stock, page)) for page in [*choices, *variants]))
+
+
+@pytest.fixture
+def results_of(monkeypatch):
+    """Note the tables that a step of the search returns."""
+
+    def watch(name: str) -> list:
+        results, step = [], getattr(near_duplicates, name)
+        monkeypatch.setattr(near_duplicates, name, lambda *given: results.append(step(*given)) or results[-1])
+        return results
+
+    return watch
+
+
 def brute_force(rows: list[tuple], width: int) -> Counter:
     sets = [shingles_of(words_of(text), width) for _, text in rows]
 
@@ -68,6 +91,49 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert keeps_clashing_columns(kept, "kept")
 
 
+def test_templated_pages_meet_few_others_and_lose_no_link(spark, results_of):
+    rows = templated_pages(500, n_variants=60)
+    lists, meetings = results_of("_mixed_lists"), results_of("_meetings_across_crowds")
+    grouped = group_near_duplicates(table(spark, rows), Similarity(shingle_words=2)).collect()
+    assert Counter(map(tuple, grouped)) == brute_force(rows, 2) and sum(not row.kept for row in grouped) == 30
+    in_lists_of_single_values = sum(comb(row.n_outsiders + 1, 2) for row in lists[0].collect())
+    assert meetings[0].count() < in_lists_of_single_values / 10
+
+
+def test_lists_that_stay_long_are_paired_in_the_end(spark, configure, as_if_large, results_of):
+    configure(LIST_OUTSIDERS.name, 0)
+    rows, listings = awkward_rows(), results_of("_listed_again")
+    grouped = group_near_duplicates(table(spark, rows), Similarity(shingle_words=2))
+    assert Counter(map(tuple, grouped.collect())) == brute_force(rows, 2) and len(listings) == 3
+
+
+def test_full_sets_are_fetched_only_for_pairs_that_pass_the_estimate(spark, results_of):
+    halfway = [numbered(f"half{pair}_", start, start + 900) for pair in range(20) for start in (0, 350)]
+    rows = list(enumerate([numbered("close", 0, 900), numbered("close", 10, 910), *halfway]))
+    overlapping, fetched = results_of("_overlapping"), results_of("_full_sets")
+    assert [row.doc_id for row in group_near_duplicates(table(spark, rows)).where("not kept").collect()] == [1]
+    assert overlapping[-1].count() > 1 and fetched[0].count() == 2
+
+
+@pytest.mark.parametrize("width", [3, 5, 7])
+@pytest.mark.parametrize("size", [5, 140, 1000])
+def test_combinations_overlook_pairs_at_the_threshold_no_more_often_than_allowed(size, width):
+    # A set within another is the worst case, since their sketches then differ the most.
+    similarity, draw, n_pairs = Similarity(miss_rate=0.05), np.random.default_rng(size), 2000
+    combined = Combinations(similarity.needed_combinations(width), width)
+    values = draw.integers(2**63, size=(n_pairs, size), dtype=np.uint64)
+    sketches = [np.sort(sets)[:, : similarity.sketch_size] for sets in (values, values[:, size // 5 :])]
+    first, second = (combined.keys(side.ravel(), np.full(*side.shape)) for side in sketches)
+    is_found = (first == second).any(axis=1) & list(map(similarity.is_likely, *sketches))
+    assert is_found.mean() >= 1 - similarity.miss_rate
+    assert not np.isin(first[::2], second[1::2]).any()
+
+
+@pytest.mark.parametrize(("percent", "widths"), [(100, [3, 5, 7]), (80, [3, 5, 7]), (50, [3]), (30, [])])
+def test_low_thresholds_go_without_the_widths_that_need_too_many_combinations(percent, widths):
+    assert [step.orders.shape[1] for step in widening_combinations(Similarity(percent=percent))] == widths
+
+
 def test_intersections_by_matrix_products_are_exact():
     sets = [np.random.default_rng(size).choice(30_000, size, replace=False) for size in (1, 50, 9_000, 20_000)]
     shared = intersection_sizes(np.concatenate(sets), np.array(list(map(len, sets))))

@@ -3,16 +3,17 @@
 1. A document's sketch retains the k least hashes of its shingles. Documents with equal shingle sets become one node.
 2. Inverted lists of retained values bring overlapping sketches together. Two similar sketches share most of their
    values, so they meet even though each is listed only under its rarest ones. Common phrases thus make no lists,
-   except among texts that consist of nothing else.
+   except among texts that consist of nothing else, such as pages from one template. Those are listed again under
+   ever wider :mod:`wakeline.llm.combinations` of their values, until the lists are short.
 3. The sketch of a pair's union estimates its similarity, and pairs that fall clearly short are dropped.
-4. The Jaccard similarity of the full shingle sets decides the remaining pairs.
+4. The Jaccard similarity of the full shingle sets, which are fetched only now, decides the remaining pairs.
 
 Thousands of near copies would make millions of pairs that all pass the estimate. So the members of a long list are
 first compared with its most central one alone, and those that overlap it form a *crowd*. Pairs are formed only
 between different crowds and single documents. Within a crowd, :mod:`wakeline.llm.crowds` takes steps 2 to 4.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.frames import arrow_schema
+from wakeline.frames import arrow_schema, union_all
 from wakeline.llm import arrays
+from wakeline.llm.combinations import Combinations, widening_combinations
 from wakeline.llm.components import find_roots, least_in_component, to_roots, with_heads
 from wakeline.llm.counting import BLOCK_BYTES, count_keys, counts_of, map_answered
 from wakeline.llm.crowds import roots_with_crowds
@@ -37,6 +39,10 @@ from wakeline.llm.tables import (
 )
 from wakeline.llm.words import shingle_sets
 from wakeline.operators.joins import broadcast_if_small, lookup, salted_join
+from wakeline.settings import Setting
+
+# A list is long if it has more members than this outside its largest crowd.
+LIST_OUTSIDERS = Setting("spark.wakeline.llm.listOutsiders", 16)
 
 _PARITY_WORDS = 8
 _LONGEST_SHORT_LIST = 6
@@ -84,11 +90,13 @@ def _grouped(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     entries = stored(_list_entries(sketches.drop("digest"), similarity))
 
     crowds = find_roots(_pairs_with_centres(entries, similarity))
-    pairs = stored(_pairs_across_crowds(entries, crowds, similarity))
-    paired = pairs.select(F.explode(F.array("member", "pivot")), F.lit(None).cast("long"))
+    retained = sketched.select("node", "sketch")
+    meetings = _meetings_across_crowds(entries, crowds, retained, similarity)
+    pairs = stored(_likely(stored(_overlapping(meetings, similarity)), retained, similarity))
+    paired = _ends(pairs).withColumn("root", F.lit(None).cast("long"))
     candidates = with_heads(crowds).union(paired).groupBy("node").agg(F.max("root").alias("crowd"))
     sets = stored(_full_sets(texts, stored(candidates.join(nodes.select("node", "document"), "node")), similarity))
-    links = _confirmed(pairs, sets.select("node", "shingles"), similarity)
+    links = _passing(pairs, sets.select("node", "shingles"), similarity.is_linked)
     if crowds.isEmpty():
         roots = find_roots(links)
     else:
@@ -175,16 +183,63 @@ def _pairs_with_centres(entries: DataFrame, similarity: Similarity) -> DataFrame
     return _overlapping(meetings.where(F.col("member.node") != F.col("pivot.node")), similarity)
 
 
-def _pairs_across_crowds(entries: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members of each list that are not in one crowd. The pivot is never of the list's largest crowd."""
-    members = _inverted_lists(stored(to_roots(entries.withColumn("root", F.col("node")), "root", crowds)))
-    own, other, largest = F.col("member.root"), F.col("pivot.root"), F.col("largest")
-    groups = members.groupBy("value", own.alias("root")).count().groupBy("value")
-    lists = groups.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n"))
-    outsiders = members.join(lists.where(F.col("n") > 1), "value").where(own != largest)
-    pivots = outsiders.select("value", largest, F.col("member").alias("pivot"))
+def _meetings_across_crowds(
+    entries: DataFrame, crowds: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each ``member`` and ``pivot`` that share a list but not a crowd.
+
+    Two nodes that share a long list are both listed again, so a linked pair meets in a later list instead. The last
+    lists are paired whatever their length.
+    """
+    entries = stored(to_roots(entries.withColumn("root", F.col("node")), "root", crowds))
+    lists, meetings = stored(_mixed_lists(entries)), []
+    is_long = F.col("n_outsiders") > LIST_OUTSIDERS.of(entries.sparkSession)
+    for combinations in widening_combinations(similarity):
+        if not _need_splitting(lists):
+            break
+        meetings.append(_meetings(entries, lists.where(~is_long)))
+        entries = stored(_listed_again(entries, lists.where(is_long), sketches, combinations))
+        lists = stored(_mixed_lists(entries))
+    return union_all([*meetings, _meetings(entries, lists)])
+
+
+def _mixed_lists(entries: DataFrame) -> DataFrame:
+    """For each list of several crowds or single nodes: its ``largest`` crowd, ``n_members`` and ``n_outsiders``."""
+    groups = _inverted_lists(entries).groupBy("value", F.col("member.root").alias("root")).count().groupBy("value")
+    lists = groups.agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        F.sum("count").alias("n_members"),
+        (F.sum("count") - F.max("count")).alias("n_outsiders"),
+    )
+    return lists.where(F.col("n_outsiders") > 0)
+
+
+def _need_splitting(lists: DataFrame) -> bool:
+    """Whether the average member is in a long list, or one list has too many outsiders for a task."""
+    n_members, n_outsiders = F.col("n_members").cast("double"), F.col("n_outsiders")
+    are_long = F.sum(n_members * n_outsiders) > F.sum(n_members) * LIST_OUTSIDERS.of(lists.sparkSession)
+    return bool(lists.agg(are_long | (F.max(n_outsiders) > _MEMBERS_PER_TASK)).first()[0])
+
+
+def _meetings(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pair the members of these lists that are not in one crowd. The pivot is never of the list's largest crowd."""
+    members, own, other, largest = _inverted_lists(entries), F.col("member.root"), F.col("pivot.root"), F.col("largest")
+    pivots = members.join(lists, "value").where(own != largest).select("value", largest, F.col("member").alias("pivot"))
     meetings = salted_join(members, pivots, ["value"], "inner", _MEMBERS_PER_TASK)
-    return _overlapping(meetings.where((own == largest) | (own < other)), similarity)
+    return meetings.where((own == largest) | (own < other)).select("member", "pivot")
+
+
+def _listed_again(entries: DataFrame, lists: DataFrame, sketches: DataFrame, combinations: Combinations) -> DataFrame:
+    """New entries for the members of these lists, under the combinations of their retained values."""
+
+    def combine(piece: pa.Array) -> tuple:
+        keys = combinations.keys(*arrays.unpacked(piece, np.uint64))
+        return (arrays.as_lists(keys.ravel(), np.full(*keys.shape)),)
+
+    places = entries.select("node", F.explode("listed").alias("value"))
+    nodes = broadcast_if_small(stored(lookup(places, lists, ["value"], "inner").select("node").distinct()))
+    members = entries.drop("listed").join(sketches.join(nodes, "node"), "node")
+    return with_results(members, F.col("sketch"), lambda: combine, "listed array<long>").drop("sketch")
 
 
 def _overlapping(meetings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,12 +256,17 @@ def _overlapping(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     return close.select(F.greatest(*ends).alias("member"), F.least(*ends).alias("pivot")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that pass the estimate and then the exact test. A sorted set begins with its sketch."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("member", "pivot")).alias("node"))
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that pass the union-sketch estimate. Only the sketches of their own nodes move."""
+    return _passing(pairs, sketches.join(broadcast_if_small(_ends(pairs)), "node", "left_semi"), similarity.is_likely)
+
 
-    def passes(first: np.ndarray, second: np.ndarray) -> bool:
-        size = similarity.sketch_size
-        return similarity.is_likely(first[:size], second[:size]) and similarity.is_linked(first, second)
+def _passing(pairs: DataFrame, sets: DataFrame, passes: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs that pass a test of their two sets. ``sets`` has a node and its packed, ascending values."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,6 @@
 """When two sets of shingles are alike: by the estimate from their bottom-k sketches, and exactly."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -15,7 +16,7 @@ class Similarity:
     """When two documents are linked: their sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     No pair below that is ever linked. A pair exactly at it is overlooked with a chance of at most ``miss_rate``,
-    which falls steeply for more similar pairs, and is nil if the two sets together fit into one sketch.
+    which falls steeply for more similar pairs, and for sets that together fit into one sketch.
     """
 
     shingle_words: int = 5
@@ -29,12 +30,32 @@ class Similarity:
         if not self.least_shared:
             raise ValueError("The sketches are too small for so low a similarity and miss rate")
 
+    @cached_property
+    def _chances(self) -> list[float]:
+        """The chance that a pair at the threshold shares 0, 1, 2 and so on of the values of a full union sketch."""
+        k, p = self.sketch_size, self.percent / 100
+        return [comb(k, shared) * p**shared * (1 - p) ** (k - shared) for shared in range(k + 1)]
+
     @cached_property
     def least_shared(self) -> int:
         """The values of a full union sketch that a linked pair has in common, but for the binomial's lower tail."""
-        k, p = self.sketch_size, self.percent / 100
-        tails = accumulate(comb(k, shared) * p**shared * (1 - p) ** (k - shared) for shared in range(k))
-        return sum(tail <= self.miss_rate for tail in tails)
+        return sum(tail <= self.miss_rate for tail in accumulate(self._chances[:-1]))
+
+    def needed_combinations(self, width: int, n_tries: int = 1) -> int:
+        """How many combinations of ``width`` retained values it takes for a linked pair to have one in common.
+
+        Two sketches draw the same value with a chance equal to their own Jaccard similarity. The part of ``miss_rate``
+        that the estimate leaves unused is shared among ``n_tries`` such searches.
+        """
+        shared, chances = np.arange(self.least_shared, self.sketch_size + 1), self._chances[self.least_shared :]
+        differing = 1 - (shared / (2 * self.sketch_size - shared)) ** width
+        differing_if_small = 1 - (self.percent / 100) ** width
+        allowed = max(self.miss_rate - sum(self._chances[: self.least_shared]), 0) / n_tries
+
+        def are_enough(count: int) -> bool:
+            return max(differing**count @ chances, differing_if_small**count) <= allowed
+
+        return bisect_left(range(1 << 31), True, lo=1, key=are_enough)
 
     def needed_overlap(self, set_size: int | np.ndarray) -> np.ndarray:
         """How many retained values a set of this size shares with any set that it is linked to."""
