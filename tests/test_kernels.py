@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 
 from tests.naive import tracks as naive
 from tests.support import at, wander
-from wakeline.kernels import bottom_up, coupling, frechet, top_down
+from wakeline.kernels import bottom_up, coupling, frechet, sharing, top_down
 from wakeline.kernels.batches import whole_groups
 from wakeline.kernels.graph import least_connected
 from wakeline.kernels.nearest import PlaceGrid, distances
-from wakeline.kernels.simplification_cost import costs_after, neighbour_coupling, simplification_cost
+from wakeline.kernels.simplification_cost import costs_after, neighbour_coupling, sharing_bound, simplification_cost
 from wakeline.sources.lines import join_lines, read_whole_lines, split_lines, whole_lines
 
 thorough = settings(max_examples=200, deadline=None, database=None)
@@ -154,9 +154,10 @@ def test_the_search_for_the_leftmost_way_gives_the_frechet_distance(first, secon
 
 
 @pytest.mark.parametrize("measure", MEASURES)
+@pytest.mark.parametrize("size", [2500, 4500])
 @pytest.mark.parametrize("seed", range(3))
-def test_a_moored_track_costs_what_its_whole_table_says(seed, measure):
-    points, keep = moored(2500, seed)
+def test_a_moored_track_costs_what_its_whole_table_says(seed, size, measure):
+    points, keep = moored(size, seed)
     exact = coupling.coupling_cost(points, points[:, keep], measure)
     assert simplification_cost(points, keep, measure) == pytest.approx(exact, rel=1e-12)
 
@@ -164,9 +165,9 @@ def test_a_moored_track_costs_what_its_whole_table_says(seed, measure):
 def test_doubling_a_moored_track_about_doubles_the_frechet_search():
     def cells(size):
         points, keep = moored(size)
-        table = frechet.FreeSpace(points, points[:, keep], cells_left=1e12)
+        table = frechet.FreeSpace(points, points[:, keep])
         assert table.leftmost_way(2.2) is None and table.leftmost_way(2.5) is not None
-        return 1e12 - table.cells_left
+        return table.n_cells
 
     assert cells(80_000) < 2.5**2 * cells(20_000)
 
@@ -182,6 +183,48 @@ def test_the_remaining_cost_keeps_the_band_of_a_voyage_narrow():
         coupling.coupling_cost(points, points[:, keep], coupling.DTW, limit, budget)
 
 
+@thorough
+@given(tracks(max_size=12), st.sampled_from([1e-5, 1.0, 1e6]))
+def test_no_place_is_nearer_to_a_run_than_its_cost_says(track, scale):
+    run, everywhere = points_of(track)[:2] * scale, np.mgrid[0:4:81j, 0:4:81j].reshape(2, -1) * scale
+    least = distances(run[:, :, None], everywhere[:, None]).sum(axis=0).min()
+    assert least / 2 <= sharing.run_costs(run, len(track)).item() <= least * (1 + 1e-10)
+
+
+@thorough
+@given(tracks(), tracks(), st.sampled_from([0.0, 0.5, 2.0, 9.0]), st.integers(1, 40), st.integers(1, 5))
+def test_tiles_pruned_by_the_sharing_bound_give_the_exact_cost_at_any_toll(first, second, toll, size, trim):
+    def cut(values):
+        return np.array_split(values, range(size, values.shape[-1], size), axis=-1)
+
+    columns, rows, exact = cut(points_of(first)[:2]), cut(points_of(second)[:2]), naive.dtw(first, second)
+    aboves = [coupling.border(block.shape[1]) for block in columns]
+    aboves[0][0] = 0.0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(coupling, "_WIDE_BAND", trim % 3)
+        patch.setattr(coupling, "_NARROW_BAND", trim // 2)
+        patch.setattr(coupling, "_DIAGONALS_PER_TRIM", trim)
+        patch.setattr(sharing, "_PIECE_POINTS", 7 * trim)
+        costs = cut(sharing.sharing_costs(points_of(first)[:2], toll)[1:])
+        for row, refunds in zip(rows, cut(sharing.refunds(toll, len(second), len(second)))):
+            beside = coupling.border(row.shape[1])
+            for place, column in enumerate(columns):
+                tile, bound = (column, row, aboves[place], beside), sharing.SharingBound(costs[place], refunds)
+                aboves[place], beside = coupling.fill_tile(*tile, coupling.DTW, exact, sharing=bound)
+    assert beside[-1] == aboves[-1][-1] == pytest.approx(exact)
+
+
+def test_the_sharing_bound_prunes_at_a_berth_where_nearest_points_cannot():
+    points, keep = moored(12_000)
+    kept, paired = points[:, keep], neighbour_coupling(points, keep)
+    remaining, budget = costs_after(PlaceGrid(kept).nearest(points, paired)), 0.2 * len(keep) * keep.sum()
+    exact, bound = coupling.coupling_cost(points, kept, coupling.DTW), sharing_bound(points, keep.sum(), paired.sum())
+    assert remaining[0] < exact / 20 and exact / 2 < bound.costs[0] - bound.refunds[0] < exact
+    assert simplification_cost(points, keep, coupling.DTW, budget) == pytest.approx(exact, rel=1e-12)
+    with pytest.raises(coupling.TooManyCells):
+        coupling.coupling_cost(points, kept, coupling.DTW, paired.sum(), budget, remaining)
+
+
 def test_a_corridor_is_widened_while_it_holds_the_best_coupling_back():
     points = np.array([np.arange(200.0), np.zeros(200)])
     lagging = points[:, np.maximum(np.arange(200) - 60, 0)]

@@ -154,6 +154,22 @@ def test_a_track_with_too_many_cells_is_shared_out_and_stays_exact(spark, config
     assert "Union" in plan_of(result)
 
 
+def test_moored_tracks_stay_exact_in_tiles_that_the_sharing_bound_prunes(spark, configure):
+    configure(SLICE_ROWS.name, 110)
+    configure(TASK_POINTS.name, 110)
+    chance, rows = random.Random(3), []
+    for mmsi, size in ((1, 500), (2, 330)):
+        rows += track_of([(chance.gauss(0, mmsi), chance.gauss(0, mmsi)) for _ in range(size)], mmsi=mmsi)
+    rows = reports_of(rows)
+    expected = [
+        {"mmsi": track[0]["mmsi"], "dtw": naive.dtw(track, naive.by_neighbours(track, 1.0))}
+        for track in naive.tracks(rows, "mmsi")
+    ]
+    result = couplings.coupling_distances(Simplifier("tdtr", 1.0).flag(tracks_from(spark, rows)), ["dtw"])
+    assert_same_rows(result.select("mmsi", "dtw"), expected)
+    assert "Union" in plan_of(result)
+
+
 def test_estimates_are_close_above_the_exact_costs_and_alike_at_any_slice_size(spark, configure, fleet):
     def estimated():
         flagged = Simplifier("tdtr", 2e-3).flag(tracks_from(spark, fleet))

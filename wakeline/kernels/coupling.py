@@ -3,7 +3,7 @@
 Dynamic time warping sums the distances of the coupled points; the discrete Frechet distance (Eiter and Mannila,
 1994) takes their maximum. Both fill a table with one column per point of the first line and one row per point of
 the second. Only the *band* of cells that cost no more than a known limit is computed, row by row. Where the
-cost that *remains* after a column is known to be at least some amount, that much is taken off the column's limit. A
+cost that *remains* after a cell is known to be at least some amount, that much is taken off the cell's limit. A
 band that grows wide is followed along anti-diagonals instead, which is several times quicker per cell.
 """
 
@@ -13,6 +13,7 @@ from itertools import chain, repeat
 import numpy as np
 
 from wakeline.kernels.nearest import distances
+from wakeline.kernels.sharing import SharingBound
 
 DTW, FRECHET = "dtw", "frechet"
 
@@ -52,14 +53,31 @@ def _scan_max(entry: np.ndarray, steps: np.ndarray) -> np.ndarray:
 
 
 class _Band:
-    """The ``costs`` of the latest row, from column ``low`` up to its last cell within its column's limit."""
-
-    def __init__(self, columns: np.ndarray, costs: np.ndarray, measure: str, limits: np.ndarray):
+    """The ``costs`` of the latest row, from column ``low`` up to the last cell that is within its limit."""
+
+    def __init__(
+        self,
+        columns: np.ndarray,
+        costs: np.ndarray,
+        measure: str,
+        total_limit: float,
+        remaining: np.ndarray | float,
+        sharing: SharingBound | None,
+    ):
+        limits = np.full(len(costs), total_limit) - remaining
         self.columns, self.is_sum, self.limit = columns, measure == DTW, limits[-1]
+        self.total_limit, self.sharing, self.row = total_limit, sharing, -1
         # An unreached cell is beyond even the widest limit.
         self.limits = np.minimum(limits, np.finfo(np.float64).max)
         self.x, self.y, self.limit_at = *columns.tolist(), self.limits.tolist()
-        self._trim(0, np.where(costs <= limits, costs, np.inf))
+        self._trim(0, np.where(costs <= limits, costs, np.inf), self.limits)
+
+    def cell_limits(self, columns: np.ndarray | slice | int, rows: np.ndarray | int) -> np.ndarray:
+        """The most that these cells can cost if the best coupling passes through them."""
+        if self.sharing is None:
+            return self.limits[columns]
+        remaining = self.sharing.costs[columns] - self.sharing.refunds[rows]
+        return np.minimum(self.limits[columns], self.total_limit - remaining)
 
     def window(self, start: int, end: int) -> np.ndarray:
         """The costs of a range of columns, infinite outside the band."""
@@ -70,6 +88,7 @@ class _Band:
 
     def advance(self, point: list[float], from_side: float, start: int, stop: int) -> None:
         """Go on to the row of a point, within a range of columns. Column 0 can also be entered ``from_side``."""
+        self.row += 1
         if from_side < math.inf:
             self._advance_by_arrays(point, from_side, 0, stop)
         elif len(self.costs) > _NARROW_BAND:
@@ -85,9 +104,9 @@ class _Band:
             above[0] = min(above[0], from_side)
             # Capping hopeless distances keeps one stray place from swamping the prefix sums.
             steps = np.minimum(distances(self.columns[:, start:end], point), 2 * self.limit + _SLACK)
-            row = scan(np.minimum(above[:-1], above[1:]), steps)
-            if end == stop or row[-1] > self.limits[end - 1]:
-                return self._trim(start, row)
+            row, limits = scan(np.minimum(above[:-1], above[1:]), steps), self.cell_limits(slice(start, end), self.row)
+            if end == stop or row[-1] > limits[-1]:
+                return self._trim(start, row, limits)
             end = min(stop, start + 4 * (end - start))
 
     def _advance_by_cells(self, point: list[float], start: int, stop: int) -> None:
@@ -108,8 +127,8 @@ class _Band:
             row.pop()
         self.low, self.costs = low, row
 
-    def _trim(self, start: int, row: np.ndarray) -> None:
-        live = np.flatnonzero(row <= self.limits[start : start + len(row)])
+    def _trim(self, start: int, row: np.ndarray, limits: np.ndarray) -> None:
+        live = np.flatnonzero(row <= limits)
         first, end = (int(live[0]), int(live[-1]) + 1) if len(live) else (0, 0)
         self.low, self.costs = start + first, row[first:end] if end - first > _NARROW_BAND else row[first:end].tolist()
 
@@ -124,15 +143,17 @@ def fill_tile(
     corridor: np.ndarray | None = None,
     max_cells: float = math.inf,
     remaining: np.ndarray | float = 0.0,
+    sharing: SharingBound | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fill one rectangle of the table and return its last row and last column.
 
     ``above`` and ``beside`` are the costs in the row and the column just before it. They and the results each
     begin with the extra cell at their corner. ``corridor`` can confine each row to a range of columns, and
-    ``remaining`` gives for each column the least that a coupling still adds after it.
+    ``remaining`` gives for each column the least that a coupling still adds after it. ``sharing`` gives another such
+    bound, which depends on the row as well.
     """
     width, height = columns.shape[1], rows.shape[1]
-    band = _Band(columns, above[1:], measure, np.full(width, limit * (1 + _SLACK)) - remaining)
+    band = _Band(columns, above[1:], measure, limit * (1 + _SLACK), remaining, sharing)
     from_side = np.minimum(beside[:-1], beside[1:])
     from_side[0] = min(from_side[0], above[0])
     ranges = repeat((0, width)) if corridor is None else corridor.T.tolist()
@@ -155,7 +176,7 @@ def _fill_diagonally(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The last row and the last column, without corners. The cells of an anti-diagonal do not depend on each other."""
     width, height, combine = len(band.limits), rows.shape[1], np.add if band.is_sum else np.maximum
-    backwards, limits, rows = map(np.ascontiguousarray, (band.columns[:, ::-1], band.limits[::-1], rows))
+    backwards, rows, first_row = *map(np.ascontiguousarray, (band.columns[:, ::-1], rows)), band.row + 1
     last_above, last_beside = (np.flatnonzero(side < np.inf).max(initial=0) + 1 for side in (above, beside))
     # The three latest anti-diagonals, by row. Row 0 is ``above``, and column 0 is ``beside``.
     older, old, new = latest = np.full((3, height + 1), np.inf)
@@ -182,7 +203,9 @@ def _fill_diagonally(
         if (max_cells := max_cells - len(cells)) < 0:
             raise TooManyCells
         if diagonal % _DIAGONALS_PER_TRIM == 0:
-            is_live = np.minimum(cells, old[top + 1 : end + 1]) <= limits[shift + top : shift + end]
+            crossed = np.arange(top, end)
+            limits = band.cell_limits(diagonal - 2 - crossed, first_row + crossed)
+            is_live = np.minimum(cells, old[top + 1 : end + 1]) <= limits
             is_live[0] |= diagonal <= last_above
             is_live[-1] |= diagonal <= last_beside
             if not len(live := top + np.flatnonzero(is_live)):
@@ -192,7 +215,9 @@ def _fill_diagonally(
             latest[:, live[-1] + 2 : end + 1] = np.inf
             top, left = int(live[0]), diagonal - int(live[-1]) - 2
         older, old, new = old, new, older
-    return np.where(last_row <= band.limits, last_row, np.inf), np.where(last_column <= band.limit, last_column, np.inf)
+    last_row[last_row > band.cell_limits(slice(None), -1)] = np.inf
+    last_column[last_column > band.cell_limits(-1, first_row + np.arange(height))] = np.inf
+    return last_row, last_column
 
 
 def border(size: int, corner: float = np.inf) -> np.ndarray:
@@ -211,12 +236,13 @@ def coupling_cost(
     limit: float = np.inf,
     max_cells: float = math.inf,
     remaining: np.ndarray | float = 0.0,
+    sharing: SharingBound | None = None,
 ) -> float:
-    """The least cost of coupling two lines; infinite if it exceeds ``limit``. Only a sum has ``remaining`` costs."""
+    """The least cost of coupling two lines; infinite if it exceeds ``limit``. Only a sum takes the two lower bounds."""
     if measure == FRECHET:
         first, second = _without_repeats(first), _without_repeats(second)
     above, beside = border(first.shape[1], 0.0), border(second.shape[1], 0.0)
-    return float(fill_tile(first, second, above, beside, measure, limit, None, max_cells, remaining)[0][-1])
+    return float(fill_tile(first, second, above, beside, measure, limit, None, max_cells, remaining, sharing)[0][-1])
 
 
 def corridor_cost(

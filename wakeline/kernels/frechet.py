@@ -24,6 +24,12 @@ STRIP_ROWS = 64
 
 _MARGIN = 48
 _CELLS_AT_ONCE = 1 << 15
+# Where a test cuts the range in doubt. A failed test's pushes are lost, while later tests build on those of a success.
+_CUT_SHARE = 0.75
+# The share of a failed test's work that may go into the small steps after it.
+_SMALL_STEP_SHARE = 0.25
+# Measuring a cell of a way takes as long as this many cells of a strip.
+_WAY_CELL_WEIGHT = 4
 
 
 def _flood(entries: int, rows: Iterable[int]) -> list[int]:
@@ -49,7 +55,8 @@ class FreeSpace:
 
     columns: np.ndarray
     rows: np.ndarray
-    cells_left: float = math.inf
+    max_cells: float = math.inf
+    n_cells: int = 0
 
     def distances_along(self, way: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distance in each cell of a way, and its row."""
@@ -106,8 +113,8 @@ class FreeSpace:
         return None
 
     def _free(self, columns: np.ndarray, rows: np.ndarray, level: float) -> np.ndarray:
-        self.cells_left -= columns.shape[1] * rows.shape[1]
-        if self.cells_left < 0:
+        self.n_cells += columns.shape[1] * rows.shape[1]
+        if self.n_cells > self.max_cells:
             raise TooManyCells
         free, step = np.empty((rows.shape[1], columns.shape[1]), bool), 1 + _CELLS_AT_ONCE // columns.shape[1]
         for top in range(0, len(free), step):
@@ -129,13 +136,20 @@ def frechet_distance(
 ) -> float:
     """The distance of two lines, given the pair distances ``spans`` of any coupling, and that it is ``low`` or more.
 
-    The first test asks whether that coupling can be beaten at all. Each later one halves the range that is in doubt.
+    The first test asks whether that coupling can be beaten at all. Later ones cut the range that is in doubt. A
+    failed cut is followed by a few small steps, each of which shuns only the worst cell of the best way so far. They
+    are cheap while they succeed, and the first to fail ends the search.
     """
     table, way = FreeSpace(np.ascontiguousarray(first), np.ascontiguousarray(second), max_cells), None
+    cells_for_small_steps = 0.0
     while (high := float(spans.max())) > low:
-        shunned = high if way is None else float(spans[spans > (low + high) / 2].min(initial=high))
-        if (found := table.leftmost_way(math.nextafter(shunned, 0), way)) is None:
-            low = shunned
+        cut = high if way is None or cells_for_small_steps > 0 else low + _CUT_SHARE * (high - low)
+        shunned, cells_before = float(spans[spans > cut].min(initial=high)), table.n_cells
+        found = table.leftmost_way(math.nextafter(shunned, 0), way)
+        spent = table.n_cells - cells_before + _WAY_CELL_WEIGHT * len(spans)
+        if found is None:
+            low, cells_for_small_steps = shunned, _SMALL_STEP_SHARE * spent
         else:
             way, spans = found, table.distances_along(found)[0]
+            cells_for_small_steps -= spent
     return low

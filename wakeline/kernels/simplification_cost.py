@@ -3,7 +3,8 @@
 Sharing each run of dropped points out between the kept ones around it gives a coupling, and so an upper bound. No point
 can be coupled more cheaply than with the nearest kept point of all, which gives a lower one. The Frechet distance is
 searched for between the two. For dynamic time warping, a cell is pruned once its own cost and the least cost of all
-later points exceed the upper bound.
+later points exceed the upper bound. Where nearest points leave most of that cost unexplained, as at a berth, the bound
+of :mod:`wakeline.kernels.sharing` prunes as well.
 """
 
 import math
@@ -13,11 +14,14 @@ import numpy as np
 from wakeline.kernels.coupling import DTW, FRECHET, TooManyCells, coupling_cost
 from wakeline.kernels.frechet import frechet_distance
 from wakeline.kernels.nearest import PlaceGrid, distances
+from wakeline.kernels.sharing import TOLL_FACTOR, SharingBound, refunds, sharing_costs
 
 # Up to this many cells, filling the band takes less time than building an index would.
 _SMALL_TABLE = 1 << 14
 # The Frechet search visits so few cells that it pays to let one task run this much longer before filling tiles instead.
 _SEARCH_PATIENCE = 16
+# From this many kept points, the sharing bound saves more time than it takes.
+_MANY_KEPT = 2_000
 
 
 def neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:
@@ -35,6 +39,12 @@ def costs_after(least_costs: np.ndarray) -> np.ndarray:
     return np.append(least_costs[:0:-1].cumsum()[::-1], 0.0)
 
 
+def sharing_bound(points: np.ndarray, n_kept: int, limit: float) -> SharingBound:
+    """The sharing bound for a whole track that has lost some points, and has a coupling that costs ``limit``."""
+    toll = TOLL_FACTOR * limit / (points.shape[1] - n_kept)
+    return SharingBound(sharing_costs(points, toll)[1:], refunds(toll, n_kept, n_kept))
+
+
 def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str, max_cells: float = np.inf) -> float | None:
     """The least cost of coupling a track with its kept points, which include both ends; None beyond ``max_cells``."""
     paired, kept = neighbour_coupling(points, keep), points[:, keep]
@@ -50,6 +60,8 @@ def simplification_cost(points: np.ndarray, keep: np.ndarray, measure: str, max_
         nearest = grid.nearest(points, paired)
         if np.array_equal(nearest, paired):
             return limit
-        return coupling_cost(points, kept, measure, limit, max_cells, costs_after(nearest))
+        is_crowded = kept.shape[1] >= _MANY_KEPT and nearest.sum() < limit / 2
+        sharing = sharing_bound(points, kept.shape[1], limit) if is_crowded else None
+        return coupling_cost(points, kept, measure, limit, max_cells, costs_after(nearest), sharing)
     except TooManyCells:
         return None

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import pairwise
-from math import isqrt
+from math import inf, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from wakeline.functions.geometry import planar_distance
 from wakeline.kernels.batches import places
 from wakeline.kernels.coupling import DTW, FRECHET, corridor_cost, widening_cost
+from wakeline.kernels.sharing import TOLL_FACTOR
 from wakeline.kernels.simplification_cost import simplification_cost
 from wakeline.operators.joins import broadcast_if_small, lookup
 from wakeline.operators.long_tracks.blocks import pack_blocks, with_lower_bounds
@@ -114,7 +115,7 @@ def _measure_across_tasks(flagged: Sequences, tried: DataFrame, measures: Sequen
     point = "track", "point_no", F.col("lon").alias("x"), F.col("lat").alias("y")
     lines = flagged, flagged.where(F.col("keep"))
     original, kept = (pack_blocks(_numbered(line).select(*point), tile_size) for line in lines)
-    original = with_lower_bounds(original, kept)
+    original = with_lower_bounds(lookup(original, _tolls(tried), ["track"]), kept)
 
     floors = {DTW: F.sum("least_sum") * (1 + _ROUNDING), FRECHET: F.max("least_max")}
     floors = original.groupBy("track").agg(*[floors[name].alias(f"{name}_floor") for name in measures])
@@ -128,6 +129,13 @@ def _measure_across_tasks(flagged: Sequences, tried: DataFrame, measures: Sequen
     return tried.join(found, "track", "left").select(*keys, "n_points", "n_kept", *least)
 
 
+def _tolls(tried: DataFrame) -> DataFrame:
+    """Each track's kept fixes as ``n_others`` and, if its ``dtw`` is still sought, the ``toll`` of its sharing bound."""
+    limit = F.when(F.isnull(DTW), F.col(f"{DTW}_limit")) if DTW in tried.columns else F.lit(None).cast("double")
+    toll = TOLL_FACTOR * F.try_divide(limit, F.col("n_points") - F.col("n_kept"))
+    return tried.select("track", F.col("n_kept").alias("n_others"), F.when(toll < inf, toll).alias("toll"))
+
+
 def _measure_blocks(
     flagged: Sequences, measures: Sequence[str], search: Callable[..., float], block_points: int
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, in_turns
 from wakeline.kernels.nearest import PlaceGrid
+from wakeline.kernels.sharing import sharing_costs
 from wakeline.kernels.simplification_cost import costs_after
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.operators.long_tracks.points import block_of
@@ -17,15 +18,19 @@ from wakeline.session import materialize
 
 BLOCK = ["track", "block"]
 
-_BOUNDS = "track bigint, block bigint, remaining array<double>, least_sum double, least_max double"
+_BOUNDS = (
+    "track bigint, block bigint, remaining array<double>, least_sum double, least_max double, "
+    "sharing array<double>, sharing_sum double"
+)
 
 
 def pack_blocks(points: DataFrame, block_size: int) -> DataFrame:
-    """Store points (``track``, ``point_no``, ``x``, ``y``) as a row per ``block``: its ``places`` and their ``box``."""
+    """Store points (``track``, ``point_no``, ``x``, ``y``) as a row per ``block``: ``start``, ``places`` and ``box``."""
     ordered = F.sort_array(F.collect_list(F.struct("point_no", "x", "y")))
     corners = [extreme(axis).alias(f"{extreme.__name__}_{axis}") for axis in "xy" for extreme in (F.min, F.max)]
     blocks = points.groupBy(F.col("track").cast("bigint"), block_of("point_no", block_size).alias("block"))
-    packed = blocks.agg(F.concat(ordered["x"], ordered["y"]).alias("places"), F.struct(*corners).alias("box"))
+    places = F.concat(ordered["x"], ordered["y"]).alias("places")
+    packed = blocks.agg(F.min("point_no").alias("start"), places, F.struct(*corners).alias("box"))
     return materialize(packed.sortWithinPartitions("block"))
 
 
@@ -38,7 +43,8 @@ def with_lower_bounds(blocks: DataFrame, others: DataFrame) -> DataFrame:
     """Add to blocks what their points cost at least, each coupled with the nearest point of its track's other line.
 
     ``least_sum`` and ``least_max`` cover the block. ``remaining`` is the sum over the later points of the block, for
-    each of its points, and ``beyond`` that over all later blocks.
+    each of its points, and ``beyond`` that over all later blocks. ``sharing`` and ``sharing_beyond`` are the same for
+    the costs of :mod:`wakeline.kernels.sharing` at the blocks' ``toll``; ``sharing`` is null where that is.
     """
     schema = arrow_schema(_BOUNDS)
 
@@ -51,17 +57,26 @@ def with_lower_bounds(blocks: DataFrame, others: DataFrame) -> DataFrame:
                 known = np.full(points.shape[1], np.inf) if least is None else least
                 least = PlaceGrid(unpack_block(pair["other_places"])).nearest(points, known)
             least[least == np.inf] = 0
-            yield pa.record_batch([[track], [block], [costs_after(least)], [least.sum()], [least.max()]], schema)
+            cells = track, block, costs_after(least), least.sum(), least.max(), *_sharing(points, pair["toll"].as_py())
+            yield pa.record_batch([[cell] for cell in cells], schema)
 
     pairs = _near_blocks(blocks, others).join(blocks.drop("box"), BLOCK)
     pairs = pairs.join(others.select(*BLOCK, "places").toDF("track", "other", "other_places"), ["track", "other"])
     bounds = in_turns(pairs, ["track"], "block").sortWithinPartitions(*BLOCK, "gap").mapInArrow(bound, _BOUNDS)
     bounds = materialize(bounds)
     later = Window.partitionBy("track").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = bounds.select(*BLOCK, F.zeroifnull(F.sum("least_sum").over(later)).alias("beyond"))
+    sums = {"beyond": "least_sum", "sharing_beyond": "sharing_sum"}
+    beyond = bounds.select(*BLOCK, *[F.zeroifnull(F.sum(own).over(later)).alias(name) for name, own in sums.items()])
     return materialize(blocks.join(bounds, BLOCK).join(beyond, BLOCK).sortWithinPartitions("block"))
 
 
+def _sharing(points: np.ndarray, toll: float | None) -> tuple[np.ndarray | None, float]:
+    if toll is None:
+        return None, 0.0
+    costs = sharing_costs(points, toll)
+    return costs[1:], costs[0]
+
+
 def _near_blocks(blocks: DataFrame, others: DataFrame) -> DataFrame:
     """For each block, the ``other`` blocks whose boxes are so close that they may hold one of its nearest points."""
     own, other = F.col("box"), F.col("other_box")

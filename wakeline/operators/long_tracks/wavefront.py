@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.frames import arrow_schema, in_turns, union_all
 from wakeline.kernels.coupling import DTW, border, fill_tile
+from wakeline.kernels.sharing import SharingBound, refunds
 from wakeline.operators.long_tracks.blocks import unpack_block
 from wakeline.session import materialize
 from wakeline.settings import BROADCAST_BYTES
@@ -30,7 +31,8 @@ def coupling_costs(first: DataFrame, second: DataFrame, limits: DataFrame) -> Da
     """``track``, ``measure`` and ``cost`` of coupling the blocks of ``first`` with those of ``second`` of that track.
 
     ``limits`` asks for each ``track`` and ``measure`` with its ``limit``. One that costs more gets no row. If ``first``
-    has the lower bounds of :func:`wakeline.operators.long_tracks.blocks.with_lower_bounds`, they narrow the band.
+    has the lower bounds of :func:`wakeline.operators.long_tracks.blocks.with_lower_bounds`, they narrow the band. Its
+    blocks then also say how many points ``second`` has, as ``n_others``.
     """
     lines = {"column": first, "row": second}
     borders = limits.select("track", "measure", "limit", F.lit("corner").alias("side"), F.lit([0.0]).alias("costs"))
@@ -58,6 +60,16 @@ def _blocks(line: DataFrame, axis: str, first: int, last: int) -> DataFrame:
     return blocks.withColumnRenamed("block", axis).withColumn("side", F.lit(axis))
 
 
+def _lower_bounds(columns: pa.StructScalar, rows: pa.StructScalar) -> tuple[np.ndarray, SharingBound | None]:
+    """The two bounds on what remains, up to the end of the whole table, after the cells of these blocks' tile."""
+    remaining = columns["remaining"].values.to_numpy() + columns["beyond"].as_py()
+    if not columns["sharing"].is_valid:
+        return remaining, None
+    costs = columns["sharing"].values.to_numpy() + columns["sharing_beyond"].as_py()
+    n_onward, n_rows = columns["n_others"].as_py() - rows["start"].as_py(), unpack_block(rows["places"]).shape[1]
+    return remaining, SharingBound(costs, refunds(columns["toll"].as_py(), n_onward, n_rows))
+
+
 def _fill_tiles(columns: DataFrame, rows: DataFrame, borders: DataFrame) -> DataFrame:
     schema = arrow_schema(_BORDERS)
 
@@ -70,10 +82,9 @@ def _fill_tiles(columns: DataFrame, rows: DataFrame, borders: DataFrame) -> Data
             given[side]["costs"].values.to_numpy() if side in given else border(line.shape[1], corner)
             for side, line in zip(("above", "beside"), lines)
         ]
-        remaining = 0.0
-        if tile["measure"] == DTW and "remaining" in inputs.column_names:
-            remaining = given["column"]["remaining"].values.to_numpy() + given["column"]["beyond"].as_py()
-        bottom, edge = fill_tile(*lines, *sides, tile["measure"], tile["limit"], remaining=remaining)
+        has_bounds = tile["measure"] == DTW and "remaining" in inputs.column_names
+        remaining, sharing = _lower_bounds(given["column"], given["row"]) if has_bounds else (0.0, None)
+        bottom, edge = fill_tile(*lines, *sides, tile["measure"], tile["limit"], remaining=remaining, sharing=sharing)
 
         outgoing = []
         if tile["row"] < tile["last_row"]:
