@@ -51,6 +51,13 @@ def test_no_labels_or_only_one_kind(spark):
     assert not one_sided.weights and one_sided.intercept == pytest.approx(np.log(10), abs=1e-3)
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = table(spark, [(number, example(number)[0]) for number in range(20)])
+    labels = table(spark, [(number, 1) for number in range(2000)], LABELS)
+    # With one kind of label, the intercept tells the number of examples.
+    assert train_quality_model(docs, labels, sample_rows=9).intercept == pytest.approx(np.log(10), abs=1e-3)
+
+
 def test_a_conjunction_is_found_among_idle_statistics():
     statistics = dict(zip("abcd", np.random.default_rng(1).uniform(size=(4, 2000))))
     model = fit_rule_ensemble(statistics, ((statistics["a"] > 0.4) & (statistics["b"] <= 0.7)).astype(float))

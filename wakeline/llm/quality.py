@@ -56,15 +56,17 @@ def train_quality_model(
 ) -> RuleEnsemble:
     """Fit rules to at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
-    Labels other than 0 and 1, and those with a null id or without a document, teach nothing. Repeated rows count
-    once, and a document with both labels counts once for each. Without labels, the model scores every text 0.5.
+    Labels other than 0 and 1, and those with a null id or without a document, teach nothing and take no place in the
+    sample. Repeated rows count once, and a document with both labels counts once for each. Without labels, the model
+    scores every text 0.5.
     """
     marked = labels.select(column(id_column).alias("id"), column(label_column).try_cast("double").alias("label"))
     marked = marked.where(F.isnotnull("id") & F.col("label").isin(0, 1)).distinct()
     draw = [F.xxhash64("id"), "id", "label"]
-    chosen = F.broadcast(marked.orderBy(*draw).limit(sample_rows))
-    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text")).join(chosen, "id")
-    examples = _with_statistics(texts).drop("text").distinct().orderBy(*draw, "statistics").limit(sample_rows)
+    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
+    usable = marked.join(texts.select("id").distinct(), "id", "left_semi")
+    chosen = texts.join(F.broadcast(usable.orderBy(*draw).limit(sample_rows)), "id")
+    examples = _with_statistics(chosen).drop("text").distinct().orderBy(*draw, "statistics").limit(sample_rows)
     table = examples.select("label", "statistics.*").toArrow()
     statistics = {name: table[name].to_numpy() for name in table.column_names[1:]}
     return fit_rule_ensemble(statistics, table["label"].to_numpy())
