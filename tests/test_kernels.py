@@ -154,10 +154,11 @@ def test_the_search_for_the_leftmost_way_gives_the_frechet_distance(first, secon
 
 
 @pytest.mark.parametrize("measure", MEASURES)
-@pytest.mark.parametrize("size", [2500, 4500])
+@pytest.mark.parametrize("many_kept", [0, math.inf])
 @pytest.mark.parametrize("seed", range(3))
-def test_a_moored_track_costs_what_its_whole_table_says(seed, size, measure):
-    points, keep = moored(size, seed)
+def test_a_moored_track_costs_what_its_whole_table_says(monkeypatch, seed, many_kept, measure):
+    monkeypatch.setattr("wakeline.kernels.simplification_cost._MANY_KEPT", many_kept)
+    points, keep = moored(2500, seed)
     exact = coupling.coupling_cost(points, points[:, keep], measure)
     assert simplification_cost(points, keep, measure) == pytest.approx(exact, rel=1e-12)
 
@@ -214,7 +215,8 @@ def test_tiles_pruned_by_the_sharing_bound_give_the_exact_cost_at_any_toll(first
     assert beside[-1] == aboves[-1][-1] == pytest.approx(exact)
 
 
-def test_the_sharing_bound_prunes_at_a_berth_where_nearest_points_cannot():
+def test_the_sharing_bound_prunes_at_a_berth_where_nearest_points_cannot(monkeypatch):
+    monkeypatch.setattr("wakeline.kernels.simplification_cost._MANY_KEPT", 0)
     points, keep = moored(12_000)
     kept, paired = points[:, keep], neighbour_coupling(points, keep)
     remaining, budget = costs_after(PlaceGrid(kept).nearest(points, paired)), 0.2 * len(keep) * keep.sum()

@@ -39,8 +39,8 @@ def refunds(toll: float, n_onward: int, n_rows: int) -> np.ndarray:
 def run_costs(points: np.ndarray, length: int) -> np.ndarray:
     """For each run of this length, at most the sum of its points' distances from any one place.
 
-    Weiszfeld's steps approach the median, and each leaves the points' *pulls* on it in balance. Balanced pulls no longer
-    than 1, multiplied with the points' offsets, have the same sum from every place, and no distances sum to less.
+    Weiszfeld's steps approach the median, and each leaves the points' *pulls* on it in balance. Balanced pulls of at
+    most 1, multiplied with the points' offsets, have the same sum from every place, and no distances sum to less.
     """
     runs = sliding_window_view(points, points.shape[1] - length + 1, axis=1)
     offsets, weights = runs - runs[:, :1], np.ones(runs.shape[1:])

@@ -21,7 +21,7 @@ _SMALL_TABLE = 1 << 14
 # The Frechet search visits so few cells that it pays to let one task run this much longer before filling tiles instead.
 _SEARCH_PATIENCE = 16
 # From this many kept points, the sharing bound saves more time than it takes.
-_MANY_KEPT = 2_000
+_MANY_KEPT = 30_000
 
 
 def neighbour_coupling(points: np.ndarray, keep: np.ndarray) -> np.ndarray:

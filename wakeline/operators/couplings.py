@@ -130,7 +130,7 @@ def _measure_across_tasks(flagged: Sequences, tried: DataFrame, measures: Sequen
 
 
 def _tolls(tried: DataFrame) -> DataFrame:
-    """Each track's kept fixes as ``n_others`` and, if its ``dtw`` is still sought, the ``toll`` of its sharing bound."""
+    """Each track's kept fixes as ``n_others`` and, if its ``dtw`` is still open, the ``toll`` of its sharing bound."""
     limit = F.when(F.isnull(DTW), F.col(f"{DTW}_limit")) if DTW in tried.columns else F.lit(None).cast("double")
     toll = TOLL_FACTOR * F.try_divide(limit, F.col("n_points") - F.col("n_kept"))
     return tried.select("track", F.col("n_kept").alias("n_others"), F.when(toll < inf, toll).alias("toll"))

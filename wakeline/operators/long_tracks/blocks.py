@@ -25,7 +25,7 @@ _BOUNDS = (
 
 
 def pack_blocks(points: DataFrame, block_size: int) -> DataFrame:
-    """Store points (``track``, ``point_no``, ``x``, ``y``) as a row per ``block``: ``start``, ``places`` and ``box``."""
+    """Store points (``track``, ``point_no``, ``x``, ``y``) as a row per ``block``: ``start``, ``places``, ``box``."""
     ordered = F.sort_array(F.collect_list(F.struct("point_no", "x", "y")))
     corners = [extreme(axis).alias(f"{extreme.__name__}_{axis}") for axis in "xy" for extreme in (F.min, F.max)]
     blocks = points.groupBy(F.col("track").cast("bigint"), block_of("point_no", block_size).alias("block"))
