@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.naive import tracks as naive
 from tests.support import (
@@ -30,7 +31,7 @@ from wakeline.operators.tracks import FIX_COLUMNS
 from wakeline.operators.vessels import latest_fixes
 from wakeline.streaming.files import ArchiveLoader, BoxLoader, DistinctLines
 from wakeline.streaming.positions import BoxTraffic, LatestPositions
-from wakeline.streaming.runner import Pace
+from wakeline.streaming.runner import ListedFiles, Pace
 from wakeline.streaming.tracks import Silences, TimeSimplifiedTracks
 
 DAY = 86_400
@@ -172,6 +173,43 @@ def test_archive_loader(spark, tmp_path):
     assert tuples_of(job.positions.read(), "archive_id", "line_no") == [(0, 2), (3, 2)]
 
 
+def batch_sizes(table):
+    return sorted(column_of(table.read().groupBy("batch_id").count(), "count"))
+
+
+def test_small_archives_are_batched_by_their_bytes(spark, tmp_path):
+    store = write_tree(tmp_path / "store", {f"{number}.zip": SOUND for number in range(1100)})
+    job = ArchiveLoader(spark, tmp_path / "live")
+    job.start(store).awaitTermination()
+    assert batch_sizes(job.ledger) == batch_sizes(job.positions) == [1100]
+    assert tuples_of(job.read(), "status", "n_positions", "n_rejected") == [("loaded", 1, 2)] * 1100
+
+
+def test_small_csv_files_are_batched_by_their_bytes(spark, tmp_path):
+    inbox = write_tree(tmp_path / "inbox", {f"202301/{number}.csv": f"MMSI\n{number}\n" for number in range(1100)})
+    job = DistinctLines(spark, tmp_path / "live")
+    job.start(inbox).awaitTermination()
+    assert batch_sizes(job.table) == [1100]
+
+
+@pytest.mark.parametrize(
+    "n_files, size_bytes, pace, expected",
+    [
+        (6000, 300_000, Pace(), [3000] * 2),
+        (3000, 1 << 30, Pace(), [1000] * 3),
+        (300_000, 0, Pace(), [150_000] * 2),
+        (7, 1 << 30, Pace(files_per_batch=3), [1, 3, 3]),
+    ],
+)
+def test_batches_follow_the_files_and_not_the_shuffle(spark, tmp_path, configure, n_files, size_bytes, pace, expected):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    listing, batches = spark.range(n_files, numPartitions=1).withColumn("size_bytes", F.lit(size_bytes)), []
+    arrivals = ListedFiles(spark, lambda: listing, ["id"])
+    arrivals.start(lambda notices, _: batches.append(column_of(notices, "id")), str(tmp_path), pace).awaitTermination()
+    assert sorted(map(len, batches)) == expected
+    assert sorted(sum(batches, [])) == list(range(n_files))
+
+
 def test_a_sound_copy_makes_up_for_a_damaged_one_exactly_once(spark, tmp_path):
     refetched, beside, twins = (f"2023_AIS_2023_01_0{day}.zip" for day in (1, 2, 3))
     first = {refetched: "", f"202301/{beside}": SOUND[:-30]}

@@ -117,12 +117,12 @@ class FileScan:
 def find_files(
     spark: SparkSession, root: Location, months: Iterable[str] | None = None, recursive: bool = True
 ) -> DataFrame:
-    """``source_file``, ``path`` and ``stamp`` of the ``.csv`` files under a folder, or under some months within it."""
+    """``source_file``, ``path``, ``stamp`` and ``size_bytes`` of the ``.csv`` files in a tree, or some months of it."""
     root = qualified(spark, root)
     storage.require_folder(root)
     folders = None if months is None else [folder for month in months for folder in _month_folders(root, month)]
     files = list_files(spark, root, folders, recursive).where(F.col("name").endswith(CSV_SUFFIX))
-    return files.select(F.col("name").alias("source_file"), "path", "stamp")
+    return files.select(F.col("name").alias("source_file"), "path", "stamp", "size_bytes")
 
 
 def as_file_table(spark: SparkSession, paths: Files) -> DataFrame:

@@ -34,7 +34,7 @@ class _MonthFolderWatch(ABC):
         """Take up what is new in the tree: once, or at every interval until the query is stopped."""
 
         def listing() -> DataFrame:
-            files = find_files(self.spark, tree).select("source_file", "path")
+            files = find_files(self.spark, tree).select("source_file", "path", "size_bytes")
             return files.where(month_folder(F.col("source_file")).isNotNull())
 
         return ListedFiles(self.spark, listing, ["source_file"]).start(self.write_batch, self.home, pace)

@@ -5,31 +5,42 @@ stores under the batch id or derives it from such tables, so that a repeat repla
 or doubled. No job sets a watermark: a report counts however late it is.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wakeline import storage
 from wakeline.session import Location, qualified, temporary_work
-from wakeline.sinks.tables import clustered
+from wakeline.settings import BATCH_BYTES
 from wakeline.sources.tables import SCHEMAS
 
+# This many files share a batch however large they are, since an archive gives work to only one task as it is unpacked.
+_LARGE_FILES_PER_BATCH = 1000
+# What opening a file is worth in bytes, so that even empty files fill a batch.
+_OPENING_BYTES = 4 << 10
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files a batch takes, and how often to look for more. Without an interval, drain the input and end."""
+    """The most files that a batch takes, and how often to look for more. Without an interval, drain the input and end.
+
+    Without ``files_per_batch``, a batch takes about 1,000 files. Of small archives and CSV files it takes more, up to
+    about ``spark.wakeline.batchBytes``, because every batch runs the same jobs however little it holds.
+    """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     interval: str | None = None
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark ignores files that are a week older than the newest one that it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True)
+    return reader.options(maxFilesPerTrigger=pace.files_per_batch or _LARGE_FILES_PER_BATCH, recursiveFileLookup=True)
 
 
 def position_stream(spark: SparkSession, inbox: Location, pace: Pace) -> DataFrame:
@@ -53,7 +64,7 @@ def start(
 
 @dataclass(frozen=True)
 class ListedFiles:
-    """A stream of the rows of ``listing()``, which describe files, with each value of their ``keys`` once.
+    """A stream of the rows of ``listing()``, which describe files of ``size_bytes``, with each value of ``keys`` once.
 
     Spark's file source passes over empty files and over names that start with ``_`` or ``.``. So the new rows of a
     listing are written down as *notices*, one batch to a Parquet file, and the stream reads those.
@@ -72,7 +83,15 @@ class ListedFiles:
         files, notices, one_file = self.listing(), f"{home}/notices", Pace(files_per_batch=1)
         storage.make_folder(notices)
         new = files.join(self.spark.read.schema(files.schema).parquet(notices), self.keys, "left_anti")
-        if not new.isEmpty():
-            clustered(new).write.option("maxRecordsPerFile", pace.files_per_batch).parquet(notices, mode="append")
+        if parts := self._parts(new, pace):
+            writer = new.repartition(parts).write.option("maxRecordsPerFile", pace.files_per_batch or 0)
+            writer.parquet(notices, mode="append")
         arrivals = file_reader(self.spark, one_file).schema(files.schema).parquet(notices)
         return start(arrivals, write_batch, home, one_file)
+
+    def _parts(self, files: DataFrame, pace: Pace) -> int:
+        """How many tasks write the notices. Each writes one batch, unless the pace cuts them by a number of files."""
+        large = max(1, BATCH_BYTES.of(self.spark) // _LARGE_FILES_PER_BATCH)
+        size = F.lit(0) if pace.files_per_batch else F.col("size_bytes")
+        load = F.zeroifnull(F.sum(F.least(size + _OPENING_BYTES, F.lit(large))))
+        return math.ceil(files.agg(load).first()[0] / (large * _LARGE_FILES_PER_BATCH))
