@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, column_of, plan_of, positions_of, read_tree, table_of, track_of, tuples_of, write_tree
 from wakeline.frames import local_table
+from wakeline.jobs import load
 from wakeline.jobs.filter import extract_boxes, filter_points, select_positions
 from wakeline.jobs.legacy import NAMES_TABLE, export_layers, export_positions
 from wakeline.jobs.load import MonthTable, load_months, with_month_contents
@@ -19,10 +20,11 @@ from wakeline.operators.boxes import BOUNDS, Box
 from wakeline.operators.months import MonthRange, month_grid
 from wakeline.operators.simplify import Simplifier
 from wakeline.problems import JobFailed
-from wakeline.schema import LOADED_SCHEMA
+from wakeline.schema import LOADED_COLUMNS, LOADED_SCHEMA
 from wakeline.sinks.jdbc import URL_VARIABLE, JdbcDatabase
 from wakeline.sinks.sqlite import SqliteDatabase
 from wakeline.sinks.tables import Table, write_table
+from wakeline.sources import csv_files
 from wakeline.sources.tables import read_loaded
 
 HEADER = "MMSI,BaseDateTime,LAT,LON,VesselName\n"
@@ -81,6 +83,60 @@ def test_rows_that_a_repeated_task_sends_again_reach_sqlite_once(spark, source,
     assert database.read(["202301"]).count() == 2
 
 
+def test_sqlite_keeps_nulls_empty_texts_and_large_numbers(spark, tmp_path):
+    database, large = SqliteDatabase(spark, tmp_path / "ais.db"), 2**63 - 1
+    values = [(large - 1, None, 0.0, ""), (large, large, None, None), (None, 0, 0.1, "Ærø\0")]
+    rows = local_table(spark, values, "line_no bigint, mmsi bigint, lat double, imo string")
+    database.replace_month("202301", local_table(spark, [], LOADED_SCHEMA).unionByName(rows, True).coalesce(1))
+    stored = database.read(["202301"]).collect()
+    assert {(row.line_no, row.mmsi, row.lat, row.imo) for row in stored} == set(values)
+    assert {row[name] for row in stored for name in LOADED_COLUMNS if name not in rows.columns} == {None}
+
+
+def test_the_months_of_a_load_share_one_scan_and_its_tasks(spark, tmp_path, monkeypatch):
+    line, scans, scan_files = "8,2023-01-31T22:00:01\n", [], csv_files.scan_files
+    tree = {f"{month}/{day}.csv": HEADER + line for month in ("202301", "yyyymm=202302") for day in range(4)}
+    source = write_tree(tmp_path / "source", tree | {"202303/empty.csv": ""})
+    table = MonthTable(spark, tmp_path / "table")
+
+    def noting(*arguments, **settings):
+        scans.append(scan_files(*arguments, **settings))
+        return scans[-1]
+
+    monkeypatch.setattr(csv_files, "scan_files", noting)
+    report = with_month_contents(load_months(spark, source, table, (2023, 2023), (1, 4)), table)
+    figures = [("202301", 4, 4), ("202302", 4, 4), ("202303", 1, 0), ("202304", 0, 0)]
+    assert tuples_of(report, "yyyymm", "n_files", "n_rows") == figures
+    assert [scan.n_files for scan in scans] == [9]
+    assert len(table.read().inputFiles()) <= scans[0].n_tasks
+
+
+def test_an_unreadable_file_fails_only_its_month(spark, source, tmp_path, monkeypatch):
+    def with_lost_file(session, root, months):
+        files = find_files(session, root, months)
+        lost = F.when(F.col("source_file") == "202301/a.csv", F.concat("path", F.lit(".lost")))
+        return files.withColumn("path", F.coalesce(lost, "path"))
+
+    find_files = csv_files.find_files
+    monkeypatch.setattr(csv_files, "find_files", with_lost_file)
+    with pytest.raises(JobFailed) as failure:
+        load_months(spark, source, MonthTable(spark, tmp_path / "table"), **WINTER, retries=0)
+    assert tuples_of(failure.value.report, "yyyymm", "status") == [("202301", "failed"), ("202302", "loaded")]
+
+
+def test_a_retry_sees_the_files_as_they_are_by_then(spark, source, tmp_path):
+    class Interrupted(MonthTable):
+        def replace_month(self, yyyymm, rows):
+            if not (source / "202302/c.csv").exists():
+                write_tree(source, {"202302/c.csv": f"{HEADER}9,2023-01-31T22:00:01\n"})
+                raise OSError("fault")
+            super().replace_month(yyyymm, rows)
+
+    table = Interrupted(spark, tmp_path / "table")
+    report = load.replace_months(spark, source, table, ["202302"], "label", retries=1, wait_seconds=0)
+    assert tuples_of(report, "attempts", "n_files") == [(2, 2)] and column_of(table.read(), "mmsi") == [8, 9]
+
+
 def test_a_failed_month_is_retried_spares_the_others_and_is_resumed(spark, source, tmp_path):
     class Unreliable(MonthTable):
         def replace_month(self, yyyymm, rows):

Cut the Python work of loading months in load_database

Symptom: load_database spent most of its CPU in Python workers, and even a month without a folder cost a full round of tasks.
Evidence: On 0.014 GB, 23 of 124 stages only read file headers, 12 Python tasks each, and every small month was parsed in 12 more. The SQLite writer made its Python values one at a time.
Fix: All months of a load share one listing, one header scan and its tasks; a retry still scans its month anew. The SQLite writer converts whole columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1260 -> 597 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2819 -> 1577 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1208 -> 721 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -18,7 +18,7 @@ from wakeline.problems import JobFailed, describe, log
 from wakeline.schema import LOADED_COLUMNS, LOADED_SCHEMA
 from wakeline.session import Location, qualified
 from wakeline.sinks.tables import Table
-from wakeline.sources.csv_files import ORIGIN, FileScan, find_files, scan_files
+from wakeline.sources.csv_files import ORIGIN, FileScan, scan_by_month
 
 DEFAULT_LABEL = "ais_archive"
 DEFAULT_RETRIES = 3
@@ -107,28 +107,42 @@ def replace_months(
         raise ValueError("The number of retries cannot be negative")
     storage.require_folder(qualified(spark, source))
 
+    def entry(yyyymm: str) -> str:
+        return f"{qualified(spark, journal)}/{yyyymm}.json"
+
+    done = {month for month in months if resume and (storage.read_json(entry(month)) or {}).get("status") == "loaded"}
+    scans = _scanned_together(spark, source, {*months} - done)
+    no_rows = local_table(spark, [], LOADED_SCHEMA)
+
     def load(yyyymm: str) -> int:
-        scan = scan_files(spark, find_files(spark, source, [yyyymm]), strict=True)
-        target.replace_month(yyyymm, _labelled_positions(scan, source_label))
-        return scan.n_files
+        # The shared scan serves one attempt. A retry looks at the month anew, since its files may have been mended.
+        scan = scans.pop(yyyymm) if yyyymm in scans else scan_by_month(spark, source, [yyyymm]).get(yyyymm)
+        target.replace_month(yyyymm, _labelled_positions(scan, source_label) if scan else no_rows)
+        return scan.n_files if scan else 0
 
     @inheritable_thread_target(spark)
     def settle(yyyymm: str) -> _Outcome:
-        entry = journal and f"{qualified(spark, journal)}/{yyyymm}.json"
-        if resume and (storage.read_json(entry) or {}).get("status") == "loaded":
+        if yyyymm in done:
             return _Outcome(yyyymm, "skipped")
         outcome = _with_retries(load, yyyymm, retries, wait_seconds)
-        if entry:
-            storage.write_json(entry, outcome._asdict())
+        if journal:
+            storage.write_json(entry(yyyymm), outcome._asdict())
         return outcome
 
     with ThreadPoolExecutor(target.months_at_once) as pool:
         return local_table(spark, pool.map(settle, months), _REPORT_SCHEMA)
 
 
+def _scanned_together(spark: SparkSession, source: Location, months: set[str]) -> dict[str, FileScan | None]:
+    """Each month's scan, or None if it has no files. After a failure there is no entry, so each month fails alone."""
+    try:
+        return dict.fromkeys(months) | scan_by_month(spark, source, months) if months else {}
+    except Exception as failure:
+        log.warning("Scanning the months one by one, after %s", describe(failure))
+        return {}
+
+
 def _labelled_positions(scan: FileScan, source_label: str) -> DataFrame:
-    if not scan.n_files:
-        return local_table(scan.files.sparkSession, [], LOADED_SCHEMA)
     positions = records.positions(scan.lines, [*ORIGIN, "yyyymm"])
     return positions.withColumn("source_label", F.lit(source_label)).select(*LOADED_COLUMNS)
 

@@ -35,6 +35,16 @@ def _transaction(path: str, kind: str = "IMMEDIATE") -> Iterator[sqlite3.Connect
         connection.execute("COMMIT")
 
 
+def _bound_values(column: pa.Array) -> list:
+    """A column as Python values. NumPy makes them in bulk, but turns whole numbers into floats if one is null.
+
+    A null among floats becomes NaN, which SQLite stores as NULL.
+    """
+    if pa.types.is_integer(column.type) and column.null_count:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class SqliteDatabase:
     """A target for :func:`wakeline.jobs.load.load_months`, for extracts that one machine is to query."""
 
@@ -95,7 +105,7 @@ class SqliteDatabase:
 
         def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = zip(*[column.to_pylist() for column in batch.columns])
+                values = zip(*map(_bound_values, batch.columns))
                 with _transaction(path) as database:
                     database.executemany(statement, values)
             return iter(())

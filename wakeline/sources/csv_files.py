@@ -166,6 +166,21 @@ def scan_files(
     return FileScan(files, n_files, split_bytes, n_tasks, has_long_files=largest > split_bytes)
 
 
+def scan_by_month(spark: SparkSession, root: Location, months: Iterable[str]) -> dict[str, FileScan]:
+    """A scan of each of these months that has files, from one listing and one look at the headers of them all.
+
+    The months share the tasks of the whole scan by their bytes. An unreadable file is an error.
+    """
+    whole = scan_files(spark, find_files(spark, root, sorted(set(months))), strict=True)
+    sizes = whole.files.groupBy("yyyymm").agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).collect()
+    all_bytes, scans = sum(total for _, _, total, _ in sizes), {}
+    for month, n_files, total, largest in sizes:
+        files = whole.files.where(F.col("yyyymm") == month)
+        n_tasks = ceil(whole.n_tasks * total / all_bytes) if total else 1
+        scans[month] = FileScan(files, n_files, whole.split_bytes, n_tasks, has_long_files=largest > whole.split_bytes)
+    return scans
+
+
 def scan_line_table(lines: DataFrame) -> CsvScan:
     """Scan the ``.csv`` files of a table with ``source_file``, ``line_no`` and ``line_text``."""
     lines = lines.where(F.col("source_file").endswith(CSV_SUFFIX)).select(*ORIGIN, "line_text")
