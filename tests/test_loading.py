@@ -270,6 +270,48 @@ def test_the_newest_delivery_wins_in_any_order_of_batches(spark, tmp_path):
     assert current.keyless_positions.read().count() == current.keyless_resends.read().count() == 1
 
 
+def test_a_merge_scans_the_stored_days_once(spark, tmp_path, monkeypatch, either_scale):
+    current, scanned = CurrentReports(spark, tmp_path), spark.sparkContext.accumulator(0)
+    current.load(positions_of(spark, [{"base_date_time": at(second)} for second in (0, 1, 2, 9000)]))
+    read = current.table.read
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    with monkeypatch.context() as patch:
+        patch.setattr(current.table, "read", lambda days: read(days).mapInArrow(counted, read(days).schema))
+        current.merge(resends_of(spark, {}), "first")
+    assert scanned.value == 3
+    assert column_of(current.read(), "outcome") == ["kept", "kept", "kept", "updated"]
+
+
+def test_a_merge_takes_repeats_keyless_rows_new_days_and_whole_days(spark, tmp_path):
+    current = CurrentReports(spark, tmp_path)
+    current.load(positions_of(spark, [{"sog": 1.0}]))
+    current.merge(resends_of(spark, {"base_date_time": None}), "keyless")
+    current.merge(resends_of(spark, *[{"resend_id": 2, "base_date_time": at(9000), "sog": 2.0}] * 2), "new day")
+    current.merge(resends_of(spark, *[{"resend_id": 3}] * 2), "whole day")
+    assert tuples_of(current.read(), "resend_id", "outcome", "sog") == [(2, "inserted", 2), (3, "updated", None)]
+    assert column_of(current.keyless_resends.read(), "batch") == ["keyless"]
+
+
+def test_a_merge_that_stopped_halfway_loses_no_untouched_row(spark, tmp_path, monkeypatch):
+    current = CurrentReports(spark, tmp_path)
+    current.load(positions_of(spark, [{"sog": 1.0}, {"mmsi": 2, "sog": 2.0}]))
+
+    def stop_while_replacing(*arguments):
+        (tmp_path / "reports/report_day=2023-01-31").rename(tmp_path / "lost")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(current.table, "put", stop_while_replacing)
+        current.merge(resends_of(spark, {"sog": 3.0}), "first")
+    current.merge(resends_of(spark, {"sog": 3.0}), "first")
+    assert tuples_of(current.read(), "outcome", "sog") == [("kept", 2), ("updated", 3)]
+
+
 def test_a_refresh_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     next_day = track_of([(0, 0)], base_date_time=at(9000))
     positions = positions_of(spark, track_of([(0, 0), (1, 0), (2, 0)]) + track_of([(7, 7)], mmsi=2) + next_day)

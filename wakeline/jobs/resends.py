@@ -58,13 +58,9 @@ class CurrentReports:
         """Merge a named batch of resends. Doing so again, or in another order, gives the same table."""
         self.keyless_resends.put(resends.where(~is_report()).withColumn("batch", F.lit(batch)))
         arriving = _with_day(reports(resends))
-        keys = broadcast_if_small(checkpoint(arriving.select(*REPORT_KEY).distinct()))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            touched, untouched = (stored.join(keys, list(REPORT_KEY), how) for how in ("left_semi", "left_anti"))
-            return untouched.unionByName(newest_versions(touched, arriving))
-
-        self.table.update(partition_values(arriving, DAY), merged)
+        keys = checkpoint(arriving.select(*REPORT_KEY).distinct())
+        days = partition_values(_with_day(keys), DAY)
+        self.table.update(days, lambda touched: newest_versions(touched, arriving), broadcast_if_small(keys))
 
     def read(self) -> DataFrame:
         return with_outcome(self.table.read()).select(*POSITION_COLUMNS, "resend_id", "outcome")
