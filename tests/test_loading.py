@@ -171,6 +171,21 @@ def test_a_sync_redoes_only_changed_months_and_what_a_stop_cut_short(spark, sour
     assert read_tree(table / "yyyymm=202301") == january
 
 
+def test_a_sync_writes_each_month_without_sorting_it(spark, tmp_path, monkeypatch):
+    line, plans, replace_month = "8,2023-01-31T22:00:01\n", [], MonthTable.replace_month
+    tree = {"202301/late/a.csv": f"{HEADER}{line}\n,\n{line}", "yyyymm=202302/b.csv": HEADER + line}
+
+    def noting(table, yyyymm, rows):
+        plans.append(plan_of(rows.sortWithinPartitions("yyyymm")))
+        replace_month(table, yyyymm, rows)
+
+    monkeypatch.setattr(MonthTable, "replace_month", noting)
+    sync_table(spark, write_tree(tmp_path / "source", tree), tmp_path / "table")
+    assert len(plans) == 2 and not any("Sort [yyyymm" in plan for plan in plans)
+    stored = MonthTable(spark, tmp_path / "table").read()
+    assert tuples_of(stored, "yyyymm", "line_no") == [("202301", 2), ("202301", 5), ("202302", 2)]
+
+
 def test_a_loaded_table_reads_as_reports_in_input_order(spark, source, tmp_path):
     load_months(spark, source, MonthTable(spark, tmp_path / "table"), **WINTER)
     reports = tuples_of(read_loaded(spark, tmp_path / "table"), "report_id", "yyyymm", "mmsi")

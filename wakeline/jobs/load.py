@@ -117,7 +117,7 @@ def replace_months(
     def load(yyyymm: str) -> int:
         # The shared scan serves one attempt. A retry looks at the month anew, since its files may have been mended.
         scan = scans.pop(yyyymm) if yyyymm in scans else scan_by_month(spark, source, [yyyymm]).get(yyyymm)
-        target.replace_month(yyyymm, _labelled_positions(scan, source_label) if scan else no_rows)
+        target.replace_month(yyyymm, _labelled_positions(scan, yyyymm, source_label) if scan else no_rows)
         return scan.n_files if scan else 0
 
     @inheritable_thread_target(spark)
@@ -142,9 +142,10 @@ def _scanned_together(spark: SparkSession, source: Location, months: set[str]) -
         return {}
 
 
-def _labelled_positions(scan: FileScan, source_label: str) -> DataFrame:
-    positions = records.positions(scan.lines, [*ORIGIN, "yyyymm"])
-    return positions.withColumn("source_label", F.lit(source_label)).select(*LOADED_COLUMNS)
+def _labelled_positions(scan: FileScan, yyyymm: str, source_label: str) -> DataFrame:
+    # With the month as a constant, Spark need not sort the rows by it to write a table stored by month.
+    labels = {"yyyymm": F.lit(yyyymm), "source_label": F.lit(source_label)}
+    return records.positions(scan.lines, ORIGIN).withColumns(labels).select(*LOADED_COLUMNS)
 
 
 def _with_retries(load: Callable[[str], int], yyyymm: str, retries: int, wait_seconds: float) -> _Outcome:
